@@ -1,0 +1,40 @@
+"""The two steps that iterative fits alternate between: from movies to users, and back."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+
+from halfstar.operators.enrich import rated
+from halfstar.operators.lookup import attach
+from halfstar.operators.skew import cluster_by
+from halfstar.storage.scratch import materialize
+from halfstar.storage.sized import Sized
+
+
+def clustered_ratings(ratings: DataFrame) -> DataFrame:
+    """The usable ratings, stored in narrow form and clustered by user for repeated scans."""
+    narrow = rated(ratings).select("user_id", "movie_id", "rating")
+    return materialize(cluster_by(narrow, "user_id")).rows
+
+
+@dataclass(frozen=True)
+class RatingPasses:
+    """Ratings that are ready to be scanned many times, and the number of their users."""
+
+    rows: DataFrame
+    n_users: int
+
+    @classmethod
+    def prepare(cls, ratings: DataFrame) -> "RatingPasses":
+        """Store the ratings and count their users, which bounds the size of any per-user table."""
+        rows = clustered_ratings(ratings)
+        return cls(rows, rows.select("user_id").distinct().count())
+
+    def per_user(self, movies: Sized, *aggregates: Column) -> Sized:
+        """Aggregate ratings and their movies' columns into plain numbers per user."""
+        joined = attach(self.rows, {"movie_id": movies})
+        return Sized(joined.groupBy("user_id").agg(*aggregates), self.n_users)
+
+    def per_movie(self, users: Sized, *aggregates: Column) -> DataFrame:
+        """Aggregate ratings and their users' columns per movie."""
+        return attach(self.rows, {"user_id": users}).groupBy("movie_id").agg(*aggregates)
