@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PAIR_NUMBERS = 16**8
+PAIR_DIGITS = 8
+PAIR_NUMBERS = 16**PAIR_DIGITS
 
 
 def digest(salt: str, *columns: str) -> Column:
@@ -11,6 +12,11 @@ def digest(salt: str, *columns: str) -> Column:
     return F.md5(F.concat_ws("|", F.lit(salt), *columns))
 
 
+def leading_number(hexadecimal: Column, digits: int) -> Column:
+    """The value of the first digits of a digest."""
+    return F.conv(F.substring(hexadecimal, 1, digits), 16, 10).cast("long")
+
+
 def pair_number(salt: str) -> Column:
     """A uniform number below ``PAIR_NUMBERS`` that all rows of a user and movie pair share."""
-    return F.conv(F.substring(digest(salt, "user_id", "movie_id"), 1, 8), 16, 10).cast("long")
+    return leading_number(digest(salt, "user_id", "movie_id"), PAIR_DIGITS)

@@ -1,30 +1,31 @@
 """An exact, repeatable sample of each rating quartile.
 
-Every row has a seeded digest, and a stratum holds out its rows with the smallest digests. Sorting
-by digest would put the whole table into four tasks. Instead, rows are counted by digest prefix to
-find the prefix at which each quota runs out, and the prefix is lengthened until it is one digest.
-Marking a row is then a comparison with that digest: the ratings are never sorted or shuffled.
+Every row has a seeded digest, and a stratum holds out its rows with the smallest digests. Ranking
+by digest would put the whole table into four tasks. Instead, the digest at which each quota runs
+out is found by counting, and a row is marked by comparing with it. Ratings are never sorted.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections import Counter
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.hashing import PAIR_NUMBERS, digest, pair_number
+from halfstar.functions.hashing import PAIR_NUMBERS, digest, leading_number, pair_number
 from halfstar.operators.enrich import rated
-from halfstar.operators.quantiles import Distributions, distributions
+from halfstar.operators.quantiles import distribution_of, distributions, tallied_counts, tally
 from halfstar.settings import HOLDOUT_SHARE, SEED
 from halfstar.sources.schemas import RATINGS
 from halfstar.storage.scratch import materialize
 
 QUARTILE_SHARES = (0, 0.25, 0.5, 0.75, 1)
-DIGEST_DIGITS = 32
-DIGITS_PER_STEP = 3
+TICKET_DIGITS = 13
+# A quota nearly always runs out within this distance of ticket 0, divided by the root of the
+# number of rows. The first count looks closely there; anywhere else just takes more counts.
+LIKELY_CUT = 4.0
+BUCKETS_AT_LIKELY_CUT = 8192
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class Draw:
 
     @property
     def ticket(self) -> str:
-        """The name of the column that keeps the first digits of the digest."""
+        """The name of the column that stands in for the digest."""
         return f"{self.name}_ticket"
 
     def quota(self, n: int) -> int:
@@ -55,48 +56,56 @@ class Draw:
 
 
 @dataclass(frozen=True)
-class _Cut:
-    """A quota ends ``take`` rows into the ``size`` rows that have this prefix (and rating)."""
+class Pool:
+    """Ticketed rows to draw from, and how often each rating occurs in them, if that is known."""
 
-    prefix: str
-    take: int
-    size: int
-    rating: float = math.inf
+    rows: DataFrame
+    rating_counts: Counter | None
 
 
-def with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
-    """Store the usable ratings with a ticket for each draw.
+def with_tickets(ratings: DataFrame, *draws: Draw) -> Pool:
+    """Store the usable ratings with a ticket for each draw, so that digests are computed once.
 
-    A ticket takes twelve bits in Parquet and settles all but one row in 4096, so later passes
-    hardly compute a digest.
+    A ticket is the digest as a fraction of one, less the holdout share. It rises with the digest,
+    takes four bytes, and is most precise around zero, where the quota runs out.
     """
-    tickets = [F.substring(draw.digest, 1, DIGITS_PER_STEP).alias(draw.ticket) for draw in draws]
-    return materialize(rated(ratings).select(*RATINGS.names, *tickets)).rows
-
-
-def mark_held(ticketed: DataFrame, draw: Draw) -> tuple[DataFrame, int]:
-    """Add ``stratum`` and ``held`` to rows from ``with_tickets``, and say how many are held."""
-    rows = ticketed.withColumn("stratum", _stratum(ticketed))
-    ticket = F.col(draw.ticket)
-    counts = _count_by_prefix(rows, ticket)
-    if not counts:
-        return rows.withColumn("held", F.lit(False)), 0
-    quotas = {stratum: draw.quota(sum(sizes.values())) for stratum, sizes in counts.items()}
-    cuts = {stratum: _cut_at(counts[stratum], quota) for stratum, quota in quotas.items()}
-    cuts = _lengthen_to_digests(rows, draw, cuts, max(sum(n.values()) for n in counts.values()))
-    cuts = _break_ties_by_rating(rows, draw, cuts)
-
-    last_digest = _by_stratum({stratum: cut.prefix for stratum, cut in cuts.items()})
-    last_rating = _by_stratum({stratum: cut.rating for stratum, cut in cuts.items()})
-    held = F.when(ticket != _cut_ticket(cuts), ticket < _cut_ticket(cuts)).otherwise(
-        F.struct(draw.digest.alias("digest"), "rating")
-        <= F.struct(last_digest.alias("digest"), last_rating.alias("rating"))
+    tickets = [
+        (leading_number(draw.digest, TICKET_DIGITS) / 16**TICKET_DIGITS - draw.share)
+        .cast("float")
+        .alias(draw.ticket)
+        for draw in draws
+    ]
+    rows = rated(ratings).select(*RATINGS.names, *tickets)
+    stored = materialize(rows, ratings=tally("rating"))
+    return Pool(stored.rows, tallied_counts(stored.totals["ratings"]))
+
+
+def mark_held(pool: Pool, draw: Draw) -> tuple[DataFrame, int]:
+    """Add ``stratum`` and ``held`` to the rows of a pool, and say how many are held."""
+    ratings = distribution_of(pool.rows, "rating", pool.rating_counts)
+    if not ratings.count():
+        return pool.rows.selectExpr("*", "0 AS stratum", "false AS held"), 0
+    # Strata are the right-closed intervals between the distinct quartiles.
+    inner_breaks = sorted(set(ratings.quantiles(QUARTILE_SHARES)[0]))[1:-1]
+    stratum = " + ".join(f"int(rating > {value!r}D)" for value in inner_breaks) or "0"
+    rows = pool.rows.selectExpr("*", f"{stratum} AS stratum")
+
+    reach = LIKELY_CUT / math.sqrt(ratings.count())
+    tickets = distributions(
+        rows.selectExpr("stratum AS series", f"double({draw.ticket}) AS value", "1 AS weight"),
+        first_buckets=f"width_bucket(value, {-reach!r}D, {reach!r}D, {BUCKETS_AT_LIKELY_CUT})",
     )
-    marked = rows.withColumn("held", held)
-    for stratum, cut in cuts.items():
-        if cut.take < cut.size:
-            is_copy = _on_cut(draw, {stratum: cut}) & (F.col("rating") == cut.rating)
-            marked = _part_copies(marked, is_copy, cut)
+    quotas = {s: draw.quota(tickets.count(s)) for s in tickets.buckets}
+    at_rank = tickets.at_ranks(
+        (s, rank) for s in quotas for rank in (quotas[s], quotas[s] + 1) if rank <= tickets.count(s)
+    )
+    cuts = {s: at_rank[s, quota] for s, quota in quotas.items()}
+
+    cut_list = ", ".join(f"{cuts.get(s, 0.0)!r}D" for s in range(len(inner_breaks) + 1))
+    marked = rows.selectExpr("*", f"{draw.ticket} <= array({cut_list})[stratum] AS held")
+    for s, quota in quotas.items():
+        if at_rank.get((s, quota + 1)) == cuts[s]:
+            marked = _settle_tie(marked, draw, s, cuts[s], quota)
     return marked, sum(quotas.values())
 
 
@@ -114,80 +123,36 @@ def stable_holdout(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_
     return rated(ratings).withColumn("held", pair_number(f"{seed}:pair") < share * PAIR_NUMBERS)
 
 
-def _rating_distributions(rows: DataFrame, series: Column) -> Distributions:
-    value, weight = F.col("rating").alias("value"), F.lit(1).alias("weight")
-    return distributions(rows.select(series.alias("series"), value, weight))
-
-
-def _stratum(rows: DataFrame) -> Column:
-    """The number of the right-closed interval between distinct quartiles that holds the rating."""
-    quartiles = _rating_distributions(rows, F.lit(0)).quantiles(QUARTILE_SHARES).get(0, [])
-    inner_breaks = sorted(set(quartiles))[1:-1]
-    return sum(((F.col("rating") > value).cast("int") for value in inner_breaks), F.lit(0))
-
-
-def _count_by_prefix(rows: DataFrame, prefix: Column) -> dict[int, dict[str, int]]:
-    counts = defaultdict(dict)
-    for stratum, value, n in rows.groupBy("stratum", prefix).count().collect():
-        counts[stratum][value] = n
-    return counts
-
-
-def _cut_at(sizes: Mapping[str, int], take: int) -> _Cut:
-    for prefix in sorted(sizes):
-        if take <= sizes[prefix]:
-            return _Cut(prefix, take, sizes[prefix])
-        take -= sizes[prefix]
-    raise ValueError("the quota exceeds the rows of its stratum")
-
-
-def _lengthen_to_digests(
-    rows: DataFrame, draw: Draw, cuts: dict[int, _Cut], largest_stratum: int
-) -> dict[int, _Cut]:
-    """Narrow each cut to one digest, looking at about 4096 candidates per stratum at a time."""
-    digits = DIGITS_PER_STEP
-    while digits < DIGEST_DIGITS:
-        digits += DIGITS_PER_STEP
-        if 16**digits >= largest_stratum:
-            digits = DIGEST_DIGITS
-        near = rows.where(_on_cut(draw, cuts))
-        counts = _count_by_prefix(near, F.substring(draw.digest, 1, digits))
-        cuts = {stratum: _cut_at(counts[stratum], cut.take) for stratum, cut in cuts.items()}
-    return cuts
-
+def _settle_tie(marked: DataFrame, draw: Draw, stratum: int, cut: float, quota: int) -> DataFrame:
+    """Release the surplus where a quota ends among rows that share a ticket.
 
-def _break_ties_by_rating(rows: DataFrame, draw: Draw, cuts: dict[int, _Cut]) -> dict[int, _Cut]:
-    """Where a quota ends among rows that share a digest, the lower ratings go first."""
-    settled = dict(cuts)
-    for stratum, cut in cuts.items():
-        if cut.take < cut.size:
-            tied = rows.where(_on_cut(draw, {stratum: cut}))
-            rating = _rating_distributions(tied, F.lit(0)).at_ranks([(0, cut.take)])[0, cut.take]
-            lower, equal = tied.agg(
-                F.count_if(F.col("rating") < rating), F.count_if(F.col("rating") == rating)
-            ).first()
-            settled[stratum] = replace(cut, take=cut.take - lower, size=equal, rating=rating)
-    return settled
-
-
-def _part_copies(marked: DataFrame, is_copy: Column, cut: _Cut) -> DataFrame:
-    """Hold only some exact copies of a row, by generating them anew with running numbers."""
-    columns = marked.drop("held")
-    row = columns.where(is_copy).first()
-    values = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in columns.schema]
-    held = (F.col("id") < cut.take).alias("held")
-    return marked.where(~is_copy).union(marked.sparkSession.range(cut.size).select(*values, held))
-
-
-def _on_cut(draw: Draw, cuts: Mapping[int, _Cut]) -> Column:
-    prefix = _by_stratum({stratum: cut.prefix for stratum, cut in cuts.items()})
-    return F.col(draw.ticket).eqNullSafe(_cut_ticket(cuts)) & draw.digest.startswith(prefix)
-
-
-def _cut_ticket(cuts: Mapping[int, _Cut]) -> Column:
-    return _by_stratum({stratum: cut.prefix[:DIGITS_PER_STEP] for stratum, cut in cuts.items()})
-
-
-def _by_stratum(values: Mapping[int, object]) -> Column:
-    strata = range(len(QUARTILE_SHARES) - 1)
-    return F.lit([values.get(stratum) for stratum in strata])[F.col("stratum")]
+    They go by their whole digest, then by rating. Exact copies can't be told apart at all, so they
+    are generated anew with running numbers, which spreads over all tasks however many they are.
+    """
+    in_stratum, rating = F.col("stratum") == stratum, F.col("rating")
+    on_cut = in_stratum & (F.col(draw.ticket) == cut)
+    take = quota - marked.where(in_stratum & (F.col(draw.ticket) < cut)).count()
+    for last_digest, n in sorted(marked.where(on_cut).groupBy(draw.digest).count().collect()):
+        on_digest = on_cut & (draw.digest == last_digest)
+        if take <= n:
+            break
+        take -= n
+
+    tied = marked.where(on_digest)
+    last_rating = distribution_of(tied, "rating").at_ranks([(0, take)])[0, take]
+    columns = marked.drop("held").schema
+    n_lower, n_copies, copy = tied.agg(
+        F.count_if(rating < last_rating),
+        F.count_if(rating == last_rating),
+        F.max(F.when(rating == last_rating, F.struct(*columns.names))),
+    ).first()
+
+    comes_first = F.when(on_digest, rating < last_rating).otherwise(draw.digest < last_digest)
+    others = marked.where(~(on_digest & (rating == last_rating))).withColumn(
+        "held", F.when(on_cut, comes_first).otherwise(F.col("held"))
+    )
+    copies = marked.sparkSession.range(n_copies).select(
+        *(F.lit(copy[field.name]).cast(field.dataType).alias(field.name) for field in columns),
+        (F.col("id") < take - n_lower).alias("held"),
+    )
+    return materialize(others.unionByName(copies)).rows

@@ -73,8 +73,6 @@ def _left_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], null_is_key: bool
 ) -> DataFrame:
     renamed = {key: f"_matched_{key}" for key in keys}
-    equal = [
-        F.col(ours).eqNullSafe(F.col(theirs)) if null_is_key else F.col(ours) == F.col(theirs)
-        for ours, theirs in renamed.items()
-    ]
-    return facts.join(table.withColumnsRenamed(renamed), equal, "left").drop(*renamed.values())
+    equals = "<=>" if null_is_key else "="
+    matches = F.expr(" AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in renamed.items()))
+    return facts.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())

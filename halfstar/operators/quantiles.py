@@ -6,17 +6,18 @@ times take about three.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-BUCKETS_PER_DOUBLING = 32
+# 32 buckets per doubling on each side of zero, so the range of a double bounds their number.
+LOGARITHMIC_BUCKETS = "if(value = 0, 0, int(signum(value)) * ceil((log2(abs(value)) + 1075) * 32))"
 BUCKETS_PER_ZOOM = 4096
-SMALLEST_EXPONENT = -1075
+TALLY_SIZE = 128
 
 
 class Bucket(NamedTuple):
@@ -35,11 +36,11 @@ class Distributions:
     values: DataFrame
     buckets: Mapping[int, Sequence[Bucket]]
 
-    def count(self, series: int) -> int:
+    def count(self, series: int = 0) -> int:
         """The number of values in a series."""
         return sum(bucket.n for bucket in self.buckets.get(series, ()))
 
-    def mean(self, series: int) -> float:
+    def mean(self, series: int = 0) -> float:
         """The mean of a series that has values."""
         return sum(bucket.total for bucket in self.buckets[series]) / self.count(series)
 
@@ -82,39 +83,55 @@ class Distributions:
     def _zoom(self, spans: set[tuple[int, Bucket]]) -> dict[tuple[int, Bucket], list[Bucket]]:
         """Cut each of the given buckets into equally wide ones, all in one pass."""
         ordered = sorted(spans)
-        value, span = F.col("value"), F.col("span")
-        matches = [
-            F.when((F.col("series") == series) & value.between(bucket.low, bucket.high), i)
-            for i, (series, bucket) in enumerate(ordered)
-        ]
-        low = F.lit([bucket.low for _, bucket in ordered])[span]
-        high = F.lit([bucket.high for _, bucket in ordered])[span]
-        inside = self.values.withColumn("span", F.coalesce(*matches)).where(span.isNotNull())
-        counted = _count(inside, "span", F.floor((value - low) / (high - low) * BUCKETS_PER_ZOOM))
+        cases = " ".join(
+            f"WHEN series = {series} AND value >= {b.low!r}D AND value <= {b.high!r}D THEN {i}"
+            for i, (series, b) in enumerate(ordered)
+        )
+        lows = ", ".join(f"{b.low!r}D" for _, b in ordered)
+        widths = ", ".join(f"{b.high - b.low!r}D" for _, b in ordered)
+        inside = self.values.selectExpr(f"CASE {cases} END AS series", "value", "weight")
+        counted = _count(
+            inside.where("series IS NOT NULL"),
+            f"floor((value - array({lows})[series]) / array({widths})[series] * {BUCKETS_PER_ZOOM})",
+        )
         return {ordered[i]: buckets for i, buckets in counted.items()}
 
 
-def distributions(values: DataFrame) -> Distributions:
+def distributions(values: DataFrame, first_buckets: str = LOGARITHMIC_BUCKETS) -> Distributions:
     """Take the first pass over rows of ``series`` (an int), finite ``value`` and ``weight``.
 
-    Buckets are logarithmic, which bounds their number by the range of a double. Nulls are skipped.
+    ``first_buckets`` is SQL for a number that never falls as ``value`` rises, and that takes a
+    bounded number of values. Null values are skipped.
     """
-    value = F.col("value")
-    magnitude = F.ceil((F.log2(F.abs(value)) - SMALLEST_EXPONENT) * BUCKETS_PER_DOUBLING)
-    bucket = F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
-    present = values.where(value.isNotNull())
-    return Distributions(present, _count(present, "series", bucket))
-
-
-def _count(values: DataFrame, group: str, bucket: Column) -> dict[int, list[Bucket]]:
-    counts = (
-        values.groupBy(group, bucket.alias("bucket"))
-        .agg(F.min("value"), F.max("value"), F.sum("weight"), F.expr("sum(value * weight)"))
-        .drop("bucket")
-    )
+    present = values.where("value IS NOT NULL")
+    return Distributions(present, _count(present, first_buckets))
+
+
+def distribution_of(rows: DataFrame, column: str, counts: Counter | None = None) -> Distributions:
+    """``distributions`` for a single column, as series 0. Known ``counts`` save the first pass."""
+    values = rows.selectExpr("0 AS series", f"double({column}) AS value", "1 AS weight")
+    if counts is None:
+        return distributions(values)
+    return Distributions(values, {0: [Bucket(x, x, n, x * n) for x, n in sorted(counts.items())]})
+
+
+def tally(value: str) -> Column:
+    """An aggregate of fixed size that counts the values of a SQL expression, if they are few."""
+    return F.expr(f"histogram_numeric({value}, {TALLY_SIZE})")
+
+
+def tallied_counts(bins: Sequence[Row] | None) -> Counter | None:
+    """The result of a ``tally``, or None if it was full and so may have merged values."""
+    bins = bins or ()
+    return Counter({x: int(n) for x, n in bins}) if len(bins) < TALLY_SIZE else None
+
+
+def _count(values: DataFrame, bucket: str) -> dict[int, list[Bucket]]:
+    figures = map(F.expr, ("min(value)", "max(value)", "sum(weight)", "sum(value * weight)"))
+    counts = values.groupBy("series", F.expr(bucket)).agg(*figures).toArrow()
     buckets = defaultdict(list)
-    for key, *figures in sorted(counts.collect()):
-        buckets[key].append(Bucket(*figures))
+    for series, _, *row in sorted(zip(*counts.to_pydict().values(), strict=True)):
+        buckets[series].append(Bucket(*row))
     return dict(buckets)
 
 

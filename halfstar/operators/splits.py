@@ -5,23 +5,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.draw import Draw, mark_held, with_tickets
+from halfstar.operators.draw import Draw, Pool, mark_held, with_tickets
 from halfstar.operators.lookup import attach
+from halfstar.operators.quantiles import tallied_counts, tally
 from halfstar.session import union_all
 from halfstar.settings import HOLDOUT_SHARE, SEED
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 
 SPLIT_NAMES = ("train", "test", "dropped", "validation")
+IS_WARM = "cold_user IS NULL AND cold_movie IS NULL"
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """The outcome of a draw. Held rows are ``warm`` if ``kept`` has their user and their movie."""
+    """The outcome of a draw. Held rows are ``warm`` if ``kept`` has their user and their movie.
+
+    ``rest`` is the kept and the cold rows together, ready for a further draw.
+    """
 
     kept: DataFrame
     warm: DataFrame
     cold: DataFrame
+    rest: Pool
 
 
 @dataclass(frozen=True)
@@ -55,14 +61,13 @@ def split_ratings(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_S
     """Draw the validation set from the usable ratings, then the test set from the others."""
     outer, inner = Draw("outer", seed, share), Draw("inner", seed, share)
     final = _hold_out(with_tickets(ratings, outer, inner), outer)
-    development = final.kept.unionByName(final.cold)
-    tuning = _hold_out(development, inner)
+    tuning = _hold_out(final.rest, inner)
     return Splits(
         train=tuning.kept,
         test=tuning.warm,
         dropped=tuning.cold,
         validation=final.warm.drop(inner.ticket),
-        development=development.drop(inner.ticket),
+        development=final.rest.rows.drop(inner.ticket),
     )
 
 
@@ -71,26 +76,24 @@ def hold_out(ratings: DataFrame, draw: Draw) -> Holdout:
     return _hold_out(with_tickets(ratings, draw), draw)
 
 
-def _hold_out(ticketed: DataFrame, draw: Draw) -> Holdout:
+def _hold_out(pool: Pool, draw: Draw) -> Holdout:
     """Only the held rows are joined, and only to the few ids that have no other rows."""
-    marked, n_held = mark_held(ticketed, draw)
-    marked = marked.drop("stratum", draw.ticket)
+    marked, n_held = mark_held(pool, draw)
+    columns = [name for name in pool.rows.columns if name != draw.ticket]
 
     def wholly_held(key: str, flag: str) -> Sized:
-        return Sized(marked.groupBy(key).agg(F.every("held").alias(flag)).where(flag), n_held)
+        return Sized(marked.groupBy(key).agg(F.expr(f"every(held) AS {flag}")).where(flag), n_held)
 
     flagged = attach(
-        marked.where("held").drop("held"),
+        marked.where("held").select(columns),
         {
             "user_id": wholly_held("user_id", "cold_user"),
             "movie_id": wholly_held("movie_id", "cold_movie"),
         },
     )
-    held = materialize(flagged).rows
-    kept = marked.where(~F.col("held")).drop("held")
-    is_warm = F.col("cold_user").isNull() & F.col("cold_movie").isNull()
-    return Holdout(
-        kept=kept,
-        warm=held.where(is_warm).select(kept.columns),
-        cold=held.where(~is_warm).select(kept.columns),
-    )
+    held = materialize(flagged, warm_ratings=tally(f"if({IS_WARM}, rating, NULL)"))
+    kept = marked.where("NOT held").select(columns)
+    warm = held.rows.where(IS_WARM).select(columns)
+    cold = held.rows.where(f"NOT ({IS_WARM})").select(columns)
+    counts = pool.rating_counts and pool.rating_counts - tallied_counts(held.totals["warm_ratings"])
+    return Holdout(kept, warm, cold, Pool(kept.unionByName(cold), counts))

@@ -42,14 +42,14 @@ class Sized:
 
 def size_aggregates(rows: DataFrame, totals: Mapping[str, Column]) -> list[Column]:
     """The aggregates whose values ``from_measurements`` needs."""
-    lengths = [F.lit(0).cast("long")]
+    lengths = ["0L"]
     for column in rows.schema:
         if isinstance(column.dataType, StringType):
-            lengths.append(F.zeroifnull(F.octet_length(column.name)))
+            lengths.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif isinstance(column.dataType, ArrayType):
-            lengths.append(F.zeroifnull(F.array_size(column.name)) * BYTES_PER_VALUE)
-    named = {"n_rows": F.count("*"), "variable_bytes": F.sum(sum(lengths)), **totals}
-    return [aggregate.alias(name) for name, aggregate in named.items()]
+            lengths.append(f"coalesce(array_size(`{column.name}`), 0) * {BYTES_PER_VALUE}L")
+    sizes = "count(*) AS n_rows", f"sum({' + '.join(lengths)}) AS variable_bytes"
+    return [*map(F.expr, sizes), *(total.alias(name) for name, total in totals.items())]
 
 
 def from_measurements(rows: DataFrame, values: Mapping[str, Any]) -> Sized:
