@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
 from halfstar.models.fitting import movie_totals
-from halfstar.operators.enrich import rated, with_movies
+from halfstar.operators.enrich import scores_of, with_movies
 from halfstar.operators.lookup import attach
 from halfstar.settings import PENALTY
 from halfstar.storage.scratch import materialize
@@ -49,7 +49,7 @@ def fit_content(ratings: DataFrame, catalogue: DataFrame, penalty: float = PENAL
     movies = attach(by_movie.rows, content, null_is_key=True).select("movie_id", "genres", expected)
     by_user_genres = materialize(
         attach(
-            rated(ratings).select("user_id", "movie_id", "rating"),
+            scores_of(ratings),
             {"movie_id": by_movie.derive(movies)},
         )
         .groupBy("user_id", "genres")

@@ -22,7 +22,7 @@ CATEGORY_TERMS = ("year", "genres")
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A fitted model with two or four terms. Predictions are never clamped to a rating scale.
+    """A fitted model with up to four terms. Predictions are never clamped to a rating scale.
 
     Each term's table has its key, the number of ratings ``n_<term>`` and the effect ``b_<term>``.
     With four terms, the movie table also has ``release_year`` and ``genres``, for both of which
@@ -54,7 +54,11 @@ class EffectsModel:
         self, pairs: DataFrame, like: DataFrame | None = None, keep: Sequence[str] = ()
     ) -> DataFrame:
         """Add the effects to rows with ``user_id`` and ``movie_id``; an unseen id gets nulls."""
-        tables = {"user_id": self.tables["user"], "movie_id": self.movie_terms(keep)}
+        tables = {}
+        if "user" in self.tables:
+            tables["user_id"] = self.tables["user"]
+        if "movie" in self.tables:
+            tables["movie_id"] = self.movie_terms(keep)
         return attach(pairs, tables, like=like)
 
     def prediction(self, n_effects: int | None = None) -> Column:

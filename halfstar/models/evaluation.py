@@ -7,7 +7,7 @@ from halfstar.functions.aggregates import rmse, rmse_of_scored, shrunk_mean
 from halfstar.functions.numbers import power_band, snap_to_zero
 from halfstar.models.effects import EffectsModel
 from halfstar.models.fitting import MovieTotals, fit_grid
-from halfstar.operators.enrich import rated
+from halfstar.operators.enrich import rated, scores_of
 from halfstar.operators.histogram import histogram
 from halfstar.settings import PENALTY
 
@@ -57,7 +57,7 @@ def genres_affinity(model: EffectsModel, ratings: DataFrame) -> DataFrame:
     """Each user's shrunk mean residual per genre combination, under a four-effect model."""
     affinity = shrunk_mean(F.col("rating") - model.prediction(), model.penalty)
     return (
-        model.look_up(rated(ratings).select("user_id", "movie_id", "rating"), keep=["genres"])
+        model.look_up(scores_of(ratings), keep=["genres"])
         .groupBy("user_id", "genres")
         .agg(F.count("*").alias("n"), snap_to_zero(affinity).alias("affinity"))
     )

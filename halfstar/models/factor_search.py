@@ -23,10 +23,11 @@ from halfstar.operators.lookup import attach
 from halfstar.operators.ranking import top_per_group
 from halfstar.operators.skew import shuffle_partitions
 from halfstar.storage.scratch import materialize
+from halfstar.storage.sized import Sized
 
 BANDS = 8
 SHORTLIST_PER_BAND = 384
-CEILING_LEVELS = 256
+CEILING_LEVELS = 128
 USERS_PER_PRODUCT = 2048
 SLACK = 1e-9
 
@@ -77,7 +78,7 @@ def recommend_by_factors(
     )
     if drafts.totals["n_open"]:
         open_users = users.join(drafts.rows.where(is_open).select("user_id", "bar"), "user_id")
-        searched = _search_above_bar(open_users, movies, pairs, model.rank, k)
+        searched = _search_above_bar(materialize(open_users), movies, pairs, model.rank, k)
         lists = lists.unionByName(searched.select(lists.columns))
     pred = double(model.mean) + F.col("b_user") + F.col("score")
     return lists.select("user_id", "place", "movie_id", pred.alias("pred"))
@@ -128,22 +129,23 @@ def _score_shortlist(
 
 
 def _search_above_bar(
-    users: DataFrame, movies: DataFrame, pairs: DataFrame, rank: int, k: int
+    users: Sized, movies: DataFrame, pairs: DataFrame, rank: int, k: int
 ) -> DataFrame:
-    """Join users to the movies whose ceiling reaches their ``bar``, level by level of the ceiling."""
+    """Join users to the movies whose ceiling reaches their ``bar``, by levels of the ceiling."""
     ceilings = materialize(movies, low=F.min("ceiling"), high=F.max("ceiling"))
     low, high = ceilings.totals["low"], ceilings.totals["high"]
     step = (high - low) / CEILING_LEVELS or 1.0
     by_level = ceilings.select("*", F.floor((F.col("ceiling") - low) / step).alias("level"))
     first_level = F.floor((F.greatest("bar", F.lit(low)) - low) / step)
-    probes = users.withColumn(
+    probes = users.rows.withColumn(
         "level", F.explode(F.sequence(first_level, F.lit(CEILING_LEVELS).cast("long")))
-    ).repartition(shuffle_partitions(users.sparkSession), "user_id", "level")
+    ).repartition(shuffle_partitions(pairs.sparkSession), "user_id", "level")
+    seen = attach(pairs, {"user_id": users.select("user_id", "bar")}).where("bar IS NOT NULL")
     score = F.col("b_movie") + dot("user_vector", "movie_vector", rank)
     contenders = (
         attach(probes, {("band", "level"): by_level})
         .where(score >= F.col("bar") - SLACK)
         .select("user_id", "b_user", "movie_id", score.alias("score"))
-        .join(pairs.distinct(), ["user_id", "movie_id"], "left_anti")
+        .join(seen.select(pairs.columns).distinct(), pairs.columns, "left_anti")
     )
     return top_per_group(contenders, "user_id", [F.desc("score"), F.col("movie_id")], k)

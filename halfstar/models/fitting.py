@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.aggregates import per_penalty, shrunk_means
 from halfstar.functions.numbers import double
 from halfstar.models.effects import CATEGORY_TERMS, TERM_KEYS, EffectsModel
-from halfstar.operators.enrich import rated
+from halfstar.operators.enrich import rated, scores_of
 from halfstar.operators.lookup import attach, attach_clustered
 from halfstar.settings import PENALTY
 from halfstar.storage.scratch import materialize
@@ -132,12 +132,12 @@ def fit_users(
     ratings: DataFrame, movies: MovieTotals, penalties: Sequence[float | None]
 ) -> EffectsGrid:
     """The second scan. Ratings pick up only two numbers per movie, not an effect per penalty."""
-    rows = rated(ratings).select("user_id", "movie_id", "rating")
+    rows = scores_of(ratings)
     tables = {"movie_id": movies.table.select("movie_id", "n_movie", "movie_excess")}
     if len(penalties) > NARROW_GRID:
-        rows = attach_clustered(rows, tables, "user_id", movies.n)
+        rows = attach_clustered(rows, tables, "user_id", movies.n, like=ratings)
     else:
-        rows = attach(rows, tables)
+        rows = attach(rows, tables, like=ratings)
     users = (
         rows.withColumn("centred", F.col("rating") - double(movies.mean))
         .groupBy("user_id")
@@ -152,8 +152,9 @@ def fit_categories(ratings: DataFrame, grid: EffectsGrid) -> EffectsGrid:
     Both follow from the residual sums of the (year, genres) cells, so no text meets a rating.
     """
     penalties = grid.penalties
+    pairs = rated(ratings).select("user_id", "movie_id")
     user_totals = (
-        attach(rated(ratings).select("user_id", "movie_id"), {"user_id": grid.tables["user"]})
+        attach(pairs, {"user_id": grid.tables["user"]}, like=ratings)
         .groupBy("movie_id")
         .agg(per_penalty("sum(b_user[{i}])", penalties).alias("user_total"))
     )

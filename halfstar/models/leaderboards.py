@@ -5,17 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.aggregates import rmse
 from halfstar.functions.numbers import double
+from halfstar.models.effects import EffectsModel
 from halfstar.models.fitting import (
     EffectsGrid,
     MovieTotals,
     fit_categories,
+    fit_effects,
     fit_grid,
     fit_users,
     movie_totals,
 )
 from halfstar.models.tuning import Curve, error_curves
-from halfstar.operators.enrich import rated
+from halfstar.operators.enrich import scores_of
+from halfstar.operators.explore import overall_mean
 from halfstar.operators.lookup import attach
 from halfstar.operators.splits import Splits
 from halfstar.session import run_together, small_table
@@ -114,6 +118,31 @@ def refit(
     return Finalists(fit_grid(development, catalogue, distinct), penalties)
 
 
+def fit_method(
+    method: str, ratings: DataFrame, catalogue: DataFrame | None = None, penalty: float | None = 0.0
+) -> EffectsModel:
+    """Fit one method on its own, with no more scans than it needs."""
+    if method == AVERAGE:
+        n, mean = overall_mean(ratings).first()
+        return EffectsModel(mean, n, None, {})
+    if method == MOVIE:
+        movies = movie_totals(ratings)
+        return EffectsModel(movies.mean, movies.n, penalty, {"movie": movies.effects(penalty)})
+    return fit_effects(ratings, catalogue if method == FOUR_EFFECTS else None, penalty)
+
+
+def score_method(method: str, model: EffectsModel, holdout: DataFrame) -> DataFrame:
+    """One leaderboard row. ``rmse`` is null if any of the ``n`` rows goes unscored."""
+    error = F.col("rating") - F.col("pred")
+    return model.predict(scores_of(holdout)).agg(
+        F.lit(method).alias("method"),
+        double(model.penalty).alias("lam"),
+        F.count("*").alias("n"),
+        F.count_if(error.isNull()).alias("n_unscored"),
+        rmse(error).alias("rmse"),
+    )
+
+
 def plain_user_effects(ratings: DataFrame, movies: MovieTotals) -> DataFrame:
     """Unshrunk user effects after unshrunk movie effects, which may come from other ratings.
 
@@ -122,7 +151,7 @@ def plain_user_effects(ratings: DataFrame, movies: MovieTotals) -> DataFrame:
     residual = F.col("rating") - double(movies.mean) - F.col("b_movie")
     effects = movies.effects(0.0).select("movie_id", "b_movie")
     return (
-        attach(rated(ratings).select("user_id", "movie_id", "rating"), {"movie_id": effects})
+        attach(scores_of(ratings), {"movie_id": effects})
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_user"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.aggregates import sql_array
 from halfstar.functions.vectors import dot
 from halfstar.models.factorization import OTHER_SIDE, FactorModel
-from halfstar.operators.enrich import rated
+from halfstar.operators.enrich import scores_of
 from halfstar.operators.lookup import attach
 from halfstar.storage.scratch import materialize
 
@@ -36,7 +36,7 @@ def predict_from_neighbours(
         for i in range(factors.rank)
     )
     neighbourhoods = materialize(
-        factors.look_up(rated(ratings).select("user_id", "movie_id", "rating"))
+        factors.look_up(scores_of(ratings))
         .withColumn("weight", (F.col("rating") - factors.baseline()) / length)
         .groupBy(shared_id)
         .agg(pull.alias("pull"))

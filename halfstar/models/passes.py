@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from halfstar.operators.enrich import rated
+from halfstar.operators.enrich import scores_of
 from halfstar.operators.lookup import attach
 from halfstar.operators.skew import cluster_by
 from halfstar.storage.scratch import materialize
@@ -13,7 +13,7 @@ from halfstar.storage.sized import Sized
 
 def clustered_ratings(ratings: DataFrame) -> DataFrame:
     """The usable ratings, stored in narrow form and clustered by user for repeated scans."""
-    narrow = rated(ratings).select("user_id", "movie_id", "rating")
+    narrow = scores_of(ratings)
     return materialize(cluster_by(narrow, "user_id")).rows
 
 

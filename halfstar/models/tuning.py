@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import per_penalty, rmse
 from halfstar.models.fitting import EffectsGrid, fit_grid, fit_users, movie_totals
-from halfstar.operators.enrich import rated
+from halfstar.operators.enrich import scores_of
 from halfstar.session import small_table
 
 # Errors are compared at this many decimals, so that summation noise can't decide a tie.
@@ -57,7 +57,7 @@ def error_curves(grid: EffectsGrid, holdout: DataFrame, *model_sizes: int) -> li
     """For each number of effects in ``model_sizes``, the errors of the whole grid, in one scan."""
     errors = [rmse(F.col("rating") - grid.prediction(F.col("slot"), k)) for k in model_sizes]
     figures = (
-        grid.look_up(rated(holdout).select("user_id", "movie_id", "rating"))
+        grid.look_up(scores_of(holdout))
         .select("*", each_penalty(grid.penalties, "slot", "lam"))
         .groupBy("slot")
         .agg(F.count("*").alias("n"), F.array(*errors).alias("errors"))
@@ -88,7 +88,7 @@ def sweep_separately(train: DataFrame, test: DataFrame, penalties: Sequence[floa
     slot, n_user = F.col("slot"), F.col("n_user")
     b_user = F.col("b_user")[slot] * (n_user + F.col("lam_movie")) / (n_user + F.col("lam_user"))
     figures = (
-        grid.look_up(rated(test).select("user_id", "movie_id", "rating"))
+        grid.look_up(scores_of(test))
         .select("*", each_penalty(penalties, "slot", "lam_movie"))
         .select("*", each_penalty(penalties, "user_slot", "lam_user"))
         .groupBy("slot", "user_slot")

@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import PAIR_NUMBERS, digest, leading_number, pair_number
 from halfstar.operators.enrich import rated
-from halfstar.operators.quantiles import distribution_of, distributions, tallied_counts, tally
+from halfstar.operators.quantiles import distribution_of, distributions
+from halfstar.operators.skew import use_all_cores
+from halfstar.session import run_together
 from halfstar.settings import HOLDOUT_SHARE, SEED
 from halfstar.sources.schemas import RATINGS
 from halfstar.storage.scratch import materialize
 
 QUARTILE_SHARES = (0, 0.25, 0.5, 0.75, 1)
+MAX_SCALE_STEPS = 32
 TICKET_DIGITS = 13
 # A quota nearly always runs out within this distance of ticket 0, divided by the root of the
 # number of rows. The first count looks closely there; anywhere else just takes more counts.
 LIKELY_CUT = 4.0
-BUCKETS_AT_LIKELY_CUT = 8192
+BUCKETS_AT_LIKELY_CUT = 65_536
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class Draw:
 
 @dataclass(frozen=True)
 class Pool:
-    """Ticketed rows to draw from, and how often each rating occurs in them, if that is known."""
+    """Ticketed rows to draw from and, if the ratings take few values, how often each occurs."""
 
     rows: DataFrame
     rating_counts: Counter | None
@@ -75,9 +78,13 @@ def with_tickets(ratings: DataFrame, *draws: Draw) -> Pool:
         .alias(draw.ticket)
         for draw in draws
     ]
-    rows = rated(ratings).select(*RATINGS.names, *tickets)
-    stored = materialize(rows, ratings=tally("rating"))
-    return Pool(stored.rows, tallied_counts(stored.totals["ratings"]))
+    rows = rated(ratings).select(RATINGS.names)
+    stored, counts = run_together(
+        ratings.sparkSession,
+        lambda: materialize(use_all_cores(rows).select("*", *tickets)),
+        lambda: distribution_of(rows, "rating").value_counts(),
+    )
+    return Pool(stored.rows, counts if counts and len(counts) <= MAX_SCALE_STEPS else None)
 
 
 def mark_held(pool: Pool, draw: Draw) -> tuple[DataFrame, int]:

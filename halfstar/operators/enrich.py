@@ -15,6 +15,11 @@ def rated(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite(F.col("rating")))
 
 
+def scores_of(ratings: DataFrame) -> DataFrame:
+    """The usable ratings with just the three columns that a model needs."""
+    return rated(ratings).select("user_id", "movie_id", "rating")
+
+
 def rated_events(feed: DataFrame) -> DataFrame:
     """Each feed event with a finite rating, once however often it was delivered."""
     return rated(feed).select("event_id", "user_id", "movie_id", "rating").distinct()

@@ -11,10 +11,11 @@ from halfstar.functions.numbers import finite_or_null, power_band
 from halfstar.operators.enrich import rated, with_movies, with_rating_date
 from halfstar.operators.histogram import histogram
 from halfstar.operators.profile import summarize_columns
-from halfstar.operators.ranking import top_rows
+from halfstar.operators.ranking import running_total, top_rows
 from halfstar.operators.smoothing import smooth
 from halfstar.storage.scratch import materialize
 
+PREVIEW_ROWS = 5
 ACTIVITY_BINS = 30
 TOP_TITLE_DAYS = 10
 TOP_GENRES = 5
@@ -26,10 +27,20 @@ def count_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
-def largest_groups(counts: DataFrame, k: int) -> DataFrame:
-    """The ``k`` groups with the largest ``n``. Ties go by the groups' keys, nulls last."""
-    keys = [F.asc_nulls_last(name) for name in counts.columns if name != "n"]
-    return top_rows(counts, [F.desc("n"), *keys], k)
+def largest_groups(counts: DataFrame, k: int | None = None) -> DataFrame:
+    """The ``k`` groups with the largest ``n``, or all, with their ``place``.
+
+    Ties go by the groups' keys, nulls last.
+    """
+    order = [F.desc("n"), *(F.asc_nulls_last(name) for name in counts.columns if name != "n")]
+    if k is None:
+        return running_total(counts, order, F.lit(1), "place").select("place", *counts.columns)
+    return top_rows(counts, order, k)
+
+
+def overall_mean(ratings: DataFrame) -> DataFrame:
+    """The number, ``n``, and the ``mean_rating`` of the usable ratings."""
+    return rated(ratings).agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
 
 
 def distinct_counts(ratings: DataFrame) -> DataFrame:
@@ -49,6 +60,13 @@ def column_summary(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     return summarize_columns(ratings, materialize(movies).rows)
 
 
+def preview(ratings: DataFrame, catalogue: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ratings in the order of all their columns, with their movies' details."""
+    first = ratings.orderBy(*map(F.asc_nulls_last, ratings.columns)).limit(n)
+    stored = materialize(first).rows
+    return with_movies(stored, catalogue.join(stored, "movie_id", "left_semi"))
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """How often each rating was given; all unusable ratings count as null."""
     return count_by(ratings.select(finite_or_null(F.col("rating")).alias("rating")), "rating")
@@ -67,20 +85,20 @@ def title_days(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     return with_movies(days, catalogue.select("movie_id", "title")).drop("movie_id")
 
 
-def top_title_days(ratings: DataFrame, catalogue: DataFrame, k: int = TOP_TITLE_DAYS) -> DataFrame:
-    """The pairs of day and title with the most ratings. Movies that share a title count together."""
-    return largest_groups(count_by(title_days(ratings, catalogue), "rating_date", "title"), k)
+def title_day_counts(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The number of ratings per day and title. Movies that share a title count together."""
+    return count_by(title_days(ratings, catalogue), "rating_date", "title")
 
 
-def ratings_per_genres(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The number of ratings of each genre combination, taken as one opaque string."""
-    movies = count_by(ratings, "movie_id").join(catalogue, "movie_id", "left")
-    return movies.groupBy("genres").agg(F.sum("n").alias("n"))
+def top_title_days(ratings: DataFrame, catalogue: DataFrame, k: int = TOP_TITLE_DAYS) -> DataFrame:
+    """The pairs of day and title with the most ratings."""
+    return largest_groups(title_day_counts(ratings, catalogue), k)
 
 
-def top_genres(ratings: DataFrame, catalogue: DataFrame, k: int = TOP_GENRES) -> DataFrame:
-    """The genre combinations with the most ratings."""
-    return largest_groups(ratings_per_genres(ratings, catalogue), k)
+def top_genres(ratings: DataFrame, catalogue: DataFrame, k: int | None = TOP_GENRES) -> DataFrame:
+    """The genre combinations with the most ratings, each taken as one opaque string."""
+    movies = count_by(ratings, "movie_id").join(catalogue, "movie_id", "left")
+    return largest_groups(movies.groupBy("genres").agg(F.sum("n").alias("n")), k)
 
 
 def mean_rating_by(ratings: DataFrame, catalogue: DataFrame, *attributes: str) -> DataFrame:

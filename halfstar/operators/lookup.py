@@ -32,15 +32,15 @@ def attach(
     """Left-join ``facts`` to each table on the key column, or columns, that it is listed under.
 
     A table whose measured size is within ``broadcast_limit`` is broadcast. A larger one is joined
-    by shuffle, with the hot keys of ``facts`` salted. A stream can't be profiled for hot keys, so
-    it has to come with ``like``, a static table of typical rows.
+    by shuffle, with the hot keys of ``facts`` salted. ``like`` is a table with the same mix of keys
+    to look for those in: one that is cheaper to read or already profiled or, for a stream, static.
     """
     profiled = facts if like is None else like
     for key, table in tables.items():
         keys = [key] if isinstance(key, str) else list(key)
         if _is_small(table):
             facts = _left_join(facts, F.broadcast(table.rows), keys, null_is_key)
-        elif (is_hot := hot_key_test(profiled, keys)) is None:
+        elif (is_hot := hot_key_test(profiled, *keys)) is None:
             facts = _left_join(facts, table.rows, keys, null_is_key)
         else:
             facts = _salted_join(facts, table.rows, keys, null_is_key, is_hot)
@@ -48,12 +48,12 @@ def attach(
 
 
 def attach_clustered(
-    facts: DataFrame, tables: Mapping[str, Sized], key: str, n_rows: int
+    facts: DataFrame, tables: Mapping[str, Sized], key: str, n_rows: int, like: DataFrame
 ) -> DataFrame:
     """``attach`` and ``cluster_by``, in the order that shuffles the narrower rows."""
     if all(map(_is_small, tables.values())):
-        return attach(cluster_by(facts, key, n_rows), tables)
-    return cluster_by(attach(facts, tables), key, n_rows, like=facts)
+        return attach(cluster_by(facts, key, n_rows, like), tables)
+    return cluster_by(attach(facts, tables, like=like), key, n_rows, like)
 
 
 def _is_small(table: Sized) -> bool:

@@ -1,12 +1,11 @@
 """Descriptions of a table's columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
-from halfstar.functions.numbers import finite_or_null
 from halfstar.operators.quantiles import distributions
 from halfstar.session import small_table, union_all
 
@@ -15,58 +14,41 @@ SUMMARY_SCHEMA = (
     "min_value double, q1 double, q2 double, mean_value double, q3 double, max_value double"
 )
 QUARTILES = (0.25, 0.5, 0.75)
-EVERY_ROW = 0
-PREVIEW_ROWS = 5
 
 
-def table_shape(rows: DataFrame) -> DataFrame:
-    """The name, position and type of each column, with the table's row and column counts."""
+def table_shape(rows: DataFrame, joined: Iterable[StructField] = ()) -> DataFrame:
+    """The name, position and type of each column, with the table's row and column counts.
+
+    ``joined`` lists columns that a lookup would add, which needn't be run to count the rows.
+    """
     columns = [
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(number).alias("column_no"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
         )
-        for number, field in enumerate(rows.schema, 1)
+        for number, field in enumerate([*rows.schema, *joined], 1)
     ]
     return rows.agg(F.count("*").alias("n_rows")).select(
         F.inline(F.array(*columns)), "n_rows", F.lit(len(columns)).alias("n_columns")
     )
 
 
-def preview(rows: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows in the order of all columns, so that the same data shows the same rows."""
-    return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(n)
-
-
 def summarize_columns(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Each column's type, missing values, extremes, mean and exact quartiles.
 
     ``counted`` holds further columns of the same table in grouped form, where each row stands for
     ``n`` rows. Attributes of a dimension can so be summarized without joining them to the facts.
     """
-    parts = [(rows.schema.fields, rows, F.lit(1))]
+    weighted = [(field, rows, "1") for field in rows.schema]
     if counted is not None:
-        parts.append((counted.drop("n").schema.fields, counted, F.col("n")))
-    fields = [field for part_fields, _, _ in parts for field in part_fields]
-
-    def values_of(part_fields, part, weight) -> DataFrame:
-        # Text has no statistics, so a placeholder value counts the rows that have any.
-        values = {EVERY_ROW: F.lit(0.0)} if part is rows else {}
-        for field in part_fields:
-            column = F.col(field.name)
-            values[fields.index(field) + 1] = (
-                finite_or_null(column.cast("double"))
-                if isinstance(field.dataType, NumericType)
-                else F.when(column.isNotNull(), 0.0)
-            )
-        cells = (cell for number, value in values.items() for cell in (F.lit(number), value))
-        stacked = F.stack(F.lit(len(values)), *cells).alias("series", "value")
-        return part.select(stacked, weight.cast("long").alias("weight"))
-
-    columns = distributions(union_all(values_of(*part) for part in parts))
+        weighted += [(field, counted, "n") for field in counted.schema if field.name != "n"]
+    fields = [field for field, _, _ in weighted]
+    # A scan per column costs no more in a columnar file, and later passes skip finished columns.
+    columns = distributions(
+        union_all(_series(number, *column) for number, column in enumerate(weighted, 1))
+    )
     quantiles = columns.quantiles((0, *QUARTILES, 1))
-    n_rows = columns.count(EVERY_ROW)
     summary = []
     for number, field in enumerate(fields, 1):
         statistics = [None] * 6
@@ -74,5 +56,19 @@ def summarize_columns(rows: DataFrame, counted: DataFrame | None = None) -> Data
             low, q1, q2, q3, high = quantiles[number]
             statistics = [low, q1, q2, columns.mean(number), q3, high]
         described = (field.name, number, field.dataType.simpleString())
-        summary.append((*described, n_rows, n_rows - columns.count(number), *statistics))
+        n_missing = columns.count(-number)
+        summary.append((*described, columns.count(number) + n_missing, n_missing, *statistics))
     return small_table(rows.sparkSession, summary, SUMMARY_SCHEMA)
+
+
+def _series(number: int, field: StructField, rows: DataFrame, weight: str) -> DataFrame:
+    """A column's values as series ``number`` and its gaps as ``-number``. Text counts as zero."""
+    name = f"`{field.name}`"
+    value, is_present = "0D", f"{name} IS NOT NULL"
+    if isinstance(field.dataType, NumericType):
+        value, is_present = f"double({name})", f"abs(double({name})) < double('inf')"
+    return rows.selectExpr(
+        f"if({is_present}, {number}, {-number}) AS series",
+        f"if({is_present}, {value}, 0D) AS value",
+        f"bigint({weight}) AS weight",
+    )

@@ -11,13 +11,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # 32 buckets per doubling on each side of zero, so the range of a double bounds their number.
 LOGARITHMIC_BUCKETS = "if(value = 0, 0, int(signum(value)) * ceil((log2(abs(value)) + 1075) * 32))"
 BUCKETS_PER_ZOOM = 4096
-TALLY_SIZE = 128
 
 
 class Bucket(NamedTuple):
@@ -44,6 +43,13 @@ class Distributions:
         """The mean of a series that has values."""
         return sum(bucket.total for bucket in self.buckets[series]) / self.count(series)
 
+    def value_counts(self, series: int = 0) -> Counter | None:
+        """How often each value occurs, if no two of them fell into one bucket."""
+        buckets = self.buckets.get(series, ())
+        if any(bucket.low != bucket.high for bucket in buckets):
+            return None
+        return Counter({bucket.low: bucket.n for bucket in buckets})
+
     def quantiles(self, shares: Sequence[float]) -> dict[int, list[float]]:
         """Linearly interpolated quantiles of every series that has values."""
         positions = {
@@ -83,15 +89,16 @@ class Distributions:
     def _zoom(self, spans: set[tuple[int, Bucket]]) -> dict[tuple[int, Bucket], list[Bucket]]:
         """Cut each of the given buckets into equally wide ones, all in one pass."""
         ordered = sorted(spans)
-        cases = " ".join(
-            f"WHEN series = {series} AND value >= {b.low!r}D AND value <= {b.high!r}D THEN {i}"
-            for i, (series, b) in enumerate(ordered)
-        )
+        tests = [
+            f"series = {series} AND value >= {bucket.low!r}D AND value <= {bucket.high!r}D"
+            for series, bucket in ordered
+        ]
+        cases = " ".join(f"WHEN {test} THEN {i}" for i, test in enumerate(tests))
         lows = ", ".join(f"{b.low!r}D" for _, b in ordered)
         widths = ", ".join(f"{b.high - b.low!r}D" for _, b in ordered)
-        inside = self.values.selectExpr(f"CASE {cases} END AS series", "value", "weight")
+        inside = self.values.where(" OR ".join(tests))
         counted = _count(
-            inside.where("series IS NOT NULL"),
+            inside.selectExpr(f"CASE {cases} END AS series", "value", "weight"),
             f"floor((value - array({lows})[series]) / array({widths})[series] * {BUCKETS_PER_ZOOM})",
         )
         return {ordered[i]: buckets for i, buckets in counted.items()}
@@ -115,17 +122,6 @@ def distribution_of(rows: DataFrame, column: str, counts: Counter | None = None)
     return Distributions(values, {0: [Bucket(x, x, n, x * n) for x, n in sorted(counts.items())]})
 
 
-def tally(value: str) -> Column:
-    """An aggregate of fixed size that counts the values of a SQL expression, if they are few."""
-    return F.expr(f"histogram_numeric({value}, {TALLY_SIZE})")
-
-
-def tallied_counts(bins: Sequence[Row] | None) -> Counter | None:
-    """The result of a ``tally``, or None if it was full and so may have merged values."""
-    bins = bins or ()
-    return Counter({x: int(n) for x, n in bins}) if len(bins) < TALLY_SIZE else None
-
-
 def _count(values: DataFrame, bucket: str) -> dict[int, list[Bucket]]:
     figures = map(F.expr, ("min(value)", "max(value)", "sum(weight)", "sum(value * weight)"))
     counts = values.groupBy("series", F.expr(bucket)).agg(*figures).toArrow()

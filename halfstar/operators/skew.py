@@ -1,10 +1,13 @@
 """Find the keys that would overload one task, and spread their rows over many."""
 
-from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.storage.files import file_size
+
+FILE_BYTES_PER_TASK = 512 << 10
 PROFILE_FRACTION = 0.01
 MIN_PROFILED_ROWS = 20
 MAX_HOT_KEYS = 1000
@@ -18,11 +21,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a single small file, which Spark would read with one or two tasks.
+
+    Meant for use before costly work on each row. No other input is shuffled.
+    """
+    spark = rows.sparkSession
+    cores, names = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    tasks = file_size(spark, names[0]) // FILE_BYTES_PER_TASK if len(names) == 1 else 0
+    return rows.repartition(min(tasks, cores), _scatter(rows)) if 1 < tasks < 4 * cores else rows
+
+
+@lru_cache(maxsize=16)
+def hot_key_test(rows: DataFrame, *keys: str) -> Column | None:
     """A condition that holds for the keys that fill over a quarter of a shuffle partition.
 
     Gives None if there are no such keys. They are found on a sample, which decides only where
-    rows are sent and never what a job returns.
+    rows are sent and never what a job returns. A DataFrame that is joined often is sampled once.
     """
     key_hash = F.xxhash64(*keys)
     limit = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
@@ -41,13 +56,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def row_salt(rows: DataFrame, is_hot: Column) -> Column:
-    """Zero for ordinary rows; for hot rows, any number below the count of shuffle partitions.
-
-    The input partition is mixed in to part exact copies too. Unlike a random salt, this one comes
-    out the same when a lost task is run again.
-    """
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return F.when(is_hot, F.pmod(scatter, shuffle_partitions(rows.sparkSession))).otherwise(0)
+    """Zero for ordinary rows; for hot rows, any number below the count of shuffle partitions."""
+    salt = F.pmod(_scatter(rows), shuffle_partitions(rows.sparkSession))
+    return F.when(is_hot, salt).otherwise(0)
 
 
 def cluster_by(
@@ -59,7 +70,7 @@ def cluster_by(
     ``n_rows`` is how many rows it will take in, to keep each task's share within memory. ``like``
     is a table with the same keys that is cheaper to profile.
     """
-    is_hot = hot_key_test(rows if like is None else like, [key])
+    is_hot = hot_key_test(rows if like is None else like, key)
     salt = [] if is_hot is None else [row_salt(rows, is_hot)]
     tasks = max(shuffle_partitions(rows.sparkSession), min(n_rows // ROWS_PER_TASK, MAX_TASKS))
     return rows.repartition(tasks, key, *salt)
@@ -79,3 +90,11 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
         .withColumn(number, F.explode(F.sequence("_start", end)))
         .drop("_start")
     )
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A hash of the row and of its input partition, which parts exact copies too.
+
+    Unlike a random number, it comes out the same when a lost task is run again.
+    """
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)

@@ -1,13 +1,14 @@
 """Holdouts in which every row can be scored, because its user and movie occur in training."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.aggregates import sql_array
 from halfstar.operators.draw import Draw, Pool, mark_held, with_tickets
 from halfstar.operators.lookup import attach
-from halfstar.operators.quantiles import tallied_counts, tally
 from halfstar.session import union_all
 from halfstar.settings import HOLDOUT_SHARE, SEED
 from halfstar.storage.scratch import materialize
@@ -91,9 +92,12 @@ def _hold_out(pool: Pool, draw: Draw) -> Holdout:
             "movie_id": wholly_held("movie_id", "cold_movie"),
         },
     )
-    held = materialize(flagged, warm_ratings=tally(f"if({IS_WARM}, rating, NULL)"))
+    scale = list(pool.rating_counts or ())
+    per_rating = sql_array(f"count_if(rating = {value!r}D AND {IS_WARM})" for value in scale)
+    held = materialize(flagged, warm_per_rating=per_rating)
     kept = marked.where("NOT held").select(columns)
     warm = held.rows.where(IS_WARM).select(columns)
     cold = held.rows.where(f"NOT ({IS_WARM})").select(columns)
-    counts = pool.rating_counts and pool.rating_counts - tallied_counts(held.totals["warm_ratings"])
+    leaving = Counter(dict(zip(scale, held.totals["warm_per_rating"], strict=True)))
+    counts = pool.rating_counts - leaving if scale else None
     return Holdout(kept, warm, cold, Pool(kept.unionByName(cold), counts))

@@ -15,7 +15,6 @@ from halfstar.storage import files
 from halfstar.storage.published import find_current_version, new_version, read_published
 
 PROGRESS_FOLDER = "progress"
-MEMBERS = (ingest.RATINGS_MEMBER, ingest.MOVIES_MEMBER)
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ def analyze_folder(
     zip_folder: str,
     output_dir: str,
     settings: Settings = DEFAULTS,
-    members: tuple[str, str] = MEMBERS,
+    members: tuple[str, str] = ingest.MEMBERS,
 ) -> DataFrame:
     """Run ``analyze`` on the zip files of a folder."""
     return analyze(read_archives(spark, zip_folder), output_dir, settings, members)
@@ -35,7 +34,7 @@ def analyze(
     archives: DataFrame,
     output_dir: str,
     settings: Settings = DEFAULTS,
-    members: tuple[str, str] = MEMBERS,
+    members: tuple[str, str] = ingest.MEMBERS,
 ) -> DataFrame:
     """Ingest, split, explore, tune and validate, and return both leaderboards.
 

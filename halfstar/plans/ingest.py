@@ -13,6 +13,7 @@ from halfstar.storage.scratch import materialize, scratch_scope
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
+MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
 
 RATINGS_TABLE = "ratings"
 MOVIES_TABLE = "movies"
@@ -50,9 +51,7 @@ def ingest_catalogue(lines: DataFrame, output_dir: str) -> DataFrame:
 
 @scratch_scope()
 def ingest_archives(
-    archives: DataFrame,
-    output_dir: str,
-    members: tuple[str, str] = (RATINGS_MEMBER, MOVIES_MEMBER),
+    archives: DataFrame, output_dir: str, members: tuple[str, str] = MEMBERS
 ) -> DataFrame:
     """Store the ratings of all archives, each once for every catalogue line of its movie."""
     ratings, movies, problems = _parse_archives(archives, members)
@@ -64,9 +63,7 @@ def ingest_archives(
 
 @scratch_scope()
 def ingest_archive_tables(
-    archives: DataFrame,
-    output_dir: str,
-    members: tuple[str, str] = (RATINGS_MEMBER, MOVIES_MEMBER),
+    archives: DataFrame, output_dir: str, members: tuple[str, str] = MEMBERS
 ) -> None:
     """Store the ratings of all archives, and a catalogue of each movie's first line in them."""
     ratings, entries, problems = _parse_archives(archives, members)

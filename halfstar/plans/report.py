@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators import explore
-from halfstar.operators.enrich import with_movies
-from halfstar.operators.profile import preview
 from halfstar.session import run_together, union_all
 from halfstar.storage.published import publish
 from halfstar.storage.scratch import scratch_scope
@@ -44,7 +42,7 @@ def explore_report(ratings: DataFrame, catalogue: DataFrame, output_dir: str) ->
     activity = partial(explore.activity_histogram, ratings)
     tables = {
         "columns": lambda: explore.column_summary(ratings, catalogue),
-        "preview": lambda: with_movies(preview(ratings), catalogue),
+        "preview": lambda: explore.preview(ratings, catalogue),
         "size": lambda: _size(ratings),
         "rating_distribution": lambda: explore.rating_distribution(ratings),
         "top_title_days": lambda: explore.top_title_days(ratings, catalogue),

@@ -58,6 +58,13 @@ def user_genres_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.genres_affinity(_four_effects(spark, data_dir), read_ratings(spark, data_dir))
 
 
+def effect_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each request's prediction by listing the mean and the four effects behind it."""
+    model, requests = _four_effects(spark, data_dir), read_table(spark, data_dir, "score_requests")
+    parts = double(model.mean).alias("mu"), *(f"b_{term}" for term in model.tables)
+    return model.look_up(requests).select(*requests.columns, *parts)
+
+
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the two-effect and the four-effect prediction."""
     model, requests = _four_effects(spark, data_dir), read_table(spark, data_dir, "score_requests")

@@ -65,6 +65,13 @@ SELECT user_id, genres, count(*) AS n, {snapped("sum(residual) / (count(*) + lam
 FROM full_after_genres GROUP BY user_id, genres, lam
 """
 
+EFFECT_LOOKUP = f"""
+WITH {FULL_FIT}
+SELECT request_id, user_id, movie_id, mu, b_movie, b_user,
+    if(n_movie > 0, b_year, NULL) AS b_year, if(n_movie > 0, b_genres, NULL) AS b_genres
+FROM {_ANSWERS}
+"""
+
 PREDICT_RATINGS = f"""
 WITH {FULL_FIT} SELECT request_id, user_id, movie_id, pred_two, pred_four FROM {_ANSWERS}
 """

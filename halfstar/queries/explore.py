@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators import explore, sketches
+from halfstar.operators import explore, profile, sketches
 from halfstar.operators.audit import audit_inputs
 from halfstar.operators.enrich import with_movies
 from halfstar.operators.splits import split_ratings
 from halfstar.plans import report
-from halfstar.sources.tables import read_ratings, read_ratings_and_catalogue
+from halfstar.sources.tables import read_catalogue, read_ratings, read_ratings_and_catalogue
 from halfstar.storage.scratch import output_folder, scratch_scope
 
 
@@ -16,6 +16,27 @@ def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_inputs(*read_ratings_and_catalogue(spark, data_dir))
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns of the enriched ratings with their types, and the table's size."""
+    ratings, catalogue = read_ratings_and_catalogue(spark, data_dir)
+    return profile.table_shape(ratings, catalogue.drop("movie_id").schema)
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first five enriched ratings, in the order of user and movie."""
+    return explore.preview(*read_ratings_and_catalogue(spark, data_dir))
+
+
+def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each movie's release year from its title."""
+    return read_catalogue(spark, data_dir).select("movie_id", "title", "release_year")
+
+
+def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mean of all usable ratings, which every model starts from."""
+    return explore.overall_mean(read_ratings(spark, data_dir))
+
+
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ratings, users and rated movies exactly."""
     return explore.distinct_counts(read_ratings(spark, data_dir))
@@ -51,6 +72,16 @@ def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.activity_histogram(read_ratings(spark, data_dir), "user_id", "n_users")
 
 
+def title_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the ratings of every pair of day and title."""
+    return explore.title_day_counts(*read_ratings_and_catalogue(spark, data_dir))
+
+
+def genres_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all genre combinations by their number of ratings."""
+    return explore.top_genres(*read_ratings_and_catalogue(spark, data_dir), k=None)
+
+
 def top_title_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten pairs of day and title that drew the most ratings."""
     return explore.top_title_days(*read_ratings_and_catalogue(spark, data_dir))

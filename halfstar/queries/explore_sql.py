@@ -122,6 +122,18 @@ UNION ALL SELECT 'shared_title', count(*) FROM movies
 UNION ALL SELECT 'never_rated', count(*) FROM movies ANTI JOIN ratings USING (movie_id)
 """
 
+TABLE_SHAPE = " UNION ALL ".join(
+    f"""SELECT '{column}' AS column_name, {number} AS column_no, '{data_type}' AS data_type,
+    count(*) AS n_rows, {len(COLUMN_TYPES)} AS n_columns FROM ratings LEFT JOIN movies USING (movie_id)"""
+    for number, (column, data_type) in enumerate(COLUMN_TYPES.items(), 1)
+)
+
+PREVIEW = f"WITH {BASE} SELECT * EXCLUDE (rating_date) FROM enriched ORDER BY ALL LIMIT 5"
+
+RELEASE_YEAR = f"WITH {BASE} SELECT movie_id, title, release_year FROM catalogue"
+
+GLOBAL_MEAN = "SELECT count(*) AS n, avg(rating) AS mean_rating FROM ratings WHERE isfinite(rating)"
+
 DISTINCT_COUNTS = """
 SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
 FROM ratings
@@ -143,6 +155,14 @@ MOVIE_POPULARITY_HISTOGRAM = _activity("ratings", "movie_id", "n_movies")
 
 USER_ACTIVITY_HISTOGRAM = _activity("ratings", "user_id", "n_users")
 
+TITLE_DAY_COUNTS = f"WITH {BASE} SELECT rating_date, title, count(*) AS n FROM enriched GROUP BY ALL"
+
+GENRES_RANKING = f"""
+WITH {BASE}
+SELECT row_number() OVER (ORDER BY count(*) DESC, genres) AS place, genres, count(*) AS n
+FROM enriched GROUP BY genres
+"""
+
 TOP_TITLE_DAYS = f"WITH {BASE} {_largest('enriched', 'rating_date, title', 10)}"
 
 TOP_GENRES = f"WITH {BASE} {_largest('enriched', 'genres', 5)}"

@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models import leaderboards, trials, tuning
+from halfstar.models import trials, tuning
 from halfstar.models.bootstrap import rmse_intervals
 from halfstar.models.effects import effect_report
 from halfstar.models.fitting import movie_totals
-from halfstar.operators.splits import Splits, split_ratings
+from halfstar.models.leaderboards import (
+    AVERAGE,
+    FOUR_EFFECTS,
+    MOVIE,
+    MOVIE_USER,
+    TWO_EFFECTS,
+    fit_method,
+    plain_user_effects,
+    refit,
+    score_method,
+    tune,
+)
+from halfstar.operators.draw import Draw
+from halfstar.operators.splits import Splits, hold_out, split_ratings
 from halfstar.plans import training
 from halfstar.plans.analysis import analyze
 from halfstar.session import small_table, union_all
@@ -18,12 +31,27 @@ from halfstar.storage.scratch import output_folder, scratch_scope
 SEPARATE_PENALTIES = penalty_grid(0, 10, 1)
 
 
+def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the training mean on the test set."""
+    return _plain_method(AVERAGE, _splits(spark, data_dir))
+
+
+def movie_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the mean plus unshrunk movie effects on the test set."""
+    return _plain_method(MOVIE, _splits(spark, data_dir))
+
+
+def movie_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the mean plus unshrunk movie and user effects on the test set."""
+    return _plain_method(MOVIE_USER, _splits(spark, data_dir))
+
+
 def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate unshrunk user effects from the train rows and, leaking, from the test rows."""
     splits = _splits(spark, data_dir)
     movies = movie_totals(splits.train)
     return union_all(
-        effect_report(leaderboards.plain_user_effects(rows, movies), "user").select(
+        effect_report(plain_user_effects(rows, movies), "user").select(
             F.lit(fit_on).alias("fit_on"), "*"
         )
         for fit_on, rows in (("train", splits.train), ("test", splits.test))
@@ -96,19 +124,36 @@ def score_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     return training.score_validation(splits.validation, folder)
 
 
+def final_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the development mean on the validation set, which needs no test set or tuning."""
+    final = hold_out(read_ratings(spark, data_dir), Draw("outer"))
+    return score_method(AVERAGE, fit_method(AVERAGE, final.rest.rows), final.warm)
+
+
+def final_two_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and refit just the two-effect model, and score it on the validation set."""
+    return _tuned_method(TWO_EFFECTS, _splits(spark, data_dir), None, TWO_EFFECT_PENALTIES)
+
+
+def final_four_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and refit just the four-effect model, and score it on the validation set."""
+    splits, catalogue = _splits(spark, data_dir), read_catalogue(spark, data_dir)
+    return _tuned_method(FOUR_EFFECTS, splits, catalogue, FOUR_EFFECT_PENALTIES)
+
+
 @scratch_scope()
 def final_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the average and both tuned models, and store whether each meets the error target."""
     splits, catalogue = _splits(spark, data_dir), read_catalogue(spark, data_dir)
-    penalties = leaderboards.tune(splits, catalogue, DEFAULTS).penalties
+    penalties = tune(splits, catalogue, DEFAULTS).penalties
     return training.validate_models(splits, catalogue, penalties, output_folder(spark, output_dir))
 
 
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval around each final error, to tell whether meeting the target is luck."""
     splits, catalogue = _splits(spark, data_dir), read_catalogue(spark, data_dir)
-    penalties = leaderboards.tune(splits, catalogue, DEFAULTS).penalties
-    finalists = leaderboards.refit(splits.development, catalogue, penalties)
+    penalties = tune(splits, catalogue, DEFAULTS).penalties
+    finalists = refit(splits.development, catalogue, penalties)
     return rmse_intervals(finalists, splits.validation)
 
 
@@ -121,3 +166,15 @@ def archives_to_leaderboard(
 
 def _splits(spark: SparkSession, data_dir: str) -> Splits:
     return split_ratings(read_ratings(spark, data_dir))
+
+
+def _plain_method(method: str, splits: Splits) -> DataFrame:
+    return score_method(method, fit_method(method, splits.train), splits.test)
+
+
+def _tuned_method(
+    method: str, splits: Splits, catalogue: DataFrame | None, penalties: tuple[float, ...]
+) -> DataFrame:
+    penalty = tuning.sweep(splits.train, splits.test, catalogue, penalties).best
+    model = fit_method(method, splits.development, catalogue, penalty)
+    return score_method(method, model, splits.validation)

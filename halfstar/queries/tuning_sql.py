@@ -62,6 +62,24 @@ scored AS (
 )"""
 
 
+def _score(method: str, prediction: str, lam: str, scored: str) -> str:
+    return f"""
+SELECT '{method}' AS method, {lam}::DOUBLE AS lam, count(*) AS n,
+    count(*) - count({prediction}) AS n_unscored, if(n_unscored = 0, {rmse(prediction)}, NULL) AS rmse
+FROM {scored}"""
+
+
+def _plain_score(method: str, prediction: str, lam: str) -> str:
+    scored = look_up("plain", "test", penalties((0,)))
+    model = fit("plain", "train", penalties((0,)))
+    return f"WITH {SPLITS}, {model} {_score(method, prediction, lam, scored)}"
+
+
+def _final_score(method: str, prediction: str, lam: str, name: str, grid: str) -> str:
+    score = _score(method, prediction, lam, f"final_{name}_scored")
+    return f"WITH {SPLITS}, {_refitted(name, grid)} {score}"
+
+
 _PLAIN_USERS = """
 movie_means AS (SELECT movie_id, avg(rating) AS movie_mean FROM train GROUP BY movie_id),
 plain_users AS (
@@ -69,6 +87,12 @@ plain_users AS (
     FROM splits JOIN movie_means USING (movie_id) WHERE split IN ('train', 'test') GROUP BY ALL
 )"""
 
+MEAN_MODEL = _plain_score(AVERAGE, "mu", "NULL")
+
+MOVIE_MODEL = _plain_score(MOVIE, "mu + b_movie", "0")
+
+MOVIE_USER_MODEL = _plain_score(MOVIE_USER, "pred_two", "0")
+
 USER_EFFECT = f"""
 WITH {SPLITS}, {_PLAIN_USERS} SELECT fit_on, user_id, n, {snapped("b")} AS b_user FROM plain_users
 """
@@ -142,6 +166,16 @@ WITH {SPLITS}, {_refitted("four", FOUR_EFFECT_GRID)}
 SELECT user_id, movie_id, rating, pred_four AS pred FROM final_four_scored
 """
 
+FINAL_MEAN_MODEL = _final_score(AVERAGE, "mu", "NULL", "two", ONE_PENALTY)
+
+FINAL_TWO_EFFECTS = _final_score(
+    TWO_EFFECTS, "pred_two", "(SELECT lam FROM two_best)", "two", TWO_EFFECT_GRID
+)
+
+FINAL_FOUR_EFFECTS = _final_score(
+    FOUR_EFFECTS, "pred_four", "(SELECT lam FROM four_best)", "four", FOUR_EFFECT_GRID
+)
+
 FINAL_LEADERBOARD = f"""
 WITH {SPLITS}, {_refitted("two", TWO_EFFECT_GRID)}, {_refitted("four", FOUR_EFFECT_GRID)}
 SELECT *, rmse < {TARGET_RMSE} AS meets_target FROM (

@@ -12,6 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Results don't depend on these. The jobs run many small plans, so they gain from keeping more
+# generated code and from not recording a Python call site for every expression.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A session builder with settings that suit the jobs. Any other session works too."""
+    return SparkSession.builder.appName("halfstar").config(map=SESSION_SETTINGS)
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle.

@@ -59,6 +59,16 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, *extra:
     )
 
 
+def read_rating_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed ratings of a folder of text files, in one scan and without line numbers."""
+    return parse_ratings(scan_lines(spark.read, folder)).accepted.drop("file_name")
+
+
+def read_movie_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue entries of a folder of text files, in one scan and without line numbers."""
+    return parse_movies(scan_lines(spark.read, folder)).accepted.drop("file_name")
+
+
 def parse_ratings(lines: DataFrame) -> Parsed:
     """Type lines of exactly four fields. The rating and the time may be empty or ``NA``."""
     fields = F.split(drop_carriage_return(F.col("raw_line")), DELIMITER)

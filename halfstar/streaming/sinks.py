@@ -9,8 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.storage.published import find_current_version, publish, read_published
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the events, so it is kept off the heap and only its changes are checkpointed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 BATCHES_PER_COMPACTION = 100
 
 
@@ -72,13 +77,14 @@ class KeyedTable:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None
 ) -> StreamingQuery:
-    """State grows with the events, so it goes to RocksDB unless the session has made a choice."""
+    """A query copies the session's settings as it starts, so the defaults are set only for that."""
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_DEFAULTS[key])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)
