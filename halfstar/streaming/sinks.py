@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ STATE_DEFAULTS = {
 }
 BATCHES_PER_COMPACTION = 100
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -80,11 +83,12 @@ def _start(
     """A query copies the session's settings as it starts, so the defaults are set only for that."""
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        return writer.start()
-    finally:
+    with _starting:
+        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_DEFAULTS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -1,7 +1,9 @@
 """Compare a DataFrame with expected rows, in any order and up to floating-point noise."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, tolerance: fl
         assert_same_rows(actual, expected.fetchall(), tolerance)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     numbers = [value for value in row if isinstance(value, float)]

@@ -1,29 +1,52 @@
-"""Every query that has a SQL definition gives the same columns and rows as DuckDB does."""
+"""Every query that has a SQL definition gives the same columns and rows as DuckDB does.
 
+The odd tables are run without broadcasts, so that they also cover the joins meant for large data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from halfstar.cli import named_queries
-from tests.compare import assert_matches_sql
-
-
-def definition(query) -> str | None:
-    module = import_module(f"{query.__module__}_sql")
-    return getattr(module, query.__name__.upper(), None)
-
+from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
-DEFINED = [name for name, query in QUERIES.items() if definition(query)]
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), definition(QUERIES[name]), sample_dir)
-
-
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_skewed_tables_without_broadcasts(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert_matches_sql(result, definition(QUERIES[name]), odd_dir)
+FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
+QUERIES_AT_ONCE = 6
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def definition(name: str) -> str | None:
+    return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+
+
+def compare(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    plan = plan_of(result)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_matches_sql(result, definition(name), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons side by side; on small tables each keeps just one core busy."""
+    sessions = {folder: spark.newSession() for folder in FOLDERS}
+    sessions["odd_dir"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {
+        (name, folder): pool.submit(compare, sessions[folder], name, request.getfixturevalue(folder))
+        for name, folder in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", [name for name in QUERIES if definition(name)])
+def test_query_matches_its_definition(comparisons, name, folder):
+    comparisons[name, folder].result()
