@@ -1,9 +1,7 @@
 """Compare a DataFrame with expected rows, in any order and up to floating-point noise."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,9 +43,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, tolerance: fl
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _order(row: tuple) -> tuple:
