@@ -38,8 +38,8 @@ def backfit(
     """
     if passes < 1:
         raise ValueError("backfitting needs at least one pass")
-    data = RatingPasses.prepare(ratings)
-    totals = movie_totals(data.rows, catalogue)
+    totals = movie_totals(ratings, catalogue)
+    data = RatingPasses.prepare(ratings, totals.n)
     zeros = [F.lit(0.0).alias(name) for name in ("b_year", "b_genres")]
     movies = totals.table.select(*MOVIE_COLUMNS, F.col("movie_excess").alias("excess"), *zeros)
     history = []

@@ -21,7 +21,7 @@ from halfstar.models.factorization import FactorModel
 from halfstar.models.recommend import LIST_LENGTH
 from halfstar.operators.lookup import attach
 from halfstar.operators.ranking import top_per_group
-from halfstar.operators.skew import shuffle_partitions
+from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 

@@ -55,8 +55,8 @@ def fit_jointly(
     """Minimize the squared error plus ``penalty`` times the squared effects, around a fixed mean."""
     if penalty <= 0:
         raise ValueError("the joint fit is unique only for a positive penalty")
-    data = RatingPasses.prepare(ratings)
-    totals = movie_totals(data.rows)
+    totals = movie_totals(ratings)
+    data = RatingPasses.prepare(ratings, totals.n)
     after_movie = F.col("rating") - double(totals.mean) - F.col("b_movie")
 
     def users_given(movies: Sized) -> Sized:

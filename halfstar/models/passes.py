@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from halfstar.operators.enrich import scores_of
 from halfstar.operators.lookup import attach
 from halfstar.operators.skew import cluster_by
+from halfstar.session import run_together
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 
 
-def clustered_ratings(ratings: DataFrame) -> DataFrame:
-    """The usable ratings, stored in narrow form and clustered by user for repeated scans."""
-    narrow = scores_of(ratings)
-    return materialize(cluster_by(narrow, "user_id")).rows
+def clustered_ratings(ratings: DataFrame, n: int) -> DataFrame:
+    """The ``n`` usable ratings, stored in narrow form and clustered by user for repeated scans."""
+    return materialize(cluster_by(scores_of(ratings), "user_id", n)).rows
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,14 @@ class RatingPasses:
     n_users: int
 
     @classmethod
-    def prepare(cls, ratings: DataFrame) -> "RatingPasses":
+    def prepare(cls, ratings: DataFrame, n: int) -> "RatingPasses":
         """Store the ratings and count their users, which bounds the size of any per-user table."""
-        rows = clustered_ratings(ratings)
-        return cls(rows, rows.select("user_id").distinct().count())
+        rows, n_users = run_together(
+            ratings.sparkSession,
+            lambda: clustered_ratings(ratings, n),
+            ratings.select("user_id").distinct().count,
+        )
+        return cls(rows, n_users)
 
     def per_user(self, movies: Sized, *aggregates: Column) -> Sized:
         """Aggregate ratings and their movies' columns into plain numbers per user."""

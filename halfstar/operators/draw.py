@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.hashing import PAIR_NUMBERS, digest, leading_number, pair_number
 from halfstar.operators.enrich import rated
 from halfstar.operators.quantiles import distribution_of, distributions
-from halfstar.operators.skew import use_all_cores
+from halfstar.operators.ranking import running_total
+from halfstar.operators.skew import repeat_rows, use_all_cores
 from halfstar.session import run_together
 from halfstar.settings import HOLDOUT_SHARE, SEED
 from halfstar.sources.schemas import RATINGS
@@ -131,35 +132,17 @@ def stable_holdout(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_
 
 
 def _settle_tie(marked: DataFrame, draw: Draw, stratum: int, cut: float, quota: int) -> DataFrame:
-    """Release the surplus where a quota ends among rows that share a ticket.
+    """Mark anew the rows that share the ticket at which a quota ends.
 
-    They go by their whole digest, then by rating. Exact copies can't be told apart at all, so they
-    are generated anew with running numbers, which spreads over all tasks however many they are.
+    They go by their whole digest and then by rating. Exact copies are collapsed for that and
+    repeated afterwards with running numbers, so any number of them is shared among the tasks.
     """
-    in_stratum, rating = F.col("stratum") == stratum, F.col("rating")
-    on_cut = in_stratum & (F.col(draw.ticket) == cut)
-    take = quota - marked.where(in_stratum & (F.col(draw.ticket) < cut)).count()
-    for last_digest, n in sorted(marked.where(on_cut).groupBy(draw.digest).count().collect()):
-        on_digest = on_cut & (draw.digest == last_digest)
-        if take <= n:
-            break
-        take -= n
-
-    tied = marked.where(on_digest)
-    last_rating = distribution_of(tied, "rating").at_ranks([(0, take)])[0, take]
-    columns = marked.drop("held").schema
-    n_lower, n_copies, copy = tied.agg(
-        F.count_if(rating < last_rating),
-        F.count_if(rating == last_rating),
-        F.max(F.when(rating == last_rating, F.struct(*columns.names))),
-    ).first()
-
-    comes_first = F.when(on_digest, rating < last_rating).otherwise(draw.digest < last_digest)
-    others = marked.where(~(on_digest & (rating == last_rating))).withColumn(
-        "held", F.when(on_cut, comes_first).otherwise(F.col("held"))
+    in_stratum, ticket = F.col("stratum") == stratum, F.col(draw.ticket)
+    is_tied = in_stratum & (ticket == cut)
+    left = quota - marked.where(in_stratum & (ticket < cut)).count()
+    distinct = marked.where(is_tied).groupBy(marked.columns).agg(F.count("*").alias("n"))
+    ordered = running_total(distinct, [draw.digest, "rating"], F.col("n"), "last")
+    settled = repeat_rows(ordered, F.col("n"), "copy").withColumn(
+        "held", F.col("last") - F.col("n") + F.col("copy") <= left
     )
-    copies = marked.sparkSession.range(n_copies).select(
-        *(F.lit(copy[field.name]).cast(field.dataType).alias(field.name) for field in columns),
-        (F.col("id") < take - n_lower).alias("held"),
-    )
-    return materialize(others.unionByName(copies)).rows
+    return marked.where(~is_tied).unionByName(materialize(settled.select(marked.columns)).rows)

@@ -3,13 +3,16 @@
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.skew import cluster_by, hot_key_test, row_salt, shuffle_partitions
+from halfstar.operators.skew import SALT, cluster_by, find_hot_keys
+from halfstar.session import shuffle_partitions
 from halfstar.storage.sized import Sized
 
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
 UNIT_SHIFTS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
@@ -32,18 +35,19 @@ def attach(
     """Left-join ``facts`` to each table on the key column, or columns, that it is listed under.
 
     A table whose measured size is within ``broadcast_limit`` is broadcast. A larger one is joined
-    by shuffle, with the hot keys of ``facts`` salted. ``like`` is a table with the same mix of keys
-    to look for those in: one that is cheaper to read or already profiled or, for a stream, static.
+    by shuffle, with the hot keys of ``facts`` salted; ``like`` is as in ``find_hot_keys``.
     """
-    profiled = facts if like is None else like
+    sampled = facts if like is None else like
     for key, table in tables.items():
         keys = [key] if isinstance(key, str) else list(key)
         if _is_small(table):
             facts = _left_join(facts, F.broadcast(table.rows), keys, null_is_key)
-        elif (is_hot := hot_key_test(profiled, *keys)) is None:
+        elif (hot := find_hot_keys(facts, keys, sampled)) is None:
             facts = _left_join(facts, table.rows, keys, null_is_key)
         else:
-            facts = _salted_join(facts, table.rows, keys, null_is_key, is_hot)
+            salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+            salted = hot.salt_rows(facts, salts), hot.replicate(table.rows, salts)
+            facts = _left_join(*salted, [*keys, SALT], null_is_key).drop(SALT)
     return facts
 
 
@@ -60,15 +64,6 @@ def _is_small(table: Sized) -> bool:
     return table.n_bytes <= broadcast_limit(table.rows.sparkSession)
 
 
-def _salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], null_is_key: bool, is_hot: Column
-) -> DataFrame:
-    last_salt = F.when(is_hot, shuffle_partitions(facts.sparkSession) - 1).otherwise(0)
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt.cast("long"))))
-    salted = facts.withColumn("_salt", row_salt(facts, is_hot))
-    return _left_join(salted, replicated, [*keys, "_salt"], null_is_key).drop("_salt")
-
-
 def _left_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], null_is_key: bool
 ) -> DataFrame:

@@ -1,79 +1,107 @@
-"""Find the keys that would overload one task, and spread their rows over many."""
+"""Find the keys that would overload one task, and spread their rows over many.
 
+No random numbers are used for that. A task that is run again after an executor is lost must send
+each row where its first attempt did, or rows would be lost and doubled.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.session import cores, shuffle_partitions
 from halfstar.storage.files import file_size
 
-FILE_BYTES_PER_TASK = 512 << 10
 PROFILE_FRACTION = 0.01
 MIN_PROFILED_ROWS = 20
 MAX_HOT_KEYS = 1000
+FILE_BYTES_PER_TASK = 1 << 20
 ROWS_PER_TASK = 1_000_000
 MAX_TASKS = 200_000
 COPIES_PER_CHUNK = 100_000
+SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class HotKeys:
+    """A test for the hot keys of a table, and whether exact copies of a row are hot too."""
 
+    is_hot: Column
+    has_copies: bool
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a single small file, which Spark would read with one or two tasks.
+    def salt_rows(self, rows: DataFrame, salts: int) -> DataFrame:
+        """Add ``SALT``: zero for ordinary rows, and any number below ``salts`` for hot ones."""
+        scatter = F.when(self.is_hot, F.xxhash64(*rows.columns))
+        if self.has_copies and not rows.isStreaming:
+            # Only their position tells copies apart, and it is repeatable only in sorted order.
+            rows = rows.sortWithinPartitions(scatter)
+            scatter = F.when(self.is_hot, F.monotonically_increasing_id())
+        return rows.withColumn(SALT, F.coalesce(F.pmod(scatter, salts), F.lit(0)))
 
-    Meant for use before costly work on each row. No other input is shuffled.
-    """
-    spark = rows.sparkSession
-    cores, names = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    tasks = file_size(spark, names[0]) // FILE_BYTES_PER_TASK if len(names) == 1 else 0
-    return rows.repartition(min(tasks, cores), _scatter(rows)) if 1 < tasks < 4 * cores else rows
+    def replicate(self, table: DataFrame, salts: int) -> DataFrame:
+        """Repeat the other side of a join for every salt that its keys can have."""
+        last = F.when(self.is_hot, salts - 1).otherwise(0).cast("long")
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
-@lru_cache(maxsize=16)
-def hot_key_test(rows: DataFrame, *keys: str) -> Column | None:
-    """A condition that holds for the keys that fill over a quarter of a shuffle partition.
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+) -> HotKeys | None:
+    """The keys that would fill over a quarter of a shuffle partition, if there are any.
 
-    Gives None if there are no such keys. They are found on a sample, which decides only where
-    rows are sent and never what a job returns. A DataFrame that is joined often is sampled once.
+    They are found on a sample, which decides only where rows are sent and never what a job returns.
+    ``like`` is a table with the same mix of keys to sample instead: one that is cheaper to read,
+    that has been sampled before or, for a stream, that is static.
     """
+    sampled = rows if like is None else like
+    columns = tuple(name for name in sampled.columns if name in rows.columns)
+    return _profile(sampled, tuple(keys), columns)
+
+
+@lru_cache(maxsize=16)
+def _profile(rows: DataFrame, keys: tuple[str, ...], columns: tuple[str, ...]) -> HotKeys | None:
     key_hash = F.xxhash64(*keys)
     limit = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    counts = dict(
-        rows.select(*keys)
+    largest = (
+        rows.select(*columns)
         .sample(PROFILE_FRACTION, seed=0)
-        .select(key_hash.alias("key_hash"))
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(limit + 1)
+        .select(key_hash.alias("key"), F.xxhash64(*columns).alias("row"))
+        .rollup("key", "row")
+        .agg(F.count("*").alias("n"))
+        .orderBy(F.desc("n"))
+        .take(2 * limit + 1)
     )
-    threshold = max(counts.pop(None, 0) / limit, MIN_PROFILED_ROWS)
-    hot = [value for value, n in counts.items() if n >= threshold]
-    return key_hash.isin(hot) if hot else None
-
-
-def row_salt(rows: DataFrame, is_hot: Column) -> Column:
-    """Zero for ordinary rows; for hot rows, any number below the count of shuffle partitions."""
-    salt = F.pmod(_scatter(rows), shuffle_partitions(rows.sparkSession))
-    return F.when(is_hot, salt).otherwise(0)
+    threshold = max(largest[0].n / limit, MIN_PROFILED_ROWS) if largest else 0
+    hot = [group for group in largest if group.key is not None and group.n >= threshold]
+    if not hot:
+        return None
+    is_hot = key_hash.isin({group.key for group in hot})
+    return HotKeys(is_hot, has_copies=any(group.row is not None for group in hot))
 
 
-def cluster_by(
-    rows: DataFrame, key: str, n_rows: int = 0, like: DataFrame | None = None
-) -> DataFrame:
+def cluster_by(rows: DataFrame, key: str, n_rows: int, like: DataFrame | None = None) -> DataFrame:
     """Bring the rows of each key together, except that hot keys are spread over all tasks.
 
     Worth its shuffle before an aggregate whose partial results are far wider than the rows.
-    ``n_rows`` is how many rows it will take in, to keep each task's share within memory. ``like``
-    is a table with the same keys that is cheaper to profile.
+    ``n_rows`` is how many rows that will take in, to keep each task's share within memory.
     """
-    is_hot = hot_key_test(rows if like is None else like, key)
-    salt = [] if is_hot is None else [row_salt(rows, is_hot)]
-    tasks = max(shuffle_partitions(rows.sparkSession), min(n_rows // ROWS_PER_TASK, MAX_TASKS))
-    return rows.repartition(tasks, key, *salt)
+    tasks = max(cores(rows.sparkSession), min(n_rows // ROWS_PER_TASK, MAX_TASKS))
+    hot = find_hot_keys(rows, [key], like)
+    if hot is None:
+        return rows.repartition(tasks, key)
+    return hot.salt_rows(rows, 16 * tasks).repartition(tasks, key, SALT).drop(SALT)
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a single small file, which Spark would read with one or two tasks.
+
+    Meant for use before costly work on each row. No other input is shuffled.
+    """
+    spark, names = rows.sparkSession, rows.inputFiles()
+    tasks = file_size(spark, names[0]) // FILE_BYTES_PER_TASK if len(names) == 1 else 0
+    return rows.repartition(tasks) if 1 < tasks <= cores(spark) else rows
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
@@ -90,11 +118,3 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
         .withColumn(number, F.explode(F.sequence("_start", end)))
         .drop("_start")
     )
-
-
-def _scatter(rows: DataFrame) -> Column:
-    """A hash of the row and of its input partition, which parts exact copies too.
-
-    Unlike a random number, it comes out the same when a lost task is run again.
-    """
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.skew import shuffle_partitions
+from halfstar.session import cores
 
 SPAN = 0.75
 POSITIONS = 80
@@ -35,12 +35,14 @@ def smooth(
     with fewer than three positive weights. ``standard_error`` adds the column ``se``.
     """
     point = F.struct(F.col(x).cast("double").alias("x"), F.col(y).alias("y"))
+    rows = points.where(F.col(x).isNotNull()).select(
+        F.struct(*by or [F.lit(0)]).alias("series"), point.alias("point")
+    )
+    if by:
+        # Left to itself, Spark would size tasks by bytes, far below what the fits cost.
+        rows = rows.repartition(cores(points.sparkSession), "series")
     series = (
-        points.where(F.col(x).isNotNull())
-        .select(F.struct(F.lit(0).alias("_any"), *by).alias("series"), point.alias("point"))
-        # A fixed count, because the work per series is far greater than its bytes suggest.
-        .repartition(shuffle_partitions(points.sparkSession) if by else 1, "series")
-        .groupBy("series")
+        rows.groupBy("series")
         .agg(F.collect_list("point").alias("points"))
         .where(F.array_size("points") >= min_points)
     )

@@ -51,11 +51,14 @@ class Splits:
         parts = {name: rows.where(F.col("split") == name).drop("split") for name in SPLIT_NAMES}
         return cls(**parts, development=rows.where(F.col("split") != "validation").drop("split"))
 
+    def by_name(self) -> dict[str, DataFrame]:
+        """The four sets that together hold every row once."""
+        return {name: getattr(self, name) for name in SPLIT_NAMES}
+
     def labelled(self) -> DataFrame:
         """All rows in one table with a ``split`` column."""
-        return union_all(
-            getattr(self, name).withColumn("split", F.lit(name)) for name in SPLIT_NAMES
-        )
+        parts = self.by_name().items()
+        return union_all(rows.withColumn("split", F.lit(name)) for name, rows in parts)
 
 
 def split_ratings(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_SHARE) -> Splits:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import finite_or_null
-from halfstar.operators.enrich import with_movies
+from halfstar.operators.lookup import attach
 from halfstar.operators.splits import Splits, split_ratings
 from halfstar.plans.ingest import ingest_catalogue, ingest_ratings
 from halfstar.session import run_together
 from halfstar.settings import DEFAULTS, Settings
 from halfstar.sources.schemas import RATINGS
-from halfstar.storage.published import publish, read_published
+from halfstar.storage.published import publish, publish_partitions, read_published
 from halfstar.storage.scratch import scratch_scope
+from halfstar.storage.sized import measure
 
 SPLITS_TABLE = "splits"
 SPLIT_REPORT_TABLE = "split_report"
@@ -25,20 +26,19 @@ def prepare_splits(
 
     ``split_report`` says how many rows were left out for lack of a finite rating.
     """
-
-    def write_splits() -> DataFrame:
-        splits = split_ratings(ratings, settings.seed, settings.holdout_share)
-        rows = with_movies(splits.labelled(), catalogue)
-        return publish(rows, f"{output_dir}/{SPLITS_TABLE}", partition_by="split")
-
     unusable = F.count_if(finite_or_null(F.col("rating")).isNull())
     report = ratings.agg(F.count("*").alias("n_rows"), unusable.alias("n_without_rating"))
-    stored, _ = run_together(
+    splits, movies, _ = run_together(
         ratings.sparkSession,
-        write_splits,
+        lambda: split_ratings(ratings, settings.seed, settings.holdout_share),
+        lambda: measure(catalogue),
         lambda: publish(report, f"{output_dir}/{SPLIT_REPORT_TABLE}"),
     )
-    return stored
+    parts = {
+        name: attach(rows, {"movie_id": movies}, like=ratings)
+        for name, rows in splits.by_name().items()
+    }
+    return publish_partitions(parts, "split", f"{output_dir}/{SPLITS_TABLE}")
 
 
 def ingest_and_split(

@@ -50,16 +50,32 @@ def current_version(spark: SparkSession, path: str) -> str:
     return folder
 
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the current content of the table at ``path`` and return them as stored."""
     spark = rows.sparkSession
     with new_version(spark, path) as folder:
-        rows.write.parquet(folder, partitionBy=partition_by)
-        # A partitioned table without rows has no Parquet file to take the schema from.
+        rows.write.parquet(folder)
         files.write_text(spark, f"{folder}/{SCHEMA}", rows.schema.json())
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def publish_partitions(parts: Mapping[str, DataFrame], column: str, path: str) -> DataFrame:
+    """Publish one table with a partition per part, whose name it has in ``column``.
+
+    Each part is written on its own, which spares the sort of a partitioned write.
+    """
+    any_part = next(iter(parts.values()))
+    spark, schema = any_part.sparkSession, StructType([*any_part.schema]).add(column, "string")
+
+    def write(name: str, folder: str) -> None:
+        parts[name].write.parquet(f"{folder}/{column}={name}")
+
+    with new_version(spark, path) as folder:
+        run_together(spark, *(partial(write, name, folder) for name in parts))
+        files.write_text(spark, f"{folder}/{SCHEMA}", schema.json())
+    return spark.read.schema(schema).parquet(folder)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table written by ``publish``."""
     folder = current_version(spark, path)

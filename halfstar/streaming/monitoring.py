@@ -8,7 +8,7 @@ from halfstar.functions.aggregates import rmse_of_scored
 from halfstar.functions.dates import utc_date
 from halfstar.models.effects import EffectsModel
 from halfstar.operators.enrich import rated
-from halfstar.operators.novelty import with_novelty
+from halfstar.operators.novelty import KNOWN, with_novelty
 from halfstar.settings import TARGET_RMSE
 from halfstar.streaming.sinks import AppendTable, KeyedTable
 from halfstar.streaming.sources import Source, first_deliveries
@@ -57,15 +57,14 @@ def track_new_ids(
 
     Events of known users and movies are dropped before they can take up any state.
     """
+    events = thin_copies(feed.rows.select("event_id", "user_id", "movie_id"))
     novelty = F.col("novelty")
-    ids = with_novelty(feed.rows.select("event_id", "user_id", "movie_id"), rated(ratings), feed.like)
-    new = ids.select(
-        "event_id",
-        F.when(novelty.isin("new_user", "new_both"), F.col("user_id")).alias("user"),
-        F.when(novelty.isin("new_movie", "new_both"), F.col("movie_id")).alias("movie"),
-    ).dropna(how="all", subset=["user", "movie"])
     counts = (
-        first_deliveries(new, "user", "movie")
+        with_novelty(events, rated(ratings), feed.like)
+        .where(novelty != KNOWN)
+        .dropDuplicates(["event_id"])
+        .withColumn("user", F.when(novelty != "new_movie", F.col("user_id")))
+        .withColumn("movie", F.when(novelty != "new_user", F.col("movie_id")))
         .unpivot("event_id", ["user", "movie"], *NEW_IDS.keys)
         .dropna()
         .groupBy(*NEW_IDS.keys)

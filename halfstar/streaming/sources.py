@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from halfstar.session import cores
 from halfstar.sources.delimited import scan_lines
 from halfstar.sources.schemas import TABLES
 from halfstar.sources.tables import read_table
@@ -40,17 +41,22 @@ def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
 
     There is no watermark, because no event is too late, so the state keeps every event id.
     """
-    events = feed.select("event_id", *columns)
-    return events.mapInArrow(_drop_nearby_copies, events.schema).dropDuplicates(["event_id"])
+    return thin_copies(feed.select("event_id", *columns)).dropDuplicates(["event_id"])
 
 
-def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no map side, so a flood of one event would hit a single task."""
+def thin_copies(events: DataFrame) -> DataFrame:
+    """Drop the copies of an event that lie close together, without state or a shuffle.
+
+    Streaming deduplication has no map side, so a flood of one event would all reach a single task.
+    """
+    return events.mapInArrow(_first_of_each_event, events.schema)
+
+
+def _first_of_each_event(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:
     """Take a backlog in batches sized to the cluster."""
-    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores(spark))

@@ -150,7 +150,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         for i in range(500)
     ]
     feed += [(500 + i, user, movie, 1.0, secs, START) for i, (user, movie, _, secs) in enumerate(ratings[:90])]
-    feed += rng.sample(feed, 40) + [feed[3]] * 300
+    feed += rng.sample(feed, 40) + [feed[3]] * 3000
 
     updates = [
         (i, *rng.choice([entry(rng.choice(any_movie)), rng.choice(catalogue), (30, None, None)]), at)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import DEFAULT_BROADCAST_BYTES, attach, broadcast_limit
 from halfstar.operators.ranking import running_total
-from halfstar.operators.skew import cluster_by, hot_key_test, repeat_rows
+from halfstar.operators.skew import cluster_by, find_hot_keys, repeat_rows
 from halfstar.storage.sized import measure
 from tests.compare import assert_same_rows, plan_of
 
@@ -18,9 +18,10 @@ def fixed_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
-def skewed(spark, hot_key: str) -> DataFrame:
-    """Half of the rows are exact copies."""
-    return spark.range(0, ROWS, 1, 32).selectExpr(f"if(id % 2 = 0, {hot_key}, id % 1001) AS key")
+def skewed(spark, hot_key: str, payload: str = "0") -> DataFrame:
+    """One input partition, in which half of the rows have the same key."""
+    key = f"if(id % 2 = 0, {hot_key}, id % 1001) AS key"
+    return spark.range(0, ROWS, 1, 1).selectExpr(key, f"{payload} AS payload")
 
 
 def largest_share(rows: DataFrame) -> float:
@@ -30,14 +31,15 @@ def largest_share(rows: DataFrame) -> float:
 
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_large_table_is_joined_evenly_and_completely(spark, hot_key):
-    facts = skewed(spark, hot_key)
+@pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])
+def test_a_large_table_is_joined_evenly_and_completely(spark, hot_key, payload):
+    facts = skewed(spark, hot_key, payload)
     names = spark.range(900).selectExpr("nullif(id, 0) AS key", "string(id) AS name")
     joined = attach(facts, {"key": measure(names)}, null_is_key=True)
     assert "Broadcast" not in plan_of(joined)
     assert largest_share(joined.where("name IS NULL OR name != ''")) < 0.25
     expected = {row.key: row.name for row in names.collect()}
-    assert_same_rows(joined, [(key, expected.get(key)) for (key,) in facts.collect()])
+    assert_same_rows(joined, [(*row, expected.get(row.key)) for row in facts.collect()])
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
@@ -55,16 +57,21 @@ def test_the_broadcast_limit_follows_the_session(spark, configure):
 
 
 def test_even_keys_are_not_hot(spark):
-    assert hot_key_test(spark.range(ROWS).selectExpr("id % 1000 AS key"), "key") is None
+    assert find_hot_keys(spark.range(ROWS).selectExpr("id % 1000 AS key"), ["key"]) is None
 
 
 def test_clustering_splits_only_the_hot_key(spark):
-    rows = cluster_by(skewed(spark, "7"), "key")
+    rows = cluster_by(skewed(spark, "7"), "key", ROWS)
     tasks = rows.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
     assert [row.key for row in tasks.where("count > 1").collect()] == [7]
     assert largest_share(rows) < 0.25
 
 
+def test_copies_are_numbered_only_after_a_sort(spark):
+    assert "Sort" in plan_of(cluster_by(skewed(spark, "7"), "key", ROWS).groupBy("key").count())
+    assert "Sort" not in plan_of(cluster_by(skewed(spark, "7", "id"), "key", ROWS))
+
+
 def test_a_long_run_of_repeats_is_spread(spark):
     counts = spark.sql("SELECT * FROM VALUES (0L), (2L), (3000001L) AS t(n)")
     repeated = repeat_rows(counts, F.col("n"), "copy")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import run_together
-from halfstar.storage.published import publish, read_published
+from halfstar.storage.published import publish, publish_partitions, read_published
 from halfstar.storage.scratch import materialize, scratch_scope, shared_folder
 from halfstar.storage.sized import measure
 
@@ -41,10 +41,9 @@ def test_publishing_leaves_other_files_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_an_empty_partitioned_table_keeps_its_schema(spark, output_dir):
-    rows = spark.range(0).withColumn("split", F.lit("train"))
-    publish(rows, output_dir, partition_by="split")
-    assert read_published(spark, output_dir).dtypes == rows.dtypes
+def test_parts_become_the_partitions_of_one_table(spark, output_dir):
+    publish_partitions({"1": spark.range(2), "none": spark.range(0)}, "part", output_dir)
+    assert sorted(read_published(spark, output_dir).collect()) == [(0, "1"), (1, "1")]
 
 
 def test_reading_an_unpublished_table_says_so(spark, output_dir):
