@@ -11,7 +11,7 @@ from halfstar.operators.enrich import rated
 from halfstar.operators.novelty import KNOWN, with_novelty
 from halfstar.settings import TARGET_RMSE
 from halfstar.streaming.sinks import AppendTable, KeyedTable
-from halfstar.streaming.sources import Source, first_deliveries
+from halfstar.streaming.sources import Source, first_deliveries, thin_copies
 
 SCORED_EVENTS = AppendTable("scored_events")
 DAILY_ERRORS = KeyedTable("daily_errors", ("arrival_date",))
