@@ -38,7 +38,7 @@ class ContentModel:
 
 
 def fit_content(ratings: DataFrame, catalogue: DataFrame, penalty: float = PENALTY) -> ContentModel:
-    """Fit how years and genres are rated in general, then each user's level and liking for genres."""
+    """Fit how years and genres are rated in general, then each user's level and taste."""
     totals = movie_totals(ratings, catalogue)
     by_movie = totals.table.derive(
         totals.table.rows.withColumnsRenamed({"n_movie": "n", "movie_excess": "residual"})
@@ -61,7 +61,7 @@ def fit_content(ratings: DataFrame, catalogue: DataFrame, penalty: float = PENAL
 def _fit_in_turn(
     groups: Sized, effects: dict[str, tuple[str, ...]], penalty: float
 ) -> dict[tuple[str, ...], Sized]:
-    """Fit each effect on what the earlier ones leave of groups of ``n`` ratings and a ``residual``."""
+    """Fit each effect on what the earlier ones leave of the ``residual`` of ``n`` ratings."""
     tables, residual = {}, F.col("residual")
     for name, keys in effects.items():
         effect = (F.sum(residual) / (F.sum("n") + penalty)).alias(name)

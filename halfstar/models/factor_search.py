@@ -68,13 +68,10 @@ def recommend_by_factors(
         n_open=F.count_if(is_open),
     )
 
-    picks = F.posexplode(F.arrays_zip("movie_ids", "scores")).alias("index", "pick")
     lists = (
         drafts.rows.where(~is_open)
-        .select("user_id", "b_user", picks)
-        .selectExpr(
-            "user_id", "b_user", "index + 1 AS place", "pick.movie_ids AS movie_id", "pick.scores AS score"
-        )
+        .select("*", F.posexplode("movie_ids").alias("index", "movie_id"))
+        .selectExpr("user_id", "b_user", "index + 1 AS place", "movie_id", "scores[index] AS score")
     )
     if drafts.totals["n_open"]:
         open_users = users.join(drafts.rows.where(is_open).select("user_id", "bar"), "user_id")
@@ -84,7 +81,9 @@ def recommend_by_factors(
     return lists.select("user_id", "place", "movie_id", pred.alias("pred"))
 
 
-def _draft_lists(users: DataFrame, pairs: DataFrame, shortlist: list, rank: int, k: int) -> DataFrame:
+def _draft_lists(
+    users: DataFrame, pairs: DataFrame, shortlist: list, rank: int, k: int
+) -> DataFrame:
     """Each user's best unrated ``movie_ids`` on the shortlist, with their ``scores``."""
     by_id = dict(sorted((row.movie_id, (row.b_movie, *row.movie_vector)) for row in shortlist))
     ids = np.array(list(by_id), dtype=np.int64)

@@ -52,7 +52,7 @@ def fit_jointly(
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
 ) -> JointFit:
-    """Minimize the squared error plus ``penalty`` times the squared effects, around a fixed mean."""
+    """Minimize the squared error plus ``penalty`` times the squared effects, for a fixed mean."""
     if penalty <= 0:
         raise ValueError("the joint fit is unique only for a positive penalty")
     totals = movie_totals(ratings)
@@ -109,8 +109,9 @@ def _step(data: RatingPasses, state: Sized, penalty: float) -> Sized:
         state.select("movie_id", "direction"), shrunk_mean(direction, penalty).alias("echo")
     )
     echoes = data.per_movie(users, F.sum("echo").alias("echo"))
+    product = diagonal * direction - F.col("echo")
     stored = materialize(
-        state.rows.join(echoes, "movie_id").withColumn("image", diagonal * direction - F.col("echo")),
+        state.rows.join(echoes, "movie_id").withColumn("image", product),
         curvature=F.sum(direction * image),
         residual_norm=scaled_product(residual, residual),
         overlap=scaled_product(residual, image),

@@ -95,7 +95,7 @@ class Finalists:
 
 
 def tune(splits: Splits, catalogue: DataFrame, settings: Settings) -> Tuning:
-    """Fit all five methods on ``train`` and score them on ``test``, sharing one fit of the users."""
+    """Fit all five methods on ``train``, with one fit of the users, and score them on ``test``."""
     two, four = settings.two_effect_penalties, settings.four_effect_penalties
     movies = movie_totals(splits.train, catalogue)
     grid = fit_users(splits.train, movies, sorted({0.0, *two, *four}))

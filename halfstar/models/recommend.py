@@ -44,11 +44,12 @@ def recommend(
     seen = _rated_ranks(pairs, head).groupBy("user_id").agg(F.collect_set("rank").alias("seen"))
     taken = F.coalesce("seen", F.array())
     first_ranks = F.slice(F.sequence(F.lit(1), F.size(taken) + k), 1, head.n_rows)
+    free = F.slice(F.array_except(first_ranks, taken), 1, k)
     is_short = (F.size("free") < k) & F.lit(head.n_rows == head_length)
     users = materialize(
         model.tables["user"]
         .rows.join(seen, "user_id", "left")
-        .select("user_id", "b_user", F.slice(F.array_except(first_ranks, taken), 1, k).alias("free")),
+        .select("user_id", "b_user", free.alias("free")),
         n_short=F.count_if(is_short),
     )
     picks = (

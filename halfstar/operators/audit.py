@@ -94,10 +94,12 @@ def audit_splits(labelled: DataFrame) -> DataFrame:
         )
         for name in SPLIT_NAMES
     ]
-    pairs = labelled.groupBy("user_id", "movie_id").agg(
-        F.bit_or(own_bit).alias("pair_splits"), F.array(*shares).alias("shares")
+    pair_shares = (
+        labelled.groupBy("user_id", "movie_id")
+        .agg(F.bit_or(own_bit).alias("pair_splits"), F.array(*shares).alias("shares"))
+        .select("user_id", "movie_id", "pair_splits", F.inline("shares"))
+        .where("n > 0")
     )
-    pair_shares = pairs.select("user_id", "movie_id", "pair_splits", F.inline("shares")).where("n > 0")
     is_warm = occurs_in("user_splits", training_bits) & occurs_in("movie_splits", training_bits)
     return (
         attach(pair_shares, {"user_id": users, "movie_id": movies}, like=labelled)

@@ -55,7 +55,7 @@ def distinct_counts(ratings: DataFrame) -> DataFrame:
 
 
 def column_summary(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Summarize the columns of the ratings and of their movies, counting a movie once per rating."""
+    """Summarize the columns of the ratings and their movies, counting a movie once per rating."""
     movies = count_by(ratings, "movie_id").join(catalogue, "movie_id", "left").drop("movie_id")
     return summarize_columns(ratings, materialize(movies).rows)
 

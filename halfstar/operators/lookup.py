@@ -25,6 +25,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) << UNIT_SHIFTS[unit]
 
 
+def can_broadcast(table: Sized) -> bool:
+    """Whether a table is known to be within ``broadcast_limit``."""
+    return table.n_bytes <= broadcast_limit(table.rows.sparkSession)
+
+
 def attach(
     facts: DataFrame,
     tables: Mapping[str | tuple[str, ...], Sized],
@@ -40,7 +45,7 @@ def attach(
     sampled = facts if like is None else like
     for key, table in tables.items():
         keys = [key] if isinstance(key, str) else list(key)
-        if _is_small(table):
+        if can_broadcast(table):
             facts = _left_join(facts, F.broadcast(table.rows), keys, null_is_key)
         elif (hot := find_hot_keys(facts, keys, sampled)) is None:
             facts = _left_join(facts, table.rows, keys, null_is_key)
@@ -55,15 +60,11 @@ def attach_clustered(
     facts: DataFrame, tables: Mapping[str, Sized], key: str, n_rows: int, like: DataFrame
 ) -> DataFrame:
     """``attach`` and ``cluster_by``, in the order that shuffles the narrower rows."""
-    if all(map(_is_small, tables.values())):
+    if all(map(can_broadcast, tables.values())):
         return attach(cluster_by(facts, key, n_rows, like), tables)
     return cluster_by(attach(facts, tables, like=like), key, n_rows, like)
 
 
-def _is_small(table: Sized) -> bool:
-    return table.n_bytes <= broadcast_limit(table.rows.sparkSession)
-
-
 def _left_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], null_is_key: bool
 ) -> DataFrame:

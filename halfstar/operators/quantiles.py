@@ -97,10 +97,9 @@ class Distributions:
         lows = ", ".join(f"{b.low!r}D" for _, b in ordered)
         widths = ", ".join(f"{b.high - b.low!r}D" for _, b in ordered)
         inside = self.values.where(" OR ".join(tests))
-        counted = _count(
-            inside.selectExpr(f"CASE {cases} END AS series", "value", "weight"),
-            f"floor((value - array({lows})[series]) / array({widths})[series] * {BUCKETS_PER_ZOOM})",
-        )
+        renumbered = inside.selectExpr(f"CASE {cases} END AS series", "value", "weight")
+        position = f"(value - array({lows})[series]) / array({widths})[series]"
+        counted = _count(renumbered, f"floor({position} * {BUCKETS_PER_ZOOM})")
         return {ordered[i]: buckets for i, buckets in counted.items()}
 
 

@@ -10,7 +10,7 @@ from halfstar.storage.scratch import materialize
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows in ``order``, with their ``place`` from 1. Each task keeps only ``k``."""
+    """The first ``k`` rows in ``order``, with their ``place`` from 1. No task keeps more."""
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 

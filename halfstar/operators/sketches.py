@@ -55,7 +55,8 @@ def column_quartiles(
     for name in columns:
         value = finite_or_null(F.col(name).cast("double"))
         estimates = F.percentile_approx(value, list(QUARTILES), math.ceil(1 / rank_error))
-        sketches.append(F.struct(F.count(value).alias("n"), estimates.alias("estimates")).alias(name))
+        sketch = F.struct(F.count(value).alias("n"), estimates.alias("estimates"))
+        sketches.append(sketch.alias(name))
     return (
         rows.agg(*sketches)
         .unpivot([], list(columns), "column_name", "sketch")
@@ -70,7 +71,7 @@ def column_quartiles(
 
 
 def frequent_rows(rows: DataFrame, k: int, count_error: float = COUNT_ERROR) -> DataFrame:
-    """About the ``k`` most frequent rows, with counts off by at most ``count_error`` of all rows."""
+    """About the ``k`` most frequent rows. Counts are off by at most ``count_error`` of all."""
     slots = math.ceil(FREQUENT_ITEMS_ERROR / count_error)
     encoded = F.to_json(F.struct(*rows.columns))
     frequent = (

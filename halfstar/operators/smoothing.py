@@ -71,7 +71,6 @@ def _neighbourhoods(series: DataFrame, span: float, positions: int, at_points: b
     by_distance = F.sort_array(
         F.transform(xs, lambda v: F.struct(F.abs(v - F.col("at")).alias("distance"), v.alias("x")))
     )
-    distance = F.abs(F.col("x") - F.col("at"))
     return (
         series.select("series", "points", F.inline(targets))
         .withColumn("nearest", by_distance)
@@ -79,12 +78,11 @@ def _neighbourhoods(series: DataFrame, span: float, positions: int, at_points: b
         # Measuring from the nearest point keeps the sums well conditioned far from any data.
         .withColumn("origin", F.col("nearest")[0].x)
         .select("series", "point", "at", "observed", "radius", "origin", F.inline("points"))
-        .withColumns(
-            {
-                "w": F.when(distance < F.col("radius"), (1 - (distance / F.col("radius")) ** 3) ** 3),
-                "t": F.col("x") - F.col("origin"),
-                "t_at": F.col("at") - F.col("origin"),
-            }
+        .selectExpr(
+            "*",
+            "if(abs(x - at) < radius, pow(1 - pow(abs(x - at) / radius, 3), 3), NULL) AS w",
+            "x - origin AS t",
+            "at - origin AS t_at",
         )
     )
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.enrich import rated, with_release_year
+from halfstar.operators.lookup import attach, can_broadcast
+from halfstar.storage.scratch import materialize
 
 
 def first_per_movie(entries: DataFrame, *order: str) -> DataFrame:
@@ -41,6 +43,20 @@ def upsert_ratings(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def upsert_into_merged(merged: DataFrame, feed: DataFrame) -> DataFrame:
+    """``upsert_ratings`` for a table that is itself its result, and so has one row per pair.
+
+    If the feed's pairs are few enough to broadcast, all other rows pass through without a shuffle.
+    """
+    pairs = materialize(rated(feed).select("user_id", "movie_id").distinct())
+    touched = pairs.select("*", F.lit(True).alias("is_touched"))
+    if not can_broadcast(touched):
+        return upsert_ratings(merged, feed)
+    rows = attach(merged, {("user_id", "movie_id"): touched})
+    kept = rows.where("is_touched IS NULL").drop("is_touched").withColumn("status", F.lit("kept"))
+    return upsert_ratings(rows.where("is_touched"), feed).unionByName(kept)
+
+
 def upsert_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The catalogue after each movie's latest update, with ``release_year`` and ``status``.
 

@@ -47,7 +47,8 @@ def analyze(
         return read_published(spark, f"{output_dir}/{name}")
 
     def split() -> None:
-        prepare_splits(table(ingest.RATINGS_TABLE), table(ingest.MOVIES_TABLE), output_dir, settings)
+        ratings, catalogue = table(ingest.RATINGS_TABLE), table(ingest.MOVIES_TABLE)
+        prepare_splits(ratings, catalogue, output_dir, settings)
 
     def explore() -> None:
         development = read_splits(spark, output_dir).development
@@ -92,7 +93,7 @@ def _fingerprint(archives: DataFrame, *choices: object) -> str:
 
 
 def _progress_folder(spark: SparkSession, output_dir: str, fingerprint: str) -> str:
-    """The folder of stage markers: that of the latest run if it had the same input, or a new one."""
+    """The folder of stage markers: the latest run's if that had the same input, or a new one."""
     path, marker = f"{output_dir}/{PROGRESS_FOLDER}", f"input-{fingerprint}"
     folder = find_current_version(spark, path)
     if folder is None or not files.exists(spark, f"{folder}/{marker}"):

@@ -72,7 +72,9 @@ def ingest_archive_tables(
     publish_all(tables | _quarantine(ratings, movies, problems), output_dir)
 
 
-def _parse_archives(archives: DataFrame, members: tuple[str, str]) -> tuple[Parsed, Parsed, DataFrame]:
+def _parse_archives(
+    archives: DataFrame, members: tuple[str, str]
+) -> tuple[Parsed, Parsed, DataFrame]:
     unpacked = unpack(archives, members)
     rating_lines, movie_lines = map(unpacked.lines, members)
     return parse_ratings(rating_lines), parse_movies(movie_lines), unpacked.problems()

@@ -4,28 +4,36 @@ Each step publishes a new version, so a stopped run leaves the earlier one in us
 same changes again gives the same content.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from halfstar.models.fitting import fit_effects
-from halfstar.operators.upsert import upsert_movies, upsert_ratings
+from halfstar.operators.upsert import upsert_into_merged, upsert_movies, upsert_ratings
 from halfstar.plans.ingest import MOVIES_TABLE, RATINGS_TABLE
 from halfstar.plans.training import MODEL_FOLDER
 from halfstar.session import run_together
 from halfstar.settings import PENALTY
+from halfstar.sources.schemas import MOVIES, RATINGS
 from halfstar.storage.published import find_current_version, publish, read_published
 from halfstar.storage.scratch import scratch_scope
 
 
+@scratch_scope()
 def merge_ratings(feed: DataFrame, output_dir: str, initial: DataFrame | None = None) -> DataFrame:
     """Merge feed events into the stored ratings, which start as ``initial`` if there are none."""
     path = f"{output_dir}/{RATINGS_TABLE}"
-    return publish(upsert_ratings(_stored(feed, path, initial), feed), path)
+    stored = _stored(feed.sparkSession, path, initial, RATINGS)
+    upsert = upsert_into_merged if "status" in stored.columns else upsert_ratings
+    return publish(upsert(stored, feed), path)
 
 
-def merge_movies(updates: DataFrame, output_dir: str, initial: DataFrame | None = None) -> DataFrame:
+def merge_movies(
+    updates: DataFrame, output_dir: str, initial: DataFrame | None = None
+) -> DataFrame:
     """Merge updates into the stored catalogue, which starts as ``initial`` if there is none."""
     path = f"{output_dir}/{MOVIES_TABLE}"
-    return publish(upsert_movies(_stored(updates, path, initial), updates), path)
+    stored = _stored(updates.sparkSession, path, initial, MOVIES)
+    return publish(upsert_movies(stored, updates), path)
 
 
 @scratch_scope()
@@ -50,8 +58,9 @@ def refresh_model(
     fit_effects(ratings, catalogue, penalty).save(f"{output_dir}/{MODEL_FOLDER}")
 
 
-def _stored(changes: DataFrame, path: str, initial: DataFrame | None) -> DataFrame:
-    spark = changes.sparkSession
+def _stored(
+    spark: SparkSession, path: str, initial: DataFrame | None, schema: StructType
+) -> DataFrame:
     if initial is not None and find_current_version(spark, path) is None:
-        return publish(initial, path)
+        return publish(initial.select(schema.names), path)
     return read_published(spark, path)

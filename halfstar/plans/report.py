@@ -27,7 +27,7 @@ OVERVIEW = {
 
 @scratch_scope()
 def explore_report(ratings: DataFrame, catalogue: DataFrame, output_dir: str) -> DataFrame:
-    """Store each section as a table, and return all as rows of ``section``, ``label``, ``x``, ``y``.
+    """Store each section as a table, and return all as ``section``, ``label``, ``x`` and ``y``.
 
     Pass only the development ratings: looking at the validation set would bias later choices.
     The tables ``columns`` and ``preview`` describe the rows used.

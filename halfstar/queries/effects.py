@@ -104,10 +104,9 @@ def joint_movie_user_effects(
     """Fit movie and user effects jointly, and store how the fit converged."""
     fit = fit_jointly(read_ratings(spark, data_dir))
     publish(fit.convergence(), f"{output_folder(spark, output_dir)}/convergence")
+    columns = ("term", "term_id", "n", "effect")
     effects = union_all(
-        table.rows.selectExpr(
-            f"'{term}' AS term", f"{TERM_KEYS[term]} AS term_id", f"n_{term} AS n", f"b_{term} AS effect"
-        )
+        table.rows.select(F.lit(term), TERM_KEYS[term], f"n_{term}", f"b_{term}").toDF(*columns)
         for term, table in fit.model.tables.items()
     )
     return effects.withColumn("adjusted_mean", double(fit.model.mean) + F.col("effect"))

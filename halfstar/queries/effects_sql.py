@@ -1,5 +1,6 @@
 """SQL definitions of the queries in ``effects``."""
 
+from halfstar.models.effects import TERM_KEYS
 from halfstar.queries.explore_sql import histogram
 from halfstar.queries.shared_sql import (
     BASE,
@@ -20,7 +21,7 @@ _ANSWERS = look_up("full", described("score_requests"), ONE_PENALTY)
 
 
 def _backfit(passes: int) -> str:
-    keys = {"b_movie": "movie_id", "b_user": "user_id", "b_year": "release_year", "b_genres": "genres"}
+    keys = {f"b_{term}": key for term, key in TERM_KEYS.items()}
     zeros = ", ".join(f"0::DOUBLE AS {effect}" for effect in keys)
     error = "centred - " + " - ".join(keys)
     steps = [
@@ -32,7 +33,8 @@ def _backfit(passes: int) -> str:
     for pass_no in range(1, passes + 1):
         for effect, key in keys.items():
             steps.append(f"""step_{len(steps)} AS MATERIALIZED (
-    SELECT * REPLACE (sum({error} + {effect}) OVER one / (count(*) OVER one + {PENALTY}) AS {effect})
+    SELECT * REPLACE
+        (sum({error} + {effect}) OVER one / (count(*) OVER one + {PENALTY}) AS {effect})
     FROM step_{len(steps) - 1} WINDOW one AS (PARTITION BY {key})
 )""")
         state = f"step_{len(steps) - 1}"
@@ -81,7 +83,8 @@ WITH {FULL_FIT}
 SELECT request_id,
     CASE WHEN n_user IS NULL AND n_movie IS NULL THEN 'new_both' WHEN n_user IS NULL THEN 'new_user'
         WHEN n_movie IS NULL THEN 'new_movie' ELSE 'known' END AS basis,
-    mu + coalesce(b_movie, 0) + coalesce(b_user, 0) + coalesce(b_year, 0) + coalesce(b_genres, 0) AS pred
+    mu + coalesce(b_movie, 0) + coalesce(b_user, 0)
+        + coalesce(b_year, 0) + coalesce(b_genres, 0) AS pred
 FROM {_ANSWERS}
 """
 
@@ -93,7 +96,9 @@ candidates AS (
     JOIN full_year y ON y.release_year IS NOT DISTINCT FROM c.release_year
     JOIN full_genres g ON g.genres IS NOT DISTINCT FROM c.genres
 ),
-offers AS (SELECT user_id, movie_id, score, mu + b + score AS pred FROM full_user, candidates, full_mean)
+offers AS (
+    SELECT user_id, movie_id, score, mu + b + score AS pred FROM full_user, candidates, full_mean
+)
 SELECT user_id,
     row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id)::INT AS place,
     movie_id, pred

@@ -30,7 +30,8 @@ FROM {source} GROUP BY {keys} QUALIFY place <= {k}"""
 
 
 def _yearly_means(source: str) -> str:
-    return f"SELECT release_year, count(*) AS n, avg(rating) AS mean_rating FROM {source} GROUP BY 1"
+    return f"""
+SELECT release_year, count(*) AS n, avg(rating) AS mean_rating FROM {source} GROUP BY 1"""
 
 
 def _trend(source: str, series: str, min_points: int) -> str:
@@ -52,7 +53,8 @@ near AS (
     FROM points JOIN positions ON points.series IS NOT DISTINCT FROM positions.series
 ),
 weighted AS (
-    SELECT *, max(d) FILTER (nearness = floor(0.75 * n)) OVER (PARTITION BY series, point, at_year) AS h,
+    SELECT *,
+        max(d) FILTER (nearness = floor(0.75 * n)) OVER (PARTITION BY series, point, at_year) AS h,
         if(d < h, (1 - (d / h) ** 3) ** 3, 0) AS w
     FROM near
 ),
@@ -78,7 +80,8 @@ fits AS (
     FROM coefficients GROUP BY ALL
 ),
 noise AS (
-    SELECT series, if(count(*) >= 8 AND count(fit) = count(*), sum(residual ** 2) / sum(freedom), NULL) AS s2
+    SELECT series,
+        if(count(*) >= 8 AND count(fit) = count(*), sum(residual ** 2) / sum(freedom), NULL) AS s2
     FROM fits WHERE point = 0 GROUP BY series
 )
 SELECT fits.series, point, at_year, fit, sqrt(s2 * squares) AS se
@@ -124,7 +127,8 @@ UNION ALL SELECT 'never_rated', count(*) FROM movies ANTI JOIN ratings USING (mo
 
 TABLE_SHAPE = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, {number} AS column_no, '{data_type}' AS data_type,
-    count(*) AS n_rows, {len(COLUMN_TYPES)} AS n_columns FROM ratings LEFT JOIN movies USING (movie_id)"""
+    count(*) AS n_rows, {len(COLUMN_TYPES)} AS n_columns
+    FROM ratings LEFT JOIN movies USING (movie_id)"""
     for number, (column, data_type) in enumerate(COLUMN_TYPES.items(), 1)
 )
 
@@ -155,7 +159,9 @@ MOVIE_POPULARITY_HISTOGRAM = _activity("ratings", "movie_id", "n_movies")
 
 USER_ACTIVITY_HISTOGRAM = _activity("ratings", "user_id", "n_users")
 
-TITLE_DAY_COUNTS = f"WITH {BASE} SELECT rating_date, title, count(*) AS n FROM enriched GROUP BY ALL"
+TITLE_DAY_COUNTS = f"""
+WITH {BASE} SELECT rating_date, title, count(*) AS n FROM enriched GROUP BY ALL
+"""
 
 GENRES_RANKING = f"""
 WITH {BASE}
@@ -198,7 +204,9 @@ FROM dated GROUP BY month_start
 POPULARITY_VS_RATING = """
 SELECT 1::BIGINT << length(bin(n)) - 1 AS band, count(*) AS n_movies, sum(n)::BIGINT AS n_ratings,
     avg(mean) AS mean_of_means, stddev_samp(mean) AS sd_of_means
-FROM (SELECT count(*) AS n, avg(rating) AS mean FROM ratings WHERE isfinite(rating) GROUP BY movie_id)
+FROM (
+    SELECT count(*) AS n, avg(rating) AS mean FROM ratings WHERE isfinite(rating) GROUP BY movie_id
+)
 GROUP BY band
 """
 

@@ -4,13 +4,14 @@ The SQL says what a result is in the most direct way, with sorts, cross joins an
 penalty. It is meant for checking small inputs in DuckDB, not for running on a cluster.
 """
 
+from halfstar.models.effects import TERM_KEYS
 from halfstar.settings import FOUR_EFFECT_PENALTIES, PENALTY, TWO_EFFECT_PENALTIES
 
 
 def release_year(title: str) -> str:
     """The integer in the up to four characters before the last one."""
     text = f"right(left({title}, -1), 4)"
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast({text} AS INT) END"
+    return f"if(regexp_full_match({text}, ' *[+-]?[0-9]+ *'), try_cast({text} AS INT), NULL)"
 
 
 def rating_date(seconds: str) -> str:
@@ -36,7 +37,8 @@ def draw(name: str, source: str, salt: str) -> str:
     SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS edge FROM {source}
 ),
 {name}_strata AS (
-    SELECT *, greatest((SELECT count(*) FROM {name}_breaks WHERE edge < rating) - 1, 0)::INT AS stratum
+    SELECT *,
+        greatest((SELECT count(*) FROM {name}_breaks WHERE edge < rating) - 1, 0)::INT AS stratum
     FROM {source}
 ),
 {name}_marked AS MATERIALIZED (
@@ -63,14 +65,15 @@ def fit(name: str, source: str, grid: str) -> str:
 )""",
     ]
     before = f"{name}_after_mean"
-    keys = {"movie": "movie_id", "user": "user_id", "year": "release_year", "genres": "genres"}
-    for term, key in keys.items():
+    for term, key in TERM_KEYS.items():
         steps.append(f"""{name}_{term} AS (
-    SELECT lam, {key}, count(*) AS n, sum(residual) / (count(*) + lam) AS b FROM {before} GROUP BY lam, {key}
+    SELECT lam, {key}, count(*) AS n, sum(residual) / (count(*) + lam) AS b
+    FROM {before} GROUP BY lam, {key}
 ),
 {name}_after_{term} AS (
     SELECT r.* REPLACE (residual - b AS residual) FROM {before} r
-    JOIN {name}_{term} e ON e.lam IS NOT DISTINCT FROM r.lam AND e.{key} IS NOT DISTINCT FROM r.{key}
+    JOIN {name}_{term} e ON e.lam IS NOT DISTINCT FROM r.lam
+        AND e.{key} IS NOT DISTINCT FROM r.{key}
 )""")
         before = f"{name}_after_{term}"
     return ",\n".join(steps)

@@ -59,7 +59,9 @@ def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.select(*MODEL_COLUMNS)
 
 
-def ingest_and_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_and_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Go from the raw rating and catalogue lines to stored splits in one job."""
     lines = [read_table(spark, data_dir, name) for name in ("rating_lines", "movie_lines")]
     return prepare.ingest_and_split(*lines, output_folder(spark, output_dir)).select(*MODEL_COLUMNS)

@@ -11,7 +11,8 @@ SELECT user_id, movie_id, rating, rated_secs, stratum, held FROM drawn
 """
 
 APPROX_HOLDOUT_SPLIT = """
-SELECT *, ('0x' || md5(concat_ws('|', '1:pair', user_id, movie_id))[:8])::BIGINT < 0.1 * 2 ** 32 AS held
+SELECT *,
+    ('0x' || md5(concat_ws('|', '1:pair', user_id, movie_id))[:8])::BIGINT < 0.1 * 2**32 AS held
 FROM ratings WHERE isfinite(rating)
 """
 
@@ -49,10 +50,12 @@ sides AS (
 compared AS (
     SELECT s.*,
         user_id IN (SELECT user_id FROM sides WHERE is_final = (split = 'validation'))
-            AND movie_id IN (SELECT movie_id FROM sides WHERE is_final = (split = 'validation')) AS warm,
+            AND movie_id IN
+                (SELECT movie_id FROM sides WHERE is_final = (split = 'validation')) AS warm,
         EXISTS (
             SELECT 1 FROM sides t
-            WHERE is_final = (split = 'validation') AND t.user_id = s.user_id AND t.movie_id = s.movie_id
+            WHERE is_final = (split = 'validation') AND t.user_id = s.user_id
+                AND t.movie_id = s.movie_id
         ) AS seen
     FROM splits s
 )
@@ -69,7 +72,8 @@ WHERE user_id IN (SELECT user_id FROM ratings) AND movie_id IN (SELECT movie_id
 
 COLD_ROWS = """
 SELECT event_id, user_id, movie_id, rating, rated_secs,
-    CASE WHEN NOT new_movie THEN 'new_user' WHEN NOT new_user THEN 'new_movie' ELSE 'new_both' END AS reason
+    CASE WHEN NOT new_movie THEN 'new_user' WHEN NOT new_user THEN 'new_movie'
+        ELSE 'new_both' END AS reason
 FROM (
     SELECT *, user_id NOT IN (SELECT user_id FROM ratings) AS new_user,
         movie_id NOT IN (SELECT movie_id FROM ratings) AS new_movie

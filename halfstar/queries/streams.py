@@ -68,7 +68,9 @@ def stream_score_ratings(
 
 
 @scratch_scope()
-def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_rmse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch a fixed two-effect model's daily error and coverage against the error target."""
     feed, folder = _feed(spark, data_dir), output_folder(spark, output_dir)
     model = fit_effects(read_ratings(spark, data_dir))

@@ -109,7 +109,9 @@ def tuning_leaderboard(
 
 
 @scratch_scope()
-def train_final_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_final_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Tune the four-effect model, refit it without the validation set and store it."""
     folder = output_folder(spark, output_dir)
     training.train_final_model(_splits(spark, data_dir), read_catalogue(spark, data_dir), folder)
@@ -117,7 +119,9 @@ def train_final_model(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @scratch_scope()
-def score_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the final model, then predict every validation rating from its stored form."""
     splits, folder = _splits(spark, data_dir), output_folder(spark, output_dir)
     training.train_final_model(splits, read_catalogue(spark, data_dir), folder)
@@ -142,7 +146,9 @@ def final_four_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @scratch_scope()
-def final_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def final_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Refit the average and both tuned models, and store whether each meets the error target."""
     splits, catalogue = _splits(spark, data_dir), read_catalogue(spark, data_dir)
     penalties = tune(splits, catalogue, DEFAULTS).penalties

@@ -41,7 +41,7 @@ final_{name}_scored AS {look_up(f"final_{name}", "validation", best)}"""
 
 
 def _trials(trains_on: str, grid: str) -> str:
-    """``scored``: each row of ``parts`` for each lam, predicted from the parts that it trains on."""
+    """``scored``: each row of ``parts`` for each lam, predicted by the trial of its part."""
     return f"""
 training AS (
     SELECT trial, lam, user_id, movie_id, rating, avg(rating) OVER (PARTITION BY trial, lam) AS mu
@@ -58,14 +58,16 @@ trial_user AS (
 scored AS (
     SELECT trial, lam, rating, movie_level + b_user AS pred
     FROM (SELECT part AS trial, * FROM parts, {grid})
-    LEFT JOIN trial_movie USING (trial, lam, movie_id) LEFT JOIN trial_user USING (trial, lam, user_id)
+    LEFT JOIN trial_movie USING (trial, lam, movie_id)
+    LEFT JOIN trial_user USING (trial, lam, user_id)
 )"""
 
 
 def _score(method: str, prediction: str, lam: str, scored: str) -> str:
     return f"""
 SELECT '{method}' AS method, {lam}::DOUBLE AS lam, count(*) AS n,
-    count(*) - count({prediction}) AS n_unscored, if(n_unscored = 0, {rmse(prediction)}, NULL) AS rmse
+    count(*) - count({prediction}) AS n_unscored,
+        if(n_unscored = 0, {rmse(prediction)}, NULL) AS rmse
 FROM {scored}"""
 
 
@@ -103,10 +105,14 @@ SWEEP_FOUR_EFFECTS = f"WITH {SPLITS}, {_tuned('four', FOUR_EFFECT_GRID)} SELECT
 
 SWEEP_SEPARATE_LAMBDAS = f"""
 WITH {SPLITS},
-pairs AS (SELECT m.lam AS lam_movie, u.lam AS lam_user FROM {_WHOLE_PENALTIES} m, {_WHOLE_PENALTIES} u),
+pairs AS (
+    SELECT m.lam AS lam_movie, u.lam AS lam_user FROM {_WHOLE_PENALTIES} m, {_WHOLE_PENALTIES} u
+),
 levels AS (
-    SELECT lam_movie, lam_user, movie_id, mu + sum(rating - mu) / (count(*) + lam_movie) AS movie_level
-    FROM train, pairs, (SELECT avg(rating) AS mu FROM train) GROUP BY lam_movie, lam_user, movie_id, mu
+    SELECT lam_movie, lam_user, movie_id,
+        mu + sum(rating - mu) / (count(*) + lam_movie) AS movie_level
+    FROM train, pairs, (SELECT avg(rating) AS mu FROM train)
+    GROUP BY lam_movie, lam_user, movie_id, mu
 ),
 user_effects AS (
     SELECT lam_movie, lam_user, user_id, sum(rating - movie_level) / (count(*) + lam_user) AS b_user
@@ -130,14 +136,17 @@ parts AS (
 ),
 {_trials("part != trial", TWO_EFFECT_GRID)}
 SELECT *, {is_best("lam")} AS is_best FROM (
-    SELECT lam, count(pred) AS n_scored, count(rating) - count(pred) AS n_unscored, {rmse("pred")} AS rmse
+    SELECT lam, count(pred) AS n_scored, count(rating) - count(pred) AS n_unscored,
+        {rmse("pred")} AS rmse
     FROM {TWO_EFFECT_GRID} LEFT JOIN scored USING (lam) GROUP BY lam
 )
 """
 
 YEARLY_REFIT_BACKTEST = f"""
 WITH {BASE},
-parts AS (SELECT user_id, movie_id, rating, year(rating_date) AS part FROM usable WHERE part IS NOT NULL),
+parts AS (
+    SELECT user_id, movie_id, rating, year(rating_date) AS part FROM usable WHERE part IS NOT NULL
+),
 {_trials("part < trial", ONE_PENALTY)}
 SELECT trial::INT AS rating_year, (SELECT count(*) FROM parts WHERE part < trial) AS n_train,
     count(*) AS n, count(pred) AS n_scored, {rmse("pred")} AS rmse
@@ -150,8 +159,10 @@ plain AS (SELECT * FROM test JOIN movie_means USING (movie_id) JOIN plain_users
 SELECT '{AVERAGE}' AS method, 'train' AS fit_on, NULL::DOUBLE AS lam, {rmse("mu")} AS rmse
     FROM test, two_mean
 UNION ALL SELECT '{MOVIE}', 'train', 0, {rmse("movie_mean")} FROM plain WHERE fit_on = 'train'
-UNION ALL SELECT '{MOVIE_USER}', 'train', 0, {rmse("movie_mean + b")} FROM plain WHERE fit_on = 'train'
-UNION ALL SELECT '{MOVIE_USER}', 'test', 0, {rmse("movie_mean + b")} FROM plain WHERE fit_on = 'test'
+UNION ALL SELECT '{MOVIE_USER}', 'train', 0, {rmse("movie_mean + b")}
+    FROM plain WHERE fit_on = 'train'
+UNION ALL SELECT '{MOVIE_USER}', 'test', 0, {rmse("movie_mean + b")}
+    FROM plain WHERE fit_on = 'test'
 UNION ALL SELECT '{TWO_EFFECTS}', 'train', lam, rmse FROM two_best
 UNION ALL SELECT '{FOUR_EFFECTS}', 'train', lam, rmse FROM four_best
 """

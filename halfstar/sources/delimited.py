@@ -50,7 +50,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, *extra: Column) -> DataFrame:
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, *extra: Column
+) -> DataFrame:
     """``file_name`` and ``raw_line`` of each line up to its line feed, as a table or a stream."""
     return reader.text(folder, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -96,12 +98,11 @@ def _parse(lines: DataFrame, fields: Column, schema: StructType) -> Parsed:
     )
     values = []
     for i, field in enumerate(schema):
-        value = text = F.get("fields", i)
-        if field.dataType in NUMBER_PARSERS:
-            value = NUMBER_PARSERS[field.dataType](text)
+        text = F.get("fields", i)
+        values.append(text.try_cast(field.dataType).alias(field.name))
+        if parser := NUMBER_PARSERS.get(field.dataType):
             left_out = F.trim(text).isin(*MISSING_VALUES) & field.nullable
-            reason = reason.when(value.isNull() & ~left_out, f"invalid {field.name}")
-        values.append(value.alias(field.name))
+            reason = reason.when(parser(text).isNull() & ~left_out, f"invalid {field.name}")
     origin = [name for name in lines.columns if name != "raw_line"]
     return Parsed(
         accepted=cut.where(reason.isNull()).select(*origin, *values),

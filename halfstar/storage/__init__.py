@@ -1 +1 @@
-"""Where jobs put Parquet: scratch tables that cut lineage, and published tables that readers use."""
+"""Where jobs put Parquet: scratch tables that cut lineage, and published tables for readers."""

@@ -32,16 +32,17 @@ def count_title_days(
     return TITLE_DAY_COUNTS.start(counts, output_dir, every)
 
 
-def track_current_ratings(feed: Source, output_dir: str, every: str | None = None) -> StreamingQuery:
+def track_current_ratings(
+    feed: Source, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each pair's latest usable rating, by time and then event id, in ``CURRENT_RATINGS``."""
     latest = F.max(F.struct("rated_secs", "event_id", "rating")).alias("latest")
+    values = ["latest.event_id", "latest.rating", "latest.rated_secs", "n_events"]
     pairs = (
         first_deliveries(rated(feed.rows), *RATINGS.names)
         .groupBy(*CURRENT_RATINGS.keys)
         .agg(latest, F.count("*").alias("n_events"))
-        .select(
-            *CURRENT_RATINGS.keys, "latest.event_id", "latest.rating", "latest.rated_secs", "n_events"
-        )
+        .select(*CURRENT_RATINGS.keys, *values)
     )
     return CURRENT_RATINGS.start(pairs, output_dir, every)
 
@@ -63,10 +64,11 @@ def track_movie_effects(
 
 def read_movie_effects(spark: SparkSession, output_dir: str, penalty: float = PENALTY) -> DataFrame:
     """Each movie's current shrunk effect, from ``n`` ratings of which ``n_new`` are events."""
-    stored = read_published(spark, f"{output_dir}/{STORED_MOVIE_SUMS}").withColumn("n_new", F.lit(0))
+    stored = read_published(spark, f"{output_dir}/{STORED_MOVIE_SUMS}")
     arrived = FEED_MOVIE_SUMS.read(spark, output_dir).withColumn("n_new", F.col("n_movie"))
     sums = (
-        stored.unionByName(arrived)
+        stored.withColumn("n_new", F.lit(0))
+        .unionByName(arrived)
         .groupBy("movie_id")
         .agg(*(F.sum(name).alias(name) for name in ("n_movie", "total", "n_new")))
     )

@@ -43,7 +43,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, tolerance: fl
 
 
 def plan_of(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    execution = rows._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
 def _order(row: tuple) -> tuple:

@@ -134,7 +134,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     def entry(movie: int) -> tuple:
         return movie, f"Film {movie} ({rng.randrange(1950, 2020)})", rng.choice(GENRES)
 
-    ratings = [rating_of(rng.choice(users[:120] + users[-3:]), rng.choice(movies)) for _ in range(3000)]
+    regulars = users[:120] + users[-3:]
+    ratings = [rating_of(rng.choice(regulars), rng.choice(movies)) for _ in range(3000)]
     ratings += [rating_of(rng.choice(users), HOT_MOVIE) for _ in range(3000)]
     ratings += [rating_of(HOT_USER, rng.choice(movies[:85])) for _ in range(3000)]
     ratings += [rating_of(1000 + i, rng.choice([HOT_MOVIE, 1000 + i])) for i in range(150)]
@@ -145,20 +146,19 @@ def odd_tables() -> dict[str, list[tuple]]:
     catalogue += map(entry, [HOT_MOVIE, *range(20, 95), LARGEST_ID, 9000])
     any_user, any_movie = [*users, *range(8990, 9010)], [*movies, *range(90, 100), 9000]
 
-    feed = [
-        (i, *rating_of(rng.choice(any_user), rng.choice(any_movie)), START + timedelta(minutes=9 * i))
-        for i in range(500)
-    ]
-    feed += [(500 + i, user, movie, 1.0, secs, START) for i, (user, movie, _, secs) in enumerate(ratings[:90])]
+    events = [rating_of(rng.choice(any_user), rng.choice(any_movie)) for _ in range(500)]
+    events += [(user, movie, 1.0, seconds) for user, movie, _, seconds in ratings[:90]]
+    feed = [(i, *event, START + timedelta(minutes=9 * i)) for i, event in enumerate(events)]
     feed += rng.sample(feed, 40) + [feed[3]] * 3000
 
+    blanked = (30, None, None)
     updates = [
-        (i, *rng.choice([entry(rng.choice(any_movie)), rng.choice(catalogue), (30, None, None)]), at)
+        (i, *rng.choice([entry(rng.choice(any_movie)), rng.choice(catalogue), blanked]), at)
         for i, at in enumerate(START + timedelta(days=rng.randrange(3)) for _ in range(80))
     ]
+    wanted = [None, HOT_MOVIE, *any_movie[-30:]]
     requests = [
-        (i, rng.choice([None, *rng.sample(any_user, 2)]), rng.choice([None, HOT_MOVIE, *any_movie[-30:]]))
-        for i in range(600)
+        (i, rng.choice([None, *rng.sample(any_user, 2)]), rng.choice(wanted)) for i in range(600)
     ]
     lines = [
         "::".join("" if value is None else str(value) for value in row) for row in ratings[:900]
@@ -178,8 +178,9 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 def _archives(lines: list[str], entries: list[str]) -> list[tuple]:
     twice = zipped((RATINGS_MEMBER, "\r\n".join(lines[:300])), (MOVIES_MEMBER, "\n".join(entries)))
+    not_utf8 = "\n".join(filter(None, MOVIE_LINES)).encode() + b"\n1::\xff (1990)::A"
     contents = [
-        zipped((MOVIES_MEMBER, "\n".join(filter(None, MOVIE_LINES)).encode() + b"\n1::\xff (1990)::A")),
+        zipped((MOVIES_MEMBER, not_utf8)),
         twice,
         twice,
         zipped((RATINGS_MEMBER, "\n".join([*lines[300:], *filter(None, RATING_LINES), ""]))),

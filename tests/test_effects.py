@@ -120,7 +120,8 @@ def test_the_refined_penalty_beats_a_fine_grid(spark, sample_dir):
 def test_the_joint_fit_solves_the_ridge_problem(spark, request, folder, output_dir):
     data_dir = request.getfixturevalue(folder)
     rows = scores_of(read_ratings(spark, data_dir)).toPandas()
-    design = pd.get_dummies(rows[["movie_id", "user_id"]].astype(str), ["movie", "user"], dtype=float)
+    ids = rows[["movie_id", "user_id"]].astype(str)
+    design = pd.get_dummies(ids, ["movie", "user"], dtype=float)
     x, mean = design.to_numpy(), rows.rating.mean()
     exact = np.linalg.solve(x.T @ x + 5 * np.eye(x.shape[1]), x.T @ (rows.rating - mean))
     expected = dict(zip(design.columns, zip(x.sum(axis=0), exact, strict=True), strict=True))
@@ -145,9 +146,10 @@ def test_bootstrap_intervals_agree_with_normal_theory(spark, odd_dir):
     finalists = leaderboards.refit(ratings, catalogue, PENALTIES)
     intervals = rmse_intervals(finalists, ratings).collect()
     assert_same_rows(rmse_intervals(finalists, ratings.repartition(3)), intervals)
+    looked_up = finalists.grid.look_up(scores_of(ratings))
     for row in intervals:
         errors = F.col("rating") - finalists.prediction(row.method)
-        squares = finalists.grid.look_up(scores_of(ratings)).select(errors).toPandas().to_numpy() ** 2
+        squares = looked_up.select(errors).toPandas().to_numpy() ** 2
         se = squares.std(ddof=1) / (2 * row.rmse * math.sqrt(row.n))
         assert (row.n, row.rmse) == (len(squares), pytest.approx(math.sqrt(squares.mean())))
         assert abs(row.ci_low - (row.rmse - 1.96 * se)) <= 0.75 * se

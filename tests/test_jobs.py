@@ -10,9 +10,9 @@ import pytest
 
 from halfstar import cli
 from halfstar.models import effects as effects_module
-from halfstar.plans import analysis, ingest, prepare, training
+from halfstar.plans import analysis, ingest, prepare, refresh, training
 from halfstar.queries import ingest as ingest_queries
-from halfstar.queries import ingest_sql, splits, tuning, tuning_sql, updates
+from halfstar.queries import ingest_sql, splits, tuning, tuning_sql, updates, updates_sql
 from halfstar.settings import TARGET_RMSE, Settings
 from halfstar.sources.tables import read_table
 from halfstar.storage import files
@@ -132,7 +132,8 @@ def test_the_analysis_resumes_after_its_last_finished_stage(
         "tuning/movie_effect_histogram": 10,
     }
     assert {name: stored(name).count() for name in sizes} == sizes
-    assert list(training.read_model(spark, output_dir).tables) == ["movie", "user", "year", "genres"]
+    model = training.read_model(spark, output_dir)
+    assert list(model.tables) == ["movie", "user", "year", "genres"]
 
     archives = read_table(spark, sample_dir, "rating_archives")
     for other_run in ((archives, output_dir, Settings(seed=2)), (archives.limit(2), output_dir)):
@@ -157,6 +158,18 @@ def test_a_merge_can_be_stopped_and_repeated(
     assert again.where("status = 'inserted'").isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_feed_merged_in_two_parts_gives_the_same_ratings(
+    spark, configure, odd_dir, output_dir, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    feed, ratings = (read_table(spark, odd_dir, name) for name in ("rating_feed", "ratings"))
+    refresh.merge_ratings(feed.where("event_id < 300"), output_dir, initial=ratings)
+    merged = refresh.merge_ratings(feed.where("event_id >= 300"), output_dir)
+    expected = f"SELECT * EXCLUDE (status) FROM ({updates_sql.UPSERT_RATINGS})"
+    assert_matches_sql(merged.drop("status"), expected, odd_dir)
+
+
 def test_a_refresh_replaces_the_model_only_when_it_finishes(
     spark, sample_dir, odd_dir, output_dir, monkeypatch
 ):

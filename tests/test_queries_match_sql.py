@@ -30,7 +30,8 @@ def compare(spark, name: str, data_dir: str) -> None:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """Start the selected comparisons side by side; on small tables each keeps just one core busy."""
+    """Start the selected comparisons side by side, since each keeps just one core busy."""
+    paths = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
     sessions = {folder: spark.newSession() for folder in FOLDERS}
     sessions["odd_dir"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     selected = [
@@ -40,7 +41,7 @@ def comparisons(request, spark):
     ]
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     yield {
-        (name, folder): pool.submit(compare, sessions[folder], name, request.getfixturevalue(folder))
+        (name, folder): pool.submit(compare, sessions[folder], name, paths[folder])
         for name, folder in selected
     }
     pool.shutdown(cancel_futures=True)

@@ -133,7 +133,8 @@ def test_neighbour_predictions_equal_the_sum_over_neighbours(
     assert len(predictions) > 100
     for event in predictions:
         rows = odd_scores[odd_scores[shared] == event[shared]]
-        residuals = rows.rating - factors.mean - rows.user_id.map(b_user) - rows.movie_id.map(b_movie)
+        biases = rows.user_id.map(b_user) + rows.movie_id.map(b_movie)
+        residuals = rows.rating - factors.mean - biases
         similarities = directions.loc[rows[key]].to_numpy() @ directions.loc[event[key]].to_numpy()
         pull = similarities @ residuals / (len(rows) + NEIGHBOUR_PENALTY)
         baseline = factors.mean + b_user[event.user_id] + b_movie[event.movie_id]

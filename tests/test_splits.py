@@ -20,7 +20,10 @@ from tests.compare import assert_same_rows
 from tests.made_up import table
 
 ROWS = st.tuples(
-    st.integers(1, 3), st.integers(1, 2), st.sampled_from([0.5, 2.2, 3.0, 5.0]), st.none() | st.just(9)
+    st.integers(1, 3),
+    st.integers(1, 2),
+    st.sampled_from([0.5, 2.2, 3.0, 5.0]),
+    st.none() | st.just(9),
 )
 
 
@@ -94,7 +97,12 @@ def test_the_stable_holdout_is_a_tenth_and_survives_new_rows(spark, larger_dir):
 
 
 def test_the_audit_finds_cold_rows_and_leaked_pairs(spark):
-    rows = [(1, 1, 4.0, "train"), (1, 1, 2.0, "test"), (2, 1, 3.0, "test"), (2, 1, 5.0, "validation")]
+    rows = [
+        (1, 1, 4.0, "train"),
+        (1, 1, 2.0, "test"),
+        (2, 1, 3.0, "test"),
+        (2, 1, 5.0, "validation"),
+    ]
     labelled = small_table(spark, rows, "user_id long, movie_id long, rating double, split string")
     assert_same_rows(
         audit_splits(labelled),

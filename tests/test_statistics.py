@@ -30,17 +30,16 @@ def test_quantiles_are_exact_for_any_shape_of_values(spark):
         np.array([7.0]),
     ]
     weights = [rng.integers(1, 4, len(values)) for values in series]
-    rows = [
-        (i, *pair) for i, pairs in enumerate(map(zip, series, weights)) for pair in pairs
-    ]
+    rows = [(i, *pair) for i, pairs in enumerate(map(zip, series, weights)) for pair in pairs]
     shares = [0, 0.1, 0.25, 0.5, 0.75, 1]
     found = distributions(small_table(spark, rows, "series int, value double, weight long"))
     for i, quantiles in found.quantiles(shares).items():
-        np.testing.assert_allclose(quantiles, np.quantile(series[i].repeat(weights[i]), shares), 1e-12)
+        expected = np.quantile(series[i].repeat(weights[i]), shares)
+        np.testing.assert_allclose(quantiles, expected, rtol=1e-12)
 
 
 def test_a_summary_counts_gaps_but_not_empty_text(spark):
-    rows = [(1.0, "", None), (2.0, None, None), (3.0, "a", None), (4.0, "b", None), (np.nan, "", None)]
+    rows = zip([1.0, 2.0, 3.0, 4.0, np.nan], ["", None, "a", "b", ""], [None] * 5, strict=True)
     assert_same_rows(
         summarize_columns(small_table(spark, rows, "x double, text string, unset int")),
         [
@@ -100,7 +99,8 @@ def test_each_series_is_smoothed_on_its_own(spark):
 
 def test_estimated_distinct_counts_are_close(spark, data_dir):
     periods = {"all": []}
-    for row in enrich_ratings(spark, data_dir).select("user_id", "movie_id", "rating_date").collect():
+    dated = enrich_ratings(spark, data_dir).select("user_id", "movie_id", "rating_date")
+    for row in dated.collect():
         for period in ("all", str(row.rating_date.year) if row.rating_date else "unknown"):
             periods.setdefault(period, []).append(row)
     estimates = queries.approx_distinct_counts(spark, data_dir).collect()

@@ -52,7 +52,7 @@ def test_reading_an_unpublished_table_says_so(spark, output_dir):
 
 
 def test_sizes_count_text_and_arrays(spark):
-    rows = spark.range(10).select("id", F.lit("é" * 500).alias("text"), F.array("id", "id").alias("ids"))
+    rows = spark.range(10).selectExpr("id", "repeat('é', 500) AS text", "array(id, id) AS ids")
     for sized in (measure(rows, top=F.max("id")), materialize(rows, top=F.max("id"))):
         assert (sized.n_rows, sized.variable_bytes, sized.totals["top"]) == (10, 10_160, 9)
         assert sized.select("id").n_bytes < 1000 < 10_160 < sized.n_bytes

@@ -71,6 +71,7 @@ def test_compaction_drops_superseded_rows_and_keeps_the_current_ones(spark, outp
     table = KeyedTable("counts", ["key"], batches_per_compaction=2)
     batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 1)], [(None, None)]]
     for batch_id in (0, 1, 2, 2):
-        table.upsert(small_table(spark, batches[batch_id], "key string, n int"), batch_id, output_dir)
+        changed = small_table(spark, batches[batch_id], "key string, n int")
+        table.upsert(changed, batch_id, output_dir)
     assert_same_rows(table.read(spark, output_dir), [("a", 2), ("b", 1), (None, None)])
     assert read_published(spark, f"{output_dir}/counts").count() == 3
