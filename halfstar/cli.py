@@ -55,6 +55,13 @@ def _ingest_archives(spark: SparkSession, options: argparse.Namespace) -> DataFr
     return ingest.ingest_archives(archives, options.output, tuple(options.members))
 
 
+def _scan_member(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the numbered lines of one member of all zip files in a folder."""
+    archives = read_archives(spark, options.zip_folder)
+    lines = ingest.scan_member(archives, options.member, options.output)
+    return publish(lines, f"{options.output}/{RESULTS_FOLDER}/member_lines")
+
+
 def _ingest_ratings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder of rating text files."""
     return ingest.ingest_ratings(read_lines(spark, options.rating_folder), options.output)
@@ -88,16 +95,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
 
-    def command(name: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
-        for folder in folders:
-            job.add_argument(folder)
+        for positional in positionals:
+            job.add_argument(positional)
         job.add_argument("--output", required=True, help="folder for the job's tables")
         return job
 
     analyze = command("analyze", _analyze, "zip_folder")
     archives = command("ingest-archives", _ingest_archives, "zip_folder")
+    command("scan-member", _scan_member, "zip_folder", "member")
     command("ingest-ratings", _ingest_ratings, "rating_folder")
     command("ingest-movies", _ingest_movies, "movie_folder")
     split = command("split", _split, "rating_folder", "movie_folder")

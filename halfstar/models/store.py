@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from halfstar.session import run_together
 from halfstar.storage.files import read_text, write_text
-from halfstar.storage.sized import Sized, measure
+from halfstar.storage.sized import Sized, write_measured
 
 DESCRIPTION = "model.json"
 
@@ -19,19 +19,20 @@ def write_parts(
 ) -> None:
     """Write a model into a new folder."""
 
-    def write(name: str) -> None:
-        tables[name].rows.write.parquet(f"{folder}/{name}")
+    def write(name: str) -> tuple[str, dict]:
+        stored = write_measured(tables[name].rows, f"{folder}/{name}")
+        size = {"n_rows": stored.n_rows, "variable_bytes": stored.variable_bytes}
+        return name, {"schema": stored.rows.schema.toDDL(), "size": size}
 
-    run_together(spark, *(partial(write, name) for name in tables))
-    write_text(spark, f"{folder}/{DESCRIPTION}", json.dumps({**figures, "tables": list(tables)}))
+    written = dict(run_together(spark, *(partial(write, name) for name in tables)))
+    write_text(spark, f"{folder}/{DESCRIPTION}", json.dumps({**figures, "tables": written}))
 
 
 def read_parts(spark: SparkSession, folder: str) -> tuple[dict[str, Any], dict[str, Sized]]:
-    """The figures and the measured tables of a stored model."""
+    """The figures and the tables of a stored model. No table is scanned for this."""
     figures = json.loads(read_text(spark, f"{folder}/{DESCRIPTION}"))
-    names = figures.pop("tables")
-
-    def read(name: str) -> tuple[str, Sized]:
-        return name, measure(spark.read.parquet(f"{folder}/{name}"))
-
-    return figures, dict(run_together(spark, *(partial(read, name) for name in names)))
+    tables = {
+        name: Sized(spark.read.schema(table["schema"]).parquet(f"{folder}/{name}"), **table["size"])
+        for name, table in figures.pop("tables").items()
+    }
+    return figures, tables

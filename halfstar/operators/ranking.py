@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.aggregates import sql_array
 from halfstar.storage.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int)
 def running_total(
     rows: DataFrame, order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
-    """Add the sum of ``amount`` up to and including each row. ``order`` must be free of ties.
+    """Add the sum of a whole ``amount`` up to and including each row. ``order`` has no ties.
 
     Each range of the order is summed by its own task and then shifted by the ranges before it.
     """
@@ -36,6 +37,6 @@ def running_total(
     ).rows
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
     shifts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    shift = F.array(*(F.lit(value).cast("long") for value in shifts))[F.col("_range")]
+    shift = sql_array(f"{value}L" for value in shifts)[F.col("_range")]
     within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, shift + within).drop("_range")

@@ -88,7 +88,7 @@ def _neighbourhoods(series: DataFrame, span: float, positions: int, at_points: b
 
 
 def _fit(neighbours: DataFrame) -> DataFrame:
-    """Solve the 3 x 3 normal equations of each position by Cramer's rule.
+    """Solve each position's 3 x 3 normal equations by the cofactors ``k`` of the moments ``m``.
 
     With the solution ``c``, a point enters the fit with the coefficient ``w (c0 + c1 t + c2 t^2)``.
     """
@@ -98,18 +98,27 @@ def _fit(neighbours: DataFrame) -> DataFrame:
         *(f"sum(w * w * {power}) AS q{k}" for k, power in enumerate(powers)),
         *(f"sum(w * y * {power}) AS y{k}" for k, power in enumerate(powers[:PARABOLA_TERMS])),
     ]
-    matrix = [["m0", "m1", "m2"], ["m1", "m2", "m3"], ["m2", "m3", "m4"]]
-    target = ["1", "t_at", "t_at * t_at"]
-    solution = [
-        f"if(n_weighted >= {PARABOLA_TERMS}, try_divide("
-        f"{_determinant(*matrix[:k], target, *matrix[k + 1 :])}, {_determinant(*matrix)}"
-        f"), NULL) AS c{k}"
-        for k in range(PARABOLA_TERMS)
-    ]
     return (
         neighbours.groupBy("series", "point", "at", "t_at", "observed")
         .agg(F.count("w").alias("n_weighted"), *map(F.expr, sums))
-        .selectExpr("*", *solution)
+        .selectExpr(
+            "*",
+            "m2 * m4 - m3 * m3 AS k00",
+            "m2 * m3 - m1 * m4 AS k01",
+            "m1 * m3 - m2 * m2 AS k02",
+            "m0 * m4 - m2 * m2 AS k11",
+            "m1 * m2 - m0 * m3 AS k12",
+            "m0 * m2 - m1 * m1 AS k22",
+        )
+        .selectExpr(
+            "*", f"if(n_weighted >= {PARABOLA_TERMS}, m0 * k00 + m1 * k01 + m2 * k02, NULL) AS det"
+        )
+        .selectExpr(
+            "*",
+            "try_divide(k00 + (k01 + k02 * t_at) * t_at, det) AS c0",
+            "try_divide(k01 + (k11 + k12 * t_at) * t_at, det) AS c1",
+            "try_divide(k02 + (k12 + k22 * t_at) * t_at, det) AS c2",
+        )
         .selectExpr(
             "series",
             "point",
@@ -123,14 +132,6 @@ def _fit(neighbours: DataFrame) -> DataFrame:
     )
 
 
-def _determinant(a: Sequence[str], b: Sequence[str], c: Sequence[str]) -> str:
-    return (
-        f"({a[0]} * ({b[1]} * {c[2]} - {b[2]} * {c[1]})"
-        f" - {a[1]} * ({b[0]} * {c[2]} - {b[2]} * {c[0]})"
-        f" + {a[2]} * ({b[0]} * {c[1]} - {b[1]} * {c[0]}))"
-    )
-
-
 def _with_standard_error(fits: DataFrame) -> DataFrame:
     """Estimate each series' noise from the fits at its own points, then drop those fits."""
     series = Window.partitionBy("series")

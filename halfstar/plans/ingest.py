@@ -1,4 +1,8 @@
-"""Turn delivered text and zip files into typed tables, and quarantine what can't be used."""
+"""Turn delivered text and zip files into typed tables, and quarantine what can't be used.
+
+``lines`` is a table of lines, or ``read_lines`` of a folder of text files. Likewise ``archives`` is
+a table of zip contents, or ``read_archives`` of a folder of zip files.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +12,7 @@ from halfstar.operators.upsert import first_per_movie
 from halfstar.sources.archives import unpack
 from halfstar.sources.delimited import DELIMITER, Parsed, parse_movies, parse_ratings
 from halfstar.sources.schemas import MOVIES, RATINGS
-from halfstar.storage.published import publish_all
+from halfstar.storage.published import publish, publish_all
 from halfstar.storage.scratch import materialize, scratch_scope
 
 RATINGS_MEMBER = "export/ratings.dat"
@@ -49,6 +53,13 @@ def ingest_catalogue(lines: DataFrame, output_dir: str) -> DataFrame:
     return publish_all(tables, output_dir)[MOVIES_TABLE]
 
 
+def scan_member(archives: DataFrame, member: str, output_dir: str) -> DataFrame:
+    """The numbered lines of one member. Archives that are unreadable or lack it are reported."""
+    unpacked = unpack(archives, [member])
+    publish(unpacked.problems(), f"{output_dir}/{BAD_ARCHIVES}")
+    return unpacked.lines(member).select("archive_id", "line_no", "raw_line")
+
+
 @scratch_scope()
 def ingest_archives(
     archives: DataFrame, output_dir: str, members: tuple[str, str] = MEMBERS

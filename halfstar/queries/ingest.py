@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans import ingest
-from halfstar.sources.archives import unpack
 from halfstar.sources.tables import read_table
-from halfstar.storage.published import publish
 from halfstar.storage.scratch import output_folder
 
 
@@ -28,12 +26,8 @@ def ingest_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def scan_archive_member(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    member: str = ingest.RATINGS_MEMBER,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read one member's lines from all archives, and report those that can't supply it."""
-    unpacked = unpack(read_table(spark, data_dir, "rating_archives"), [member])
-    publish(unpacked.problems(), f"{output_folder(spark, output_dir)}/{ingest.BAD_ARCHIVES}")
-    return unpacked.lines(member).select("archive_id", "line_no", "raw_line")
+    """Read the rating lines of all archives, and report the archives that can't supply any."""
+    archives = read_table(spark, data_dir, "rating_archives")
+    return ingest.scan_member(archives, ingest.RATINGS_MEMBER, output_folder(spark, output_dir))

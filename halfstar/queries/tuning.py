@@ -108,6 +108,12 @@ def tuning_leaderboard(
     return training.tune_models(splits, catalogue, output_folder(spark, output_dir))
 
 
+def best_lambda(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the winning penalty of each tuned model, with its test error."""
+    leaderboard = tuning_leaderboard(spark, data_dir, output_dir)
+    return leaderboard.where(F.col("method").isin(TWO_EFFECTS, FOUR_EFFECTS)).drop("fit_on")
+
+
 @scratch_scope()
 def train_final_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

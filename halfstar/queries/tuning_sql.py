@@ -167,6 +167,12 @@ UNION ALL SELECT '{TWO_EFFECTS}', 'train', lam, rmse FROM two_best
 UNION ALL SELECT '{FOUR_EFFECTS}', 'train', lam, rmse FROM four_best
 """
 
+BEST_LAMBDA = f"""
+WITH {SPLITS}, {_tuned("two", TWO_EFFECT_GRID)}, {_tuned("four", FOUR_EFFECT_GRID)}
+SELECT '{TWO_EFFECTS}' AS method, * FROM two_best
+UNION ALL SELECT '{FOUR_EFFECTS}', * FROM four_best
+"""
+
 TRAIN_FINAL_MODEL = f"""
 WITH {SPLITS}, {_refitted("four", FOUR_EFFECT_GRID)}
 SELECT term, term_key, n, lam, effect FROM {model_rows("final_four")}, four_best

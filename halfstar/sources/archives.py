@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.lookup import attach
 from halfstar.operators.ranking import running_total
+from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import materialize
 
 CHUNK_CHARACTERS = 1 << 18
@@ -30,6 +31,7 @@ CHUNKS = pa.schema(
         ("file_name", pa.string()),
         ("member", pa.string()),
         ("first_line_no", pa.int64()),
+        ("n_lines", pa.int64()),
         ("text", pa.string()),
         ("reason", pa.string()),
     ]
@@ -72,7 +74,8 @@ class Unpacked:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.zip`` files of a folder as ``archive_id``, ``file_name`` and ``zip_bytes``.
 
-    ``archive_id`` counts from 1 in name order. Spark reads binary files of up to 2 GB each.
+    ``archive_id`` counts from 1 in name order. Spark reads files of up to 2 GB each, and it skips
+    files of zero bytes.
     """
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[zZ][iI][pP]").select(
         F.col("path").alias("file_name"), F.col("content").alias("zip_bytes")
@@ -91,7 +94,10 @@ def unpack(archives: DataFrame, members: Sequence[str]) -> Unpacked:
     chunks = archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(
         partial(_unpack_batches, members=tuple(members)), from_arrow_schema(CHUNKS)
     )
-    return Unpacked(materialize(chunks).rows)
+    stored = materialize(chunks, largest_share=F.expr("(max(first_line_no) - 1) / sum(n_lines)"))
+    tasks = shuffle_partitions(archives.sparkSession)
+    is_skewed = (stored.totals["largest_share"] or 0) > 1 / tasks
+    return Unpacked(stored.rows.repartition(tasks) if is_skewed else stored.rows)
 
 
 def _unpack_batches(
@@ -139,5 +145,6 @@ def _read_member(archive: zipfile.ZipFile, member: str) -> Iterator[dict]:
     with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as stream:
         while chunk := stream.read(CHUNK_CHARACTERS) + stream.readline():
             text = chunk.removesuffix("\n")
-            yield {"member": member, "first_line_no": line_no, "text": text}
-            line_no += text.count("\n") + 1
+            n_lines = text.count("\n") + 1
+            yield {"member": member, "first_line_no": line_no, "n_lines": n_lines, "text": text}
+            line_no += n_lines

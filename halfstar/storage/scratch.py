@@ -9,10 +9,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfstar.storage.files import hadoop_path
-from halfstar.storage.sized import Sized, from_measurements, size_aggregates
+from halfstar.storage.sized import Sized, write_measured
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,10 +51,9 @@ def materialize(rows: DataFrame, **totals: Column) -> Sized:
     file_system, location = hadoop_path(spark, folder)
     if (made := _made_in_scope.get()) is not None:
         made.append((file_system, location))
-    observation = Observation()
-    rows.observe(observation, *size_aggregates(rows, totals)).write.parquet(folder)
+    stored = write_measured(rows, folder, **totals)
     file_system.deleteOnExit(location)
-    return from_measurements(spark.read.schema(rows.schema).parquet(folder), observation.get)
+    return stored
 
 
 @contextmanager

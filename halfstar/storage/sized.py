@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -40,8 +40,19 @@ class Sized:
         return self.derive(self.rows.select(*columns))
 
 
-def size_aggregates(rows: DataFrame, totals: Mapping[str, Column]) -> list[Column]:
-    """The aggregates whose values ``from_measurements`` needs."""
+def measure(rows: DataFrame, **totals: Column) -> Sized:
+    """Measure rows with one scan. Suits stored tables, which are cheap to read again."""
+    return _sized(rows, rows.agg(*_aggregates(rows, totals)).first().asDict())
+
+
+def write_measured(rows: DataFrame, folder: str, **totals: Column) -> Sized:
+    """Write rows to a new Parquet folder, measuring them on the way, and read them back."""
+    observation = Observation()
+    rows.observe(observation, *_aggregates(rows, totals)).write.parquet(folder)
+    return _sized(rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get)
+
+
+def _aggregates(rows: DataFrame, totals: Mapping[str, Column]) -> list[Column]:
     lengths = ["0L"]
     for column in rows.schema:
         if isinstance(column.dataType, StringType):
@@ -52,11 +63,5 @@ def size_aggregates(rows: DataFrame, totals: Mapping[str, Column]) -> list[Colum
     return [*map(F.expr, sizes), *(total.alias(name) for name, total in totals.items())]
 
 
-def from_measurements(rows: DataFrame, values: Mapping[str, Any]) -> Sized:
-    """Pair rows with the values of their ``size_aggregates``."""
+def _sized(rows: DataFrame, values: Mapping[str, Any]) -> Sized:
     return Sized(rows, values["n_rows"], values["variable_bytes"] or 0, values)
-
-
-def measure(rows: DataFrame, **totals: Column) -> Sized:
-    """Measure rows with one scan. Suits stored tables, which are cheap to read again."""
-    return from_measurements(rows, rows.agg(*size_aggregates(rows, totals)).first().asDict())

@@ -205,6 +205,9 @@ def test_the_command_line_analyzes_a_folder_of_zip_files(spark, tmp_path, output
     cli.main(["analyze", f"{tmp_path}/zips", "--output", output_dir, "--target-rmse", "9"])
     assert stored(training.FINAL_LEADERBOARD_TABLE).where("meets_target").count() == 3
     assert stored(ingest.BAD_ARCHIVES).where("reason LIKE 'unreadable%'").count() == 3
+    backup = f"backup/{ingest.RATINGS_MEMBER}"
+    cli.main(["scan-member", f"{tmp_path}/zips", backup, "--output", output_dir])
+    assert_same_rows(stored("results/member_lines").drop("raw_line"), [(5, 1)])
 
 
 def test_the_command_line_lists_and_runs_queries(spark, sample_dir, output_dir, stored, capsys):

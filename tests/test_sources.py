@@ -4,6 +4,7 @@ import gzip
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.sources.archives import CHUNK_CHARACTERS, read_archives, unpack
 from halfstar.sources.delimited import (
@@ -105,7 +106,7 @@ def test_member_lines_end_at_any_line_ending(spark):
 def test_a_long_member_is_numbered_across_chunks(spark):
     lines = ["x" * (CHUNK_CHARACTERS - 1), "", *map(str, range(60_000)), "y" * 2 * CHUNK_CHARACTERS]
     result = unpacked(spark, zipped(("a.dat", "\r\n".join(lines))))
-    assert result.chunks.count() > 2
+    assert result.lines("a.dat").select(F.spark_partition_id()).distinct().count() > 2
     assert_same_rows(result.lines("a.dat").select("line_no", "raw_line"), enumerate(lines, 1))
 
 
