@@ -10,7 +10,7 @@ from halfstar.operators.skew import SALT, cluster_by, find_hot_keys
 from halfstar.session import shuffle_partitions
 from halfstar.storage.sized import Sized
 
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 4
 UNIT_SHIFTS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}

@@ -1,7 +1,8 @@
 """Find the keys that would overload one task, and spread their rows over many.
 
-No random numbers are used for that. A task that is run again after an executor is lost must send
-each row where its first attempt did, or rows would be lost and doubled.
+A task that is run again after an executor is lost must send each row where its first attempt did,
+or rows would be lost and doubled. So a row's place never depends on a random number, nor on a
+floating-point column, whose last digits can vary with the order of a sum.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FractionalType
 
 from halfstar.session import cores, shuffle_partitions
 from halfstar.storage.files import file_size
@@ -26,17 +28,19 @@ SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A test for the hot keys of a table, and whether exact copies of a row are hot too."""
+    """A test for the hot keys of a table, and whether many of their rows hash alike."""
 
     is_hot: Column
     has_copies: bool
 
     def salt_rows(self, rows: DataFrame, salts: int) -> DataFrame:
         """Add ``SALT``: zero for ordinary rows, and any number below ``salts`` for hot ones."""
-        scatter = F.when(self.is_hot, F.xxhash64(*rows.columns))
+        exact = _exact_columns(rows)
+        scatter = F.when(self.is_hot, F.xxhash64(*exact))
         if self.has_copies and not rows.isStreaming:
             # Only their position tells copies apart, and it is repeatable only in sorted order.
-            rows = rows.sortWithinPartitions(scatter)
+            rest = [F.when(self.is_hot, F.col(name)) for name in rows.columns if name not in exact]
+            rows = rows.sortWithinPartitions(scatter, *rest)
             scatter = F.when(self.is_hot, F.monotonically_increasing_id())
         return rows.withColumn(SALT, F.coalesce(F.pmod(scatter, salts), F.lit(0)))
 
@@ -56,7 +60,7 @@ def find_hot_keys(
     that has been sampled before or, for a stream, that is static.
     """
     sampled = rows if like is None else like
-    columns = tuple(name for name in sampled.columns if name in rows.columns)
+    columns = tuple(name for name in _exact_columns(sampled) if name in rows.columns)
     return _profile(sampled, tuple(keys), columns)
 
 
@@ -114,7 +118,11 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     return (
         rows.where(times > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
+        .repartition(shuffle_partitions(rows.sparkSession), *_exact_columns(rows), "_start")
         .withColumn(number, F.explode(F.sequence("_start", end)))
         .drop("_start")
     )
+
+
+def _exact_columns(rows: DataFrame) -> list[str]:
+    return [f.name for f in rows.schema if not isinstance(f.dataType, FractionalType | ArrayType)]

@@ -27,6 +27,11 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("halfstar").config(map=SESSION_SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

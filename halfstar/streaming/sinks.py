@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from halfstar.session import cores, is_local
 from halfstar.storage.published import find_current_version, publish, read_published
 
 # State grows with the events, so it is kept off the heap and only its changes are checkpointed.
@@ -83,10 +84,14 @@ def _start(
     """A query copies the session's settings as it starts, so the defaults are set only for that."""
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and Spark never merges them.
+        defaults["spark.sql.shuffle.partitions"] = str(cores(spark))
     with _starting:
-        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         try:
             return writer.start()
         finally:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.lookup import DEFAULT_BROADCAST_BYTES, attach, broadcast_limit
 from halfstar.operators.ranking import running_total
 from halfstar.operators.skew import cluster_by, find_hot_keys, repeat_rows
+from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import measure
 from tests.compare import assert_same_rows, plan_of
 
@@ -72,6 +73,15 @@ def test_copies_are_numbered_only_after_a_sort(spark):
     assert "Sort" not in plan_of(cluster_by(skewed(spark, "7", "id"), "key", ROWS))
 
 
+@pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])
+def test_a_retried_task_would_salt_each_row_alike(spark, payload):
+    rows = skewed(spark, "7", payload).withColumn("x", F.monotonically_increasing_id() / 1)
+    retried = rows.sortWithinPartitions(F.desc("x")).withColumn("x", F.col("x") + 1e-9)
+    hot = find_hot_keys(rows, ["key"])
+    first, second = (hot.salt_rows(materialize(attempt).rows, 16) for attempt in (rows, retried))
+    assert_same_rows(second, first.collect())
+
+
 def test_a_long_run_of_repeats_is_spread(spark):
     counts = spark.sql("SELECT * FROM VALUES (0L), (2L), (3000001L) AS t(n)")
     repeated = repeat_rows(counts, F.col("n"), "copy")
