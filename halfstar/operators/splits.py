@@ -14,6 +14,8 @@ from halfstar.settings import HOLDOUT_SHARE, SEED
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 
+# The names of the draws for the validation set and for the test set.
+OUTER, INNER = "outer", "inner"
 SPLIT_NAMES = ("train", "test", "dropped", "validation")
 IS_WARM = "cold_user IS NULL AND cold_movie IS NULL"
 
@@ -63,7 +65,7 @@ class Splits:
 
 def split_ratings(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_SHARE) -> Splits:
     """Draw the validation set from the usable ratings, then the test set from the others."""
-    outer, inner = Draw("outer", seed, share), Draw("inner", seed, share)
+    outer, inner = Draw(OUTER, seed, share), Draw(INNER, seed, share)
     final = _hold_out(with_tickets(ratings, outer, inner), outer)
     tuning = _hold_out(final.rest, inner)
     return Splits(

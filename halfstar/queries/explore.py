@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import explore, profile, sketches
 from halfstar.operators.audit import audit_inputs
+from halfstar.operators.draw import Draw
 from halfstar.operators.enrich import with_movies
-from halfstar.operators.splits import split_ratings
+from halfstar.operators.splits import OUTER, hold_out
 from halfstar.plans import report
 from halfstar.sources.tables import read_catalogue, read_ratings, read_ratings_and_catalogue
 from halfstar.storage.scratch import output_folder, scratch_scope
@@ -126,7 +127,7 @@ def popularity_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every table of the exploration report, computed without the validation set."""
     ratings, catalogue = read_ratings_and_catalogue(spark, data_dir)
-    development = split_ratings(ratings).development
+    development = hold_out(ratings, Draw(OUTER)).rest.rows
     return report.explore_report(development, catalogue, output_folder(spark, output_dir))
 
 

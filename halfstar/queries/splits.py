@@ -7,7 +7,7 @@ from halfstar.operators.audit import audit_splits
 from halfstar.operators.draw import Draw, stable_holdout, stratified_holdout
 from halfstar.operators.enrich import with_movies, with_rating_date
 from halfstar.operators.novelty import KNOWN, with_novelty
-from halfstar.operators.splits import hold_out, split_ratings
+from halfstar.operators.splits import INNER, OUTER, hold_out, split_ratings
 from halfstar.plans import prepare
 from halfstar.session import union_all
 from halfstar.sources.tables import read_ratings, read_ratings_and_catalogue, read_table
@@ -23,7 +23,7 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark an exact, repeatable tenth of each rating quartile as held out."""
-    return stratified_holdout(read_ratings(spark, data_dir), Draw("outer"))
+    return stratified_holdout(read_ratings(spark, data_dir), Draw(OUTER))
 
 
 def approx_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def approx_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_return_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split off a validation set; held rows that can't be scored return to development."""
-    holdout = hold_out(read_ratings(spark, data_dir), Draw("outer"))
+    holdout = hold_out(read_ratings(spark, data_dir), Draw(OUTER))
     parts = [
         (holdout.kept, "development", False),
         (holdout.cold, "development", True),
@@ -47,7 +47,7 @@ def holdout_return_cold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_drop_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split off a test set; held rows that can't be scored are left out."""
-    holdout = hold_out(read_ratings(spark, data_dir), Draw("inner"))
+    holdout = hold_out(read_ratings(spark, data_dir), Draw(INNER))
     train = holdout.kept.withColumn("side", F.lit("train"))
     return train.unionByName(holdout.warm.withColumn("side", F.lit("test")))
 

@@ -20,7 +20,7 @@ from halfstar.models.leaderboards import (
     tune,
 )
 from halfstar.operators.draw import Draw
-from halfstar.operators.splits import Splits, hold_out, split_ratings
+from halfstar.operators.splits import OUTER, Splits, hold_out, split_ratings
 from halfstar.plans import training
 from halfstar.plans.analysis import analyze
 from halfstar.session import small_table, union_all
@@ -136,7 +136,7 @@ def score_validation(
 
 def final_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the development mean on the validation set, which needs no test set or tuning."""
-    final = hold_out(read_ratings(spark, data_dir), Draw("outer"))
+    final = hold_out(read_ratings(spark, data_dir), Draw(OUTER))
     return score_method(AVERAGE, fit_method(AVERAGE, final.rest.rows), final.warm)
 
 
