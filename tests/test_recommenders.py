@@ -15,6 +15,7 @@ from halfstar.operators.enrich import scores_of
 from halfstar.queries import recommenders
 from halfstar.queries.recommenders_sql import SIMILAR_MOVIES
 from halfstar.sources.tables import read_new_ratings, read_ratings, read_ratings_and_catalogue
+from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
 QUICK = FactorSettings(rank=3, iterations=2, penalty=0.5, penalty_per_rating=0.01)
@@ -66,6 +67,13 @@ def test_the_forest_beats_the_mean_and_scores_alike_when_loaded(spark, larger_di
     assert_same_rows(loaded.predict(events), predictions.collect())
 
 
+@pytest.mark.parametrize(("ratings", "expected"), [([(1, 1, 3.0, 0)], 3.0), ([], None)])
+def test_a_forest_on_next_to_no_ratings_gives_their_mean(spark, tmp_path, ratings, expected):
+    feed = [(1, 2, 2, 5.0, 0, made_up.START)]
+    data_dir = made_up.write_tables(tmp_path, ratings=ratings, rating_feed=feed)
+    assert recommenders.forest_predictions(spark, data_dir).first().pred == expected
+
+
 def test_the_content_model_beats_user_effects_alone(spark, larger_dir):
     train = scores_of(read_ratings(spark, larger_dir)).toPandas()
     users = (train.rating - train.rating.mean()).groupby(train.user_id)
