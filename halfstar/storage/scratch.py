@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from halfstar.storage.sized import Sized, write_measured
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, tuple] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,9 +56,15 @@ def materialize(rows: DataFrame, **totals: Column) -> Sized:
         made.append((file_system, location))
     stored = write_measured(rows, folder, **totals)
     file_system.deleteOnExit(location)
+    _folder_of[stored.rows] = file_system, location
     return stored
 
 
+def discard(table: Sized) -> None:
+    """Remove a table from ``materialize`` early, once nothing will read it again."""
+    _remove(*_folder_of.pop(table.rows))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block. Results must be published before it ends."""
@@ -66,6 +74,10 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for file_system, location in made:
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+        for folder in made:
+            _remove(*folder)
+
+
+def _remove(file_system, location) -> None:
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.session import run_together
 from halfstar.storage.published import publish, publish_partitions, read_published
-from halfstar.storage.scratch import materialize, scratch_scope, shared_folder
+from halfstar.storage.scratch import discard, materialize, scratch_scope, shared_folder
 from halfstar.storage.sized import measure
 
 
@@ -68,6 +68,15 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outside.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_a_scratch_table_can_be_discarded(spark, output_dir):
+    scratch, published = materialize(spark.range(1)), measure(publish(spark.range(1), output_dir))
+    folder = folder_of(scratch.rows)
+    discard(scratch)
+    with pytest.raises(KeyError):
+        discard(published)
+    assert folder_of(published.rows).exists() and not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
