@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 BYTES_PER_VALUE = 8
 BYTES_PER_ROW = 16
@@ -28,7 +28,8 @@ class Sized:
     def n_bytes(self) -> int:
         """About how much memory the rows take at most, uncompressed."""
         fixed = self.n_rows * (BYTES_PER_ROW + BYTES_PER_VALUE * len(self.rows.columns))
-        varies = any(isinstance(f.dataType, StringType | ArrayType) for f in self.rows.schema)
+        varying = StringType | BinaryType | ArrayType
+        varies = any(isinstance(column.dataType, varying) for column in self.rows.schema)
         return fixed + (self.variable_bytes if varies else 0)
 
     def derive(self, rows: DataFrame) -> "Sized":
@@ -55,7 +56,7 @@ def write_measured(rows: DataFrame, folder: str, **totals: Column) -> Sized:
 def _aggregates(rows: DataFrame, totals: Mapping[str, Column]) -> list[Column]:
     lengths = ["0L"]
     for column in rows.schema:
-        if isinstance(column.dataType, StringType):
+        if isinstance(column.dataType, StringType | BinaryType):
             lengths.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif isinstance(column.dataType, ArrayType):
             lengths.append(f"coalesce(array_size(`{column.name}`), 0) * {BYTES_PER_VALUE}L")
