@@ -17,7 +17,7 @@ from halfstar.functions.hashing import PAIR_NUMBERS, digest, leading_number, pai
 from halfstar.operators.enrich import rated
 from halfstar.operators.quantiles import distribution_of, distributions
 from halfstar.operators.ranking import running_total
-from halfstar.operators.skew import repeat_rows, use_all_cores
+from halfstar.operators.skew import repeat_rows
 from halfstar.session import run_together
 from halfstar.settings import HOLDOUT_SHARE, SEED
 from halfstar.sources.schemas import RATINGS
@@ -82,7 +82,7 @@ def with_tickets(ratings: DataFrame, *draws: Draw) -> Pool:
     rows = rated(ratings).select(RATINGS.names)
     stored, counts = run_together(
         ratings.sparkSession,
-        lambda: materialize(use_all_cores(rows).select("*", *tickets)),
+        lambda: materialize(rows.select("*", *tickets)),
         lambda: distribution_of(rows, "rating").value_counts(),
     )
     return Pool(stored.rows, counts if counts and len(counts) <= MAX_SCALE_STEPS else None)

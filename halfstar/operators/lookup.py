@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.skew import SALT, cluster_by, find_hot_keys
-from halfstar.session import shuffle_partitions
 from halfstar.storage.sized import Sized
 
 DEFAULT_BROADCAST_BYTES = 32 << 20
-# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-SALTS_PER_PARTITION = 4
 UNIT_SHIFTS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
@@ -50,8 +47,7 @@ def attach(
         elif (hot := find_hot_keys(facts, keys, sampled)) is None:
             facts = _left_join(facts, table.rows, keys, null_is_key)
         else:
-            salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-            salted = hot.salt_rows(facts, salts), hot.replicate(table.rows, salts)
+            salted = hot.salt_rows(facts), hot.replicate(table.rows)
             facts = _left_join(*salted, [*keys, SALT], null_is_key).drop(SALT)
     return facts
 

@@ -5,6 +5,7 @@ or rows would be lost and doubled. So a row's place never depends on a random nu
 floating-point column, whose last digits can vary with the order of a sum.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -13,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType
 
-from halfstar.session import cores, shuffle_partitions
-from halfstar.storage.files import file_size
+from halfstar.session import cores, shuffle_partitions, small_table
+from halfstar.storage.sized import Sized
 
 PROFILE_FRACTION = 0.01
 MIN_PROFILED_ROWS = 20
-MAX_HOT_KEYS = 1000
-FILE_BYTES_PER_TASK = 1 << 20
+# A key is hot if fewer than this many like it would fill a task.
+KEYS_PER_TASK = 4
+# Salts are hashed to tasks, so it takes many of them per task to fill the tasks evenly.
+SALTS_PER_TASK = 32
 ROWS_PER_TASK = 1_000_000
 MAX_TASKS = 200_000
 COPIES_PER_CHUNK = 100_000
@@ -28,84 +31,85 @@ SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A test for the hot keys of a table, and whether many of their rows hash alike."""
+    """The hot values of some key columns, and whether many of their rows hash alike.
 
-    is_hot: Column
+    ``table`` has the hash of each with its number of salts, which follows its share of the rows. It
+    can't have more than ``KEYS_PER_TASK`` rows per task, and so is safe to broadcast.
+    """
+
+    keys: tuple[str, ...]
+    table: Sized
     has_copies: bool
 
-    def salt_rows(self, rows: DataFrame, salts: int) -> DataFrame:
-        """Add ``SALT``: zero for ordinary rows, and any number below ``salts`` for hot ones."""
-        exact = _exact_columns(rows)
-        scatter = F.when(self.is_hot, F.xxhash64(*exact))
+    def salt_rows(self, rows: DataFrame) -> DataFrame:
+        """Add ``SALT``: zero for ordinary rows, and any of its key's salts for a hot one."""
+        exact, is_hot = _exact_columns(rows), F.col("_salts").isNotNull()
+        marked, scatter = self._with_salt_counts(rows), F.when(is_hot, F.xxhash64(*exact))
         if self.has_copies and not rows.isStreaming:
             # Only their position tells copies apart, and it is repeatable only in sorted order.
-            rest = [F.when(self.is_hot, F.col(name)) for name in rows.columns if name not in exact]
-            rows = rows.sortWithinPartitions(scatter, *rest)
-            scatter = F.when(self.is_hot, F.monotonically_increasing_id())
-        return rows.withColumn(SALT, F.coalesce(F.pmod(scatter, salts), F.lit(0)))
+            rest = [F.when(is_hot, F.col(name)) for name in rows.columns if name not in exact]
+            marked = marked.sortWithinPartitions(scatter, *rest)
+            scatter = F.monotonically_increasing_id()
+        salt = F.coalesce(F.pmod(scatter, F.col("_salts")), F.lit(0))
+        return marked.withColumn(SALT, salt).drop("_salts")
 
-    def replicate(self, table: DataFrame, salts: int) -> DataFrame:
+    def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the other side of a join for every salt that its keys can have."""
-        last = F.when(self.is_hot, salts - 1).otherwise(0).cast("long")
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+        return self._with_salt_counts(table).withColumn(SALT, F.explode(salts)).drop("_salts")
+
+    def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
+        matches = F.xxhash64(*self.keys) == F.col("_key_hash")
+        return rows.join(F.broadcast(self.table.rows), matches, "left").drop("_key_hash")
 
 
 def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None, tasks: int | None = None
 ) -> HotKeys | None:
-    """The keys that would fill over a quarter of a shuffle partition, if there are any.
+    """The keys that would fill over a quarter of a task, if there are any.
 
     They are found on a sample, which decides only where rows are sent and never what a job returns.
-    ``like`` is a table with the same mix of keys to sample instead: one that is cheaper to read,
-    that has been sampled before or, for a stream, that is static.
+    ``like`` is a table with the same mix of keys to sample instead: one that is cheaper to read or
+    has been sampled before. ``tasks`` is how many share the rows, if not the session's number.
     """
     sampled = rows if like is None else like
     columns = tuple(name for name in _exact_columns(sampled) if name in rows.columns)
-    return _profile(sampled, tuple(keys), columns)
+    return _profile(sampled, tuple(keys), columns, tasks or shuffle_partitions(rows.sparkSession))
 
 
 @lru_cache(maxsize=16)
-def _profile(rows: DataFrame, keys: tuple[str, ...], columns: tuple[str, ...]) -> HotKeys | None:
-    key_hash = F.xxhash64(*keys)
-    limit = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    largest = (
+def _profile(
+    rows: DataFrame, keys: tuple[str, ...], columns: tuple[str, ...], tasks: int
+) -> HotKeys | None:
+    groups = (
         rows.select(*columns)
         .sample(PROFILE_FRACTION, seed=0)
-        .select(key_hash.alias("key"), F.xxhash64(*columns).alias("row"))
+        .select(F.xxhash64(*keys).alias("key"), F.xxhash64(*columns).alias("row"))
         .rollup("key", "row")
         .agg(F.count("*").alias("n"))
-        .orderBy(F.desc("n"))
-        .take(2 * limit + 1)
+        .where(F.col("n") >= MIN_PROFILED_ROWS)
     )
-    threshold = max(largest[0].n / limit, MIN_PROFILED_ROWS) if largest else 0
-    hot = [group for group in largest if group.key is not None and group.n >= threshold]
+    tasks_filled = F.col("n") * tasks / groups.select(F.max("n")).scalar()
+    large = groups.withColumn("filled", tasks_filled).where(F.col("filled") * KEYS_PER_TASK >= 1)
+    hot = [group for group in large.collect() if group.key is not None]
     if not hot:
         return None
-    is_hot = key_hash.isin({group.key for group in hot})
-    return HotKeys(is_hot, has_copies=any(group.row is not None for group in hot))
+    salts = [(g.key, math.ceil(g.filled * SALTS_PER_TASK)) for g in hot if g.row is None]
+    table = small_table(rows.sparkSession, salts, "_key_hash bigint, _salts bigint")
+    return HotKeys(keys, Sized(table, len(salts)), has_copies=len(salts) < len(hot))
 
 
 def cluster_by(rows: DataFrame, key: str, n_rows: int, like: DataFrame | None = None) -> DataFrame:
-    """Bring the rows of each key together, except that hot keys are spread over all tasks.
+    """Bring the rows of each key together, except that hot keys are spread over several tasks.
 
     Worth its shuffle before an aggregate whose partial results are far wider than the rows.
     ``n_rows`` is how many rows that will take in, to keep each task's share within memory.
     """
     tasks = max(cores(rows.sparkSession), min(n_rows // ROWS_PER_TASK, MAX_TASKS))
-    hot = find_hot_keys(rows, [key], like)
+    hot = find_hot_keys(rows, [key], like, tasks)
     if hot is None:
         return rows.repartition(tasks, key)
-    return hot.salt_rows(rows, 16 * tasks).repartition(tasks, key, SALT).drop(SALT)
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a single small file, which Spark would read with one or two tasks.
-
-    Meant for use before costly work on each row. No other input is shuffled.
-    """
-    spark, names = rows.sparkSession, rows.inputFiles()
-    tasks = file_size(spark, names[0]) // FILE_BYTES_PER_TASK if len(names) == 1 else 0
-    return rows.repartition(tasks) if 1 < tasks <= cores(spark) else rows
+    return hot.salt_rows(rows).repartition(tasks, key, SALT).drop(SALT)
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:

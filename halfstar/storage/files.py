@@ -1,7 +1,5 @@
 """Small file operations on any file system that Spark itself can write to."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
@@ -17,12 +15,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file that ``DataFrame.inputFiles`` names."""
-    file_system, location = hadoop_path(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
     file_system, location = hadoop_path(spark, folder)

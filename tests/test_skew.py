@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import DEFAULT_BROADCAST_BYTES, attach, broadcast_limit
 from halfstar.operators.ranking import running_total
-from halfstar.operators.skew import cluster_by, find_hot_keys, repeat_rows
+from halfstar.operators.skew import SALT, cluster_by, find_hot_keys, repeat_rows
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import measure
 from tests.compare import assert_same_rows, plan_of
@@ -37,7 +37,7 @@ def test_a_large_table_is_joined_evenly_and_completely(spark, hot_key, payload):
     facts = skewed(spark, hot_key, payload)
     names = spark.range(900).selectExpr("nullif(id, 0) AS key", "string(id) AS name")
     joined = attach(facts, {"key": measure(names)}, null_is_key=True)
-    assert "Broadcast" not in plan_of(joined)
+    assert "SortMergeJoin" in plan_of(joined)
     assert largest_share(joined.where("name IS NULL OR name != ''")) < 0.25
     expected = {row.key: row.name for row in names.collect()}
     assert_same_rows(joined, [(*row, expected.get(row.key)) for row in facts.collect()])
@@ -46,8 +46,9 @@ def test_a_large_table_is_joined_evenly_and_completely(spark, hot_key, payload):
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1k")
     facts, table = skewed(spark, "7"), spark.range(5000).selectExpr("id AS key", "id AS value")
-    assert "BroadcastHashJoin" in plan_of(attach(facts, {"key": measure(table.where("key < 9"))}))
-    assert "BroadcastHashJoin" not in plan_of(attach(facts, {"key": measure(table)}))
+    small, large = (plan_of(attach(facts, {"key": measure(t)})) for t in (table.limit(9), table))
+    assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
+    assert "SortMergeJoin" in large
 
 
 def test_the_broadcast_limit_follows_the_session(spark, configure):
@@ -61,6 +62,15 @@ def test_even_keys_are_not_hot(spark):
     assert find_hot_keys(spark.range(ROWS).selectExpr("id % 1000 AS key"), ["key"]) is None
 
 
+def test_the_hot_threshold_follows_the_number_of_tasks(spark):
+    # The key has 0.08% of the rows, which would fill 16 of 20,000 tasks.
+    rows = spark.range(10_000_000).selectExpr("if(id % 1250 = 0, -1, id) AS key", "id")
+    assert find_hot_keys(rows, ["key"], tasks=100) is None
+    salted = find_hot_keys(rows, ["key"], tasks=20_000).salt_rows(rows).where(f"{SALT} > 0")
+    spread = salted.groupBy("key").agg(F.count_distinct(SALT) > 10 * 16)
+    assert_same_rows(spread, [(-1, True)])
+
+
 def test_clustering_splits_only_the_hot_key(spark):
     rows = cluster_by(skewed(spark, "7"), "key", ROWS)
     tasks = rows.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
@@ -78,7 +88,7 @@ def test_a_retried_task_would_salt_each_row_alike(spark, payload):
     rows = skewed(spark, "7", payload).withColumn("x", F.monotonically_increasing_id() / 1)
     retried = rows.sortWithinPartitions(F.desc("x")).withColumn("x", F.col("x") + 1e-9)
     hot = find_hot_keys(rows, ["key"])
-    first, second = (hot.salt_rows(materialize(attempt).rows, 16) for attempt in (rows, retried))
+    first, second = (hot.salt_rows(materialize(attempt).rows) for attempt in (rows, retried))
     assert_same_rows(second, first.collect())
 
 
