@@ -98,8 +98,8 @@ def crowded_spans(
     """The ``SPANS`` that repeats cover in excerpts whose anchors are too many to bring together.
 
     Equal excerpts are counted once, and the distinct ones are judged window by window through
-    aggregates that combine before each shuffle. ``windows_of`` gives a 128-bit digest of each window
-    of an excerpt. With ``keep_first``, a window only repeats those with a smaller ``doc_id``.
+    aggregates that combine before each shuffle. ``windows_of`` gives the MD5 of each window of an
+    excerpt. With ``keep_first``, a window only repeats those with a smaller ``doc_id``.
     """
     evidence, combine = (F.col("doc_id"), F.min) if keep_first else (F.lit(1), F.sum)
     excerpts = excerpts.withColumn("variant", F.unhex(F.md5("excerpt")))
@@ -126,7 +126,9 @@ def crowded_spans(
         (F.col("start") + F.array_min(repeated["offset"])).alias("start"),
         (F.col("start") + F.array_max(repeated["offset"]) + window).alias("end"),
     )
-    return spans.where(F.col("start").isNotNull())
+    # Spans that start less than a window apart overlap, and a periodic text has one per position.
+    nearby = spans.dropna().groupBy("doc", F.expr(f"start div {window}").alias("cell"))
+    return nearby.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("cell")
 
 
 def spans_by_document(spans: DataFrame) -> Sized:

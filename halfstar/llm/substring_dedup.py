@@ -45,7 +45,9 @@ GROUPS_PER_PARTITION = 4
 SIGHTINGS = 16
 MAX_COMMON_BLOCKS = 2_000_000
 NO_HIT = np.iinfo(np.uint64).max
-EXCERPTS = "doc binary, doc_id bigint, start int, lead int, excerpt binary, mark bigint, crowded boolean"
+EXCERPTS = (
+    "doc binary, doc_id bigint, start int, lead int, excerpt binary, mark bigint, crowded boolean"
+)
 
 
 @dataclass(frozen=True)

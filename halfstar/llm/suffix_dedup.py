@@ -5,8 +5,8 @@
    that prefix finds those, and they stay where they are.
 3. Tasks sort the other suffixes into runs, cut the runs at common splitters and send them on
    front-coded. A suffix is sent only as far as the windows of its anchor reach.
-4. Each range's runs are merged by a loser tree. That yields its part of the sparse suffix array with
-   the common prefixes of all neighbours, from which the repeats are read.
+4. Each range's runs are merged by a loser tree. That yields its part of the sparse suffix array
+   with the common prefixes of all neighbours, from which the repeats are read.
 
 Suffixes that share their first half window must meet in one range. Where those are too many for a
 task, ``anchors.crowded_spans`` settles them instead, with the same result.
@@ -49,6 +49,8 @@ from halfstar.storage.scratch import discard
 from halfstar.storage.sized import Sized
 
 MIN_WINDOW = 16
+# Excerpts are cut from this much of a text at a time, since a periodic text has very many.
+STRETCH_BYTES = 1 << 16
 RUN_BYTES = 24 << 20
 MIN_RANGE_SUFFIXES, MAX_RANGE_SUFFIXES = 500, 50_000
 RANGES_PER_PARTITION = 4
@@ -122,7 +124,7 @@ def _shared_excerpts(docs: DataFrame, window: int) -> Sized:
     wanted = stage(
         attach(found.rows, {"prefix": prefixes})
         .where(F.col("crowded").isNotNull())
-        .groupBy("doc")
+        .groupBy("doc", F.expr(f"start div {STRETCH_BYTES}").alias("stretch"))
         .agg(F.collect_set(F.struct("start", "lead", "size", "crowded")).alias("wanted"))
     )
     discard(found)
@@ -161,8 +163,8 @@ def _choose_ranges(excerpts: DataFrame, n_suffixes: int, prefix: int) -> Ranges:
     n_ranges = max(n_ranges, n_suffixes // MAX_RANGE_SUFFIXES, 1)
     n_splitters = min(n_ranges, MAX_SPLITTERS)
     fraction = min(1.0, n_splitters * SAMPLES_PER_SPLITTER / max(n_suffixes, 1))
-    heads = excerpts.sample(fraction, seed=0).select(F.substring("excerpt", F.col("lead") + 1, prefix))
-    sample = sorted(heads.toArrow()[0].to_pylist())
+    head = F.substring("excerpt", F.col("lead") + 1, prefix)
+    sample = sorted(excerpts.sample(fraction, seed=0).select(head).toArrow()[0].to_pylist())
     splitters = sample[SAMPLES_PER_SPLITTER::SAMPLES_PER_SPLITTER]
     return Ranges(prefix, splitters, lanes=math.ceil(n_ranges / n_splitters))
 

@@ -144,6 +144,10 @@ def test_crowded_blocks_give_the_same_result(spark, monkeypatch, most_common):
     assert_passages_match(spark, crowd(), 50)
 
 
+def test_a_long_periodic_text_repeats_itself(spark):
+    assert_bytes_match(spark, [(1, f"start {'ab' * 70_000} end"), (2, "c" * 400)], 400)
+
+
 def test_cuts_can_be_widened_to_whole_characters(spark):
     # The first letters end in the same byte, and the last ones start with the same byte.
     docs = documents(spark, [(1, "1é0123456789abcdefé1"), (2, "2ĩ0123456789abcdefè2")])
