@@ -14,7 +14,7 @@ from halfstar.storage.scratch import discard
 from halfstar.storage.sized import Sized
 
 LINKS = "node bigint, root bigint"
-LINK_BYTES_PER_CONTRACTION = 16 << 20
+LINK_BYTES_PER_TASK = 16 << 20
 
 
 def connected_components(links: DataFrame) -> Sized:
@@ -23,7 +23,9 @@ def connected_components(links: DataFrame) -> Sized:
     ``links`` has the two ends of each link in those columns, in either order. Their number never
     grows, every round is stored, and the rounds grow only with the logarithm of a chain's length.
     """
-    edges = stage(_contracted(links))
+    stored = stage(links.select("node", "root"))
+    shares = stored.rows.coalesce(stored.n_bytes // LINK_BYTES_PER_TASK + 1)
+    edges = _replacing(shares.mapInArrow(_stars, LINKS), stored)
     while True:
         lowest = stage(edges.rows.groupBy("node").agg(F.min("root").alias("lowest")))
         is_forest = lowest.n_rows == edges.n_rows
@@ -32,7 +34,7 @@ def connected_components(links: DataFrame) -> Sized:
             end = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
             joined = attach(edges.rows, {"node": lowest})
             gathered = joined.select(end.alias("node"), F.col("lowest").alias("root"))
-            edges = _replacing(_contracted(gathered), edges, lowest)
+            edges = _replacing(gathered.distinct(), edges, lowest)
             lowest = stage(edges.rows.groupBy("node").agg(F.min("root").alias("lowest")))
 
         # Large star: a node's larger neighbours are linked to its smallest neighbour.
@@ -52,13 +54,9 @@ def _replacing(rows: DataFrame, *superseded: Sized, **totals) -> Sized:
     return stored
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    """The same components, with the links that meet in a task replaced by stars."""
-    return links.select("node", "root").hint("rebalance", "root").mapInArrow(_stars, LINKS)
-
-
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in gather(batches, LINK_BYTES_PER_CONTRACTION):
+    """The same components, with the links that meet in a task already replaced by stars."""
+    for table in gather(batches, LINK_BYTES_PER_TASK):
         ends = np.stack([column.to_numpy() for column in table.columns])
         nodes, ends = np.unique(ends, return_inverse=True)
         roots = np.arange(len(nodes))

@@ -57,7 +57,8 @@ class Similarity:
 
     def holds(self, texts: Texts, partners: pa.Array) -> np.ndarray:
         """Whether each text reaches the threshold with its partner."""
-        ours, theirs = (Shingles.of(side, self.shingle_words) for side in (texts, Texts.of(partners)))
+        ours = Shingles.of(texts, self.shingle_words)
+        theirs = Shingles.of(Texts.of(partners), self.shingle_words)
         found = [probability_jaccard(ours[row], theirs[row]) for row in range(len(texts))]
         return np.array(found) >= self.threshold - EXACT_SLACK
 
@@ -110,7 +111,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> Sized:
-    """A row per distinct text: ``digest``, ``class_id``, ``class_size`` and whether it ``leads``."""
+    """A row per distinct text: ``digest``, ``class_id``, ``class_size`` and ``leads``."""
     docs = docs.select("doc_id", text_key().alias("digest"), "text")
     signed = docs.withColumn("buckets", per_text(similarity.buckets, "array<bigint>")("text"))
     distinct = signed.groupBy("digest").agg(
@@ -196,7 +197,8 @@ def _undecided(members: DataFrame, roots: Sized, bodies: Sized, similarity: Simi
 
     Similarity never exceeds the weight of a text's shingles that the other text has too.
     """
-    mixed = _in_mixed_buckets(_with_roots(members.where("size > 2").select("bucket", "node"), roots))
+    beyond_pivots = members.where("size > 2").select("bucket", "node")
+    mixed = _in_mixed_buckets(_with_roots(beyond_pivots, roots))
     if not mixed.n_rows:
         return mixed
     texts = mixed.rows.select("node", "root").distinct().join(bodies.rows, "node")

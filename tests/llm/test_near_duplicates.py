@@ -46,8 +46,8 @@ def groups_of(nodes, links) -> dict:
 
 def classes_by_all_pairs(rows: list[tuple]) -> list[tuple]:
     counts = [shingle_counts(text) for _, text in rows]
-    pairs = combinations(range(len(rows)), 2)
-    links = [(a, b) for a, b in pairs if similarity_by_definition(counts[a], counts[b]) >= 0.8 - 1e-9]
+    pairs = combinations(enumerate(counts), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if similarity_by_definition(x, y) >= 0.8 - 1e-9]
     ids = [[rows[n][0] for n in group] for group in groups_of(range(len(rows)), links).values()]
     return [
         (row[0], min((n for n in own if n is not None), default=None), len(own))
@@ -55,7 +55,7 @@ def classes_by_all_pairs(rows: list[tuple]) -> list[tuple]:
     ]
 
 
-@given(st.lists(st.lists(st.sampled_from("abc"), max_size=30).map(" ".join), min_size=2, max_size=2))
+@given(st.lists(st.text("abc", max_size=30).map(" ".join), min_size=2, max_size=2))
 @settings(deadline=None)
 def test_the_similarity_follows_its_definition_and_stays_under_its_ceiling(texts):
     shingles = Shingles.of(Texts.of(texts), 2)
@@ -81,7 +81,7 @@ def test_a_signature_does_not_depend_on_the_batch():
 
 def test_components_of_chains_that_no_task_sees_whole(spark, configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
-    monkeypatch.setattr(components, "LINK_BYTES_PER_CONTRACTION", 1)
+    monkeypatch.setattr(components, "LINK_BYTES_PER_TASK", 1)
     nodes = random.Random(0).sample(range(1000), 60)
     links = [pair for n, pair in enumerate(zip(nodes, nodes[1:])) if n != 20] + [(1000, 1000)]
     groups = groups_of([*nodes, 1000], links)
