@@ -21,6 +21,7 @@ from halfstar.llm.characters import Characters, characters
 from halfstar.llm.crf import Chains, Crf, Features, fit_crf
 from halfstar.llm.tables import whole_row, with_fields
 from halfstar.llm.texts import Texts, Tokens
+from halfstar.session import small_table
 
 UNDETERMINED = "und"
 FEATURE_BITS = 17
@@ -29,10 +30,16 @@ NGRAM_BYTES = (2, 3)
 LEXICON_WORDS = 200
 MEAN_PASSAGE_WORDS = 30
 MEAN_CHAIN_WORDS = 60
+SAMPLING_MARGIN = 16
 # Slices shrink with more labels than this, so that their probabilities take the same memory.
 LABELS_PER_WIDE_SLICE = 8
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has anything to tell a language by."""
+    return text.rlike(r"\p{L}")
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The commonest words of each language, with a hash of the set of languages that list them."""
@@ -82,7 +89,7 @@ class LanguageModel:
         """
         classify = self._per_text(self._classify, "lang_pred string, score double, n_switches int")
         text = F.col("row.text")
-        return with_fields(docs.select(whole_row()), classify(F.when(text.rlike(r"\p{L}"), text)))
+        return with_fields(docs.select(whole_row()), classify(F.when(has_letter(text), text)))
 
     def label_words(self, text: Column | str) -> Column:
         """Each case-folded word of a text with its likeliest language and that probability."""
@@ -157,20 +164,26 @@ def keep_identified(identified: DataFrame, min_score: float = 0.6) -> DataFrame:
 
 
 def _sample_passages(docs: DataFrame, per_language: int, chars: int, most: int) -> pa.Table:
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    n_languages = labelled.select("lang").distinct().count()
-    if n_languages > most:
-        raise ValueError(f"{most} passages can't cover {n_languages} languages")
-
-    ticket = F.xxhash64("text")
-    start = F.pmod(ticket, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
-    passages = labelled.where(F.col("text").rlike(r"\p{L}")).select(
-        "lang", ticket.alias("ticket"), utf8(F.substring("text", start, chars)).alias("passage")
-    )
-    # Each task keeps only its own best tickets, so a dominant language overloads none.
+    """Passages of the texts with the smallest hashes. Only a few times as many are shuffled."""
+    usable = docs.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+    labelled = usable.select("lang", "text", F.xxhash64("text").alias("ticket"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("ticket")).take(most + 1)
+    if len(sizes) > most:
+        raise ValueError(f"{most} passages can't cover all the languages")
+    quota = min(per_language, most // max(len(sizes), 1))
+    shares = [(lang, SAMPLING_MARGIN * quota / max(n_texts, 1)) for lang, n_texts in sizes]
+    shares = F.broadcast(small_table(docs.sparkSession, shares, "lang string, share double"))
+
+    start = F.pmod("ticket", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
     place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket", "passage"))
-    chosen = passages.distinct().withColumn("place", place)
-    chosen = chosen.where(F.col("place") <= min(per_language, most // max(n_languages, 1)))
+    chosen = (
+        labelled.join(shares, "lang")
+        .where(F.col("ticket") / 2.0**64 + 0.5 <= F.col("share"))
+        .select("lang", "ticket", utf8(F.substring("text", start, chars)).alias("passage"))
+        .distinct()
+        .withColumn("place", place)
+        .where(F.col("place") <= quota)
+    )
     return chosen.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
