@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.bpe import load_bpe
 from halfstar.llm.decontamination import flag_contaminated
-from halfstar.llm.language_id import fit_language_model, keep_identified
+from halfstar.llm.language_id import UNDETERMINED, fit_language_model, has_letter, keep_identified
 from halfstar.llm.near_duplicates import drop_near_duplicates
 from halfstar.llm.queries import RANK_FILE, vocabulary_path
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
@@ -21,10 +21,12 @@ from halfstar.storage.scratch import discard
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those in which no one language prevails.
 
-    The languages are learned from ``lang``. If no row has one, no document is identified or kept.
+    The languages are learned from ``lang``. If no row has one, any document with a letter stays.
     """
-    identified = fit_language_model(docs).identify(_shielded(docs))
-    return _restored(keep_identified(identified), docs.columns)
+    model = fit_language_model(docs)
+    if model.languages == (UNDETERMINED,):
+        return docs.where(has_letter(F.col("text")))
+    return _restored(keep_identified(model.identify(_shielded(docs))), docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``doc_id``, its token ``ids`` and their number ``n_tokens``."""
-    ids = load_bpe(vocabulary_path(RANK_FILE)).encode("text")
-    return docs.select("doc_id", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
+    ids = load_bpe(vocabulary_path(RANK_FILE)).encode("text").alias("ids")
+    return docs.select("doc_id", ids).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
