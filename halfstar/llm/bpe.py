@@ -75,7 +75,7 @@ class ByteBpe:
         whole = pc.index_in(distinct, self._tokens).fill_null(-1).to_numpy()
         composed = np.flatnonzero(whole < 0)
         merged = self._merge(distinct.take(composed).to_pylist())
-        separators = np.flatnonzero(merged == self._engine.unk_id())
+        separators = np.flatnonzero(merged == len(self._tokens))
 
         sizes, starts = np.ones(len(distinct), np.int64), np.arange(len(distinct))
         sizes[composed] = np.diff(separators, prepend=-1) - 1
@@ -122,7 +122,7 @@ def pack_ids(ids: Column | str) -> Column:
 
 
 def sentencepiece_model(tokens: Sequence[bytes]) -> bytes:
-    """A serialised BPE model with the tokens in rank order, the unknown piece and no normalising."""
+    """A serialised BPE model: the tokens in rank order, the unknown piece, no normalising."""
     pieces = [
         _field(PIECE_TEXT, codecs.charmap_decode(token, None, BYTE_CHARACTERS)[0].encode())
         + _field(PIECE_SCORE, float(-rank))

@@ -1,9 +1,9 @@
 """Score documents by a language model that is learned from the corpus itself.
 
-Tokens are the words, with A to Z in lower case, and then one end token. The most frequent tokens are
-symbols of the maximum-entropy model. Each other word shares a symbol with those spelled like it, and
-gets a part of that symbol's probability in proportion to its count plus a half. A shared symbol also
-keeps a half for unknown words, so probabilities add up to one however large the vocabulary is.
+Tokens are the words, with A to Z in lower case, and then one end token. The most frequent tokens
+are symbols of the maximum-entropy model. Each other word shares a symbol with those spelled like
+it, and gets a part of that symbol's probability in proportion to its count plus a half. A shared
+symbol also keeps a half for unknown words, so probabilities add up to one for any vocabulary.
 """
 
 import math
@@ -66,7 +66,7 @@ def score_documents(
     """Learn from every row for which ``held_out`` is not true, and score all rows.
 
     The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens met in training),
-    ``train_tokens``, ``base_score`` (log10 probability under the smoothed unigram counts), ``score``
+    ``train_tokens``, ``base_score`` (log10 probability under the smoothed word counts), ``score``
     (the same under the model) and the model's ``perplexity``. Other columns are left out.
 
     A null or empty text is just the end token. Repeated rows are learned from and scored as often

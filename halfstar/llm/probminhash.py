@@ -1,8 +1,8 @@
 """Weighted shingles, their probability Jaccard similarity, and ProbMinHash signatures (Ertl 2020).
 
-The probability Jaccard similarity (Moulton and Jiang 2018) of two weightings x and y is the sum over
-their common shingles i of ``1 / sum_j max(x_j / x_i, y_j / y_i)``. Where no shingle repeats, it is
-the ordinary Jaccard similarity.
+The probability Jaccard similarity (Moulton and Jiang 2018) of two weightings x and y is the sum
+over their common shingles i of ``1 / sum_j max(x_j / x_i, y_j / y_i)``. Where no shingle repeats,
+it is the ordinary Jaccard similarity.
 """
 
 from dataclasses import dataclass

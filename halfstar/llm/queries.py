@@ -82,7 +82,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that those decode to."""
     bpe = load_bpe(vocabulary_path(RANK_FILE, tokenizer_dir))
     encoded = _texts(spark, data_dir).select("doc_id", bpe.encode("text").alias("ids"))

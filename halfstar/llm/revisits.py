@@ -148,15 +148,15 @@ def _with_latest_before(instants: DataFrame, steps: Sequence[int]) -> DataFrame:
     computation on whole periods. So no task sorts all the captures of a popular URL.
     """
     earlier = Window.orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["canonical_url", "period"] if steps else ["canonical_url"]
+    within = F.max("latest").over(earlier.partitionBy(*keys))
     if not steps:
-        return instants.withColumn("before", F.max("latest").over(earlier.partitionBy("canonical_url")))
+        return instants.withColumn("before", within)
 
-    keys = ["canonical_url", "period"]
     instants = instants.withColumn("period", F.expr(f"time div {steps[0]}"))
     periods = instants.groupBy(*keys).agg(F.max("latest").alias("latest"))
     periods = _with_latest_before(periods.withColumnRenamed("period", "time"), steps[1:])
-    carried = periods.select(keys[0], F.col("time").alias("period"), F.col("before").alias("carried"))
-    within = F.max("latest").over(earlier.partitionBy(*keys))
+    carried = periods.selectExpr("canonical_url", "time AS period", "before AS carried")
     return instants.join(carried, keys).withColumn("before", F.coalesce(within, "carried"))
 
 
@@ -179,7 +179,7 @@ def _outcome() -> Column:
 
 
 def _with_merged_headers(paired: DataFrame) -> DataFrame:
-    """Add ``headers``: those ``stored``, with the permitted ``fresh`` ones in place of namesakes."""
+    """Add ``headers``: those ``stored``, updated by the permitted ``fresh`` ones."""
 
     def per_connection(fields: str) -> Column:
         listed = F.filter(fields, lambda field: field["name"] == "connection")["value"]

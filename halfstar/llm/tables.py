@@ -23,7 +23,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Inside the block, Spark frees an action's shuffle files when it ends, not at some later GC."""
+    """Inside the block, Spark frees an action's shuffle files when it ends, not at a later GC."""
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 

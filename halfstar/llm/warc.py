@@ -10,13 +10,19 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 BATCH_BYTES = 8 << 20
 GZIP_MAGIC = b"\x1f\x8b"
 CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 FRAMES = pa.schema(
-    {"warc_head": pa.binary(), "http_head": pa.binary(), "payload": pa.binary(), "error": pa.string()}
+    [
+        ("warc_head", pa.binary()),
+        ("http_head", pa.binary()),
+        ("payload", pa.binary()),
+        ("error", pa.string()),
+    ]
 )
 
 
@@ -33,8 +39,7 @@ def parse_warc(files: DataFrame) -> DataFrame:
     ``error``. What a record lacks is null. A damaged file gives its records up to the damage, and
     then a row with only an ``error``. Null or empty content gives no row.
     """
-    schema = "warc_head binary, http_head binary, payload binary, error string"
-    frames = files.select("content").mapInArrow(_frame_files, schema)
+    frames = files.select("content").mapInArrow(_frame_files, from_arrow_schema(FRAMES))
     warc, http = (F.make_valid_utf8(frames[name].cast("string")) for name in FRAMES.names[:2])
     return frames.select(
         header(warc, "WARC-Record-ID").alias("record_id"),
@@ -52,7 +57,8 @@ def parse_warc(files: DataFrame) -> DataFrame:
 
 def header(head: Column, name: str) -> Column:
     """The value of the first header of that name, in any case; null if it is absent or empty."""
-    return F.nullif(F.rtrim(F.regexp_extract(head, rf"\n(?i:{name}):[ \t]*([^\r\n]*)", 1)), F.lit(""))
+    value = F.regexp_extract(head, rf"\n(?i:{name}):[ \t]*([^\r\n]*)", 1)
+    return F.nullif(F.rtrim(value), F.lit(""))
 
 
 def headers(head: Column) -> Column:
@@ -61,8 +67,9 @@ def headers(head: Column) -> Column:
     lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
 
     def parsed(line: Column) -> Column:
+        name = F.lower(F.substring_index(line, ":", 1))
         value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t"))
-        return F.struct(F.lower(F.substring_index(line, ":", 1)).alias("name"), value.alias("value"))
+        return F.struct(name.alias("name"), value.alias("value"))
 
     return F.transform(lines, parsed)
 

@@ -14,9 +14,9 @@ DOCUMENTS = "doc_id bigint, text string"
 
 def prose(seed: int, n_words: int) -> str:
     """Random words, so many different ones that no two seeds share a passage."""
-    chance = random.Random(seed)
-    words = ("".join(chance.choices("abcdeéghiklmnoprstuß", k=chance.randint(2, 9))) for _ in range(n_words))
-    return " ".join(words)
+    chance, letters = random.Random(seed), "abcdeéghiklmnoprstuß"
+    words = (chance.choices(letters, k=chance.randint(2, 9)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def edited(text: str, *places: int) -> str:

@@ -49,8 +49,8 @@ def test_skip_features_learn_what_follows_two_words_later(spark):
     chance = random.Random(0)
 
     def text(shift: int) -> str:
-        numbers = chance.choices(range(8), k=60)
-        return " ".join(f"open{n} any{chance.randrange(200)} close{(n + shift) % 8}" for n in numbers)
+        kinds = chance.choices(range(8), k=60)
+        return " ".join(f"open{n} any{chance.randrange(200)} close{(n + shift) % 8}" for n in kinds)
 
     docs = documents(spark, [(-1, text(0)), (-2, text(1)), *((n, text(0)) for n in range(900))])
     scored = score_documents(docs, F.col("doc_id") < 0).where("held_out")

@@ -75,7 +75,13 @@ def test_each_stage_takes_effect_and_leaves_other_columns_alone(spark, data_dir)
     assert_same_rows(docs, with_clashes(corpus(spark, SURVIVORS)).collect())
 
 
-@pytest.mark.parametrize(("texts", "expected"), [(TEXTS, SURVIVORS), ([], [])], ids=["some", "none"])
+def test_without_any_label_only_texts_without_letters_are_rejected(spark, data_dir):
+    docs = corpus(spark, TEXTS[1:5]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.filter_languages(spark, docs, data_dir)
+    assert_same_rows(kept.select("doc_id"), [(1,), (4,)])
+
+
+@pytest.mark.parametrize(("texts", "expected"), [(TEXTS, SURVIVORS), ([], [])])
 def test_the_ids_at_the_end_decode_to_the_surviving_texts(spark, data_dir, texts, expected):
     corpus(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
     decoded = load_bpe(vocabulary_path(RANK_FILE)).decode("ids").cast("string")

@@ -83,7 +83,7 @@ def test_validators_decide_the_outcome(spark):
     }
     records = [revisit(name, url, 9, *headers) for name, (_, *headers) in cases.items()]
     records += [
-        response("page", "https://www.A", 1, 'ETag: "1"', date, warc=["WARC-Payload-Digest: sha1:A"]),
+        response("page", "https://A", 1, 'ETag: "1"', date, warc=["WARC-Payload-Digest: sha1:A"]),
         response("outage", url, 2, status=503),
         response("untagged", "http://b/", 1),
         revisit("new digest", url, 9, 'ETag: "1"', warc=["WARC-Payload-Digest: sha1:B"]),
@@ -91,12 +91,12 @@ def test_validators_decide_the_outcome(spark):
         revisit("same instant", url, 1),
         revisit("no time", url, None),
         revisit("no url", "", 9),
-        record("revisit", "other", url, 9, b"", f"WARC-Profile: {PROFILES}/identical-payload-digest"),
+        record("revisit", "-", url, 9, b"", f"WARC-Profile: {PROFILES}/identical-payload-digest"),
     ]
     expected = {name: case[0] for name, case in cases.items()}
     expected |= {"new digest": "validator_mismatch", "no counterpart": "unverifiable"}
     expected |= dict.fromkeys(["same instant", "no time", "no url"], "no_original")
-    clashing = parsed(spark, *records, *records).withColumns({"outcome": F.lit(1), "original": F.lit(2)})
+    clashing = parsed(spark, *records, *records).selectExpr("*", "1 AS outcome", "2 AS original")
     assert_same_rows(
         resolve_revisits(clashing).select("record_id", "outcome", "payload"),
         [(*case, b"page" if case[1] == "resolved" else None) for case in expected.items()] * 2,

@@ -32,8 +32,9 @@ def library_encoding(name: str) -> tiktoken.Encoding:
 
 def library_counts(rows: list[tuple]) -> list[tuple]:
     tokenizer = Tokenizer.from_file(vocabulary_path(TOKENIZER_FILE))
-    texts = [(doc_id, text or "") for doc_id, text in rows]
-    return [(n, len(t.encode()), len(tokenizer.encode(t, add_special_tokens=False))) for n, t in texts]
+    texts = [text or "" for _, text in rows]
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    return [(row[0], len(text.encode()), len(ids)) for row, text, ids in zip(rows, texts, encoded)]
 
 
 @pytest.fixture(scope="module", params=[RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
