@@ -87,7 +87,9 @@ def title_days(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def title_day_counts(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The number of ratings per day and title. Movies that share a title count together."""
-    return count_by(title_days(ratings, catalogue), "rating_date", "title")
+    days = count_by(with_rating_date(ratings), "movie_id", "rating_date")
+    titled = days.join(catalogue.select("movie_id", "title"), "movie_id", "left")
+    return titled.groupBy("rating_date", "title").agg(F.sum("n").alias("n"))
 
 
 def top_title_days(ratings: DataFrame, catalogue: DataFrame, k: int = TOP_TITLE_DAYS) -> DataFrame:

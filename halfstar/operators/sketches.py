@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one scan, fixed memory and next to no shuffle."""
+"""Figures from mergeable sketches, which take fixed memory and next to no shuffle."""
 
 import math
 from collections.abc import Sequence
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import finite_or_null
 from halfstar.operators.enrich import with_rating_date
-from halfstar.operators.explore import largest_groups
+from halfstar.operators.explore import count_by, largest_groups
 from halfstar.operators.profile import QUARTILES
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 LOG_REGISTERS = 14
 RANK_ERROR = 0.0005
 COUNT_ERROR = 0.0001
-# A frequent-items sketch with m slots is off by at most this many times (rows / m).
-FREQUENT_ITEMS_ERROR = 3.5
+# Of this many counters, one nominates its rows for an exact count.
+COUNTERS_PER_NOMINEE = 32
 
 
 def distinct_counts_by_year(ratings: DataFrame) -> DataFrame:
@@ -71,19 +71,15 @@ def column_quartiles(
 
 
 def frequent_rows(rows: DataFrame, k: int, count_error: float = COUNT_ERROR) -> DataFrame:
-    """About the ``k`` most frequent rows. Counts are off by at most ``count_error`` of all."""
-    slots = math.ceil(FREQUENT_ITEMS_ERROR / count_error)
-    encoded = F.to_json(F.struct(*rows.columns))
-    frequent = (
-        rows.agg(F.call_function("approx_top_k", encoded, F.lit(k), F.lit(slots)).alias("top"))
-        .select(F.inline("top"))
-        .select(F.from_json("item", rows.schema).alias("row"), F.col("count").alias("n"))
-        .select("row.*", "n")
-    )
-    top = rows.sparkSession.createDataFrame(frequent.toArrow(), frequent.schema)
-    if len(top.collect()) < k:
-        # The sketch names only rows that stand out from its error. All others are rarer than that,
-        # so any of them may fill the list, with the one occurrence that is certain.
-        fillers = rows.distinct().limit(k).withColumn("n", F.lit(1))
-        top = top.unionByName(fillers).groupBy(rows.columns).agg(F.max("n").alias("n"))
-    return largest_groups(top, k)
+    """About the ``k`` most frequent rows, with their exact counts.
+
+    A first scan hashes the rows into a fixed number of counters, and a second one counts just the
+    rows of the fullest (Estan and Varghese 2002). Those take in every row that makes up more than
+    ``count_error`` of all, since only so many counters can reach that share.
+    """
+    nominees = max(math.ceil(1 / count_error), k)
+    counter = F.pmod(F.xxhash64(*rows.columns), nominees * COUNTERS_PER_NOMINEE)
+    hashed = rows.withColumn("_counter", counter)
+    fullest = count_by(hashed, "_counter").orderBy(F.desc("n"), "_counter").limit(nominees)
+    nominated = hashed.join(F.broadcast(fullest), "_counter", "left_semi")
+    return largest_groups(count_by(nominated, *rows.columns), k)

@@ -134,9 +134,14 @@ def test_estimated_top_title_days_are_the_busiest(spark, data_dir):
     assert max(exact.values()) <= min(true_counts) + 2 * allowed
 
 
-def test_an_overfull_sketch_keeps_its_error_bound_and_fills_the_list(spark):
-    rows = spark.range(50_000).selectExpr("if(id % 10 = 0, NULL, id) AS key")
-    top = sorted(sketches.frequent_rows(rows, k=4, count_error=0.01).collect())
-    assert len({row.key for row in top}) == 4
-    assert top[0].key is None and abs(top[0].n - 5000) <= 500
-    assert all(row.n <= 501 for row in top[1:])
+def test_rows_that_barely_stand_out_are_found_and_counted(spark):
+    rows = spark.range(2_000_000).selectExpr("if(id < 200, -1 - id % 10, id) AS key")
+    top = sketches.frequent_rows(rows, k=10).select("key", "n")
+    assert_same_rows(top, [(key, 20) for key in range(-10, 0)])
+
+
+def test_an_overfull_sketch_fills_its_list_with_true_counts(spark):
+    rows = spark.range(50_000).selectExpr("if(id % 10 = 0, NULL, id DIV 10) AS key")
+    top = sorted(sketches.frequent_rows(rows, k=4, count_error=0.05).collect())
+    assert len({row.key for row in top}) == 4 and top[0].key is None
+    assert [row.n for row in top] == [5000, 9, 9, 9]
