@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import shrunk_mean
 from halfstar.functions.numbers import double
-from halfstar.models.effects import TERM_KEYS, EffectsModel
+from halfstar.models.effects import CATEGORY_TERMS, TERM_KEYS, EffectsModel
 from halfstar.models.fitting import movie_totals
 from halfstar.models.passes import RatingPasses
 from halfstar.operators.lookup import attach
 from halfstar.session import small_table
 from halfstar.settings import PENALTY
 from halfstar.storage.scratch import materialize
-from halfstar.storage.sized import Sized
+from halfstar.storage.sized import Sized, measure
 
 PASSES = 10
 MOVIE_COLUMNS = ("movie_id", "n_movie", "release_year", "genres")
@@ -42,9 +42,10 @@ def backfit(
     data = RatingPasses.prepare(ratings, totals.n)
     zeros = [F.lit(0.0).alias(name) for name in ("b_year", "b_genres")]
     movies = totals.table.select(*MOVIE_COLUMNS, F.col("movie_excess").alias("excess"), *zeros)
+    keys = {t: measure(movies.rows.select(TERM_KEYS[t]).distinct()) for t in CATEGORY_TERMS}
     history = []
     for pass_no in range(1, passes + 1):
-        movies, tables = _run_pass(data, movies, double(totals.mean), penalty)
+        movies, tables = _run_pass(data, movies, keys, double(totals.mean), penalty)
         squared_error = max(movies.totals["squared_error"] or 0.0, 0.0)
         objective = squared_error + penalty * (movies.totals["squared_effects"] or 0.0)
         error = math.sqrt(squared_error / totals.n) if totals.n else None
@@ -56,9 +57,12 @@ def backfit(
 
 
 def _run_pass(
-    data: RatingPasses, movies: Sized, mean: Column, penalty: float
+    data: RatingPasses, movies: Sized, keys: dict[str, Sized], mean: Column, penalty: float
 ) -> tuple[Sized, dict[str, Sized]]:
-    """A movie's ``excess`` and ``squares`` sum its ratings less the mean and the user effects."""
+    """A movie's ``excess`` and ``squares`` sum its ratings less the mean and the user effects.
+
+    ``keys`` has the distinct years and genres, whose measured sizes hold for their effects too.
+    """
     n, excess = F.col("n_movie"), F.col("excess")
     b_movie, b_user, b_year, b_genres = (F.col(f"b_{term}") for term in TERM_KEYS)
     movie_part = b_movie + b_year + b_genres
@@ -82,7 +86,7 @@ def _run_pass(
     def refit(rows: DataFrame, term: str, others: Column) -> tuple[DataFrame, Sized]:
         effect = F.sum(excess - n * others) / (F.sum(n) + penalty)
         key, columns = TERM_KEYS[term], (F.sum(n).alias(f"n_{term}"), effect.alias(f"b_{term}"))
-        table = movies.derive(rows.groupBy(key).agg(*columns))
+        table = keys[term].derive(rows.groupBy(key).agg(*columns))
         rows = attach(rows.drop(f"b_{term}"), {key: table}, null_is_key=True, like=movies.rows)
         return rows, table
 

@@ -21,11 +21,12 @@ from halfstar.models.fitting import movie_totals
 from halfstar.models.passes import RatingPasses
 from halfstar.session import small_table
 from halfstar.settings import PENALTY
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import discard, materialize
 from halfstar.storage.sized import Sized
 
 TOLERANCE = 1e-4
-MAX_ITERATIONS = 200
+# Only a guard against a fit that rounding has stalled. Reaching it is an error.
+MAX_ITERATIONS = 5000
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,14 @@ class JointFit:
         return small_table(self.model.spark, [figures], schema)
 
 
+class NotConverged(RuntimeError):
+    """The effects are not yet within the tolerance. ``fit`` shows how far they have come."""
+
+    def __init__(self, fit: JointFit):
+        super().__init__(f"still off by up to {fit.error_bound:.2g} after {fit.iterations} steps")
+        self.fit = fit
+
+
 def fit_jointly(
     ratings: DataFrame,
     penalty: float = PENALTY,
@@ -74,31 +83,29 @@ def fit_jointly(
         (penalty + F.sum(penalty / (F.col("n_user") + penalty))).alias("row_sum"),
     )
     direction = (F.col("residual") / (F.col("n_movie") + penalty)).alias("direction")
-    state = materialize(start.rows.join(equations, "movie_id").select("*", direction))
+    state = stored = materialize(start.rows.join(equations, "movie_id").select("*", direction))
 
     iterations = 0
     while (error_bound := _error_bound(state)) > tolerance and iterations < max_iterations:
-        state = _step(data, state, penalty)
+        superseded, stored = stored, _multiply(data, state, penalty)
+        discard(superseded)
+        state = _advance(stored, penalty)
         iterations += 1
-    converged = error_bound <= tolerance
-    log.log(
-        logging.INFO if converged else logging.WARNING,
-        "joint fit: %d iterations, error at most %.2g, converged: %s",
-        iterations,
-        error_bound,
-        converged,
-    )
+    log.info("joint fit: %d iterations, error at most %.2g", iterations, error_bound)
     tables = {"movie": state.select("movie_id", "n_movie", "b_movie"), "user": users_given(state)}
     model = EffectsModel(totals.mean, totals.n, penalty, tables)
-    return JointFit(model, iterations, error_bound, converged)
+    fit = JointFit(model, iterations, error_bound, converged=error_bound <= tolerance)
+    if not fit.converged:
+        raise NotConverged(fit)
+    return fit
 
 
 def _error_bound(state: Sized) -> float:
     return state.rows.agg(F.max(F.abs("residual") / F.col("row_sum"))).first()[0] or 0.0
 
 
-def _step(data: RatingPasses, state: Sized, penalty: float) -> Sized:
-    """One iteration. Its inner products are all taken while the matrix product is written."""
+def _multiply(data: RatingPasses, state: Sized, penalty: float) -> Sized:
+    """Store the direction's ``image`` under the matrix, taking all inner products on the way."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     diagonal = F.col("n_movie") + penalty
 
@@ -110,14 +117,19 @@ def _step(data: RatingPasses, state: Sized, penalty: float) -> Sized:
     )
     echoes = data.per_movie(users, F.sum("echo").alias("echo"))
     product = diagonal * direction - F.col("echo")
-    stored = materialize(
+    return materialize(
         state.rows.join(echoes, "movie_id").withColumn("image", product),
         curvature=F.sum(direction * image),
         residual_norm=scaled_product(residual, residual),
         overlap=scaled_product(residual, image),
         image_norm=scaled_product(image, image),
     )
-    sums = stored.totals
+
+
+def _advance(stored: Sized, penalty: float) -> Sized:
+    """Step along the direction, and turn to the next one."""
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    diagonal, sums = F.col("n_movie") + penalty, stored.totals
     step = sums["residual_norm"] / sums["curvature"]
     new_norm = sums["residual_norm"] - 2 * step * sums["overlap"] + step**2 * sums["image_norm"]
     new_residual = residual - step * image

@@ -8,7 +8,7 @@ from halfstar.models import evaluation
 from halfstar.models.backfit import backfit
 from halfstar.models.effects import TERM_KEYS, EffectsModel, effect_report
 from halfstar.models.fitting import fit_effects, movie_totals
-from halfstar.models.joint import fit_jointly
+from halfstar.models.joint import NotConverged, fit_jointly
 from halfstar.models.recommend import recommend
 from halfstar.plans.training import MODEL_FOLDER
 from halfstar.session import union_all
@@ -22,6 +22,9 @@ from halfstar.sources.tables import (
 from halfstar.storage.published import publish
 from halfstar.storage.scratch import output_folder, scratch_scope
 
+CONVERGENCE_TABLE = "convergence"
+JOINT_EFFECTS_TABLE = "joint_effects"
+
 
 def movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far each movie's ratings lie from the overall mean."""
@@ -98,18 +101,25 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_support(ratings, read_new_ratings(spark, data_dir))
 
 
+@scratch_scope()
 def joint_movie_user_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit movie and user effects jointly, and store how the fit converged."""
-    fit = fit_jointly(read_ratings(spark, data_dir))
-    publish(fit.convergence(), f"{output_folder(spark, output_dir)}/convergence")
+    """Fit movie and user effects jointly, and store them with a report on the convergence."""
+    folder = output_folder(spark, output_dir)
+    try:
+        fit = fit_jointly(read_ratings(spark, data_dir))
+    except NotConverged as failure:
+        publish(failure.fit.convergence(), f"{folder}/{CONVERGENCE_TABLE}")
+        raise
+    publish(fit.convergence(), f"{folder}/{CONVERGENCE_TABLE}")
     columns = ("term", "term_id", "n", "effect")
     effects = union_all(
         table.rows.select(F.lit(term), TERM_KEYS[term], f"n_{term}", f"b_{term}").toDF(*columns)
         for term, table in fit.model.tables.items()
     )
-    return effects.withColumn("adjusted_mean", double(fit.model.mean) + F.col("effect"))
+    effects = effects.withColumn("adjusted_mean", double(fit.model.mean) + F.col("effect"))
+    return publish(effects, f"{folder}/{JOINT_EFFECTS_TABLE}")
 
 
 @scratch_scope()

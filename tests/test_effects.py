@@ -1,6 +1,8 @@
 """The additive model: fitting, tuning, judging, storing and recommending."""
 
 import math
+import os
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,7 +15,7 @@ from halfstar.models.bootstrap import rmse_intervals
 from halfstar.models.effects import EffectsModel
 from halfstar.models.evaluation import error_by_model_size
 from halfstar.models.fitting import fit_effects, fit_grid
-from halfstar.models.joint import fit_jointly
+from halfstar.models.joint import NotConverged, fit_jointly
 from halfstar.models.recommend import recommend
 from halfstar.models.trials import TRIALS_PER_SCAN
 from halfstar.models.tuning import lowest_error, refine_penalty
@@ -136,9 +138,15 @@ def test_the_joint_fit_solves_the_ridge_problem(spark, request, folder, output_d
         assert row.adjusted_mean == pytest.approx(mean + row.effect)
 
 
-def test_a_joint_fit_that_is_cut_short_says_so(spark, sample_dir):
-    fit = fit_jointly(read_ratings(spark, sample_dir), max_iterations=1)
-    assert (fit.iterations, fit.converged) == (1, False)
+def test_a_joint_fit_that_is_cut_short_reports_that_and_fails(
+    spark, sample_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr(effects, "fit_jointly", partial(fit_jointly, max_iterations=1))
+    with pytest.raises(NotConverged):
+        effects.joint_movie_user_effects(spark, sample_dir, output_dir)
+    report = read_published(spark, f"{output_dir}/{effects.CONVERGENCE_TABLE}").first()
+    assert (report.iterations, report.converged) == (1, False)
+    assert os.listdir(output_dir) == [effects.CONVERGENCE_TABLE]
 
 
 def test_bootstrap_intervals_agree_with_normal_theory(spark, odd_dir):
