@@ -23,6 +23,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"can't rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file. It is an error if the file exists."""
     file_system, location = hadoop_path(spark, path)

@@ -1,14 +1,14 @@
 """Job outputs that are replaced all at once or not at all.
 
 Each write goes to a new numbered folder under the output's path and counts only once its marker
-file exists. Nothing is overwritten or removed, so a stopped job leaves the earlier output in use
-and a job may read the very table that it replaces.
+file exists. Nothing is overwritten, so a stopped job leaves the earlier output in use and a job may
+read the very table that it replaces. A version can also add its rows to the version before it.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -19,9 +19,12 @@ from halfstar.session import run_together
 from halfstar.storage import files
 
 COMPLETE = "_COMPLETE"
+ADDS = "_ADDS"
 SCHEMA = "_schema.json"
 VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
+_written_in_this_run: set[str] = set()
+
 
 def _versions(spark: SparkSession, path: str) -> list[re.Match]:
     return [found for found in map(VERSION_NAME.fullmatch, files.list_names(spark, path)) if found]
@@ -34,12 +37,31 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     folder = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     yield folder
     files.write_text(spark, f"{folder}/{COMPLETE}")
+    _written_in_this_run.add(folder)
+
+
+def _complete_versions(spark: SparkSession, path: str) -> Iterator[str]:
+    folders = (f"{path}/{version[0]}" for version in reversed(_versions(spark, path)))
+    return (folder for folder in folders if files.exists(spark, f"{folder}/{COMPLETE}"))
+
+
+def _take_layers(spark: SparkSession, newest_first: Iterator[str]) -> list[str]:
+    layers = []
+    for folder in newest_first:
+        layers.append(folder)
+        if not files.exists(spark, f"{folder}/{ADDS}"):
+            break
+    return layers
+
+
+def current_layers(spark: SparkSession, path: str) -> list[str]:
+    """The folder of the newest complete version, then those of the versions that it adds to."""
+    return _take_layers(spark, _complete_versions(spark, path))
 
 
 def find_current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version, if there is one."""
-    folders = (f"{path}/{version[0]}" for version in reversed(_versions(spark, path)))
-    return next((folder for folder in folders if files.exists(spark, f"{folder}/{COMPLETE}")), None)
+    return next(_complete_versions(spark, path), None)
 
 
 def current_version(spark: SparkSession, path: str) -> str:
@@ -50,15 +72,38 @@ def current_version(spark: SparkSession, path: str) -> str:
     return folder
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the current content of the table at ``path`` and return them as stored."""
+def publish(
+    rows: DataFrame, path: str, marks: Sequence[str] = (), keep: int | None = None
+) -> DataFrame:
+    """Make ``rows`` the current content of the table at ``path`` and return them as stored.
+
+    ``marks`` are empty files to go with the version. With ``ADDS`` among them, the rows are added
+    to the content instead. With ``keep``, all but the last ``keep`` contents are removed, as far as
+    this run wrote them; what an earlier run wrote is never touched.
+    """
     spark = rows.sparkSession
+    if keep is not None and keep < 1:
+        raise ValueError("the current version must be kept")
     with new_version(spark, path) as folder:
         rows.write.parquet(folder)
         files.write_text(spark, f"{folder}/{SCHEMA}", rows.schema.json())
+        for mark in marks:
+            files.write_text(spark, f"{folder}/{mark}")
+    if keep is not None:
+        _expire(spark, path, keep)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _expire(spark: SparkSession, path: str, keep: int) -> None:
+    versions = _complete_versions(spark, path)
+    for _ in range(keep):
+        _take_layers(spark, versions)
+    for folder in _written_in_this_run.intersection(list(versions)):
+        file_system, location = files.hadoop_path(spark, folder)
+        file_system.delete(location, True)
+        _written_in_this_run.remove(folder)
+
+
 def publish_partitions(parts: Mapping[str, DataFrame], column: str, path: str) -> DataFrame:
     """Publish one table with a partition per part, whose name it has in ``column``.
 
@@ -78,9 +123,11 @@ def publish_partitions(parts: Mapping[str, DataFrame], column: str, path: str) -
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table written by ``publish``."""
-    folder = current_version(spark, path)
-    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{SCHEMA}")))
-    return spark.read.schema(schema).parquet(folder)
+    layers = current_layers(spark, path)
+    if not layers:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{layers[0]}/{SCHEMA}")))
+    return spark.read.schema(schema).parquet(*layers)
 
 
 def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import run_together
-from halfstar.storage.published import publish, publish_partitions, read_published
+from halfstar.storage.published import ADDS, COMPLETE, publish, publish_partitions, read_published
 from halfstar.storage.scratch import discard, materialize, scratch_scope, shared_folder
 from halfstar.storage.sized import measure
 
@@ -19,6 +19,16 @@ def folder_of(rows: DataFrame) -> Path:
     return Path(urlparse(rows.inputFiles()[0]).path).parent
 
 
+def test_only_superseded_versions_of_this_run_expire(spark, output_dir):
+    (earlier_run := Path(output_dir, "v00000001-0123abcd")).mkdir(parents=True)
+    (earlier_run / COMPLETE).touch()
+    for marks in ([], [ADDS], [], [ADDS]):
+        publish(spark.range(2), output_dir, marks)
+    assert read_published(spark, output_dir).count() == 4
+    publish(spark.range(1), output_dir, keep=2)
+    assert sorted(int(folder.name[1:9]) for folder in Path(output_dir).iterdir()) == [1, 4, 5, 6]
+
+
 def test_a_failed_write_leaves_the_earlier_table_in_use(spark, output_dir):
     publish(spark.range(3), output_dir)
     failing = spark.range(100).where(F.assert_true(F.col("id") < 90, "stopped").isNull())
