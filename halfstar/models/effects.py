@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double, snap_to_zero
 from halfstar.models.store import read_parts, write_parts
-from halfstar.operators.lookup import attach
+from halfstar.operators.lookup import attach, narrowed_to
 from halfstar.operators.novelty import novelty
 from halfstar.session import small_table, union_all
 from halfstar.storage.published import current_version, find_current_version, new_version
@@ -50,25 +50,30 @@ class EffectsModel:
         columns = ["movie_id", "n_movie", "b_movie", *(f"b_{term}" for term in terms), *keep]
         return movies.derive(attach(movies.rows, categories, null_is_key=True).select(columns))
 
-    def look_up(
-        self, pairs: DataFrame, like: DataFrame | None = None, keep: Sequence[str] = ()
-    ) -> DataFrame:
+    def look_up(self, pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Add the effects to rows with ``user_id`` and ``movie_id``; an unseen id gets nulls."""
         tables = {}
         if "user" in self.tables:
             tables["user_id"] = self.tables["user"]
         if "movie" in self.tables:
             tables["movie_id"] = self.movie_terms(keep)
-        return attach(pairs, tables, like=like)
+        return attach(pairs, tables)
 
     def prediction(self, n_effects: int | None = None) -> Column:
         """The mean plus the first ``n_effects`` effects, or all, on rows from ``look_up``."""
         terms = list(self.tables)[:n_effects]
         return sum((F.col(f"b_{term}") for term in terms), double(self.mean))
 
-    def predict(self, pairs: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``pred``, which is null unless both the user and the movie were trained on."""
-        return self.look_up(pairs, like).select(*pairs.columns, self.prediction().alias("pred"))
+        return self.look_up(pairs).select(*pairs.columns, self.prediction().alias("pred"))
+
+    def narrowed_to(self, pairs: DataFrame) -> "EffectsModel":
+        """The model without most users and movies that a batch of pairs doesn't mention."""
+        keyed = {TERM_KEYS[t]: table for t, table in self.tables.items() if t not in CATEGORY_TERMS}
+        narrow = narrowed_to(pairs, keyed)
+        tables = {term: narrow.get(TERM_KEYS[term], table) for term, table in self.tables.items()}
+        return replace(self, tables=tables)
 
     def predict_with_fallback(self, pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
         """Add a four-term ``pred`` to every row, taking unknown effects as zero, and its ``basis``.

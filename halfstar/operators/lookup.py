@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.skew import SALT, cluster_by, find_hot_keys
+from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 
 DEFAULT_BROADCAST_BYTES = 32 << 20
+KEY_SLOTS = 1 << 23
 UNIT_SHIFTS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
@@ -52,6 +54,21 @@ def attach(
     return facts
 
 
+def narrowed_to(facts: DataFrame, tables: Mapping[str, Sized]) -> dict[str, Sized]:
+    """Cut the tables that are too large to broadcast down to about the keys that ``facts`` has.
+
+    Keys are hashed to a fixed number of slots, and only the occupied slots are broadcast. So for a
+    small batch of facts, a large table is scanned but not shuffled.
+    """
+
+    def narrowed(key: str, table: Sized) -> Sized:
+        slot = F.pmod(F.xxhash64(key), KEY_SLOTS)
+        occupied = F.broadcast(facts.select(slot.alias("_slot")).distinct())
+        return materialize(table.rows.join(occupied, slot == F.col("_slot"), "left_semi"))
+
+    return {key: t if can_broadcast(t) else narrowed(key, t) for key, t in tables.items()}
+
+
 def attach_clustered(
     facts: DataFrame, tables: Mapping[str, Sized], key: str, n_rows: int, like: DataFrame
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Tell which rows mention a user or movie that a body of ratings has never seen."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,22 @@ def novelty(user_known: Column, movie_known: Column) -> Column:
     )
 
 
-def with_novelty(rows: DataFrame, history: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add each row's ``novelty`` against ``history``. A stream needs ``like``, as in ``attach``."""
+def known_ids(history: DataFrame) -> dict[str, Sized]:
+    """The users and the movies of ``history``, as tables for ``label_novelty``."""
 
-    def known(key: str, flag: str) -> Sized:
-        return materialize(history.select(key).distinct()).select(key, F.lit(True).alias(flag))
+    def known(key: str, flag: str) -> tuple[str, Sized]:
+        return key, materialize(history.select(key, F.lit(True).alias(flag)).distinct())
 
-    users, movies = run_together(
-        rows.sparkSession,
-        lambda: known("user_id", "user_known"),
-        lambda: known("movie_id", "movie_known"),
-    )
+    both = partial(known, "user_id", "user_known"), partial(known, "movie_id", "movie_known")
+    return dict(run_together(history.sparkSession, *both))
+
+
+def label_novelty(rows: DataFrame, known: dict[str, Sized]) -> DataFrame:
+    """Add each row's ``novelty`` against the tables of ``known_ids``."""
     label = novelty(F.col("user_known").isNotNull(), F.col("movie_known").isNotNull())
-    flagged = attach(rows, {"user_id": users, "movie_id": movies}, like=like)
-    return flagged.select(*rows.columns, label.alias("novelty"))
+    return attach(rows, known).select(*rows.columns, label.alias("novelty"))
+
+
+def with_novelty(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add each row's ``novelty`` against ``history``."""
+    return label_novelty(rows, known_ids(history))

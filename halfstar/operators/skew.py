@@ -45,7 +45,7 @@ class HotKeys:
         """Add ``SALT``: zero for ordinary rows, and any of its key's salts for a hot one."""
         exact, is_hot = _exact_columns(rows), F.col("_salts").isNotNull()
         marked, scatter = self._with_salt_counts(rows), F.when(is_hot, F.xxhash64(*exact))
-        if self.has_copies and not rows.isStreaming:
+        if self.has_copies:
             # Only their position tells copies apart, and it is repeatable only in sorted order.
             rest = [F.when(is_hot, F.col(name)) for name in rows.columns if name not in exact]
             marked = marked.sortWithinPartitions(scatter, *rest)

@@ -13,7 +13,7 @@ from halfstar.sources.tables import (
 )
 from halfstar.storage.scratch import output_folder, scratch_scope
 from halfstar.streaming import activity, ingest, monitoring
-from halfstar.streaming.sources import Source, table_source
+from halfstar.streaming.sources import table_source
 
 
 @scratch_scope()
@@ -24,8 +24,7 @@ def stream_ingest_ratings(
     lines, folder = table_source(spark, data_dir, "rating_lines"), output_folder(spark, output_dir)
     entries = parse_movies(read_table(spark, data_dir, "movie_lines")).accepted.drop("file_name")
     catalogue = first_per_movie(entries, "line_id").drop("line_id")
-    for query in ingest.ingest_landed_ratings(lines, catalogue, folder):
-        query.awaitTermination()
+    ingest.ingest_landed_ratings(lines, catalogue, folder).awaitTermination()
     return ingest.LANDED_RATINGS.read(spark, folder)
 
 
@@ -75,7 +74,7 @@ def stream_daily_rmse(
     feed, folder = _feed(spark, data_dir), output_folder(spark, output_dir)
     model = fit_effects(read_ratings(spark, data_dir))
     monitoring.track_daily_error(feed, model, folder).awaitTermination()
-    return monitoring.DAILY_ERRORS.read(spark, folder)
+    return monitoring.read_daily_errors(spark, folder)
 
 
 @scratch_scope()
@@ -88,5 +87,5 @@ def stream_new_users_and_movies(
     return monitoring.NEW_IDS.read(spark, folder)
 
 
-def _feed(spark: SparkSession, data_dir: str) -> Source:
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_source(spark, data_dir, "rating_feed")

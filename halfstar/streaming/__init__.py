@@ -1,6 +1,8 @@
 """Structured Streaming jobs.
 
-Each starts its queries and returns them. A job keeps its checkpoints under its output folder, so
+Each starts its query and returns it. A job keeps its checkpoints under its output folder, so
 starting it again with the same folder resumes it without losing or doubling anything. By default it
 stops when it has caught up; with ``every``, such as "1 minute", it keeps running.
+
+Lookups are made batch by batch, so they follow each batch's own keys and its own hot ones.
 """

@@ -8,47 +8,50 @@ from halfstar.functions.numbers import snap_to_zero
 from halfstar.models.fitting import MovieTotals, sums_per_movie
 from halfstar.operators.enrich import rated, with_rating_date
 from halfstar.operators.explore import count_by
-from halfstar.operators.lookup import attach
+from halfstar.operators.lookup import attach, narrowed_to
 from halfstar.settings import PENALTY
 from halfstar.sources.schemas import RATINGS
 from halfstar.storage.published import find_current_version, publish, read_published
 from halfstar.storage.sized import measure
-from halfstar.streaming.sinks import KeyedTable
-from halfstar.streaming.sources import Source, first_deliveries
+from halfstar.streaming.sinks import KeyedTable, start_stream
+from halfstar.streaming.sources import first_deliveries
 
-TITLE_DAY_COUNTS = KeyedTable("title_day_counts", ("rating_date", "title"))
+TITLE_DAY_COUNTS = KeyedTable("title_day_counts", ("rating_date", "title"), {"n": F.sum})
 CURRENT_RATINGS = KeyedTable("current_ratings", ("user_id", "movie_id"))
 FEED_MOVIE_SUMS = KeyedTable("movie_sums/feed", ("movie_id",))
 STORED_MOVIE_SUMS = "movie_sums/stored"
 
 
 def count_title_days(
-    feed: Source, catalogue: DataFrame, output_dir: str, every: str | None = None
+    feed: DataFrame, catalogue: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the number of events per rating day and title in ``TITLE_DAY_COUNTS``."""
-    events = with_rating_date(first_deliveries(feed.rows, "movie_id", "rated_secs"))
-    titles = measure(catalogue.select("movie_id", "title"))
-    counts = count_by(attach(events, {"movie_id": titles}, like=feed.like), *TITLE_DAY_COUNTS.keys)
-    return TITLE_DAY_COUNTS.start(counts, output_dir, every)
+    events = with_rating_date(first_deliveries(feed, "movie_id", "rated_secs"))
+    titles = {"movie_id": measure(catalogue.select("movie_id", "title"))}
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return count_by(attach(batch, narrowed_to(batch, titles)), *TITLE_DAY_COUNTS.keys)
+
+    return start_stream(events, [(TITLE_DAY_COUNTS, counts)], output_dir, every)
 
 
 def track_current_ratings(
-    feed: Source, output_dir: str, every: str | None = None
+    feed: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each pair's latest usable rating, by time and then event id, in ``CURRENT_RATINGS``."""
     latest = F.max(F.struct("rated_secs", "event_id", "rating")).alias("latest")
     values = ["latest.event_id", "latest.rating", "latest.rated_secs", "n_events"]
     pairs = (
-        first_deliveries(rated(feed.rows), *RATINGS.names)
+        first_deliveries(rated(feed), *RATINGS.names)
         .groupBy(*CURRENT_RATINGS.keys)
         .agg(latest, F.count("*").alias("n_events"))
         .select(*CURRENT_RATINGS.keys, *values)
     )
-    return CURRENT_RATINGS.start(pairs, output_dir, every)
+    return start_stream(pairs, [(CURRENT_RATINGS, lambda changed: changed)], output_dir, every)
 
 
 def track_movie_effects(
-    feed: Source, ratings: DataFrame, output_dir: str, every: str | None = None
+    feed: DataFrame, ratings: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the sums from which ``read_movie_effects`` gives the effects after any batch.
 
@@ -58,8 +61,8 @@ def track_movie_effects(
     stored_path = f"{output_dir}/{STORED_MOVIE_SUMS}"
     if find_current_version(ratings.sparkSession, stored_path) is None:
         publish(sums_per_movie(ratings), stored_path)
-    sums = sums_per_movie(first_deliveries(rated(feed.rows), "movie_id", "rating"))
-    return FEED_MOVIE_SUMS.start(sums, output_dir, every)
+    sums = sums_per_movie(first_deliveries(rated(feed), "movie_id", "rating"))
+    return start_stream(sums, [(FEED_MOVIE_SUMS, lambda changed: changed)], output_dir, every)
 
 
 def read_movie_effects(spark: SparkSession, output_dir: str, penalty: float = PENALTY) -> DataFrame:

@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.operators.lookup import attach
+from halfstar.operators.lookup import attach, narrowed_to
 from halfstar.sources.delimited import parse_ratings
 from halfstar.storage.scratch import materialize
-from halfstar.streaming.sinks import AppendTable
-from halfstar.streaming.sources import Source
+from halfstar.streaming.sinks import AppendTable, start_stream
 
 LANDED_RATINGS = AppendTable("landed_ratings")
 BAD_LANDED_LINES = AppendTable("quarantine/landed_lines")
 
 
 def ingest_landed_ratings(
-    lines: Source, catalogue: DataFrame, output_dir: str, every: str | None = None
-) -> list[StreamingQuery]:
+    lines: DataFrame, catalogue: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append well-formed lines with their movie's details to one table, and the rest to another."""
-    parsed = parse_ratings(lines.rows)
-    ratings = attach(
-        parsed.accepted.drop("file_name"),
-        {"movie_id": materialize(catalogue)},
-        like=parse_ratings(lines.like).accepted,
-    )
-    return [
-        LANDED_RATINGS.start(ratings, output_dir, every),
-        BAD_LANDED_LINES.start(parsed.rejected, output_dir, every),
-    ]
+    movies = {"movie_id": materialize(catalogue)}
+
+    def accepted(batch: DataFrame) -> DataFrame:
+        ratings = materialize(parse_ratings(batch).accepted.drop("file_name")).rows
+        return attach(ratings, narrowed_to(ratings, movies))
+
+    def rejected(batch: DataFrame) -> DataFrame:
+        return parse_ratings(batch).rejected
+
+    outputs = (LANDED_RATINGS, accepted), (BAD_LANDED_LINES, rejected)
+    return start_stream(lines, outputs, output_dir, every)

@@ -1,73 +1,82 @@
 """Watch a fixed model on the rating feed, to tell when it is due for a refit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.functions.aggregates import rmse_of_scored
 from halfstar.functions.dates import utc_date
 from halfstar.models.effects import EffectsModel
 from halfstar.operators.enrich import rated
-from halfstar.operators.novelty import KNOWN, with_novelty
+from halfstar.operators.lookup import narrowed_to
+from halfstar.operators.novelty import KNOWN, known_ids, label_novelty
 from halfstar.settings import TARGET_RMSE
-from halfstar.streaming.sinks import AppendTable, KeyedTable
-from halfstar.streaming.sources import Source, first_deliveries, thin_copies
+from halfstar.streaming.sinks import AppendTable, KeyedTable, start_stream
+from halfstar.streaming.sources import first_deliveries
 
 SCORED_EVENTS = AppendTable("scored_events")
-DAILY_ERRORS = KeyedTable("daily_errors", ("arrival_date",))
-NEW_IDS = KeyedTable("new_ids", ("kind", "new_id"))
+DAILY_ERROR_SUMS = KeyedTable(
+    "daily_error_sums", ("arrival_date",), dict.fromkeys(["n", "n_unscored", "squares"], F.sum)
+)
+NEW_IDS = KeyedTable("new_ids", ("kind", "new_id"), {"n_events": F.sum, "first_event_id": F.min})
 
 
 def score_events(
-    feed: Source, model: EffectsModel, output_dir: str, every: str | None = None
+    feed: DataFrame, model: EffectsModel, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each event once to ``SCORED_EVENTS``, with the prediction beside the rating."""
-    events = first_deliveries(feed.rows, "user_id", "movie_id", "rating")
-    return SCORED_EVENTS.start(model.predict(events, like=feed.like), output_dir, every)
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return model.narrowed_to(batch).predict(batch)
+
+    events = first_deliveries(feed, "user_id", "movie_id", "rating")
+    return start_stream(events, [(SCORED_EVENTS, scored)], output_dir, every)
 
 
 def track_daily_error(
-    feed: Source,
-    model: EffectsModel,
-    output_dir: str,
-    every: str | None = None,
-    target_rmse: float = TARGET_RMSE,
+    feed: DataFrame, model: EffectsModel, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the error and the coverage of each UTC day of arrival in ``DAILY_ERRORS``."""
-    dated = rated(feed.rows).withColumn("arrival_date", utc_date(F.unix_seconds("arrived_at")))
-    events = first_deliveries(dated, "user_id", "movie_id", "rating", "arrival_date")
+    """Keep the sums from which ``read_daily_errors`` gives each day's figures after any batch."""
     error = F.col("rating") - F.col("pred")
-    days = (
-        model.predict(events, like=feed.like)
-        .groupBy(*DAILY_ERRORS.keys)
-        .agg(
+
+    def sums(batch: DataFrame) -> DataFrame:
+        scored = model.narrowed_to(batch).predict(batch)
+        return scored.groupBy(*DAILY_ERROR_SUMS.keys).agg(
             F.count("*").alias("n"),
             F.count_if(error.isNull()).alias("n_unscored"),
-            rmse_of_scored(error).alias("rmse_scored"),
+            F.sum(error * error).alias("squares"),
         )
-        .withColumn("meets_target", F.col("rmse_scored") < target_rmse)
-    )
-    return DAILY_ERRORS.start(days, output_dir, every)
+
+    dated = rated(feed).withColumn("arrival_date", utc_date(F.unix_seconds("arrived_at")))
+    events = first_deliveries(dated, "user_id", "movie_id", "rating", "arrival_date")
+    return start_stream(events, [(DAILY_ERROR_SUMS, sums)], output_dir, every)
+
+
+def read_daily_errors(
+    spark: SparkSession, output_dir: str, target_rmse: float = TARGET_RMSE
+) -> DataFrame:
+    """The coverage and the error of each UTC day of arrival, and whether that meets the target."""
+    sums = DAILY_ERROR_SUMS.read(spark, output_dir)
+    days = sums.withColumn("rmse_scored", F.expr("sqrt(try_divide(squares, n - n_unscored))"))
+    return days.withColumn("meets_target", F.col("rmse_scored") < target_rmse).drop("squares")
 
 
 def track_new_ids(
-    feed: Source, ratings: DataFrame, output_dir: str, every: str | None = None
+    feed: DataFrame, ratings: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the users and movies that have events but no usable stored rating in ``NEW_IDS``.
-
-    Events of known users and movies are dropped before they can take up any state.
-    """
-    events = thin_copies(feed.rows.select("event_id", "user_id", "movie_id"))
-    novelty = F.col("novelty")
-    counts = (
-        with_novelty(events, rated(ratings), feed.like)
-        .where(novelty != KNOWN)
-        .dropDuplicates(["event_id"])
-        .withColumn("user", F.when(novelty != "new_movie", F.col("user_id")))
-        .withColumn("movie", F.when(novelty != "new_user", F.col("movie_id")))
-        .unpivot("event_id", ["user", "movie"], *NEW_IDS.keys)
-        .dropna()
-        .groupBy(*NEW_IDS.keys)
-        .agg(F.count("*").alias("n_events"), F.min("event_id").alias("first_event_id"))
-    )
-    return NEW_IDS.start(counts, output_dir, every)
+    """Keep the users and movies that have events but no usable stored rating in ``NEW_IDS``."""
+    known, novelty = known_ids(rated(ratings)), F.col("novelty")
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return (
+            label_novelty(batch, narrowed_to(batch, known))
+            .where(novelty != KNOWN)
+            .withColumn("user", F.when(novelty != "new_movie", F.col("user_id")))
+            .withColumn("movie", F.when(novelty != "new_user", F.col("movie_id")))
+            .unpivot("event_id", ["user", "movie"], *NEW_IDS.keys)
+            .dropna()
+            .groupBy(*NEW_IDS.keys)
+            .agg(F.count("*").alias("n_events"), F.min("event_id").alias("first_event_id"))
+        )
+
+    events = first_deliveries(feed, "user_id", "movie_id")
+    return start_stream(events, [(NEW_IDS, counts)], output_dir, every)

@@ -1,15 +1,19 @@
-"""Tables that streams write to, with exactly-once results."""
+"""Tables that streams write to. A batch becomes visible all at once, and counts exactly once."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from threading import Lock
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.session import cores, is_local
-from halfstar.storage.published import find_current_version, publish, read_published
+from halfstar.session import setting
+from halfstar.storage import files
+from halfstar.storage.published import ADDS, find_current_version, publish, read_published
+from halfstar.storage.scratch import materialize, scratch_scope
 
 # State grows with the events, so it is kept off the heap and only its changes are checkpointed.
 STATE_DEFAULTS = {
@@ -19,81 +23,94 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 BATCHES_PER_COMPACTION = 100
+# The content before the last compaction stays for readers that are still at work on it.
+COMPACTIONS_KEPT = 2
 
 _starting = Lock()
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A Parquet table that only grows. Spark's file sink commits each batch exactly once."""
+    """A Parquet table that only grows, by one folder for each batch."""
 
     name: str
 
-    def start(self, rows: DataFrame, output_dir: str, every: str | None) -> StreamingQuery:
-        """Start appending a stream."""
-        writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{self.name}")
-        return _start(rows.sparkSession, writer, output_dir, self.name, every)
+    def write(self, rows: DataFrame, batch_id: int, output_dir: str) -> None:
+        """Add a batch unless it is there already. Readers ignore it until it has its final name."""
+        spark, path = rows.sparkSession, f"{output_dir}/{self.name}"
+        hidden, final = f"{path}/_{uuid4().hex}", f"{path}/batch_id={batch_id}"
+        if not files.exists(spark, final):
+            rows.write.parquet(hidden)
+            files.rename(spark, hidden, final)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """All committed rows."""
-        return spark.read.parquet(f"{output_dir}/{self.name}")
+        return spark.read.parquet(f"{output_dir}/{self.name}").drop("batch_id")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key.
 
-    A batch appends only the rows that it changed, and a key's newest row is its current one. A
-    batch that is repeated after a stop appends the same rows again, which changes nothing. Now and
-    then the superseded rows are left behind by publishing the current ones as a new version.
+    A batch publishes only the keys that it touches, on top of the earlier batches. A column in
+    ``totals`` is combined over the batches by its aggregate, and of any other the newest value
+    counts. Now and then the batches are combined for good.
     """
 
     name: str
     keys: Sequence[str]
+    totals: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     batches_per_compaction: int = BATCHES_PER_COMPACTION
 
-    def start(self, rows: DataFrame, output_dir: str, every: str | None) -> StreamingQuery:
-        """Start upserting a streaming aggregate."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self.upsert(changed, batch_id, output_dir)
-        )
-        return _start(rows.sparkSession, writer, output_dir, self.name, every)
-
-    def upsert(self, changed: DataFrame, batch_id: int, output_dir: str) -> None:
-        """Make ``changed`` the current rows of their keys."""
-        spark, path = changed.sparkSession, f"{output_dir}/{self.name}"
-        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+    def write(self, rows: DataFrame, batch_id: int, output_dir: str) -> None:
+        """Add a batch unless it is there already."""
+        spark, path, mark = rows.sparkSession, f"{output_dir}/{self.name}", f"_batch-{batch_id}"
         folder = find_current_version(spark, path)
-        if folder is None:
-            publish(changed.select("*", stamp), path)
+        if folder is not None and files.exists(spark, f"{folder}/{mark}"):
             return
-        changed.select("*", stamp).write.parquet(folder, mode="append")
-        if batch_id % self.batches_per_compaction == 0:
-            publish(self.read(spark, output_dir).select("*", stamp), path)
+        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+        if folder is None or batch_id % self.batches_per_compaction:
+            publish(rows.select("*", stamp), path, marks=[mark, ADDS])
+        else:
+            log = read_published(spark, path).unionByName(rows.select("*", stamp))
+            publish(self._combine(log).select("*", stamp), path, [mark], keep=COMPACTIONS_KEPT)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The current row of every key."""
-        log = read_published(spark, f"{output_dir}/{self.name}")
+        return self._combine(read_published(spark, f"{output_dir}/{self.name}"))
+
+    def _combine(self, log: DataFrame) -> DataFrame:
+        def newest(name: str) -> Column:
+            return F.max_by(name, "batch_id")
+
         values = [name for name in log.columns if name not in (*self.keys, "batch_id")]
-        return log.groupBy(*self.keys).agg(*(F.max_by(v, "batch_id").alias(v) for v in values))
+        combined = (self.totals.get(name, newest)(name).alias(name) for name in values)
+        return log.groupBy(*self.keys).agg(*combined)
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None
+def start_stream(
+    rows: DataFrame,
+    outputs: Sequence[tuple[AppendTable | KeyedTable, Callable[[DataFrame], DataFrame]]],
+    output_dir: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """A query copies the session's settings as it starts, so the defaults are set only for that."""
-    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
+    """For each batch of new or changed ``rows``, write to each table what its function returns.
+
+    The batch is stored first, so the functions may read it often and use any batch operator.
+    """
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            stored = materialize(changes).rows
+            for table, derive in outputs:
+                table.write(derive(stored), batch_id, output_dir)
+
+    checkpoint = f"{output_dir}/checkpoints/{outputs[0][0].name}"
+    writer = rows.writeStream.outputMode("update").foreachBatch(write)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    defaults = dict(STATE_DEFAULTS)
-    if is_local(spark):
-        # Each partition has a state store of its own, and Spark never merges them.
-        defaults["spark.sql.shuffle.partitions"] = str(cores(spark))
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    # A query copies the session's settings as it starts, so the defaults are set only for that.
+    with _starting, ExitStack() as settings:
+        for key, value in STATE_DEFAULTS.items():
+            if rows.sparkSession.conf.get(key, None) is None:
+                settings.enter_context(setting(rows.sparkSession, key, value))
+        return writer.option("checkpointLocation", checkpoint).start()

@@ -1,7 +1,6 @@
 """Streams of arriving files."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,29 +10,19 @@ from pyspark.sql.streaming import DataStreamReader
 from halfstar.session import cores
 from halfstar.sources.delimited import scan_lines
 from halfstar.sources.schemas import TABLES
-from halfstar.sources.tables import read_table
 
 BATCH_BYTES_PER_CORE = 128 << 20
 
 
-@dataclass(frozen=True)
-class Source:
-    """A stream, and a static table ``like`` it on which its joins can look for hot keys."""
-
-    rows: DataFrame
-    like: DataFrame
-
-
-def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
+def table_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet files of an input table as they arrive."""
     # A file stream takes a plain path for a folder; as a pattern it may also be a single file.
-    rows = _reader(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return Source(rows, read_table(spark, data_dir, name))
+    return _reader(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def text_source(spark: SparkSession, folder: str) -> Source:
+def text_source(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that land in a folder."""
-    return Source(scan_lines(_reader(spark), folder), scan_lines(spark.read, folder))
+    return scan_lines(_reader(spark), folder)
 
 
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:

@@ -2,16 +2,19 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.queries import streams, streams_sql
 from halfstar.session import small_table
 from halfstar.sources.tables import read_catalogue
+from halfstar.storage import files
 from halfstar.storage.published import read_published
 from halfstar.streaming import ingest
-from halfstar.streaming.sinks import STATE_DEFAULTS, KeyedTable
+from halfstar.streaming.sinks import STATE_DEFAULTS, AppendTable, KeyedTable
 from halfstar.streaming.sources import text_source
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -29,6 +32,17 @@ def forget_last_commits(output_dir: str) -> None:
         commit.with_name(".0.crc").unlink(missing_ok=True)
 
 
+def deliver(query, landing: Path, *texts: str) -> None:
+    """Land each text as a file, let the query catch up after each, and stop it."""
+    try:
+        for number, text in enumerate(texts):
+            (draft := landing.parent / f"{number}.dat").write_text(text)
+            draft.rename(landing / draft.name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_order_batching_and_a_stop_change_nothing(spark, tmp_path, output_dir, name):
     later = {}
@@ -51,27 +65,50 @@ def test_order_batching_and_a_stop_change_nothing(spark, tmp_path, output_dir, n
 def test_text_files_are_ingested_as_they_land(spark, odd_dir, tmp_path, output_dir):
     (landing := tmp_path / "landing").mkdir()
     lines, catalogue = text_source(spark, str(landing)), read_catalogue(spark, odd_dir)
-    queries = ingest.ingest_landed_ratings(lines, catalogue, output_dir, every="100 milliseconds")
-    try:
-        for name, text in {"a.dat": "1::6::4::5\nbad\n", "b.dat": "1::777::NA::\n"}.items():
-            (tmp_path / name).write_text(text)
-            (tmp_path / name).rename(landing / name)
-            for query in queries:
-                query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
+    query = ingest.ingest_landed_ratings(lines, catalogue, output_dir, every="100 milliseconds")
+    deliver(query, landing, "1::6::4::5\nbad\n", "1::777::NA::\n")
     landed = ingest.LANDED_RATINGS.read(spark, output_dir).select("movie_id", "rating", "title")
     assert_same_rows(landed, [(6, 4.0, "Twin (1999)"), (777, None, None)])
     bad = ingest.BAD_LANDED_LINES.read(spark, output_dir).select("raw_line", "reason")
     assert_same_rows(bad, [("bad", "not 4 fields")])
 
 
-def test_compaction_drops_superseded_rows_and_keeps_the_current_ones(spark, output_dir):
-    table = KeyedTable("counts", ["key"], batches_per_compaction=2)
-    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 1)], [(None, None)]]
-    for batch_id in (0, 1, 2, 2):
-        changed = small_table(spark, batches[batch_id], "key string, n int")
-        table.upsert(changed, batch_id, output_dir)
-    assert_same_rows(table.read(spark, output_dir), [("a", 2), ("b", 1), (None, None)])
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_stream_begun_on_an_empty_folder_follows_the_keys_of_its_batch(
+    spark, tmp_path, output_dir, configure, monkeypatch
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(ingest, "attach", joining := Mock(wraps=ingest.attach))
+    (landing := tmp_path / "landing").mkdir()
+    catalogue = spark.range(100_000).selectExpr("id AS movie_id", "string(id) AS title")
+    lines = text_source(spark, str(landing))
+    query = ingest.ingest_landed_ratings(lines, catalogue, output_dir, every="100 milliseconds")
+    deliver(query, landing, "".join(f"{i}::{i % 100 * (i % 2)}::3::0\n" for i in range(40_000)))
+
+    landed = ingest.LANDED_RATINGS.read(spark, output_dir).where("title = string(movie_id)")
+    by_task = [row["count"] for row in landed.groupBy("_metadata.file_name").count().collect()]
+    assert sum(by_task) == 40_000 and max(by_task) < 12_000
+    assert joining.call_args.args[1]["movie_id"].n_rows < 60
+
+
+def test_compaction_keeps_the_current_rows_and_a_repeated_batch_counts_once(spark, output_dir):
+    table = KeyedTable("counts", ["key"], {"n": F.sum}, batches_per_compaction=2)
+    batches = [[("a", 1, 1), (None, 1, 1)], [("a", 2, 1), ("b", 1, 1)], [(None, None, 1)]]
+    for batch_id in (0, 1, 1, 2, 2):
+        changed = small_table(spark, batches[batch_id], "key string, last int, n long")
+        table.write(changed, batch_id, output_dir)
+    assert_same_rows(table.read(spark, output_dir), [("a", 2, 2), ("b", 1, 1), (None, None, 2)])
     assert read_published(spark, f"{output_dir}/counts").count() == 3
+
+
+@pytest.mark.parametrize("table", [KeyedTable("rows", ["id"]), AppendTable("rows")])
+def test_a_batch_is_invisible_until_it_is_whole(spark, output_dir, monkeypatch, table):
+    first, second = (spark.range(n, n + 9).withColumn("value", F.lit(n)) for n in (0, 10))
+    table.write(first, 0, output_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        for commit in ("write_text", "rename"):
+            patch.setattr(files, commit, Mock(side_effect=InterruptedError))
+        table.write(second, 1, output_dir)
+    assert table.read(spark, output_dir).count() == 9
+    table.write(second, 1, output_dir)
+    assert table.read(spark, output_dir).count() == 18
