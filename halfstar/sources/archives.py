@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.lookup import attach
-from halfstar.operators.ranking import running_total
-from halfstar.session import shuffle_partitions
+from halfstar.session import shuffle_partitions, small_table
 from halfstar.storage.scratch import materialize
+from halfstar.storage.sized import Sized
 
 CHUNK_CHARACTERS = 1 << 18
 BATCH_CHARACTERS = 1 << 23
@@ -74,14 +75,18 @@ class Unpacked:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.zip`` files of a folder as ``archive_id``, ``file_name`` and ``zip_bytes``.
 
-    ``archive_id`` counts from 1 in name order. Spark reads files of up to 2 GB each, and it skips
-    files of zero bytes.
+    ``archive_id`` counts from 1 in name order. Spark reads files of up to 2 GB each. Its scan skips
+    files of zero bytes, so those are added from its listing, with null content.
     """
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[zZ][iI][pP]").select(
-        F.col("path").alias("file_name"), F.col("content").alias("zip_bytes")
-    )
-    ids = running_total(files.select("file_name"), ["file_name"], F.lit(1), "archive_id")
-    return attach(files, {"file_name": materialize(ids)}).select(
+    scan = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[zZ][iI][pP]")
+    listing = [(uri, n, unquote(uri)) for n, uri in enumerate(sorted(scan.inputFiles()), 1)]
+    schema = "uri string, archive_id long, file_name string"
+    names = materialize(small_table(spark, listing, schema))
+    uri = F.input_file_name().alias("uri")
+    contents = scan.select(uri, F.col("content").alias("zip_bytes"))
+    contents = attach(contents, {"uri": names}, like=names.rows)
+    skipped = names.rows.join(scan.select(uri), "uri", "left_anti")
+    return contents.unionByName(skipped, allowMissingColumns=True).select(
         "archive_id", "file_name", "zip_bytes"
     )
 
@@ -94,10 +99,20 @@ def unpack(archives: DataFrame, members: Sequence[str]) -> Unpacked:
     chunks = archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(
         partial(_unpack_batches, members=tuple(members)), from_arrow_schema(CHUNKS)
     )
-    stored = materialize(chunks, largest_share=F.expr("(max(first_line_no) - 1) / sum(n_lines)"))
+    is_damage = F.col("member").isNull()
+    stored = materialize(
+        chunks,
+        largest_share=F.expr("(max(first_line_no) - 1) / sum(n_lines)"),
+        n_damaged=F.count_if(is_damage),
+    )
+    # Damage can show after some of an archive's text has been stored, which then doesn't count.
+    damaged = stored.rows.where(is_damage).select("archive_id", F.lit(True).alias("is_damaged"))
+    marked = attach(stored.rows, {"archive_id": Sized(damaged, stored.totals["n_damaged"])})
+    sound = marked.where(is_damage | F.col("is_damaged").isNull()).drop("is_damaged")
+
     tasks = shuffle_partitions(archives.sparkSession)
     is_skewed = (stored.totals["largest_share"] or 0) > 1 / tasks
-    return Unpacked(stored.rows.repartition(tasks) if is_skewed else stored.rows)
+    return Unpacked(sound.repartition(tasks) if is_skewed else sound)
 
 
 def _unpack_batches(
@@ -107,7 +122,7 @@ def _unpack_batches(
         pending, characters = [], 0
         for archive_id, file_name, content in zip(*batch.columns, strict=True):
             origin = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
-            for record in _read_archive(content.as_py(), members):
+            for record in read_archive(content.as_py(), members):
                 pending.append(origin | record)
                 characters += len(record.get("text", ""))
                 if characters >= BATCH_CHARACTERS:
@@ -117,29 +132,25 @@ def _unpack_batches(
             yield pa.RecordBatch.from_pylist(pending, CHUNKS)
 
 
-def _read_archive(content: bytes | None, members: Sequence[str]) -> Iterator[dict]:
+def read_archive(content: bytes | None, members: Sequence[str]) -> Iterator[dict]:
+    """Inflate every entry once: the wanted ones for their text, the others for their checksums."""
     try:
-        archive = _open_verified(content or b"")
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        for entry in archive.infolist():
+            if entry.filename in members and entry is archive.getinfo(entry.filename):
+                yield from _read_member(archive, entry.filename)
+                continue
+            with archive.open(entry) as stream:
+                while stream.read(CHUNK_CHARACTERS):
+                    pass
     except DAMAGE as error:
         yield {"reason": f"unreadable archive: {error}"}
         return
     for member in members:
-        if member in archive.namelist():
-            yield from _read_member(archive, member)
-        else:
+        if member not in archive.namelist():
             yield {"member": member, "reason": "missing member"}
 
 
-def _open_verified(content: bytes) -> zipfile.ZipFile:
-    """Check every checksum first, so that a damaged archive gives no lines at all."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    for entry in archive.infolist():
-        with archive.open(entry) as stream:
-            while stream.read(CHUNK_CHARACTERS):
-                pass
-    return archive
-
-
 def _read_member(archive: zipfile.ZipFile, member: str) -> Iterator[dict]:
     line_no = 1
     with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as stream:

@@ -2,11 +2,12 @@
 
 import gzip
 import zipfile
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.sources.archives import CHUNK_CHARACTERS, read_archives, unpack
+from halfstar.sources.archives import CHUNK_CHARACTERS, read_archive, read_archives, unpack
 from halfstar.sources.delimited import (
     parse_movies,
     parse_ratings,
@@ -119,8 +120,23 @@ def test_bad_archives_are_reported_and_give_no_lines(spark):
     assert reasons == {1: "missing member"} | dict.fromkeys([2, 3, 4, 5], "unreadable archive")
 
 
-def test_archives_in_a_folder_are_numbered_by_name(spark, tmp_path):
-    for name in ("b.zip", "a.ZIP", "notes.txt"):
-        (tmp_path / name).write_bytes(name.encode())
-    archives = read_archives(spark, str(tmp_path))
-    assert_same_rows(archives.select("archive_id", "zip_bytes"), [(1, b"a.ZIP"), (2, b"b.zip")])
+def test_late_damage_voids_the_lines_before_it_and_no_entry_is_opened_twice(spark, monkeypatch):
+    good = zipped(("a.dat", "line"), ("b.dat", "other"), method=zipfile.ZIP_STORED)
+    result = unpacked(spark, good.replace(b"other", b"wrong"))
+    assert result.lines("a.dat").isEmpty() and result.problems().count() == 1
+
+    opening = Mock(wraps=zipfile.ZipExtFile)
+    monkeypatch.setattr(zipfile, "ZipExtFile", opening)
+    assert [chunk["text"] for chunk in read_archive(good, ["a.dat"])] == ["line"]
+    assert opening.call_count == 2
+
+
+def test_archives_in_a_folder_are_numbered_by_name_and_empty_ones_count(spark, tmp_path):
+    contents = {"c %é.zip": b"third", "a.ZIP": b"first", "b.zip": b"", "notes.txt": b"notes"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    name = F.substring_index("file_name", "/", -1)
+    assert_same_rows(
+        read_archives(spark, str(tmp_path)).select("archive_id", name, "zip_bytes"),
+        [(1, "a.ZIP", b"first"), (2, "b.zip", None), (3, "c %é.zip", b"third")],
+    )
