@@ -1,35 +1,30 @@
 """Exact personal top lists from a factor model, without scoring every movie for every user.
 
-A movie can't score above its ceiling: its bias plus the product of the two vectors' lengths
-(Teflioudi et al. 2015). Users are banded by length, and all are first scored against a shortlist of
-the movies with the highest ceilings. A list is final if its last entry beats the ceiling of every
-movie left out. The remaining users meet just the movies whose ceiling reaches their last entry.
+A movie's *reach* is the length of its bias and vector together, and no user can score it above the
+product of that and their own length (Teflioudi et al. 2015). Movies travel to the users in bounded
+blocks of falling reach. Within a block, a user scores only the clusters that could change their
+list (see ``movie_tree``), and a user is finished once their list beats the reach of all the rest.
+Users are never joined with movies.
 """
 
+import logging
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
-from halfstar.functions.vectors import dot, norm
+from halfstar.functions.vectors import norm
 from halfstar.models.factorization import FactorModel
+from halfstar.models.movie_tree import SLACK, MovieTree
 from halfstar.models.recommend import LIST_LENGTH
-from halfstar.operators.lookup import attach
-from halfstar.operators.ranking import top_per_group
-from halfstar.session import shuffle_partitions
+from halfstar.operators.ranking import running_total
+from halfstar.session import union_all
 from halfstar.storage.scratch import materialize
-from halfstar.storage.sized import Sized
 
-BANDS = 8
-SHORTLIST_PER_BAND = 384
-CEILING_LEVELS = 128
-USERS_PER_PRODUCT = 2048
-SLACK = 1e-9
+MOVIES_PER_BLOCK = 65_536
+
+log = logging.getLogger(__name__)
 
 
 def recommend_by_factors(
@@ -37,114 +32,55 @@ def recommend_by_factors(
     history: DataFrame,
     catalogue: DataFrame,
     k: int = LIST_LENGTH,
-    shortlist_per_band: int = SHORTLIST_PER_BAND,
+    movies_per_block: int = MOVIES_PER_BLOCK,
 ) -> DataFrame:
     """Each trained user's ``k`` best listed, trained movies that aren't in their ``history``.
 
-    ``shortlist_per_band`` affects only the speed, never the lists.
+    ``movies_per_block`` bounds what is broadcast at once. It never affects the lists.
     """
-    length = norm("user_vector", model.rank)
-    band_width = (model.tables["user"].rows.agg(F.max(length)).first()[0] or 1.0) / BANDS
-    band = F.least(F.floor(length / band_width), F.lit(BANDS - 1)).cast("int")
-    users = model.tables["user"].rows.withColumn("band", band)
-    reach = (F.col("band") + 1) * band_width * norm("movie_vector", model.rank)
-    movies = (
-        model.tables["movie"]
-        .rows.join(catalogue, "movie_id", "left_semi")
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
-        .withColumn("ceiling", F.col("b_movie") + reach + SLACK)
-    )
-    pairs = history.select("user_id", "movie_id")
-
-    order = [F.desc("ceiling"), F.col("movie_id")]
-    shortlist = top_per_group(movies, "band", order, shortlist_per_band).collect()
-    last_ceilings = {row.band: row.ceiling for row in shortlist if row.place == shortlist_per_band}
-    left_out = F.lit([last_ceilings.get(i, -math.inf) for i in range(BANDS)])[F.col("band")]
-    is_open = F.col("bar") < left_out
-    drafts = materialize(
-        _draft_lists(users, pairs, shortlist, model.rank, k).withColumn(
-            "bar", F.coalesce(F.get("scores", k - 1), F.lit(-math.inf))
-        ),
-        n_open=F.count_if(is_open),
+    users, length = model.tables["user"].rows, norm("user_vector", model.rank)
+    typical_length = users.agg(F.avg(length)).first()[0] or 1.0
+    bias, vector = F.greatest("b_movie", F.lit(0.0)), norm("movie_vector", model.rank)
+    movies = model.tables["movie"].rows.join(catalogue, "movie_id", "left_semi")
+    movies = movies.withColumn("reach", F.hypot(bias, typical_length * vector))
+    ranked = materialize(running_total(movies, [F.desc("reach"), "movie_id"], F.lit(1), "rank"))
+
+    searching = users.withColumns(
+        {
+            "movie_ids": F.array_repeat(F.lit(0).cast("long"), k),
+            "scores": F.array_repeat(F.lit(-math.inf), k),
+            "n_scored": F.lit(0).cast("long"),
+        }
     )
-
-    lists = (
-        drafts.rows.where(~is_open)
+    schema, finished, n_scored = searching.schema.toNullable(), [], 0
+    for start in range(0, ranked.n_rows, movies_per_block):
+        end = start + movies_per_block
+        block = ranked.rows.where(F.col("rank").between(start + 1, end))
+        seen = (
+            history.join(F.broadcast(block.select("movie_id")), "movie_id", "left_semi")
+            .groupBy("user_id")
+            .agg(F.collect_set("movie_id").alias("seen"))
+        )
+        table = block.toArrow().sort_by("rank")
+        ceiling = table["reach"][-1].as_py() * F.hypot(1.0, length / typical_length) + SLACK
+        is_open = F.lit(end < ranked.n_rows) & (F.col("scores")[k - 1] <= ceiling)
+        tree = MovieTree(table, typical_length)
+        searched = materialize(
+            searching.join(seen, "user_id", "left").mapInArrow(tree.improve, schema),
+            n_open=F.count_if(is_open),
+            n_scored=F.zeroifnull(F.sum(F.when(~is_open, F.col("n_scored")))),
+        )
+        finished.append(searched.rows.where(~is_open))
+        searching, n_scored = searched.rows.where(is_open), n_scored + searched.totals["n_scored"]
+        if not searched.totals["n_open"]:
+            break
+    log.info("scored %d of %d pairs", n_scored, model.tables["user"].n_rows * ranked.n_rows)
+
+    score = F.col("scores")[F.col("index")]
+    pred = double(model.mean) + F.col("b_user") + score
+    return (
+        union_all(finished or [searching])
         .select("*", F.posexplode("movie_ids").alias("index", "movie_id"))
-        .selectExpr("user_id", "b_user", "index + 1 AS place", "movie_id", "scores[index] AS score")
-    )
-    if drafts.totals["n_open"]:
-        open_users = users.join(drafts.rows.where(is_open).select("user_id", "bar"), "user_id")
-        searched = _search_above_bar(materialize(open_users), movies, pairs, model.rank, k)
-        lists = lists.unionByName(searched.select(lists.columns))
-    pred = double(model.mean) + F.col("b_user") + F.col("score")
-    return lists.select("user_id", "place", "movie_id", pred.alias("pred"))
-
-
-def _draft_lists(
-    users: DataFrame, pairs: DataFrame, shortlist: list, rank: int, k: int
-) -> DataFrame:
-    """Each user's best unrated ``movie_ids`` on the shortlist, with their ``scores``."""
-    by_id = dict(sorted((row.movie_id, (row.b_movie, *row.movie_vector)) for row in shortlist))
-    ids = np.array(list(by_id), dtype=np.int64)
-    weights = np.array(list(by_id.values())).reshape(len(ids), rank + 1)
-    listed = users.sparkSession.createDataFrame(pa.table({"movie_id": ids}))
-    seen = (
-        pairs.join(F.broadcast(listed), "movie_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_set("movie_id").alias("seen"))
-    )
-    return users.join(seen, "user_id", "left").mapInArrow(
-        partial(_score_shortlist, ids=ids, weights=weights, k=k),
-        "user_id long, b_user double, band int, movie_ids array<long>, scores array<double>",
-    )
-
-
-def _score_shortlist(
-    batches: Iterable[pa.RecordBatch], ids: np.ndarray, weights: np.ndarray, k: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), USERS_PER_PRODUCT):
-            users = batch.slice(start, USERS_PER_PRODUCT)
-            rows = np.arange(len(users))
-            vectors = users["user_vector"].flatten().to_numpy().reshape(len(users), -1)
-            scores = vectors @ weights[:, 1:].T + weights[:, 0]
-            seen_by = np.repeat(rows, users["seen"].value_lengths().fill_null(0).to_numpy())
-            scores[seen_by, np.searchsorted(ids, users["seen"].flatten().to_numpy())] = -np.inf
-
-            best = np.empty((len(users), min(k, len(ids))), dtype=np.int64)
-            best_scores = np.empty(best.shape)
-            for place in range(best.shape[1]):
-                best[:, place] = column = scores.argmax(axis=1)
-                best_scores[:, place] = scores[rows, column]
-                scores[rows, column] = -np.inf
-            found = best_scores > -np.inf
-            offsets = np.r_[0, found.sum(axis=1).cumsum()].astype(np.int32)
-            yield (
-                users.select(["user_id", "b_user", "band"])
-                .append_column("movie_ids", pa.ListArray.from_arrays(offsets, ids[best[found]]))
-                .append_column("scores", pa.ListArray.from_arrays(offsets, best_scores[found]))
-            )
-
-
-def _search_above_bar(
-    users: Sized, movies: DataFrame, pairs: DataFrame, rank: int, k: int
-) -> DataFrame:
-    """Join users to the movies whose ceiling reaches their ``bar``, by levels of the ceiling."""
-    ceilings = materialize(movies, low=F.min("ceiling"), high=F.max("ceiling"))
-    low, high = ceilings.totals["low"], ceilings.totals["high"]
-    step = (high - low) / CEILING_LEVELS or 1.0
-    by_level = ceilings.select("*", F.floor((F.col("ceiling") - low) / step).alias("level"))
-    first_level = F.floor((F.greatest("bar", F.lit(low)) - low) / step)
-    probes = users.rows.withColumn(
-        "level", F.explode(F.sequence(first_level, F.lit(CEILING_LEVELS).cast("long")))
-    ).repartition(shuffle_partitions(pairs.sparkSession), "user_id", "level")
-    seen = attach(pairs, {"user_id": users.select("user_id", "bar")}).where("bar IS NOT NULL")
-    score = F.col("b_movie") + dot("user_vector", "movie_vector", rank)
-    contenders = (
-        attach(probes, {("band", "level"): by_level})
-        .where(score >= F.col("bar") - SLACK)
-        .select("user_id", "b_user", "movie_id", score.alias("score"))
-        .join(seen.select(pairs.columns).distinct(), pairs.columns, "left_anti")
+        .where(score > -math.inf)
+        .select("user_id", (F.col("index") + 1).alias("place"), "movie_id", pred.alias("pred"))
     )
-    return top_per_group(contenders, "user_id", [F.desc("score"), F.col("movie_id")], k)
