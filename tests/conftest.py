@@ -4,11 +4,13 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from halfstar.session import session_builder
 from tests import made_up
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -74,3 +76,24 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 def no_broadcast(configure) -> None:
     """Make every lookup take the path meant for tables too large to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(scope="module")
+def scalable_plans(spark) -> Iterator[None]:
+    """Fail any action, also one deep inside a job, whose plan has an unscalable operator."""
+
+    def guarded(action: Callable, rows_of: Callable[[object], DataFrame]) -> Callable:
+        def run(target, *arguments, **options):
+            plan = rows_of(target)._jdf.queryExecution().sparkPlan().toString()
+            found = [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+            assert not found, f"{found} in\n{plan}"
+            return action(target, *arguments, **options)
+
+        return run
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "count", "toArrow"):
+            patch.setattr(frame, name, guarded(getattr(frame, name), lambda rows: rows))
+        patch.setattr(DataFrameWriter, "parquet", guarded(DataFrameWriter.parquet, lambda w: w._df))
+        yield

@@ -2,12 +2,15 @@
 
 import re
 
+import pytest
+
 from halfstar.models.fitting import fit_effects
 from halfstar.models.recommend import recommend
 from halfstar.operators.ranking import top_per_group
 from halfstar.operators.upsert import upsert_ratings
 from halfstar.queries import explore, splits
 from halfstar.sources.tables import read_ratings, read_ratings_and_catalogue, read_table
+from halfstar.storage.scratch import materialize
 from tests.compare import plan_of
 
 
@@ -42,3 +45,9 @@ def test_ordinary_users_get_their_lists_without_being_ranked(spark, larger_dir):
     ratings, catalogue = read_ratings_and_catalogue(spark, larger_dir)
     plan = plan_of(recommend(fit_effects(ratings, catalogue), ratings, catalogue))
     assert not re.search("hashpartitioning|Window", plan)
+
+
+@pytest.mark.usefixtures("scalable_plans")
+def test_the_plan_guard_sees_a_cross_join_behind_a_stored_table(spark):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))

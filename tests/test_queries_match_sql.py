@@ -1,6 +1,7 @@
 """Every query that has a SQL definition gives the same columns and rows as DuckDB does.
 
 The odd tables are run without broadcasts, so that they also cover the joins meant for large data.
+Every plan that a query runs on its way is checked for operators that would not scale.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -9,12 +10,11 @@ from importlib import import_module
 import pytest
 
 from halfstar.cli import named_queries
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
 FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 QUERIES_AT_ONCE = 6
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def definition(name: str) -> str | None:
@@ -22,14 +22,11 @@ def definition(name: str) -> str | None:
 
 
 def compare(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-    assert_matches_sql(result, definition(name), data_dir)
+    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def comparisons(request, spark, scalable_plans):
     """Start the selected comparisons side by side, since each keeps just one core busy."""
     paths = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
     sessions = {folder: spark.newSession() for folder in FOLDERS}
