@@ -1,5 +1,6 @@
 """Predictions that know a movie only by its release year and genres, so it needs no ratings."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,28 @@ from halfstar.functions.numbers import double
 from halfstar.models.fitting import movie_totals
 from halfstar.operators.enrich import scores_of, with_movies
 from halfstar.operators.lookup import attach
-from halfstar.settings import PENALTY
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 
-# The effects in the order in which they are fitted, from broad to specific, with their keys.
-CONTENT_EFFECTS = {
+EFFECT_KEYS = {
     "b_genres": ("genres",),
     "b_year": ("release_year",),
     "b_year_genres": ("release_year", "genres"),
+    "b_user": ("user_id",),
+    "b_user_genres": ("user_id", "genres"),
 }
-TASTE_EFFECTS = {"b_user": ("user_id",), "b_user_genres": ("user_id", "genres")}
+
+
+@dataclass(frozen=True)
+class ContentSettings:
+    """The effects of the content and of the users' tastes, in the order of fitting."""
+
+    contents: tuple[str, ...] = ("b_genres", "b_year", "b_year_genres")
+    tastes: tuple[str, ...] = ("b_user", "b_user_genres")
+    penalty: float = 5.0
+
+
+DEFAULT_CONTENT = ContentSettings()
 
 
 @dataclass(frozen=True)
@@ -32,20 +44,23 @@ class ContentModel:
     def predict(self, pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
         """Add ``pred`` to every row. An effect that wasn't trained counts as zero."""
         described = with_movies(pairs, catalogue.select("movie_id", "release_year", "genres"))
-        pred = sum(map(F.zeroifnull, CONTENT_EFFECTS | TASTE_EFFECTS), double(self.mean))
+        effects = [name for name, keys in EFFECT_KEYS.items() if keys in self.tables]
+        pred = sum(map(F.zeroifnull, effects), double(self.mean))
         rows = attach(described, self.tables, null_is_key=True)
         return rows.select(*pairs.columns, pred.alias("pred"))
 
 
-def fit_content(ratings: DataFrame, catalogue: DataFrame, penalty: float = PENALTY) -> ContentModel:
+def fit_content(
+    ratings: DataFrame, catalogue: DataFrame, settings: ContentSettings = DEFAULT_CONTENT
+) -> ContentModel:
     """Fit how years and genres are rated in general, then each user's level and taste."""
     totals = movie_totals(ratings, catalogue)
     by_movie = totals.table.derive(
         totals.table.rows.withColumnsRenamed({"n_movie": "n", "movie_excess": "residual"})
     )
-    content = _fit_in_turn(by_movie, CONTENT_EFFECTS, penalty)
+    content = _fit_in_turn(by_movie, settings.contents, settings.penalty)
 
-    expected = sum(map(F.col, CONTENT_EFFECTS), double(totals.mean)).alias("expected")
+    expected = sum(map(F.col, settings.contents), double(totals.mean)).alias("expected")
     movies = attach(by_movie.rows, content, null_is_key=True).select("movie_id", "genres", expected)
     by_user_genres = materialize(
         attach(
@@ -55,15 +70,17 @@ def fit_content(ratings: DataFrame, catalogue: DataFrame, penalty: float = PENAL
         .groupBy("user_id", "genres")
         .agg(F.count("*").alias("n"), F.sum(F.col("rating") - F.col("expected")).alias("residual"))
     )
-    return ContentModel(totals.mean, content | _fit_in_turn(by_user_genres, TASTE_EFFECTS, penalty))
+    tastes = _fit_in_turn(by_user_genres, settings.tastes, settings.penalty)
+    return ContentModel(totals.mean, content | tastes)
 
 
 def _fit_in_turn(
-    groups: Sized, effects: dict[str, tuple[str, ...]], penalty: float
+    groups: Sized, effects: Sequence[str], penalty: float
 ) -> dict[tuple[str, ...], Sized]:
     """Fit each effect on what the earlier ones leave of the ``residual`` of ``n`` ratings."""
     tables, residual = {}, F.col("residual")
-    for name, keys in effects.items():
+    for name in effects:
+        keys = EFFECT_KEYS[name]
         effect = (F.sum(residual) / (F.sum("n") + penalty)).alias(name)
         rows = attach(groups.rows, tables, null_is_key=True)
         tables[keys] = materialize(rows.groupBy(*keys).agg(effect))

@@ -1,11 +1,14 @@
 """Collaborative filtering over all neighbours, in time linear in the ratings.
 
-A prediction is a baseline plus the similarity-weighted mean of the neighbours' residuals, and the
-similarity of two movies, or of two users, is the cosine of their learned vectors. Because that is a
-dot product, the sum over the neighbours can be taken before the target is known (Koren 2010). So no
+A prediction is a baseline plus a multiple of the shrunk mean, over all neighbours, of similarity
+times residual. The similarity of two movies, or of two users, is the cosine of their learned
+vectors, so an unlike neighbour counts too and pulls the other way. Because the cosine is a dot
+product, the sum over the neighbours can be taken before the target is known (Koren 2010). So no
 pair is ever formed, and no neighbour is left out however many there are.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +19,40 @@ from halfstar.operators.enrich import scores_of
 from halfstar.operators.lookup import attach
 from halfstar.storage.scratch import materialize
 
-NEIGHBOUR_PENALTY = 2.0
-# Added to a squared length, so that a vector learned from next to nothing resembles no other.
-LENGTH_DAMPING = 0.01
+
+@dataclass(frozen=True)
+class NeighbourSettings:
+    """The sum over ``n`` neighbours is multiplied by ``gain / (n + penalty)``.
+
+    ``damping`` is added to a squared length, so that a vector learned from next to nothing
+    resembles no other.
+    """
+
+    gain: float = 1.0
+    penalty: float = 5.0
+    damping: float = 0.01
+
+
+DEFAULT_NEIGHBOURS = {"movie": NeighbourSettings(), "user": NeighbourSettings()}
 
 
 def predict_from_neighbours(
-    ratings: DataFrame, factors: FactorModel, pairs: DataFrame, alike: str
+    ratings: DataFrame,
+    factors: FactorModel,
+    pairs: DataFrame,
+    alike: str,
+    settings: NeighbourSettings | None = None,
 ) -> DataFrame:
     """Add ``pred``, which is null unless both the user and the movie were trained on.
 
     With ``alike`` 'movie' it draws on the user's ratings of similar movies, and with 'user' on
     similar users' ratings of the movie. ``factors`` must have been learned from ``ratings``.
     """
+    settings = settings or DEFAULT_NEIGHBOURS[alike]
     shared_id, vector = f"{OTHER_SIDE[alike]}_id", f"{alike}_vector"
-    length: Column = F.sqrt(dot(vector, vector, factors.rank) + LENGTH_DAMPING)
+    length: Column = F.sqrt(dot(vector, vector, factors.rank) + settings.damping)
     pull = sql_array(
-        f"sum(weight * {vector}[{i}]) / (count(*) + {NEIGHBOUR_PENALTY}D)"
+        f"sum(weight * {vector}[{i}]) / (count(*) + {settings.penalty!r}D)"
         for i in range(factors.rank)
     )
     neighbourhoods = materialize(
@@ -41,6 +61,6 @@ def predict_from_neighbours(
         .groupBy(shared_id)
         .agg(pull.alias("pull"))
     )
-    pred = factors.baseline() + dot(vector, "pull", factors.rank) / length
+    pred = factors.baseline() + settings.gain * dot(vector, "pull", factors.rank) / length
     rows = attach(factors.look_up(pairs), {shared_id: neighbourhoods}, like=pairs)
     return rows.select(*pairs.columns, pred.alias("pred"))

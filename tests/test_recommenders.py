@@ -4,20 +4,24 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from halfstar.models import selection
 from halfstar.models.content import fit_content
 from halfstar.models.factor_search import recommend_by_factors
-from halfstar.models.factorization import OTHER_SIDE, FactorSettings, factorize
+from halfstar.models.factorization import OTHER_SIDE, FactorModel, FactorSettings, factorize
 from halfstar.models.fitting import fit_effects
 from halfstar.models.forest import ForestModel
-from halfstar.models.neighbours import LENGTH_DAMPING, NEIGHBOUR_PENALTY, predict_from_neighbours
+from halfstar.models.neighbours import DEFAULT_NEIGHBOURS, predict_from_neighbours
 from halfstar.models.similarity import similar_movies
 from halfstar.operators.enrich import scores_of
 from halfstar.queries import recommenders
 from halfstar.queries.recommenders_sql import SIMILAR_MOVIES
 from halfstar.sources.tables import read_new_ratings, read_ratings, read_ratings_and_catalogue
+from halfstar.storage.scratch import materialize
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 QUICK = FactorSettings(rank=3, iterations=2, penalty=0.5, penalty_per_rating=0.01)
 
 
@@ -65,6 +69,7 @@ def test_the_forest_beats_the_mean_and_scores_alike_when_loaded(spark, larger_di
     assert error_of(rows) <= 0.95 * error_of(rows.assign(pred=mean))
     loaded = ForestModel.load(spark, f"{output_dir}/{recommenders.FOREST_MODEL_FOLDER}")
     assert_same_rows(loaded.predict(events), predictions.collect())
+    assert loaded.trees.getSubsamplingRate() == 1.0
 
 
 @pytest.mark.parametrize(("ratings", "expected"), [([(1, 1, 3.0, 0)], 3.0), ([], None)])
@@ -95,6 +100,31 @@ def test_the_content_model_knows_a_movie_only_by_year_and_genres(spark, odd_dir)
     assert all(pred[movie] == pred[movie + 50_000] for movie in pred.index if movie < 100)
 
 
+def test_the_search_keeps_each_best_value_and_tries_nothing_twice():
+    tried = []
+
+    def error(settings: FactorSettings) -> float:
+        tried.append((settings.rank, settings.penalty))
+        return abs(settings.rank - 3) + abs(settings.penalty - 8)
+
+    errors = selection.search(FactorSettings, {"rank": (1, 3, 9), "penalty": (5, 8)}, error)
+    assert tried == [(1, 5), (3, 5), (9, 5), (3, 8)]
+    assert errors[FactorSettings(rank=3, penalty=8)] == 0
+
+
+def test_settings_are_compared_on_the_test_rows_alone(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(selection, "FACTOR_GRID", {"iterations": (1,), "rank": (1,)})
+    monkeypatch.setattr(selection, "NEIGHBOUR_GRID", {"gain": (1e6, 1.0)})
+    monkeypatch.setattr(selection, "CONTENT_GRID", {"tastes": (("b_user",),), "penalty": (1e15,)})
+    ratings, catalogue = read_ratings_and_catalogue(spark, odd_dir)
+    test = scores_of(ratings).where("user_id < 50")
+    best = selection.compare_settings(ratings, test, catalogue).where("is_best").collect()
+    best = {row.model: row for row in best}
+    assert len(best) == 4 and "gain=1.0" in best["user_neighbours"].settings
+    mean = scores_of(ratings).toPandas().rating.mean()
+    assert best["content"].rmse == pytest.approx(error_of(test.toPandas().assign(pred=mean)))
+
+
 def test_movie_vectors_solve_their_ridge_regressions(factors, odd_scores):
     (b_user, users), (b_movie, movies) = side_of(factors, "user"), side_of(factors, "movie")
     assert set(users.index) == set(odd_scores.user_id)
@@ -107,8 +137,8 @@ def test_movie_vectors_solve_their_ridge_regressions(factors, odd_scores):
         np.testing.assert_allclose([b_movie[movie], *movies.loc[movie]], expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("shortlist", [3, 14, 1000])
-def test_personal_lists_equal_scoring_every_movie(spark, odd_dir, factors, shortlist):
+@pytest.mark.parametrize("movies_per_block", [9, 40, 1000])
+def test_personal_lists_equal_scoring_every_movie(spark, odd_dir, factors, movies_per_block):
     ratings, catalogue = read_ratings_and_catalogue(spark, odd_dir)
     (b_user, users), (b_movie, movies) = side_of(factors, "user"), side_of(factors, "movie")
     listed = movies.index.intersection(catalogue.toPandas().movie_id)
@@ -118,10 +148,25 @@ def test_personal_lists_equal_scoring_every_movie(spark, odd_dir, factors, short
         preds = factors.mean + b_user[user] + b_movie + movies @ users.loc[user]
         best = preds[listed.difference(list(seen[user]))].nlargest(10)
         expected += [(user, place, *pick) for place, pick in enumerate(best.items(), 1)]
-    lists = recommend_by_factors(factors, ratings, catalogue, shortlist_per_band=shortlist)
+    lists = recommend_by_factors(factors, ratings, catalogue, movies_per_block=movies_per_block)
     assert_same_rows(lists, expected)
 
 
+def test_the_pairs_scored_grow_far_slower_than_the_catalogue(spark, caplog):
+    def random_side(side: str, n: int):
+        vector = ", ".join(f"0.2 * randn({n + 1000 * axis})" for axis in range(4))
+        rows = spark.range(n).selectExpr("id", "0.3 * randn(0)", f"array({vector})")
+        return materialize(rows.toDF(f"{side}_id", f"b_{side}", f"{side}_vector"))
+
+    caplog.set_level("INFO", "halfstar.models.factor_search")
+    for n_movies in (2000, 32_000):
+        tables = {"user": random_side("user", 200), "movie": random_side("movie", n_movies)}
+        history = made_up.table(spark, "ratings", [])
+        recommend_by_factors(FactorModel(3.0, 4, tables), history, tables["movie"].rows)
+    few, many = (record.args[0] for record in caplog.records if record.msg.startswith("scored"))
+    assert many < 4 * few
+
+
 def test_personal_lists_differ_between_users(spark, sample_dir):
     lists = recommenders.factorization_top_movies(spark, sample_dir).toPandas()
     assert (lists.groupby("user_id").movie_id.nunique() == 10).all()
@@ -133,8 +178,8 @@ def test_neighbour_predictions_equal_the_sum_over_neighbours(
     spark, odd_dir, factors, odd_scores, alike
 ):
     (b_user, _), (b_movie, _) = side_of(factors, "user"), side_of(factors, "movie")
-    vectors = side_of(factors, alike)[1]
-    directions = vectors.div(np.sqrt((vectors**2).sum(axis=1) + LENGTH_DAMPING), axis=0)
+    vectors, settings = side_of(factors, alike)[1], DEFAULT_NEIGHBOURS[alike]
+    directions = vectors.div(np.sqrt((vectors**2).sum(axis=1) + settings.damping), axis=0)
     key, shared = f"{alike}_id", f"{OTHER_SIDE[alike]}_id"
     ratings, events = read_ratings(spark, odd_dir), read_new_ratings(spark, odd_dir)
     predictions = predict_from_neighbours(ratings, factors, events, alike).dropna().collect()
@@ -144,7 +189,7 @@ def test_neighbour_predictions_equal_the_sum_over_neighbours(
         biases = rows.user_id.map(b_user) + rows.movie_id.map(b_movie)
         residuals = rows.rating - factors.mean - biases
         similarities = directions.loc[rows[key]].to_numpy() @ directions.loc[event[key]].to_numpy()
-        pull = similarities @ residuals / (len(rows) + NEIGHBOUR_PENALTY)
+        pull = settings.gain * similarities @ residuals / (len(rows) + settings.penalty)
         baseline = factors.mean + b_user[event.user_id] + b_movie[event.movie_id]
         assert event.pred == pytest.approx(baseline + pull)
 
