@@ -77,9 +77,12 @@ class EffectsGrid:
         return attach(rows, categories, null_is_key=True)
 
     def prediction(self, slot: Column | int, n_effects: int) -> Column:
-        """The mean plus the first ``n_effects`` effects, at the penalty in position ``slot``."""
+        """The mean plus the first ``n_effects`` effects, at the penalty in position ``slot``.
+
+        It is null if one of those effects was fitted for earlier penalties only.
+        """
         effects = [movie_effect(penalty_at(self.penalties, slot))]
-        effects += [F.col(f"b_{term}")[slot] for term in self.tables]
+        effects += [F.get(f"b_{term}", slot) for term in self.tables]
         return sum(effects[:n_effects], double(self.movies.mean))
 
     def _with_effects(self, pick) -> dict[str, Sized]:

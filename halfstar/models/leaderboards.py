@@ -1,6 +1,6 @@
 """Compare the additive models: first on the test set, then once on the validation set."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,8 +106,21 @@ def tune(splits: Splits, catalogue: DataFrame, settings: Settings) -> Tuning:
         lambda: in_sample_error(plain_user_effects(splits.test, movies)),
     )
     plain = {m: curves[N_EFFECTS[m]].errors[0.0] for m in (AVERAGE, MOVIE, MOVIE_USER)}
-    two_curve = Curve(curves[2].n, {penalty: curves[2].errors[penalty] for penalty in two})
-    return Tuning(movies, plain, leaked_error, {TWO_EFFECTS: two_curve, FOUR_EFFECTS: four_curve})
+    tuned = {TWO_EFFECTS: curves[2].only(two), FOUR_EFFECTS: four_curve}
+    return Tuning(movies, plain, leaked_error, tuned)
+
+
+def choose_penalties(
+    splits: Splits, catalogue: DataFrame, settings: Settings
+) -> dict[str, float | None]:
+    """Just the penalties that ``tune`` would choose, from a single scan of ``test``."""
+    two, four = settings.two_effect_penalties, list(dict.fromkeys(settings.four_effect_penalties))
+    # The four-effect penalties come first, so that they have the same slots in every table.
+    penalties = list(dict.fromkeys([*four, *two]))
+    grid = fit_users(splits.train, movie_totals(splits.train, catalogue), penalties)
+    tables = fit_categories(splits.train, grid.only(four)).tables | grid.tables
+    two_curve, four_curve = error_curves(replace(grid, tables=tables), splits.test, 2, 4)
+    return {TWO_EFFECTS: two_curve.only(two).best, FOUR_EFFECTS: four_curve.only(four).best}
 
 
 def refit(
@@ -131,6 +144,11 @@ def fit_method(
     return fit_effects(ratings, catalogue if method == FOUR_EFFECTS else None, penalty)
 
 
+def fit_with_leak(train: DataFrame, test: DataFrame) -> EffectsModel:
+    """Unshrunk movie effects from ``train``, and user effects from the very ``test`` rows."""
+    return fit_users(test, movie_totals(train), [0.0]).at(0.0)
+
+
 def score_method(method: str, model: EffectsModel, holdout: DataFrame) -> DataFrame:
     """One leaderboard row. ``rmse`` is null if any of the ``n`` rows goes unscored."""
     error = F.col("rating") - F.col("pred")

@@ -35,6 +35,10 @@ class Curve:
         """The winning penalty, if any has an error."""
         return lowest_error(self.errors)
 
+    def only(self, penalties: Sequence[float]) -> "Curve":
+        """The curve at some of its penalties."""
+        return Curve(self.n, {penalty: self.errors[penalty] for penalty in penalties})
+
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per penalty: ``lam``, ``n``, ``rmse`` and ``is_best``."""
         best = self.best

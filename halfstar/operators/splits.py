@@ -87,15 +87,21 @@ def _hold_out(pool: Pool, draw: Draw) -> Holdout:
     marked, n_held = mark_held(pool, draw)
     columns = [name for name in pool.rows.columns if name != draw.ticket]
 
-    def wholly_held(key: str, flag: str) -> Sized:
-        return Sized(marked.groupBy(key).agg(F.expr(f"every(held) AS {flag}")).where(flag), n_held)
+    ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "movie_id").alias("is_user", "id")
+    wholly_held = materialize(
+        marked.select(ids, "held")
+        .groupBy("is_user", "id")
+        .agg(F.every("held").alias("is_cold"))
+        .where("is_cold")
+    )
+
+    def cold_ids(side: str) -> Sized:
+        own = wholly_held.rows.where(F.col("is_user") == (side == "user"))
+        return wholly_held.derive(own.selectExpr(f"id AS {side}_id", f"is_cold AS cold_{side}"))
 
     flagged = attach(
         marked.where("held").select(columns),
-        {
-            "user_id": wholly_held("user_id", "cold_user"),
-            "movie_id": wholly_held("movie_id", "cold_movie"),
-        },
+        {"user_id": cold_ids("user"), "movie_id": cold_ids("movie")},
     )
     scale = list(pool.rating_counts or ())
     per_rating = sql_array(f"count_if(rating = {value!r}D AND {IS_WARM})" for value in scale)

@@ -13,11 +13,12 @@ from halfstar.models.leaderboards import (
     MOVIE,
     MOVIE_USER,
     TWO_EFFECTS,
+    choose_penalties,
     fit_method,
+    fit_with_leak,
     plain_user_effects,
     refit,
     score_method,
-    tune,
 )
 from halfstar.operators.draw import Draw
 from halfstar.operators.splits import OUTER, Splits, hold_out, split_ratings
@@ -42,8 +43,16 @@ def movie_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the mean plus unshrunk movie and user effects on the test set."""
-    return _plain_method(MOVIE_USER, _splits(spark, data_dir))
+    """Score unshrunk movie and user effects on the test set, fitted honestly and with a leak."""
+    splits = _splits(spark, data_dir)
+    models = {
+        "train": fit_method(MOVIE_USER, splits.train),
+        "test": fit_with_leak(splits.train, splits.test),
+    }
+    return union_all(
+        score_method(MOVIE_USER, model, splits.test).select(F.lit(fit_on).alias("fit_on"), "*")
+        for fit_on, model in models.items()
+    )
 
 
 def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,14 +166,14 @@ def final_leaderboard(
 ) -> DataFrame:
     """Refit the average and both tuned models, and store whether each meets the error target."""
     splits, catalogue = _splits(spark, data_dir), read_catalogue(spark, data_dir)
-    penalties = tune(splits, catalogue, DEFAULTS).penalties
+    penalties = choose_penalties(splits, catalogue, DEFAULTS)
     return training.validate_models(splits, catalogue, penalties, output_folder(spark, output_dir))
 
 
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval around each final error, to tell whether meeting the target is luck."""
     splits, catalogue = _splits(spark, data_dir), read_catalogue(spark, data_dir)
-    penalties = tune(splits, catalogue, DEFAULTS).penalties
+    penalties = choose_penalties(splits, catalogue, DEFAULTS)
     finalists = refit(splits.development, catalogue, penalties)
     return rmse_intervals(finalists, splits.validation)
 

@@ -93,7 +93,17 @@ MEAN_MODEL = _plain_score(AVERAGE, "mu", "NULL")
 
 MOVIE_MODEL = _plain_score(MOVIE, "mu + b_movie", "0")
 
-MOVIE_USER_MODEL = _plain_score(MOVIE_USER, "pred_two", "0")
+_LEAKED = """
+test JOIN movie_means USING (movie_id)
+JOIN (SELECT user_id, b FROM plain_users WHERE fit_on = 'test') USING (user_id)"""
+
+MOVIE_USER_MODEL = f"""
+WITH {SPLITS}, {_PLAIN_USERS}, {fit("plain", "train", penalties((0,)))}
+SELECT 'train' AS fit_on, *
+FROM ({_score(MOVIE_USER, "pred_two", "0", look_up("plain", "test", penalties((0,))))})
+UNION ALL
+SELECT 'test', * FROM ({_score(MOVIE_USER, "movie_mean + b", "0", _LEAKED)})
+"""
 
 USER_EFFECT = f"""
 WITH {SPLITS}, {_PLAIN_USERS} SELECT fit_on, user_id, n, {snapped("b")} AS b_user FROM plain_users
