@@ -4,16 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models.effects import EffectsModel
+from halfstar.models.selection import compare_settings
+from halfstar.operators.enrich import with_release_year
+from halfstar.operators.splits import split_ratings
 from halfstar.plans import analysis, ingest, prepare
 from halfstar.queries import effects, explore, recommenders, splits, streams, tuning, updates
 from halfstar.queries import ingest as ingest_queries
-from halfstar.session import session_builder
-from halfstar.settings import DEFAULTS, Settings
+from halfstar.session import cores, is_local, session_builder
+from halfstar.settings import DEFAULTS, Settings, penalty_grid
 from halfstar.sources.archives import read_archives
 from halfstar.sources.delimited import read_lines
+from halfstar.sources.schemas import MOVIES
+from halfstar.sources.tables import read_ratings_and_catalogue
 from halfstar.storage.published import publish
 
 QUERY_MODULES = (ingest_queries, splits, explore, effects, tuning, recommenders, updates, streams)
@@ -40,7 +47,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
-    options.run(session_builder().getOrCreate(), options).show(truncate=SHOWN_WIDTH)
+    options.run(_session(), options).show(truncate=SHOWN_WIDTH)
+
+
+def _session() -> SparkSession:
+    """Spark's default of 200 partitions would give a stream on one machine 200 state stores."""
+    spark = session_builder().getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", cores(spark))
+    return spark
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -86,8 +101,38 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish(result, f"{options.output}/{RESULTS_FOLDER}/{options.name}")
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Predict a Parquet table of user_id and movie_id from a stored model, without fitting."""
+    model, pairs = EffectsModel.load(spark, options.model), spark.read.parquet(options.pairs)
+    if options.catalogue is None:
+        scores = model.predict(pairs)
+    else:
+        catalogue = with_release_year(spark.read.schema(MOVIES).parquet(options.catalogue))
+        scores = model.predict_with_fallback(pairs, catalogue)
+    return publish(scores, f"{options.output}/{RESULTS_FOLDER}/scores")
+
+
+def _compare_settings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Search the settings of the factor, neighbour and content models on the test set."""
+    ratings, catalogue = read_ratings_and_catalogue(spark, options.data_dir)
+    parts = split_ratings(ratings, options.seed, options.holdout_share)
+    trials = compare_settings(parts.train, parts.test, catalogue)
+    return publish(trials, f"{options.output}/{RESULTS_FOLDER}/settings").where("is_best")
+
+
 def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(options.seed, options.holdout_share, target_rmse=options.target_rmse)
+    names = {field.name for field in fields(Settings)}
+    return Settings(**{name: value for name, value in vars(options).items() if name in names})
+
+
+class _Grid(argparse.Action):
+    """Stores a start, a stop and a step as the grid of penalties that they describe."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        try:
+            setattr(namespace, self.dest, penalty_grid(*values))
+        except ValueError as error:
+            raise argparse.ArgumentError(self, str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -109,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest-ratings", _ingest_ratings, "rating_folder")
     command("ingest-movies", _ingest_movies, "movie_folder")
     split = command("split", _split, "rating_folder", "movie_folder")
+    score = command("score", _score, "model", "pairs")
+    score.add_argument("--catalogue", help="Parquet table of movies, to answer for new ids too")
+    search = command("compare-settings", _compare_settings, "data_dir")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("data_dir")
@@ -116,9 +164,19 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--members", nargs=2, default=ingest.MEMBERS, metavar=("RATINGS", "MOVIES")
         )
-    for job in (analyze, split):
+    for job in (analyze, split, search):
         job.add_argument("--seed", type=int, default=DEFAULTS.seed)
         job.add_argument("--holdout-share", type=float, default=DEFAULTS.holdout_share)
     analyze.add_argument("--target-rmse", type=float, default=DEFAULTS.target_rmse)
-    split.set_defaults(target_rmse=DEFAULTS.target_rmse)
+    for size in ("two", "four"):
+        analyze.add_argument(
+            f"--{size}-effect-grid",
+            action=_Grid,
+            nargs=3,
+            type=float,
+            default=argparse.SUPPRESS,
+            dest=f"{size}_effect_penalties",
+            metavar=("START", "STOP", "STEP"),
+            help=f"the penalties to try for the {size}-effect model",
+        )
     return parser
