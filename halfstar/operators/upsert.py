@@ -1,7 +1,8 @@
 """Merge changes into ratings and catalogues.
 
 The winner of a key is the maximum of an ordered struct. That combines on the map side, so a key
-with any number of versions never gathers in one task, as it would under a window.
+with any number of versions never gathers in one task, as it would under a window. The winner is
+stored with the columns that it won by, so the order and the batching of the changes don't matter.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.enrich import rated, with_release_year
 from halfstar.operators.lookup import attach, can_broadcast
-from halfstar.storage.scratch import materialize
+from halfstar.storage.sized import measure
+
+PAIR = ("user_id", "movie_id")
 
 
 def first_per_movie(entries: DataFrame, *order: str) -> DataFrame:
@@ -20,58 +23,61 @@ def first_per_movie(entries: DataFrame, *order: str) -> DataFrame:
 
 
 def upsert_ratings(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each user's latest usable rating of each movie, with its ``status``.
+    """Each user's latest usable rating of each movie, with its ``event_id`` and ``status``.
 
-    The greatest ``rated_secs`` wins, null being oldest. On a tie the feed beats the stored table,
-    a later event an earlier one, and a higher stored rating a lower one.
+    The greatest ``rated_secs`` wins, null being oldest. On a tie an event beats a rating that came
+    from none, a later event an earlier one, and else a higher rating a lower one.
     """
-    columns = ["user_id", "movie_id", "rating", "rated_secs"]
-    versions = rated(stored.select(columns)).unionByName(
-        rated(feed.select(*columns, "event_id")), allowMissingColumns=True
-    )
-    merged = versions.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_secs", "event_id", "rating")).alias("winner"),
-        F.some(F.col("event_id").isNull()).alias("was_stored"),
-    )
-    status = (
-        F.when(~F.col("was_stored"), "inserted")
-        .when(F.col("winner.event_id").isNotNull(), "updated")
-        .otherwise("kept")
-    )
-    return merged.select(
-        "user_id", "movie_id", "winner.rating", "winner.rated_secs", status.alias("status")
+    columns = [*PAIR, "rating", "rated_secs", "event_id"]
+    old = _with_nulls(stored, event_id="bigint").select(*columns, F.lit(True).alias("is_stored"))
+    new = feed.select(*columns, F.lit(False).alias("is_stored"))
+    winner = F.max(F.struct("rated_secs", "event_id", "rating", "is_stored")).alias("winner")
+    merged = rated(old.union(new)).groupBy(*PAIR).agg(winner, F.some("is_stored").alias("known"))
+    status = F.when(~F.col("known"), "inserted").when(F.col("winner.is_stored"), "kept")
+    return merged.select(*PAIR, "winner.*", status.otherwise("updated").alias("status")).select(
+        *columns, "status"
     )
 
 
-def upsert_into_merged(merged: DataFrame, feed: DataFrame) -> DataFrame:
-    """``upsert_ratings`` for a table that is itself its result, and so has one row per pair.
+def upsert_into_merged(merged: DataFrame, pending: DataFrame, feed: DataFrame) -> DataFrame:
+    """``upsert_ratings`` into its own earlier result, and the changes ``pending`` for that.
 
-    If the feed's pairs are few enough to broadcast, all other rows pass through without a shuffle.
+    If the changed pairs are few enough to broadcast, all other rows pass through without a shuffle.
     """
-    pairs = materialize(rated(feed).select("user_id", "movie_id").distinct())
-    touched = pairs.select("*", F.lit(True).alias("is_touched"))
+    pairs = measure(pending.select(*PAIR).union(feed.select(*PAIR)))
+    touched = pairs.derive(pairs.rows.distinct().withColumn("is_touched", F.lit(True)))
     if not can_broadcast(touched):
-        return upsert_ratings(merged, feed)
-    rows = attach(merged, {("user_id", "movie_id"): touched})
+        return upsert_ratings(merged.unionByName(pending), feed)
+    rows = attach(merged, {PAIR: touched})
+    contested = rows.where("is_touched").drop("is_touched").unionByName(pending)
     kept = rows.where("is_touched IS NULL").drop("is_touched").withColumn("status", F.lit("kept"))
-    return upsert_ratings(rows.where("is_touched"), feed).unionByName(kept)
+    return upsert_ratings(contested, feed).unionByName(kept)
 
 
 def upsert_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The catalogue after each movie's latest update, with ``release_year`` and ``status``.
 
-    An update replaces both title and genres, even with null. Nothing is deleted.
+    An update replaces both title and genres, even with null. Nothing is deleted. Each entry keeps
+    the ``changed_at`` and ``update_id`` of its update, so an older one that comes later loses.
     """
-    entry = F.struct("title", "genres")
-    latest = updates.groupBy("movie_id").agg(
-        F.max_by(entry, F.struct("changed_at", "update_id")).alias("new")
-    )
-    old, new = F.col("old"), F.coalesce("new", "old")
-    status = F.when(old.isNull(), "inserted").when(old == new, "kept").otherwise("updated")
+    entry = F.struct("title", "genres").alias("entry")
+    version = F.struct("changed_at", "update_id", entry)
+    latest = updates.groupBy("movie_id").agg(F.max(version).alias("new"))
+    old, winner = F.col("old"), F.greatest("old", "new")
+    status = F.when(old.isNull(), "inserted").when(old.entry == winner.entry, "kept")
     merged = (
-        stored.select("movie_id", entry.alias("old"))
+        _with_nulls(stored, changed_at="timestamp", update_id="bigint")
+        .select("movie_id", version.alias("old"))
         .join(latest, "movie_id", "full")
-        .select("movie_id", new.alias("entry"), status.alias("status"))
-        .select("movie_id", "entry.*", "status")
+        .select("movie_id", winner.alias("winner"), status.otherwise("updated").alias("status"))
+        .select("movie_id", "winner.entry.*", "winner.changed_at", "winner.update_id", "status")
+    )
+    return with_release_year(merged).select(
+        "movie_id", "title", "genres", "release_year", "changed_at", "update_id", "status"
     )
-    return with_release_year(merged).select("movie_id", "title", "genres", "release_year", "status")
+
+
+def _with_nulls(rows: DataFrame, **types: str) -> DataFrame:
+    """Add those of the named columns that the rows lack."""
+    missing = (name for name in types if name not in rows.columns)
+    return rows.select("*", *(F.lit(None).cast(types[name]).alias(name) for name in missing))

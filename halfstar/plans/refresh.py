@@ -1,39 +1,77 @@
 """Keep the stored ratings, catalogue and model up to date.
 
-Each step publishes a new version, so a stopped run leaves the earlier one in use, and applying the
-same changes again gives the same content.
+Each step publishes a new version, so a stopped run leaves the earlier one in use. Changes give the
+same content in whatever order and batches they come, and however often.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from halfstar.models.fitting import fit_effects
+from halfstar.operators.enrich import scores_of
 from halfstar.operators.upsert import upsert_into_merged, upsert_movies, upsert_ratings
 from halfstar.plans.ingest import MOVIES_TABLE, RATINGS_TABLE
 from halfstar.plans.training import MODEL_FOLDER
 from halfstar.session import run_together
 from halfstar.settings import PENALTY
-from halfstar.sources.schemas import MOVIES, RATINGS
-from halfstar.storage.published import find_current_version, publish, read_published
-from halfstar.storage.scratch import scratch_scope
+from halfstar.storage.published import (
+    ADDS,
+    current_layers,
+    current_version,
+    find_current_version,
+    publish,
+    read_published,
+)
+from halfstar.storage.scratch import materialize, scratch_scope
 
+# A table inside the folder of a version of the ratings, so that the next version starts without it.
+PENDING_CHANGES = "_changes"
+# The ratings are rewritten once the pending changes have this share of their rows, or these layers.
+COMPACTION_SHARE = 0.2
+COMPACTION_LAYERS = 100
 
-@scratch_scope()
-def merge_ratings(feed: DataFrame, output_dir: str, initial: DataFrame | None = None) -> DataFrame:
-    """Merge feed events into the stored ratings, which start as ``initial`` if there are none."""
+
+def merge_ratings(
+    feed: DataFrame, output_dir: str, initial: DataFrame | None = None, keep: int | None = None
+) -> DataFrame:
+    """Merge feed events into the stored ratings, which start as ``initial`` if there are none.
+
+    The first merge writes the whole table. Later ones write only the feed's latest ratings beside
+    it, until those are worth folding in, so read the table with ``read_merged_ratings``. ``status``
+    in the result tells what this merge did. ``keep`` is as in ``publish``.
+    """
+    spark, path = feed.sparkSession, f"{output_dir}/{RATINGS_TABLE}"
+    base = _stored(spark, path, initial)
+    if "event_id" not in base.columns or base is initial:
+        return publish(upsert_ratings(base, feed), path, keep=keep)
+
+    changes_path, no_rows = f"{current_version(spark, path)}/{PENDING_CHANGES}", base.limit(0)
+    earlier = _stored(spark, changes_path, no_rows)
+    latest = publish(upsert_ratings(no_rows, feed), changes_path, marks=[ADDS])
+    merged = upsert_into_merged(base, earlier, latest)
+    is_due = (
+        len(current_layers(spark, changes_path)) >= COMPACTION_LAYERS
+        or earlier.union(latest).count() >= COMPACTION_SHARE * base.count()
+    )
+    return publish(merged, path, keep=keep) if is_due else merged
+
+
+def read_merged_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored ratings after all merges so far."""
     path = f"{output_dir}/{RATINGS_TABLE}"
-    stored = _stored(feed.sparkSession, path, initial, RATINGS)
-    upsert = upsert_into_merged if "status" in stored.columns else upsert_ratings
-    return publish(upsert(stored, feed), path)
+    changes_path = f"{current_version(spark, path)}/{PENDING_CHANGES}"
+    base = read_published(spark, path)
+    if find_current_version(spark, changes_path) is not None:
+        base = upsert_into_merged(base, read_published(spark, changes_path), base.limit(0))
+    return base.drop("status")
 
 
 def merge_movies(
-    updates: DataFrame, output_dir: str, initial: DataFrame | None = None
+    updates: DataFrame, output_dir: str, initial: DataFrame | None = None, keep: int | None = None
 ) -> DataFrame:
     """Merge updates into the stored catalogue, which starts as ``initial`` if there is none."""
     path = f"{output_dir}/{MOVIES_TABLE}"
-    stored = _stored(updates.sparkSession, path, initial, MOVIES)
-    return publish(upsert_movies(stored, updates), path)
+    stored = _stored(updates.sparkSession, path, initial)
+    return publish(upsert_movies(stored, updates), path, keep=keep)
 
 
 @scratch_scope()
@@ -55,12 +93,11 @@ def refresh_model(
         lambda: merge_ratings(feed, output_dir, initial_ratings),
         lambda: merge_movies(updates, output_dir, initial_movies),
     )
-    fit_effects(ratings, catalogue, penalty).save(f"{output_dir}/{MODEL_FOLDER}")
+    scores = materialize(scores_of(ratings)).rows
+    fit_effects(scores, catalogue, penalty).save(f"{output_dir}/{MODEL_FOLDER}")
 
 
-def _stored(
-    spark: SparkSession, path: str, initial: DataFrame | None, schema: StructType
-) -> DataFrame:
+def _stored(spark: SparkSession, path: str, initial: DataFrame | None) -> DataFrame:
     if initial is not None and find_current_version(spark, path) is None:
-        return publish(initial.select(schema.names), path)
+        return initial
     return read_published(spark, path)

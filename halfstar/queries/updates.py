@@ -11,13 +11,15 @@ from halfstar.storage.scratch import output_folder
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a stored copy of the ratings, keeping each pair's latest rating."""
     feed, ratings = read_table(spark, data_dir, "rating_feed"), read_ratings(spark, data_dir)
-    return refresh.merge_ratings(feed, output_folder(spark, output_dir), initial=ratings)
+    merged = refresh.merge_ratings(feed, output_folder(spark, output_dir), initial=ratings)
+    return merged.drop("event_id")
 
 
 def upsert_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge additions and corrections into a stored copy of the catalogue."""
     updates, movies = (read_table(spark, data_dir, name) for name in ("movie_updates", "movies"))
-    return refresh.merge_movies(updates, output_folder(spark, output_dir), initial=movies)
+    merged = refresh.merge_movies(updates, output_folder(spark, output_dir), initial=movies)
+    return merged.drop("changed_at", "update_id")
 
 
 def refresh_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

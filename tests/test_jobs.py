@@ -10,11 +10,20 @@ import pytest
 
 from halfstar import cli
 from halfstar.models import effects as effects_module
+from halfstar.models.fitting import fit_effects
 from halfstar.plans import analysis, ingest, prepare, refresh, training
+from halfstar.queries import (
+    effects_sql,
+    ingest_sql,
+    splits,
+    tuning,
+    tuning_sql,
+    updates,
+    updates_sql,
+)
 from halfstar.queries import ingest as ingest_queries
-from halfstar.queries import ingest_sql, splits, tuning, tuning_sql, updates, updates_sql
 from halfstar.settings import TARGET_RMSE, Settings
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import read_ratings_and_catalogue, read_table
 from halfstar.storage import files
 from halfstar.storage.published import read_published
 from tests import made_up
@@ -159,15 +168,51 @@ def test_a_merge_can_be_stopped_and_repeated(
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_a_feed_merged_in_two_parts_gives_the_same_ratings(
+def test_a_feed_merged_in_shuffled_parts_with_replays_gives_the_same_ratings(
     spark, configure, odd_dir, output_dir, broadcast_limit
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     feed, ratings = (read_table(spark, odd_dir, name) for name in ("rating_feed", "ratings"))
-    refresh.merge_ratings(feed.where("event_id < 300"), output_dir, initial=ratings)
-    merged = refresh.merge_ratings(feed.where("event_id >= 300"), output_dir)
+    for part in (2, 0, 1, 2):
+        merged = refresh.merge_ratings(feed.where(f"event_id % 3 = {part}"), output_dir, ratings)
     expected = f"SELECT * EXCLUDE (status) FROM ({updates_sql.UPSERT_RATINGS})"
-    assert_matches_sql(merged.drop("status"), expected, odd_dir)
+    for table in (merged, refresh.read_merged_ratings(spark, output_dir)):
+        assert_matches_sql(table.drop("event_id", "status"), expected, odd_dir)
+
+
+def test_small_feeds_are_stored_beside_the_ratings_and_a_replay_loses_a_tie(spark, output_dir):
+    ratings = made_up.table(spark, "ratings", [(user, 1, 3.0, 50) for user in range(18)])
+
+    def merge(event_id: int, rating: float) -> tuple:
+        feed = made_up.table(spark, "rating_feed", [(event_id, 0, 1, rating, 50, made_up.START)])
+        row = refresh.merge_ratings(feed, output_dir, ratings).where("user_id = 0").first()
+        return row.rating, row.status, len([*Path(output_dir, ingest.RATINGS_TABLE).iterdir()])
+
+    assert merge(5, 1.0) == (1.0, "updated", 1)
+    assert merge(4, 5.0) == (1.0, "kept", 1)
+    assert merge(7, 2.0) == (2.0, "updated", 1)
+    assert merge(6, 5.0) == (2.0, "kept", 1)
+    assert merge(5, 1.0) == (2.0, "kept", 2)
+    assert refresh.read_merged_ratings(spark, output_dir).count() == 18
+
+
+def test_updates_merged_in_shuffled_parts_with_replays_give_the_same_catalogue(
+    spark, larger_dir, output_dir
+):
+    changes, movies = (read_table(spark, larger_dir, name) for name in ("movie_updates", "movies"))
+    for part in (2, 0, 1, 2):
+        merged = refresh.merge_movies(changes.where(f"update_id % 3 = {part}"), output_dir, movies)
+    expected = f"SELECT * EXCLUDE (status) FROM ({updates_sql.UPSERT_MOVIES})"
+    assert_matches_sql(merged.drop("changed_at", "update_id", "status"), expected, larger_dir)
+
+
+def test_an_older_edit_that_comes_in_a_later_merge_loses(spark, output_dir):
+    movies = made_up.table(spark, "movies", [(1, "Stored (1990)", "A")])
+    for update_id, title, month in ((1, "February (1992)", 2), (2, "January (1991)", 1)):
+        edit = (update_id, 1, title, None, made_up.START.replace(month=month))
+        edits = made_up.table(spark, "movie_updates", [edit])
+        merged = refresh.merge_movies(edits, output_dir, movies)
+    assert_same_rows(merged.drop("changed_at"), [(1, "February (1992)", None, 1992, 1, "kept")])
 
 
 def test_a_refresh_replaces_the_model_only_when_it_finishes(
@@ -201,8 +246,11 @@ def test_the_command_line_splits_folders_of_text_files(spark, tmp_path, output_d
 def test_the_command_line_analyzes_a_folder_of_zip_files(spark, tmp_path, output_dir, stored):
     (tmp_path / "zips").mkdir()
     for _, name, content in made_up.odd_tables()["rating_archives"]:
-        (tmp_path / "zips" / name).write_bytes(content or b"\0")
-    cli.main(["analyze", f"{tmp_path}/zips", "--output", output_dir, "--target-rmse", "9"])
+        (tmp_path / "zips" / name).write_bytes(content or b"")
+    options = "--target-rmse 9 --two-effect-grid 1 2 0.5 --four-effect-grid 7 7 1".split()
+    cli.main(["analyze", f"{tmp_path}/zips", "--output", output_dir, *options])
+    assert_same_rows(stored("tuning/two_effect_curve").select("lam"), [(1.0,), (1.5,), (2.0,)])
+    assert training.read_model(spark, output_dir).penalty == 7
     assert stored(training.FINAL_LEADERBOARD_TABLE).where("meets_target").count() == 3
     assert stored(ingest.BAD_ARCHIVES).where("reason LIKE 'unreadable%'").count() == 3
     backup = f"backup/{ingest.RATINGS_MEMBER}"
@@ -210,6 +258,20 @@ def test_the_command_line_analyzes_a_folder_of_zip_files(spark, tmp_path, output
     assert_same_rows(stored("results/member_lines").drop("raw_line"), [(5, 1)])
 
 
+def test_the_command_line_scores_pairs_from_a_stored_model(
+    spark, odd_dir, tmp_path, output_dir, stored
+):
+    fit_effects(*read_ratings_and_catalogue(spark, odd_dir)).save(f"{tmp_path}/model")
+    command = ["score", f"{tmp_path}/model", f"{odd_dir}/score_requests.parquet"]
+    cli.main([*command, "--output", output_dir])
+    expected = f"SELECT request_id, pred_four AS pred FROM ({effects_sql.PREDICT_RATINGS})"
+    assert_matches_sql(stored("results/scores").select("request_id", "pred"), expected, odd_dir)
+
+    cli.main([*command, "--output", output_dir, "--catalogue", f"{odd_dir}/movies.parquet"])
+    answers = stored("results/scores").select("request_id", "basis", "pred")
+    assert_matches_sql(answers, effects_sql.COLD_START_PREDICTIONS, odd_dir)
+
+
 def test_the_command_line_lists_and_runs_queries(spark, sample_dir, output_dir, stored, capsys):
     cli.main(["list"])
     assert "top_genres: Find the five" in capsys.readouterr().out
