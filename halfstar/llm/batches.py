@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,7 @@ SLICE_BYTES = 1 << 20
 # For work that is done once per distinct token of a slice, and so gains from larger ones.
 WIDE_SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1 << 15
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -36,6 +37,7 @@ def per_text(
 
     ``compute`` returns one value per text: an array, or a mapping of arrays for a struct.
     """
+    _default_to_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -55,6 +57,7 @@ def map_texts(
     docs: DataFrame, compute: Callable, schema: str, *further: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Any number of rows for each slice: the columns that ``compute(texts, *further)`` returns."""
+    _default_to_small_batches(docs.sparkSession)
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +98,15 @@ def gather(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def _default_to_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have texts sent one wide slice at a time.
+
+    A batch is held several times over between the JVM and the worker, and Spark allows it 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, WIDE_SLICE_BYTES)
+
+
 def _slices(columns: tuple[pa.Array, ...], slice_bytes: int) -> list[slice]:
     binary = (column for column in columns if column.type in (pa.binary(), pa.large_binary()))
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in binary)

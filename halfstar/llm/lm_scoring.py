@@ -91,10 +91,10 @@ def score_documents(
         logs = model.log_probabilities(symbols, counts) - np.log(masses)[symbols]
         return arrays.sums(logs, arrays.offsets_of(counts)) / math.log(10)
 
-    in_context = docs.withColumn("context", per_text(per_unit_of_mass, "double")("text"))
+    beside = "doc_id", "held_out", per_text(per_unit_of_mass, "double")("text").alias("context")
     log_masses = F.col("lift") + F.col("n_terms") * math.log10(SMOOTHING)
     score = log_masses + F.col("context")
-    return sum_over_terms(in_context, tokens_of, vocabulary, list(values)).select(
+    return sum_over_terms(docs, tokens_of, vocabulary, list(values), beside).select(
         "doc_id",
         "held_out",
         F.col("n_terms").alias("n_tokens"),

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
@@ -41,9 +41,10 @@ def sum_over_terms(
     split: Splitter,
     vocabulary: Sized,
     values: Sequence[str],
+    beside: Sequence[Column | str],
     frequent_bytes: int = FREQUENT_BYTES,
 ) -> DataFrame:
-    """Replace ``text`` by ``n_terms`` and by the sum of each of ``values`` over its terms.
+    """For each row the columns ``beside``, ``n_terms`` and each of ``values`` summed over its text.
 
     ``vocabulary`` has the columns of ``count_terms`` and the values. A term it lacks adds nothing.
     """
@@ -58,10 +59,11 @@ def sum_over_terms(
         f"n_terms bigint, {value_types}rest array<struct<term: binary, times: int>>",
         WIDE_SLICE_BYTES,
     )
-    others = [name for name in docs.columns if name != "text"]
-    tallied = docs.select(*others, tally("text").alias("tally")).select(*others, "tally.*")
+    tallied = docs.select(*beside, tally("text").alias("tally"))
+    others = tallied.columns[:-1]
     # The numbers are only read back from storage, so a repeated task can't change them.
-    tallied = stage(tallied.withColumn("row_number", F.monotonically_increasing_id())).rows
+    number = F.monotonically_increasing_id().alias("row_number")
+    tallied = stage(tallied.select(*others, "tally.*", number)).rows
 
     remainders = (
         tallied.select("row_number", F.inline("rest"))

@@ -37,8 +37,9 @@ def count_tokens(
         return pa.array(counts, pa.int64())
 
     vocabulary = stage(count_terms(docs, split).withColumn("n_tokens", pieces("term")))
-    sized = docs.select("doc_id", F.octet_length(utf8()).cast("long").alias("n_bytes"), "text")
-    return sum_over_terms(sized, split, vocabulary, ["n_tokens"], frequent_bytes).drop("n_terms")
+    beside = "doc_id", F.octet_length(utf8()).cast("long").alias("n_bytes")
+    counts = sum_over_terms(docs, split, vocabulary, ["n_tokens"], beside, frequent_bytes)
+    return counts.drop("n_terms")
 
 
 def _load_byte_level(path: str) -> Tokenizer:
