@@ -28,12 +28,12 @@ class NeighbourSettings:
     resembles no other.
     """
 
-    gain: float = 1.0
+    gain: float = 2.0
     penalty: float = 5.0
     damping: float = 0.01
 
 
-DEFAULT_NEIGHBOURS = {"movie": NeighbourSettings(), "user": NeighbourSettings()}
+DEFAULT_NEIGHBOURS = NeighbourSettings()
 
 
 def predict_from_neighbours(
@@ -41,14 +41,13 @@ def predict_from_neighbours(
     factors: FactorModel,
     pairs: DataFrame,
     alike: str,
-    settings: NeighbourSettings | None = None,
+    settings: NeighbourSettings = DEFAULT_NEIGHBOURS,
 ) -> DataFrame:
     """Add ``pred``, which is null unless both the user and the movie were trained on.
 
     With ``alike`` 'movie' it draws on the user's ratings of similar movies, and with 'user' on
     similar users' ratings of the movie. ``factors`` must have been learned from ``ratings``.
     """
-    settings = settings or DEFAULT_NEIGHBOURS[alike]
     shared_id, vector = f"{OTHER_SIDE[alike]}_id", f"{alike}_vector"
     length: Column = F.sqrt(dot(vector, vector, factors.rank) + settings.damping)
     pull = sql_array(

@@ -178,7 +178,7 @@ def test_neighbour_predictions_equal_the_sum_over_neighbours(
     spark, odd_dir, factors, odd_scores, alike
 ):
     (b_user, _), (b_movie, _) = side_of(factors, "user"), side_of(factors, "movie")
-    vectors, settings = side_of(factors, alike)[1], DEFAULT_NEIGHBOURS[alike]
+    vectors, settings = side_of(factors, alike)[1], DEFAULT_NEIGHBOURS
     directions = vectors.div(np.sqrt((vectors**2).sum(axis=1) + settings.damping), axis=0)
     key, shared = f"{alike}_id", f"{OTHER_SIDE[alike]}_id"
     ratings, events = read_ratings(spark, odd_dir), read_new_ratings(spark, odd_dir)
