@@ -161,7 +161,7 @@ def test_a_merge_can_be_stopped_and_repeated(
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "write_text", stop)
         merge(spark, odd_dir, output_dir)
-    assert_same_rows(stored(name).drop("status"), first)
+    assert_same_rows(stored(name).select(*first[0].asDict()), first)
     again = merge(spark, odd_dir, output_dir)
     assert_same_rows(again.drop("status"), first)
     assert again.where("status = 'inserted'").isEmpty()
