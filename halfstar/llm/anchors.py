@@ -5,9 +5,13 @@ windows pick anchors at the same offset, and neighbouring windows mostly pick th
 An *excerpt* is the text of all the windows that share an anchor, and its *lead* is how much of it
 comes before the anchor. A window is repeated if an excerpt elsewhere agrees with its own far enough
 on both sides of the anchor.
+
+A periodic passage gives the same excerpt over and over. The first then stands for them all, and its
+*trail* is how much later the last one starts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -56,6 +60,25 @@ def choose_anchors(
     return text[whole], starts[whole], anchors[whole], ends[whole]
 
 
+def pieces_of(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """Some ranges of the bytes, one at a time."""
+    return (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+
+
+def fold_periods(
+    text: np.ndarray, starts: np.ndarray, excerpts: Iterable[bytes], window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which excerpts to keep, and their trails. The last of a run stays, as its repeat."""
+    echoes = np.zeros(len(starts), bool)
+    echoes[1:] = [first == second for first, second in pairwise(excerpts)]
+    echoes[1:] &= (text[1:] == text[:-1]) & (np.diff(starts) <= window)
+    firsts, sizes = arrays.equal_runs(np.cumsum(~echoes))
+    trails = np.zeros(len(starts), np.int64)
+    trails[firsts] = starts[firsts + sizes - 1] - starts[firsts]
+    kept = np.union1d(firsts, firsts + sizes - 1)
+    return kept, trails[kept]
+
+
 def extend_matches(
     ahead: np.ndarray,
     behind: np.ndarray,
@@ -124,11 +147,9 @@ def crowded_spans(
     spans = attach(excerpts.drop("excerpt"), {"variant": judged}).select(
         "doc",
         (F.col("start") + F.array_min(repeated["offset"])).alias("start"),
-        (F.col("start") + F.array_max(repeated["offset"]) + window).alias("end"),
+        (F.col("start") + F.array_max(repeated["offset"]) + window + F.col("trail")).alias("end"),
     )
-    # Spans that start less than a window apart overlap, and a periodic text has one per position.
-    nearby = spans.dropna().groupBy("doc", F.expr(f"start div {window}").alias("cell"))
-    return nearby.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("cell")
+    return spans.dropna()
 
 
 def spans_by_document(spans: DataFrame) -> Sized:

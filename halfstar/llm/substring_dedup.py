@@ -27,6 +27,8 @@ from halfstar.llm.anchors import (
     crowd_size,
     crowded_spans,
     extend_matches,
+    fold_periods,
+    pieces_of,
     spans_by_document,
     with_spans,
 )
@@ -46,7 +48,8 @@ SIGHTINGS = 16
 MAX_COMMON_BLOCKS = 2_000_000
 NO_HIT = np.iinfo(np.uint64).max
 EXCERPTS = (
-    "doc binary, doc_id bigint, start int, lead int, excerpt binary, mark bigint, crowded boolean"
+    "doc binary, doc_id bigint, start int, lead int, trail int, excerpt binary, "
+    "mark bigint, crowded boolean"
 )
 
 
@@ -128,14 +131,17 @@ class Blocks:
             reach=self.window - self.size,
         )
         text, starts, places, ends = (part[priorities[chosen[2]] != NO_HIT] for part in chosen)
-        marks, data = marks[np.searchsorted(at, places)], texts.data.tobytes()
-        edges = zip(words.starts[starts].tolist(), words.ends[ends - 1].tolist())
+        data, edges = texts.data.tobytes(), np.stack([words.starts[starts], words.ends[ends - 1]])
+        kept, trails = fold_periods(text, starts, pieces_of(data, *edges), self.window)
+        text, starts, places = text[kept], starts[kept], places[kept]
+        marks = marks[np.searchsorted(at, places)]
         return {
             "doc": keys.take(text),
             "doc_id": doc_ids.take(text),
             "start": starts - words.offsets[text],
             "lead": places - starts,
-            "excerpt": pa.array([data[start:end] for start, end in edges], pa.binary()),
+            "trail": trails,
+            "excerpt": pa.array(pieces_of(data, *edges[:, kept]), pa.binary()),
             "mark": marks,
             "crowded": _is_in(marks, crowded),
         }
@@ -156,7 +162,8 @@ class Blocks:
         found, left, right = extend_matches(ahead, behind, behind_order, self.window, doc_ids)
         rows = order[found]
         at = (excerpts["start"].to_numpy() + leads)[rows]
-        return {"doc": excerpts["doc"].take(rows), "start": at - left, "end": at + right}
+        ends = at + right + excerpts["trail"].to_numpy()[rows]
+        return {"doc": excerpts["doc"].take(rows), "start": at - left, "end": ends}
 
 
 def remove_repeated_passages(

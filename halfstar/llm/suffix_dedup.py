@@ -36,6 +36,8 @@ from halfstar.llm.anchors import (
     crowd_size,
     crowded_spans,
     extend_matches,
+    fold_periods,
+    pieces_of,
     spans_by_document,
     with_spans,
 )
@@ -49,14 +51,14 @@ from halfstar.storage.scratch import discard
 from halfstar.storage.sized import Sized
 
 MIN_WINDOW = 16
-# Excerpts are cut from this much of a text at a time, since a periodic text has very many.
+# Excerpts are cut from this much of a text at a time, to bound the rows of a long one.
 STRETCH_BYTES = 1 << 16
 RUN_BYTES = 24 << 20
 MIN_RANGE_SUFFIXES, MAX_RANGE_SUFFIXES = 500, 50_000
 RANGES_PER_PARTITION = 4
 MAX_SPLITTERS = 4096
 SAMPLES_PER_SPLITTER = 16
-ORIGIN = np.dtype([("doc", "V16"), ("anchor", "<i4"), ("lead", "<i4")])
+ORIGIN = np.dtype([("doc", "V16"), ("anchor", "<i4"), ("lead", "<i4"), ("trail", "<i4")])
 RUNS = "range bigint, suffixes binary, leads binary, origins binary"
 
 
@@ -116,7 +118,7 @@ def remove_repeated_bytes(
 
 def _shared_excerpts(docs: DataFrame, window: int) -> Sized:
     """The excerpts whose suffix begins like another one, marked ``crowded`` if like very many."""
-    schema = "doc binary, start int, lead int, size int, prefix bigint"
+    schema = "doc binary, start int, lead int, trail int, size int, prefix bigint"
     found = stage(map_texts(docs, partial(_find_anchors, window=window), schema, "doc"))
     is_crowded = F.col("count") >= crowd_size(docs, docs.count())
     prefixes = found.rows.groupBy("prefix").count().where(F.col("count") > 1)
@@ -125,7 +127,7 @@ def _shared_excerpts(docs: DataFrame, window: int) -> Sized:
         attach(found.rows, {"prefix": prefixes})
         .where(F.col("crowded").isNotNull())
         .groupBy("doc", F.expr(f"start div {STRETCH_BYTES}").alias("stretch"))
-        .agg(F.collect_set(F.struct("start", "lead", "size", "crowded")).alias("wanted"))
+        .agg(F.collect_set(F.struct("start", "lead", "trail", "size", "crowded")).alias("wanted"))
     )
     discard(found)
     discard(prefixes)
@@ -145,14 +147,17 @@ def _find_anchors(texts: Texts, keys: pa.Array, window: int) -> dict:
     text, starts, places, ends = choose_anchors(
         lambda start, end: loads[start:end] * arrays.GOLDEN_RATIO, texts.offsets, window, reach
     )
-    data, size = texts.data.tobytes(), window - reach
-    prefixes = [xxhash.xxh3_64_intdigest(data[at : at + size]) for at in places.tolist()]
+    data = texts.data.tobytes()
+    kept, trails = fold_periods(text, starts, pieces_of(data, starts, ends), window)
+    text, starts, places, ends = text[kept], starts[kept], places[kept], ends[kept]
+    prefixes = map(xxhash.xxh3_64_intdigest, pieces_of(data, places, places + window - reach))
     return {
         "doc": keys.take(text),
         "start": starts - texts.offsets[text],
         "lead": places - starts,
+        "trail": trails,
         "size": ends - starts,
-        "prefix": np.array(prefixes, np.uint64).view(np.int64),
+        "prefix": np.fromiter(prefixes, np.uint64).view(np.int64),
     }
 
 
@@ -174,7 +179,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], ranges: Ranges) -> Iterator[
     for table in gather(batches, RUN_BYTES):
         origins = np.empty(len(table), ORIGIN)
         origins["doc"] = Texts.of(table["doc"]).data.view("V16")
-        origins["lead"] = table["lead"].to_numpy()
+        origins["lead"], origins["trail"] = table["lead"].to_numpy(), table["trail"].to_numpy()
         origins["anchor"] = table["start"].to_numpy() + origins["lead"]
 
         excerpts = (excerpt for part in table["excerpt"].chunks for excerpt in part.to_pylist())
@@ -215,7 +220,8 @@ def _merge_range(runs: pa.Table, window: int) -> dict:
     found, left, right = extend_matches(ahead, np.array(behind), np.array(order), window)
     hits = origins[suffix_array[found]]
     docs = pa.array(hits["doc"].tolist(), pa.binary())
-    return {"doc": docs, "start": hits["anchor"] - left, "end": hits["anchor"] + right}
+    ends = hits["anchor"] + right + hits["trail"]
+    return {"doc": docs, "start": hits["anchor"] - left, "end": ends}
 
 
 def _window_digests(excerpt: Column, window: int) -> Column:

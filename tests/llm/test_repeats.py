@@ -148,6 +148,11 @@ def test_a_long_periodic_text_repeats_itself(spark):
     assert_bytes_match(spark, [(1, f"start {'ab' * 70_000} end"), (2, "c" * 400)], 400)
 
 
+def test_a_periodic_passage_repeats_a_shorter_earlier_one(spark):
+    later = f"start {'tick tock ' * 30_000}{prose(1, 60)} {'tick tock ' * 30}end {'la ' * 99}"
+    assert_passages_match(spark, [(1, "tock tick " * 25), (2, later), (3, "la " * 49)], 50)
+
+
 def test_cuts_can_be_widened_to_whole_characters(spark):
     # The first letters end in the same byte, and the last ones start with the same byte.
     docs = documents(spark, [(1, "1é0123456789abcdefé1"), (2, "2ĩ0123456789abcdefè2")])
