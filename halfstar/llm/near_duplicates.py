@@ -4,11 +4,13 @@ Copies of a text count as one node. Nodes that agree in a band of their signatur
 and the classes are the components of all pairs in a bucket that reach the threshold. Those pairs
 are never listed:
 
-1. Each node is compared with one pivot per bucket. That joins up nearly every family of copies.
-2. Of the buckets that still span several classes, only those nodes stay in play that have enough
+1. A bucket's smallest node is its pivot, and the buckets of one pivot form a *circle*. So the many
+   similar buckets of a family of copies come down to a few circles.
+2. Each node is compared with the pivots of its circles. That joins up nearly every family.
+3. In the circles that still span several classes, only those nodes stay in play that have enough
    shingles in common with other classes. That rules out texts which merely share boilerplate.
-3. The rest of each bucket is cut into tiles of bounded size, and a tile returns only the links
-   that join two of its classes. No bucket is capped, so no link is lost.
+4. The rest of each circle is cut into tiles of bounded size, and a tile returns only the links
+   that join two of its classes. Nothing is capped, so no link is lost.
 """
 
 from dataclasses import dataclass
@@ -29,7 +31,7 @@ from halfstar.storage.scratch import discard
 from halfstar.storage.sized import Sized
 
 CHUNK_BYTES = 2 << 20
-CHUNK_TEXTS = 512
+CHUNK_TEXTS = 256
 # Allowances for rounding, in the exact similarity and in the bounds that come before it.
 EXACT_SLACK, BOUND_SLACK = 1e-9, 1e-3
 
@@ -122,12 +124,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> Sized:
     # The numbers are only read back from storage, and no result depends on which text gets which.
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _shared_buckets(nodes.rows)
-    bodies = _bodies(docs, nodes.rows.join(members.rows.select("node").distinct(), "node"))
+    members = _circles(nodes.rows)
+    bodies = _bodies(docs, nodes.rows.join(members.rows, "node", "left_semi"))
     roots = connected_components(_pivot_links(members.rows, bodies, similarity))
-    undecided = _undecided(members.rows, roots, bodies, similarity)
-    if undecided.n_rows:
-        links = map_groups(_tiles(undecided.rows, bodies), "tile", similarity.link_tile, LINKS)
+    mixed = _in_mixed_circles(_with_roots(members.rows, roots))
+    if mixed.n_rows:
+        tiles = _tiles(_undecided(mixed.rows, bodies, similarity).rows, bodies)
+        links = map_groups(tiles, "tile", similarity.link_tile, LINKS)
         roots = connected_components(links.union(roots.rows))
 
     rooted = _with_roots(nodes.rows.drop("buckets"), roots)
@@ -145,7 +148,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> Sized:
             (F.col("digest") == F.col("first.digest")).alias("leads"),
         )
     )
-    for table in (nodes, members, bodies, undecided, totals):
+    for table in (nodes, members, bodies, mixed, totals):
         discard(table)
     return classes
 
@@ -154,14 +157,14 @@ def _with_roots(rows: DataFrame, roots: Sized) -> DataFrame:
     return rows.join(roots.rows, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_buckets(nodes: DataFrame) -> Sized:
-    """The members of the buckets that have several, with the bucket's ``pivot`` and ``size``."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    buckets = stage(sizes.where("size > 1"))
-    shared = stage(attach(members, {"bucket": buckets}).where("size > 1"))
-    discard(buckets)
-    return shared
+def _circles(nodes: DataFrame) -> Sized:
+    """Each ``node`` with the ``pivot`` of every bucket that it shares with another node."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    pivots = stage(sizes.where("size > 1").drop("size"))
+    members = stage(attach(entries, {"bucket": pivots}).select("pivot", "node").dropna().distinct())
+    discard(pivots)
+    return members
 
 
 def _bodies(docs: DataFrame, nodes: DataFrame) -> Sized:
@@ -173,40 +176,32 @@ def _bodies(docs: DataFrame, nodes: DataFrame) -> Sized:
 
 
 def _pivot_links(members: DataFrame, bodies: Sized, similarity: Similarity) -> DataFrame:
-    pairs = members.where("node != pivot").select("node", F.col("pivot").alias("root")).distinct()
+    pairs = members.where("node != pivot").select("node", F.col("pivot").alias("root"))
     pivots = bodies.select(F.col("node").alias("root"), F.col("text").alias("partner"))
     texts = attach(pairs.join(bodies.rows.drop("n_bytes"), "node"), {"root": pivots}, like=pairs)
     return texts.where(per_text(similarity.holds, "boolean")("text", utf8("partner")))
 
 
-def _in_mixed_buckets(members: DataFrame) -> Sized:
-    """The members of the buckets that span several classes. Buckets with equal members are one."""
-    buckets = members.groupBy("bucket").agg(
-        (F.min("root") != F.max("root")).alias("mixed"),
-        F.struct(F.min("node"), F.count("*"), F.bit_xor(F.xxhash64("node"))).alias("content"),
-    )
-    mixed = buckets.where("mixed").groupBy("content", "mixed").agg(F.min("bucket").alias("bucket"))
-    mixed = stage(mixed.drop("content"))
-    found = stage(attach(members, {"bucket": mixed}).where("mixed").drop("mixed"))
-    discard(mixed)
+def _in_mixed_circles(members: DataFrame) -> Sized:
+    """The members of the circles that span several classes and have a pair not yet compared."""
+    is_mixed = (F.count("*") > 2) & (F.min("root") != F.max("root"))
+    circles = stage(members.groupBy("pivot").agg(is_mixed.alias("mixed")).where("mixed"))
+    found = stage(attach(members, {"pivot": circles}).where("mixed").drop("mixed"))
+    discard(circles)
     return found
 
 
-def _undecided(members: DataFrame, roots: Sized, bodies: Sized, similarity: Similarity) -> Sized:
-    """The bucket members that could still have a near duplicate in another class.
+def _undecided(members: DataFrame, bodies: Sized, similarity: Similarity) -> Sized:
+    """The members that could still have a near duplicate in another class, with their ``load``.
 
     Similarity never exceeds the weight of a text's shingles that the other text has too.
     """
-    beyond_pivots = members.where("size > 2").select("bucket", "node")
-    mixed = _in_mixed_buckets(_with_roots(beyond_pivots, roots))
-    if not mixed.n_rows:
-        return mixed
-    texts = mixed.rows.select("node", "root").distinct().join(bodies.rows, "node")
+    texts = members.select("node", "root").distinct().join(bodies.rows, "node")
     schema = "node bigint, root bigint, shingle bigint, weight float"
     shingles = stage(map_texts(texts, similarity.shingle_rows, schema, "node", "root"))
     spread = shingles.rows.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("spread"))
     spread = stage(spread.where("spread"))
-    exposed = stage(
+    exposed = (
         attach(shingles.rows, {"shingle": spread})
         .where("spread")
         .groupBy("node")
@@ -215,23 +210,24 @@ def _undecided(members: DataFrame, roots: Sized, bodies: Sized, similarity: Simi
         .join(bodies.rows, "node")
         .select("node", F.greatest("n_bytes", F.lit(CHUNK_BYTES // CHUNK_TEXTS)).alias("load"))
     )
-    undecided = _in_mixed_buckets(mixed.rows.join(exposed.rows, "node"))
-    for table in (mixed, shingles, spread, exposed):
-        discard(table)
+    undecided = stage(members.join(exposed, "node"))
+    discard(shingles)
+    discard(spread)
     return undecided
 
 
 def _tiles(members: DataFrame, bodies: Sized) -> DataFrame:
     """The ``root`` and ``text`` of the members of each ``tile``, which is a pair of chunks.
 
-    A bucket's main class, if it fills a chunk, gets chunks of its own. Those come last and never
+    A circle's main class, if it fills a chunk, gets chunks of its own. Those come last and never
     meet each other, so a large family costs only its comparison with the few outside it.
     """
-    by_class = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
+    by_class = members.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
     main_chunks = F.floor(F.max("load") / CHUNK_BYTES)
     other_load = F.sum("load") - F.when(main_chunks > 0, F.max("load")).otherwise(0)
     layouts = stage(
-        by_class.groupBy("bucket").agg(
+        by_class.groupBy("pivot").agg(
+            F.count("*").alias("n_classes"),
             F.when(main_chunks > 0, F.max_by("root", "load")).alias("main"),
             main_chunks.alias("n_main"),
             F.ceil(other_load / CHUNK_BYTES).alias("n_other"),
@@ -241,9 +237,8 @@ def _tiles(members: DataFrame, bodies: Sized) -> DataFrame:
     n_main, n_other = F.col("n_main"), F.col("n_other")
     own = F.when(in_main, n_other + F.pmod(scatter, n_main)).otherwise(F.pmod(scatter, n_other))
     met = F.sequence(F.lit(0), F.when(in_main, n_other).otherwise(n_other + n_main) - 1)
-    placed = attach(members, {"bucket": layouts}).select(
-        "bucket", "node", "root", own.alias("own"), F.explode(met).alias("met")
-    )
-    tile = F.concat_ws(":", "bucket", F.least("own", "met"), F.greatest("own", "met"))
+    placed = attach(members, {"pivot": layouts}).where("n_classes > 1")
+    placed = placed.select("pivot", "node", "root", own.alias("own"), F.explode(met).alias("met"))
+    tile = F.concat_ws(":", "pivot", F.least("own", "met"), F.greatest("own", "met"))
     placed = placed.select("node", "root", tile.alias("tile"))
     return placed.join(bodies.rows, "node").select("tile", "root", "text")
