@@ -70,6 +70,16 @@ class EffectsGrid:
         tables = self._with_effects(lambda b: F.array(*(b[slot] for slot in slots)))
         return EffectsGrid(tuple(penalties), self.movies, tables)
 
+    def stored(self) -> "EffectsGrid":
+        """A four-term grid with its year and genres effects computed once, for repeated use."""
+        years, genres = (self.tables[term].rows for term in CATEGORY_TERMS)
+        both = materialize(years.unionByName(genres, allowMissingColumns=True))
+        categories = {
+            term: both.derive(both.rows.dropna(subset=f"n_{term}").select(rows.columns))
+            for term, rows in zip(CATEGORY_TERMS, (years, genres), strict=True)
+        }
+        return replace(self, tables=self.tables | categories)
+
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add what ``prediction`` needs to rows with ``user_id`` and ``movie_id``."""
         rows = attach(pairs, {"movie_id": self.movies.table, "user_id": self.tables["user"]})

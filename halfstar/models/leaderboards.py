@@ -128,7 +128,7 @@ def refit(
 ) -> Finalists:
     """Fit the tuned methods anew. Only their penalties carry over from tuning."""
     distinct = list(dict.fromkeys(penalties.values()))
-    return Finalists(fit_grid(development, catalogue, distinct), penalties)
+    return Finalists(fit_grid(development, catalogue, distinct).stored(), penalties)
 
 
 def fit_method(

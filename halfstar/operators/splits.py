@@ -17,7 +17,7 @@ from halfstar.storage.sized import Sized
 # The names of the draws for the validation set and for the test set.
 OUTER, INNER = "outer", "inner"
 SPLIT_NAMES = ("train", "test", "dropped", "validation")
-IS_WARM = "cold_user IS NULL AND cold_movie IS NULL"
+IS_WARM = "cold_user[0] IS NOT TRUE AND cold_movie[1] IS NOT TRUE"
 
 
 @dataclass(frozen=True)
@@ -87,21 +87,18 @@ def _hold_out(pool: Pool, draw: Draw) -> Holdout:
     marked, n_held = mark_held(pool, draw)
     columns = [name for name in pool.rows.columns if name != draw.ticket]
 
+    # One row per number says whether it is cold as a user and as a movie, so both joins share it.
     ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "movie_id").alias("is_user", "id")
-    wholly_held = materialize(
-        marked.select(ids, "held")
-        .groupBy("is_user", "id")
-        .agg(F.every("held").alias("is_cold"))
-        .where("is_cold")
-    )
+    sides = sql_array(["every(if(is_user, held, NULL))", "every(if(is_user, NULL, held))"])
+    by_id = marked.select(ids, "held").groupBy("id").agg(sides.alias("cold"))
+    cold_ids = materialize(by_id.where("cold[0] OR cold[1]"))
 
-    def cold_ids(side: str) -> Sized:
-        own = wholly_held.rows.where(F.col("is_user") == (side == "user"))
-        return wholly_held.derive(own.selectExpr(f"id AS {side}_id", f"is_cold AS cold_{side}"))
+    def as_table_of(side: str) -> Sized:
+        return cold_ids.derive(cold_ids.rows.toDF(f"{side}_id", f"cold_{side}"))
 
     flagged = attach(
         marked.where("held").select(columns),
-        {"user_id": cold_ids("user"), "movie_id": cold_ids("movie")},
+        {"user_id": as_table_of("user"), "movie_id": as_table_of("movie")},
     )
     scale = list(pool.rating_counts or ())
     per_rating = sql_array(f"count_if(rating = {value!r}D AND {IS_WARM})" for value in scale)

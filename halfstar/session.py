@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results don't depend on these. The jobs run many small plans, so they gain from keeping more
-# generated code and from not recording a Python call site for every expression. A Python worker
-# that stays silent for an hour is killed, so that its task is tried again instead of hanging.
+# Results don't depend on these. A Python worker that stays silent for an hour is killed, so that
+# its task is tried again instead of hanging. The jobs run many small plans, so they gain from finer
+# splits of files, from keeping more generated code and from not recording Python call sites.
 SESSION_SETTINGS = {
     "spark.python.worker.idleTimeoutSeconds": "3600",
     "spark.python.worker.killOnIdleTimeout": "true",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
