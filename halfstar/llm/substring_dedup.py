@@ -77,14 +77,14 @@ class Blocks:
         marks = ((hashes >> 32) * self.n_buckets >> 32) << TAG_BITS | hashes & (1 << TAG_BITS) - 1
         return marks.view(np.int64), starts, counts
 
-    def pack_probes(self, texts: Texts, doc_ids: pa.Array) -> dict:
+    def pack_probes(self, texts: Texts, handles: pa.Array) -> dict:
         """A row per bucket. The lowest bit of a packed tag says whether the block is indexed."""
         marks, _, counts = self.marks(texts.words())
         tags = (marks << 1 | (arrays.ranges(0, counts) % self.size == 0)).astype(np.uint32)
         sent = np.flatnonzero(~_is_in(marks, self.common))
         by_bucket = np.sort(marks[sent] >> TAG_BITS << 32 | sent)
         order, buckets = by_bucket & 0xFFFFFFFF, by_bucket >> 32
-        tags, owners = tags[order], np.repeat(doc_ids.to_numpy(), counts)[order]
+        tags, owners = tags[order], np.repeat(handles.to_numpy(), counts)[order]
 
         firsts, _ = arrays.equal_runs(buckets)
         steps = np.diff(owners, prepend=0)
@@ -93,26 +93,26 @@ class Blocks:
         return {
             "bucket": buckets[firsts],
             "tags": Texts(tags.view(np.uint8), 4 * np.append(firsts, len(tags))).to_arrow(),
-            "id_steps": pa.array(map(compress, np.split(steps, firsts)[1:]), pa.binary()),
+            "handle_steps": pa.array(map(compress, np.split(steps, firsts)[1:]), pa.binary()),
         }
 
     def probe(self, bucket: pa.Table) -> dict:
         """The documents that hit an indexed block of one bucket, unless only its own does."""
         decompress = zstandard.ZstdDecompressor().decompress
-        steps = map(decompress, bucket["id_steps"].to_pylist())
-        doc_ids = np.concatenate([np.frombuffer(own, np.int64).cumsum() for own in steps])
+        steps = map(decompress, bucket["handle_steps"].to_pylist())
+        handles = np.concatenate([np.frombuffer(own, np.int64).cumsum() for own in steps])
         packed = Texts.of(bucket["tags"]).data.view(np.uint32)
         tags = packed >> 1
 
         hit = _is_in(tags, tags[packed & 1 == 1])
-        order = np.lexsort((doc_ids[hit], tags[hit]))
-        tags, doc_ids = tags[hit][order], doc_ids[hit][order]
+        order = np.lexsort((handles[hit], tags[hit]))
+        tags, handles = tags[hit][order], handles[hit][order]
         firsts, sizes = arrays.equal_runs(tags)
         crowded = np.repeat(sizes >= self.crowd, sizes)
-        report = np.repeat(doc_ids[firsts] != doc_ids[firsts + sizes - 1], sizes)
-        report[1:] &= (tags[1:] != tags[:-1]) | (doc_ids[1:] != doc_ids[:-1])
+        report = np.repeat(handles[firsts] != handles[firsts + sizes - 1], sizes)
+        report[1:] &= (tags[1:] != tags[:-1]) | (handles[1:] != handles[:-1])
         marks = bucket["bucket"][0].as_py() << TAG_BITS | tags[report].astype(np.int64)
-        return {"doc_id": doc_ids[report], "mark": marks, "crowded": crowded[report]}
+        return {"handle": handles[report], "mark": marks, "crowded": crowded[report]}
 
     def excerpts(self, texts: Texts, keys, doc_ids, hits, crowded_hits) -> dict:
         """The text around hits. Of the hits inside a window, just one serves as its anchor."""
@@ -229,16 +229,19 @@ def _plan_blocks(docs: DataFrame, window: int) -> Blocks:
 
 
 def _excerpts_of_hits(docs: DataFrame, blocks: Blocks) -> Sized:
-    packed = "bucket bigint, tags binary, id_steps binary"
-    probes = map_texts(docs, blocks.pack_probes, packed, "doc_id", slice_bytes=WIDE_SLICE_BYTES)
-    hits = map_groups(probes, "bucket", blocks.probe, "doc_id bigint, mark bigint, crowded boolean")
+    """Hits find their way back by a ``handle``: the id, which packs best, unless ids repeat."""
+    ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    docs = docs.withColumn("handle", F.col("doc_id") if ids_are_unique else F.xxhash64("doc"))
+    packed = "bucket bigint, tags binary, handle_steps binary"
+    probes = map_texts(docs, blocks.pack_probes, packed, "handle", slice_bytes=WIDE_SLICE_BYTES)
+    hits = map_groups(probes, "bucket", blocks.probe, "handle bigint, mark bigint, crowded boolean")
     hits = stage(
-        hits.groupBy("doc_id").agg(
+        hits.groupBy("handle").agg(
             F.collect_set("mark").alias("hits"),
             F.collect_set(F.when(F.col("crowded"), F.col("mark"))).alias("crowded_hits"),
         )
     )
-    with_hits = docs.join(hits.rows, "doc_id", "left" if len(blocks.common) else "inner")
+    with_hits = docs.join(hits.rows, "handle", "left" if len(blocks.common) else "inner")
     further = "doc", "doc_id", "hits", "crowded_hits"
     excerpts = map_texts(with_hits, blocks.excerpts, EXCERPTS, *further)
     excerpts = stage(excerpts, n_crowded=F.count_if("crowded"))
