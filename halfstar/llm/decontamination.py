@@ -24,7 +24,7 @@ from halfstar.llm.texts import Texts, Tokens
 from halfstar.storage.scratch import discard
 from halfstar.storage.sized import measure
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 FILTER_BITS_PER_PIECE = 32
 MATCHES = "array<struct<item_id: bigint, edits: int, item_words: int>>"
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 BATCH_BYTES = 8 << 20
 GZIP_MAGIC = b"\x1f\x8b"
-CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
+CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,9})\s*$", re.IGNORECASE | re.MULTILINE)
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 FRAMES = pa.schema(
     [
@@ -107,7 +107,7 @@ def _read_record(first_line: bytes, stream: BinaryIO) -> dict:
         lines.append(line)
     head = b"".join(lines)
     if not (length := CONTENT_LENGTH.search(head)):
-        raise ValueError("a record has no valid Content-Length")
+        raise ValueError("a record has no Content-Length below 1 GB")
     block = stream.read(int(length[1]))
     if len(block) < int(length[1]):
         raise ValueError("the file ends inside a record")
