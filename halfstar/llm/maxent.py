@@ -162,7 +162,8 @@ def _sum_by_row(rows: np.ndarray, errors: np.ndarray, n_rows: int) -> tuple[np.n
     first_cell = np.empty(n_rows, np.int64)
     first_cell[touched] = np.arange(len(touched)) * width
     gradient = np.zeros(len(touched) * width, np.float32)
+    # The errors inherit an unpickled copy of their dtype, which would put add.at on its slow path.
+    errors = errors.view(np.float32).ravel()
     for feature_rows in rows:
-        cells = first_cell[feature_rows][:, None] + np.arange(width)
-        np.add.at(gradient, cells.ravel(), errors.ravel())
+        np.add.at(gradient, (first_cell[feature_rows][:, None] + np.arange(width)).ravel(), errors)
     return touched, times[touched], gradient.reshape(-1, width)
