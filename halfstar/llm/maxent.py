@@ -19,8 +19,10 @@ from halfstar.llm.texts import Texts
 
 # Keeps every logit where single precision can take its exponential.
 MAX_LOGIT = 40.0
-# Added to AdaGrad's squared gradients, so that a feature seen once or twice moves little.
-DAMPING = 8.0
+# Added to how often a row was seen, so that a feature met once or twice moves little.
+DAMPING = 100
+# The furthest that one batch can move a weight.
+MAX_MOVE = 2.0
 
 # Turns texts into their symbols, end to end, and the number of symbols in each text.
 Reader = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
@@ -38,8 +40,8 @@ class MaxentSettings:
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     hash_bits: int = 16
     rounds: int = 3
-    batch_size: int = 4096
-    learning_rate: float = 0.3
+    batch_size: int = 2048
+    learning_rate: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -69,23 +71,32 @@ class MaxentModel:
         for batch, prior, rows, target in self._choices(symbols, counts):
             logits = self._logits(prior, rows)
             chosen = logits[np.arange(len(target)), target]
-            result[batch] += chosen - np.log(_row_sums(np.exp(logits, out=logits)))
+            result[batch] += chosen - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
         return result
 
-    def learn(self, symbols: np.ndarray, counts: np.ndarray, squares: np.ndarray) -> None:
-        """Take AdaGrad steps in place. ``squares`` holds the sums of the squared gradients."""
-        limit = MAX_LOGIT / len(self.settings.templates)
+    def learn(self, symbols: np.ndarray, counts: np.ndarray, chance: np.random.Generator) -> None:
+        """Take stochastic gradient steps in place, smaller ones the more often a row was seen.
+
+        The gradient is the true choice less the expected one. A draw from the model is an unbiased
+        estimate of the latter, with which a step changes just two weights per feature.
+        """
+        width, weights = self.settings.width, self.weights.ravel()
+        running_sums = np.tri(width, dtype=np.float32)
         for _, prior, rows, target in self._choices(symbols, counts):
-            errors = np.exp(self._logits(prior, rows))
-            errors /= _row_sums(errors)[:, None]
-            errors[np.arange(len(target)), target] -= 1
+            odds = running_sums @ np.exp(self._logits(prior, rows)).T
+            drawn = (odds[:-1] < odds[-1] * chance.random(len(target), np.float32)).sum(axis=0)
+
+            before = self.seen[rows]
+            np.add.at(self.seen, rows.ravel(), 1)
+            seen = self.seen[rows]
+            steps = self.settings.learning_rate / np.sqrt(DAMPING + seen)
+            steps = np.minimum(steps, MAX_MOVE / (seen - before)).astype(np.float32).ravel()
+            np.add.at(weights, (rows * width + target).ravel(), steps)
+            np.subtract.at(weights, (rows * width + drawn).ravel(), steps)
 
-            touched, times, gradient = _sum_by_row(rows, errors, len(self.weights))
-            squares[touched] = scale = squares.take(touched, axis=0) + gradient * gradient
-            gradient *= self.settings.learning_rate / np.sqrt(scale)
-            moved = self.weights.take(touched, axis=0) - gradient
-            self.weights[touched] = np.clip(moved, -limit, limit, out=moved)
-            self.seen[touched] += times
+    def copy(self) -> "MaxentModel":
+        """A model to train further. It gets plain dtypes, since unpickled ones slow ``add.at``."""
+        return replace(self, weights=self.weights.astype(np.float32), seen=self.seen.astype(int))
 
     def _choices(self, symbols: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """For each batch of symbols, the choice of their classes and then of the members."""
@@ -130,40 +141,21 @@ def train(model: MaxentModel, docs: DataFrame, read: Reader) -> MaxentModel:
         # A task sends each row once, so combining ahead of the shuffle would only widen the rows.
         mixed = updates.repartition("row").groupBy("row").agg(F.sum("times"), *means)
         rows, times, *columns = (column.to_numpy() for column in mixed.toArrow().columns)
-        model = replace(model, weights=model.weights.copy(), seen=model.seen.copy())
-        model.weights[rows] += np.column_stack(columns)
+        model, limit = model.copy(), MAX_LOGIT / len(settings.templates)
+        model.weights[rows] = np.clip(model.weights[rows] + np.column_stack(columns), -limit, limit)
         model.seen[rows] += times
     return model
 
 
 def _descent(start: MaxentModel, read: Reader) -> Callable:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = start.settings.width
-        local = replace(start, weights=start.weights.copy(), seen=np.zeros_like(start.seen))
-        squares = np.repeat((DAMPING + start.seen / width).astype(np.float32)[:, None], width, 1)
+        local, chance = start.copy(), np.random.default_rng(0)
         for (texts,) in text_slices(batches):
-            local.learn(*read(texts), squares)
-        rows = np.flatnonzero(local.seen).astype(np.int32)
+            local.learn(*read(texts), chance)
+        times = local.seen - start.seen
+        rows = np.flatnonzero(times).astype(np.int32)
         moved = local.weights[rows] - start.weights[rows]
-        changes = {f"change_{column}": moved[:, column] for column in range(width)}
-        yield pa.record_batch({"row": rows, "times": local.seen[rows], **changes})
+        changes = {f"change_{column}": change for column, change in enumerate(moved.T)}
+        yield pa.record_batch({"row": rows, "times": times[rows], **changes})
 
     return descend
-
-
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    return np.einsum("ij->i", matrix)
-
-
-def _sum_by_row(rows: np.ndarray, errors: np.ndarray, n_rows: int) -> tuple[np.ndarray, ...]:
-    """The rows that a batch touches, how often, and the sum of the errors of their examples."""
-    times = np.bincount(rows.ravel(), minlength=n_rows)
-    touched, width = np.flatnonzero(times > 0), errors.shape[1]
-    first_cell = np.empty(n_rows, np.int64)
-    first_cell[touched] = np.arange(len(touched)) * width
-    gradient = np.zeros(len(touched) * width, np.float32)
-    # The errors inherit an unpickled copy of their dtype, which would put add.at on its slow path.
-    errors = errors.view(np.float32).ravel()
-    for feature_rows in rows:
-        np.add.at(gradient, (first_cell[feature_rows][:, None] + np.arange(width)).ravel(), errors)
-    return touched, times[touched], gradient.reshape(-1, width)

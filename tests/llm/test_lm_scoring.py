@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import queries
 from halfstar.llm.lm_scoring import score_documents
-from halfstar.llm.maxent import DAMPING, MaxentModel, MaxentSettings
+from halfstar.llm.maxent import MaxentModel, MaxentSettings
 from halfstar.llm.tables import in_fold
 from halfstar.llm.texts import WORD
 from tests.compare import assert_same_rows
@@ -37,7 +37,7 @@ def unigram_scores(rows: list[tuple]):
 def test_the_probabilities_of_all_next_symbols_add_up_to_one():
     chance = np.random.default_rng(0)
     model = MaxentModel.unigram(chance.random(16), MaxentSettings(width=4, batch_size=64))
-    model.learn(chance.integers(0, 9, 2000), np.array([2000]), np.full_like(model.weights, DAMPING))
+    model.learn(chance.integers(0, 9, 2000), np.array([2000]), chance)
     continuations = np.array([[3, 1, 4, symbol] for symbol in range(16)])
     logs = model.log_probabilities(continuations.ravel(), np.full(16, 4)).reshape(16, 4)
     assert model.weights.any()
@@ -56,7 +56,9 @@ def test_skip_features_learn_what_follows_two_words_later(spark):
     scored = score_documents(docs, F.col("doc_id") < 0).where("held_out")
     scrambled, regular = scored.orderBy("doc_id").collect()
     assert abs(regular.base_score - scrambled.base_score) < 3
-    assert regular.score > scrambled.score + 30 > scrambled.base_score
+    assert regular.score > scrambled.score + 30
+    # Without the skip features, each of the 60 triples would be one of 8 * 200 * 8 at best.
+    assert regular.score > -60 * math.log10(8 * 200 * 8)
 
 
 def test_odd_rows(spark):
