@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> Sized:
     """Each linked ``node`` with the smallest node of its component as ``root``; roots have no row.
 
     ``links`` has the two ends of each link in those columns, in either order. Their number never
-    grows, every round is stored, and the rounds grow only with the logarithm of a chain's length.
+    grows and every step is stored. A long chain takes a logarithmic number of steps.
     """
     stored = stage(links.select("node", "root"))
     shares = stored.rows.coalesce(stored.n_bytes // LINK_BYTES_PER_TASK + 1)

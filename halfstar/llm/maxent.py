@@ -39,7 +39,7 @@ class MaxentSettings:
     width: int = 32
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     hash_bits: int = 16
-    rounds: int = 3
+    iterations: int = 3
     batch_size: int = 2048
     learning_rate: float = 1.0
 
@@ -126,7 +126,7 @@ class MaxentModel:
 def train(model: MaxentModel, docs: DataFrame, read: Reader) -> MaxentModel:
     """One pass over all of ``docs`` by iterative parameter mixing (Mann et al. 2009).
 
-    Each round takes its share of the documents. Every task starts from the current weights and
+    Each iteration takes its share of the documents. Every task starts from the current weights and
     descends on its own partition, and Spark averages the changes of each row by how often a task
     met it. Only those averages, one table of weights in size, are collected.
     """
@@ -135,8 +135,8 @@ def train(model: MaxentModel, docs: DataFrame, read: Reader) -> MaxentModel:
     schema = "row int, times bigint, " + ", ".join(f"{name} float" for name in changes)
     means = [(F.sum(F.col(c) * F.col("times")) / F.sum("times")).cast("float") for c in changes]
 
-    for number in range(settings.rounds):
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), settings.rounds) == number)
+    for number in range(settings.iterations):
+        share = docs.where(F.pmod(F.xxhash64("doc_id"), settings.iterations) == number)
         updates = share.select(utf8().alias("text")).mapInArrow(_descent(model, read), schema)
         # A task sends each row once, so combining ahead of the shuffle would only widen the rows.
         mixed = updates.repartition("row").groupBy("row").agg(F.sum("times"), *means)

@@ -14,7 +14,7 @@ from halfstar.llm.texts import Texts
 
 # The other bits of a 64-bit sort key number the texts of a batch.
 SHINGLE_BITS = 48
-ARRIVALS_PER_ROUND = 1 << 14
+ARRIVALS_PER_STEP = 1 << 14
 COLUMNS_PER_PRODUCT = 4096
 
 
@@ -64,7 +64,7 @@ class Shingles:
         hashes, weights = self.hashes, self.weights
         owners, clocks, sent = arrays.owners_of(np.diff(self.offsets)), np.zeros(len(hashes)), 0
         while len(hashes):
-            burst = min(max(ARRIVALS_PER_ROUND // len(hashes), 1), n_registers)
+            burst = min(max(ARRIVALS_PER_STEP // len(hashes), 1), n_registers)
             numbers = np.arange(sent + 1, sent + burst + 1, dtype=np.uint64)
             draws = arrays.mix(hashes + numbers[:, None] * arrays.GOLDEN_RATIO)
             times = -np.log(((draws >> 24).view(np.int64) + 0.5) / (1 << 40)) / weights
