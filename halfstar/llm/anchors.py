@@ -11,14 +11,19 @@ A periodic passage gives the same excerpt over and over. The first then stands f
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
+from halfstar.llm.batches import map_groups, text_slices
 from halfstar.llm.tables import document_key, stage, whole_row
+from halfstar.llm.texts import Texts
 from halfstar.operators.lookup import attach
 from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import discard
@@ -28,6 +33,11 @@ SPANS = "doc binary, start int, end int"
 WINDOWS_PER_STEP = 1 << 15
 # The bounds on the number of occurrences from which an anchor counts as crowded.
 MIN_CROWD, MAX_CROWD = 256, 50_000
+GROUPS_PER_PARTITION = 4
+WINDOWS_PER_BUCKET = 1_000_000
+WINDOW = np.dtype(
+    [("digest", "V16"), ("variant", "V16"), ("seniority", "i8"), ("offset", "i4"), ("repeats", "?")]
+)
 
 
 def choose_anchors(
@@ -97,59 +107,116 @@ def extend_matches(
     for back in range(behind.max(initial=0) + 1):
         classes = np.cumsum(ahead < window - back) << 32
         classes[behind_order] += np.cumsum(behind < back)
-        order = np.argsort(classes, kind="stable")
-        heads, sizes = arrays.equal_runs(classes[order])
-        if seniority is None:
-            repeats = order[np.repeat(sizes > 1, sizes)]
-        else:
-            own = seniority[order]
-            repeats = order[own > np.repeat(np.minimum.reduceat(own, heads), sizes)]
+        repeats, _ = _repeats(classes, seniority)
         left[repeats] = back
         right[repeats] = np.maximum(right[repeats], window - back)
     found = np.flatnonzero(right)
     return found, left[found], right[found]
 
 
+def _repeats(classes: np.ndarray, seniority: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that repeat another of their class, and the first window of each class."""
+    order = np.argsort(classes, kind="stable")
+    heads, sizes = arrays.equal_runs(classes[order])
+    if seniority is None:
+        return order[np.repeat(sizes > 1, sizes)], order[heads]
+    own = seniority[order]
+    return order[own > np.repeat(np.minimum.reduceat(own, heads), sizes)], order[heads]
+
+
+def group_count(rows: DataFrame, to_fit_memory: int) -> int:
+    """Enough groups for each to fit in memory, and for all to fill the tasks evenly."""
+    return max(GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession), to_fit_memory)
+
+
 def crowd_size(docs: DataFrame, n_docs: int) -> int:
     """From how many occurrences on an anchor would be too much for one task."""
     return min(max(n_docs // shuffle_partitions(docs.sparkSession), MIN_CROWD), MAX_CROWD)
 
 
-def crowded_spans(
-    excerpts: DataFrame, windows_of: Callable[[Column], Column], window: int, keep_first: bool
-) -> DataFrame:
+@dataclass(frozen=True)
+class Windows:
+    """How to judge excerpts window by window.
+
+    ``cut`` gives the windows of an excerpt, and the SQL in ``length`` its length in their units.
+    With ``keep_first``, a window only repeats those with a smaller ``doc_id``.
+    """
+
+    size: int
+    cut: Callable[[bytes, int], Iterable[bytes]]
+    length: str
+    keep_first: bool
+
+    def send(self, batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+        """Pack the windows that other tasks must see, and the outermost settled ones."""
+        for excerpts, variants, seniority in text_slices(batches):
+            digests = [
+                b"".join(map(xxhash.xxh3_128_digest, self.cut(excerpt, self.size)))
+                for excerpt in excerpts.to_arrow().to_pylist()
+            ]
+            counts = np.array([len(own) // 16 for own in digests])
+            windows = np.zeros(counts.sum(), WINDOW)
+            windows["digest"] = np.frombuffer(b"".join(digests), "V16")
+            windows["variant"] = np.repeat(Texts.of(variants).data.view("V16"), counts)
+            windows["seniority"] = np.repeat(seniority.to_numpy(), counts)
+            windows["offset"] = arrays.ranges(0, counts)
+
+            repeats, firsts = self._repeats_in(windows)
+            windows["repeats"][repeats] = True
+            settled = windows[windows["repeats"]]
+            starts, sizes = arrays.equal_runs(settled["variant"])
+            settled = settled[np.union1d(starts, starts + sizes - 1)]
+            witnesses = windows[np.union1d(firsts, np.flatnonzero(~windows["repeats"]))]
+
+            routes = np.concatenate([witnesses["digest"], settled["variant"]])
+            buckets = routes.view(np.int64)[::2] % n_buckets
+            order = np.argsort(buckets)
+            starts, sizes = arrays.equal_runs(buckets[order])
+            data = np.concatenate([witnesses, settled])[order].view(np.uint8)
+            packed = Texts(data, WINDOW.itemsize * arrays.offsets_of(sizes)).to_arrow()
+            rows = {"bucket": buckets[order[starts]], "windows": packed.cast(pa.binary())}
+            yield pa.record_batch(rows)
+
+    def compare(self, bucket: pa.Table) -> dict:
+        """The ``variant`` and ``offset`` of each repeated window in a bucket."""
+        windows = Texts.of(bucket["windows"]).data.view(WINDOW)
+        repeats, _ = self._repeats_in(windows)
+        found = windows[np.union1d(repeats, np.flatnonzero(windows["repeats"]))]
+        variants = pa.array(found["variant"].tolist(), pa.binary())
+        return {"variant": variants, "offset": found["offset"].copy()}
+
+    def _repeats_in(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        classes = np.unique(windows["digest"], return_inverse=True)[1]
+        return _repeats(classes, windows["seniority"] if self.keep_first else None)
+
+
+def crowded_spans(excerpts: DataFrame, windows: Windows) -> DataFrame:
     """The ``SPANS`` that repeats cover in excerpts whose anchors are too many to bring together.
 
-    Equal excerpts are counted once, and the distinct ones are judged window by window through
-    aggregates that combine before each shuffle. ``windows_of`` gives the MD5 of each window of an
-    excerpt. With ``keep_first``, a window only repeats those with a smaller ``doc_id``.
+    Equal excerpts repeat each other in full, and count as one *variant*. Variants are compared by
+    the 128-bit digests of their windows: first within each task, which settles the common windows
+    and passes on one witness of each, and then in buckets of the digests.
     """
-    evidence, combine = (F.col("doc_id"), F.min) if keep_first else (F.lit(1), F.sum)
     excerpts = excerpts.withColumn("variant", F.unhex(F.md5("excerpt")))
-    variants = excerpts.groupBy("variant", "excerpt").agg(combine(evidence).alias("evidence"))
-    numbered = F.posexplode(windows_of(F.col("excerpt"))).alias("offset", "window")
-    windows = stage(variants.select("variant", "evidence", numbered))
-
-    verdicts = windows.rows.groupBy("window").agg(combine("evidence").alias("verdict"))
-    verdicts = stage(verdicts if keep_first else verdicts.where("verdict > 1"))
-    judged = stage(
-        attach(windows.rows, {"window": verdicts})
-        .where(F.col("verdict").isNotNull())
-        .groupBy("variant")
-        .agg(F.collect_list(F.struct("offset", "verdict")).alias("windows"))
-    )
-    discard(windows)
-    discard(verdicts)
-
-    repeated = F.col("windows")
-    if keep_first:
-        repeated = F.filter(repeated, lambda each: each.verdict < F.col("doc_id"))
-    spans = attach(excerpts.drop("excerpt"), {"variant": judged}).select(
-        "doc",
-        (F.col("start") + F.array_min(repeated["offset"])).alias("start"),
-        (F.col("start") + F.array_max(repeated["offset"]) + window + F.col("trail")).alias("end"),
+    seniority = F.col("doc_id") if windows.keep_first else F.lit(0)
+    totals = F.min(seniority).alias("seniority"), F.count("*").alias("copies")
+    variants = stage(excerpts.groupBy("excerpt", "variant").agg(*totals))
+
+    n_buckets = group_count(excerpts, variants.n_rows * windows.size // WINDOWS_PER_BUCKET)
+    sent = variants.rows.drop("copies").mapInArrow(
+        lambda batches: windows.send(batches, n_buckets), "bucket bigint, windows binary"
     )
-    return spans.dropna()
+    repeated = map_groups(sent, "bucket", windows.compare, "variant binary, offset int")
+    reach = F.min("offset").alias("first"), (F.max("offset") + windows.size).alias("last")
+    described = variants.rows.withColumn("length", F.expr(windows.length)).drop("excerpt")
+    judged = stage(described.join(repeated.groupBy("variant").agg(*reach), "variant", "left"))
+    discard(variants)
+
+    in_full = seniority > F.col("seniority") if windows.keep_first else F.col("copies") > 1
+    first = F.when(in_full, 0).otherwise(F.col("first"))
+    last = F.when(in_full, F.col("length")).otherwise(F.col("last")) + F.col("trail")
+    edges = (F.col("start") + first).alias("start"), (F.col("start") + last).alias("end")
+    return attach(excerpts.drop("excerpt"), {"variant": judged}).select("doc", *edges).dropna()
 
 
 def spans_by_document(spans: DataFrame) -> Sized:
@@ -163,7 +230,7 @@ def with_spans(docs: DataFrame, spans: Sized) -> DataFrame:
     return keyed.join(spans.rows, "doc", "left")
 
 
-def covered_by(spans, offsets: np.ndarray) -> np.ndarray:
+def covered_by(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """Which positions of texts with these ``offsets`` lie in their Arrow lists of spans."""
     origin = np.repeat(offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
     starts, ends = (origin + edge.to_numpy() for edge in spans.flatten().flatten())

@@ -9,6 +9,7 @@ to the maximal exact repeat around it and discards hits by mere collision of tag
 many hits for one task are left to ``anchors.crowded_spans``, with the same result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,18 +17,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
 from halfstar.llm.anchors import (
     SPANS,
+    Windows,
     choose_anchors,
     covered_by,
     crowd_size,
     crowded_spans,
     extend_matches,
     fold_periods,
+    group_count,
     pieces_of,
     spans_by_document,
     with_spans,
@@ -35,14 +38,12 @@ from halfstar.llm.anchors import (
 from halfstar.llm.batches import WIDE_SLICE_BYTES, lists, map_groups, map_texts, per_text
 from halfstar.llm.tables import document_key, stage, with_fields
 from halfstar.llm.texts import WORD, Texts, Tokens
-from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import discard
 from halfstar.storage.sized import Sized, measure
 
 TAG_BITS = 31
 TEXT_BYTES_PER_BUCKET = 8 << 20
 EXCERPTS_PER_GROUP = 10_000
-GROUPS_PER_PARTITION = 4
 # A block that is just crowded shows about this often in the sample that looks for such blocks.
 SIGHTINGS = 16
 MAX_COMMON_BLOCKS = 2_000_000
@@ -187,13 +188,13 @@ def remove_repeated_passages(
     blocks = _plan_blocks(ordered, window)
     excerpts = _excerpts_of_hits(ordered, blocks)
 
-    n_groups = _group_count(docs, excerpts.n_rows // EXCERPTS_PER_GROUP)
+    n_groups = group_count(docs, excerpts.n_rows // EXCERPTS_PER_GROUP)
     grouped = excerpts.rows.where("NOT crowded").withColumn("group", F.col("mark") % n_groups)
     spans = map_groups(grouped.drop("mark", "crowded"), "group", blocks.extend, SPANS)
     if excerpts.totals["n_crowded"]:
-        digests = partial(_window_digests, window=window)
-        crowded = excerpts.rows.where("crowded")
-        spans = spans.union(crowded_spans(crowded, digests, window, keep_first=True))
+        n_words = f"regexp_count(string(excerpt), r'{WORD}')"
+        windows = Windows(window, _windows_of, n_words, keep_first=True)
+        spans = spans.union(crowded_spans(excerpts.rows.where("crowded"), windows))
     spans = spans_by_document(spans)
     discard(excerpts)
 
@@ -204,17 +205,13 @@ def remove_repeated_passages(
     return with_fields(with_spans(docs, spans), cut("row.text", "spans"))
 
 
-def _group_count(docs: DataFrame, to_fit_memory: int) -> int:
-    return max(GROUPS_PER_PARTITION * shuffle_partitions(docs.sparkSession), to_fit_memory)
-
-
 def _plan_blocks(docs: DataFrame, window: int) -> Blocks:
     """Size the buckets, and find on a sample the blocks whose probes would flood theirs.
 
     The sample decides only how a block is handled. Any set of common blocks gives the same result.
     """
     corpus = measure(docs.select("text"))
-    n_buckets = _group_count(docs, corpus.variable_bytes // TEXT_BYTES_PER_BUCKET)
+    n_buckets = group_count(docs, corpus.variable_bytes // TEXT_BYTES_PER_BUCKET)
     blocks = Blocks(window, n_buckets, crowd_size(docs, corpus.n_rows), np.empty(0, np.int64))
 
     def marks_of(texts: Texts) -> dict:
@@ -261,15 +258,9 @@ def _sort_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.append(0, agree.sum(axis=1))
 
 
-def _window_digests(excerpt: Column, window: int) -> Column:
-    def digests(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-        joined = F.transform(starts, lambda start: F.array_join(F.slice(words, start, window), " "))
-        return F.transform(joined, lambda text: F.unhex(F.md5(text)))
-
-    # Passing the words through a list of one has them split once, not once for each window.
-    words = F.regexp_extract_all(excerpt.cast("string"), F.lit(WORD), 0)
-    return F.transform(F.array(words), digests)[0]
+def _windows_of(excerpt: bytes, size: int) -> Iterator[bytes]:
+    words = excerpt.split()
+    return (b" ".join(words[start : start + size]) for start in range(len(words) - size + 1))
 
 
 def _cut_out(texts: Texts, spans: pa.Array, keep_layout: bool) -> dict:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import arrays
 from halfstar.llm.anchors import (
     SPANS,
+    Windows,
     choose_anchors,
     covered_by,
     crowd_size,
@@ -103,9 +104,8 @@ def remove_repeated_bytes(
     runs = sortable.mapInArrow(lambda batches: _sorted_runs(batches, ranges), RUNS)
     spans = map_groups(runs, "range", partial(_merge_range, window=window), SPANS)
     if n_crowded:
-        digests = partial(_window_digests, window=window)
-        crowded = excerpts.rows.where("crowded")
-        spans = spans.union(crowded_spans(crowded, digests, window, keep_first=False))
+        windows = Windows(window, _windows_of, "length(excerpt)", keep_first=False)
+        spans = spans.union(crowded_spans(excerpts.rows.where("crowded"), windows))
     spans = spans_by_document(spans)
     discard(excerpts)
 
@@ -224,9 +224,8 @@ def _merge_range(runs: pa.Table, window: int) -> dict:
     return {"doc": docs, "start": hits["anchor"] - left, "end": ends}
 
 
-def _window_digests(excerpt: Column, window: int) -> Column:
-    starts = F.sequence(F.lit(1), F.length(excerpt) - window + 1)
-    return F.transform(starts, lambda start: F.unhex(F.md5(F.substring(excerpt, start, window))))
+def _windows_of(excerpt: bytes, size: int) -> Iterator[bytes]:
+    return (excerpt[start : start + size] for start in range(len(excerpt) - size + 1))
 
 
 def _cut_out(texts: Texts, spans: pa.Array, whole_characters: bool) -> dict:

@@ -132,11 +132,19 @@ def test_overlapping_passages(spark, window):
     assert_passages_match(spark, patchwork(300, 2 * window), window)
 
 
+@pytest.fixture
+def tiny_batches(configure):
+    """Leave most repeats between crowded excerpts to be found across tasks."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+
+
+@pytest.mark.usefixtures("tiny_batches")
 def test_crowded_byte_anchors_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(anchors, "MIN_CROWD", 20)
     assert_bytes_match(spark, crowd(), 400)
 
 
+@pytest.mark.usefixtures("tiny_batches")
 @pytest.mark.parametrize("most_common", [1, 1000])
 def test_crowded_blocks_give_the_same_result(spark, monkeypatch, most_common):
     monkeypatch.setattr(anchors, "MIN_CROWD", 60)
@@ -144,6 +152,11 @@ def test_crowded_blocks_give_the_same_result(spark, monkeypatch, most_common):
     assert_passages_match(spark, crowd(), 50)
 
 
+def test_overlapping_byte_repeats_when_nearly_every_anchor_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "MAX_CROWD", 3)
+    assert_bytes_match(spark, patchwork(300, 40), 41)
+
+
 def test_a_long_periodic_text_repeats_itself(spark):
     assert_bytes_match(spark, [(1, f"start {'ab' * 70_000} end"), (2, "c" * 400)], 400)
 
