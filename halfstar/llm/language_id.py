@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
@@ -30,7 +30,8 @@ NGRAM_BYTES = (2, 3)
 LEXICON_WORDS = 200
 MEAN_PASSAGE_WORDS = 30
 MEAN_CHAIN_WORDS = 60
-SAMPLING_MARGIN = 16
+# Twice the quota and this many more texts are drawn, so that the quota is all but sure to be met.
+SPARE_TEXTS = 16
 # Slices shrink with more labels than this, so that their probabilities take the same memory.
 LABELS_PER_WIDE_SLICE = 8
 
@@ -164,27 +165,27 @@ def keep_identified(identified: DataFrame, min_score: float = 0.6) -> DataFrame:
 
 
 def _sample_passages(docs: DataFrame, per_language: int, chars: int, most: int) -> pa.Table:
-    """Passages of the texts with the smallest hashes. Only a few times as many are shuffled."""
+    """Passages of each language's texts with the smallest hashes."""
     usable = docs.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     labelled = usable.select("lang", "text", F.xxhash64("text").alias("ticket"))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("ticket")).take(most + 1)
     if len(sizes) > most:
         raise ValueError(f"{most} passages can't cover all the languages")
     quota = min(per_language, most // max(len(sizes), 1))
-    shares = [(lang, SAMPLING_MARGIN * quota / max(n_texts, 1)) for lang, n_texts in sizes]
+    shares = [(lang, (2 * quota + SPARE_TEXTS) / max(n_texts, 1)) for lang, n_texts in sizes]
     shares = F.broadcast(small_table(docs.sparkSession, shares, "lang string, share double"))
 
     start = F.pmod("ticket", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket", "passage"))
-    chosen = (
+    drawn = (
         labelled.join(shares, "lang")
         .where(F.col("ticket") / 2.0**64 + 0.5 <= F.col("share"))
         .select("lang", "ticket", utf8(F.substring("text", start, chars)).alias("passage"))
         .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= quota)
+        .toArrow()
     )
-    return chosen.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    drawn = drawn.sort_by([(name, "ascending") for name in drawn.column_names])
+    _, n_drawn = arrays.equal_runs(drawn["lang"].to_numpy())
+    return drawn.filter(arrays.ranges(0, n_drawn) < quota)
 
 
 def _build_lexicon(distinct: pa.Array, ids: np.ndarray, labels: np.ndarray) -> Lexicon:
