@@ -21,6 +21,9 @@ from halfstar.storage.scratch import materialize
 DELIMITER = "::"
 MISSING_VALUES = ("", "NA")
 NUMBER_PARSERS = {LongType(): parse_integer, DoubleType(): parse_decimal}
+# The forms that nearly all lines have. One that matches is valid without a check of each field.
+PLAIN_RATING_LINE = r"\A\d{1,18}+::\d{1,18}+::\d(?:\.\d)?+::\d{1,18}+\r?\z"
+PLAIN_MOVIE_LINE = r"\A\d{1,18}+::"
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ def read_movie_files(spark: SparkSession, folder: str) -> DataFrame:
 def parse_ratings(lines: DataFrame) -> Parsed:
     """Type lines of exactly four fields. The rating and the time may be empty or ``NA``."""
     fields = F.split(drop_carriage_return(F.col("raw_line")), DELIMITER)
-    return _parse(lines, fields, RATINGS)
+    return _parse(lines, fields, RATINGS, PLAIN_RATING_LINE)
 
 
 def parse_movies(lines: DataFrame) -> Parsed:
@@ -84,11 +87,13 @@ def parse_movies(lines: DataFrame) -> Parsed:
     """
     pieces = F.split(drop_carriage_return(F.col("raw_line")), DELIMITER, len(MOVIES))
     fields = F.slice(F.concat(pieces, F.lit([""] * len(MOVIES))), 1, len(MOVIES))
-    parsed = _parse(lines, fields, MOVIES)
+    parsed = _parse(lines, fields, MOVIES, PLAIN_MOVIE_LINE)
     return Parsed(with_release_year(parsed.accepted), parsed.rejected)
 
 
-def _parse(lines: DataFrame, fields: Column, schema: StructType) -> Parsed:
+def _parse(lines: DataFrame, fields: Column, schema: StructType, plain: str) -> Parsed:
+    """A line that matches ``plain`` is cut only for ``accepted``; ``rejected`` passes it over."""
+    is_plain = F.col("raw_line").rlike(plain).eqNullSafe(True)
     # Exploding a one-item array keeps the optimizer from repeating the split in every check.
     cut = lines.withColumn("fields", F.explode(F.array(fields)))
     reason = (
@@ -104,7 +109,8 @@ def _parse(lines: DataFrame, fields: Column, schema: StructType) -> Parsed:
             left_out = F.trim(text).isin(*MISSING_VALUES) & field.nullable
             reason = reason.when(parser(text).isNull() & ~left_out, f"invalid {field.name}")
     origin = [name for name in lines.columns if name != "raw_line"]
+    faulty = cut.where(~is_plain & reason.isNotNull())
     return Parsed(
-        accepted=cut.where(reason.isNull()).select(*origin, *values),
-        rejected=cut.where(reason.isNotNull()).select(*origin, "raw_line", reason.alias("reason")),
+        accepted=cut.where(is_plain | reason.isNull()).select(*origin, *values),
+        rejected=faulty.select(*origin, "raw_line", reason.alias("reason")),
     )

@@ -53,6 +53,14 @@ def test_each_rating_line_is_accepted_or_rejected_with_a_reason(spark):
     assert expected.items() <= reasons.items()
 
 
+def test_lines_that_are_almost_plain_are_checked_field_by_field(spark):
+    faulty = [f"{'9' * 19}::2::3::4", "1::2::3::4\n", "1::2::3.::4", "١::2::3::4", "1::2::3::4::5"]
+    lines = table(spark, "rating_lines", numbered_lines([f"{'9' * 18}::2::3.25::4", *faulty]))
+    parsed = parse_ratings(lines)
+    assert_same_rows(parsed.accepted.select("user_id", "rating"), [(10**18 - 1, 3.25)])
+    assert_same_rows(parsed.rejected.select("raw_line"), [(line,) for line in faulty])
+
+
 def test_movie_lines_keep_their_text(spark):
     parsed = parse_movies(table(spark, "movie_lines", numbered_lines(made_up.MOVIE_LINES)))
     assert_same_rows(
