@@ -1,8 +1,5 @@
 """The whole analysis as one restartable job: zip archives in, model and leaderboards out."""
 
-import hashlib
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +7,9 @@ from halfstar.plans import ingest, training
 from halfstar.plans.prepare import prepare_splits, read_splits
 from halfstar.plans.report import explore_report
 from halfstar.settings import DEFAULTS, Settings
-from halfstar.sources.archives import read_archives
-from halfstar.storage import files
-from halfstar.storage.published import find_current_version, new_version, read_published
-
-PROGRESS_FOLDER = "progress"
-
-log = logging.getLogger(__name__)
+from halfstar.sources.archives import ZIP_NAMES, read_archives
+from halfstar.storage.progress import file_stamp, run_stages
+from halfstar.storage.published import read_published
 
 
 def analyze_folder(
@@ -26,8 +19,9 @@ def analyze_folder(
     settings: Settings = DEFAULTS,
     members: tuple[str, str] = ingest.MEMBERS,
 ) -> DataFrame:
-    """Run ``analyze`` on the zip files of a folder."""
-    return analyze(read_archives(spark, zip_folder), output_dir, settings, members)
+    """Run ``analyze`` on the zip files of a folder. Only the ingest stage opens them."""
+    stamp = file_stamp(spark, zip_folder, ZIP_NAMES)
+    return analyze(read_archives(spark, zip_folder), output_dir, settings, members, stamp)
 
 
 def analyze(
@@ -35,11 +29,13 @@ def analyze(
     output_dir: str,
     settings: Settings = DEFAULTS,
     members: tuple[str, str] = ingest.MEMBERS,
+    stamp: tuple | None = None,
 ) -> DataFrame:
     """Ingest, split, explore, tune and validate, and return both leaderboards.
 
     Stages talk to each other only through published tables. A later run with the same archives and
-    settings skips those that have finished; any other run starts from the first.
+    settings skips those that have finished; any other run starts from the first. The archives are
+    known by ``stamp``, the ``file_stamp`` of their source, or else by a pass over their content.
     """
     spark = archives.sparkSession
 
@@ -70,14 +66,7 @@ def analyze(
         "tune": tune,
         "validate": validate,
     }
-    progress = _progress_folder(spark, output_dir, _fingerprint(archives, settings, members))
-    for name, run in stages.items():
-        if files.exists(spark, f"{progress}/{name}"):
-            log.info("stage %s has already finished", name)
-            continue
-        log.info("running stage %s", name)
-        run()
-        files.write_text(spark, f"{progress}/{name}")
+    run_stages(spark, stages, output_dir, (stamp or _content_stamp(archives), settings, members))
 
     tuning = table(training.TUNING_LEADERBOARD_TABLE).select(F.lit("tuning").alias("stage"), "*")
     final = table(training.FINAL_LEADERBOARD_TABLE).withColumns(
@@ -87,16 +76,6 @@ def analyze(
     return both.withColumn("meets_target", F.col("rmse") < settings.target_rmse)
 
 
-def _fingerprint(archives: DataFrame, *choices: object) -> str:
-    content = archives.agg(F.count("*"), F.bit_xor(F.xxhash64("archive_id", "zip_bytes"))).first()
-    return hashlib.sha256(repr((*content, *choices)).encode()).hexdigest()
-
-
-def _progress_folder(spark: SparkSession, output_dir: str, fingerprint: str) -> str:
-    """The folder of stage markers: the latest run's if that had the same input, or a new one."""
-    path, marker = f"{output_dir}/{PROGRESS_FOLDER}", f"input-{fingerprint}"
-    folder = find_current_version(spark, path)
-    if folder is None or not files.exists(spark, f"{folder}/{marker}"):
-        with new_version(spark, path) as folder:
-            files.write_text(spark, f"{folder}/{marker}")
-    return folder
+def _content_stamp(archives: DataFrame) -> tuple:
+    content = F.bit_xor(F.xxhash64("archive_id", "zip_bytes"))
+    return tuple(archives.agg(F.count("*"), content).first())

@@ -26,7 +26,7 @@ from halfstar.plans import training
 from halfstar.plans.analysis import analyze
 from halfstar.session import small_table, union_all
 from halfstar.settings import DEFAULTS, FOUR_EFFECT_PENALTIES, TWO_EFFECT_PENALTIES, penalty_grid
-from halfstar.sources.tables import read_catalogue, read_ratings, read_table
+from halfstar.sources.tables import read_catalogue, read_ratings, read_table, table_stamp
 from halfstar.storage.scratch import output_folder, scratch_scope
 
 SEPARATE_PENALTIES = penalty_grid(0, 10, 1)
@@ -182,7 +182,9 @@ def archives_to_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole analysis on the zip archives, resuming a stopped run in the same folder."""
-    return analyze(read_table(spark, data_dir, "rating_archives"), output_folder(spark, output_dir))
+    archives = read_table(spark, data_dir, "rating_archives")
+    stamp = table_stamp(spark, data_dir, "rating_archives")
+    return analyze(archives, output_folder(spark, output_dir), stamp=stamp)
 
 
 def _splits(spark: SparkSession, data_dir: str) -> Splits:

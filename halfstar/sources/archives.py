@@ -24,6 +24,7 @@ from halfstar.session import shuffle_partitions, small_table
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 
+ZIP_NAMES = "*.[zZ][iI][pP]"
 CHUNK_CHARACTERS = 1 << 18
 BATCH_CHARACTERS = 1 << 23
 CHUNKS = pa.schema(
@@ -78,7 +79,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``archive_id`` counts from 1 in name order. Spark reads files of up to 2 GB each. Its scan skips
     files of zero bytes, so those are added from its listing, with null content.
     """
-    scan = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[zZ][iI][pP]")
+    scan = spark.read.load(folder, format="binaryFile", pathGlobFilter=ZIP_NAMES)
     listing = [(uri, n, unquote(uri)) for n, uri in enumerate(sorted(scan.inputFiles()), 1)]
     schema = "uri string, archive_id long, file_name string"
     names = materialize(small_table(spark, listing, schema))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.enrich import rated_events, with_release_year
 from halfstar.sources.schemas import TABLES
+from halfstar.storage.progress import file_stamp
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,6 +12,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """The ``file_stamp`` of a table."""
+    return file_stamp(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``movies`` table with release years."""
     return with_release_year(read_table(spark, data_dir, "movies"))

@@ -1,5 +1,7 @@
-"""Published and scratch tables."""
+"""Published and scratch tables, and the progress of jobs."""
 
+import os
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import run_together
+from halfstar.storage.progress import file_stamp, run_stages
 from halfstar.storage.published import ADDS, COMPLETE, publish, publish_partitions, read_published
 from halfstar.storage.scratch import discard, materialize, scratch_scope, shared_folder
 from halfstar.storage.sized import measure
@@ -91,3 +94,26 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_stamp_follows_the_matching_files_and_no_others(spark, tmp_path):
+    stamp = partial(file_stamp, spark, str(tmp_path), "*.zip")
+    (delivered := tmp_path / "a.zip").write_text("first")
+    stamps = [stamp()]
+    (tmp_path / "notes.txt").write_text("beside")
+    assert stamp() == stamps[0]
+    for change in (
+        partial(delivered.write_text, "longer now"),
+        partial(os.utime, delivered, (1, 1)),
+        (tmp_path / "empty.zip").touch,
+    ):
+        change()
+        stamps.append(stamp())
+    assert len(set(stamps)) == 4
+
+
+def test_stages_are_skipped_only_after_a_run_with_the_same_inputs(spark, output_dir):
+    ran = []
+    for inputs in ("a", "a", "b", "a"):
+        run_stages(spark, {"only": partial(ran.append, inputs)}, output_dir, (inputs,))
+    assert ran == ["a", "b", "a"]
