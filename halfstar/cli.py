@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -15,7 +14,7 @@ from halfstar.operators.splits import split_ratings
 from halfstar.plans import analysis, ingest, prepare
 from halfstar.queries import effects, explore, recommenders, splits, streams, tuning, updates
 from halfstar.queries import ingest as ingest_queries
-from halfstar.session import cores, is_local, session_builder
+from halfstar.session import command_session
 from halfstar.settings import DEFAULTS, Settings, penalty_grid
 from halfstar.sources.archives import read_archives
 from halfstar.sources.delimited import read_lines
@@ -45,17 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in sorted(named_queries().items()):
             print(f"{name}: {inspect.getdoc(function)}")
         return
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("halfstar").setLevel(logging.INFO)
-    options.run(_session(), options).show(truncate=SHOWN_WIDTH)
-
-
-def _session() -> SparkSession:
-    """Spark's default of 200 partitions would give a stream on one machine 200 state stores."""
-    spark = session_builder().getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", cores(spark))
-    return spark
+    options.run(command_session(), options).show(truncate=SHOWN_WIDTH)
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,5 +1,6 @@
 """Helpers around the Spark session."""
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +33,19 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("halfstar").config(map=SESSION_SETTINGS)
 
 
+def command_session() -> SparkSession:
+    """The session of a command-line job, whose progress is logged.
+
+    Spark's default of 200 partitions would give a stream on one machine 200 state stores.
+    """
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("halfstar").setLevel(logging.INFO)
+    spark = session_builder().getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", cores(spark))
+    return spark
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")
