@@ -1,4 +1,4 @@
-"""Score documents by a language model that is learned from the corpus itself.
+"""Score documents by a language model that is learned from them or from another corpus.
 
 Tokens are the words, with A to Z in lower case, and then one end token. The most frequent tokens
 are symbols of the maximum-entropy model. Each other word shares a symbol with those spelled like
@@ -7,7 +7,9 @@ symbol also keeps a half for unknown words, so probabilities add up to one for a
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from halfstar.llm.maxent import MaxentModel, MaxentSettings, train
 from halfstar.llm.tables import releasing_shuffles, stage
 from halfstar.llm.terms import count_terms, sum_over_terms
 from halfstar.llm.texts import Texts, Tokens
+from halfstar.storage.sized import Sized
 
 SMOOTHING = 0.5
 END_TOKEN = b""
@@ -60,50 +63,74 @@ def tokens_of(texts: Texts) -> Tokens:
     return Tokens(lowered.data, *edges, words.offsets + np.arange(len(texts) + 1))
 
 
+@dataclass(frozen=True)
+class Scorer:
+    """A fitted model. Its ``vocabulary`` grows with the training texts and stays a stored table."""
+
+    vocabulary: Sized
+    alphabet: Alphabet
+    masses: np.ndarray
+    model: MaxentModel
+
+    def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """Score the ``text`` of each row, whether or not the model has learned from it.
+
+        After the columns in ``keep`` come ``n_tokens``, ``n_known`` (tokens met in training),
+        ``train_tokens``, ``base_score`` (log10 probability under the smoothed word counts),
+        ``score`` (the same under the model) and the model's ``perplexity``. A null or empty text is
+        just the end token. Repeated rows are scored as often as they occur.
+        """
+        train_tokens = self.vocabulary.totals["tokens"] or 0
+        total_mass = train_tokens + SMOOTHING * (self.vocabulary.n_rows + 1)
+        in_context = partial(_per_unit_of_mass, self.alphabet, self.masses, self.model)
+        context = per_text(in_context, "double")("text").alias("context")
+        beside = F.struct(*keep).alias("kept"), context
+        log_masses = F.col("lift") + F.col("n_terms") * math.log10(SMOOTHING)
+        score = log_masses + F.col("context")
+        return sum_over_terms(docs, tokens_of, self.vocabulary, ["n_known", "lift"], beside).select(
+            "kept.*",
+            F.col("n_terms").alias("n_tokens"),
+            "n_known",
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            (log_masses - F.col("n_terms") * math.log10(total_mass)).alias("base_score"),
+            score.alias("score"),
+            F.pow(10.0, -score / F.col("n_terms")).alias("perplexity"),
+        )
+
+
+def fit_scorer(training: DataFrame, settings: MaxentSettings = MaxentSettings()) -> Scorer:
+    """Learn from the whole ``text`` of every row, from repeated ones as often as they occur.
+
+    With nothing to learn from, all symbols are equally likely. As with any parallel gradient
+    descent, the weights vary slightly with the partitioning of ``training``.
+    """
+    # Both values are zero for an unknown token, which therefore needs no row.
+    values = {"n_known": F.lit(1).cast("long"), "lift": F.log10(F.col("n") / SMOOTHING + 1)}
+    vocabulary = stage(count_terms(training, tokens_of).withColumns(values), tokens=F.sum("n"))
+    alphabet, masses = _fit_alphabet(vocabulary.rows, settings.width**2)
+    with releasing_shuffles(training.sparkSession):
+        model = train(MaxentModel.unigram(masses, settings), training, alphabet.read)
+    return Scorer(vocabulary, alphabet, masses, model)
+
+
 def score_documents(
     docs: DataFrame, held_out: Column, settings: MaxentSettings = MaxentSettings()
 ) -> DataFrame:
     """Learn from every row for which ``held_out`` is not true, and score all rows.
 
-    The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens met in training),
-    ``train_tokens``, ``base_score`` (log10 probability under the smoothed word counts), ``score``
-    (the same under the model) and the model's ``perplexity``. Other columns are left out.
-
-    A null or empty text is just the end token. Repeated rows are learned from and scored as often
-    as they occur. With nothing to learn from, all symbols are equally likely. As with any parallel
-    gradient descent, ``score`` varies slightly with the partitioning of ``docs``.
+    The result has ``doc_id``, ``held_out`` and the columns of ``Scorer.score``, but no others.
     """
     docs = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
-    training = docs.where(~F.col("held_out"))
-
-    # Both values are zero for an unknown token, which therefore needs no row.
-    values = {"n_known": F.lit(1).cast("long"), "lift": F.log10(F.col("n") / SMOOTHING + 1)}
-    vocabulary = stage(count_terms(training, tokens_of).withColumns(values), tokens=F.sum("n"))
-    train_tokens = vocabulary.totals["tokens"] or 0
-    total_mass = train_tokens + SMOOTHING * (vocabulary.n_rows + 1)
+    return fit_scorer(docs.where("NOT held_out"), settings).score(docs, ("doc_id", "held_out"))
 
-    alphabet, masses = _fit_alphabet(vocabulary.rows, settings.width**2)
-    with releasing_shuffles(docs.sparkSession):
-        model = train(MaxentModel.unigram(masses, settings), training, alphabet.read)
 
-    def per_unit_of_mass(texts: Texts) -> np.ndarray:
-        symbols, counts = alphabet.read(texts)
-        logs = model.log_probabilities(symbols, counts) - np.log(masses)[symbols]
-        return arrays.sums(logs, arrays.offsets_of(counts)) / math.log(10)
-
-    beside = "doc_id", "held_out", per_text(per_unit_of_mass, "double")("text").alias("context")
-    log_masses = F.col("lift") + F.col("n_terms") * math.log10(SMOOTHING)
-    score = log_masses + F.col("context")
-    return sum_over_terms(docs, tokens_of, vocabulary, list(values), beside).select(
-        "doc_id",
-        "held_out",
-        F.col("n_terms").alias("n_tokens"),
-        "n_known",
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (log_masses - F.col("n_terms") * math.log10(total_mass)).alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_terms")).alias("perplexity"),
-    )
+def _per_unit_of_mass(
+    alphabet: Alphabet, masses: np.ndarray, model: MaxentModel, texts: Texts
+) -> np.ndarray:
+    """For each text, the log10 of its symbols' probabilities, each divided by the symbol's mass."""
+    symbols, counts = alphabet.read(texts)
+    logs = model.log_probabilities(symbols, counts) - np.log(masses)[symbols]
+    return arrays.sums(logs, arrays.offsets_of(counts)) / math.log(10)
 
 
 def _fit_alphabet(vocabulary: DataFrame, n_symbols: int) -> tuple[Alphabet, np.ndarray]:

@@ -135,8 +135,9 @@ def train(model: MaxentModel, docs: DataFrame, read: Reader) -> MaxentModel:
     schema = "row int, times bigint, " + ", ".join(f"{name} float" for name in changes)
     means = [(F.sum(F.col(c) * F.col("times")) / F.sum("times")).cast("float") for c in changes]
 
+    ticket = F.xxhash64("doc_id" if "doc_id" in docs.columns else "text")
     for number in range(settings.iterations):
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), settings.iterations) == number)
+        share = docs.where(F.pmod(ticket, settings.iterations) == number)
         updates = share.select(utf8().alias("text")).mapInArrow(_descent(model, read), schema)
         # A task sends each row once, so combining ahead of the shuffle would only widen the rows.
         mixed = updates.repartition("row").groupBy("row").agg(F.sum("times"), *means)
