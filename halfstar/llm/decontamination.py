@@ -9,7 +9,8 @@ Words are runs of letters and digits without case, so layout and punctuation hid
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from halfstar.storage.sized import measure
 
 BLOCK_BYTES = 16 << 20
 FILTER_BITS_PER_PIECE = 32
+HITS_PER_STEP = 1 << 17
 MATCHES = "array<struct<item_id: bigint, edits: int, item_words: int>>"
 
 
@@ -83,7 +85,8 @@ class PieceIndex:
         words = self._words_of(texts)
         hashes = words.hashes()
         closest = [{} for _ in range(len(texts))]
-        for item, text, start, end in self._regions(words, hashes).tolist():
+        regions = (self._regions(words, *hits) for hits in self._hits(words, hashes))
+        for item, text, start, end in chain.from_iterable(regions):
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
             edits = edits_to_contain(pattern, hashes[start:end].tolist())
             known = closest[text].get(item)
@@ -95,19 +98,28 @@ class PieceIndex:
     def _words_of(self, texts: Texts) -> Tokens:
         return self._characters.words(texts.folded(), numbers=True)
 
-    def _regions(self, words: Tokens, hashes: np.ndarray) -> np.ndarray:
-        """Rows of item, text, first word and end: where hits leave room for a match."""
+    def _hits(self, words: Tokens, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first word and the piece of each exact hit, about ``HITS_PER_STEP`` at a time.
+
+        The items of a benchmark often share a template, so one place can hit many of their pieces.
+        """
         rolling = arrays.RollingHash(hashes)
-        hits = [np.empty((2, 0), np.int64)]
+        places = [np.empty((3, 0), np.int64)]
         for size in self._sizes:
             at, _ = words.windows(size)
             probes = rolling.of(at, size)
             likely = np.flatnonzero(self._may_hit[(probes >> self._shift).view(np.int64)])
             first = np.searchsorted(self._hashes, probes[likely], "left")
             n_hit = np.searchsorted(self._hashes, probes[likely], "right") - first
-            hits.append(np.stack([np.repeat(at[likely], n_hit), arrays.ranges(first, n_hit)]))
-        at, piece = np.hstack(hits)
-
+            places.append(np.stack([at[likely], first, n_hit])[:, n_hit > 0])
+        places = np.hstack(places)
+        places = places[:, np.argsort(places[0])]
+        for start, count in zip(*arrays.equal_runs(np.cumsum(places[2]) // HITS_PER_STEP)):
+            at, first, n_hit = places[:, start : start + count]
+            yield np.repeat(at, n_hit), arrays.ranges(first, n_hit)
+
+    def _regions(self, words: Tokens, at: np.ndarray, piece: np.ndarray) -> list[list[int]]:
+        """Rows of item, text, first word and end: where hits leave room for a match."""
         item, text = self._items[piece], np.searchsorted(words.offsets, at, "right") - 1
         origin, slack = at - self._starts[piece], self._budgets[item]
         starts = np.maximum(origin - slack, words.offsets[text])
@@ -117,7 +129,7 @@ class PieceIndex:
         starts, ends = arrays.merge_spans(item * stride + starts, item * stride + ends)
         item, starts = np.divmod(starts, stride)
         text = np.searchsorted(words.offsets, starts, "right") - 1
-        return np.column_stack([item, text, starts, ends % stride])
+        return np.column_stack([item, text, starts, ends % stride]).tolist()
 
 
 def flag_contaminated(

@@ -2,13 +2,16 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import queries
-from halfstar.llm.decontamination import edits_to_contain, flag_contaminated
+from halfstar.llm import decontamination, queries
+from halfstar.llm.characters import characters
+from halfstar.llm.decontamination import PieceIndex, edits_to_contain, flag_contaminated
 from halfstar.llm.tables import SCHEMAS
+from halfstar.llm.texts import Texts
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.made_up import documents, edited, odd_documents, prose, stored_rows
 
@@ -50,6 +53,18 @@ def test_every_match_within_the_budget_is_found(spark, block_bytes):
     assert_same_rows(found, enumerate(map(expected, texts)))
 
 
+@pytest.mark.parametrize("hits_per_step", [1, 100, 1 << 17])
+def test_items_that_share_a_template_are_told_apart(monkeypatch, hits_per_step):
+    monkeypatch.setattr(decontamination, "HITS_PER_STEP", hits_per_step)
+    template = "which of the following is true"
+    items = [f"{template} {prose(n, 14)}" for n in range(60)]
+    index = PieceIndex(pa.table({"item_id": range(60), "text": items}), characters(), 20, 5)
+    quiz = " ".join(f"{template} {prose(n, 30)}" for n in range(100, 110))
+    found = index.matches(Texts.of([quiz, f"{quiz} {edited(items[7], 6, 10, 14, 18)} {items[9]}"]))
+    summary = [[(match["item_id"], match["edits"]) for match in own] for own in found.to_pylist()]
+    assert list(map(sorted, summary)) == [[], [(7, 4), (9, 0)]]
+
+
 def test_odd_rows_and_disguised_leaks(spark):
     item = prose(50, 20)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "x")]
