@@ -159,8 +159,11 @@ def fit_language_model(
     return LanguageModel(languages, characters(), lexicon, crf)
 
 
-def keep_identified(identified: DataFrame, min_score: float = 0.6) -> DataFrame:
-    """The rows from ``LanguageModel.identify`` that are mostly in one known language."""
+def keep_identified(identified: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The rows from ``LanguageModel.identify`` that are mostly in one known language.
+
+    By default half of the words suffice, so that a text isn't lost for a long foreign quotation.
+    """
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
 
 

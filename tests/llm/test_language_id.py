@@ -69,6 +69,12 @@ def test_the_words_of_a_code_switched_line_get_their_own_languages(spark, model,
     assert keep_identified(model.identify(docs)).isEmpty()
 
 
+def test_a_text_with_a_long_foreign_quotation_is_kept(spark, model, passages):
+    (language, own), (_, quoted) = list(passages.items())[:2]
+    docs = documents(spark, [(1, " ".join(own + quoted[:32]))])
+    assert_same_rows(keep_identified(model.identify(docs)).select("lang_pred"), [(language,)])
+
+
 def test_the_learned_transitions_favour_staying_in_a_language(model):
     assert (model.crf.transitions.argmax(axis=1) == np.arange(len(model.languages))).all()
 
