@@ -2,8 +2,13 @@
 
 Every stage takes the session, the documents that the stage before it kept and the folder of input
 tables. All but the last return the columns that they were given.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES --output FOLDER``.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,14 @@ from halfstar.llm.queries import RANK_FILE, vocabulary_path
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
 from halfstar.llm.tables import read_corpus_table, stage
 from halfstar.llm.texts import WORD
-from halfstar.storage.scratch import discard
+from halfstar.session import command_session, small_table
+from halfstar.sources.tables import table_stamp
+from halfstar.storage.progress import run_stages
+from halfstar.storage.published import publish, read_published
+from halfstar.storage.scratch import discard, scratch_scope
+
+INPUT_TABLES = ("documents", "benchmark")
+REPORT_TABLE = "report"
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,6 +90,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish_stages(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Publish each stage's result under its name, then a report of the documents in and out.
+
+    A later run on the same files resumes after the last stage that finished.
+    """
+    names = [name for name, _ in STAGES]
+
+    def documents_after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_corpus_table(spark, data_dir, "documents")
+        return read_published(spark, f"{output_dir}/{names[n_stages - 1]}")
+
+    @scratch_scope()
+    def run_stage(number: int) -> None:
+        name, apply = STAGES[number]
+        publish(apply(spark, documents_after(number), data_dir), f"{output_dir}/{name}")
+
+    jobs = {name: partial(run_stage, number) for number, name in enumerate(names)}
+    stamps = [table_stamp(spark, data_dir, table) for table in INPUT_TABLES]
+    run_stages(spark, jobs, output_dir, (stamps, names))
+
+    counts = [documents_after(n_stages).count() for n_stages in range(len(names) + 1)]
+    schema = "step int, stage string, n_in bigint, n_out bigint"
+    report = small_table(spark, zip(range(1, len(counts)), names, counts, counts[1:]), schema)
+    return publish(report, f"{output_dir}/{REPORT_TABLE}").orderBy("step")
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line, and show its report."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options = parser.parse_args()
+    publish_stages(command_session(), options.data_dir, options.output).show()
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """The operators' inputs, and the ``rest`` of the row where no result can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
@@ -85,3 +133,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*(c if c == "text" else F.col("rest")[c].alias(c) for c in columns))
+
+
+if __name__ == "__main__":
+    main()

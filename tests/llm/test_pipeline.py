@@ -15,6 +15,7 @@ from halfstar.llm.substring_dedup import remove_repeated_passages
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
 from halfstar.llm.tables import SCHEMAS, stage
 from halfstar.llm.token_counts import count_tokens
+from halfstar.storage.published import read_published
 from tests.compare import assert_same_rows
 from tests.llm.made_up import documents, edited, prose
 
@@ -90,6 +91,30 @@ def test_the_ids_at_the_end_decode_to_the_surviving_texts(spark, data_dir, texts
     assert_same_rows(corpus_pipeline.run(spark, data_dir).select("doc_id", decoded), expected)
 
 
+def test_a_stopped_job_resumes_after_its_last_finished_stage(
+    spark, data_dir, output_dir, monkeypatch
+):
+    def stop(*arguments):
+        raise InterruptedError
+
+    corpus(spark, TEXTS).write.parquet(f"{data_dir}/documents.parquet")
+    working = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish_stages(spark, data_dir, output_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + working[2:])
+    report = corpus_pipeline.publish_stages(spark, data_dir, output_dir).collect()
+    assert [(row.n_in, row.n_out) for row in report] == [(11, 9), (9, 7), (7, 6), (6, 5), (5, 5)]
+    clean = read_published(spark, f"{output_dir}/decontamination")
+    assert_same_rows(clean.select("doc_id", "text"), SURVIVORS)
+
+    corpus(spark, TEXTS[:1]).write.parquet(f"{data_dir}/documents.parquet", mode="append")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish_stages(spark, data_dir, output_dir)
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table_gives_no_rows(spark, name):
     assert OPERATORS[name](corpus(spark, [])).collect() == []
