@@ -24,6 +24,7 @@ from halfstar.llm import arrays
 from halfstar.llm.batches import map_groups, text_slices
 from halfstar.llm.tables import document_key, stage, whole_row
 from halfstar.llm.texts import Texts
+from halfstar.operators.bloom import BloomFilter
 from halfstar.operators.lookup import attach
 from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import discard
@@ -225,9 +226,11 @@ def spans_by_document(spans: DataFrame) -> Sized:
 
 
 def with_spans(docs: DataFrame, spans: Sized) -> DataFrame:
-    """Each document as ``row``, with its ``spans`` or null."""
+    """Each document as ``row``, with its spans or null. Those without any aren't shuffled."""
     keyed = docs.select(whole_row(), document_key().alias("doc"))
-    return keyed.join(spans.rows, "doc", "left")
+    touched = BloomFilter.of(spans.rows.select("doc"), spans.n_rows)
+    joined = touched.possible(keyed, "doc").join(spans.rows, "doc", "left")
+    return joined.unionByName(touched.ruled_out(keyed, "doc"), allowMissingColumns=True)
 
 
 def covered_by(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:

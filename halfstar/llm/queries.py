@@ -14,8 +14,9 @@ from halfstar.llm.language_id import fit_language_model
 from halfstar.llm.lm_scoring import score_documents
 from halfstar.llm.near_duplicates import classify_near_duplicates
 from halfstar.llm.quality import clean_lines
+from halfstar.llm.repeat_rules import Passages, Strings
 from halfstar.llm.substring_dedup import remove_repeated_passages
-from halfstar.llm.suffix_dedup import remove_repeated_bytes
+from halfstar.llm.suffix_dedup import remove_repeats
 from halfstar.llm.tables import in_fold, read_corpus_table
 from halfstar.llm.token_counts import count_tokens
 
@@ -30,13 +31,18 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice or more."""
-    return remove_repeated_bytes(_texts(spark, data_dir)).select(
+    """What is left of each document without the 400-byte strings that occur twice or more.
+
+    Fifty words are often shorter than that. So ``n_copied_bytes`` also tells how much of the
+    document lies in passages of fifty words or more that an earlier document has.
+    """
+    return remove_repeats(_texts(spark, data_dir), [Strings()], n_copied_bytes=Passages()).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_copied_bytes",
     )
 
 

@@ -1,6 +1,6 @@
-"""Remove long strings that occur more than once, by a distributed sort of suffixes.
+"""Remove long strings and passages that occur more than once, by a distributed sort of suffixes.
 
-1. Only suffixes that start at anchors are needed (see ``anchors``), about one in a hundred.
+1. Only suffixes that start at anchors are needed (see ``anchors``), about four to a window.
 2. A suffix whose first half window is unique can't take part in a repeat. Counting fingerprints of
    that prefix finds those, and they stay where they are.
 3. Tasks sort the other suffixes into runs, cut the runs at common splitters and send them on
@@ -8,185 +8,202 @@
 4. Each range's runs are merged by a loser tree. That yields its part of the sparse suffix array
    with the common prefixes of all neighbours, from which the repeats are read.
 
-Suffixes that share their first half window must meet in one range. Where those are too many for a
-task, ``anchors.crowded_spans`` settles them instead, with the same result.
+Several rules (see ``repeat_rules``) share all scans and exchanges. Suffixes that share their first
+half window must meet in one range. Where those are too many for a task, ``anchors.crowded_spans``
+settles them instead, with the same result.
 """
 
 import math
-import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
-from halfstar.llm.anchors import (
-    SPANS,
-    Windows,
-    choose_anchors,
-    covered_by,
-    crowd_size,
-    crowded_spans,
-    extend_matches,
-    fold_periods,
-    pieces_of,
-    spans_by_document,
-    with_spans,
-)
+from halfstar.llm.anchors import SPANS, crowd_size, crowded_spans, extend_matches, with_spans
 from halfstar.llm.batches import gather, lists, map_groups, map_texts, per_text, utf8
+from halfstar.llm.repeat_rules import Rule, Strings
 from halfstar.llm.string_merge import common_prefixes, front_code, front_decode, merge_runs
 from halfstar.llm.tables import document_key, stage, with_fields
 from halfstar.llm.texts import Texts, starts_character
+from halfstar.operators.bloom import BloomFilter
 from halfstar.operators.lookup import attach
 from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import discard
 from halfstar.storage.sized import Sized
 
-MIN_WINDOW = 16
 # Excerpts are cut from this much of a text at a time, to bound the rows of a long one.
 STRETCH_BYTES = 1 << 16
 RUN_BYTES = 24 << 20
 MIN_RANGE_SUFFIXES, MAX_RANGE_SUFFIXES = 500, 50_000
 RANGES_PER_PARTITION = 4
-MAX_SPLITTERS = 4096
+# A run is cut into at most this many pieces for a rule, so the pieces stay long enough to pack.
+MAX_SPLITTERS = 256
 SAMPLES_PER_SPLITTER = 16
-ORIGIN = np.dtype([("doc", "V16"), ("anchor", "<i4"), ("lead", "<i4"), ("trail", "<i4")])
+ORIGIN = np.dtype(
+    [("doc", "V16"), ("doc_id", "<i8"), ("anchor", "<i4"), ("lead_bytes", "<i4"), ("trail", "<i4")]
+)
+ANCHORS = "rule int, doc binary, start int, lead int, at int, size int, prefix bigint, trail int"
 RUNS = "range bigint, suffixes binary, leads binary, origins binary"
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """Deals suffixes to ranges by their first ``prefix`` bytes.
+    """Deals the suffixes of some rules to ranges, by the prefixes that equal windows share.
 
-    When ``MAX_SPLITTERS`` would leave the ranges too large, the suffixes are hashed by that prefix
-    into several ``lanes``, which are sorted apart.
+    When ``MAX_SPLITTERS`` would leave the ranges too large, the suffixes are first hashed by that
+    prefix into several ``lanes``, which are sorted apart.
     """
 
-    prefix: int
-    splitters: list[bytes]
+    rules: Sequence[Rule]
+    splitters: list[tuple[int, bytes]]
     lanes: int
 
-    def of(self, suffix: bytes) -> int:
+    def of(self, rule: int, lane: int, prefix: bytes) -> int:
         """The number of a suffix's range."""
-        head = suffix[: self.prefix]
-        return bisect_right(self.splitters, head) * self.lanes + zlib.crc32(head) % self.lanes
+        place = bisect_right(self.splitters, (rule, prefix))
+        return (place * self.lanes + lane) * len(self.rules) + rule
+
+    def in_lanes(self, excerpts: DataFrame) -> DataFrame:
+        """Add each excerpt's ``lane``, and bring enough of one lane together to fill a run."""
+        excerpts = excerpts.withColumn("lane", F.pmod("prefix", F.lit(self.lanes))).drop("prefix")
+        if self.lanes == 1:
+            return excerpts
+        share = F.pmod(F.xxhash64("doc", "start"), F.lit(len(self.splitters) + 1))
+        return excerpts.repartition("lane", share).sortWithinPartitions("lane")
 
 
 def remove_repeated_bytes(
     docs: DataFrame, window: int = 400, whole_characters: bool = False
 ) -> DataFrame:
-    """Remove each byte covered by a string of ``window`` bytes that also starts anywhere else.
+    """``remove_repeats`` of all strings of ``window`` bytes that occur twice. Ids play no part."""
+    return remove_repeats(docs, [Strings(window)], whole_characters)
+
+
+def remove_repeats(
+    docs: DataFrame, rules: Sequence[Rule], whole_characters: bool = False, **measures: Rule
+) -> DataFrame:
+    """Remove each byte that lies in a repeat by any of the ``rules``, as judged on the input.
 
-    All occurrences go, also within one document and where they overlap; none crosses documents.
     Adds ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed byte ranges) and ``kept`` (the
     remaining bytes). With ``whole_characters``, a character goes as soon as one of its bytes does,
-    so that ``kept`` is valid UTF-8.
+    so that ``kept`` is valid UTF-8. Each of ``measures`` adds a column of that name: the bytes that
+    a further rule would remove, which the same sort finds. Columns of those names are replaced.
 
-    Ids play no part. Repeated rows are copies of each other. A text shorter than ``window`` stays
-    whole, and a null one gives no bytes.
+    Repeats may overlap, but none crosses documents. Repeated rows are copies of each other, unless
+    a rule keeps the first: then rows with equal ids don't affect each other, and a row with a null
+    id neither loses text nor causes a loss. A text shorter than a window stays whole, a null one
+    gives no bytes, and one of any length is read whole. An empty table gives no rows.
     """
-    if window < MIN_WINDOW:
-        raise ValueError(f"the window must have at least {MIN_WINDOW} bytes")
-    excerpts = _shared_excerpts(docs.select(document_key().alias("doc"), "text"), window)
+    spans = _repeated_spans(docs, [*rules, *measures.values()])
+    cut = per_text(
+        partial(_cut_out, rules=rules, measures=measures, whole_characters=whole_characters),
+        "n_bytes bigint, n_removed bigint, spans array<struct<start: int, end: int>>, kept binary"
+        + "".join(f", {name} bigint" for name in measures),
+    )
+    return with_fields(with_spans(docs, spans), cut("row.text", *spans.rows.columns[1:]))
+
+
+def _repeated_spans(docs: DataFrame, rules: Sequence[Rule]) -> Sized:
+    """Each ``doc`` that has repeats, with a list of spans for each rule, in the rule's units."""
+    keyed = docs.select(document_key().alias("doc"), F.col("doc_id").cast("long"), "text")
+    excerpts = _shared_excerpts(keyed, rules)
     n_crowded = excerpts.totals["n_crowded"]
 
     sortable = excerpts.rows.where("NOT crowded").drop("crowded")
-    ranges = _choose_ranges(sortable, excerpts.n_rows - n_crowded, window - window // 2)
-    runs = sortable.mapInArrow(lambda batches: _sorted_runs(batches, ranges), RUNS)
-    spans = map_groups(runs, "range", partial(_merge_range, window=window), SPANS)
-    if n_crowded:
-        windows = Windows(window, _windows_of, "length(excerpt)", keep_first=False)
-        spans = spans.union(crowded_spans(excerpts.rows.where("crowded"), windows))
-    spans = spans_by_document(spans)
+    ranges = _choose_ranges(sortable, excerpts.n_rows - sum(n_crowded), rules)
+    runs = ranges.in_lanes(sortable).mapInArrow(lambda rows: _sorted_runs(rows, ranges), RUNS)
+    spans = map_groups(runs, "range", partial(_merge_range, rules=rules), f"{SPANS}, rule int")
+    for number, rule in enumerate(rules):
+        if n_crowded[number]:
+            crowded = excerpts.rows.where(f"crowded AND rule = {number}")
+            spans = spans.union(crowded_spans(crowded, rule.windows).select("*", F.lit(number)))
+
+    span = F.struct("start", "end")
+    by_rule = (F.collect_set(F.when(F.col("rule") == n, span)) for n in range(len(rules)))
+    spans = stage(spans.groupBy("doc").agg(*(s.alias(f"spans{n}") for n, s in enumerate(by_rule))))
     discard(excerpts)
-
-    cut = per_text(
-        partial(_cut_out, whole_characters=whole_characters),
-        "n_bytes bigint, n_removed bigint, spans array<struct<start: int, end: int>>, kept binary",
-    )
-    return with_fields(with_spans(docs, spans), cut("row.text", "spans"))
+    return spans
 
 
-def _shared_excerpts(docs: DataFrame, window: int) -> Sized:
+def _shared_excerpts(docs: DataFrame, rules: Sequence[Rule]) -> Sized:
     """The excerpts whose suffix begins like another one, marked ``crowded`` if like very many."""
-    schema = "doc binary, start int, lead int, trail int, size int, prefix bigint"
-    found = stage(map_texts(docs, partial(_find_anchors, window=window), schema, "doc"))
+    found = stage(map_texts(docs, partial(_find_anchors, rules=rules), ANCHORS, "doc", "doc_id"))
     is_crowded = F.col("count") >= crowd_size(docs, docs.count())
     prefixes = found.rows.groupBy("prefix").count().where(F.col("count") > 1)
     prefixes = stage(prefixes.select("prefix", is_crowded.alias("crowded")))
+    shared = BloomFilter.of(prefixes.rows.select("prefix"), prefixes.n_rows)
+    place = F.struct("at", "size", "rule", "start", "lead", "trail", "prefix", "crowded")
     wanted = stage(
-        attach(found.rows, {"prefix": prefixes})
+        attach(shared.possible(found.rows, "prefix"), {"prefix": prefixes}, like=found.rows)
         .where(F.col("crowded").isNotNull())
-        .groupBy("doc", F.expr(f"start div {STRETCH_BYTES}").alias("stretch"))
-        .agg(F.collect_set(F.struct("start", "lead", "trail", "size", "crowded")).alias("wanted"))
+        .groupBy("doc", F.expr(f"at div {STRETCH_BYTES}").alias("stretch"))
+        .agg(F.collect_set(place).alias("wanted"))
     )
     discard(found)
     discard(prefixes)
 
     def with_text(place: Column) -> Column:
-        return place.withField("excerpt", F.substring("bytes", place.start + 1, place["size"]))
+        return place.withField("excerpt", F.substring("bytes", place["at"] + 1, place["size"]))
 
-    texts = docs.select("doc", utf8().alias("bytes")).join(wanted.rows, "doc")
-    excerpts = texts.select("doc", F.inline(F.transform(F.sort_array("wanted"), with_text)))
-    excerpts = stage(excerpts.drop("size"), n_crowded=F.count_if("crowded"))
+    touched = BloomFilter.of(wanted.rows.select("doc"), wanted.n_rows).possible(docs, "doc")
+    texts = touched.select("doc", "doc_id", utf8().alias("bytes")).join(wanted.rows, "doc")
+    cut = F.inline(F.transform(F.sort_array("wanted"), with_text))
+    n_crowded = F.array(*(F.expr(f"count_if(crowded AND rule = {n})") for n in range(len(rules))))
+    excerpts = stage(texts.select("doc", "doc_id", cut).drop("at", "size"), n_crowded=n_crowded)
     discard(wanted)
     return excerpts
 
 
-def _find_anchors(texts: Texts, keys: pa.Array, window: int) -> dict:
-    loads, reach = arrays.eight_bytes(texts.data), window // 2
-    text, starts, places, ends = choose_anchors(
-        lambda start, end: loads[start:end] * arrays.GOLDEN_RATIO, texts.offsets, window, reach
-    )
-    data = texts.data.tobytes()
-    kept, trails = fold_periods(text, starts, pieces_of(data, starts, ends), window)
-    text, starts, places, ends = text[kept], starts[kept], places[kept], ends[kept]
-    prefixes = map(xxhash.xxh3_64_intdigest, pieces_of(data, places, places + window - reach))
-    return {
-        "doc": keys.take(text),
-        "start": starts - texts.offsets[text],
-        "lead": places - starts,
-        "trail": trails,
-        "size": ends - starts,
-        "prefix": np.fromiter(prefixes, np.uint64).view(np.int64),
-    }
+def _find_anchors(texts: Texts, keys: pa.Array, doc_ids: pa.Array, rules: Sequence[Rule]) -> dict:
+    parts = []
+    for number, rule in enumerate(rules):
+        excerpts = rule.excerpts(texts)
+        text = excerpts.pop("text")
+        part = pa.table({"rule": np.full(len(text), number), "doc": keys.take(text), **excerpts})
+        parts.append(part.filter(doc_ids.take(text).is_valid()) if rule.keep_first else part)
+    found = pa.concat_tables(parts)
+    return dict(zip(found.column_names, found.columns))
 
 
-def _choose_ranges(excerpts: DataFrame, n_suffixes: int, prefix: int) -> Ranges:
+def _choose_ranges(excerpts: DataFrame, n_suffixes: int, rules: Sequence[Rule]) -> Ranges:
     """Splitters from a bounded sample, which decides where suffixes go but no result."""
     to_fill_tasks = RANGES_PER_PARTITION * shuffle_partitions(excerpts.sparkSession)
     n_ranges = min(to_fill_tasks, n_suffixes // MIN_RANGE_SUFFIXES)
     n_ranges = max(n_ranges, n_suffixes // MAX_RANGE_SUFFIXES, 1)
     n_splitters = min(n_ranges, MAX_SPLITTERS)
     fraction = min(1.0, n_splitters * SAMPLES_PER_SPLITTER / max(n_suffixes, 1))
-    head = F.substring("excerpt", F.col("lead") + 1, prefix)
-    sample = sorted(excerpts.sample(fraction, seed=0).select(head).toArrow()[0].to_pylist())
-    splitters = sample[SAMPLES_PER_SPLITTER::SAMPLES_PER_SPLITTER]
-    return Ranges(prefix, splitters, lanes=math.ceil(n_ranges / n_splitters))
+    sample = excerpts.sample(fraction, seed=0).select("rule", "excerpt", "lead").collect()
+    prefixes = sorted((n, rules[n].spell(bytes(excerpt), lead)[0]) for n, excerpt, lead in sample)
+    splitters = prefixes[SAMPLES_PER_SPLITTER::SAMPLES_PER_SPLITTER]
+    return Ranges(rules, splitters, lanes=math.ceil(n_ranges / n_splitters))
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], ranges: Ranges) -> Iterator[pa.RecordBatch]:
     compress = zstandard.ZstdCompressor(level=1).compress
     for table in gather(batches, RUN_BYTES):
+        entries = []
+        for batch in table.select(["rule", "lane", "lead", "excerpt"]).to_batches():
+            for rule, lane, lead, excerpt in zip(*(column.to_pylist() for column in batch)):
+                prefix, suffix, backwards = ranges.rules[rule].spell(excerpt, lead)
+                entries.append((ranges.of(rule, lane, prefix), suffix, backwards, len(entries)))
+
         origins = np.empty(len(table), ORIGIN)
         origins["doc"] = Texts.of(table["doc"]).data.view("V16")
-        origins["lead"], origins["trail"] = table["lead"].to_numpy(), table["trail"].to_numpy()
-        origins["anchor"] = table["start"].to_numpy() + origins["lead"]
-
-        excerpts = (excerpt for part in table["excerpt"].chunks for excerpt in part.to_pylist())
-        entries = sorted(
-            (ranges.of(suffix := excerpt[lead:]), suffix, excerpt[:lead][::-1], row)
-            for row, (excerpt, lead) in enumerate(zip(excerpts, origins["lead"].tolist()))
-        )
+        origins["doc_id"] = table["doc_id"].fill_null(0).to_numpy()
+        origins["anchor"] = table["start"].to_numpy() + table["lead"].to_numpy()
+        origins["lead_bytes"] = [len(entry[2]) for entry in entries]
+        origins["trail"] = table["trail"].to_numpy()
+
+        entries.sort()
         pieces = []
         for number, members in groupby(entries, itemgetter(0)):
             _, suffixes, leads, rows = zip(*members)
@@ -201,35 +218,45 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], ranges: Ranges) -> Iterator[
         yield pa.RecordBatch.from_pylist(pieces)
 
 
-def _merge_range(runs: pa.Table, window: int) -> dict:
-    decompress = zstandard.ZstdDecompressor().decompress
+def _merge_range(runs: pa.Table, rules: Sequence[Rule]) -> dict:
+    number = runs["range"][0].as_py() % len(rules)
+    rule, decompress = rules[number], zstandard.ZstdDecompressor().decompress
     packed = Texts.of(runs["origins"])
     origins, first_rows = packed.data.view(ORIGIN), packed.offsets // ORIGIN.itemsize
     readers = [
         front_decode(decompress(coded), count(first_row))
         for coded, first_row in zip(runs["suffixes"].to_pylist(), first_rows.tolist())
     ]
-    ahead, suffix_array = np.array([entry[1:] for entry in merge_runs(readers)]).T.copy()
+    merged = [(rule.units_in(suffix, shared), row) for suffix, shared, row in merge_runs(readers)]
+    ahead, suffix_array = np.array(merged).T.copy()
 
     lead_bytes = np.frombuffer(b"".join(map(decompress, runs["leads"].to_pylist())), np.uint8)
-    leads = Texts(lead_bytes, arrays.offsets_of(origins["lead"])).to_arrow().take(suffix_array)
-    leads = leads.to_pylist()
+    leads = Texts(lead_bytes, arrays.offsets_of(origins["lead_bytes"])).to_arrow()
+    leads, origins = leads.take(suffix_array).to_pylist(), origins[suffix_array]
     order = sorted(range(len(leads)), key=leads.__getitem__)
-    behind = common_prefixes(leads[row] for row in order)
-
-    found, left, right = extend_matches(ahead, np.array(behind), np.array(order), window)
-    hits = origins[suffix_array[found]]
-    docs = pa.array(hits["doc"].tolist(), pa.binary())
-    ends = hits["anchor"] + right + hits["trail"]
-    return {"doc": docs, "start": hits["anchor"] - left, "end": ends}
-
+    leads = [leads[row] for row in order]
+    behind = np.fromiter(map(rule.units_in, leads, common_prefixes(leads)), np.int64)
 
-def _windows_of(excerpt: bytes, size: int) -> Iterator[bytes]:
-    return (excerpt[start : start + size] for start in range(len(excerpt) - size + 1))
+    seniority = origins["doc_id"] if rule.keep_first else None
+    found, left, right = extend_matches(ahead, behind, np.array(order), rule.window, seniority)
+    hits = origins[found]
+    return {
+        "doc": pa.array(hits["doc"].tolist(), pa.binary()),
+        "start": hits["anchor"] - left,
+        "end": hits["anchor"] + right + hits["trail"],
+        "rule": np.full(len(hits), number),
+    }
 
 
-def _cut_out(texts: Texts, spans: pa.Array, whole_characters: bool) -> dict:
-    removed = covered_by(spans, texts.offsets)
+def _cut_out(
+    texts: Texts,
+    *spans: pa.Array,
+    rules: Sequence[Rule],
+    measures: dict[str, Rule],
+    whole_characters: bool,
+) -> dict:
+    covered = [rule.bytes_in(texts, own) for rule, own in zip([*rules, *measures.values()], spans)]
+    removed = reduce(np.logical_or, covered[: len(rules)], np.zeros(len(texts.data), bool))
     if whole_characters:
         inner = np.flatnonzero(~starts_character(texts.data))
         while len(torn := inner[removed[inner] != removed[inner - 1]]):
@@ -239,9 +266,11 @@ def _cut_out(texts: Texts, spans: pa.Array, whole_characters: bool) -> dict:
     origin = np.repeat(texts.offsets[:-1], runs.counts)
     n_removed = arrays.sums(runs.ends - runs.starts, runs.offsets)
     kept = Texts(texts.data[~removed], texts.offsets - arrays.offsets_of(n_removed))
+    measured = (arrays.sums(own, texts.offsets) for own in covered[len(rules) :])
     return {
         "n_bytes": np.diff(texts.offsets),
         "n_removed": n_removed,
         "spans": lists(runs.offsets, {"start": runs.starts - origin, "end": runs.ends - origin}),
         "kept": kept.to_arrow(),
+        **dict(zip(measures, measured)),
     }

@@ -44,10 +44,10 @@ TEXTS = [
     (6, f"before:{PASSAGE}."),
     (7, f"{prose(5, 100)};{PASSAGE}"),
     (8, f"{prose(6, 40)} {edited(ITEM, 9)}"),
-    (9, "echo " * 500),
+    (9, prose(3, 60)),
     (None, prose(7, 20)),
 ]
-SURVIVORS = [TEXTS[0], (4, ORIGINAL), (6, "before:."), (7, f"{prose(5, 100)};"), TEXTS[-1]]
+SURVIVORS = [TEXTS[0], (4, ORIGINAL), TEXTS[6], (7, f"{prose(5, 100)};"), TEXTS[-1]]
 
 
 def corpus(spark, texts: list[tuple]):
@@ -78,6 +78,15 @@ def test_each_stage_takes_effect_and_leaves_other_columns_alone(spark, data_dir)
     assert_same_rows(docs, with_clashes(corpus(spark, SURVIVORS)).collect())
 
 
+@pytest.mark.parametrize(("n_words", "n_copies_left"), [(49, 3), (51, 1), (60, 1), (100, 1)])
+def test_one_copy_of_a_long_passage_stays(spark, data_dir, n_words, n_copies_left):
+    passage = " ".join(f"w{n}" for n in range(n_words))
+    texts = [(n, f"{prose(n, 70)}\n{passage} {prose(10 + n, 70)}") for n in (1, 2, 3)]
+    cut = [(n, text.replace(f"{passage} ", "")) for n, text in texts[n_copies_left:]]
+    kept = corpus_pipeline.cut_repeats(spark, corpus(spark, texts), data_dir)
+    assert_same_rows(kept, corpus(spark, texts[:n_copies_left] + cut).collect())
+
+
 def test_without_any_label_only_texts_without_letters_are_rejected(spark, data_dir):
     docs = corpus(spark, TEXTS[1:5]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.filter_languages(spark, docs, data_dir)

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import groupby, repeat
 from os.path import commonprefix
 
@@ -12,9 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm import anchors, queries, string_merge, substring_dedup, suffix_dedup
+from halfstar.llm.repeat_rules import Passages, Strings
 from halfstar.llm.string_merge import front_code, front_decode, merge_runs
 from halfstar.llm.substring_dedup import remove_repeated_passages
-from halfstar.llm.suffix_dedup import remove_repeated_bytes
+from halfstar.llm.suffix_dedup import remove_repeated_bytes, remove_repeats
 from halfstar.llm.texts import WORD
 from tests.compare import assert_same_rows
 from tests.llm.made_up import documents, edited, odd_documents, prose, stored_rows
@@ -54,6 +56,13 @@ def without_repeated_passages(rows: list[tuple], window: int):
         yield doc_id, len(words), sum(removed), spans_of(removed), kept
 
 
+def copied_bytes(rows: list[tuple], window: int):
+    """The bytes of the words that ``without_repeated_passages`` removes, with their white space."""
+    for (_, text), (*_, spans, _) in zip(rows, without_repeated_passages(rows, window)):
+        words = re.findall(rb"\S+\s*", (text or "").encode())
+        yield sum(len(word) for start, end in spans for word in words[start:end])
+
+
 def plain(result) -> list[tuple]:
     return [(*row[:3], list(map(tuple, row[3])), row[4]) for row in result.collect()]
 
@@ -69,6 +78,13 @@ def assert_passages_match(spark, rows: list[tuple], window: int) -> None:
     assert_same_rows(plain(result), without_repeated_passages(rows, window))
 
 
+def assert_sorted_passages_match(spark, rows: list[tuple], window: int) -> None:
+    result = remove_repeats(documents(spark, rows), [Passages(window)]).collect()
+    found = [(row.doc_id, row.n_removed, b" ".join(row.kept.split()).decode()) for row in result]
+    expected = zip(without_repeated_passages(rows, window), copied_bytes(rows, window))
+    assert_same_rows(found, [(row[0], n_bytes, row[-1]) for row, n_bytes in expected])
+
+
 def patchwork(n_docs: int, longest: int) -> list[tuple]:
     """Texts pieced together from one source, so that repeats of every length overlap."""
     chance = random.Random(0)
@@ -132,6 +148,46 @@ def test_overlapping_passages(spark, window):
     assert_passages_match(spark, patchwork(300, 2 * window), window)
 
 
+@pytest.mark.parametrize("window", [1, 9, 50])
+def test_the_suffix_sort_finds_overlapping_passages(spark, window):
+    assert_sorted_passages_match(spark, patchwork(300, 2 * window), window)
+
+
+def test_the_suffix_sort_finds_the_passages_of_odd_and_crowded_rows(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "MIN_CROWD", 20)
+    periodic = [(900, "tock tick " * 25), (901, f"so {'tick  tock ' * 3000}on")]
+    assert_sorted_passages_match(spark, odd_documents() + crowd() + periodic, 50)
+
+
+def test_a_word_that_only_begins_alike_ends_a_passage(spark):
+    rows = [(1, "a bb c dd"), (2, "xa bb c dd"), (3, "a bb c ddd"), (4, "a\tbb\n\nc dd .")]
+    kept = remove_repeats(documents(spark, rows), [Passages(4)]).select("doc_id", "n_removed")
+    assert_same_rows(kept, [(1, 0), (2, 0), (3, 0), (4, 11)])
+
+
+def test_several_rules_remove_together_and_keep_the_first_copy(spark):
+    unspaced, short_words = prose(1, 90).replace(" ", ""), " ".join(map(str, range(50)))
+    rows = [(1, f"{unspaced}, {short_words}"), (2, f"{short_words} <{unspaced}>"), (None, unspaced)]
+    rules = [Strings(keep_first=True), Passages()]
+    kept = remove_repeats(documents(spark, rows), rules).selectExpr("doc_id", "string(kept)")
+    assert_same_rows(kept, [rows[0], (2, "<>"), rows[2]])
+
+
+def test_pieces_of_runs_stay_long_however_many_ranges_there_are(spark):
+    excerpts = spark.range(60_000).selectExpr(
+        "unhex(md5(string(id))) AS doc",
+        "id AS doc_id",
+        *(f"0 AS {name}" for name in ("rule", "start", "lead", "trail")),
+        "xxhash64(id) AS prefix",
+        "binary(sha2(string(id), 256)) AS excerpt",
+    )
+    ranges = suffix_dedup.Ranges([Strings(64)], [(0, b"4"), (0, b"8"), (0, b"c")], lanes=250)
+    spread = ranges.in_lanes(excerpts.repartition(64))
+    runs = spread.mapInArrow(partial(suffix_dedup._sorted_runs, ranges=ranges), suffix_dedup.RUNS)
+    # Cut straight into the 1,000 ranges, the 64 runs would give about 39,000 pieces.
+    assert runs.count() <= 4 * 1000
+
+
 @pytest.fixture
 def tiny_batches(configure):
     """Leave most repeats between crowded excerpts to be found across tasks."""
@@ -180,9 +236,10 @@ def test_remaining_words_keep_their_layout(spark):
 
 
 def test_the_repeated_bytes_of_the_sample_corpus(spark, sample_dir):
-    expected = without_repeated_bytes(stored_rows(sample_dir, "documents", "doc_id", "text"), 400)
-    digests = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in expected]
-    assert any(0 < row[2] < row[1] for row in digests)
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    expected = zip(without_repeated_bytes(rows, 400), copied_bytes(rows, 50))
+    digests = [(*r[:3], len(r[3]), hashlib.sha256(r[4]).hexdigest(), n) for r, n in expected]
+    assert any(0 < row[2] < row[1] for row in digests) and any(row[5] for row in digests)
     assert_same_rows(queries.repeated_bytes(spark, sample_dir), digests)
 
 
