@@ -17,7 +17,8 @@ from halfstar.llm.decontamination import flag_contaminated
 from halfstar.llm.language_id import UNDETERMINED, fit_language_model, has_letter, keep_identified
 from halfstar.llm.near_duplicates import drop_near_duplicates
 from halfstar.llm.queries import RANK_FILE, vocabulary_path
-from halfstar.llm.suffix_dedup import remove_repeated_bytes
+from halfstar.llm.repeat_rules import Passages, Strings
+from halfstar.llm.suffix_dedup import remove_repeats
 from halfstar.llm.tables import read_corpus_table, stage
 from halfstar.llm.texts import WORD
 from halfstar.session import command_session, small_table
@@ -47,8 +48,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long strings that occur twice or more, and drop the documents this empties."""
-    cut = remove_repeated_bytes(_shielded(docs), whole_characters=True)
+    """Cut out what a document with a smaller id has too, and drop the documents this empties.
+
+    That is any passage of 50 words and, for scripts without spaces, any string of 400 bytes. The
+    first copy stays. Null and short texts pass unchanged, and so do rows with a null id. Rows with
+    equal ids don't affect each other. ``n_chars``, if there is one, follows the cut.
+    """
+    rules = [Passages(keep_first=True), Strings(keep_first=True)]
+    cut = remove_repeats(_shielded(docs), rules, whole_characters=True)
     untouched, left = F.col("n_removed") == 0, F.col("kept").cast("string")
     changes = {"text": F.when(untouched, F.col("text")).otherwise(left)}
     if "n_chars" in docs.columns:
