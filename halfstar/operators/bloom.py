@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from halfstar.operators.lookup import broadcast_limit
-from halfstar.storage.sized import BYTES_PER_ROW, BYTES_PER_VALUE
+from halfstar.operators.lookup import attach, broadcast_limit, can_broadcast
+from halfstar.storage.sized import BYTES_PER_ROW, BYTES_PER_VALUE, Sized
 
 # With these, about one in a hundred absent keys gets through.
 BITS_PER_KEY = 10
@@ -69,6 +69,14 @@ class BloomFilter:
         )
 
 
+def matching(facts: DataFrame, key: str, table: Sized) -> DataFrame:
+    """The inner form of ``attach``, for facts of which few match. The others aren't shuffled."""
+    likely, marked = facts, table.derive(table.rows.withColumn("_found", F.lit(True)))
+    if not can_broadcast(marked):
+        likely = BloomFilter.of(table.rows.select(key), table.n_rows).possible(facts, key)
+    return attach(likely, {key: marked}, like=facts).where("_found").drop("_found")
+
+
 def _places(key: Sequence[Column], n_blocks: int) -> dict[str, Column]:
     hashed = F.xxhash64(*key)
     return {"_hash": hashed, "_block": F.pmod(F.xxhash64(hashed), F.lit(n_blocks))}
