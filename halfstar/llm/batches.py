@@ -1,14 +1,15 @@
 """Run array code on the texts of a DataFrame, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from halfstar.llm import arrays
 from halfstar.llm.texts import Texts
@@ -85,6 +86,36 @@ def map_groups(rows: DataFrame, key: str, compute: Callable, schema: str) -> Dat
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
+def stream_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable, schema: str
+) -> DataFrame:
+    """Each group's ``keys`` with the dicts that ``compute`` yields for its sorted rows, as dicts.
+
+    Rows arrive one batch at a time, and a small group costs no more than its rows do.
+    """
+    _default_to_small_batches(rows.sparkSession)
+    fields = StructType([*rows.select(*keys).schema.toNullable(), *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, bytes_read = [], 0
+
+        def records() -> Iterator[dict]:
+            nonlocal bytes_read
+            for batch in batches:
+                yield from batch.to_pylist()
+                bytes_read += batch.nbytes
+
+        for key, group in groupby(records(), lambda record: {name: record[name] for name in keys}):
+            results.extend(key | result for result in compute(group))
+            if bytes_read >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results, bytes_read = [], 0
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, fields)
+
+
 def gather(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
     """Consecutive batches, joined into tables of about ``n_bytes``."""
     held, size = [], 0
