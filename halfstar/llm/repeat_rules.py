@@ -110,11 +110,7 @@ class Passages:
         if spans.null_count == len(spans):
             return np.zeros(len(texts.data), bool)
         words = texts.words()
-        removed = covered_by(spans, words.offsets)
-        runs = Texts(removed, words.offsets).runs(removed)
-        following = np.append(words.starts, len(texts.data))[runs.ends]
-        ends = np.minimum(following, np.repeat(texts.offsets[1:], runs.counts))
-        return arrays.cover(len(texts.data), words.starts[runs.starts], ends)
+        return texts.bytes_of(words, covered_by(spans, words.offsets))
 
 
 Rule = Strings | Passages

@@ -55,6 +55,15 @@ class Tokens:
         counts = np.maximum(self.counts - size + 1, 0)
         return arrays.ranges(self.offsets[:-1], counts), counts
 
+    def repeated_windows(self, size: int) -> np.ndarray:
+        """The first token of every window of ``size`` that its own text has twice or more."""
+        starts, counts = self.windows(size)
+        keys = arrays.RollingHash(self.hashes()).of(starts, size)
+        keys += arrays.owners_of(counts).view(np.uint64)
+        order = np.argsort(keys)
+        _, sizes = arrays.equal_runs(keys[order])
+        return starts[order[np.repeat(sizes > 1, sizes)]]
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -86,6 +95,10 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def lowered(self) -> "Texts":
+        """The texts with A to Z in lower case."""
+        return Texts(np.frombuffer(self.data.tobytes().lower(), np.uint8), self.offsets)
+
     def folded(self) -> "Texts":
         """The texts without differences of case or of Unicode spelling."""
         view = self.data.data
@@ -107,6 +120,27 @@ class Texts:
         """The matches of ``WORD``: whatever stands between ASCII white space."""
         return self.runs((self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D)))
 
+    def bytes_of(self, words: Tokens, marked: np.ndarray) -> np.ndarray:
+        """Which bytes belong to the ``marked`` words, or to the white space after them."""
+        runs = Texts(marked, words.offsets).runs(marked)
+        following = np.append(words.starts, len(self.data))[runs.ends]
+        ends = np.minimum(following, np.repeat(self.offsets[1:], runs.counts))
+        return arrays.cover(len(self.data), words.starts[runs.starts], ends)
+
+    def without(self, words: Tokens, removed: np.ndarray, keep_layout: bool) -> "Texts":
+        """The other words: each with the white space after it, or else joined by single spaces."""
+        data = self.data
+        if keep_layout:
+            stays = ~self.bytes_of(words, removed)
+        else:
+            starts, ends = words.starts[~removed], words.ends[~removed]
+            n_kept = arrays.sums(~removed, words.offsets)
+            spaced = arrays.ranges(1, n_kept) < np.repeat(n_kept, n_kept)
+            data = data.copy()
+            data[ends[spaced]] = ord(" ")
+            stays = arrays.cover(len(data), starts, ends + spaced)
+        return Texts(data[stays], arrays.offsets_of(arrays.sums(stays, self.offsets)))
+
 
 def starts_character(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 are the first of a character."""
