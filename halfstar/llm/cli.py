@@ -6,10 +6,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm.bpe import load_bpe
+from halfstar.llm.conversations import repair_conversations
 from halfstar.llm.decontamination import flag_contaminated
+from halfstar.llm.jaccard_join import Jaccard, jaccard_components
 from halfstar.llm.language_id import fit_language_model
 from halfstar.llm.lm_scoring import fit_scorer
 from halfstar.llm.near_duplicates import classify_near_duplicates, drop_near_duplicates
+from halfstar.llm.periodic_runs import collapse_periodic_runs
 from halfstar.llm.quality import clean_lines
 from halfstar.llm.revisits import resolve_revisits
 from halfstar.llm.substring_dedup import remove_repeated_passages
@@ -61,6 +64,23 @@ def _repeated_passages(spark: SparkSession, options: argparse.Namespace) -> Data
     return remove_repeated_passages(spark.read.parquet(options.input))
 
 
+def _overlaps(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Group the documents whose sets of word n-grams nearly coincide, without missing a pair."""
+    jaccard = Jaccard(options.shingle_words, options.min_percent)
+    return jaccard_components(spark.read.parquet(options.input), jaccard)
+
+
+def _loops(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Cut the words that a text repeats over and over down to their first time."""
+    return collapse_periodic_runs(spark.read.parquet(options.input))
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Make the conversations in a table of conv_id, turn, role and text well formed."""
+    repairs = repair_conversations(spark.read.parquet(options.input))
+    return repairs.report() if options.report else repairs.turns()
+
+
 def _leaks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Flag the documents that hold an item of a table with item_id and text."""
     return flag_contaminated(*map(spark.read.parquet, (options.input, options.benchmark)))
@@ -103,6 +123,12 @@ def _parser() -> argparse.ArgumentParser:
     near.add_argument("--drop", action="store_true", help="keep one document of each class instead")
     command("repeated-bytes", _repeated_bytes)
     command("repeated-passages", _repeated_passages)
+    overlaps = command("overlaps", _overlaps)
+    overlaps.add_argument("--shingle-words", type=int, default=Jaccard.shingle_words)
+    overlaps.add_argument("--min-percent", type=int, default=Jaccard.min_percent)
+    command("loops", _loops)
+    repair = command("repair", _repair)
+    repair.add_argument("--report", action="store_true", help="list faults and edits instead")
     command("leaks", _leaks, "benchmark")
     command("score", _score, "training")
     command("count-tokens", _count_tokens, "tokenizer_file")

@@ -47,6 +47,24 @@ def connected_components(links: DataFrame) -> Sized:
             return edges.select("node", "root")
 
 
+def with_roots(rows: DataFrame, roots: Sized) -> DataFrame:
+    """Add the ``root`` of each row's ``node``, which is the node itself unless ``roots`` has it."""
+    return rows.join(roots.rows, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def star_links(ends: np.ndarray) -> dict[str, np.ndarray]:
+    """``connected_components`` within a task, of the links whose ends are the two rows given."""
+    nodes, ends = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    linked = nodes[roots] != nodes
+    return {"node": nodes[linked], "root": nodes[roots[linked]]}
+
+
 def _replacing(rows: DataFrame, *superseded: Sized, **totals) -> Sized:
     stored = stage(rows, **totals)
     for table in superseded:
@@ -57,13 +75,4 @@ def _replacing(rows: DataFrame, *superseded: Sized, **totals) -> Sized:
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same components, with the links that meet in a task already replaced by stars."""
     for table in gather(batches, LINK_BYTES_PER_TASK):
-        ends = np.stack([column.to_numpy() for column in table.columns])
-        nodes, ends = np.unique(ends, return_inverse=True)
-        roots = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            ends = roots[ends]
-        linked = nodes[roots] != nodes
-        yield pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})
+        yield pa.record_batch(star_links(np.stack([column.to_numpy() for column in table.columns])))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.bpe import load_bpe, pack_ids
 from halfstar.llm.decontamination import flag_contaminated
+from halfstar.llm.jaccard_join import jaccard_components
 from halfstar.llm.language_id import fit_language_model
 from halfstar.llm.lm_scoring import score_documents
 from halfstar.llm.near_duplicates import classify_near_duplicates
@@ -107,5 +108,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_near_duplicates(_texts(spark, data_dir)).drop("text")
 
 
+def overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are connected by sharing nine tenths of their three-word shingles."""
+    return jaccard_components(_texts(spark, data_dir))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

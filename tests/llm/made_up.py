@@ -27,6 +27,14 @@ def edited(text: str, *places: int) -> str:
     return " ".join(words)
 
 
+def templated(n_words: int, n_changes: int, seed: int) -> str:
+    """One and the same template, with words at random places replaced by ones of this seed."""
+    words = prose(n_words, n_words).split(" ")
+    for place in random.Random(seed).sample(range(n_words), n_changes):
+        words[place] = f"own{seed}-{place}"
+    return " ".join(words)
+
+
 def odd_documents() -> list[tuple]:
     """Nulls, empty and long texts, unusual characters, repeated rows and repeated ids."""
     twice, shared = prose(1, 120), prose(2, 90)

@@ -39,6 +39,8 @@ def column_after(spark, inputs, output_dir):
         ("near-duplicates docs --drop", "doc_id", [1, 3]),
         ("repeated-bytes docs", "text", ["", "", ROWS[2][1]]),
         ("repeated-passages docs", "n_removed", [0, 100, 0]),
+        ("overlaps docs --min-percent 80", "component_id", [1, 1, 3]),
+        ("loops docs", "n_dropped", [0, 0, 0]),
         ("leaks docs items", "contaminated", [True, True, False]),
         ("score docs items", "train_tokens", [21] * 3),
     ],
@@ -52,6 +54,14 @@ def test_the_counts_are_the_lengths_of_the_encoded_texts(column_after):
     assert column_after(f"count-tokens docs {TOKENIZER_FILE}", "n_tokens") == lengths
 
 
+def test_a_conversation_gets_its_missing_answer(spark, tmp_path, output_dir):
+    turns = documents(spark, [(5, 3, "user", "Anyone?")], SCHEMAS["conversations"])
+    turns.write.parquet(f"{tmp_path}/turns")
+    cli.main(["repair", f"{tmp_path}/turns", "--output", output_dir])
+    repaired = read_published(spark, output_dir).orderBy("turn").collect()
+    assert repaired == [(5, 0, "user", "Anyone?"), (5, 1, "assistant", "")]
+
+
 def test_a_revisit_is_resolved_from_another_file(spark, tmp_path, output_dir):
     (crawl := tmp_path / "crawl").mkdir()
     for day, kind, answer in ((1, "response", "200 OK\r\n\r\nbody"), (2, "revisit", "304\r\n\r\n")):

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from halfstar.llm.bpe import load_bpe
 from halfstar.llm.decontamination import flag_contaminated
+from halfstar.llm.jaccard_join import jaccard_components
 from halfstar.llm.language_id import fit_language_model
 from halfstar.llm.lm_scoring import score_documents
 from halfstar.llm.near_duplicates import classify_near_duplicates
+from halfstar.llm.periodic_runs import collapse_periodic_runs
 from halfstar.llm.quality import clean_lines
 from halfstar.llm.queries import RANK_FILE, TOKENIZER_FILE, vocabulary_path
 from halfstar.llm.substring_dedup import remove_repeated_passages
@@ -27,6 +29,9 @@ OPERATORS = {
     "repeated_bytes": remove_repeated_bytes,
     "repeated_passages": remove_repeated_passages,
     "near_duplicates": classify_near_duplicates,
+    "overlaps": jaccard_components,
+    "periodic_runs": collapse_periodic_runs,
+    "encoding": lambda docs: corpus_pipeline.encode(docs.sparkSession, docs, ""),
     "quality": clean_lines,
     "language": lambda docs: fit_language_model(docs).identify(docs),
     "leaks": lambda docs: flag_contaminated(docs, docs.selectExpr("1L AS item_id", "text")),
