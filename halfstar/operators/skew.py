@@ -12,7 +12,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FractionalType
+from pyspark.sql.types import AtomicType, DataType, FractionalType, StructType, VariantType
 
 from halfstar.session import cores, shuffle_partitions, small_table
 from halfstar.storage.sized import Sized
@@ -129,4 +129,10 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
 
 
 def _exact_columns(rows: DataFrame) -> list[str]:
-    return [f.name for f in rows.schema if not isinstance(f.dataType, FractionalType | ArrayType)]
+    return [field.name for field in rows.schema if _is_exact(field.dataType)]
+
+
+def _is_exact(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_exact(field.dataType) for field in kind)
+    return isinstance(kind, AtomicType) and not isinstance(kind, FractionalType | VariantType)
