@@ -2,14 +2,14 @@
 
 Every document is cut into blocks of half a window, so any window holds at least one whole block.
 Those blocks are the index, and the words at every position of every document probe it. Index and
-probes meet bucket by bucket as packed four-byte tags, so neither is ever broadcast.
+probes meet bucket by bucket as packed four-byte tags, so neither is ever broadcast. Where the
+buckets are many, tags are relayed to them in steps of ``FAN_OUT``, so that they stay well packed.
 
 The words around the hits of a block are then brought together and compared, which extends each hit
 to the maximal exact repeat around it and discards hits by mere collision of tags. Blocks with too
 many hits for one task are left to ``anchors.crowded_spans``, with the same result.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from halfstar.llm import arrays
 from halfstar.llm.anchors import (
     SPANS,
-    Windows,
     choose_anchors,
     covered_by,
     crowd_size,
@@ -33,21 +32,24 @@ from halfstar.llm.anchors import (
     group_count,
     pieces_of,
     spans_by_document,
-    with_spans,
 )
 from halfstar.llm.batches import WIDE_SLICE_BYTES, lists, map_groups, map_texts, per_text
-from halfstar.llm.tables import document_key, stage, with_fields
-from halfstar.llm.texts import WORD, Texts, Tokens
+from halfstar.llm.repeat_rules import Passages
+from halfstar.llm.tables import document_key, stage, with_fields, with_findings
+from halfstar.llm.texts import Texts, Tokens
 from halfstar.storage.scratch import discard
 from halfstar.storage.sized import Sized, measure
 
 TAG_BITS = 31
 TEXT_BYTES_PER_BUCKET = 8 << 20
+FAN_OUT = 1024
+TEXT_BYTES_PER_RELAY = 16 << 20
 EXCERPTS_PER_GROUP = 10_000
 # A block that is just crowded shows about this often in the sample that looks for such blocks.
 SIGHTINGS = 16
 MAX_COMMON_BLOCKS = 2_000_000
 NO_HIT = np.iinfo(np.uint64).max
+PROBES = "route struct<first: bigint, share: bigint>, tags binary, buckets binary, handles binary"
 EXCERPTS = (
     "doc binary, doc_id bigint, start int, lead int, trail int, excerpt binary, "
     "mark bigint, crowded boolean"
@@ -63,6 +65,7 @@ class Blocks:
 
     window: int
     n_buckets: int
+    text_bytes: int
     crowd: int
     common: np.ndarray
 
@@ -71,6 +74,10 @@ class Blocks:
         """The words in a block."""
         return (self.window + 1) // 2
 
+    def shares(self, width: int) -> int:
+        """Into how many shares the probes for ``width`` buckets are split to be relayed."""
+        return self.text_bytes * (width - 1) // self.n_buckets // TEXT_BYTES_PER_RELAY + 1
+
     def marks(self, words: Tokens) -> tuple[np.ndarray, ...]:
         """The mark of every rolling block, its first word, and the number of blocks by text."""
         starts, counts = words.windows(self.size)
@@ -78,31 +85,23 @@ class Blocks:
         marks = ((hashes >> 32) * self.n_buckets >> 32) << TAG_BITS | hashes & (1 << TAG_BITS) - 1
         return marks.view(np.int64), starts, counts
 
-    def pack_probes(self, texts: Texts, handles: pa.Array) -> dict:
-        """A row per bucket. The lowest bit of a packed tag says whether the block is indexed."""
+    def pack_probes(self, texts: Texts, handles: pa.Array, tasks: pa.Array, width: int) -> dict:
+        """The ``PROBES`` of texts. The lowest bit of a tag says whether the block is indexed."""
         marks, _, counts = self.marks(texts.words())
         tags = (marks << 1 | (arrays.ranges(0, counts) % self.size == 0)).astype(np.uint32)
         sent = np.flatnonzero(~_is_in(marks, self.common))
-        by_bucket = np.sort(marks[sent] >> TAG_BITS << 32 | sent)
-        order, buckets = by_bucket & 0xFFFFFFFF, by_bucket >> 32
-        tags, owners = tags[order], np.repeat(handles.to_numpy(), counts)[order]
-
-        firsts, _ = arrays.equal_runs(buckets)
-        steps = np.diff(owners, prepend=0)
-        steps[firsts] = owners[firsts]
-        compress = zstandard.ZstdCompressor(level=1).compress
-        return {
-            "bucket": buckets[firsts],
-            "tags": Texts(tags.view(np.uint8), 4 * np.append(firsts, len(tags))).to_arrow(),
-            "handle_steps": pa.array(map(compress, np.split(steps, firsts)[1:]), pa.binary()),
-        }
+        probes = tags[sent], marks[sent] >> TAG_BITS, np.repeat(handles.to_numpy(), counts)[sent]
+        return _pack(*probes, width, share=tasks[0].as_py() % self.shares(width))
+
+    def relay(self, probes: pa.Table, width: int) -> dict:
+        """Pack the ``PROBES`` of one route anew, for narrower ones."""
+        tags, route = Texts.of(probes["tags"]).data.view(np.uint32), probes["route"][0].as_py()
+        buckets, handles = _unpack(probes["buckets"]), _unpack(probes["handles"])
+        return _pack(tags, buckets, handles, width, route["share"] % self.shares(width))
 
     def probe(self, bucket: pa.Table) -> dict:
         """The documents that hit an indexed block of one bucket, unless only its own does."""
-        decompress = zstandard.ZstdDecompressor().decompress
-        steps = map(decompress, bucket["handle_steps"].to_pylist())
-        handles = np.concatenate([np.frombuffer(own, np.int64).cumsum() for own in steps])
-        packed = Texts.of(bucket["tags"]).data.view(np.uint32)
+        packed, handles = Texts.of(bucket["tags"]).data.view(np.uint32), _unpack(bucket["handles"])
         tags = packed >> 1
 
         hit = _is_in(tags, tags[packed & 1 == 1])
@@ -112,7 +111,7 @@ class Blocks:
         crowded = np.repeat(sizes >= self.crowd, sizes)
         report = np.repeat(handles[firsts] != handles[firsts + sizes - 1], sizes)
         report[1:] &= (tags[1:] != tags[:-1]) | (handles[1:] != handles[:-1])
-        marks = bucket["bucket"][0].as_py() << TAG_BITS | tags[report].astype(np.int64)
+        marks = bucket["route"][0]["first"].as_py() << TAG_BITS | tags[report].astype(np.int64)
         return {"handle": handles[report], "mark": marks, "crowded": crowded[report]}
 
     def excerpts(self, texts: Texts, keys, doc_ids, hits, crowded_hits) -> dict:
@@ -178,7 +177,8 @@ def remove_repeated_passages(
 
     Windows are judged on the input. Repeats within a document stay, and rows with equal ids don't
     affect each other. A row with a null id neither loses words nor causes a loss. A null text
-    becomes empty.
+    becomes empty, one of any length is read whole, and an empty table gives no rows. Columns that
+    have the name of a result are replaced.
     """
     if window < 1:
         raise ValueError("the window must have at least one word")
@@ -192,9 +192,8 @@ def remove_repeated_passages(
     grouped = excerpts.rows.where("NOT crowded").withColumn("group", F.col("mark") % n_groups)
     spans = map_groups(grouped.drop("mark", "crowded"), "group", blocks.extend, SPANS)
     if excerpts.totals["n_crowded"]:
-        n_words = f"regexp_count(string(excerpt), r'{WORD}')"
-        windows = Windows(window, _windows_of, n_words, keep_first=True)
-        spans = spans.union(crowded_spans(excerpts.rows.where("crowded"), windows))
+        crowded = excerpts.rows.where("crowded")
+        spans = spans.union(crowded_spans(crowded, Passages(window).windows))
     spans = spans_by_document(spans)
     discard(excerpts)
 
@@ -202,7 +201,7 @@ def remove_repeated_passages(
         partial(_cut_out, keep_layout=keep_layout),
         "text string, n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>",
     )
-    return with_fields(with_spans(docs, spans), cut("row.text", "spans"))
+    return with_fields(with_findings(docs, spans), cut("row.text", "spans"))
 
 
 def _plan_blocks(docs: DataFrame, window: int) -> Blocks:
@@ -212,7 +211,8 @@ def _plan_blocks(docs: DataFrame, window: int) -> Blocks:
     """
     corpus = measure(docs.select("text"))
     n_buckets = group_count(docs, corpus.variable_bytes // TEXT_BYTES_PER_BUCKET)
-    blocks = Blocks(window, n_buckets, crowd_size(docs, corpus.n_rows), np.empty(0, np.int64))
+    crowd = crowd_size(docs, corpus.n_rows)
+    blocks = Blocks(window, n_buckets, corpus.variable_bytes, crowd, np.empty(0, np.int64))
 
     def marks_of(texts: Texts) -> dict:
         return {"mark": blocks.marks(texts.words())[0]}
@@ -229,9 +229,8 @@ def _excerpts_of_hits(docs: DataFrame, blocks: Blocks) -> Sized:
     """Hits find their way back by a ``handle``: the id, which packs best, unless ids repeat."""
     ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     docs = docs.withColumn("handle", F.col("doc_id") if ids_are_unique else F.xxhash64("doc"))
-    packed = "bucket bigint, tags binary, handle_steps binary"
-    probes = map_texts(docs, blocks.pack_probes, packed, "handle", slice_bytes=WIDE_SLICE_BYTES)
-    hits = map_groups(probes, "bucket", blocks.probe, "handle bigint, mark bigint, crowded boolean")
+    probes = _probes_by_bucket(docs, blocks)
+    hits = map_groups(probes, "route", blocks.probe, "handle bigint, mark bigint, crowded boolean")
     hits = stage(
         hits.groupBy("handle").agg(
             F.collect_set("mark").alias("hits"),
@@ -246,6 +245,48 @@ def _excerpts_of_hits(docs: DataFrame, blocks: Blocks) -> Sized:
     return excerpts
 
 
+def _probes_by_bucket(docs: DataFrame, blocks: Blocks) -> DataFrame:
+    """``PROBES`` whose route is one bucket.
+
+    On their way, a route is ``width`` buckets from its ``first`` on. It is split into shares of
+    bounded size, by the task that read the text.
+    """
+    width = 1 << ((blocks.n_buckets - 1) // FAN_OUT).bit_length()
+    tasks = docs.withColumn("task", F.spark_partition_id())
+    pack = partial(blocks.pack_probes, width=width)
+    probes = map_texts(tasks, pack, PROBES, "handle", "task", slice_bytes=WIDE_SLICE_BYTES)
+    while width > 1:
+        width = max(width // FAN_OUT, 1)
+        probes = map_groups(probes, "route", partial(blocks.relay, width=width), PROBES)
+    return probes
+
+
+def _pack(
+    tags: np.ndarray, buckets: np.ndarray, handles: np.ndarray, width: int, share: int
+) -> dict:
+    """A row for every ``width`` buckets. Buckets and handles are compressed as differences."""
+    by_route = np.sort(buckets // width << 32 | np.arange(len(tags)))
+    order, compress = by_route & 0xFFFFFFFF, zstandard.ZstdCompressor(level=1).compress
+    firsts, _ = arrays.equal_runs(by_route >> 32)
+
+    def steps_of(values: np.ndarray) -> pa.Array:
+        steps = np.diff(values, prepend=0)
+        steps[firsts] = values[firsts]
+        return pa.array(map(compress, np.split(steps, firsts)[1:]), pa.binary())
+
+    return {
+        "route": {"first": (by_route[firsts] >> 32) * width, "share": np.full(len(firsts), share)},
+        "tags": Texts(tags[order].view(np.uint8), 4 * np.append(firsts, len(tags))).to_arrow(),
+        "buckets": steps_of(buckets[order]) if width > 1 else pa.nulls(len(firsts), pa.binary()),
+        "handles": steps_of(handles[order]),
+    }
+
+
+def _unpack(steps: pa.ChunkedArray) -> np.ndarray:
+    parts = map(zstandard.ZstdDecompressor().decompress, steps.to_pylist())
+    return np.concatenate([np.frombuffer(part, np.int64).cumsum() for part in parts])
+
+
 def _is_in(values: np.ndarray, members: np.ndarray) -> np.ndarray:
     return pc.is_in(pa.array(values), pa.array(members)).to_numpy(zero_copy_only=False)
 
@@ -258,34 +299,14 @@ def _sort_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.append(0, agree.sum(axis=1))
 
 
-def _windows_of(excerpt: bytes, size: int) -> Iterator[bytes]:
-    words = excerpt.split()
-    return (b" ".join(words[start : start + size]) for start in range(len(words) - size + 1))
-
-
 def _cut_out(texts: Texts, spans: pa.Array, keep_layout: bool) -> dict:
     words = texts.words()
     removed = covered_by(spans, words.offsets)
     runs = Texts(removed, words.offsets).runs(removed)
     origin = np.repeat(words.offsets[:-1], runs.counts)
-    n_removed = arrays.sums(runs.ends - runs.starts, runs.offsets)
-
-    data = texts.data
-    if keep_layout:
-        following = np.append(words.starts, len(data))[runs.ends]
-        ends = np.minimum(following, np.repeat(texts.offsets[1:], runs.counts))
-        stays = ~arrays.cover(len(data), words.starts[runs.starts], ends)
-    else:
-        starts, ends = words.starts[~removed], words.ends[~removed]
-        n_kept = words.counts - n_removed
-        spaced = arrays.ranges(1, n_kept) < np.repeat(n_kept, n_kept)
-        data = data.copy()
-        data[ends[spaced]] = ord(" ")
-        stays = arrays.cover(len(data), starts, ends + spaced)
-    kept = Texts(data[stays], arrays.offsets_of(arrays.sums(stays, texts.offsets)))
     return {
-        "text": kept.to_arrow(),
+        "text": texts.without(words, removed, keep_layout).to_arrow(),
         "n_words": words.counts,
-        "n_removed": n_removed,
+        "n_removed": arrays.sums(runs.ends - runs.starts, runs.offsets),
         "spans": lists(runs.offsets, {"start": runs.starts - origin, "end": runs.ends - origin}),
     }

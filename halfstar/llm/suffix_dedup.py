@@ -28,14 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
-from halfstar.llm.anchors import SPANS, crowd_size, crowded_spans, extend_matches, with_spans
+from halfstar.llm.anchors import SPANS, crowd_size, crowded_spans, extend_matches
 from halfstar.llm.batches import gather, lists, map_groups, map_texts, per_text, utf8
 from halfstar.llm.repeat_rules import Rule, Strings
 from halfstar.llm.string_merge import common_prefixes, front_code, front_decode, merge_runs
-from halfstar.llm.tables import document_key, stage, with_fields
+from halfstar.llm.tables import document_key, stage, with_fields, with_findings
 from halfstar.llm.texts import Texts, starts_character
-from halfstar.operators.bloom import BloomFilter
-from halfstar.operators.lookup import attach
+from halfstar.operators.bloom import BloomFilter, matching
 from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import discard
 from halfstar.storage.sized import Sized
@@ -109,7 +108,7 @@ def remove_repeats(
         "n_bytes bigint, n_removed bigint, spans array<struct<start: int, end: int>>, kept binary"
         + "".join(f", {name} bigint" for name in measures),
     )
-    return with_fields(with_spans(docs, spans), cut("row.text", *spans.rows.columns[1:]))
+    return with_fields(with_findings(docs, spans), cut("row.text", *spans.rows.columns[1:]))
 
 
 def _repeated_spans(docs: DataFrame, rules: Sequence[Rule]) -> Sized:
@@ -140,11 +139,9 @@ def _shared_excerpts(docs: DataFrame, rules: Sequence[Rule]) -> Sized:
     is_crowded = F.col("count") >= crowd_size(docs, docs.count())
     prefixes = found.rows.groupBy("prefix").count().where(F.col("count") > 1)
     prefixes = stage(prefixes.select("prefix", is_crowded.alias("crowded")))
-    shared = BloomFilter.of(prefixes.rows.select("prefix"), prefixes.n_rows)
     place = F.struct("at", "size", "rule", "start", "lead", "trail", "prefix", "crowded")
     wanted = stage(
-        attach(shared.possible(found.rows, "prefix"), {"prefix": prefixes}, like=found.rows)
-        .where(F.col("crowded").isNotNull())
+        matching(found.rows, "prefix", prefixes)
         .groupBy("doc", F.expr(f"at div {STRETCH_BYTES}").alias("stretch"))
         .agg(F.collect_set(place).alias("wanted"))
     )

@@ -1,15 +1,20 @@
 """The corpus tables, and the steps on them that several operators share."""
 
+import io
 from contextlib import AbstractContextManager
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import utf8
+from halfstar.operators.bloom import BloomFilter
 from halfstar.session import setting
+from halfstar.storage.files import read_bytes, write_bytes
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 
+ARRAYS_FILE = "arrays.npz"
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -34,6 +39,18 @@ def stage(rows: DataFrame, **totals: Column) -> Sized:
         return materialize(rows, **totals)
 
 
+def write_arrays(spark: SparkSession, folder: str, **named: np.ndarray) -> None:
+    """Store the bounded arrays of a model in its folder."""
+    packed = io.BytesIO()
+    np.savez_compressed(packed, **named)
+    write_bytes(spark, f"{folder}/{ARRAYS_FILE}", packed.getvalue())
+
+
+def read_arrays(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
+    """What ``write_arrays`` has stored."""
+    return dict(np.load(io.BytesIO(read_bytes(spark, f"{folder}/{ARRAYS_FILE}"))))
+
+
 def text_key() -> Column:
     """Sixteen bytes that are equal for equal texts."""
     return F.unhex(F.md5(utf8()))
@@ -55,6 +72,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def with_findings(docs: DataFrame, findings: Sized) -> DataFrame:
+    """Each document as ``row``, with what a table has for its ``document_key`` as ``doc``.
+
+    Documents without findings get nulls, and hardly any of them are shuffled.
+    """
+    keyed = docs.select(whole_row(), document_key().alias("doc"))
+    touched = BloomFilter.of(findings.rows.select("doc"), findings.n_rows)
+    joined = touched.possible(keyed, "doc").join(findings.rows, "doc", "left")
+    return joined.unionByName(touched.ruled_out(keyed, "doc"), allowMissingColumns=True)
+
+
 def with_fields(packed: DataFrame, result: Column) -> DataFrame:
     """The columns packed by ``whole_row``, then the fields of a struct in place of namesakes."""
     both = packed.select("row", result.alias("result"))

@@ -8,6 +8,7 @@ from functools import partial
 from itertools import groupby, repeat
 from os.path import commonprefix
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -188,6 +189,19 @@ def test_pieces_of_runs_stay_long_however_many_ranges_there_are(spark):
     assert runs.count() <= 4 * 1000
 
 
+def test_probes_that_are_relayed_twice_find_the_same_passages(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "FAN_OUT", 4)
+    assert_passages_match(spark, patchwork(300, 18), 9)
+
+
+def test_probes_stay_packed_on_their_way_to_a_hundred_thousand_buckets(spark):
+    words = "array_join(transform(sequence(1, 1000), n -> id * 1000 + n), ' ')"
+    docs = spark.range(0, 2000, 1, 16).selectExpr("id AS handle", f"{words} AS text")
+    blocks = substring_dedup.Blocks(50, 100_000, 15 << 20, crowd=256, common=np.empty(0, np.int64))
+    # Sent straight to their buckets, the two million probes would take over a million rows.
+    assert substring_dedup._probes_by_bucket(docs, blocks).count() <= 100_000
+
+
 @pytest.fixture
 def tiny_batches(configure):
     """Leave most repeats between crowded excerpts to be found across tasks."""
