@@ -7,31 +7,30 @@ are never listed:
 1. A bucket's smallest node is its pivot, and the buckets of one pivot form a *circle*. So the many
    similar buckets of a family of copies come down to a few circles.
 2. Each node is compared with the pivots of its circles. That joins up nearly every family.
-3. In the circles that still span several classes, only those nodes stay in play that have enough
-   shingles in common with other classes. That rules out texts which merely share boilerplate.
-4. The rest of each circle is cut into tiles of bounded size, and a tile returns only the links
-   that join two of its classes. Nothing is capped, so no link is lost.
+3. The nodes of circles that still span several classes are grouped anew, by their rarest shingles
+   (see ``prefix_filter``). That rules out texts which merely share boilerplate or a template.
+4. Those groups are cut into tiles of bounded size, and a tile returns only the links that join two
+   of its classes. Nothing is capped, so no link is lost.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
-from halfstar.llm.batches import lists, map_groups, map_texts, per_text, utf8
-from halfstar.llm.components import LINKS, connected_components
+from halfstar.llm.batches import lists, map_groups, per_text, utf8
+from halfstar.llm.components import LINKS, connected_components, with_roots
+from halfstar.llm.prefix_filter import budget_for, circles_of, tiles_of
 from halfstar.llm.probminhash import Shingles, probability_jaccard
 from halfstar.llm.tables import stage, text_key, whole_row, with_fields
 from halfstar.llm.texts import Texts
 from halfstar.operators.lookup import attach
 from halfstar.storage.scratch import discard
-from halfstar.storage.sized import Sized
+from halfstar.storage.sized import BYTES_PER_VALUE, Sized
 
-CHUNK_BYTES = 2 << 20
-CHUNK_TEXTS = 256
 # Allowances for rounding, in the exact similarity and in the bounds that come before it.
 EXACT_SLACK, BOUND_SLACK = 1e-9, 1e-3
 
@@ -64,20 +63,17 @@ class Similarity:
         found = [probability_jaccard(ours[row], theirs[row]) for row in range(len(texts))]
         return np.array(found) >= self.threshold - EXACT_SLACK
 
-    def shingle_rows(self, texts: Texts, nodes: pa.Array, roots: pa.Array) -> dict:
-        """A row for each distinct shingle of each text."""
+    def weighted_sets(self, texts: Texts) -> dict:
+        """The distinct shingles of each text, and their weights."""
         shingles = Shingles.of(texts, self.shingle_words)
-        owners = arrays.owners_of(np.diff(shingles.offsets))
-        return {
-            "node": nodes.take(owners),
-            "root": roots.take(owners),
-            "shingle": shingles.hashes.view(np.int64),
-            "weight": shingles.weights.astype(np.float32),
-        }
+        columns = {"shingle": shingles.hashes.view(np.int64), "weight": shingles.weights}
+        return {name: lists(shingles.offsets, values) for name, values in columns.items()}
 
     def link_tile(self, tile: pa.Table) -> dict:
         """Enough links between the classes of a tile to connect all its near duplicates."""
-        shingles = Shingles.of(Texts.of(tile["text"]), self.shingle_words)
+        hashes, weights = (tile[name].combine_chunks() for name in ("shingle", "weight"))
+        offsets = arrays.offsets_of(hashes.value_lengths().to_numpy())
+        shingles = Shingles(hashes.flatten().to_numpy(), weights.flatten().to_numpy(), offsets)
         possible = shingles.similarity_ceilings() >= self.threshold - BOUND_SLACK
         classes, links = tile["root"].to_numpy().copy(), []
         for ours in range(len(classes)):
@@ -98,10 +94,13 @@ def classify_near_duplicates(docs: DataFrame, similarity: Similarity = Similarit
     A class holds the rows that chains of near duplicates connect. Case and white space don't count.
     Texts too short for a shingle match only if all their words do, so null, empty and blank texts
     form one class. Repeated rows count as copies. A class whose ids are all null has a null id.
+    Texts of any length are read whole, an empty table gives no rows, and columns that have the name
+    of a result are replaced.
     """
     classes = _classes(docs, similarity).select("digest", "class_id", "class_size")
-    keyed = docs.select(whole_row(), text_key().alias("digest"))
-    return with_fields(keyed.join(classes.rows, "digest"), F.struct("class_id", "class_size"))
+    keyed = docs.select(whole_row(), "doc_id", text_key().alias("digest"))
+    joined = attach(keyed, {"digest": classes})
+    return with_fields(joined, F.struct("class_id", "class_size"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -127,13 +126,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> Sized:
     members = _circles(nodes.rows)
     bodies = _bodies(docs, nodes.rows.join(members.rows, "node", "left_semi"))
     roots = connected_components(_pivot_links(members.rows, bodies, similarity))
-    mixed = _in_mixed_circles(_with_roots(members.rows, roots))
-    if mixed.n_rows:
-        tiles = _tiles(_undecided(mixed.rows, bodies, similarity).rows, bodies)
-        links = map_groups(tiles, "tile", similarity.link_tile, LINKS)
-        roots = connected_components(links.union(roots.rows))
+    undecided = _in_mixed_circles(with_roots(members.rows, roots), bodies, similarity)
+    if undecided.n_rows:
+        roots = _with_remaining_links(undecided.rows, roots, similarity)
 
-    rooted = _with_roots(nodes.rows.drop("buckets"), roots)
+    rooted = with_roots(nodes.rows.drop("buckets"), roots)
     totals = stage(
         rooted.groupBy("root").agg(
             F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"),
@@ -148,15 +145,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> Sized:
             (F.col("digest") == F.col("first.digest")).alias("leads"),
         )
     )
-    for table in (nodes, members, bodies, mixed, totals):
+    for table in (nodes, members, bodies, undecided, totals):
         discard(table)
     return classes
 
 
-def _with_roots(rows: DataFrame, roots: Sized) -> DataFrame:
-    return rows.join(roots.rows, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
 def _circles(nodes: DataFrame) -> Sized:
     """Each ``node`` with the ``pivot`` of every bucket that it shares with another node."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -182,63 +175,41 @@ def _pivot_links(members: DataFrame, bodies: Sized, similarity: Similarity) -> D
     return texts.where(per_text(similarity.holds, "boolean")("text", utf8("partner")))
 
 
-def _in_mixed_circles(members: DataFrame) -> Sized:
-    """The members of the circles that span several classes and have a pair not yet compared."""
+def _in_mixed_circles(members: DataFrame, bodies: Sized, similarity: Similarity) -> Sized:
+    """The weighted sets in circles that span several classes and have a pair not yet compared."""
     is_mixed = (F.count("*") > 2) & (F.min("root") != F.max("root"))
     circles = stage(members.groupBy("pivot").agg(is_mixed.alias("mixed")).where("mixed"))
-    found = stage(attach(members, {"pivot": circles}).where("mixed").drop("mixed"))
+    nodes = attach(members, {"pivot": circles}).where("mixed").select("node", "root").distinct()
+    weighted = per_text(similarity.weighted_sets, "shingle array<bigint>, weight array<double>")
+    sets = nodes.join(bodies.rows, "node").withColumn("set", weighted("text"))
+    found = stage(sets.select("node", "root", "set.*"))
     discard(circles)
     return found
 
 
-def _undecided(members: DataFrame, bodies: Sized, similarity: Similarity) -> Sized:
-    """The members that could still have a near duplicate in another class, with their ``load``.
-
-    Similarity never exceeds the weight of a text's shingles that the other text has too.
-    """
-    texts = members.select("node", "root").distinct().join(bodies.rows, "node")
-    schema = "node bigint, root bigint, shingle bigint, weight float"
-    shingles = stage(map_texts(texts, similarity.shingle_rows, schema, "node", "root"))
-    spread = shingles.rows.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("spread"))
-    spread = stage(spread.where("spread"))
-    exposed = (
-        attach(shingles.rows, {"shingle": spread})
-        .where("spread")
-        .groupBy("node")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= similarity.threshold - BOUND_SLACK)
-        .join(bodies.rows, "node")
-        .select("node", F.greatest("n_bytes", F.lit(CHUNK_BYTES // CHUNK_TEXTS)).alias("load"))
+def _with_remaining_links(sets: DataFrame, roots: Sized, similarity: Similarity) -> Sized:
+    """The components after all links between these sets. Only shingles of two classes can link."""
+    n_bytes = (F.size("shingle").cast("long") * 2 * BYTES_PER_VALUE).alias("n_bytes")
+    entries = sets.select("node", "root", n_bytes, F.inline(F.arrays_zip("shingle", "weight")))
+    spread = entries.groupBy("shingle").agg(
+        F.length(F.bin(F.count("*"))).alias("frequency"),
+        (F.min("root") != F.max("root")).alias("spread"),
     )
-    undecided = stage(members.join(exposed, "node"))
-    discard(shingles)
-    discard(spread)
-    return undecided
-
-
-def _tiles(members: DataFrame, bodies: Sized) -> DataFrame:
-    """The ``root`` and ``text`` of the members of each ``tile``, which is a pair of chunks.
-
-    A circle's main class, if it fills a chunk, gets chunks of its own. Those come last and never
-    meet each other, so a large family costs only its comparison with the few outside it.
-    """
-    by_class = members.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
-    main_chunks = F.floor(F.max("load") / CHUNK_BYTES)
-    other_load = F.sum("load") - F.when(main_chunks > 0, F.max("load")).otherwise(0)
-    layouts = stage(
-        by_class.groupBy("pivot").agg(
-            F.count("*").alias("n_classes"),
-            F.when(main_chunks > 0, F.max_by("root", "load")).alias("main"),
-            main_chunks.alias("n_main"),
-            F.ceil(other_load / CHUNK_BYTES).alias("n_other"),
-        )
+    spread, budget = stage(spread.where("spread")), budget_for(similarity.threshold)
+    from_here_on = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    postings = stage(
+        attach(entries, {"shingle": spread})
+        .where("spread")
+        .withColumn("slack", 1 / F.sum("weight").over(from_here_on) - 1)
+        .where(F.col("slack") <= budget)
+        .select("node", "n_bytes", "shingle", "slack")
     )
-    in_main, scatter = F.col("root") == F.col("main"), F.xxhash64("node")
-    n_main, n_other = F.col("n_main"), F.col("n_other")
-    own = F.when(in_main, n_other + F.pmod(scatter, n_main)).otherwise(F.pmod(scatter, n_other))
-    met = F.sequence(F.lit(0), F.when(in_main, n_other).otherwise(n_other + n_main) - 1)
-    placed = attach(members, {"pivot": layouts}).where("n_classes > 1")
-    placed = placed.select("pivot", "node", "root", own.alias("own"), F.explode(met).alias("met"))
-    tile = F.concat_ws(":", "pivot", F.least("own", "met"), F.greatest("own", "met"))
-    placed = placed.select("node", "root", tile.alias("tile"))
-    return placed.join(bodies.rows, "node").select("tile", "root", "text")
+    circles = circles_of(postings.rows, budget)
+    tiles = tiles_of(with_roots(circles.rows, roots), budget)
+    if tiles.n_rows:
+        filled = tiles.rows.join(sets.drop("root"), "node")
+        links = map_groups(filled, "tile", similarity.link_tile, LINKS)
+        roots = connected_components(links.union(roots.rows))
+    for table in (spread, postings, circles, tiles):
+        discard(table)
+    return roots

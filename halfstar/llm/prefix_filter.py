@@ -57,7 +57,7 @@ def tiles_of(members: DataFrame, budget: float) -> Sized:
     and a tile is a pair of chunks. Chunks of the main class never meet, and neither do those with
     too much slack. So a family of copies costs only its comparison with the few sets outside it.
     """
-    band = F.least(F.floor(F.col("slack") / budget * SLACK_BANDS), F.lit(SLACK_BANDS - 1))
+    band = F.least((F.col("slack") / budget * SLACK_BANDS).cast("int"), F.lit(SLACK_BANDS - 1))
     load = F.greatest(F.col("n_bytes") / CHUNK_BYTES, F.lit(1 / CHUNK_SETS))
     members = members.select("pivot", "node", "root", band.alias("band"), load.alias("load"))
     layouts = _layouts(members)

@@ -11,13 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import components, near_duplicates, queries
+from halfstar.llm import components, near_duplicates, prefix_filter, queries
 from halfstar.llm.components import LINKS, connected_components
 from halfstar.llm.near_duplicates import Similarity, classify_near_duplicates, drop_near_duplicates
 from halfstar.llm.probminhash import Shingles, probability_jaccard
 from halfstar.llm.texts import WORD, Texts
 from tests.compare import assert_same_rows
-from tests.llm.made_up import documents, edited, odd_documents, prose, stored_rows
+from tests.llm.made_up import documents, edited, odd_documents, prose, stored_rows, templated
 
 
 def shingle_counts(text: str | None, size: int = 5) -> Counter:
@@ -100,7 +100,7 @@ def test_classes_of_odd_rows(spark):
 
 
 def test_links_that_no_pivot_shows_are_found_in_the_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(prefix_filter, "CHUNK_BYTES", 20_000)
     chance, base, banner = random.Random(0), prose(0, 130), prose(1, 100)
     texts = [edited(base, *chance.sample(range(130), chance.randint(1, 4))) for _ in range(150)]
     texts += [f"{banner} {prose(n, 15 + n % 30)}" for n in range(2, 60)]
@@ -109,6 +109,19 @@ def test_links_that_no_pivot_shows_are_found_in_the_tiles(spark, monkeypatch):
     assert_same_rows(found.drop("text"), classes_by_all_pairs(rows))
 
 
+def test_the_pages_of_a_template_are_sent_to_few_tiles(spark, monkeypatch):
+    sizes = []
+
+    def counted(*arguments):
+        sizes.append((tiles := prefix_filter.tiles_of(*arguments)).n_rows)
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "tiles_of", counted)
+    docs = documents(spark, [(n, templated(200, 5, n)) for n in range(8000)])
+    assert classify_near_duplicates(docs).where("class_size = 1").count() > 7900
+    assert 0 < sum(sizes) < 8 * 8000
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(0, 100)
     rows = [(5, text), (3, edited(text, 50)), (3, edited(text, 50)), (None, text), (None, "own")]
