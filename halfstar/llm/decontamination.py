@@ -5,11 +5,15 @@ match holds a piece unchanged. Pieces are looked up by rolling hash, and only th
 are compared with the item, by the bit-parallel edit distance of Myers (1999).
 
 Words are runs of letters and digits without case, so layout and punctuation hide nothing.
+
+A benchmark of bounded size travels to the documents. Of a larger one, only a sieve of its pieces
+does. What gets through is joined to the pieces, and each document then meets just the items it hit.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -18,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
-from halfstar.llm.batches import per_text, utf8
+from halfstar.llm.batches import map_texts, per_text, utf8
 from halfstar.llm.characters import Characters, characters
-from halfstar.llm.tables import stage, whole_row, with_fields
+from halfstar.llm.tables import document_key, stage, whole_row, with_fields, with_findings
 from halfstar.llm.texts import Texts, Tokens
+from halfstar.operators.bloom import BloomFilter, matching
+from halfstar.operators.lookup import attach
 from halfstar.storage.scratch import discard
-from halfstar.storage.sized import measure
+from halfstar.storage.sized import Sized, measure
 
 BLOCK_BYTES = 16 << 20
 FILTER_BITS_PER_PIECE = 32
@@ -58,31 +64,76 @@ def edits_to_contain(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> i
     return best
 
 
+@dataclass(frozen=True)
+class Cutter:
+    """Cuts texts into words, and benchmark items into one piece more than they may have edits."""
+
+    characters: Characters
+    max_edit_percent: int
+
+    def words(self, texts: Texts) -> Tokens:
+        """The runs of letters and digits, without case."""
+        return self.characters.words(texts.folded(), numbers=True)
+
+    def budgets(self, words: Tokens) -> np.ndarray:
+        """How many edits each item may have."""
+        return words.counts * self.max_edit_percent // 100
+
+    def pieces(self, words: Tokens) -> tuple[np.ndarray, ...]:
+        """The hash of each piece, its item, its first word within that and its number of words."""
+        n_pieces = np.where(words.counts > 0, self.budgets(words) + 1, 0)
+        item, number = arrays.owners_of(n_pieces), arrays.ranges(0, n_pieces)
+        starts, ends = (n * words.counts[item] // n_pieces[item] for n in (number, number + 1))
+        hashes = arrays.RollingHash(words.hashes()).of(words.offsets[item] + starts, ends - starts)
+        return hashes, item, starts, ends - starts
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """Lets every piece of these ``sizes`` through, and few other windows of words.
+
+    The high bits of a hash pick one of the ``masks``, and its low bits pick two bits of that.
+    """
+
+    masks: np.ndarray
+    sizes: Sequence[int]
+
+    @staticmethod
+    def places(hashes: np.ndarray, n_masks: int) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each hash's mask, and the bits that it needs there."""
+        bits = np.uint64(1) << (hashes & 63) | np.uint64(1) << (hashes >> 6 & 63)
+        return ((hashes >> 32) * n_masks >> 32).view(np.int64), bits
+
+    def passing(self, words: Tokens, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of each window that may be a piece."""
+        rolling, found = arrays.RollingHash(hashes), [(np.empty(0, np.int64), hashes[:0])]
+        for size in self.sizes:
+            at, _ = words.windows(size)
+            probes = rolling.of(at, size)
+            slots, bits = self.places(probes, len(self.masks))
+            likely = self.masks[slots] & bits == bits
+            found.append((at[likely], probes[likely]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
 class PieceIndex:
     """The pieces of a bounded block of benchmark items, sorted by their hashes."""
 
-    def __init__(self, items: pa.Table, classes: Characters, max_edit_percent: int, min_words: int):
-        self._characters = classes
-        words = self._words_of(Texts.of(items["text"]))
-        self._item_ids = items["item_id"].to_pylist()
+    def __init__(self, items: pa.Table, cutter: Cutter):
+        words = cutter.words(Texts.of(items["text"]))
+        self._cutter, self._item_ids = cutter, items["item_id"].to_pylist()
         self._words, self._offsets = words.hashes(), words.offsets
-        self._budgets = words.counts * max_edit_percent // 100
+        self._budgets = cutter.budgets(words)
 
-        n_pieces = np.where(words.counts >= min_words, self._budgets + 1, 0)
-        item, number = arrays.owners_of(n_pieces), arrays.ranges(0, n_pieces)
-        starts, ends = (n * words.counts[item] // n_pieces[item] for n in (number, number + 1))
-        hashes = arrays.RollingHash(self._words).of(words.offsets[item] + starts, ends - starts)
+        hashes, item, starts, sizes = cutter.pieces(words)
         order = np.argsort(hashes)
         self._hashes, self._items, self._starts = hashes[order], item[order], starts[order]
-        self._sizes = np.unique(ends - starts).tolist()
-
-        self._shift = 64 - (FILTER_BITS_PER_PIECE * (len(hashes) + 1)).bit_length()
-        self._may_hit = np.zeros(1 << (64 - self._shift), bool)
-        self._may_hit[hashes >> self._shift] = True
+        self._sieve = Sieve(np.zeros(len(hashes) + 1, np.uint64), np.unique(sizes).tolist())
+        np.bitwise_or.at(self._sieve.masks, *Sieve.places(hashes, len(hashes) + 1))
 
     def matches(self, texts: Texts) -> pa.Array:
         """For each text, the items that it holds, each with its smallest number of edits."""
-        words = self._words_of(texts)
+        words = self._cutter.words(texts)
         hashes = words.hashes()
         closest = [{} for _ in range(len(texts))]
         regions = (self._regions(words, *hits) for hits in self._hits(words, hashes))
@@ -95,24 +146,15 @@ class PieceIndex:
         fields = {"item_id": pa.int64(), "edits": pa.int32(), "item_words": pa.int32()}
         return pa.array([list(found.values()) for found in closest], pa.list_(pa.struct(fields)))
 
-    def _words_of(self, texts: Texts) -> Tokens:
-        return self._characters.words(texts.folded(), numbers=True)
-
     def _hits(self, words: Tokens, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The first word and the piece of each exact hit, about ``HITS_PER_STEP`` at a time.
 
         The items of a benchmark often share a template, so one place can hit many of their pieces.
         """
-        rolling = arrays.RollingHash(hashes)
-        places = [np.empty((3, 0), np.int64)]
-        for size in self._sizes:
-            at, _ = words.windows(size)
-            probes = rolling.of(at, size)
-            likely = np.flatnonzero(self._may_hit[(probes >> self._shift).view(np.int64)])
-            first = np.searchsorted(self._hashes, probes[likely], "left")
-            n_hit = np.searchsorted(self._hashes, probes[likely], "right") - first
-            places.append(np.stack([at[likely], first, n_hit])[:, n_hit > 0])
-        places = np.hstack(places)
+        at, probes = self._sieve.passing(words, hashes)
+        first = np.searchsorted(self._hashes, probes, "left")
+        n_hit = np.searchsorted(self._hashes, probes, "right") - first
+        places = np.stack([at, first, n_hit])[:, n_hit > 0]
         places = places[:, np.argsort(places[0])]
         for start, count in zip(*arrays.equal_runs(np.cumsum(places[2]) // HITS_PER_STEP)):
             at, first, n_hit = places[:, start : start + count]
@@ -136,36 +178,82 @@ def flag_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     max_edit_percent: int = 20,
-    min_words: int = 5,
+    min_words: int = 1,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``, the sorted items of ``benchmark`` that a text holds.
 
     ``benchmark`` has ``item_id`` and ``text``. A passage matches an item if editing at most
-    ``max_edit_percent`` of the item's words turns one into the other. An item with fewer than
-    ``min_words``, such as a null or "Yes", proves no leak and matches nothing. Repeated items are
-    listed once, and a null ``item_id`` is listed as such. A null or empty document is clean.
+    ``max_edit_percent`` of the item's words turns one into the other, so a short item must stand
+    there exactly. Every match is listed with its ``item_words``, but only an item of ``min_words``
+    or more contaminates: raise that for a benchmark with items such as "Yes".
+
+    An item without words matches nothing. Repeated items are listed once, and a null ``item_id`` is
+    listed as such. A null or empty document is clean, one of any length is read whole, and repeated
+    ones get equal results. An empty table gives no rows. Columns named like a result are replaced.
 
-    The corpus is never shuffled. The benchmark travels to it in blocks of about ``block_bytes``,
-    with one pass for each block.
+    A benchmark within ``block_bytes`` takes one pass without a shuffle. A larger one takes the same
+    few passes whatever its size, and only documents with hits are shuffled.
     """
-    if not 0 <= max_edit_percent < 100 or min_words < 1:
+    if not 0 <= max_edit_percent < 100:
         raise ValueError("every piece of an item needs at least one word")
     items = measure(benchmark.select("item_id", utf8().alias("text")).distinct())
-    n_blocks = max(1, math.ceil(items.n_bytes / block_bytes))
-
-    found = docs.select(whole_row(), F.array().cast(MATCHES).alias("matches"))
-    stored = None
-    for number in range(n_blocks):
-        if number:
-            earlier, stored = stored, stage(found)
-            found = stored.rows
-            if earlier is not None:
-                discard(earlier)
-        block = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number)
-        index = PieceIndex(block.toArrow(), characters(), max_edit_percent, min_words)
-        search = per_text(index.matches, MATCHES)
-        found = found.withColumn("matches", F.concat("matches", search("row.text")))
-
-    flag = (F.size("matches") > 0).alias("contaminated")
-    return with_fields(found, F.struct(flag, F.sort_array("matches").alias("matches")))
+    cutter = Cutter(characters(), max_edit_percent)
+    if items.n_bytes <= block_bytes:
+        search = per_text(PieceIndex(items.rows.toArrow(), cutter).matches, MATCHES)
+        found = docs.select(whole_row(), search("text").alias("matches"))
+    else:
+        found = with_findings(docs, _matches_by_join(docs, items, cutter, block_bytes))
+
+    matches = F.sort_array(F.array_distinct(F.coalesce("matches", F.array())))
+    flag = F.exists(matches, lambda match: match.item_words >= min_words)
+    return with_fields(found, F.struct(flag.alias("contaminated"), matches.alias("matches")))
+
+
+def _matches_by_join(docs: DataFrame, items: Sized, cutter: Cutter, block_bytes: int) -> Sized:
+    """The ``matches`` of each ``doc`` that has any. It meets its items a block at a time."""
+    block = F.pmod(F.xxhash64("item"), F.lit(math.ceil(items.n_bytes / block_bytes)))
+    # The numbers are only read back from storage, so a repeated task can't change them.
+    items = stage(items.rows.withColumn("item", F.monotonically_increasing_id()))
+    pieces, sieve = _cut_all(items.rows, cutter, n_masks=math.ceil(block_bytes / 8))
+
+    def probe(texts: Texts, keys: pa.Array) -> dict:
+        words = cutter.words(texts)
+        at, hashes = sieve.passing(words, words.hashes())
+        text = np.searchsorted(words.offsets, at, "right") - 1
+        return {"doc": keys.take(text), "piece": hashes.view(np.int64)}
+
+    def verify(texts: Texts, offered: pa.Array) -> pa.Array:
+        listed = pa.Table.from_struct_array(offered.flatten())
+        return PieceIndex(listed.group_by(listed.column_names).aggregate([]), cutter).matches(texts)
+
+    keyed = docs.select(document_key().alias("doc"), "text")
+    hits = stage(map_texts(keyed, probe, "doc binary, piece bigint", "doc").distinct())
+    met = matching(hits.rows, "piece", pieces.select("piece", "item"))
+    met = stage(met.select("doc", "item").distinct())
+    offers = attach(met.rows, {"item": items}).groupBy("doc", block.alias("block"))
+    offers = offers.agg(F.collect_list(F.struct("item_id", "text")).alias("offered"))
+    suspects = BloomFilter.of(met.rows.select("doc"), met.n_rows).possible(keyed, "doc")
+    match = F.explode(per_text(verify, MATCHES)("text", "offered")).alias("match")
+    found = suspects.join(offers, "doc").select("doc", match)
+    found = stage(found.groupBy("doc").agg(F.collect_set("match").alias("matches")))
+    for table in (items, pieces, hits, met):
+        discard(table)
+    return found
+
+
+def _cut_all(items: DataFrame, cutter: Cutter, n_masks: int) -> tuple[Sized, Sieve]:
+    """A table of each ``item`` with each ``piece``, and a sieve of bounded size for them all."""
+
+    def cut(texts: Texts, numbers: pa.Array) -> dict:
+        hashes, item, _, sizes = cutter.pieces(cutter.words(texts))
+        slots, bits = Sieve.places(hashes, n_masks)
+        piece, mask = hashes.view(np.int64), bits.view(np.int64)
+        return {"item": numbers.take(item), "piece": piece, "n": sizes, "slot": slots, "mask": mask}
+
+    schema = "item bigint, piece bigint, n bigint, slot bigint, mask bigint"
+    pieces = stage(map_texts(items, cut, schema, "item"), sizes=F.collect_set("n"))
+    slots, bits = pieces.rows.groupBy("slot").agg(F.bit_or("mask")).toArrow().columns
+    masks = np.zeros(n_masks, np.uint64)
+    masks[slots.to_numpy()] = bits.to_numpy().view(np.uint64)
+    return pieces, Sieve(masks, list(pieces.totals["sizes"]))

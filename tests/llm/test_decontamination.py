@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from halfstar.llm import decontamination, queries
 from halfstar.llm.characters import characters
-from halfstar.llm.decontamination import PieceIndex, edits_to_contain, flag_contaminated
+from halfstar.llm.decontamination import Cutter, PieceIndex, edits_to_contain, flag_contaminated
 from halfstar.llm.tables import SCHEMAS
 from halfstar.llm.texts import Texts
 from tests.compare import assert_same_rows, plan_of
@@ -58,14 +58,15 @@ def test_items_that_share_a_template_are_told_apart(monkeypatch, hits_per_step):
     monkeypatch.setattr(decontamination, "HITS_PER_STEP", hits_per_step)
     template = "which of the following is true"
     items = [f"{template} {prose(n, 14)}" for n in range(60)]
-    index = PieceIndex(pa.table({"item_id": range(60), "text": items}), characters(), 20, 5)
+    index = PieceIndex(pa.table({"item_id": range(60), "text": items}), Cutter(characters(), 20))
     quiz = " ".join(f"{template} {prose(n, 30)}" for n in range(100, 110))
     found = index.matches(Texts.of([quiz, f"{quiz} {edited(items[7], 6, 10, 14, 18)} {items[9]}"]))
     summary = [[(match["item_id"], match["edits"]) for match in own] for own in found.to_pylist()]
     assert list(map(sorted, summary)) == [[], [(7, 4), (9, 0)]]
 
 
-def test_odd_rows_and_disguised_leaks(spark):
+@pytest.mark.parametrize("block_bytes", [200, 1 << 20])
+def test_odd_rows_and_disguised_leaks(spark, block_bytes):
     item = prose(50, 20)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "x")]
     leaks = {
@@ -75,7 +76,17 @@ def test_odd_rows_and_disguised_leaks(spark):
     clean = [*odd_documents(), (102, edited(item, 1, 5, 9, 13, 14))]
     rows = clean + [(n, text) for n, (text, _) in leaks.items()]
     expected = [(n, [(None, edits, 20), (1, edits, 20)]) for n, (_, edits) in leaks.items()]
-    assert_same_rows(matches_of(spark, rows, items), expected + [(n, []) for n, _ in clean])
+    expected += [(n, [(4, 0, 1)] if n in (4, 5) else []) for n, _ in clean]
+    assert_same_rows(matches_of(spark, rows, items, block_bytes=block_bytes), expected)
+
+
+def test_a_short_item_is_listed_even_if_it_is_too_short_to_contaminate(spark):
+    docs = documents(spark, [(1, "So: what is a quark?"), (2, "What was a quark?")])
+    benchmark = documents(spark, [(7, "What is a quark")], SCHEMAS["benchmark"])
+    for min_words in (4, 5):
+        flagged = flag_contaminated(docs, benchmark, min_words=min_words)
+        found = flagged.select("doc_id", "contaminated", "matches.item_id")
+        assert_same_rows(found, [(1, min_words == 4, [7]), (2, False, [])])
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
