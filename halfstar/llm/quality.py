@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
 from halfstar.llm.batches import per_text, utf8
-from halfstar.llm.tables import whole_row, with_fields
+from halfstar.llm.tables import document_key, stage, with_fields, with_findings
 from halfstar.llm.texts import WORD, Texts, starts_character
+from halfstar.operators.bloom import matching
+from halfstar.storage.scratch import discard
+from halfstar.storage.sized import Sized
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -30,19 +33,7 @@ MENU_LABELS = (
     "back to top",
     "skip to (?:main )?content",
 )
-# Phrases of legal and technical notices.
-NOTICE_PHRASES = (
-    "all rights reserved",
-    r"copyright (?:©|\(c\)|\d{4})",
-    "licensed under",
-    "spdx-license-identifier",
-    "terms of (?:use|service)",
-    "(?:privacy|cookie) policy",
-    "uses? cookies",
-    "enable javascript",
-    "subscribe to our newsletter",
-    "lorem ipsum",
-)
+NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]"
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
 
@@ -50,61 +41,50 @@ LINE_RULES = ("navigation", "boilerplate", "punctuation")
 class QualityRules:
     """Limits for lines, then for documents. Shares are in percent.
 
-    A line is a menu if it has a separator for every ``menu_item_chars`` characters. Only a line of
-    up to ``notice_chars`` can be a notice; a longer one is taken to discuss the subject.
+    A line is a menu if it has a separator for every ``menu_item_chars`` characters. It is
+    boilerplate if ``boilerplate_texts`` different texts have it, whatever its case, numbers and
+    punctuation, unless it is longer than ``notice_chars``. A sentence may be wrapped over
+    ``wrapped_lines`` lines of at least ``wrapped_chars`` before the line that ends it.
     """
 
     menu_item_chars: int = 30
+    boilerplate_texts: int = 10
     notice_chars: int = 300
+    wrapped_chars: int = 40
+    wrapped_lines: int = 20
     max_noise_percent: int = 8
     min_words: int = 10
     max_repeat_percent: int = 20
     max_lost_percent: int = 40
 
 
-def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
-    """The first of ``LINE_RULES`` that a line fails, or null. A blank line fails none.
-
-    The punctuation rule asks for the end of a sentence, and for few symbols and doubled marks.
-    """
-    length = F.length(line)
-    is_menu = F.regexp_count(line, F.lit(MENU_SEPARATOR)) * rules.menu_item_chars >= length
-    is_label = line.rlike(rf"(?i)^\W*+(?:{'|'.join(MENU_LABELS)})\W*+$")
-    is_notice = (length <= rules.notice_chars) & F.lower(line).rlike("|".join(NOTICE_PHRASES))
-    is_noisy = 100.0 * F.regexp_count(line, F.lit(NOISE)) / length > rules.max_noise_percent
-    return (
-        F.when(~line.rlike(WORD), None)
-        .when(is_menu | is_label, "navigation")
-        .when(is_notice, "boilerplate")
-        .when(~line.rlike(SENTENCE_END) | is_noisy, "punctuation")
-    )
-
-
 def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Remove failing lines from ``text`` and judge each document, in one pass without a shuffle.
+    """Remove from ``text`` each line that fails one of ``LINE_RULES``, and judge each document.
 
-    These columns are added. The counts describe the text as it came in.
+    The punctuation rule asks for the end of a sentence, and for few symbols and doubled marks. A
+    blank line fails no rule. Boilerplate is learned from all of ``docs``, in any language. Exact
+    copies count once for that, but near copies don't, so it is best to drop those first.
+
+    These columns are added, in place of any of the same name. They describe the text as it came in.
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols``.
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words in five-word windows that the text has twice or more.
     - ``base_failed``: the text has too few words or too many repeated ones.
     - ``kept``: it passed those, and its lines that failed hold at most ``max_lost_percent``.
-    - ``lost_chars``, and ``RULE_lines`` for each of ``LINE_RULES``: what was removed.
+    - ``lost_chars``, and ``RULE_lines`` for the first rule that a line fails: what was removed.
 
-    A null or empty text has counts of zero and is not kept. Each row is judged by its text alone.
+    A null or empty text has counts of zero and is not kept, and one of any length is read whole.
+    Repeated rows get equal results, and an empty table gives no rows.
     """
     count_words = per_text(_word_counts, "n_words bigint, word_chars bigint, n_repeat_words bigint")
-    counted = docs.select(
-        whole_row(), utf8().cast("string").alias("text"), count_words("text").alias("counts")
-    )
-    judged = counted.withColumn(
-        "lines",
-        F.transform(
-            F.split("text", "\n"),
-            lambda line: F.struct(line.alias("line"), failed_rule(line, rules).alias("failed")),
-        ),
+    counted = with_findings(docs, _boilerplate(docs, rules)).select(
+        "row",
+        F.coalesce("boilerplate", F.array()).alias("boilerplate"),
+        utf8("row.text").cast("string").alias("text"),
+        count_words("row.text").alias("counts"),
     )
+    judged = _with_judged_lines(counted, rules)
 
     def lines_failing(rule: str | None) -> Column:
         return F.filter("lines", lambda line: line.failed.eqNullSafe(rule))["line"]
@@ -134,15 +114,62 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     return with_fields(judged, result)
 
 
+def _boilerplate(docs: DataFrame, rules: QualityRules) -> Sized:
+    """The sorted numbers of the ``boilerplate`` lines of each ``doc`` that has any."""
+    text = utf8().cast("string")
+    keyed = docs.select(document_key().alias("doc"), F.xxhash64(text).alias("content"), "text")
+    plain = F.regexp_replace(F.regexp_replace("line", r"\p{N}+", "0"), f"{NOT_ALPHANUMERIC}+", "")
+    lines = stage(
+        keyed.select("doc", "content", F.posexplode(F.split(text, "\n")).alias("number", "line"))
+        .where((F.length("line") <= rules.notice_chars) & F.col("line").rlike(r"\p{L}"))
+        .select("doc", "content", "number", F.xxhash64(F.lower(plain)).alias("wording"))
+    )
+    n_texts = lines.rows.groupBy("wording").agg(F.count_distinct("content").alias("n"))
+    common = stage(n_texts.where(F.col("n") >= rules.boilerplate_texts))
+    numbers = F.sort_array(F.collect_set("number")).alias("boilerplate")
+    found = stage(matching(lines.rows, "wording", common).groupBy("doc").agg(numbers))
+    discard(lines)
+    discard(common)
+    return found
+
+
+def _with_judged_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add ``lines``: each ``line`` of the text with the rule that it ``failed``, or null."""
+
+    def up_to(number: Column, index: Column) -> Column:
+        skipped = number - F.coalesce(F.get("boilerplate", index - 1) + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(False), skipped), True)
+
+    def on_its_own(line: Column, is_boilerplate: Column) -> Column:
+        length, edge = F.length(line), f"{NOT_ALPHANUMERIC}*+"
+        is_menu = F.regexp_count(line, F.lit(MENU_SEPARATOR)) >= length / rules.menu_item_chars
+        is_label = line.rlike(f"(?i)^{edge}(?:{'|'.join(MENU_LABELS)}){edge}$")
+        is_noisy = 100.0 * F.regexp_count(line, F.lit(NOISE)) / length > rules.max_noise_percent
+        return (
+            F.when(~line.rlike(WORD), "blank")
+            .when(is_menu | is_label, "navigation")
+            .when(is_boilerplate, "boilerplate")
+            .when(is_noisy, "punctuation")
+            .when(line.rlike(SENTENCE_END), "closed")
+            .when(length >= rules.wrapped_chars, "open")
+            .otherwise("punctuation")
+        )
+
+    def in_context(line: Column, index: Column) -> Column:
+        kind, following = F.get("kinds", index), F.slice("kinds", index + 2, rules.wrapped_lines)
+        is_wrapped = F.get(F.array_remove(following, "open"), 0).eqNullSafe("closed")
+        failed = F.when(kind.isin(*LINE_RULES), kind)
+        failed = failed.when((kind == "open") & ~is_wrapped, "punctuation")
+        return F.struct(line.alias("line"), failed.alias("failed"))
+
+    marks = F.flatten(F.transform("boilerplate", up_to))
+    with_kinds = docs.withColumn("kinds", F.zip_with(F.split("text", "\n"), marks, on_its_own))
+    return with_kinds.withColumn("lines", F.transform(F.split("text", "\n"), in_context))
+
+
 def _word_counts(texts: Texts) -> dict:
     words = texts.words()
-    starts, n_windows = words.windows(REPEAT_WINDOW)
-    keys = arrays.RollingHash(words.hashes()).of(starts, REPEAT_WINDOW)
-    keys += arrays.owners_of(n_windows).view(np.uint64)
-    order = np.argsort(keys)
-    _, sizes = arrays.equal_runs(keys[order])
-    repeated = starts[order[np.repeat(sizes > 1, sizes)]]
-
+    repeated = words.repeated_windows(REPEAT_WINDOW)
     word_bytes = arrays.sums(words.ends - words.starts, words.offsets)
     inner_bytes = np.searchsorted(np.flatnonzero(~starts_character(texts.data)), texts.offsets)
     covered = arrays.cover(len(words), repeated, repeated + REPEAT_WINDOW)

@@ -1,14 +1,15 @@
-"""Line rules by example, and the document counts against plain Python."""
+"""Line rules by example, and the counts and verdicts against plain Python."""
 
 import re
+import textwrap
 from collections import Counter
 
-from pyspark.sql import functions as F
+import regex
 
-from halfstar.llm import queries
-from halfstar.llm.quality import clean_lines, failed_rule
+from halfstar.llm import quality, queries
+from halfstar.llm.quality import LINE_RULES, clean_lines
 from halfstar.llm.texts import WORD
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows
 from tests.llm.made_up import documents, odd_documents, prose, stored_rows
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -18,15 +19,15 @@ LINES = {
     'She said: "It costs 5% more than last year!"': None,
     "A first sentence. Then one that breaks off": None,
     "雨が降っています。": None,
-    "Many sites use cookies. " + "This paragraph explains at length how they work. " * 8: None,
+    "Слово search означает поиск.": None,
+    "The company changed its privacy policy after the court ruling.": None,
     " \t": None,
     "": None,
     "Home | News | Sport | Weather.": "navigation",
     "Shop > Garden > Tools": "navigation",
     "Read more...": "navigation",
-    "Copyright 2020 Some Company. All Rights Reserved.": "boilerplate",
-    "This site uses cookies.": "boilerplate",
     "ten best garden tools": "punctuation",
+    "ten of the very best garden tools that money can buy": "punctuation",
     "BUY!! NOW!! CHEAP!!": "punctuation",
     "win$$$ big### today%%%.": "punctuation",
 }
@@ -44,9 +45,65 @@ def base_counts(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(words), sum(map(len, words)), symbols, duplicates, repeats, failed
 
 
+def verdicts_of(rows: list[tuple]):
+    def wording(line: str) -> str | None:
+        if len(line) <= 300 and regex.search(r"\p{L}", line):
+            return regex.sub(r"[^\p{L}0]", "", regex.sub(r"\p{N}+", "0", line)).lower()
+
+    texts = {text or "" for _, text in rows}
+    n_texts = Counter(w for text in texts for w in set(map(wording, text.split("\n"))) if w)
+    label = regex.compile(rf"(?i)[^\p{{L}}\p{{N}}]*({'|'.join(quality.MENU_LABELS)})\W*")
+
+    def is_sound(line: str) -> bool:
+        return not (
+            30 * len(re.findall(quality.MENU_SEPARATOR, line, re.ASCII)) >= len(line)
+            or label.fullmatch(line)
+            or n_texts[wording(line)] >= 10
+            or 100 * len(re.findall(quality.NOISE, line)) > 8 * len(line)
+        )
+
+    def stays(lines: list[str]) -> bool:
+        for number, line in enumerate(lines[:21]):
+            if not re.search(WORD, line):
+                return number == 0
+            if is_sound(line) and re.search(quality.SENTENCE_END, line, re.ASCII):
+                return True
+            if not is_sound(line) or len(line) < 40:
+                break
+        return False
+
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        kept = [line for number, line in enumerate(lines) if stays(lines[number:])]
+        loses_little = 100 * sum(map(len, kept)) >= 60 * sum(map(len, lines))
+        yield doc_id, "\n".join(kept), loses_little and not base_counts(doc_id, text)[-1]
+
+
 def test_each_line_fails_the_rule_meant_for_it(spark):
-    lines = documents(spark, enumerate(LINES))
-    assert dict(lines.select("text", failed_rule(F.col("text"))).collect()) == LINES
+    cleaned = clean_lines(documents(spark, enumerate(LINES))).orderBy("doc_id").collect()
+    failed = [next((rule for rule in LINE_RULES if row[f"{rule}_lines"]), None) for row in cleaned]
+    assert dict(zip(LINES, failed)) == LINES
+
+
+def test_boilerplate_is_what_many_different_texts_share(spark):
+    def page(n: int) -> list[str]:
+        german = "Alle Rechte vorbehalten." if n % 2 else "ALLE RECHTE VORBEHALTEN!"
+        return [german, f"{prose(n, 20)}.", "Nine have this." * (n < 9), f"© {n} Droits réservés."]
+
+    rows = [(n, "\n".join(page(n))) for n in range(10)] + [(n, "Only copied.") for n in range(20)]
+    expected = [(n, "\n".join(page(n)[1:3]), 2) for n in range(10)] + [(*r, 0) for r in rows[10:]]
+    cleaned = clean_lines(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text", "boilerplate_lines"), expected)
+
+
+def test_wrapped_and_unwrapped_texts_are_judged_alike_and_as_in_plain_python(spark, sample_dir):
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    wrapped = [(~n, "\n".join(textwrap.fill(p, 72) for p in text.split("\n"))) for n, text in rows]
+    expected = list(verdicts_of(rows + wrapped))
+    cleaned = clean_lines(documents(spark, rows + wrapped))
+    assert_same_rows(cleaned.select("doc_id", "text", "kept"), expected)
+    kept = {doc_id for doc_id, _, is_kept in expected if is_kept}
+    assert sum(~n in kept for n in kept if n >= 0) > 0.97 * sum(n >= 0 for n in kept)
 
 
 def test_failing_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
@@ -72,7 +129,6 @@ def test_verdicts_on_the_sample_corpus_agree_with_its_labels(spark, larger_dir):
     verdicts = queries.quality_verdicts(spark, larger_dir)
     rows = stored_rows(larger_dir, "documents", "doc_id", "text")
     assert_same_rows(verdicts.select(*BASE), [base_counts(*row) for row in rows])
-    assert "Exchange" not in plan_of(verdicts)
 
     labels = dict(stored_rows(larger_dir, "labels", "doc_id", "quality"))
     judged = [row for row in verdicts.collect() if row.doc_id in labels and not row.base_failed]
