@@ -62,13 +62,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``outcome``, the ``original_id`` and ``original_at`` of the response it was held against and, if
     it is resolved, the merged ``headers`` and that response's ``payload``. The outcomes are:
 
-    - ``resolved``: the strongest validator that both have agrees. ETag, compared weakly, comes
-      before Last-Modified. A revisit without validators is taken at its word.
+    - ``resolved``: the strongest validator that both have agrees. In falling strength, those are
+      the ETag (of the answer or the record, compared weakly), WARC-Refers-To, Last-Modified,
+      WARC-Refers-To-Date and the payload digest.
     - ``validator_mismatch``: that validator differs, or the payload digests do.
     - ``unverifiable``: the response has none of the validators of the revisit.
-    - ``no_original``: there is no strictly earlier response with status 200, or no URL or time.
+    - ``unchecked``: the revisit has no validator at all.
+    - ``no_original``: there is no strictly earlier full response, or no URL or time. A full one
+      has status 200 and is neither truncated nor segmented.
+    - ``damaged``: the row stands for an unreadable record, and has only its ``error``.
 
-    Among responses of the same instant, the one with the greatest ``record_id`` counts.
+    Among responses of the same instant, the one with the greatest ``record_id`` counts. A payload
+    of any length is returned whole, and no records give no rows.
     """
     captures = stage(_captures(records))
     responses = captures.rows.where("is_response").select(
@@ -76,6 +81,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("record_id").alias("original_id"),
         F.col("captured_at").alias("original_at"),
         F.col("payload_digest").alias("original_digest"),
+        F.col("etag").alias("original_etag"),
         F.col("http_head").alias("original_head"),
         "payload",
     )
@@ -103,23 +109,29 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "original_at",
         F.when(is_resolved, F.col("headers")).alias("headers"),
         F.when(is_resolved, F.col("payload")).alias("payload"),
+        "error",
     )
 
 
 def _captures(records: DataFrame) -> DataFrame:
-    """The full responses and the not-modified revisits, numbered."""
+    """The full responses, the not-modified revisits and the unreadable records, numbered."""
     kind, status = F.col("record_type"), F.col("status")
-    is_response = (kind == "response") & (status == 200)
+    is_response = (kind == "response") & (status == 200) & ~F.col("is_partial")
     not_modified = F.col("profile").contains("server-not-modified") | (status == 304)
-    return records.where(is_response | (kind == "revisit") & not_modified).select(
+    wanted = is_response | (kind == "revisit") & not_modified | F.isnotnull("error")
+    return records.where(wanted).select(
         "record_id",
         "url",
         canonical_url(F.col("url")).alias("canonical_url"),
         "captured_at",
         "payload_digest",
+        "etag",
+        "refers_to",
+        "refers_to_date",
+        "error",
         F.coalesce("http_head", F.lit("")).alias("http_head"),
         "payload",
-        (kind == "response").alias("is_response"),
+        kind.eqNullSafe("response").alias("is_response"),
         F.xxhash64("http_head", "payload").alias("tie_break"),
         # The numbers are only read back from storage, so a repeated task can't change them.
         F.monotonically_increasing_id().alias("row_number"),
@@ -161,19 +173,29 @@ def _with_latest_before(instants: DataFrame, steps: Sequence[int]) -> DataFrame:
 
 
 def _outcome() -> Column:
-    def validators(head: str) -> tuple[Column, Column]:
-        tag = F.regexp_replace(header(F.col(head), "ETag"), "^W/", "")
+    def validators(head: str, recorded_tag: str) -> tuple[Column, Column]:
+        tag = F.regexp_replace(F.coalesce(header(F.col(head), "ETag"), recorded_tag), "^W/", "")
         return tag, header(F.col(head), "Last-Modified")
 
-    (tag, date), (stored_tag, stored_date) = validators("http_head"), validators("original_head")
-    agree = F.coalesce(tag == stored_tag, date == stored_date)
+    tag, date = validators("http_head", "etag")
+    stored_tag, stored_date = validators("original_head", "original_etag")
     digest, stored_digest = F.lower("payload_digest"), F.lower("original_digest")
     comparable = F.substring_index(digest, ":", 1) == F.substring_index(stored_digest, ":", 1)
+    digests_agree = F.when(comparable, digest == stored_digest)
+    agree = F.coalesce(
+        tag == stored_tag,
+        F.col("refers_to") == F.col("original_id"),
+        date == stored_date,
+        F.col("refers_to_date") == F.col("original_at"),
+        digests_agree,
+    )
+    offered = F.coalesce(tag, "refers_to", date, F.col("refers_to_date").cast("string"), digest)
     return (
-        F.when(F.col("original").isNull(), "no_original")
-        .when(comparable & (digest != stored_digest), "validator_mismatch")
-        .when(agree | F.coalesce(tag, date).isNull(), "resolved")
-        .when(~agree, "validator_mismatch")
+        F.when(F.col("error").isNotNull(), "damaged")
+        .when(F.col("original").isNull(), "no_original")
+        .when(~agree | ~digests_agree, "validator_mismatch")
+        .when(agree, "resolved")
+        .when(offered.isNull(), "unchecked")
         .otherwise("unverifiable")
     )
 

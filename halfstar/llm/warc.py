@@ -1,6 +1,5 @@
 """Read WARC files (ISO 28500), plain or compressed with gzip, into a table of records."""
 
-import gzip
 import io
 import re
 import zlib
@@ -13,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 BATCH_BYTES = 8 << 20
-GZIP_MAGIC = b"\x1f\x8b"
-CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,9})\s*$", re.IGNORECASE | re.MULTILINE)
+MAX_RECORD_BYTES = 1 << 30
+# The two bytes of gzip, and the one of its only method.
+GZIP_START = b"\x1f\x8b\x08"
+VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\s*")
+CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)\s*$", re.IGNORECASE | re.MULTILINE)
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 FRAMES = pa.schema(
     [
@@ -35,9 +37,12 @@ def parse_warc(files: DataFrame) -> DataFrame:
     """A row for each record in the binary column ``content``.
 
     The columns are ``record_id``, ``record_type``, ``url``, ``captured_at``, ``profile``,
-    ``payload_digest``, ``status``, ``http_head`` (the status line and the headers), ``payload`` and
-    ``error``. What a record lacks is null. A damaged file gives its records up to the damage, and
-    then a row with only an ``error``. Null or empty content gives no row.
+    ``payload_digest``, the WARC fields ``etag``, ``refers_to`` and ``refers_to_date``,
+    ``is_partial`` (the crawler cut the record short or into segments), ``status``, ``http_head``
+    (the status line and the headers), ``payload`` and ``error``. What a record lacks is null.
+
+    Damage, or a record of over 1 GB, gives a row with only an ``error``, and reading goes on at the
+    next record or gzip member. Null or empty content gives no row.
     """
     frames = files.select("content").mapInArrow(_frame_files, from_arrow_schema(FRAMES))
     warc, http = (F.make_valid_utf8(frames[name].cast("string")) for name in FRAMES.names[:2])
@@ -48,6 +53,10 @@ def parse_warc(files: DataFrame) -> DataFrame:
         header(warc, "WARC-Date").try_cast("timestamp").alias("captured_at"),
         header(warc, "WARC-Profile").alias("profile"),
         header(warc, "WARC-Payload-Digest").alias("payload_digest"),
+        header(warc, "WARC-Etag").alias("etag"),
+        header(warc, "WARC-Refers-To").alias("refers_to"),
+        header(warc, "WARC-Refers-To-Date").try_cast("timestamp").alias("refers_to_date"),
+        warc.rlike(r"\n(?i:WARC-Truncated|WARC-Segment-Number):").alias("is_partial"),
         F.regexp_extract(http, r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
         http.alias("http_head"),
         "payload",
@@ -87,32 +96,77 @@ def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(held, FRAMES)
 
 
+class _Members(io.RawIOBase):
+    """The content of consecutive gzip members. ``start`` is where the current one begins."""
+
+    def __init__(self, content: bytes, start: int):
+        self._content, self._at, self._inflater, self.start = content, start, None, start
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while self._inflater or self._at < len(self._content):
+            if not self._inflater:
+                self._inflater, self.start = zlib.decompressobj(16 + zlib.MAX_WBITS), self._at
+            packed = self._content[self._at : self._at + io.DEFAULT_BUFFER_SIZE]
+            data, has_ended = self._inflater.decompress(packed, len(buffer)), self._inflater.eof
+            unread = self._inflater.unused_data if has_ended else self._inflater.unconsumed_tail
+            self._at += len(packed) - len(unread)
+            if has_ended:
+                self._inflater = None
+            elif not packed and not data:
+                raise EOFError("the file ends inside a gzip member")
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+        return 0
+
+
 def _frames(content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        for line in stream:
-            if line.strip():
-                yield _read_record(line, stream)
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        yield {"error": str(damage)}
-
-
-def _read_record(first_line: bytes, stream: BinaryIO) -> dict:
-    if not first_line.startswith(b"WARC/"):
-        raise ValueError("a record doesn't start with a WARC version")
+    if not content.startswith(GZIP_START):
+        yield from _records(io.BytesIO(content))
+        return
+    start = 0
+    while start >= 0:
+        members, start = _Members(content, start), -1
+        try:
+            yield from _records(io.BufferedReader(members))
+        except (EOFError, zlib.error) as damage:
+            yield {"error": str(damage)}
+            start = content.find(GZIP_START, members.start + 1)
+
+
+def _records(stream: BinaryIO) -> Iterator[dict]:
+    """Each record, and one error for each stretch between records that can't be read."""
+    is_lost = False
+    while line := stream.readline():
+        if VERSION_LINE.fullmatch(line):
+            frame, overrun = _read_record(line, stream)
+            if overrun:
+                stream = io.BytesIO(overrun)
+        elif line.strip() and not is_lost:
+            frame = {"error": "a record doesn't start with a WARC version"}
+        else:
+            continue
+        is_lost = "error" in frame
+        yield frame
+
+
+def _read_record(first_line: bytes, stream: BinaryIO) -> tuple[dict, bytes]:
+    """A record or an error, and what was read in vain if the record's length overran the file."""
     lines = [first_line]
     while (line := stream.readline()).strip():
         lines.append(line)
     head = b"".join(lines)
-    if not (length := CONTENT_LENGTH.search(head)):
-        raise ValueError("a record has no Content-Length below 1 GB")
-    block = stream.read(int(length[1]))
-    if len(block) < int(length[1]):
-        raise ValueError("the file ends inside a record")
+    found = CONTENT_LENGTH.search(head)
+    if not found or (length := float(found[1])) > MAX_RECORD_BYTES:
+        return {"error": "a record has no Content-Length of up to 1 GB"}, b""
+    block = stream.read(int(length))
+    if len(block) < length:
+        return {"error": "the file ends inside a record"}, block
 
     if not block.startswith(b"HTTP/"):
-        return {"warc_head": head, "payload": block}
+        return {"warc_head": head, "payload": block}, b""
     http_head, *payload = BLANK_LINE.split(block, maxsplit=1)
-    return {"warc_head": head, "http_head": http_head, "payload": b"".join(payload)}
+    return {"warc_head": head, "http_head": http_head, "payload": b"".join(payload)}, b""

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from halfstar.llm import warc
 from halfstar.llm.revisits import canonical_url, resolve_revisits
 from halfstar.llm.warc import parse_warc, read_warc
 from tests.compare import assert_same_rows
@@ -56,6 +57,45 @@ def test_damage_is_reported_after_the_records_before_it(spark):
     assert_same_rows(found, [("good", False), (None, True)] * 3)
 
 
+def test_reading_goes_on_after_damage_and_every_gap_is_reported(spark):
+    # These files are corrupted on purpose.
+    page, again = response("page", "a", 1, "ETag: 1"), revisit("again", "a", 2, "ETag: 1")
+    padded, overlong = (page.replace(b"Length: ", b"Length: " + n) for n in (b"0" * 30, b"99"))
+    flipped = bytearray(gzip.compress(page))
+    flipped[20:40] = bytes(20)
+    files = [
+        padded + again,
+        b"two lines\nof junk\n" + again,
+        overlong + again,
+        page.replace(b"Length: ", b"Length: " + b"9" * 5000) + again,
+        gzip.compress(page) + bytes(flipped) + gzip.compress(again),
+    ]
+    for content in files:
+        errors = [frame for frame in warc._frames(content) if "error" in frame]
+        assert bool(errors) == (content is not files[0])
+    outcomes = dict(resolve_revisits(parsed(spark, *files)).groupBy("outcome").count().collect())
+    assert outcomes.pop("resolved") == 5 and outcomes.pop("damaged") >= 4 and not outcomes
+
+
+def test_partial_responses_are_no_originals_and_the_record_fields_count(spark):
+    cases = {
+        "WARC-Etag: 1": "resolved",
+        "WARC-Etag: 2": "validator_mismatch",
+        "WARC-Refers-To: whole": "resolved",
+        "WARC-Refers-To: cut": "validator_mismatch",
+        "WARC-Refers-To-Date: 1970-01-02T00:00:00Z": "resolved",
+        "WARC-Refers-To-Date: 1970-01-01T00:00:00Z": "validator_mismatch",
+    }
+    records = [
+        response("whole", "a", 0, "ETag: 1"),
+        response("cut", "a", 1, "ETag: 1", warc=["WARC-Truncated: length"]),
+        response("part", "a", 2, "ETag: 1", warc=["WARC-Segment-Number: 1"]),
+        *(revisit(field, "a", 3, warc=[field]) for field in cases),
+    ]
+    found = resolve_revisits(parsed(spark, *records)).select("record_id", "outcome", "original_id")
+    assert_same_rows(found, [(*case, "whole") for case in cases.items()])
+
+
 def test_spellings_of_an_address_share_a_canonical_url(spark):
     cases = {
         "HTTP://user@WWW.Example.com:80/Path?b=2&utm_source=x&a=1#top": "example.com/Path?a=1&b=2",
@@ -77,7 +117,7 @@ def test_validators_decide_the_outcome(spark):
         "tag": ("resolved", 'etag: "1"', "Last-Modified: other"),
         "weak": ("resolved", 'ETag: W/"1"'),
         "date": ("resolved", date),
-        "bare": ("resolved",),
+        "bare": ("unchecked",),
         "new tag": ("validator_mismatch", 'ETag: "2"', date),
         "new date": ("validator_mismatch", "Last-Modified: other"),
     }
@@ -106,7 +146,8 @@ def test_validators_decide_the_outcome(spark):
 def test_only_permitted_headers_are_taken_from_the_revisit(spark):
     stored = ["Content-Length: 4", "Set-Cookie: a", "Set-Cookie: b", "Vary: x,\r\n y", "TE: z"]
     fresh = ["Content-Length: 0", "SET-COOKIE: c", "Connection: X-Hop", "X-Hop: 1", "Age: 7"]
-    records = parsed(spark, response("page", "a", 1, *stored), revisit("again", "a", 2, *fresh))
+    again = revisit("again", "a", 2, *fresh, warc=["WARC-Refers-To: page"])
+    records = parsed(spark, response("page", "a", 1, *stored), again)
     assert list(map(tuple, resolve_revisits(records).first().headers)) == [
         ("content-length", "4"),
         ("vary", "x, y"),
