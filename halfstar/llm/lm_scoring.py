@@ -1,63 +1,67 @@
 """Score documents by a language model that is learned from them or from another corpus.
 
-Tokens are the words, with A to Z in lower case, and then one end token. The most frequent tokens
-are symbols of the maximum-entropy model. Each other word shares a symbol with those spelled like
-it, and gets a part of that symbol's probability in proportion to its count plus a half. A shared
-symbol also keeps a half for unknown words, so probabilities add up to one for any vocabulary.
+Tokens are the words, with A to Z in lower case, and then one end token. The features of the
+maximum-entropy model see every earlier word whole. For the word to come, its classes are ranges of
+the alphabetical order. The most frequent tokens have a symbol each, and the rarer words between two
+of those share one, and so its weights. Each gets a part of that symbol's probability in proportion
+to its count plus a half. Another half is kept for unknown words, so probabilities add up to one.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
 from halfstar.llm.batches import per_text
-from halfstar.llm.maxent import MaxentModel, MaxentSettings, train
-from halfstar.llm.tables import releasing_shuffles, stage
+from halfstar.llm.maxent import LEVELS, History, MaxentModel, MaxentSettings, train
+from halfstar.llm.tables import read_arrays, releasing_shuffles, stage, write_arrays
 from halfstar.llm.terms import count_terms, sum_over_terms
 from halfstar.llm.texts import Texts, Tokens
+from halfstar.models.store import read_parts, write_parts
+from halfstar.storage.published import current_version, new_version
 from halfstar.storage.sized import Sized
 
 SMOOTHING = 0.5
 END_TOKEN = b""
-CLOSING_MARKS = b".,;:!?"
 
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Maps tokens to symbols: those in ``own`` to the first of ``symbols``, others to the rest."""
+    """Odd symbols are the sorted tokens of ``own``, and even ones the words around them."""
 
     own: pa.Array
-    symbols: np.ndarray
+
+    @property
+    def size(self) -> int:
+        """The number of symbols."""
+        return 2 * len(self.own) + 1
 
     def symbols_of(self, terms: pa.Array) -> np.ndarray:
-        """A rare word's symbol depends on its first two bytes and its closing punctuation."""
-        spelled = Texts.of(terms)
-        loads, sizes = arrays.eight_bytes(spelled.data), np.diff(spelled.offsets)
-        opening = arrays.leading_bytes(loads[spelled.offsets[:-1]], np.minimum(sizes, 2))
-        closing = arrays.leading_bytes(loads[spelled.offsets[1:] - 1], 1)
-        closing *= np.isin(closing, list(CLOSING_MARKS))
-        shared = arrays.mix(opening << 8 | closing) % (len(self.symbols) - len(self.own))
-        place = pc.index_in(spelled.to_arrow(), self.own).fill_null(-1).to_numpy()
-        return self.symbols[np.where(place >= 0, place, len(self.own) + shared.view(np.int64))]
-
-    def read(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of all texts, and how many each text has."""
+        """The symbol of each term. Eight bytes decide where a rare one falls in the order."""
+        place = pc.index_in(terms.cast(self.own.type), self.own).fill_null(-1).to_numpy()
+        between = np.searchsorted(_sort_keys(self.own), _sort_keys(terms), "right")
+        return np.where(place >= 0, 2 * place + 1, 2 * between)
+
+    def read(self, texts: Texts) -> History:
+        """The tokens of all texts, as the model takes them."""
         tokens = tokens_of(texts)
         ids, terms = tokens.distinct()
-        return self.symbols_of(terms)[ids], tokens.counts
+        spelled = Texts.of(terms)
+        words = Tokens(spelled.data, spelled.offsets[:-1], spelled.offsets[1:], spelled.offsets[:1])
+        return History(self.symbols_of(terms)[ids], words.hashes()[ids] | 1, tokens.counts)
 
 
 def tokens_of(texts: Texts) -> Tokens:
     """The lower-cased words of each text, followed by ``END_TOKEN``."""
-    lowered = Texts(np.frombuffer(texts.data.tobytes().lower(), np.uint8), texts.offsets)
+    lowered = texts.lowered()
     words, ends = lowered.words(), texts.offsets[1:]
     edges = (np.insert(edge, words.offsets[1:], ends) for edge in (words.starts, words.ends))
     return Tokens(lowered.data, *edges, words.offsets + np.arange(len(texts) + 1))
@@ -78,7 +82,8 @@ class Scorer:
         After the columns in ``keep`` come ``n_tokens``, ``n_known`` (tokens met in training),
         ``train_tokens``, ``base_score`` (log10 probability under the smoothed word counts),
         ``score`` (the same under the model) and the model's ``perplexity``. A null or empty text is
-        just the end token. Repeated rows are scored as often as they occur.
+        just the end token, and one of any length is read whole. Repeated rows are scored as often
+        as they occur, and an empty table gives no rows.
         """
         train_tokens = self.vocabulary.totals["tokens"] or 0
         total_mass = train_tokens + SMOOTHING * (self.vocabulary.n_rows + 1)
@@ -97,19 +102,42 @@ class Scorer:
             F.pow(10.0, -score / F.col("n_terms")).alias("perplexity"),
         )
 
+    def save(self, path: str) -> None:
+        """Replace the model at ``path``. Readers see the earlier one until all of it is written."""
+        spark, model = self.vocabulary.rows.sparkSession, self.model
+        figures = {"tokens": self.vocabulary.totals["tokens"], "settings": asdict(model.settings)}
+        numbers = {"priors": model.priors, "weights": model.weights, "seen": model.seen}
+        own = Texts.of(self.alphabet.own)
+        with new_version(spark, path) as folder:
+            write_parts(spark, folder, figures, {"vocabulary": self.vocabulary})
+            write_arrays(spark, folder, masses=self.masses, **vars(own), **numbers)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scorer":
+        """Read the current model at ``path``. It doesn't need the texts that it learned from."""
+        folder = current_version(spark, path)
+        (figures, tables), numbers = read_parts(spark, folder), read_arrays(spark, folder)
+        alphabet = Alphabet(Texts(numbers.pop("data"), numbers.pop("offsets")).to_arrow())
+        masses, settings = numbers.pop("masses"), MaxentSettings(**figures["settings"])
+        vocabulary = replace(tables["vocabulary"], totals=figures)
+        return cls(vocabulary, alphabet, masses, MaxentModel(settings, **numbers))
+
 
 def fit_scorer(training: DataFrame, settings: MaxentSettings = MaxentSettings()) -> Scorer:
     """Learn from the whole ``text`` of every row, from repeated ones as often as they occur.
 
-    With nothing to learn from, all symbols are equally likely. As with any parallel gradient
-    descent, the weights vary slightly with the partitioning of ``training``.
+    The classes grow with the vocabulary, up to ``settings.width``. With nothing to learn from, all
+    symbols are equally likely. The model doesn't depend on the partitioning of ``training``.
     """
     # Both values are zero for an unknown token, which therefore needs no row.
     values = {"n_known": F.lit(1).cast("long"), "lift": F.log10(F.col("n") / SMOOTHING + 1)}
     vocabulary = stage(count_terms(training, tokens_of).withColumns(values), tokens=F.sum("n"))
-    alphabet, masses = _fit_alphabet(vocabulary.rows, settings.width**2)
+    alphabet = _fit_alphabet(vocabulary.rows, settings.width**LEVELS)
+    settings = replace(settings, width=next(n for n in count(2) if n**LEVELS >= alphabet.size))
+    masses = _masses(vocabulary.rows, alphabet, settings.width**LEVELS)
     with releasing_shuffles(training.sparkSession):
-        model = train(MaxentModel.unigram(masses, settings), training, alphabet.read)
+        untrained, n_tokens = MaxentModel.unigram(masses, settings), vocabulary.totals["tokens"]
+        model = train(untrained, training, alphabet.read, n_tokens or 0)
     return Scorer(vocabulary, alphabet, masses, model)
 
 
@@ -128,25 +156,33 @@ def _per_unit_of_mass(
     alphabet: Alphabet, masses: np.ndarray, model: MaxentModel, texts: Texts
 ) -> np.ndarray:
     """For each text, the log10 of its symbols' probabilities, each divided by the symbol's mass."""
-    symbols, counts = alphabet.read(texts)
-    logs = model.log_probabilities(symbols, counts) - np.log(masses)[symbols]
-    return arrays.sums(logs, arrays.offsets_of(counts)) / math.log(10)
+    history = alphabet.read(texts)
+    logs = model.log_probabilities(history) - np.log(masses[history.symbols])
+    return arrays.sums(logs, arrays.offsets_of(history.counts)) / math.log(10)
 
 
-def _fit_alphabet(vocabulary: DataFrame, n_symbols: int) -> tuple[Alphabet, np.ndarray]:
-    """The alphabet and each symbol's smoothed count. Symbols are numbered by falling count."""
+def _fit_alphabet(vocabulary: DataFrame, most_symbols: int) -> Alphabet:
     words = vocabulary.where(F.col("term") != F.lit(END_TOKEN)).orderBy(F.desc("n"), "term")
-    own = [END_TOKEN, *(bytes(row.term) for row in words.select("term").take(n_symbols // 2))]
-    unsorted = Alphabet(pa.array(own, pa.large_binary()), np.arange(n_symbols))
+    frequent = (bytes(row.term) for row in words.select("term").take((most_symbols - 3) // 2))
+    return Alphabet(pa.array([END_TOKEN, *sorted(frequent)], pa.large_binary()))
+
+
+def _masses(vocabulary: DataFrame, alphabet: Alphabet, n_symbols: int) -> np.ndarray:
+    """The smoothed count of each symbol; zero for those that the alphabet doesn't use."""
 
     @F.arrow_udf("bigint")
     def symbol(terms: pa.Array) -> pa.Array:
-        return pa.array(unsorted.symbols_of(terms))
-
-    masses = np.where(np.arange(n_symbols) < len(own), 0.0, SMOOTHING)
-    by_symbol = vocabulary.groupBy(symbol("term")).agg(F.sum(F.col("n") + SMOOTHING))
-    for number, mass in by_symbol.collect():
-        masses[number] += mass
-    masses = np.maximum(masses, SMOOTHING)
-    order = np.argsort(-masses, kind="stable")
-    return replace(unsorted, symbols=np.argsort(order)), masses[order]
+        return pa.array(alphabet.symbols_of(terms))
+
+    masses = np.zeros(n_symbols)
+    masses[: alphabet.size : 2] = SMOOTHING
+    counted = vocabulary.groupBy(symbol("term")).agg(F.sum(F.col("n") + SMOOTHING)).toArrow()
+    masses[counted[0].to_numpy()] += counted[1].to_numpy()
+    masses[: alphabet.size] = np.maximum(masses[: alphabet.size], SMOOTHING)
+    return masses
+
+
+def _sort_keys(terms: pa.Array) -> np.ndarray:
+    spelled = Texts.of(terms)
+    loads = arrays.eight_bytes(spelled.data)[spelled.offsets[:-1]]
+    return arrays.leading_bytes(loads, np.diff(spelled.offsets)).byteswap()

@@ -1,12 +1,14 @@
-"""A maximum-entropy model of the next symbol, with hashed features and a softmax in two steps.
+"""A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
 
-A symbol's probability is that of its class times that of the symbol within the class, so a step
-costs twice the square root of the number of symbols. Each feature of the history hashes to one row
-of weights: a row for the classes, and another, which also depends on the class, for its members.
+A symbol's probability is that of its class, times that of its subclass within the class, and so on.
+So a token costs a few small softmaxes instead of one over all symbols. For each of those choices,
+each feature of the history hashes to one row of weights.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
-from halfstar.llm.batches import text_slices, utf8
+from halfstar.llm.batches import map_groups, text_slices, utf8
 from halfstar.llm.texts import Texts
 
 # Keeps every logit where single precision can take its exponential.
@@ -23,30 +25,44 @@ MAX_LOGIT = 40.0
 DAMPING = 100
 # The furthest that one batch can move a weight.
 MAX_MOVE = 2.0
+# Changes travel as whole multiples of this, so their sum doesn't depend on the order of its terms.
+CHANGE_UNIT = 2.0**-10
+# The digits of a symbol, which are its class, its subclass and its place in that.
+LEVELS = 3
 
-# Turns texts into their symbols, end to end, and the number of symbols in each text.
-Reader = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
+
+class History(NamedTuple):
+    """The tokens of some texts end to end, as ``symbols`` and as hashes of the whole ``words``."""
+
+    symbols: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
 class MaxentSettings:
-    """``width`` is both the number of classes and their size.
+    """``width`` is the most classes, subclasses of a class, and symbols of a subclass.
 
-    A template names the distances of the earlier symbols that form one feature. The defaults are
-    the bigram, the trigram and two skip-bigrams.
+    A template names the distances of the earlier tokens that form one feature. The defaults are the
+    bigram, a skip-bigram and the trigram of whole words. Each finer choice does without the last
+    one left, for which it would have too few examples. ``class_templates`` see just the subclass of
+    the tokens, which says something even of a word that training never met. A task trains on about
+    ``shard_tokens`` at a time.
     """
 
     width: int = 32
-    templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    hash_bits: int = 16
+    templates: tuple[tuple[int, ...], ...] = ((1,), (2,), (1, 2))
+    class_templates: tuple[tuple[int, ...], ...] = ((1,),)
+    hash_bits: int = 17
     iterations: int = 3
+    shard_tokens: int = 3_000_000
     batch_size: int = 2048
     learning_rate: float = 1.0
 
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """``priors`` has the log shares of the classes, then a row for the members of each class.
+    """``priors`` has a row of log shares for the classes, then for each class and each subclass.
 
     ``seen`` counts how often each row of ``weights`` took part in training.
     """
@@ -59,22 +75,23 @@ class MaxentModel:
     @classmethod
     def unigram(cls, masses: np.ndarray, settings: MaxentSettings) -> "MaxentModel":
         """The untrained model, which gives each symbol its share of ``masses``."""
-        members = masses.reshape(settings.width, settings.width)
-        shares = np.vstack([members.sum(axis=1), members])
+        width = settings.width
+        levels = (masses.reshape(width**level, width, -1).sum(axis=2) for level in range(LEVELS))
+        shares = np.maximum(np.vstack(list(levels)), math.exp(-4 * MAX_LOGIT))
         priors = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        weights = np.zeros((1 << settings.hash_bits, settings.width), np.float32)
+        weights = np.zeros((1 << settings.hash_bits, width), np.float32)
         return cls(settings, priors, weights, np.zeros(len(weights), np.int64))
 
-    def log_probabilities(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The natural log probability of each symbol, given the earlier ones of its text."""
-        result = np.zeros(len(symbols))
-        for batch, prior, rows, target in self._choices(symbols, counts):
+    def log_probabilities(self, history: History) -> np.ndarray:
+        """The natural log probability of each symbol, given the earlier tokens of its text."""
+        result = np.zeros(len(history.symbols))
+        for batch, prior, rows, target in self._choices(history):
             logits = self._logits(prior, rows)
             chosen = logits[np.arange(len(target)), target]
             result[batch] += chosen - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
         return result
 
-    def learn(self, symbols: np.ndarray, counts: np.ndarray, chance: np.random.Generator) -> None:
+    def learn(self, history: History, chance: np.random.Generator) -> None:
         """Take stochastic gradient steps in place, smaller ones the more often a row was seen.
 
         The gradient is the true choice less the expected one. A draw from the model is an unbiased
@@ -82,7 +99,7 @@ class MaxentModel:
         """
         width, weights = self.settings.width, self.weights.ravel()
         running_sums = np.tri(width, dtype=np.float32)
-        for _, prior, rows, target in self._choices(symbols, counts):
+        for _, prior, rows, target in self._choices(history):
             odds = running_sums @ np.exp(self._logits(prior, rows)).T
             drawn = (odds[:-1] < odds[-1] * chance.random(len(target), np.float32)).sum(axis=0)
 
@@ -98,23 +115,30 @@ class MaxentModel:
         """A model to train further. It gets plain dtypes, since unpickled ones slow ``add.at``."""
         return replace(self, weights=self.weights.astype(np.float32), seen=self.seen.astype(int))
 
-    def _choices(self, symbols: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        """For each batch of symbols, the choice of their classes and then of the members."""
-        settings, place = self.settings, arrays.ranges(0, counts)
-        features = np.empty((len(settings.templates), len(symbols)), np.uint64)
-        for number, template in enumerate(settings.templates):
+    def features(self, history: History) -> np.ndarray:
+        """For each template and token, a number that tells the values of the feature apart."""
+        settings, place = self.settings, arrays.ranges(0, history.counts)
+        subclasses = arrays.mix((history.symbols // settings.width + 1).astype(np.uint64))
+        templates = [(subclasses, template) for template in settings.class_templates]
+        templates += [(history.words, template) for template in settings.templates]
+        features = np.empty((len(templates), len(place)), np.uint64)
+        for number, (values, distances) in enumerate(templates):
             features[number] = number + 1
-            for distance in template:
-                earlier = np.where(place >= distance, np.roll(symbols, distance) + 1, 0)
+            for distance in distances:
                 features[number] *= arrays.GOLDEN_RATIO
-                features[number] += earlier.astype(np.uint64)
+                features[number] += np.roll(values, distance) * (place >= distance)
+        return features
 
-        for start in range(0, len(symbols), settings.batch_size):
+    def _choices(self, history: History) -> Iterator[tuple]:
+        """For each batch of tokens, the choice of each digit of their symbols."""
+        settings, features = self.settings, self.features(history)
+        for start in range(0, len(history.symbols), settings.batch_size):
             batch = slice(start, start + settings.batch_size)
             rows = (arrays.mix(features[:, batch]) >> (64 - settings.hash_bits)).view(np.int64)
-            group, member = np.divmod(symbols[batch], settings.width)
-            yield batch, np.zeros_like(group), rows, group
-            yield batch, group + 1, (rows + group + 1) & (len(self.weights) - 1), member
+            prior = np.zeros_like(rows[0])
+            for digit in np.unravel_index(history.symbols[batch], [settings.width] * LEVELS):
+                yield batch, prior, (rows + prior) & (len(self.weights) - 1), digit
+                prior, rows = prior * settings.width + digit + 1, rows[:-1]
 
     def _logits(self, prior: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self.priors.take(prior, axis=0)
@@ -123,40 +147,49 @@ class MaxentModel:
         return logits
 
 
-def train(model: MaxentModel, docs: DataFrame, read: Reader) -> MaxentModel:
-    """One pass over all of ``docs`` by iterative parameter mixing (Mann et al. 2009).
+def train(
+    model: MaxentModel, docs: DataFrame, read: Callable[[Texts], History], n_tokens: int
+) -> MaxentModel:
+    """One pass over the ``n_tokens`` of ``docs`` by iterative parameter mixing (Mann et al. 2009).
 
-    Each iteration takes its share of the documents. Every task starts from the current weights and
-    descends on its own partition, and Spark averages the changes of each row by how often a task
-    met it. Only those averages, one table of weights in size, are collected.
+    Each iteration takes its share of the documents, in shards. A task starts from the current
+    weights and descends on one shard, and Spark averages the changes of each row by how often a
+    shard met it. Only those averages, one table of weights in size, are collected. Shards and their
+    order follow from hashes of the documents, so the weights don't depend on how those are stored.
     """
     settings = model.settings
+    n_shards = max(1, math.ceil(n_tokens / settings.iterations / settings.shard_tokens))
     changes = [f"change_{column}" for column in range(settings.width)]
-    schema = "row int, times bigint, " + ", ".join(f"{name} float" for name in changes)
+    schema = "row int, times bigint, " + ", ".join(f"{name} int" for name in changes)
     means = [(F.sum(F.col(c) * F.col("times")) / F.sum("times")).cast("float") for c in changes]
 
-    ticket = F.xxhash64("doc_id" if "doc_id" in docs.columns else "text")
+    ticket = F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
+    dealt = docs.select(utf8().alias("text"), F.shiftrightunsigned(ticket, 1).alias("ticket"))
+    dealt = dealt.withColumn("shard", F.expr(f"ticket div {settings.iterations} % {n_shards}"))
     for number in range(settings.iterations):
-        share = docs.where(F.pmod(ticket, settings.iterations) == number)
-        updates = share.select(utf8().alias("text")).mapInArrow(_descent(model, read), schema)
-        # A task sends each row once, so combining ahead of the shuffle would only widen the rows.
+        share = dealt.where(F.col("ticket") % settings.iterations == number)
+        updates = map_groups(share, "shard", _descent(model, read), schema)
+        # A shard sends each row once, so combining ahead of the shuffle would only widen the rows.
         mixed = updates.repartition("row").groupBy("row").agg(F.sum("times"), *means)
         rows, times, *columns = (column.to_numpy() for column in mixed.toArrow().columns)
-        model, limit = model.copy(), MAX_LOGIT / len(settings.templates)
-        model.weights[rows] = np.clip(model.weights[rows] + np.column_stack(columns), -limit, limit)
+        model = model.copy()
+        moved = model.weights[rows] + np.column_stack(columns) * CHANGE_UNIT
+        limit = MAX_LOGIT / (len(settings.templates) + len(settings.class_templates))
+        model.weights[rows] = np.clip(moved, -limit, limit)
         model.seen[rows] += times
     return model
 
 
-def _descent(start: MaxentModel, read: Reader) -> Callable:
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _descent(start: MaxentModel, read: Callable[[Texts], History]) -> Callable:
+    def descend(shard: pa.Table) -> dict:
         local, chance = start.copy(), np.random.default_rng(0)
-        for (texts,) in text_slices(batches):
-            local.learn(*read(texts), chance)
+        ordered = shard.sort_by("ticket").select(["text"]).combine_chunks()
+        for (texts,) in text_slices(ordered.to_batches()):
+            local.learn(read(texts), chance)
         times = local.seen - start.seen
-        rows = np.flatnonzero(times).astype(np.int32)
-        moved = local.weights[rows] - start.weights[rows]
+        rows = np.flatnonzero(times)
+        moved = np.rint((local.weights[rows] - start.weights[rows]) / CHANGE_UNIT).astype(np.int32)
         changes = {f"change_{column}": change for column, change in enumerate(moved.T)}
-        yield pa.record_batch({"row": rows, "times": times[rows], **changes})
+        return {"row": rows, "times": times[rows], **changes}
 
     return descend

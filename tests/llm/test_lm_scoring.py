@@ -9,11 +9,11 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from halfstar.llm import queries
-from halfstar.llm.lm_scoring import score_documents
-from halfstar.llm.maxent import MaxentModel, MaxentSettings
+from halfstar.llm import arrays, queries
+from halfstar.llm.lm_scoring import Scorer, fit_scorer, score_documents
+from halfstar.llm.maxent import History, MaxentModel, MaxentSettings
 from halfstar.llm.tables import in_fold
-from halfstar.llm.texts import WORD
+from halfstar.llm.texts import WORD, Texts
 from tests.compare import assert_same_rows
 from tests.llm.made_up import documents, odd_documents, stored_rows
 
@@ -34,17 +34,73 @@ def unigram_scores(rows: list[tuple]):
         yield doc_id, held_out, len(tokens), sum(t in counts for t in tokens), counts.total(), score
 
 
+def history_of(symbols: np.ndarray, counts: list[int]) -> History:
+    return History(symbols, arrays.mix(symbols.astype(np.uint64) + 1), np.array(counts))
+
+
+def score_by_definition(scorer: Scorer, counts: Counter, text: str) -> float:
+    """Sum weights and normalize token by token, over the smoothed counts of the whole corpus."""
+    own, width = scorer.alphabet.own.to_pylist(), scorer.model.settings.width
+
+    def symbol_of(word: bytes) -> int:
+        if word in own:
+            return 2 * own.index(word) + 1
+        return 2 * sum(frequent[:8] <= word[:8] for frequent in own)
+
+    masses = Counter(dict.fromkeys(range(0, 2 * len(own) + 1, 2), 0.5))
+    for word, n in counts.items():
+        masses[symbol_of(word)] += n + 0.5
+
+    weights, total = scorer.model.weights, 0.0
+    features = scorer.model.features(scorer.alphabet.read(Texts.of([text])))
+    for word, hashed in zip([*text.encode().split(), b""], arrays.mix(features).T.tolist()):
+        symbol, node = symbol_of(word), 0
+        for size in (width**2, width, 1):
+            rows = [((h * len(weights) >> 64) + node) % len(weights) for h in hashed]
+            first, digit = symbol - symbol % (size * width), symbol // size % width
+            odds = [
+                sum(masses[first + d * size + n] for n in range(size)) * math.exp(lift)
+                for d, lift in enumerate(weights[rows].sum(axis=0))
+            ]
+            total += math.log10(odds[digit] / sum(odds))
+            node, hashed = node * width + digit + 1, hashed[:-1]
+        total += math.log10((counts[word] + 0.5) / masses[symbol])
+    return total
+
+
 def test_the_probabilities_of_all_next_symbols_add_up_to_one():
     chance = np.random.default_rng(0)
-    model = MaxentModel.unigram(chance.random(16), MaxentSettings(width=4, batch_size=64))
-    model.learn(chance.integers(0, 9, 2000), np.array([2000]), chance)
-    continuations = np.array([[3, 1, 4, symbol] for symbol in range(16)])
-    logs = model.log_probabilities(continuations.ravel(), np.full(16, 4)).reshape(16, 4)
+    model = MaxentModel.unigram(chance.random(27), MaxentSettings(width=3, batch_size=64))
+    model.learn(history_of(chance.integers(0, 9, 2000), [2000]), chance)
+    continuations = np.array([[3, 1, 4, symbol] for symbol in range(27)])
+    logs = model.log_probabilities(history_of(continuations.ravel(), [4] * 27)).reshape(27, 4)
     assert model.weights.any()
     assert math.isclose(np.exp(logs[:, -1]).sum(), 1, rel_tol=1e-5)
     assert (logs[:, :-1] == logs[0, :-1]).all()
 
 
+def test_a_stored_model_scores_by_the_definition_and_tells_rare_words_apart(spark, output_dir):
+    chance = random.Random(0)
+    texts = [" ".join(f"w{chance.randrange(40)}" for _ in range(300)) for _ in range(60)]
+    texts += ["longprefixa w1 longprefixb w7"] * 200
+    fit_scorer(documents(spark, enumerate(texts)), MaxentSettings(width=4)).save(output_dir)
+    scorer = Scorer.load(spark, output_dir)
+
+    counts = Counter(word for text in texts for word in [*text.encode().split(), b""])
+    probes = ["longprefixa w1", "longprefixb w1", "", f"unknown {texts[0]}"]
+    scores = dict(scorer.score(documents(spark, enumerate(probes)))["doc_id", "score"].collect())
+    expected = [score_by_definition(scorer, counts, probe) for probe in probes]
+    assert_same_rows(scores.items(), enumerate(expected), 1e-5)
+    assert scores[0] > scores[1] + 1
+
+
+def test_scores_do_not_depend_on_how_the_texts_are_stored(spark, sample_dir):
+    docs = documents(spark, stored_rows(sample_dir, "documents", "doc_id", "text"))
+    settings = MaxentSettings(shard_tokens=8000, hash_bits=12)
+    few, many = (score_documents(docs.repartition(n), in_fold(1, 5), settings) for n in (1, 16))
+    assert_same_rows(few, many.collect(), 1e-9)
+
+
 def test_skip_features_learn_what_follows_two_words_later(spark):
     chance = random.Random(0)
 
@@ -70,7 +126,7 @@ def test_odd_rows(spark):
 
 def test_with_nothing_to_learn_from_every_symbol_is_equally_likely(spark):
     scored = score_documents(documents(spark, [(1, "two words")]), F.lit(True))
-    assert_same_rows(scored, [(1, True, 3, 0, 0, 0.0, -3 * math.log10(1024), 1024.0)], 1e-5)
+    assert_same_rows(scored, [(1, True, 3, 0, 0, 0.0, -3 * math.log10(3), 3.0)], 1e-5)
 
 
 def test_the_model_beats_the_counts_on_the_held_out_sample_corpus(spark, larger_dir):
@@ -79,4 +135,4 @@ def test_the_model_beats_the_counts_on_the_held_out_sample_corpus(spark, larger_
     assert_same_rows([row[:6] for row in scored], unigram_scores(rows))
     held_out = [row for row in scored if row.held_out]
     gain = sum(row.score - row.base_score for row in held_out) / sum(r.n_tokens for r in held_out)
-    assert gain > 0.15
+    assert gain > 0.25
