@@ -52,7 +52,10 @@ class ByteBpe:
         self._tokens = pa.array(unmapped, pa.large_binary())
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text; none for a null or empty one. No string is special."""
+        """The ids of a whole text; none for a null or empty one. No string is special.
+
+        Each text is encoded on its own, so repeated ones get equal ids and no other column counts.
+        """
         return per_text(self.encode_texts, "array<int>", WIDE_SLICE_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:

@@ -9,18 +9,20 @@ from halfstar.llm.bpe import load_bpe
 from halfstar.llm.conversations import repair_conversations
 from halfstar.llm.decontamination import flag_contaminated
 from halfstar.llm.jaccard_join import Jaccard, jaccard_components
-from halfstar.llm.language_id import fit_language_model
-from halfstar.llm.lm_scoring import fit_scorer
+from halfstar.llm.language_id import LanguageModel, fit_language_model
+from halfstar.llm.lm_scoring import Scorer, fit_scorer
 from halfstar.llm.near_duplicates import classify_near_duplicates, drop_near_duplicates
 from halfstar.llm.periodic_runs import collapse_periodic_runs
 from halfstar.llm.quality import clean_lines
 from halfstar.llm.revisits import resolve_revisits
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
+from halfstar.llm.tables import ARRAYS_FILE
 from halfstar.llm.token_counts import count_tokens
 from halfstar.llm.warc import read_warc
 from halfstar.session import command_session
-from halfstar.storage.published import publish
+from halfstar.storage.files import exists
+from halfstar.storage.published import find_current_version, publish
 from halfstar.storage.scratch import scratch_scope
 
 
@@ -28,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Apply one operator to a whole input and publish its result."""
     options = _parser().parse_args(arguments)
     with scratch_scope():
-        publish(options.run(command_session(), options), options.output)
+        if (result := options.run(command_session(), options)) is not None:
+            publish(result, options.output)
 
 
 def _revisits(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -36,9 +39,17 @@ def _revisits(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return resolve_revisits(read_warc(spark, options.input))
 
 
+def _fit_languages(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store a language classifier, learned from a table with text and lang."""
+    fit_language_model(spark.read.parquet(options.input)).save(spark, options.output)
+
+
 def _languages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Add each document's language, as learned from a table with text and lang."""
-    model = fit_language_model(spark.read.parquet(options.labelled))
+    """Add each document's language, by a stored classifier or one learned from a table."""
+    if _is_model(spark, options.labelled):
+        model = LanguageModel.load(spark, options.labelled)
+    else:
+        model = fit_language_model(spark.read.parquet(options.labelled))
     return model.identify(spark.read.parquet(options.input))
 
 
@@ -86,9 +97,18 @@ def _leaks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return flag_contaminated(*map(spark.read.parquet, (options.input, options.benchmark)))
 
 
+def _fit_scorer(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store a language model of a table's texts."""
+    fit_scorer(spark.read.parquet(options.input)).save(options.output)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Give each document's perplexity under a model of another table's texts."""
-    return fit_scorer(spark.read.parquet(options.training)).score(spark.read.parquet(options.input))
+    """Give each document's perplexity under a stored language model, or one of a table's texts."""
+    if _is_model(spark, options.training):
+        scorer = Scorer.load(spark, options.training)
+    else:
+        scorer = fit_scorer(spark.read.parquet(options.training))
+    return scorer.score(spark.read.parquet(options.input))
 
 
 def _count_tokens(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -102,6 +122,11 @@ def _encode(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(options.input).select("doc_id", ids)
 
 
+def _is_model(spark: SparkSession, path: str) -> bool:
+    folder = find_current_version(spark, path)
+    return folder is not None and exists(spark, f"{folder}/{ARRAYS_FILE}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="halfstar.llm", description="Prepare Parquet tables of doc_id and text for training."
@@ -117,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     command("revisits", _revisits)
+    command("fit-languages", _fit_languages)
     command("languages", _languages, "labelled")
     command("clean", _clean)
     near = command("near-duplicates", _near_duplicates)
@@ -130,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     repair = command("repair", _repair)
     repair.add_argument("--report", action="store_true", help="list faults and edits instead")
     command("leaks", _leaks, "benchmark")
+    command("fit-scorer", _fit_scorer)
     command("score", _score, "training")
     command("count-tokens", _count_tokens, "tokenizer_file")
     command("encode", _encode, "rank_file")

@@ -12,16 +12,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
 from halfstar.llm.batches import WIDE_SLICE_BYTES, lists, per_text, utf8
 from halfstar.llm.characters import Characters, characters
 from halfstar.llm.crf import Chains, Crf, Features, fit_crf
-from halfstar.llm.tables import whole_row, with_fields
+from halfstar.llm.tables import read_arrays, whole_row, with_fields, write_arrays
 from halfstar.llm.texts import Texts, Tokens
 from halfstar.session import small_table
+from halfstar.storage.published import current_version, new_version
 
 UNDETERMINED = "und"
 FEATURE_BITS = 17
@@ -87,6 +88,8 @@ class LanguageModel:
         The score is the expected share of the words in that language, and a tie goes to the first
         language in sorted order. ``n_switches`` counts neighbouring words with different labels.
         A text that is null or has no letter gets ``und`` and 0, as do all if nothing was learned.
+        Repeated rows get equal results, an empty table gives no rows, and columns that have the
+        name of a result are replaced.
         """
         classify = self._per_text(self._classify, "lang_pred string, score double, n_switches int")
         text = F.col("row.text")
@@ -97,6 +100,20 @@ class LanguageModel:
         fields = "word: string, lang: string, probability: float"
         return self._per_text(self._label, f"array<struct<{fields}>>")(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the model at ``path``. Readers see the earlier one until all of it is written."""
+        lexicon = vars(Texts.of(self.lexicon.words)) | {"listings": self.lexicon.listings}
+        with new_version(spark, path) as folder:
+            write_arrays(spark, folder, languages=self.languages, **lexicon, **vars(self.crf))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read the current model at ``path``."""
+        parts = read_arrays(spark, current_version(spark, path))
+        lexicon = Lexicon(Texts(parts["data"], parts["offsets"]).to_arrow(), parts["listings"])
+        crf = Crf(parts["weights"], parts["transitions"])
+        return cls(tuple(parts["languages"].tolist()), characters(), lexicon, crf)
+
     def _per_text(self, compute, result_type: str):
         shrink = 1 + len(self.languages) // LABELS_PER_WIDE_SLICE
         return per_text(compute, result_type, WIDE_SLICE_BYTES // shrink)

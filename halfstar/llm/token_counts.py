@@ -24,7 +24,8 @@ def count_tokens(
 
     ``tokenizer_file`` is a byte-level BPE in the JSON format of the tokenizers library; executors
     need no copy of it. Nothing is added, padded or truncated. A special token that is spelled out
-    in a text counts as one token. A null or empty text has none. Other columns are left out.
+    in a text counts as one token. A null or empty text has none, and one of any length is read
+    whole. Other columns are left out, and an empty table gives no rows.
     """
     tokenizer = _load_byte_level(tokenizer_file)
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]

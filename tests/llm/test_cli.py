@@ -49,6 +49,11 @@ def test_a_command_publishes_the_result_of_its_operator(column_after, command, c
     assert column_after(command, column) == expected
 
 
+def test_a_stored_classifier_serves_a_later_command(column_after, inputs, tmp_path):
+    cli.main(["fit-languages", inputs["docs"], "--output", f"{tmp_path}/model"])
+    assert column_after(f"languages docs {tmp_path}/model", "lang_pred") == ["xx"] * 3
+
+
 def test_the_counts_are_the_lengths_of_the_encoded_texts(column_after):
     lengths = list(map(len, column_after(f"encode docs {RANK_FILE}", "ids")))
     assert column_after(f"count-tokens docs {TOKENIZER_FILE}", "n_tokens") == lengths
@@ -64,8 +69,8 @@ def test_a_conversation_gets_its_missing_answer(spark, tmp_path, output_dir):
 
 def test_a_revisit_is_resolved_from_another_file(spark, tmp_path, output_dir):
     (crawl := tmp_path / "crawl").mkdir()
-    for day, kind, answer in ((1, "response", "200 OK\r\n\r\nbody"), (2, "revisit", "304\r\n\r\n")):
-        block = f"HTTP/1.1 {answer}"
+    for day, kind, status, body in ((1, "response", 200, "body"), (2, "revisit", 304, "")):
+        block = f"HTTP/1.1 {status}\r\nETag: 1\r\n\r\n{body}"
         record = (
             f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Target-URI: http://example.org/\r\n"
             f"WARC-Date: 2024-01-0{day}T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n{block}"

@@ -1,13 +1,20 @@
 """Forward-backward against enumeration, and language labels by held-out accuracy."""
 
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from halfstar.llm import queries
-from halfstar.llm.crf import Chains
-from halfstar.llm.language_id import fit_language_model, keep_identified
+from halfstar.llm.arrays import GOLDEN_RATIO
+from halfstar.llm.crf import Chains, Crf
+from halfstar.llm.language_id import (
+    FEATURE_BITS,
+    LanguageModel,
+    fit_language_model,
+    keep_identified,
+)
 from halfstar.llm.tables import read_corpus_table
 from tests.compare import assert_same_rows
 from tests.llm.made_up import DOCUMENTS, documents, odd_documents, stored_rows
@@ -52,6 +59,42 @@ def test_forward_backward_equals_summing_over_all_labellings():
     np.testing.assert_allclose(found[1], pairs)
 
 
+def prediction_by_enumeration(model: LanguageModel, text: str) -> tuple[str, float]:
+    listings = dict(zip(model.lexicon.words.to_pylist(), model.lexicon.listings.tolist()))
+
+    def evidence(word: bytes) -> np.ndarray:
+        parts = [[affix] for n in range(1, 5) for affix in (word[:n], word[-n:])]
+        parts += [[word[at : at + n] for at in range(len(word) - n + 1)] for n in (2, 3)]
+        keys = [int.from_bytes(p, "little") << 8 | n for n, own in enumerate(parts, 1) for p in own]
+        keys.append(listings.get(word, 0) << 8)
+        rows = [key * int(GOLDEN_RATIO) % 2**64 >> 64 - FEATURE_BITS for key in keys]
+        return model.crf.weights[:, rows].sum(axis=1, dtype=float)
+
+    expected = np.zeros(len(model.languages))
+    for line in text.encode().split(b"\n"):
+        scores = list(map(evidence, line.split()))
+        paths = list(product(range(len(expected)), repeat=len(scores)))
+        moves = [sum(model.crf.transitions[move] for move in pairwise(path)) for path in paths]
+        odds = np.exp(np.add(moves, [sum(map(np.take, scores, path)) for path in paths]))
+        for path, share in zip(paths, odds / odds.sum()):
+            np.add.at(expected, list(path), share)
+    return model.languages[expected.argmax()], expected.max() / len(text.split())
+
+
+def test_a_prediction_equals_weighing_all_labellings_of_its_lines(spark, model, passages):
+    first, second, *_ = ([word.casefold() for word in words] for words in passages.values())
+    lines = [" ".join(words) for words in (first[:2] + second[:2], second[2:5], first[2:3])]
+    texts = [*lines, "\n".join(lines)]
+    found = model.identify(documents(spark, enumerate(texts)))["text", "lang_pred", "score"]
+    assert_same_rows(found, [(t, *prediction_by_enumeration(model, t)) for t in texts], 1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, crf=Crf(0 * model.crf.weights, 0 * model.crf.transitions))
+    row = undecided.identify(documents(spark, [(1, "any words")])).first()
+    assert (row.lang_pred, row.score) == (min(model.languages), 1 / len(model.languages))
+
+
 def test_held_out_documents_get_their_language(spark, larger_dir):
     truth = dict(stored_rows(larger_dir, "documents", "doc_id", "lang"))
     rows = queries.predicted_languages(spark, larger_dir).collect()

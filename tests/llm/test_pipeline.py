@@ -50,7 +50,7 @@ TEXTS = [
     (7, f"{prose(5, 100)};{PASSAGE}"),
     (8, f"{prose(6, 40)} {edited(ITEM, 9)}"),
     (9, prose(3, 60)),
-    (None, prose(7, 20)),
+    (None, prose(7, 120_000)),
 ]
 SURVIVORS = [TEXTS[0], (4, ORIGINAL), TEXTS[6], (7, f"{prose(5, 100)};"), TEXTS[-1]]
 
