@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, deduplicate, decontaminate and encode.
 
 Every stage takes the session, the documents that the stage before it kept and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Each reads
+texts of any length whole, and gives no rows for an empty table.
 
 As a job: ``spark-submit corpus_pipeline.py TABLES --output FOLDER``.
 """
@@ -35,6 +36,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop the documents without letters, and those in which no one language prevails.
 
     The languages are learned from ``lang``. If no row has one, any document with a letter stays.
+    So null and empty texts go, repeated rows fare alike, and other columns pass through unread.
     """
     model = fit_language_model(docs)
     if model.languages == (UNDETERMINED,):
@@ -43,7 +45,11 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Repeated rows are copies, and so are all null and blank texts. A null id comes last. Other
+    columns pass through unread.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -65,14 +71,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, repeated rows fare alike, and other columns pass through unread.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     flagged = flag_contaminated(_shielded(docs), benchmark)
     return _restored(flagged.where("NOT contaminated"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``doc_id``, its token ``ids`` and their number ``n_tokens``."""
+    """Give each document's ``doc_id``, its token ``ids`` and their number ``n_tokens``.
+
+    A null or empty text has no ids. Repeated rows are all encoded, and other columns are dropped.
+    """
     ids = load_bpe(vocabulary_path(RANK_FILE)).encode("text").alias("ids")
     return docs.select("doc_id", ids).withColumn("n_tokens", F.size("ids").cast("long"))
 
