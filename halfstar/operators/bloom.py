@@ -2,7 +2,7 @@
 
 This is a blocked Bloom filter (Putze et al. 2007). A key picks one block and sets a bit in each of
 its words. Blocks are the rows of a table, so an aggregate builds the filter and a broadcast join
-probes it, both in generated code.
+probes it. A key takes two bytes on its way to its block.
 """
 
 import math
@@ -20,7 +20,7 @@ from halfstar.storage.sized import BYTES_PER_ROW, BYTES_PER_VALUE, Sized
 BITS_PER_KEY = 10
 WORDS_PER_BLOCK = 8
 BYTES_PER_BLOCK = BYTES_PER_ROW + BYTES_PER_VALUE * (1 + WORDS_PER_BLOCK)
-# Six bits of a key's hash choose its bit in each word.
+# A key has one of 65,536 patterns, and six bits of the pattern's hash choose its bit in each word.
 KEY_BITS = tuple(f"shiftleft(1L, int(_hash >> {6 * i} & 63))" for i in range(WORDS_PER_BLOCK))
 
 
@@ -43,8 +43,15 @@ class BloomFilter:
         n_blocks = max(1, math.ceil(n_keys * BITS_PER_KEY / (64 * WORDS_PER_BLOCK)))
         n_built = min(n_blocks, max(broadcast_limit(keys.sparkSession), 0) // BYTES_PER_BLOCK)
         words = (F.expr(f"bit_or({bit}) AS _word{i}") for i, bit in enumerate(KEY_BITS))
-        placed = keys.withColumns(_places(list(map(F.col, keys.columns)), n_blocks))
-        blocks = placed.where(F.col("_block") < n_built).groupBy("_block").agg(*words)
+        block, pattern = _place(list(map(F.col, keys.columns)), n_blocks)
+        blocks = (
+            keys.where(block < n_built)
+            .groupBy(block.alias("_block"))
+            .agg(F.explode(F.collect_set(pattern)).alias("pattern"))
+            .withColumn("_hash", F.xxhash64("pattern"))
+            .groupBy("_block")
+            .agg(*words)
+        )
         return cls(blocks, tuple(field.dataType for field in keys.schema), n_blocks, n_built)
 
     def possible(self, rows: DataFrame, *key: str) -> DataFrame:
@@ -61,22 +68,24 @@ class BloomFilter:
         typed = [F.col(name).cast(kind) for name, kind in zip(key, self.key_types, strict=True)]
         all_set = " AND ".join(f"_word{i} & {bit} != 0" for i, bit in enumerate(KEY_BITS))
         passes = F.expr(f"_block >= {self.n_built} OR ({all_set}) IS TRUE")
+        block, pattern = _place(typed, self.n_blocks)
         return (
-            rows.withColumns(_places(typed, self.n_blocks))
+            rows.withColumns({"_block": block, "_hash": F.xxhash64(pattern)})
             .join(F.broadcast(self.blocks), "_block", "left")
             .where(passes == passing)
             .select(rows.columns)
         )
 
 
-def matching(facts: DataFrame, key: str, table: Sized) -> DataFrame:
+def matching(facts: DataFrame, key: str | tuple[str, ...], table: Sized) -> DataFrame:
     """The inner form of ``attach``, for facts of which few match. The others aren't shuffled."""
-    likely, marked = facts, table.derive(table.rows.withColumn("_found", F.lit(True)))
+    likely, marked = facts, table.map(lambda rows: rows.withColumn("_found", F.lit(True)))
     if not can_broadcast(marked):
-        likely = BloomFilter.of(table.rows.select(key), table.n_rows).possible(facts, key)
+        keys = [key] if isinstance(key, str) else key
+        likely = BloomFilter.of(table.rows.select(*keys), table.n_rows).possible(facts, *keys)
     return attach(likely, {key: marked}, like=facts).where("_found").drop("_found")
 
 
-def _places(key: Sequence[Column], n_blocks: int) -> dict[str, Column]:
+def _place(key: Sequence[Column], n_blocks: int) -> tuple[Column, Column]:
     hashed = F.xxhash64(*key)
-    return {"_hash": hashed, "_block": F.pmod(F.xxhash64(hashed), F.lit(n_blocks))}
+    return F.pmod(hashed, F.lit(n_blocks)), F.shiftright(hashed, 48).cast("short")
