@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double, snap_to_zero
-from halfstar.models.store import read_parts, write_parts
-from halfstar.operators.lookup import attach, narrowed_to
+from halfstar.models.store import narrow_parts, read_parts, write_parts
+from halfstar.operators.lookup import attach, can_broadcast, narrowed_to
 from halfstar.operators.novelty import novelty
 from halfstar.session import small_table, union_all
+from halfstar.storage.bucketed import Bucketed, Buckets
 from halfstar.storage.published import current_version, find_current_version, new_version
-from halfstar.storage.scratch import materialize
-from halfstar.storage.sized import Sized
+from halfstar.storage.scratch import materialize_bucketed
+from halfstar.storage.sized import Sized, measure
 
 # The terms in the order in which they are fitted, each with the column that it is keyed by.
 TERM_KEYS = {"movie": "movie_id", "user": "user_id", "year": "release_year", "genres": "genres"}
@@ -48,16 +49,34 @@ class EffectsModel:
         terms = [term for term in CATEGORY_TERMS if term in self.tables]
         categories = {TERM_KEYS[term]: self.tables[term] for term in terms}
         columns = ["movie_id", "n_movie", "b_movie", *(f"b_{term}" for term in terms), *keep]
-        return movies.derive(attach(movies.rows, categories, null_is_key=True).select(columns))
+        return movies.map(lambda rows: attach(rows, categories, null_is_key=True).select(columns))
+
+    def in_buckets(self) -> "EffectsModel":
+        """A model that is fit to serve many batches, as a loaded one is.
+
+        Its users and movies are stored in buckets, if they are too many to broadcast.
+        """
+
+        def stored(term: str, table: Sized) -> Sized:
+            if term in CATEGORY_TERMS or can_broadcast(table) or isinstance(table, Bucketed):
+                return table
+            buckets = Buckets.to_hold(table, TERM_KEYS[term])
+            return materialize_bucketed(buckets.gather(table.rows), buckets)
+
+        return replace(self, tables={term: stored(term, t) for term, t in self.tables.items()})
 
     def look_up(self, pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Add the effects to rows with ``user_id`` and ``movie_id``; an unseen id gets nulls."""
-        tables = {}
-        if "user" in self.tables:
-            tables["user_id"] = self.tables["user"]
-        if "movie" in self.tables:
-            tables["movie_id"] = self.movie_terms(keep)
-        return attach(pairs, tables)
+        rows = attach(pairs, self._by_key("user"))
+        if "movie" not in self.tables:
+            return rows
+        categories = self._by_key(*CATEGORY_TERMS)
+        if all(map(can_broadcast, categories.values())):
+            return attach(rows, {"movie_id": self.movie_terms(keep)}, like=pairs)
+        # Joining the categories to the movies would take those out of their buckets.
+        rows = attach(attach(rows, self._by_key("movie"), like=pairs), categories, null_is_key=True)
+        known = {f"b_{t}": F.when(F.isnotnull("n_movie"), F.col(f"b_{t}")) for t in CATEGORY_TERMS}
+        return rows.withColumns(known)
 
     def prediction(self, n_effects: int | None = None) -> Column:
         """The mean plus the first ``n_effects`` effects, or all, on rows from ``look_up``."""
@@ -70,36 +89,26 @@ class EffectsModel:
 
     def narrowed_to(self, pairs: DataFrame) -> "EffectsModel":
         """The model without most users and movies that a batch of pairs doesn't mention."""
-        keyed = {TERM_KEYS[t]: table for t, table in self.tables.items() if t not in CATEGORY_TERMS}
-        narrow = narrowed_to(pairs, keyed)
-        tables = {term: narrow.get(TERM_KEYS[term], table) for term, table in self.tables.items()}
-        return replace(self, tables=tables)
+        return replace(self, tables=narrow_parts(self.tables, pairs))
 
     def predict_with_fallback(self, pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
-        """Add a four-term ``pred`` to every row, taking unknown effects as zero, and its ``basis``.
+        """Add ``pred`` to every row, taking unknown effects as zero, and its ``basis``.
 
-        A listed movie without ratings still has its year and genres. An unlisted one takes the
-        effects of the null year and the null genres.
+        Year and genres come from the catalogue, so a listed movie without ratings has them too. An
+        unlisted one takes the effects of the null year and the null genres. A model without a
+        penalty predicts nothing.
         """
-        attributes = catalogue.select("movie_id", "release_year", "genres")
-        trained = self.tables["movie"].rows.select("movie_id", "n_movie", "b_movie")
-        every_movie = materialize(trained.join(attributes, "movie_id", "full"))
-        movies = replace(self, tables=self.tables | {"movie": every_movie}).movie_terms()
-        movie_part = sum(F.zeroifnull(name) for name in ("b_movie", "b_year", "b_genres"))
-        tables = {
-            "user_id": self.tables["user"],
-            "movie_id": movies.select("movie_id", "n_movie", movie_part.alias("movie_part")),
-        }
-        null_keys = union_all(
-            self.tables[term].rows.where(F.isnull(TERM_KEYS[term])).selectExpr(f"b_{term} AS b")
-            for term in CATEGORY_TERMS
-        )
-        unlisted_part = double(sum(row.b for row in null_keys.collect()))
-        pred = double(self.mean) + F.coalesce("movie_part", unlisted_part) + F.zeroifnull("b_user")
+        rows = attach(pairs, self._by_key("user"))
+        movies = self.tables["movie"].select("movie_id", "n_movie", "b_movie")
+        rows = attach(rows, {"movie_id": movies}, like=pairs)
+        if categories := self._by_key(*CATEGORY_TERMS):
+            listed = {"movie_id": measure(catalogue.select("movie_id", *categories))}
+            rows = attach(rows, narrowed_to(pairs, listed), like=pairs)
+            rows = attach(rows, categories, null_is_key=True)
+        mean = double(None if self.penalty is None else self.mean)
+        pred = sum((F.zeroifnull(f"b_{term}") for term in self.tables), mean)
         basis = novelty(F.isnotnull("n_user"), F.isnotnull("n_movie"))
-        return attach(pairs, tables).select(
-            *pairs.columns, basis.alias("basis"), pred.alias("pred")
-        )
+        return rows.select(*pairs.columns, basis.alias("basis"), pred.alias("pred"))
 
     def as_table(self) -> DataFrame:
         """The whole model as rows of ``term``, ``term_key``, ``n``, ``lam`` and ``effect``."""
@@ -128,6 +137,9 @@ class EffectsModel:
         figures, tables = read_parts(spark, current_version(spark, path))
         return cls(**figures, tables=tables)
 
+    def _by_key(self, *terms: str) -> dict[str, Sized]:
+        return {TERM_KEYS[term]: self.tables[term] for term in terms if term in self.tables}
+
 
 def effect_report(table: DataFrame, term: str) -> DataFrame:
     """An effect table for reading: its key, ``n`` and the effect without noise around zero."""

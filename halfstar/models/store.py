@@ -1,17 +1,25 @@
-"""The stored form of a model: its few numbers in ``model.json`` and a Parquet folder per table."""
+"""The stored form of a model: its few numbers in ``model.json`` and a Parquet folder per table.
+
+The tables of users and of movies are stored in buckets of their ids. However large they are, a
+batch that is scored from them neither shuffles them nor reads the buckets that it doesn't need.
+"""
 
 import json
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.lookup import narrowed_to
 from halfstar.session import run_together
+from halfstar.storage.bucketed import Buckets, read_bucketed, write_bucketed
 from halfstar.storage.files import read_text, write_text
 from halfstar.storage.sized import Sized, write_measured
 
 DESCRIPTION = "model.json"
+BUCKET_KEYS = {"user": "user_id", "movie": "movie_id"}
 
 
 def write_parts(
@@ -20,19 +28,44 @@ def write_parts(
     """Write a model into a new folder."""
 
     def write(name: str) -> tuple[str, dict]:
-        stored = write_measured(tables[name].rows, f"{folder}/{name}")
-        size = {"n_rows": stored.n_rows, "variable_bytes": stored.variable_bytes}
-        return name, {"schema": stored.rows.schema.toDDL(), "size": size}
+        table, path, layout = tables[name], f"{folder}/{name}", {}
+        if name in BUCKET_KEYS:
+            buckets = Buckets.to_hold(table, BUCKET_KEYS[name])
+            stored = write_bucketed(buckets.gather(table.rows), path, buckets)
+            layout = {"buckets": asdict(buckets)}
+        else:
+            stored = write_measured(table.rows, path)
+        return name, {"schema": stored.rows.schema.toDDL(), "size": stored.bounds, **layout}
 
     written = dict(run_together(spark, *(partial(write, name) for name in tables)))
-    write_text(spark, f"{folder}/{DESCRIPTION}", json.dumps({**figures, "tables": written}))
+    write_figures(spark, folder, {**figures, "tables": written})
 
 
 def read_parts(spark: SparkSession, folder: str) -> tuple[dict[str, Any], dict[str, Sized]]:
     """The figures and the tables of a stored model. No table is scanned for this."""
-    figures = json.loads(read_text(spark, f"{folder}/{DESCRIPTION}"))
-    tables = {
-        name: Sized(spark.read.schema(table["schema"]).parquet(f"{folder}/{name}"), **table["size"])
-        for name, table in figures.pop("tables").items()
-    }
+
+    def read(path: str, schema: str, size: dict, buckets: dict | None = None) -> Sized:
+        if buckets is None:
+            return Sized(spark.read.schema(schema).parquet(path), **size)
+        return read_bucketed(spark, path, schema, Buckets(**buckets), **size)
+
+    figures = read_figures(spark, folder)
+    tables = {name: read(f"{folder}/{name}", **own) for name, own in figures.pop("tables").items()}
     return figures, tables
+
+
+def narrow_parts(tables: Mapping[str, Sized], pairs: DataFrame) -> dict[str, Sized]:
+    """A model's tables, with those of the users and the movies ``narrowed_to`` a batch of pairs."""
+    keyed = {key: tables[name] for name, key in BUCKET_KEYS.items() if name in tables}
+    narrow = narrowed_to(pairs, keyed)
+    return {name: narrow.get(BUCKET_KEYS.get(name), table) for name, table in tables.items()}
+
+
+def write_figures(spark: SparkSession, folder: str, figures: Mapping[str, Any]) -> None:
+    """Write the description of a model."""
+    write_text(spark, f"{folder}/{DESCRIPTION}", json.dumps(figures))
+
+
+def read_figures(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The description of a stored model."""
+    return json.loads(read_text(spark, f"{folder}/{DESCRIPTION}"))

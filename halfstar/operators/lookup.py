@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.skew import SALT, cluster_by, find_hot_keys
+from halfstar.operators.skew import ROUTE, SALT, HotKeys, cluster_by, find_hot_keys
+from halfstar.storage.bucketed import Bucketed
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 
@@ -39,14 +40,19 @@ def attach(
     """Left-join ``facts`` to each table on the key column, or columns, that it is listed under.
 
     A table whose measured size is within ``broadcast_limit`` is broadcast. A larger one is joined
-    by shuffle, with the hot keys of ``facts`` salted; ``like`` is as in ``find_hot_keys``.
+    by shuffle, with the hot keys of ``facts`` salted; ``like`` is as in ``find_hot_keys``. If it is
+    stored in buckets of the key, only the facts are shuffled.
     """
     sampled = facts if like is None else like
     for key, table in tables.items():
         keys = [key] if isinstance(key, str) else list(key)
         if can_broadcast(table):
             facts = _left_join(facts, F.broadcast(table.rows), keys, null_is_key)
-        elif (hot := find_hot_keys(facts, keys, sampled)) is None:
+            continue
+        hot = find_hot_keys(facts, keys, sampled)
+        if not null_is_key and _fits_buckets(facts, key, table):
+            facts = join_buckets(hot.route(facts) if hot else facts, table, hot)
+        elif hot is None:
             facts = _left_join(facts, table.rows, keys, null_is_key)
         else:
             salted = hot.salt_rows(facts), hot.replicate(table.rows)
@@ -54,15 +60,40 @@ def attach(
     return facts
 
 
+def join_buckets(routed: DataFrame, table: Bucketed, hot: HotKeys | None) -> DataFrame:
+    """Left-join facts from ``hot.route`` to a table with one row per key, which stays in place.
+
+    A hot key would swamp its bucket. Its facts are routed to all buckets instead, and its one row
+    of the table is broadcast.
+    """
+    key = table.buckets.key
+    if hot is None:
+        return _left_join(routed, table.rows, [key], null_is_key=False)
+    values = F.struct(*(name for name in table.rows.columns if name != key))
+    hot_rows = hot.pick(table.read({code % table.buckets.count for code in hot.bucket_hashes}))
+    sides = {
+        ROUTE: table.rows.select(F.col(key).alias(ROUTE), values.alias("_at_home")),
+        key: F.broadcast(hot_rows.select(key, values.alias("_sent"))),
+    }
+    for column, side in sides.items():
+        routed = _left_join(routed, side, [column], null_is_key=False)
+    found = F.when(F.col(ROUTE) == F.col(key), F.col("_at_home")).otherwise(F.col("_sent"))
+    joined = routed.withColumn("_found_row", found).select("*", "_found_row.*")
+    return joined.drop(ROUTE, "_at_home", "_sent", "_found_row")
+
+
 def narrowed_to(facts: DataFrame, tables: Mapping[str, Sized]) -> dict[str, Sized]:
     """Cut the tables that are too large to broadcast down to about the keys that ``facts`` has.
 
     Keys are hashed to a fixed number of slots, and only the occupied slots are broadcast. So for a
-    small batch of facts, a large table is scanned but not shuffled.
+    small batch of facts, a large table is scanned but not shuffled. Of one that is stored in
+    buckets of the key, only the occupied buckets are scanned.
     """
 
     def narrowed(key: str, table: Sized) -> Sized:
-        slot = F.pmod(F.xxhash64(key), KEY_SLOTS)
+        if _fits_buckets(facts, key, table):
+            return table.pruned_to(facts)
+        slot = F.pmod(F.xxhash64(F.col(key).cast(table.rows.schema[key].dataType)), KEY_SLOTS)
         occupied = F.broadcast(facts.select(slot.alias("_slot")).distinct())
         return materialize(table.rows.join(occupied, slot == F.col("_slot"), "left_semi"))
 
@@ -78,6 +109,11 @@ def attach_clustered(
     return cluster_by(attach(facts, tables, like=like), key, n_rows, like)
 
 
+def _fits_buckets(facts: DataFrame, key: str | tuple[str, ...], table: Sized) -> bool:
+    is_by_key = isinstance(table, Bucketed) and key == table.buckets.key
+    return is_by_key and dict(facts.dtypes)[key] == "bigint"
+
+
 def _left_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], null_is_key: bool
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, FractionalType, StructType, VariantType
 
@@ -26,7 +26,7 @@ SALTS_PER_TASK = 32
 ROWS_PER_TASK = 1_000_000
 MAX_TASKS = 200_000
 COPIES_PER_CHUNK = 100_000
-SALT = "_salt"
+SALT, ROUTE = "_salt", "_route"
 
 
 @dataclass(frozen=True)
@@ -35,14 +35,34 @@ class HotKeys:
 
     ``table`` has the hash of each with its number of salts, which follows its share of the rows. It
     can't have more than ``KEYS_PER_TASK`` rows per task, and so is safe to broadcast.
+    ``bucket_hashes`` has the hash by which Spark would put each into a bucket.
     """
 
     keys: tuple[str, ...]
     table: Sized
     has_copies: bool
+    bucket_hashes: tuple[int, ...]
 
     def salt_rows(self, rows: DataFrame) -> DataFrame:
         """Add ``SALT``: zero for ordinary rows, and any of its key's salts for a hot one."""
+        return self._scatter(rows).withColumn(SALT, F.coalesce(SALT, F.lit(0)))
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Add ``ROUTE``: the one key itself, or any of many other numbers for a hot one."""
+        (key,) = self.keys
+        route = F.when(F.isnull(SALT), F.col(key)).otherwise(F.xxhash64(key, SALT))
+        return self._scatter(rows).withColumn(ROUTE, route).drop(SALT)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._with_salt_counts(rows).where(F.isnotnull("_salts")).drop("_salts")
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat the other side of a join for every salt that its keys can have."""
+        salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+        return self._with_salt_counts(table).withColumn(SALT, F.explode(salts)).drop("_salts")
+
+    def _scatter(self, rows: DataFrame) -> DataFrame:
         exact, is_hot = _exact_columns(rows), F.col("_salts").isNotNull()
         marked, scatter = self._with_salt_counts(rows), F.when(is_hot, F.xxhash64(*exact))
         if self.has_copies:
@@ -50,13 +70,7 @@ class HotKeys:
             rest = [F.when(is_hot, F.col(name)) for name in rows.columns if name not in exact]
             marked = marked.sortWithinPartitions(scatter, *rest)
             scatter = F.monotonically_increasing_id()
-        salt = F.coalesce(F.pmod(scatter, F.col("_salts")), F.lit(0))
-        return marked.withColumn(SALT, salt).drop("_salts")
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat the other side of a join for every salt that its keys can have."""
-        salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
-        return self._with_salt_counts(table).withColumn(SALT, F.explode(salts)).drop("_salts")
+        return marked.withColumn(SALT, F.pmod(scatter, F.col("_salts"))).drop("_salts")
 
     def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
         matches = F.xxhash64(*self.keys) == F.col("_key_hash")
@@ -84,9 +98,10 @@ def _profile(
     groups = (
         rows.select(*columns)
         .sample(PROFILE_FRACTION, seed=0)
-        .select(F.xxhash64(*keys).alias("key"), F.xxhash64(*columns).alias("row"))
+        .select(F.xxhash64(*keys), F.xxhash64(*columns), F.hash(*keys))
+        .toDF("key", "row", "bucket_hash")
         .rollup("key", "row")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.max("bucket_hash").alias("bucket_hash"))
         .where(F.col("n") >= MIN_PROFILED_ROWS)
     )
     tasks_filled = F.col("n") * tasks / groups.select(F.max("n")).scalar()
@@ -96,7 +111,13 @@ def _profile(
         return None
     salts = [(g.key, math.ceil(g.filled * SALTS_PER_TASK)) for g in hot if g.row is None]
     table = small_table(rows.sparkSession, salts, "_key_hash bigint, _salts bigint")
-    return HotKeys(keys, Sized(table, len(salts)), has_copies=len(salts) < len(hot))
+    bucket_hashes = tuple({group.bucket_hash for group in hot})
+    return HotKeys(keys, Sized(table, len(salts)), len(salts) < len(hot), bucket_hashes)
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to occupy the cluster, and to keep each one's share of rows within memory."""
+    return max(cores(spark), min(n_rows // ROWS_PER_TASK, MAX_TASKS))
 
 
 def cluster_by(rows: DataFrame, key: str, n_rows: int, like: DataFrame | None = None) -> DataFrame:
@@ -105,7 +126,7 @@ def cluster_by(rows: DataFrame, key: str, n_rows: int, like: DataFrame | None =
     Worth its shuffle before an aggregate whose partial results are far wider than the rows.
     ``n_rows`` is how many rows that will take in, to keep each task's share within memory.
     """
-    tasks = max(cores(rows.sparkSession), min(n_rows // ROWS_PER_TASK, MAX_TASKS))
+    tasks = task_count(rows.sparkSession, n_rows)
     hot = find_hot_keys(rows, [key], like, tasks)
     if hot is None:
         return rows.repartition(tasks, key)

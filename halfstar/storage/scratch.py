@@ -5,7 +5,7 @@ Every scratch folder gets a fresh random name here, and only these folders are e
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -13,6 +13,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfstar.session import is_local
+from halfstar.storage.bucketed import Bucketed, Buckets, write_bucketed
 from halfstar.storage.files import hadoop_path
 from halfstar.storage.sized import Sized, write_measured
 
@@ -49,12 +50,20 @@ def materialize(rows: DataFrame, **totals: Column) -> Sized:
     Their size and the aggregates in ``totals`` are taken during the write, at no extra pass. The
     table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
-    spark = rows.sparkSession
+    return _as_scratch(rows.sparkSession, lambda folder: write_measured(rows, folder, **totals))
+
+
+def materialize_bucketed(rows: DataFrame, buckets: Buckets) -> Bucketed:
+    """``materialize`` as by ``write_bucketed``."""
+    return _as_scratch(rows.sparkSession, lambda folder: write_bucketed(rows, folder, buckets))
+
+
+def _as_scratch(spark: SparkSession, write: Callable[[str], Sized]) -> Sized:
     folder = _new_folder(spark, "scratch")
     file_system, location = hadoop_path(spark, folder)
     if (made := _made_in_scope.get()) is not None:
         made.append((file_system, location))
-    stored = write_measured(rows, folder, **totals)
+    stored = write(folder)
     file_system.deleteOnExit(location)
     _folder_of[stored.rows] = file_system, location
     return stored

@@ -1,6 +1,6 @@
 """DataFrames of measured size, so that a join can tell whether a broadcast is safe."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -32,13 +32,27 @@ class Sized:
         varies = any(isinstance(column.dataType, varying) for column in self.rows.schema)
         return fixed + (self.variable_bytes if varies else 0)
 
+    @property
+    def bounds(self) -> dict[str, int]:
+        """The two bounds by name, to be stored beside the rows."""
+        return {"n_rows": self.n_rows, "variable_bytes": self.variable_bytes}
+
     def derive(self, rows: DataFrame) -> "Sized":
         """Pass the bounds on to rows made from these without adding rows, text or array items."""
         return replace(self, rows=rows)
 
+    def map(self, change: Callable[[DataFrame], DataFrame]) -> "Sized":
+        """``derive`` for a change that treats each row on its own."""
+        return self.derive(change(self.rows))
+
+    def union(self, other: "Sized") -> "Sized":
+        """The rows of both tables, under the sums of their bounds."""
+        bounds = {name: bound + other.bounds[name] for name, bound in self.bounds.items()}
+        return Sized(self.rows.unionByName(other.rows), **bounds)
+
     def select(self, *columns: str | Column) -> "Sized":
         """A projection under the same bounds."""
-        return self.derive(self.rows.select(*columns))
+        return self.map(lambda rows: rows.select(*columns))
 
 
 def measure(rows: DataFrame, **totals: Column) -> Sized:
@@ -46,11 +60,17 @@ def measure(rows: DataFrame, **totals: Column) -> Sized:
     return _sized(rows, rows.agg(*_aggregates(rows, totals)).first().asDict())
 
 
+def measure_while(rows: DataFrame, action: Callable[[DataFrame], None], **totals: Column) -> Sized:
+    """Measure rows during an action that reads them all."""
+    observation = Observation()
+    action(rows.observe(observation, *_aggregates(rows, totals)))
+    return _sized(rows, observation.get)
+
+
 def write_measured(rows: DataFrame, folder: str, **totals: Column) -> Sized:
     """Write rows to a new Parquet folder, measuring them on the way, and read them back."""
-    observation = Observation()
-    rows.observe(observation, *_aggregates(rows, totals)).write.parquet(folder)
-    return _sized(rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get)
+    size = measure_while(rows, lambda observed: observed.write.parquet(folder), **totals)
+    return size.derive(rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
 def _aggregates(rows: DataFrame, totals: Mapping[str, Column]) -> list[Column]:
