@@ -7,6 +7,7 @@ scanned twice for two terms and three times for four, whatever the size of the g
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,13 @@ class MovieTotals:
     table: Sized
 
     @classmethod
-    def of(cls, sums: DataFrame) -> "MovieTotals":
-        """Store rows like those of ``sums_per_movie``, taking the mean on the way."""
+    def of(cls, sums: DataFrame, catalogue: DataFrame | None = None) -> "MovieTotals":
+        """Store rows like those of ``sums_per_movie``, taking the mean on the way.
+
+        With a catalogue, each movie also gets ``release_year`` and ``genres``.
+        """
+        if catalogue is not None:
+            sums = sums.join(catalogue["movie_id", "release_year", "genres"], "movie_id", "left")
         stored = materialize(sums, n=F.zeroifnull(F.sum("n_movie")), total=F.sum("total"))
         n = stored.totals["n"]
         mean = stored.totals["total"] / n if n else None
@@ -44,6 +50,10 @@ class MovieTotals:
         rows = stored.rows.withColumn("movie_excess", excess).drop("total")
         return cls(mean, n, stored.derive(rows))
 
+    def centre(self, ratings: DataFrame) -> DataFrame:
+        """Add ``centred``, the rating less the mean."""
+        return ratings.withColumn("centred", F.col("rating") - double(self.mean))
+
     def effects(self, penalty: float | None) -> Sized:
         """The table with the effect ``b_movie`` in place of the excess."""
         rows = self.table.rows.withColumn("b_movie", movie_effect(double(penalty)))
@@ -83,6 +93,10 @@ class EffectsGrid:
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add what ``prediction`` needs to rows with ``user_id`` and ``movie_id``."""
         rows = attach(pairs, {"movie_id": self.movies.table, "user_id": self.tables["user"]})
+        return self.with_categories(rows)
+
+    def with_categories(self, rows: DataFrame) -> DataFrame:
+        """The last step of ``look_up``, for rows that have their movie's and user's columns."""
         categories = {TERM_KEYS[t]: self.tables[t] for t in CATEGORY_TERMS if t in self.tables}
         return attach(rows, categories, null_is_key=True)
 
@@ -97,7 +111,7 @@ class EffectsGrid:
 
     def _with_effects(self, pick) -> dict[str, Sized]:
         return {
-            term: table.derive(table.rows.withColumn(f"b_{term}", pick(F.col(f"b_{term}"))))
+            term: table.map(methodcaller("withColumn", f"b_{term}", pick(F.col(f"b_{term}"))))
             for term, table in self.tables.items()
         }
 
@@ -134,11 +148,8 @@ def sums_per_movie(ratings: DataFrame) -> DataFrame:
 
 
 def movie_totals(ratings: DataFrame, catalogue: DataFrame | None = None) -> MovieTotals:
-    """The first scan. With a catalogue, each movie also gets ``release_year`` and ``genres``."""
-    sums = sums_per_movie(ratings)
-    if catalogue is not None:
-        sums = sums.join(catalogue.select("movie_id", "release_year", "genres"), "movie_id", "left")
-    return MovieTotals.of(sums)
+    """The first scan."""
+    return MovieTotals.of(sums_per_movie(ratings), catalogue)
 
 
 def fit_users(
@@ -151,29 +162,36 @@ def fit_users(
         rows = attach_clustered(rows, tables, "user_id", movies.n, like=ratings)
     else:
         rows = attach(rows, tables, like=ratings)
-    users = (
-        rows.withColumn("centred", F.col("rating") - double(movies.mean))
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_user"), shrunk_means(AFTER_MOVIE, penalties).alias("b_user"))
-    )
+    users = movies.centre(rows).groupBy("user_id").agg(*user_effects(penalties))
     return EffectsGrid(tuple(penalties), movies, {"user": materialize(users)})
 
 
+def user_effects(penalties: Sequence[float | None]) -> list[Column]:
+    """The aggregates ``n_user`` and ``b_user``, of ``centred`` ratings and their movies' sums."""
+    return [F.count("*").alias("n_user"), shrunk_means(AFTER_MOVIE, penalties).alias("b_user")]
+
+
 def fit_categories(ratings: DataFrame, grid: EffectsGrid) -> EffectsGrid:
-    """The third scan, which adds year and genres effects to a grid fitted with a catalogue.
+    """The third scan, which adds year and genres effects to a grid fitted with a catalogue."""
+    pairs = rated(ratings).select("user_id", "movie_id")
+    with_users = attach(pairs, {"user_id": grid.tables["user"]}, like=ratings)
+    return add_categories(grid, with_users, "movie_id")
+
 
-    Both follow from the residual sums of the (year, genres) cells, so no text meets a rating.
+def add_categories(grid: EffectsGrid, with_users: DataFrame, group: str) -> EffectsGrid:
+    """``fit_categories``, from training rows that have ``b_user``.
+
+    Both effects follow from the residual sums of the (year, genres) cells, so no text meets a
+    rating. User effects are first summed by ``group``, whose movies must all be of one cell.
     """
     penalties = grid.penalties
-    pairs = rated(ratings).select("user_id", "movie_id")
-    user_totals = (
-        attach(pairs, {"user_id": grid.tables["user"]}, like=ratings)
-        .groupBy("movie_id")
-        .agg(per_penalty("sum(b_user[{i}])", penalties).alias("user_total"))
+    user_totals = with_users.groupBy(F.col(group).alias("group")).agg(
+        F.min("movie_id").alias("movie_id"),
+        per_penalty("sum(b_user[{i}])", penalties).alias("user_total"),
     )
-    residual = "sum(movie_excess * {lam} / (n_movie + {lam}) - user_total[{i}])"
+    residual = "sum(movie_excess * {lam} / (n_movie + {lam}) - zeroifnull(user_total[{i}]))"
     cells = materialize(
-        grid.movies.table.rows.join(user_totals, "movie_id")
+        grid.movies.table.rows.join(user_totals, "movie_id", "left")
         .groupBy("release_year", "genres")
         .agg(F.sum("n_movie").alias("n"), per_penalty(residual, penalties).alias("residual"))
     )

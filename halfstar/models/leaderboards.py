@@ -11,13 +11,12 @@ from halfstar.models.effects import EffectsModel
 from halfstar.models.fitting import (
     EffectsGrid,
     MovieTotals,
-    fit_categories,
     fit_effects,
     fit_grid,
     fit_users,
     movie_totals,
 )
-from halfstar.models.tuning import Curve, error_curves
+from halfstar.models.tuning import Curve, TuningSet, error_curves
 from halfstar.operators.enrich import scores_of
 from halfstar.operators.explore import overall_mean
 from halfstar.operators.lookup import attach
@@ -97,12 +96,12 @@ class Finalists:
 def tune(splits: Splits, catalogue: DataFrame, settings: Settings) -> Tuning:
     """Fit all five methods on ``train``, with one fit of the users, and score them on ``test``."""
     two, four = settings.two_effect_penalties, settings.four_effect_penalties
-    movies = movie_totals(splits.train, catalogue)
-    grid = fit_users(splits.train, movies, sorted({0.0, *two, *four}))
+    rows = TuningSet.of(splits.train, splits.test, catalogue)
+    movies, grid = rows.movies, rows.fit_users(sorted({0.0, *two, *four}))
     curves, [four_curve], leaked_error = run_together(
         catalogue.sparkSession,
-        lambda: error_curves(grid, splits.test, 0, 1, 2),
-        lambda: error_curves(fit_categories(splits.train, grid.only(four)), splits.test, 4),
+        lambda: rows.error_curves(grid, 0, 1, 2),
+        lambda: rows.error_curves(rows.fit_categories(grid.only(four)), 4),
         lambda: in_sample_error(plain_user_effects(splits.test, movies)),
     )
     plain = {m: curves[N_EFFECTS[m]].errors[0.0] for m in (AVERAGE, MOVIE, MOVIE_USER)}
@@ -113,14 +112,19 @@ def tune(splits: Splits, catalogue: DataFrame, settings: Settings) -> Tuning:
 def choose_penalties(
     splits: Splits, catalogue: DataFrame, settings: Settings
 ) -> dict[str, float | None]:
-    """Just the penalties that ``tune`` would choose, from a single scan of ``test``."""
+    """Just the penalties that ``tune`` would choose."""
+    return {method: c.best for method, c in tuning_curves(splits, catalogue, settings).items()}
+
+
+def tuning_curves(splits: Splits, catalogue: DataFrame, settings: Settings) -> dict[str, Curve]:
+    """Just the curves of ``tune``, from a single scan of ``test``."""
     two, four = settings.two_effect_penalties, list(dict.fromkeys(settings.four_effect_penalties))
+    rows = TuningSet.of(splits.train, splits.test, catalogue)
     # The four-effect penalties come first, so that they have the same slots in every table.
-    penalties = list(dict.fromkeys([*four, *two]))
-    grid = fit_users(splits.train, movie_totals(splits.train, catalogue), penalties)
-    tables = fit_categories(splits.train, grid.only(four)).tables | grid.tables
-    two_curve, four_curve = error_curves(replace(grid, tables=tables), splits.test, 2, 4)
-    return {TWO_EFFECTS: two_curve.only(two).best, FOUR_EFFECTS: four_curve.only(four).best}
+    grid = rows.fit_users(list(dict.fromkeys([*four, *two])))
+    tables = rows.fit_categories(grid.only(four)).tables | grid.tables
+    two_curve, four_curve = rows.error_curves(replace(grid, tables=tables), 2, 4)
+    return {TWO_EFFECTS: two_curve.only(two), FOUR_EFFECTS: four_curve.only(four)}
 
 
 def refit(

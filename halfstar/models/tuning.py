@@ -11,8 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import per_penalty, rmse
-from halfstar.models.fitting import EffectsGrid, fit_grid, fit_users, movie_totals
+from halfstar.models.fitting import (
+    EffectsGrid,
+    MovieTotals,
+    add_categories,
+    movie_totals,
+    user_effects,
+)
+from halfstar.operators.colocated import Colocated
 from halfstar.operators.enrich import scores_of
+from halfstar.operators.lookup import attach, can_broadcast
 from halfstar.session import small_table
 
 # Errors are compared at this many decimals, so that summation noise can't decide a tie.
@@ -59,10 +67,13 @@ def each_penalty(penalties: Sequence[float | None], slot: str, lam: str) -> Colu
 
 def error_curves(grid: EffectsGrid, holdout: DataFrame, *model_sizes: int) -> list[Curve]:
     """For each number of effects in ``model_sizes``, the errors of the whole grid, in one scan."""
+    return _curves(grid, grid.look_up(scores_of(holdout)), model_sizes)
+
+
+def _curves(grid: EffectsGrid, looked_up: DataFrame, model_sizes: Sequence[int]) -> list[Curve]:
     errors = [rmse(F.col("rating") - grid.prediction(F.col("slot"), k)) for k in model_sizes]
     figures = (
-        grid.look_up(scores_of(holdout))
-        .select("*", each_penalty(grid.penalties, "slot", "lam"))
+        looked_up.select("*", each_penalty(grid.penalties, "slot", "lam"))
         .groupBy("slot")
         .agg(F.count("*").alias("n"), F.array(*errors).alias("errors"))
         .collect()
@@ -75,12 +86,66 @@ def error_curves(grid: EffectsGrid, holdout: DataFrame, *model_sizes: int) -> li
     ]
 
 
+@dataclass(frozen=True)
+class TuningSet:
+    """Training and test rows with their movies' sums, gathered by user in one shuffle.
+
+    A user's effects for a whole grid are far wider than their ratings. Here they are computed, met
+    with the training rows again and met with the test rows all in the user's own bucket.
+    """
+
+    movies: MovieTotals
+    train: Colocated
+    test: Colocated
+
+    @classmethod
+    def of(cls, train: DataFrame, test: DataFrame, catalogue: DataFrame | None) -> "TuningSet":
+        """Gather the usable ratings. Only with a catalogue can ``fit_categories`` follow."""
+        movies = movie_totals(train, catalogue)
+        sums = ["movie_id", "n_movie", "movie_excess"]
+        if catalogue is not None:
+            sums.append(F.xxhash64("release_year", F.isnull("genres"), "genres").alias("cell"))
+        tables = movies.table.select(*sums), movies.table
+
+        def with_movies(*parts: DataFrame) -> list[DataFrame]:
+            return [attach(rows, {"movie_id": t}, like=train) for rows, t in zip(parts, tables)]
+
+        # Rows are narrower without their movies, but only a broadcast leaves them in their buckets.
+        is_late = all(map(can_broadcast, tables))
+        parts = scores_of(train), scores_of(test).withColumn("held", F.lit(True))
+        kept, held = parts if is_late else with_movies(*parts)
+        gathered = Colocated.of(kept.unionByName(held, True), "user_id", movies.n, like=train)
+        parts = gathered.rows.where("held IS NULL"), gathered.rows.where("held")
+        kept, held = with_movies(*parts) if is_late else parts
+        return cls(movies, gathered.having(movies.centre(kept)), gathered.having(held))
+
+    def fit_users(self, penalties: Sequence[float]) -> EffectsGrid:
+        """The two-effect models of all the penalties."""
+        users = self.train.aggregate(*user_effects(penalties))
+        return EffectsGrid(tuple(penalties), self.movies, {"user": users})
+
+    def fit_categories(self, grid: EffectsGrid) -> EffectsGrid:
+        """Add year and genres effects to a grid from ``fit_users``."""
+        return add_categories(grid, self.train.attach(grid.tables["user"]), "cell")
+
+    def look_up(self, grid: EffectsGrid) -> DataFrame:
+        """The test rows with what ``grid.prediction`` needs."""
+        return grid.with_categories(self.test.attach(grid.tables["user"]))
+
+    def error_curves(self, grid: EffectsGrid, *model_sizes: int) -> list[Curve]:
+        """As ``error_curves``, on the test rows."""
+        return _curves(grid, self.look_up(grid), model_sizes)
+
+
 def sweep(
     train: DataFrame, test: DataFrame, catalogue: DataFrame | None, penalties: Sequence[float]
 ) -> Curve:
     """The test errors of the two-effect model or, with a catalogue, of the four-effect model."""
-    grid = fit_grid(train, catalogue, penalties)
-    return error_curves(grid, test, 2 if catalogue is None else 4)[0]
+    rows = TuningSet.of(train, test, catalogue)
+    grid = rows.fit_users(penalties)
+    if catalogue is None:
+        return rows.error_curves(grid, 2)[0]
+    return rows.error_curves(rows.fit_categories(grid), 4)[0]
 
 
 def sweep_separately(train: DataFrame, test: DataFrame, penalties: Sequence[float]) -> DataFrame:
@@ -88,11 +153,12 @@ def sweep_separately(train: DataFrame, test: DataFrame, penalties: Sequence[floa
 
     The user penalty only rescales a user's effect, so one fit per movie penalty is enough.
     """
-    grid = fit_grid(train, None, penalties)
+    rows = TuningSet.of(train, test, None)
+    grid = rows.fit_users(penalties)
     slot, n_user = F.col("slot"), F.col("n_user")
     b_user = F.col("b_user")[slot] * (n_user + F.col("lam_movie")) / (n_user + F.col("lam_user"))
     figures = (
-        grid.look_up(scores_of(test))
+        rows.look_up(grid)
         .select("*", each_penalty(penalties, "slot", "lam_movie"))
         .select("*", each_penalty(penalties, "user_slot", "lam_user"))
         .groupBy("slot", "user_slot")
@@ -117,10 +183,10 @@ def refine_penalty(
     a few Chebyshev nodes matches it to about ten digits. One grid fit therefore finds the global
     minimum, and a second fit measures the error there.
     """
-    movies = movie_totals(train)
+    rows = TuningSet.of(train, test, None)
 
     def errors_at(penalties: Sequence[float]) -> list[float | None]:
-        [curve] = error_curves(fit_users(train, movies, penalties), test, 2)
+        [curve] = rows.error_curves(rows.fit_users(penalties), 2)
         return [curve.errors[penalty] for penalty in penalties]
 
     domain = np.log1p([low, high])

@@ -16,6 +16,7 @@ from halfstar.storage.scratch import scratch_scope
 MODEL_FOLDER = "model"
 CHOSEN_PENALTIES_TABLE = "tuning/chosen_penalties"
 TUNING_LEADERBOARD_TABLE = "tuning/leaderboard"
+CURVE_TABLES = {TWO_EFFECTS: "tuning/two_effect_curve", FOUR_EFFECTS: "tuning/four_effect_curve"}
 FINAL_LEADERBOARD_TABLE = "final_leaderboard"
 PREDICTIONS_TABLE = "validation_predictions"
 
@@ -31,8 +32,7 @@ def tune_models(
     tables = {
         TUNING_LEADERBOARD_TABLE: tuning.leaderboard(spark),
         CHOSEN_PENALTIES_TABLE: chosen,
-        "tuning/two_effect_curve": tuning.curves[TWO_EFFECTS].as_table(spark),
-        "tuning/four_effect_curve": tuning.curves[FOUR_EFFECTS].as_table(spark),
+        **{CURVE_TABLES[method]: curve.as_table(spark) for method, curve in tuning.curves.items()},
         "tuning/movie_effect_histogram": movie_effect_histogram(tuning.movies),
     }
     return publish_all(tables, output_dir)[TUNING_LEADERBOARD_TABLE]
