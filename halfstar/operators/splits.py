@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import sql_array
+from halfstar.operators.bloom import BloomFilter
 from halfstar.operators.draw import Draw, Pool, mark_held, with_tickets
 from halfstar.operators.lookup import attach
 from halfstar.session import union_all
@@ -83,14 +84,19 @@ def hold_out(ratings: DataFrame, draw: Draw) -> Holdout:
 
 
 def _hold_out(pool: Pool, draw: Draw) -> Holdout:
-    """Only the held rows are joined, and only to the few ids that have no other rows."""
+    """Only the held rows are joined, and only to the few ids that have no other rows.
+
+    Those are among the held ids, so a Bloom filter keeps most other ids out of the search for them.
+    """
     marked, n_held = mark_held(pool, draw)
     columns = [name for name in pool.rows.columns if name != draw.ticket]
 
     # One row per number says whether it is cold as a user and as a movie, so both joins share it.
     ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "movie_id").alias("is_user", "id")
     sides = sql_array(["every(if(is_user, held, NULL))", "every(if(is_user, NULL, held))"])
-    by_id = marked.select(ids, "held").groupBy("id").agg(sides.alias("cold"))
+    mentions = marked.select(ids, "held")
+    held_ids = BloomFilter.of(mentions.where("held").drop("held"), n_held)
+    by_id = held_ids.possible(mentions, "is_user", "id").groupBy("id").agg(sides.alias("cold"))
     cold_ids = materialize(by_id.where("cold[0] OR cold[1]"))
 
     def as_table_of(side: str) -> Sized:
