@@ -8,9 +8,9 @@ stored with the columns that it won by, so the order and the batching of the cha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.bloom import BloomFilter, matching
 from halfstar.operators.enrich import rated, with_release_year
-from halfstar.operators.lookup import attach, can_broadcast
-from halfstar.storage.sized import measure
+from halfstar.storage.sized import Sized
 
 PAIR = ("user_id", "movie_id")
 
@@ -42,18 +42,32 @@ def upsert_ratings(stored: DataFrame, feed: DataFrame) -> DataFrame:
 def upsert_into_merged(merged: DataFrame, pending: DataFrame, feed: DataFrame) -> DataFrame:
     """``upsert_ratings`` into its own earlier result, and the changes ``pending`` for that.
 
-    If the changed pairs are few enough to broadcast, all other rows pass through without a shuffle.
+    The rows of other pairs pass through without a shuffle, but for the few that a Bloom filter of
+    the changed pairs can't tell from those.
     """
-    pairs = measure(pending.select(*PAIR).union(feed.select(*PAIR)))
-    touched = pairs.derive(pairs.rows.distinct().withColumn("is_touched", F.lit(True)))
-    if not can_broadcast(touched):
-        return upsert_ratings(merged.unionByName(pending), feed)
-    rows = attach(merged, {PAIR: touched})
-    contested = rows.where("is_touched").drop("is_touched").unionByName(pending)
-    kept = rows.where("is_touched IS NULL").drop("is_touched").withColumn("status", F.lit("kept"))
+    changes = pending.select(*PAIR).union(feed.select(*PAIR))
+    touched = BloomFilter.of(changes, changes.count())
+    contested = touched.possible(merged, *PAIR).unionByName(pending.select(merged.columns))
+    kept = touched.ruled_out(merged, *PAIR).withColumn("status", F.lit("kept"))
     return upsert_ratings(contested, feed).unionByName(kept)
 
 
+def with_retractions(latest: Sized, stored: DataFrame) -> DataFrame:
+    """Tell what each of a feed's ``latest`` ratings does to results of ``upsert_ratings``.
+
+    ``added`` is its rating and ``retracted`` the one that it replaces, if any. Both are null if it
+    loses. Sums over the stored ratings can be kept current from these alone.
+    """
+    version = F.struct("rated_secs", "event_id", "rating")
+    rivals = matching(stored, PAIR, latest.select(*PAIR)).groupBy(*PAIR)
+    wins = F.isnull("holder") | (version > F.col("holder"))
+    return latest.rows.join(rivals.agg(F.max(version).alias("holder")), list(PAIR), "left").select(
+        *latest.rows.columns,
+        F.when(wins, F.col("rating")).alias("added"),
+        F.when(wins, F.col("holder.rating")).alias("retracted"),
+    )
+
+
 def upsert_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The catalogue after each movie's latest update, with ``release_year`` and ``status``.
 

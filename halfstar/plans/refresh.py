@@ -5,10 +5,16 @@ same content in whatever order and batches they come, and however often.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from halfstar.models.fitting import fit_effects
+from halfstar.models.fitting import MovieTotals, fit_categories, fit_users, sums_per_movie
 from halfstar.operators.enrich import scores_of
-from halfstar.operators.upsert import upsert_into_merged, upsert_movies, upsert_ratings
+from halfstar.operators.upsert import (
+    upsert_into_merged,
+    upsert_movies,
+    upsert_ratings,
+    with_retractions,
+)
 from halfstar.plans.ingest import MOVIES_TABLE, RATINGS_TABLE
 from halfstar.plans.training import MODEL_FOLDER
 from halfstar.session import run_together
@@ -19,15 +25,19 @@ from halfstar.storage.published import (
     current_version,
     find_current_version,
     publish,
+    read_layers,
     read_published,
 )
-from halfstar.storage.scratch import materialize, scratch_scope
+from halfstar.storage.scratch import discard, materialize, scratch_scope
 
 # A table inside the folder of a version of the ratings, so that the next version starts without it.
 PENDING_CHANGES = "_changes"
 # The ratings are rewritten once the pending changes have this share of their rows, or these layers.
 COMPACTION_SHARE = 0.2
 COMPACTION_LAYERS = 100
+MOVIE_SUMS = "_movie_sums"
+# Retracting this much for each rating that a movie has moves its mean by about 1e-12 at most.
+MAX_CHURN_PER_RATING = 1e4
 
 
 def merge_ratings(
@@ -46,11 +56,14 @@ def merge_ratings(
 
     changes_path, no_rows = f"{current_version(spark, path)}/{PENDING_CHANGES}", base.limit(0)
     earlier = _stored(spark, changes_path, no_rows)
-    latest = publish(upsert_ratings(no_rows, feed), changes_path, marks=[ADDS])
-    merged = upsert_into_merged(base, earlier, latest)
+    latest = materialize(upsert_ratings(no_rows, feed))
+    changes = with_retractions(latest, base.union(earlier.select(base.columns)))
+    changes = publish(changes, changes_path, marks=[ADDS])
+    discard(latest)
+    merged = upsert_into_merged(base, earlier, changes)
     is_due = (
         len(current_layers(spark, changes_path)) >= COMPACTION_LAYERS
-        or earlier.union(latest).count() >= COMPACTION_SHARE * base.count()
+        or earlier.count() + latest.n_rows >= COMPACTION_SHARE * base.count()
     )
     return publish(merged, path, keep=keep) if is_due else merged
 
@@ -65,6 +78,29 @@ def read_merged_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
     return base.drop("status")
 
 
+def current_movie_sums(spark: SparkSession, output_dir: str) -> DataFrame:
+    """``sums_per_movie`` of the merged ratings, from stored sums and the changes since.
+
+    Sums are stored inside the version or layer of the ratings that they count up to, so a change
+    can be neither missed nor applied twice. The ratings themselves are read only after they were
+    rewritten, or if so much was retracted from a movie that rounding could show.
+    """
+    version = current_version(spark, f"{output_dir}/{RATINGS_TABLE}")
+    states = [*current_layers(spark, f"{version}/{PENDING_CHANGES}"), version]
+    paths = [f"{state}/{MOVIE_SUMS}" for state in states]
+    n_new = next((n for n, path in enumerate(paths) if find_current_version(spark, path)), None)
+    if n_new == 0:
+        return read_published(spark, paths[0])
+    if n_new:
+        changes = read_layers(spark, states[:n_new])
+        sums = _with_changes(read_published(spark, paths[n_new]), changes)
+        sums = materialize(sums, drift=F.max(F.col("churn") / F.col("n_movie")))
+        if (sums.totals["drift"] or 0) <= MAX_CHURN_PER_RATING:
+            return publish(sums.rows, paths[0])
+    sums = sums_per_movie(read_merged_ratings(spark, output_dir))
+    return publish(sums.withColumn("churn", F.lit(0.0)), paths[0])
+
+
 def merge_movies(
     updates: DataFrame, output_dir: str, initial: DataFrame | None = None, keep: int | None = None
 ) -> DataFrame:
@@ -86,15 +122,34 @@ def refresh_model(
 ) -> None:
     """Merge both kinds of changes and replace the stored model with a fit on the result.
 
-    The fit is a full one, because any new rating moves the mean and with it every effect.
+    It equals a fresh fit. The mean and the movie effects come from ``current_movie_sums``. The
+    later effects read all ratings, since a movie's effect enters that of all its raters.
     """
+    spark = feed.sparkSession
     ratings, catalogue = run_together(
-        feed.sparkSession,
+        spark,
         lambda: merge_ratings(feed, output_dir, initial_ratings),
         lambda: merge_movies(updates, output_dir, initial_movies),
     )
-    scores = materialize(scores_of(ratings)).rows
-    fit_effects(scores, catalogue, penalty).save(f"{output_dir}/{MODEL_FOLDER}")
+    scores, movies = run_together(
+        spark,
+        lambda: materialize(scores_of(ratings)).rows,
+        lambda: MovieTotals.of(current_movie_sums(spark, output_dir).drop("churn"), catalogue),
+    )
+    grid = fit_categories(scores, fit_users(scores, movies, [penalty]))
+    grid.at(penalty).save(f"{output_dir}/{MODEL_FOLDER}")
+
+
+def _with_changes(sums: DataFrame, changes: DataFrame) -> DataFrame:
+    """``churn`` is the size of all that was retracted, which bounds the rounding that it left."""
+    deltas = changes.where("added IS NOT NULL").selectExpr(
+        "movie_id",
+        "bigint(retracted IS NULL) AS n_movie",
+        "added - zeroifnull(retracted) AS total",
+        "abs(zeroifnull(retracted)) AS churn",
+    )
+    totals = (F.sum(name).alias(name) for name in deltas.columns[1:])
+    return sums.unionByName(deltas).groupBy("movie_id").agg(*totals)
 
 
 def _stored(spark: SparkSession, path: str, initial: DataFrame | None) -> DataFrame:

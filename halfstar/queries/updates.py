@@ -1,7 +1,9 @@
 """Apply new ratings and catalogue corrections in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.functions.dates import utc_date
 from halfstar.plans import refresh
 from halfstar.plans.training import read_model
 from halfstar.sources.tables import read_ratings, read_table
@@ -33,3 +35,18 @@ def refresh_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
         initial_movies=read_table(spark, data_dir, "movies"),
     )
     return read_model(spark, folder).as_table().drop("lam")
+
+
+def refresh_from_latest_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the model as a daily job does, from stored sums and the feed's latest day alone."""
+    folder, feed = output_folder(spark, output_dir), read_table(spark, data_dir, "rating_feed")
+    day = utc_date(F.unix_seconds("arrived_at"))
+    is_latest = day.eqNullSafe(feed.agg(F.max(day)).first()[0])
+    refresh.merge_ratings(feed.where(~is_latest), folder, initial=read_ratings(spark, data_dir))
+    refresh.current_movie_sums(spark, folder)
+
+    updates, movies = (read_table(spark, data_dir, name) for name in ("movie_updates", "movies"))
+    refresh.refresh_model(feed.where(is_latest), updates, folder, initial_movies=movies)
+    return read_model(spark, folder).as_table().drop("lam")

@@ -39,3 +39,5 @@ WITH current_rows AS (
 {fit("fresh", "current_rows", ONE_PENALTY)}
 SELECT * FROM {model_rows("fresh")}
 """
+
+REFRESH_FROM_LATEST_DAY = REFRESH_MODEL

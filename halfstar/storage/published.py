@@ -6,6 +6,7 @@ read the very table that it replaces. A version can also add its rows to the ver
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -23,6 +24,7 @@ ADDS = "_ADDS"
 SCHEMA = "_schema.json"
 VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
+log = logging.getLogger(__name__)
 _written_in_this_run: set[str] = set()
 
 
@@ -98,7 +100,10 @@ def _expire(spark: SparkSession, path: str, keep: int) -> None:
     versions = _complete_versions(spark, path)
     for _ in range(keep):
         _take_layers(spark, versions)
-    for folder in _written_in_this_run.intersection(list(versions)):
+    outdated = set(versions)
+    if left := outdated - _written_in_this_run:
+        log.info("%d outdated versions of earlier runs stay, up to %s", len(left), max(left))
+    for folder in outdated - left:
         file_system, location = files.hadoop_path(spark, folder)
         file_system.delete(location, True)
         _written_in_this_run.remove(folder)
@@ -126,6 +131,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     layers = current_layers(spark, path)
     if not layers:
         raise FileNotFoundError(f"nothing has been published at {path}")
+    return read_layers(spark, layers)
+
+
+def read_layers(spark: SparkSession, layers: Sequence[str]) -> DataFrame:
+    """The rows of some of a table's ``current_layers``."""
     schema = StructType.fromJson(json.loads(files.read_text(spark, f"{layers[0]}/{SCHEMA}")))
     return spark.read.schema(schema).parquet(*layers)
 
