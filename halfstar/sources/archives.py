@@ -1,17 +1,22 @@
 """Lines of text members inside zip archives.
 
-A compressed member can only be inflated from its start, so that step is parallel across archives.
-It does nothing else: it streams the text into a scratch table in chunks, from which any number of
-tasks cut and parse the lines, however large one archive is.
+A compressed member can only be inflated from its start. The task that reads an archive therefore
+looks at its central directory first, and passes the members of a large one on to other tasks, still
+compressed. Inflating does nothing else: it streams the text into a scratch table in chunks, from
+which any number of tasks cut and parse the lines, however large one member is.
 """
 
 import io
 import lzma
+import math
+import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import attrgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,13 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.lookup import attach
-from halfstar.session import shuffle_partitions, small_table
+from halfstar.operators.skew import MAX_TASKS
+from halfstar.session import shuffle_partitions, small_table, union_all
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sized import Sized
 
 ZIP_NAMES = "*.[zZ][iI][pP]"
 CHUNK_CHARACTERS = 1 << 18
 BATCH_CHARACTERS = 1 << 23
+# A task inflates members of this size together, or a larger one alone.
+PART_BYTES = 16 << 20
 CHUNKS = pa.schema(
     [
         ("archive_id", pa.int64()),
@@ -36,13 +44,18 @@ CHUNKS = pa.schema(
         ("n_lines", pa.int64()),
         ("text", pa.string()),
         ("reason", pa.string()),
+        ("part_no", pa.int32()),
+        ("zip_bytes", pa.binary()),
     ]
 )
+MISSING = "missing member"
+IS_DAMAGE = "member IS NULL AND reason IS NOT NULL"
 # What zipfile and its codecs raise for damaged, encrypted or unsupported content.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
+    struct.error,
     EOFError,
     OSError,
     OverflowError,
@@ -68,9 +81,9 @@ class Unpacked:
 
     def problems(self) -> DataFrame:
         """One row per unreadable archive, with a null ``member``, and per missing member."""
-        return self.chunks.where(F.col("reason").isNotNull()).select(
-            "archive_id", "file_name", "member", "reason"
-        )
+        reported = self.chunks.where(F.col("reason").isNotNull())
+        reason = F.min("reason").alias("reason")
+        return reported.groupBy("archive_id", "file_name", "member").agg(reason)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,64 +105,118 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack(archives: DataFrame, members: Sequence[str]) -> Unpacked:
+def unpack(archives: DataFrame, members: Sequence[str], part_bytes: int = PART_BYTES) -> Unpacked:
     """Inflate the named members of every complete, readable archive.
 
-    Text is UTF-8, with U+FFFD for invalid bytes. Lines end at LF, CR or CRLF.
+    Text is UTF-8, with U+FFFD for invalid bytes. Lines end at LF, CR or CRLF. ``part_bytes``
+    decides only how the work is shared.
     """
+    tasks, is_damage = shuffle_partitions(archives.sparkSession), F.expr(IS_DAMAGE)
+    stored = [_inflate(archives, partial(read_archive, members=members, part_bytes=part_bytes))]
+    if n_parts := stored[0].totals["n_parts"]:
+        parts = stored[0].rows.where("part_no IS NOT NULL")
+        parts = parts.repartitionByRange(min(n_parts, MAX_TASKS), "archive_id", "part_no")
+        stored.append(_inflate(parts, partial(_read_part, members=members)))
+    chunks = union_all(table.rows.where("part_no IS NULL").drop("zip_bytes") for table in stored)
+
+    # Damage can show after some of an archive's text has been stored, which then doesn't count.
+    if n_damaged := sum(table.totals["n_damaged"] for table in stored):
+        damaged = chunks.where(is_damage).select("archive_id", F.lit(True).alias("is_damaged"))
+        damaged = Sized(damaged.distinct() if n_parts else damaged, n_damaged)
+        marked = attach(chunks, {"archive_id": damaged})
+        chunks = marked.where(is_damage | F.col("is_damaged").isNull()).drop("is_damaged")
+
+    is_skewed = any((table.totals["largest_share"] or 0) > 1 / tasks for table in stored)
+    return Unpacked(chunks.repartition(tasks) if is_skewed else chunks)
+
+
+def _inflate(archives: DataFrame, read: Callable[[bytes | None], Iterator[dict]]) -> Sized:
     chunks = archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(
-        partial(_unpack_batches, members=tuple(members)), from_arrow_schema(CHUNKS)
+        partial(_unpack_batches, read=read), from_arrow_schema(CHUNKS)
     )
-    is_damage = F.col("member").isNull()
-    stored = materialize(
+    return materialize(
         chunks,
         largest_share=F.expr("(max(first_line_no) - 1) / sum(n_lines)"),
-        n_damaged=F.count_if(is_damage),
+        n_damaged=F.count_if(F.expr(IS_DAMAGE)),
+        n_parts=F.count("part_no"),
     )
-    # Damage can show after some of an archive's text has been stored, which then doesn't count.
-    damaged = stored.rows.where(is_damage).select("archive_id", F.lit(True).alias("is_damaged"))
-    marked = attach(stored.rows, {"archive_id": Sized(damaged, stored.totals["n_damaged"])})
-    sound = marked.where(is_damage | F.col("is_damaged").isNull()).drop("is_damaged")
-
-    tasks = shuffle_partitions(archives.sparkSession)
-    is_skewed = (stored.totals["largest_share"] or 0) > 1 / tasks
-    return Unpacked(sound.repartition(tasks) if is_skewed else sound)
 
 
-def _unpack_batches(
-    batches: Iterable[pa.RecordBatch], members: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(batches: Iterable[pa.RecordBatch], read: Callable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pending, characters = [], 0
+        pending, size = [], 0
         for archive_id, file_name, content in zip(*batch.columns, strict=True):
             origin = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
-            for record in read_archive(content.as_py(), members):
+            for record in read(content.as_py()):
                 pending.append(origin | record)
-                characters += len(record.get("text", ""))
-                if characters >= BATCH_CHARACTERS:
+                size += len(record.get("text") or record.get("zip_bytes", ""))
+                if size >= BATCH_CHARACTERS:
                     yield pa.RecordBatch.from_pylist(pending, CHUNKS)
-                    pending, characters = [], 0
+                    pending, size = [], 0
         if pending:
             yield pa.RecordBatch.from_pylist(pending, CHUNKS)
 
 
-def read_archive(content: bytes | None, members: Sequence[str]) -> Iterator[dict]:
-    """Inflate every entry once: the wanted ones for their text, the others for their checksums."""
+def read_archive(
+    content: bytes | None, members: Collection[str], part_bytes: float = math.inf
+) -> Iterator[dict]:
+    """Inflate every entry once: the wanted ones for their text, the others for their checksums.
+
+    An archive with more than one part gives those instead, each as a zip file of its own.
+    """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for entry in archive.infolist():
-            if entry.filename in members and entry is archive.getinfo(entry.filename):
-                yield from _read_member(archive, entry.filename)
-                continue
-            with archive.open(entry) as stream:
-                while stream.read(CHUNK_CHARACTERS):
-                    pass
+        if len(parts := _parts(archive, part_bytes)) > 1:
+            for number, packed in enumerate(_cut_apart(content, parts)):
+                yield {"part_no": number, "zip_bytes": packed}
+        else:
+            yield from _read_entries(archive, set(members))
     except DAMAGE as error:
         yield {"reason": f"unreadable archive: {error}"}
         return
-    for member in members:
-        if member not in archive.namelist():
-            yield {"member": member, "reason": "missing member"}
+    for member in sorted(set(members).difference(archive.namelist())):
+        yield {"member": member, "reason": MISSING}
+
+
+def _read_part(content: bytes, members: Collection[str]) -> Iterator[dict]:
+    return (record for record in read_archive(content, members) if record.get("reason") != MISSING)
+
+
+def _parts(archive: zipfile.ZipFile, part_bytes: float) -> list[list[zipfile.ZipInfo]]:
+    """Entries of one name stay together and in order, since only the last of them counts."""
+    parts, room, name = [], -1, attrgetter("filename")
+    for _, namesakes in groupby(sorted(archive.infolist(), key=name), name):
+        entries = list(namesakes)
+        if (size := sum(entry.file_size for entry in entries)) > room:
+            parts.append([])
+            room = part_bytes
+        parts[-1] += entries
+        room -= size
+    return parts
+
+
+def _cut_apart(content: bytes, parts: list[list[zipfile.ZipInfo]]) -> Iterator[bytes]:
+    """Each part's entries as they are stored, followed by a directory of just those."""
+    starts = sorted({entry.header_offset for part in parts for entry in part})
+    ends = dict(pairwise([*starts, len(content)]))
+    for part in parts:
+        packed = io.BytesIO()
+        for entry in part:
+            start, entry.header_offset = entry.header_offset, packed.tell()
+            packed.write(memoryview(content)[start : ends[start]])
+        with zipfile.ZipFile(packed, "w") as directory:
+            directory.infolist().extend(part)
+        yield packed.getvalue()
+
+
+def _read_entries(archive: zipfile.ZipFile, members: set[str]) -> Iterator[dict]:
+    for entry in archive.infolist():
+        if entry.filename in members and entry is archive.getinfo(entry.filename):
+            yield from _read_member(archive, entry.filename)
+            continue
+        with archive.open(entry) as stream:
+            while stream.read(CHUNK_CHARACTERS):
+                pass
 
 
 def _read_member(archive: zipfile.ZipFile, member: str) -> Iterator[dict]:
