@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import finite_or_null, power_band
+from halfstar.operators.bitmaps import count_ids, id_bitmaps
 from halfstar.operators.enrich import rated, with_movies, with_rating_date
 from halfstar.operators.histogram import histogram
 from halfstar.operators.profile import summarize_columns
@@ -45,13 +46,7 @@ def overall_mean(ratings: DataFrame) -> DataFrame:
 
 def distinct_counts(ratings: DataFrame) -> DataFrame:
     """The exact numbers of rows, users and movies."""
-    ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "movie_id")
-    is_user = F.col("is_user")
-    return count_by(ratings.select(ids.alias("is_user", "id")), "is_user", "id").agg(
-        F.zeroifnull(F.sum(F.when(is_user, F.col("n")))).alias("n_rows"),
-        F.count_if(is_user).alias("n_users"),
-        F.count_if(~is_user).alias("n_movies"),
-    )
+    return count_ids(id_bitmaps(ratings))
 
 
 def column_summary(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
