@@ -4,7 +4,7 @@ A movie's *reach* is the length of its bias and vector together, and no user can
 product of that and their own length (Teflioudi et al. 2015). Movies travel to the users in bounded
 blocks of falling reach. Within a block, a user scores only the clusters that could change their
 list (see ``movie_tree``), and a user is finished once their list beats the reach of all the rest.
-Users are never joined with movies.
+Users are never joined with movies, and the ratings are read twice however many blocks there are.
 """
 
 import logging
@@ -18,9 +18,12 @@ from halfstar.functions.vectors import norm
 from halfstar.models.factorization import FactorModel
 from halfstar.models.movie_tree import SLACK, MovieTree
 from halfstar.models.recommend import LIST_LENGTH
+from halfstar.operators.bloom import matching
+from halfstar.operators.lookup import attach
 from halfstar.operators.ranking import running_total
 from halfstar.session import union_all
 from halfstar.storage.scratch import materialize
+from halfstar.storage.sized import Sized, measure
 
 MOVIES_PER_BLOCK = 65_536
 
@@ -52,15 +55,16 @@ def recommend_by_factors(
             "n_scored": F.lit(0).cast("long"),
         }
     )
-    schema, finished, n_scored = searching.schema.toNullable(), [], 0
+    schema, finished, n_scored, later = searching.schema.toNullable(), [], 0, None
     for start in range(0, ranked.n_rows, movies_per_block):
         end = start + movies_per_block
         block = ranked.rows.where(F.col("rank").between(start + 1, end))
-        seen = (
-            history.join(F.broadcast(block.select("movie_id")), "movie_id", "left_semi")
-            .groupBy("user_id")
-            .agg(F.collect_set("movie_id").alias("seen"))
-        )
+        if start == 0:
+            rated = history.join(F.broadcast(block.select("movie_id")), "movie_id", "left_semi")
+            seen = rated.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+        else:
+            later = later or _later_history(history, searching, ranked, movies_per_block)
+            seen = later.rows.where(F.col("start") == start).drop("start")
         table = block.toArrow().sort_by("rank")
         ceiling = table["reach"][-1].as_py() * F.hypot(1.0, length / typical_length) + SLACK
         is_open = F.lit(end < ranked.n_rows) & (F.col("scores")[k - 1] <= ceiling)
@@ -84,3 +88,15 @@ def recommend_by_factors(
         .where(score > -math.inf)
         .select("user_id", (F.col("index") + 1).alias("place"), "movie_id", pred.alias("pred"))
     )
+
+
+def _later_history(history: DataFrame, users: DataFrame, ranked: Sized, block_size: int) -> Sized:
+    """What the users that the first block left open have ``seen`` of each later block.
+
+    It is stored in the order of the blocks' ``start``, so each block reads only its own part.
+    """
+    own = matching(history["user_id", "movie_id"], "user_id", measure(users.select("user_id")))
+    start = F.expr(f"(rank - 1) div {block_size} * {block_size}").alias("start")
+    placed = attach(own, {"movie_id": ranked.select("movie_id", start)}, like=history)
+    seen = placed.where("start > 0").groupBy("start", "user_id").agg(F.collect_set("movie_id"))
+    return materialize(seen.toDF("start", "user_id", "seen").orderBy("start", "user_id"))
