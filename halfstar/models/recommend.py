@@ -4,7 +4,7 @@ The model ranks movies in the same order for everybody, so a user's list is the
 they haven't rated. For nearly all users those lie in a short head of the ranking.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
@@ -32,11 +32,30 @@ def recommend(
     ``head_length`` affects only the speed: users who exhaust the head get the full ranking.
     """
     score = sum(F.col(f"b_{term}") for term in model.tables if term != "user")
-    candidates = (
-        model.movie_terms()
-        .rows.join(catalogue, "movie_id", "left_semi")
-        .select("movie_id", score.alias("score"))
-    )
+    scored = model.movie_terms().rows.select("movie_id", score.alias("score"))
+    lists = _first_unrated(model, scored, history, catalogue, k, head_length)
+    pred = double(model.mean) + F.col("b_user") + F.col("score")
+    return lists.select("user_id", "place", "movie_id", pred.alias("pred"))
+
+
+def recommend_popular(
+    model: EffectsModel, history: DataFrame, catalogue: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """The same users and candidates as in ``recommend``, ranked by their ``n_ratings`` alone."""
+    scored = model.tables["movie"].rows.select("movie_id", F.col("n_movie").alias("score"))
+    lists = _first_unrated(model, scored, history, catalogue, k, HEAD_LENGTH)
+    return lists.select("user_id", "place", "movie_id", F.col("score").alias("n_ratings"))
+
+
+def _first_unrated(
+    model: EffectsModel,
+    scored: DataFrame,
+    history: DataFrame,
+    catalogue: DataFrame,
+    k: int,
+    head_length: int,
+) -> DataFrame:
+    candidates = scored.join(catalogue, "movie_id", "left_semi")
     order = [F.round("score", SCORE_DECIMALS).desc(), F.col("movie_id")]
     head = materialize(top_rows(candidates, order, head_length).withColumnRenamed("place", "rank"))
     pairs = history.select("user_id", "movie_id")
@@ -57,14 +76,13 @@ def recommend(
         .select("user_id", "b_user", F.posexplode("free").alias("index", "rank"))
         .withColumn("place", F.col("index") + 1)
     )
-    pred = double(model.mean) + F.col("b_user") + F.col("score")
-    lists = _name_movies(picks, head, pred)
+    lists = _name_movies(picks, head)
     if not users.totals["n_short"]:
         return lists
 
     short = Sized(users.rows.where(is_short).drop("free"), users.totals["n_short"])
     ranking = materialize(running_total(candidates, order, F.lit(1), "rank"))
-    return lists.unionByName(_name_movies(_deep_picks(short, pairs, ranking, k), ranking, pred))
+    return lists.unionByName(_name_movies(_deep_picks(short, pairs, ranking, k), ranking))
 
 
 def _rated_ranks(pairs: DataFrame, ranking: Sized) -> DataFrame:
@@ -82,6 +100,6 @@ def _deep_picks(users: Sized, pairs: DataFrame, ranking: Sized, k: int) -> DataF
     return top_per_group(free, "user_id", [F.col("rank")], k)
 
 
-def _name_movies(picks: DataFrame, ranking: Sized, pred: Column) -> DataFrame:
+def _name_movies(picks: DataFrame, ranking: Sized) -> DataFrame:
     named = attach(picks, {"rank": ranking})
-    return named.select("user_id", "place", "movie_id", pred.alias("pred"))
+    return named.select("user_id", "place", "movie_id", "b_user", "score")

@@ -9,9 +9,10 @@ from halfstar.models.backfit import backfit
 from halfstar.models.effects import TERM_KEYS, EffectsModel, effect_report
 from halfstar.models.fitting import fit_effects, movie_totals
 from halfstar.models.joint import NotConverged, fit_jointly
-from halfstar.models.recommend import recommend
+from halfstar.models.list_quality import judge_lists, later_likes
+from halfstar.models.recommend import recommend, recommend_popular
 from halfstar.plans.training import MODEL_FOLDER
-from halfstar.session import union_all
+from halfstar.session import run_together, union_all
 from halfstar.settings import PENALTY
 from halfstar.sources.tables import (
     read_new_ratings,
@@ -65,14 +66,14 @@ def effect_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each request's prediction by listing the mean and the four effects behind it."""
     model, requests = _four_effects(spark, data_dir), read_table(spark, data_dir, "score_requests")
     parts = double(model.mean).alias("mu"), *(f"b_{term}" for term in model.tables)
-    return model.look_up(requests).select(*requests.columns, *parts)
+    return _look_up(model, requests).select(*requests.columns, *parts)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the two-effect and the four-effect prediction."""
     model, requests = _four_effects(spark, data_dir), read_table(spark, data_dir, "score_requests")
     predictions = model.prediction(2).alias("pred_two"), model.prediction(4).alias("pred_four")
-    return model.look_up(requests).select(*requests.columns, *predictions)
+    return _look_up(model, requests).select(*requests.columns, *predictions)
 
 
 def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,19 @@ def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(fit_effects(ratings, catalogue), ratings, catalogue)
 
 
+def evaluate_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well the top lists find what users go on to like, against popular movies."""
+    ratings, catalogue = read_ratings_and_catalogue(spark, data_dir)
+    known = fit_effects(ratings, catalogue), ratings, catalogue
+    by_effects, by_count, likes = run_together(
+        spark,
+        lambda: recommend(*known),
+        lambda: recommend_popular(*known),
+        lambda: later_likes(read_table(spark, data_dir, "rating_feed"), *known),
+    )
+    return judge_lists({"effects": by_effects, "popular": by_count}, likes)
+
+
 def evaluate_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure on the feed what each effect gains, without hiding events that can't be scored."""
     model = _four_effects(spark, data_dir)
@@ -134,3 +148,7 @@ def backfit_four_effects(
 
 def _four_effects(spark: SparkSession, data_dir: str) -> EffectsModel:
     return fit_effects(*read_ratings_and_catalogue(spark, data_dir))
+
+
+def _look_up(model: EffectsModel, requests: DataFrame) -> DataFrame:
+    return model.in_buckets().narrowed_to(requests).look_up(requests)

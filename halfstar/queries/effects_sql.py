@@ -105,6 +105,41 @@ SELECT user_id,
 FROM offers ANTI JOIN ratings USING (user_id, movie_id) QUALIFY place <= 10
 """
 
+EVALUATE_TOP_MOVIES = f"""
+WITH {BASE},
+offers AS (
+    SELECT * FROM (SELECT DISTINCT user_id FROM usable)
+    CROSS JOIN (SELECT movie_id, count(*) AS n FROM usable JOIN movies USING (movie_id) GROUP BY 1)
+    ANTI JOIN ratings USING (user_id, movie_id)
+),
+lists AS MATERIALIZED (
+    SELECT 'effects' AS method, user_id, place, movie_id FROM ({RECOMMEND_TOP_MOVIES})
+    UNION ALL
+    SELECT 'popular', user_id,
+        row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) AS place, movie_id
+    FROM offers QUALIFY place <= 10
+),
+likes AS (
+    SELECT user_id, movie_id FROM new_ratings JOIN offers USING (user_id, movie_id)
+    QUALIFY rating >= 4 AND row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY rated_secs DESC NULLS LAST, event_id DESC
+    ) = 1
+),
+methods AS (SELECT unnest(['effects', 'popular']) AS method),
+judged AS (
+    SELECT method, user_id, count(*) AS n_liked, count(place) AS hits,
+        coalesce(sum(1 / log2(place + 1)), 0) AS gain,
+        list_sum([1 / log2(p + 2) FOR p IN range(least(count(*), 10))]) AS best_gain
+    FROM likes CROSS JOIN methods LEFT JOIN lists USING (method, user_id, movie_id)
+    GROUP BY method, user_id
+)
+SELECT method, count(user_id) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+    avg(hits / 10) AS mean_precision, avg(hits / n_liked) AS mean_recall,
+    avg(gain / best_gain) AS mean_ndcg,
+    (SELECT count(DISTINCT movie_id) FROM lists l WHERE l.method = m.method) AS n_movies
+FROM methods m LEFT JOIN judged USING (method) GROUP BY m.method
+"""
+
 EVALUATE_NEW_RATINGS = f"""
 WITH {FULL_FIT},
 scored AS (
