@@ -4,22 +4,22 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.effects import EffectsModel
 from halfstar.models.selection import compare_settings
 from halfstar.operators.enrich import with_release_year
 from halfstar.operators.splits import split_ratings
-from halfstar.plans import analysis, ingest, prepare
+from halfstar.plans import analysis, census, ingest, prepare, refresh, release, scoring, training
 from halfstar.queries import effects, explore, recommenders, splits, streams, tuning, updates
 from halfstar.queries import ingest as ingest_queries
 from halfstar.session import command_session
 from halfstar.settings import DEFAULTS, Settings, penalty_grid
 from halfstar.sources.archives import read_archives
 from halfstar.sources.delimited import read_lines
-from halfstar.sources.schemas import MOVIES
-from halfstar.sources.tables import read_ratings_and_catalogue
+from halfstar.sources.schemas import MOVIES, TABLES
+from halfstar.sources.tables import read_ratings_and_catalogue, read_table
 from halfstar.storage.published import publish
 
 QUERY_MODULES = (ingest_queries, splits, explore, effects, tuning, recommenders, updates, streams)
@@ -92,13 +92,37 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Predict a Parquet table of user_id and movie_id from a stored model, without fitting."""
-    model, pairs = EffectsModel.load(spark, options.model), spark.read.parquet(options.pairs)
+    pairs = spark.read.parquet(options.pairs)
     if options.catalogue is None:
-        scores = model.predict(pairs)
-    else:
-        catalogue = with_release_year(spark.read.schema(MOVIES).parquet(options.catalogue))
-        scores = model.predict_with_fallback(pairs, catalogue)
-    return publish(scores, f"{options.output}/{RESULTS_FOLDER}/scores")
+        return scoring.score_pairs(options.model, pairs, options.output)
+    catalogue = with_release_year(spark.read.schema(MOVIES).parquet(options.catalogue))
+    return scoring.score_requests(options.model, pairs, catalogue, options.output)
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Retune on changed tables, and replace the output folder's model if the winner is better."""
+    tables = (read_table(spark, options.data_dir, name) for name in release.INPUT_TABLES)
+    return release.retrain_and_release(*tables, options.output, _settings(options))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge a feed and catalogue updates into the output folder's tables, and refit its model."""
+    feed = spark.read.schema(TABLES["rating_feed"]).parquet(options.feed)
+    changes = spark.read.schema(TABLES["movie_updates"]).parquet(options.updates)
+    penalty = training.read_model(spark, options.output).penalty
+    refresh.refresh_model(feed, changes, options.output, penalty=penalty)
+    return training.read_model(spark, options.output).as_table()
+
+
+def _fold_in(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the new users and movies of a Parquet feed to a stored factor model."""
+    feed = spark.read.schema(TABLES["rating_feed"]).parquet(options.feed)
+    return scoring.add_newcomers(options.model, feed, options.output)
+
+
+def _census(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the ratings, users and movies of a Parquet folder, reading only its new files."""
+    return census.update_census(spark, options.rating_folder, options.output)
 
 
 def _compare_settings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -145,6 +169,10 @@ def _parser() -> argparse.ArgumentParser:
     split = command("split", _split, "rating_folder", "movie_folder")
     score = command("score", _score, "model", "pairs")
     score.add_argument("--catalogue", help="Parquet table of movies, to answer for new ids too")
+    retrain = command("retrain", _retrain, "data_dir")
+    command("refresh", _refresh, "feed", "updates")
+    command("fold-in", _fold_in, "model", "feed")
+    command("census", _census, "rating_folder")
     search = command("compare-settings", _compare_settings, "data_dir")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
@@ -153,12 +181,12 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--members", nargs=2, default=ingest.MEMBERS, metavar=("RATINGS", "MOVIES")
         )
-    for job in (analyze, split, search):
+    for job in (analyze, split, search, retrain):
         job.add_argument("--seed", type=int, default=DEFAULTS.seed)
         job.add_argument("--holdout-share", type=float, default=DEFAULTS.holdout_share)
     analyze.add_argument("--target-rmse", type=float, default=DEFAULTS.target_rmse)
-    for size in ("two", "four"):
-        analyze.add_argument(
+    for job, size in product((analyze, retrain), ("two", "four")):
+        job.add_argument(
             f"--{size}-effect-grid",
             action=_Grid,
             nargs=3,

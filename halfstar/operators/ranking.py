@@ -1,12 +1,13 @@
 """Top lists and positions that never sort a whole table in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import sql_array
+from halfstar.operators.lookup import attach
 from halfstar.storage.scratch import materialize
 
 
@@ -40,3 +41,23 @@ def running_total(
     shift = sql_array(f"{value}L" for value in shifts)[F.col("_range")]
     within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, shift + within).drop("_range")
+
+
+def sums_before(rows: DataFrame, key: str, order: str, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add the sum of each amount over a key's rows before this one. ``order`` has no ties.
+
+    Rows are cut into even ranges, so a hot key spans many tasks. Each of those starts from the
+    totals that the key has in the ranges before.
+    """
+    ranged = rows.repartitionByRange(key, order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged).rows
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = ranged.groupBy(key, "_range").agg(*(F.sum(v).alias(n) for n, v in amounts.items()))
+    before = earlier.partitionBy(key).orderBy("_range")
+    carried = totals.select(key, "_range", *(F.sum(n).over(before).alias(n) for n in amounts))
+    carried = {(key, "_range"): materialize(carried.dropna("all", subset=list(amounts)))}
+
+    within = earlier.partitionBy(key, "_range").orderBy(order)
+    sums = {n: F.zeroifnull(n) + F.zeroifnull(F.sum(v).over(within)) for n, v in amounts.items()}
+    return attach(ranged, carried, null_is_key=True).withColumns(sums)

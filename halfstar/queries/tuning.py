@@ -22,8 +22,9 @@ from halfstar.models.leaderboards import (
 )
 from halfstar.operators.draw import Draw
 from halfstar.operators.splits import OUTER, Splits, hold_out, split_ratings
-from halfstar.plans import training
+from halfstar.plans import release, training
 from halfstar.plans.analysis import analyze
+from halfstar.plans.scoring import score_requests
 from halfstar.session import small_table, union_all
 from halfstar.settings import DEFAULTS, FOUR_EFFECT_PENALTIES, TWO_EFFECT_PENALTIES, penalty_grid
 from halfstar.sources.tables import read_catalogue, read_ratings, read_table, table_stamp
@@ -143,6 +144,28 @@ def score_validation(
     return training.score_validation(splits.validation, folder)
 
 
+@scratch_scope()
+def score_from_stored_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the final model, then answer every request from its stored form."""
+    catalogue, folder = read_catalogue(spark, data_dir), output_folder(spark, output_dir)
+    training.train_final_model(_splits(spark, data_dir), catalogue, folder)
+    requests = read_table(spark, data_dir, "score_requests")
+    return score_requests(f"{folder}/{training.MODEL_FOLDER}", requests, catalogue, folder)
+
+
+@scratch_scope()
+def retrain_and_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the final model, retune after the feed and the updates, and keep the better model."""
+    folder = output_folder(spark, output_dir)
+    training.train_final_model(_splits(spark, data_dir), read_catalogue(spark, data_dir), folder)
+    tables = (read_table(spark, data_dir, name) for name in release.INPUT_TABLES)
+    return release.retrain_and_release(*tables, folder)
+
+
 def final_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the development mean on the validation set, which needs no test set or tuning."""
     final = hold_out(read_ratings(spark, data_dir), Draw(OUTER))

@@ -7,6 +7,7 @@ from halfstar.queries.shared_sql import (
     ONE_PENALTY,
     SPLITS,
     TWO_EFFECT_GRID,
+    described,
     fit,
     is_best,
     look_up,
@@ -15,6 +16,7 @@ from halfstar.queries.shared_sql import (
     rmse,
     snapped,
 )
+from halfstar.queries.updates_sql import UPSERT_MOVIES, UPSERT_RATINGS
 from halfstar.settings import TARGET_RMSE
 
 _WHOLE_PENALTIES = penalties(tuple(range(11)))
@@ -193,6 +195,55 @@ WITH {SPLITS}, {_refitted("four", FOUR_EFFECT_GRID)}
 SELECT user_id, movie_id, rating, pred_four AS pred FROM final_four_scored
 """
 
+_WITH_FALLBACK = {
+    "two": "if(lam IS NULL, NULL, mu + coalesce(b_movie, 0) + coalesce(b_user, 0))",
+    "four": "if(lam IS NULL, NULL, list_sum([mu, b_movie, b_user, b_year, b_genres]))",
+}
+
+SCORE_FROM_STORED_MODEL = f"""
+WITH {SPLITS}, {_refitted("four", FOUR_EFFECT_GRID)},
+answers AS (
+    SELECT request_id, user_id, movie_id, {_WITH_FALLBACK["four"]} AS pred_fallback,
+        (user_id IN (SELECT user_id FROM development)) IS TRUE AS has_user,
+        (movie_id IN (SELECT movie_id FROM development)) IS TRUE AS has_movie
+    FROM {look_up("final_four", described("score_requests"), "four_best")}
+)
+SELECT request_id, user_id, movie_id,
+    ['new_both', 'new_movie', 'new_user', 'known'][1 + has_user::INT + 2 * has_movie::INT] AS basis,
+    if(basis = 'known', pred_fallback, NULL) AS pred, pred_fallback
+FROM answers
+"""
+
+
+def _judged(model: str, name: str, n_effects: int) -> str:
+    """A row that describes the model ``final_name``, with its error on the ``unseen`` rows."""
+    return f"""
+SELECT '{model}' AS model, if(best.lam IS NULL, NULL, {n_effects}) AS n_effects, best.lam,
+    trained.n AS n_train, errors.*, best.rmse AS test_rmse
+FROM {name}_best best, final_{name}_mean trained, (
+    SELECT count(*) AS n, {rmse(_WITH_FALLBACK[name])} AS rmse
+    FROM {look_up(f"final_{name}", "unseen", f"{name}_best")}
+) errors"""
+
+
+_CHANGED_SPLITS = f"ratings AS (FROM changed_ratings), movies AS (FROM changed_movies), {SPLITS}"
+
+RETRAIN_AND_RELEASE = f"""
+WITH changed_ratings AS MATERIALIZED ({UPSERT_RATINGS}),
+changed_movies AS MATERIALIZED (SELECT movie_id, title, genres FROM ({UPSERT_MOVIES})),
+unseen AS MATERIALIZED (WITH {_CHANGED_SPLITS} FROM validation WHERE status = 'inserted'),
+earlier AS (WITH {SPLITS}, {_refitted("four", FOUR_EFFECT_GRID)} {_judged("stored", "four", 4)}),
+retrained AS (
+    WITH {_CHANGED_SPLITS},
+    {_refitted("two", TWO_EFFECT_GRID)}, {_refitted("four", FOUR_EFFECT_GRID)}
+    FROM ({_judged("retrained", "two", 2)} UNION ALL {_judged("retrained", "four", 4)})
+    ORDER BY round(test_rmse, 10), n_effects LIMIT 1
+)
+SELECT * EXCLUDE (test_rmse),
+    row_number() OVER (ORDER BY round(rmse, 10) NULLS LAST, model DESC) = 1 AS in_use
+FROM (FROM earlier UNION ALL FROM retrained)
+"""
+
 FINAL_MEAN_MODEL = _final_score(AVERAGE, "mu", "NULL", "two", ONE_PENALTY)
 
 FINAL_TWO_EFFECTS = _final_score(

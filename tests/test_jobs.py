@@ -268,7 +268,7 @@ def test_the_command_line_scores_pairs_from_a_stored_model(
     assert_matches_sql(stored("results/scores").select("request_id", "pred"), expected, odd_dir)
 
     cli.main([*command, "--output", output_dir, "--catalogue", f"{odd_dir}/movies.parquet"])
-    answers = stored("results/scores").select("request_id", "basis", "pred")
+    answers = stored("results/scores").selectExpr("request_id", "basis", "pred_fallback AS pred")
     assert_matches_sql(answers, effects_sql.COLD_START_PREDICTIONS, odd_dir)
 
 
