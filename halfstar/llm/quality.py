@@ -156,7 +156,8 @@ def _with_judged_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
         )
 
     def in_context(line: Column, index: Column) -> Column:
-        kind, following = F.get("kinds", index), F.slice("kinds", index + 2, rules.wrapped_lines)
+        kind, ahead = F.get("kinds", index), F.sequence(index, index + rules.wrapped_lines)
+        following = F.transform(ahead, lambda later: F.get("kinds", later))
         is_wrapped = F.get(F.array_remove(following, "open"), 0).eqNullSafe("closed")
         failed = F.when(kind.isin(*LINE_RULES), kind)
         failed = failed.when((kind == "open") & ~is_wrapped, "punctuation")
