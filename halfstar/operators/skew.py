@@ -38,7 +38,7 @@ class HotKeys:
     ``bucket_hashes`` has the hash by which Spark would put each into a bucket.
     """
 
-    keys: tuple[str, ...]
+    keys: StructType
     table: Sized
     has_copies: bool
     bucket_hashes: tuple[int, ...]
@@ -49,7 +49,7 @@ class HotKeys:
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add ``ROUTE``: the one key itself, or any of many other numbers for a hot one."""
-        (key,) = self.keys
+        (key,) = self.keys.names
         route = F.when(F.isnull(SALT), F.col(key)).otherwise(F.xxhash64(key, SALT))
         return self._scatter(rows).withColumn(ROUTE, route).drop(SALT)
 
@@ -73,7 +73,9 @@ class HotKeys:
         return marked.withColumn(SALT, F.pmod(scatter, F.col("_salts"))).drop("_salts")
 
     def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
-        matches = F.xxhash64(*self.keys) == F.col("_key_hash")
+        # Equal numbers of different types hash apart.
+        typed = (F.col(key.name).try_cast(key.dataType) for key in self.keys)
+        matches = F.xxhash64(*typed) == F.col("_key_hash")
         return rows.join(F.broadcast(self.table.rows), matches, "left").drop("_key_hash")
 
 
@@ -111,8 +113,8 @@ def _profile(
         return None
     salts = [(g.key, math.ceil(g.filled * SALTS_PER_TASK)) for g in hot if g.row is None]
     table = small_table(rows.sparkSession, salts, "_key_hash bigint, _salts bigint")
-    bucket_hashes = tuple({group.bucket_hash for group in hot})
-    return HotKeys(keys, Sized(table, len(salts)), len(salts) < len(hot), bucket_hashes)
+    fields, bucket_hashes = rows.select(*keys).schema, tuple({group.bucket_hash for group in hot})
+    return HotKeys(fields, Sized(table, len(salts)), len(salts) < len(hot), bucket_hashes)
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
