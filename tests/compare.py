@@ -47,6 +47,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+def shuffled_scans(rows: DataFrame) -> list[set[str]]:
+    """The columns of each stored table whose rows enter a shuffle before they are looked up."""
+    found = []
+
+    def visit(node, is_shuffled: bool) -> None:
+        name, children = node.nodeName(), node.children()
+        if is_shuffled and name.startswith("Scan parquet"):
+            found.append(set(node.schema().fieldNames()))
+        for number in range(children.size()):
+            is_looked_up = "Join" in name and number == 1
+            visit(children.apply(number), name == "Exchange" or is_shuffled and not is_looked_up)
+
+    visit(rows._jdf.queryExecution().executedPlan().executedPlan(), False)
+    return found
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     numbers = [value for value in row if isinstance(value, float)]

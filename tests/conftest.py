@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -82,18 +83,40 @@ def no_broadcast(configure) -> None:
 def scalable_plans(spark) -> Iterator[None]:
     """Fail any action, also one deep inside a job, whose plan has an unscalable operator."""
 
-    def guarded(action: Callable, rows_of: Callable[[object], DataFrame]) -> Callable:
+    def check(rows: DataFrame) -> None:
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        found = [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert not found, f"{found} in\n{plan}"
+
+    with _before_each_action(spark, check):
+        yield
+
+
+@pytest.fixture
+def plans(spark) -> Iterator[list[str]]:
+    """The plan of every action that has run so far in a test, with its shuffles."""
+    seen = []
+
+    def note(rows: DataFrame) -> None:
+        seen.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    with _before_each_action(spark, note):
+        yield seen
+
+
+@contextmanager
+def _before_each_action(spark: SparkSession, inspect: Callable) -> Iterator[None]:
+    def watched(action: Callable, rows_of: Callable[[object], DataFrame]) -> Callable:
         def run(target, *arguments, **options):
-            plan = rows_of(target)._jdf.queryExecution().sparkPlan().toString()
-            found = [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-            assert not found, f"{found} in\n{plan}"
+            inspect(rows_of(target))
             return action(target, *arguments, **options)
 
         return run
 
-    frame = type(spark.range(0))
+    frame, writer = type(spark.range(0)), DataFrameWriter
     with pytest.MonkeyPatch.context() as patch:
         for name in ("collect", "count", "toArrow"):
-            patch.setattr(frame, name, guarded(getattr(frame, name), lambda rows: rows))
-        patch.setattr(DataFrameWriter, "parquet", guarded(DataFrameWriter.parquet, lambda w: w._df))
+            patch.setattr(frame, name, watched(getattr(frame, name), lambda rows: rows))
+        for name in ("parquet", "saveAsTable"):
+            patch.setattr(writer, name, watched(getattr(writer, name), lambda w: w._df))
         yield

@@ -5,6 +5,8 @@ import zipfile
 from unittest.mock import Mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.sources.archives import CHUNK_CHARACTERS, read_archive, read_archives, unpack
@@ -139,6 +141,44 @@ def test_late_damage_voids_the_lines_before_it_and_no_entry_is_opened_twice(spar
     assert opening.call_count == 2
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_the_members_of_one_large_archive_are_inflated_by_many_tasks(spark, method):
+    texts = {f"é{n}.dat": [f"{n}:{line}" for line in range(500)] for n in range(24)}
+    entries = [(name, "\n".join(lines)) for name, lines in texts.items()]
+    content = b"a launcher" + zipped(("é7.dat", "shadowed"), *entries, ("x", ""), method=method)
+    archives = table(spark, "rating_archives", [(1, "big.zip", content)])
+    result = unpack(archives, [*texts, "absent"], part_bytes=3000)
+    found = result.chunks.dropna(subset="text")
+    assert_same_rows(found.select("member", "text"), entries)
+    assert found.select(F.input_file_name()).distinct().count() >= 20
+    assert_same_rows(result.problems().select("member", "reason"), [("absent", "missing member")])
+
+
+def test_damage_in_parts_voids_their_whole_archive_and_is_reported_once(spark):
+    good = zipped(("a.dat", "line"), ("b", "other"), ("c", "other"), method=zipfile.ZIP_STORED)
+    rows = [(1, "good.zip", good), (2, "bad.zip", good.replace(b"other", b"wrong"))]
+    result = unpack(table(spark, "rating_archives", rows), ["a.dat"], part_bytes=1)
+    assert_same_rows(result.lines("a.dat").select("archive_id", "raw_line"), [(1, "line")])
+    assert_same_rows(result.problems().select("archive_id", "member"), [(2, None)])
+
+
+@given(st.integers(0, 299), st.integers(1, 255))
+@settings(max_examples=500, deadline=None)
+def test_a_flipped_byte_has_the_same_outcome_whole_and_in_parts(place, flip):
+    # The archive is corrupted on purpose.
+    content = bytearray(zipped(("a.dat", "first line"), ("b.dat", "second"), ("c.dat", "third")))
+    content[place] ^= flip
+
+    def outcome(records: list[dict]) -> list | None:
+        is_void = any(record.get("reason", "").startswith("unreadable") for record in records)
+        return None if is_void else sorted(record["text"] for record in records if "text" in record)
+
+    members = ["a.dat", "b.dat"]
+    parts = list(read_archive(bytes(content), members, part_bytes=1))
+    inflated = [r for p in parts if "zip_bytes" in p for r in read_archive(p["zip_bytes"], members)]
+    assert outcome(parts + inflated) == outcome(list(read_archive(bytes(content), members)))
+
+
 def test_archives_in_a_folder_are_numbered_by_name_and_empty_ones_count(spark, tmp_path):
     contents = {"c %é.zip": b"third", "a.ZIP": b"first", "b.zip": b"", "notes.txt": b"notes"}
     for name, content in contents.items():
