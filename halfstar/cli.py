@@ -12,6 +12,7 @@ from halfstar.models.selection import compare_settings
 from halfstar.operators.enrich import with_release_year
 from halfstar.operators.splits import split_ratings
 from halfstar.plans import analysis, census, ingest, prepare, refresh, release, scoring, training
+from halfstar.plans.growing_splits import add_to_splits, read_growing_splits
 from halfstar.queries import effects, explore, recommenders, splits, streams, tuning, updates
 from halfstar.queries import ingest as ingest_queries
 from halfstar.session import command_session
@@ -20,6 +21,7 @@ from halfstar.sources.archives import read_archives
 from halfstar.sources.delimited import read_lines
 from halfstar.sources.schemas import MOVIES, TABLES
 from halfstar.sources.tables import read_ratings_and_catalogue, read_table
+from halfstar.storage.progress import file_stamp
 from halfstar.storage.published import publish
 
 QUERY_MODULES = (ingest_queries, splits, explore, effects, tuning, recommenders, updates, streams)
@@ -82,6 +84,14 @@ def _split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return prepare.ingest_and_split(*lines, options.output, _settings(options))
 
 
+def _add_to_splits(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add a Parquet table of ratings to stored splits, without rewriting the settled rows."""
+    ratings = spark.read.schema(TABLES["ratings"]).parquet(options.ratings)
+    batch = str(file_stamp(spark, options.ratings))
+    add_to_splits(ratings, batch, options.output, _settings(options))
+    return read_growing_splits(spark, options.output).groupBy("split").count()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables and store its result."""
     query = named_queries()[options.name]
@@ -167,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest-ratings", _ingest_ratings, "rating_folder")
     command("ingest-movies", _ingest_movies, "movie_folder")
     split = command("split", _split, "rating_folder", "movie_folder")
+    grow = command("add-to-splits", _add_to_splits, "ratings")
     score = command("score", _score, "model", "pairs")
     score.add_argument("--catalogue", help="Parquet table of movies, to answer for new ids too")
     retrain = command("retrain", _retrain, "data_dir")
@@ -181,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--members", nargs=2, default=ingest.MEMBERS, metavar=("RATINGS", "MOVIES")
         )
-    for job in (analyze, split, search, retrain):
+    for job in (analyze, split, grow, search, retrain):
         job.add_argument("--seed", type=int, default=DEFAULTS.seed)
         job.add_argument("--holdout-share", type=float, default=DEFAULTS.holdout_share)
     analyze.add_argument("--target-rmse", type=float, default=DEFAULTS.target_rmse)

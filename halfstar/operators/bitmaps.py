@@ -5,10 +5,12 @@ that are handed out in sequence take one row in 64, and scattered ones never mor
 Spark's own bitmaps take 4 KB for every range that has an id, which scattered ids can't afford.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.lookup import attach
 from halfstar.session import union_all
+from halfstar.storage.sized import Sized
 
 
 def id_bitmaps(ratings: DataFrame, *earlier: DataFrame) -> DataFrame:
@@ -24,6 +26,16 @@ def id_bitmaps(ratings: DataFrame, *earlier: DataFrame) -> DataFrame:
     return words.groupBy("is_user", "word").agg(*merged)
 
 
+def with_membership(
+    rows: DataFrame, bitmaps: Sized, is_user: Column, key: str, name: str
+) -> DataFrame:
+    """Add the column ``name``: whether the id in ``key`` is one of the users, or of the movies."""
+    places = {"_is_user": is_user, "_word": F.shiftright(F.col(key).cast("long"), 6)}
+    words = bitmaps.derive(bitmaps.rows["is_user", "word", "bits"].toDF(*places, "_bits"))
+    found = F.expr(f"(getbit(_bits, int({key} & 63)) = 1) IS TRUE").alias(name)
+    return attach(rows.withColumns(places), {tuple(places): words}).select(*rows.columns, found)
+
+
 def count_ids(bitmaps: DataFrame) -> DataFrame:
     """The exact ``n_rows``, ``n_users`` and ``n_movies`` behind a result of ``id_bitmaps``."""
     return bitmaps.selectExpr(

@@ -6,16 +6,18 @@ out is found by counting, and a row is marked by comparing with it. Ratings are
 """
 
 import math
+from bisect import bisect_left
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import PAIR_NUMBERS, digest, leading_number, pair_number
 from halfstar.operators.enrich import rated
-from halfstar.operators.quantiles import distribution_of, distributions
+from halfstar.operators.quantiles import Distributions, distribution_of, distributions
 from halfstar.operators.ranking import running_total
 from halfstar.operators.skew import repeat_rows
 from halfstar.session import run_together
@@ -30,6 +32,11 @@ TICKET_DIGITS = 13
 # number of rows. The first count looks closely there; anywhere else just takes more counts.
 LIKELY_CUT = 4.0
 BUCKETS_AT_LIKELY_CUT = 65_536
+MARGIN_DEVIATIONS = 4
+
+
+class Undecided(Exception):
+    """Rows that were left out of a draw as decided must take part in it after all."""
 
 
 @dataclass(frozen=True)
@@ -54,6 +61,16 @@ class Draw:
         """The name of the column that stands in for the digest."""
         return f"{self.name}_ticket"
 
+    @property
+    def ticket_value(self) -> Column:
+        """The digest as a fraction of one, less the holdout share.
+
+        It rises with the digest, takes four bytes, and is most precise around zero, where the quota
+        runs out.
+        """
+        fraction = leading_number(self.digest, TICKET_DIGITS) / 16**TICKET_DIGITS
+        return (fraction - self.share).cast("float")
+
     def quota(self, n: int) -> int:
         """How many of ``n`` rows are held out. In doubles, 7% of 100 would come to 8."""
         return math.ceil(n * Fraction(str(self.share)))
@@ -67,32 +84,43 @@ class Pool:
     rating_counts: Counter | None
 
 
-def with_tickets(ratings: DataFrame, *draws: Draw) -> Pool:
-    """Store the usable ratings with a ticket for each draw, so that digests are computed once.
+@dataclass(frozen=True)
+class Decided:
+    """The ratings, counted, of further rows whose tickets lie more than ``margin`` from zero."""
 
-    A ticket is the digest as a fraction of one, less the holdout share. It rises with the digest,
-    takes four bytes, and is most precise around zero, where the quota runs out.
-    """
-    tickets = [
-        (leading_number(draw.digest, TICKET_DIGITS) / 16**TICKET_DIGITS - draw.share)
-        .cast("float")
-        .alias(draw.ticket)
-        for draw in draws
-    ]
+    kept: Counter = field(default_factory=Counter)
+    held: Counter = field(default_factory=Counter)
+    margin: float = math.inf
+
+
+class Marked(NamedTuple):
+    """The outcome of a draw. More rows are unlikely to move a cut-off beyond ``margin``."""
+
+    rows: DataFrame
+    n_held: int
+    margin: float
+
+
+def with_tickets(ratings: DataFrame, *draws: Draw) -> Pool:
+    """Store the usable ratings with a ticket for each draw, so that digests are computed once."""
+    tickets = [draw.ticket_value.alias(draw.ticket) for draw in draws]
     rows = rated(ratings).select(RATINGS.names)
     stored, counts = run_together(
         ratings.sparkSession,
         lambda: materialize(rows.select("*", *tickets)),
         lambda: distribution_of(rows, "rating").value_counts(),
     )
-    return Pool(stored.rows, counts if counts and len(counts) <= MAX_SCALE_STEPS else None)
+    return Pool(stored.rows, None if counts is None or len(counts) > MAX_SCALE_STEPS else counts)
 
 
-def mark_held(pool: Pool, draw: Draw) -> tuple[DataFrame, int]:
-    """Add ``stratum`` and ``held`` to the rows of a pool, and say how many are held."""
-    ratings = distribution_of(pool.rows, "rating", pool.rating_counts)
+def mark_held(pool: Pool, draw: Draw, decided: Decided = Decided()) -> Marked:
+    """Add ``stratum`` and ``held`` to a pool, as a draw from it and the ``decided`` rows would."""
+    counts, outside = pool.rating_counts, decided.kept + decided.held
+    if outside and counts is None:
+        raise Undecided("the ratings take too many values")
+    ratings = distribution_of(pool.rows, "rating", counts + outside if outside else counts)
     if not ratings.count():
-        return pool.rows.selectExpr("*", "0 AS stratum", "false AS held"), 0
+        return Marked(pool.rows.selectExpr("*", "0 AS stratum", "false AS held"), 0, math.inf)
     # Strata are the right-closed intervals between the distinct quartiles.
     inner_breaks = sorted(set(ratings.quantiles(QUARTILE_SHARES)[0]))[1:-1]
     stratum = " + ".join(f"int(rating > {value!r}D)" for value in inner_breaks) or "0"
@@ -103,24 +131,26 @@ def mark_held(pool: Pool, draw: Draw) -> tuple[DataFrame, int]:
         rows.selectExpr("stratum AS series", f"double({draw.ticket}) AS value", "1 AS weight"),
         first_buckets=f"width_bucket(value, {-reach!r}D, {reach!r}D, {BUCKETS_AT_LIKELY_CUT})",
     )
-    quotas = {s: draw.quota(tickets.count(s)) for s in tickets.buckets}
-    at_rank = tickets.at_ranks(
-        (s, rank) for s in quotas for rank in (quotas[s], quotas[s] + 1) if rank <= tickets.count(s)
-    )
-    cuts = {s: at_rank[s, quota] for s, quota in quotas.items()}
-
-    cut_list = ", ".join(f"{cuts.get(s, 0.0)!r}D" for s in range(len(inner_breaks) + 1))
-    marked = rows.selectExpr("*", f"{draw.ticket} <= array({cut_list})[stratum] AS held")
-    for s, quota in quotas.items():
-        if at_rank.get((s, quota + 1)) == cuts[s]:
-            marked = _settle_tie(marked, draw, s, cuts[s], quota)
-    return marked, sum(quotas.values())
+    sizes = Counter({s: tickets.count(s) for s in tickets.buckets}) + _strata(outside, inner_breaks)
+    quotas = {s: draw.quota(n) - _strata(decided.held, inner_breaks)[s] for s, n in sizes.items()}
+    edges = _edges(tickets, quotas)
+    offset = max(max(last, -following, 0) for last, following in edges.values())
+    if offset > decided.margin:
+        raise Undecided("a cut-off has reached rows that were taken as decided")
+
+    cuts = (f"double('{edges.get(s, [0])[0]!r}')" for s in range(len(inner_breaks) + 1))
+    marked = rows.selectExpr("*", f"{draw.ticket} <= array({', '.join(cuts)})[stratum] AS held")
+    for s, (last, following) in edges.items():
+        if last == following:
+            marked = _settle_tie(marked, draw, s, last, quotas[s])
+    spread = math.sqrt(draw.share * (1 - draw.share) / min(sizes.values()))
+    margin = math.inf if counts is None else offset + MARGIN_DEVIATIONS * spread
+    return Marked(marked, sum(quotas.values()), margin)
 
 
 def stratified_holdout(ratings: DataFrame, draw: Draw) -> DataFrame:
     """The usable ratings with their quartile ``stratum`` and whether the draw has ``held`` them."""
-    marked, _ = mark_held(with_tickets(ratings, draw), draw)
-    return marked.drop(draw.ticket)
+    return mark_held(with_tickets(ratings, draw), draw).rows.drop(draw.ticket)
 
 
 def stable_holdout(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_SHARE) -> DataFrame:
@@ -131,6 +161,25 @@ def stable_holdout(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_
     return rated(ratings).withColumn("held", pair_number(f"{seed}:pair") < share * PAIR_NUMBERS)
 
 
+def _strata(counts: Counter, inner_breaks: list[float]) -> Counter:
+    sizes = Counter()
+    for rating, n in counts.items():
+        sizes[bisect_left(inner_breaks, rating)] += n
+    return sizes
+
+
+def _edges(tickets: Distributions, quotas: dict[int, int]) -> dict[int, tuple[float, float]]:
+    """The last ticket within each stratum's quota and the first beyond it; infinite if none is."""
+    if not all(0 <= quota <= tickets.count(s) for s, quota in quotas.items()):
+        raise Undecided("a quota can't be met by the undecided rows")
+    ranks = ((s, rank) for s, quota in quotas.items() for rank in (quota, quota + 1))
+    found = tickets.at_ranks((s, rank) for s, rank in ranks if 0 < rank <= tickets.count(s))
+    return {
+        s: (found.get((s, quota), -math.inf), found.get((s, quota + 1), math.inf))
+        for s, quota in quotas.items()
+    }
+
+
 def _settle_tie(marked: DataFrame, draw: Draw, stratum: int, cut: float, quota: int) -> DataFrame:
     """Mark anew the rows that share the ticket at which a quota ends.
 

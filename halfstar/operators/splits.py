@@ -1,14 +1,16 @@
 """Holdouts in which every row can be scored, because its user and movie occur in training."""
 
+import math
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import sql_array
+from halfstar.operators.bitmaps import with_membership
 from halfstar.operators.bloom import BloomFilter
-from halfstar.operators.draw import Draw, Pool, mark_held, with_tickets
+from halfstar.operators.draw import Decided, Draw, Pool, mark_held, with_tickets
 from halfstar.operators.lookup import attach
 from halfstar.session import union_all
 from halfstar.settings import HOLDOUT_SHARE, SEED
@@ -18,6 +20,8 @@ from halfstar.storage.sized import Sized
 # The names of the draws for the validation set and for the test set.
 OUTER, INNER = "outer", "inner"
 SPLIT_NAMES = ("train", "test", "dropped", "validation")
+# With fewer held rows, building a filter of their ids takes longer than the shuffle that it trims.
+MIN_HELD_TO_FILTER = 250_000
 IS_WARM = "cold_user[0] IS NOT TRUE AND cold_movie[1] IS NOT TRUE"
 
 
@@ -25,13 +29,30 @@ IS_WARM = "cold_user[0] IS NOT TRUE AND cold_movie[1] IS NOT TRUE"
 class Holdout:
     """The outcome of a draw. Held rows are ``warm`` if ``kept`` has their user and their movie.
 
-    ``rest`` is the kept and the cold rows together, ready for a further draw.
+    ``rest`` is the kept and the cold rows together, ready for a further draw. ``margin`` is as in
+    ``Marked``.
     """
 
     kept: DataFrame
     warm: DataFrame
     cold: DataFrame
     rest: Pool
+    margin: float
+
+
+@dataclass(frozen=True)
+class Settled:
+    """What a split needs to know of further rows whose own split is certain.
+
+    That is how often each rating occurs in each set, a ``margin`` around zero that holds none of
+    their deciding tickets, and the ``id_bitmaps`` of those in ``train``.
+    """
+
+    train: Counter = field(default_factory=Counter)
+    test: Counter = field(default_factory=Counter)
+    validation: Counter = field(default_factory=Counter)
+    margin: float = math.inf
+    ids: Sized | None = None
 
 
 @dataclass(frozen=True)
@@ -39,7 +60,7 @@ class Splits:
     """Ratings split for tuning (``train`` and ``test``) and for the final check (``validation``).
 
     ``dropped`` rows were drawn for the test set but can't be scored from ``train``. They rejoin
-    in ``development``, which is everything outside ``validation``.
+    in ``development``, which is everything outside ``validation``. ``margin`` is as in ``Marked``.
     """
 
     train: DataFrame
@@ -47,6 +68,7 @@ class Splits:
     dropped: DataFrame
     validation: DataFrame
     development: DataFrame
+    margin: float = math.inf
 
     @classmethod
     def from_labelled(cls, rows: DataFrame) -> "Splits":
@@ -64,40 +86,38 @@ class Splits:
         return union_all(rows.withColumn("split", F.lit(name)) for name, rows in parts)
 
 
-def split_ratings(ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_SHARE) -> Splits:
-    """Draw the validation set from the usable ratings, then the test set from the others."""
+def split_ratings(
+    ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_SHARE, settled: Settled = Settled()
+) -> Splits:
+    """Draw the validation set from the usable ratings, then the test set from the others.
+
+    The ratings get the sets that they would get if the ``settled`` rows were among them.
+    """
     outer, inner = Draw(OUTER, seed, share), Draw(INNER, seed, share)
-    final = _hold_out(with_tickets(ratings, outer, inner), outer)
-    tuning = _hold_out(final.rest, inner)
+    decided = Decided(settled.train + settled.test, settled.validation, settled.margin)
+    final = _hold_out(with_tickets(ratings, outer, inner), outer, decided, settled.ids)
+    decided = Decided(settled.train, settled.test, settled.margin)
+    tuning = _hold_out(final.rest, inner, decided, settled.ids)
     return Splits(
         train=tuning.kept,
         test=tuning.warm,
         dropped=tuning.cold,
         validation=final.warm.drop(inner.ticket),
         development=final.rest.rows.drop(inner.ticket),
+        margin=max(final.margin, tuning.margin),
     )
 
 
 def hold_out(ratings: DataFrame, draw: Draw) -> Holdout:
     """Make one draw from the usable ratings and sort the held rows into warm and cold."""
-    return _hold_out(with_tickets(ratings, draw), draw)
-
+    return _hold_out(with_tickets(ratings, draw), draw, Decided(), warm_ids=None)
 
-def _hold_out(pool: Pool, draw: Draw) -> Holdout:
-    """Only the held rows are joined, and only to the few ids that have no other rows.
 
-    Those are among the held ids, so a Bloom filter keeps most other ids out of the search for them.
-    """
-    marked, n_held = mark_held(pool, draw)
+def _hold_out(pool: Pool, draw: Draw, decided: Decided, warm_ids: Sized | None) -> Holdout:
+    """Only the held rows are joined, and only to the few ids that have no other rows."""
+    marked, n_held, margin = mark_held(pool, draw, decided)
     columns = [name for name in pool.rows.columns if name != draw.ticket]
-
-    # One row per number says whether it is cold as a user and as a movie, so both joins share it.
-    ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "movie_id").alias("is_user", "id")
-    sides = sql_array(["every(if(is_user, held, NULL))", "every(if(is_user, NULL, held))"])
-    mentions = marked.select(ids, "held")
-    held_ids = BloomFilter.of(mentions.where("held").drop("held"), n_held)
-    by_id = held_ids.possible(mentions, "is_user", "id").groupBy("id").agg(sides.alias("cold"))
-    cold_ids = materialize(by_id.where("cold[0] OR cold[1]"))
+    cold_ids = _cold_ids(marked, n_held, warm_ids)
 
     def as_table_of(side: str) -> Sized:
         return cold_ids.derive(cold_ids.rows.toDF(f"{side}_id", f"cold_{side}"))
@@ -113,5 +133,22 @@ def _hold_out(pool: Pool, draw: Draw) -> Holdout:
     warm = held.rows.where(IS_WARM).select(columns)
     cold = held.rows.where(f"NOT ({IS_WARM})").select(columns)
     leaving = Counter(dict(zip(scale, held.totals["warm_per_rating"], strict=True)))
-    counts = pool.rating_counts - leaving if scale else None
-    return Holdout(kept, warm, cold, Pool(kept.unionByName(cold), counts))
+    counts = pool.rating_counts and pool.rating_counts - leaving
+    return Holdout(kept, warm, cold, Pool(kept.unionByName(cold), counts), margin)
+
+
+def _cold_ids(marked: DataFrame, n_held: int, warm_ids: Sized | None) -> Sized:
+    """A row for each ``id`` that is ``cold`` as a user or as a movie, so that both joins share it.
+
+    Cold ids are among the held ones, so a Bloom filter keeps most others out of the shuffle.
+    """
+    ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "movie_id").alias("is_user", "id")
+    mentions = marked.select(ids, "held")
+    held = mentions.where("held").drop("held")
+    if n_held >= MIN_HELD_TO_FILTER:
+        mentions = BloomFilter.of(held, n_held).possible(mentions, "is_user", "id")
+    if warm_ids is not None:
+        known = with_membership(held, warm_ids, F.col("is_user"), "id", "known").where("known")
+        mentions = mentions.union(known.select("is_user", "id", F.lit(False)))
+    sides = sql_array(["every(if(is_user, held, NULL))", "every(if(is_user, NULL, held))"])
+    return materialize(mentions.groupBy("id").agg(sides.alias("cold")).where("cold[0] OR cold[1]"))

@@ -9,8 +9,14 @@ from halfstar.operators.enrich import with_movies, with_rating_date
 from halfstar.operators.novelty import KNOWN, with_novelty
 from halfstar.operators.splits import INNER, OUTER, hold_out, split_ratings
 from halfstar.plans import prepare
+from halfstar.plans.growing_splits import add_to_splits, read_growing_splits
 from halfstar.session import union_all
-from halfstar.sources.tables import read_ratings, read_ratings_and_catalogue, read_table
+from halfstar.sources.tables import (
+    read_ratings,
+    read_ratings_and_catalogue,
+    read_table,
+    table_stamp,
+)
 from halfstar.storage.scratch import output_folder
 
 MODEL_COLUMNS = ("user_id", "movie_id", "rating", "title", "genres", "release_year", "split")
@@ -59,6 +65,17 @@ def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.select(*MODEL_COLUMNS)
 
 
+def add_feed_to_splits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the splits of the ratings, then add the feed's events without splitting all anew."""
+    folder = output_folder(spark, output_dir)
+    events = read_table(spark, data_dir, "rating_feed").distinct()
+    for name, rows in (("ratings", read_ratings(spark, data_dir)), ("rating_feed", events)):
+        add_to_splits(rows, f"{name} {table_stamp(spark, data_dir, name)}", folder)
+    return read_growing_splits(spark, folder)
+
+
 def ingest_and_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -34,6 +34,14 @@ WITH {SPLITS}
 SELECT user_id, movie_id, rating, title, genres, release_year, split FROM splits
 """
 
+ADD_FEED_TO_SPLITS = f"""
+WITH grown AS (FROM ratings UNION ALL BY NAME SELECT DISTINCT * FROM rating_feed)
+FROM (
+    WITH ratings AS (FROM grown), {SPLITS}
+    SELECT user_id, movie_id, rating, rated_secs, split FROM splits
+)
+"""
+
 INGEST_AND_SPLIT = f"""
 WITH ratings AS (SELECT * EXCLUDE (line_id) FROM ({INGEST_RATINGS})),
 movies AS (SELECT movie_id, title, genres FROM ({FIRST_MOVIE_LINES})),

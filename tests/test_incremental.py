@@ -1,15 +1,23 @@
 """Jobs that bring stored results up to date from changes. All ratings here are made up."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from halfstar import cli
 from halfstar.models.fitting import sums_per_movie
+from halfstar.models.store import read_parts
 from halfstar.operators.bitmaps import count_ids, id_bitmaps
+from halfstar.operators.splits import split_ratings
 from halfstar.plans import census, refresh
+from halfstar.plans.growing_splits import GROWING_SPLITS_FOLDER, add_to_splits, read_growing_splits
+from halfstar.queries.splits_sql import PREPARE_SPLITS
+from halfstar.sources.tables import read_ratings
 from halfstar.storage import files
+from halfstar.storage.published import current_layers
 from tests import made_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import LARGEST_ID, SMALLEST_ID
 from tests.test_jobs import Stopped, stop
 
@@ -60,6 +68,36 @@ def test_a_retracted_outlier_and_a_rewrite_leave_no_trace_in_the_sums(merge, sum
     assert_same_rows(sums(), [(1, 100, 301.0), (2, 30, 30.0)])
 
 
+def test_splits_grow_without_touching_settled_rows(spark, configure, larger_dir, output_dir, plans):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    ratings = read_ratings(spark, larger_dir)
+    for batch in ("> 1", "= 1", "= 0", "= 1"):
+        add_to_splits(ratings.where(f"pmod(hash(rated_secs), 20) {batch}"), batch, output_dir)
+    assert not any(re.search(r"/(train|test|validation)\b", plan) for plan in plans)
+
+    newest, *older = current_layers(spark, f"{output_dir}/{GROWING_SPLITS_FOLDER}")
+    written = {name: table.n_rows for name, table in read_parts(spark, newest)[1].items()}
+    assert len(older) == 2 and sum(written.values()) - written["ids"] < 0.15 * ratings.count()
+    expected = f"SELECT user_id, movie_id, rating, split FROM ({PREPARE_SPLITS})"
+    grown = read_growing_splits(spark, output_dir).drop("rated_secs")
+    assert_matches_sql(grown, expected, larger_dir)
+
+
+@pytest.mark.parametrize(
+    ("later", "seed"),
+    [([(1, 1, 3.0, 0)] * 3000, 1), ([(n, 1, n / 7, 0) for n in range(40)], 1), ([], 2)],
+    ids=["a moved cut-off", "no scale", "another seed"],
+)
+def test_settled_rows_are_split_anew_when_they_must_be(spark, tmp_path, output_dir, later, seed):
+    first = [(n % 50, n % 7, 3.0, n) for n in range(3000)]
+    add_to_splits(made_up.table(spark, "ratings", first), "first", output_dir)
+    path = f"{made_up.write_tables(tmp_path, ratings=later)}/ratings.parquet"
+    cli.main(["add-to-splits", path, "--seed", str(seed), "--output", output_dir])
+    assert len(current_layers(spark, f"{output_dir}/{GROWING_SPLITS_FOLDER}")) == 1
+    fresh = split_ratings(made_up.table(spark, "ratings", first + later), seed).labelled()
+    assert_same_rows(read_growing_splits(spark, output_dir), fresh.collect())
+
+
 def test_bitmaps_are_exact_for_any_id_and_small_for_dense_ones(spark):
     ids = [SMALLEST_ID, -65, -64, -1, 0, 63, 64, 2**32, LARGEST_ID - 1, LARGEST_ID]
     odd = made_up.table(spark, "ratings", [(n, n // 2, 1.0, 0) for n in ids * 2])

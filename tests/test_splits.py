@@ -11,12 +11,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from halfstar.operators import draw as draw_module
+from halfstar.operators import splits as splits_module
 from halfstar.operators.audit import audit_splits
 from halfstar.operators.draw import Draw, stable_holdout, stratified_holdout
 from halfstar.operators.splits import split_ratings
+from halfstar.queries.splits_sql import PREPARE_SPLITS
 from halfstar.session import small_table
 from halfstar.sources.tables import read_ratings
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import table
 
 ROWS = st.tuples(
@@ -84,6 +86,14 @@ def test_splits_ignore_layout_and_keep_holdouts_scorable(spark, sample_dir):
             assert holdout.join(training, key, "left_anti").isEmpty()
 
 
+def test_a_filter_of_the_held_ids_changes_no_split(spark, odd_dir, monkeypatch, plans):
+    monkeypatch.setattr(splits_module, "MIN_HELD_TO_FILTER", 0)
+    labelled = split_ratings(read_ratings(spark, odd_dir)).labelled().drop("rated_secs")
+    assert sum("bit_or" in plan for plan in plans) == 2
+    expected = f"SELECT user_id, movie_id, rating, split FROM ({PREPARE_SPLITS})"
+    assert_matches_sql(labelled, expected, odd_dir)
+
+
 def test_the_stable_holdout_is_a_tenth_and_survives_new_rows(spark, larger_dir):
     ratings = read_ratings(spark, larger_dir)
     marked = stable_holdout(ratings).toPandas()
