@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from halfstar.operators.quantiles import distributions
+from halfstar.operators.brackets import bracketed_distributions
 from halfstar.session import small_table, union_all
 
 SUMMARY_SCHEMA = (
@@ -45,9 +45,8 @@ def summarize_columns(rows: DataFrame, counted: DataFrame | None = None) -> Data
         weighted += [(field, counted, "n") for field in counted.schema if field.name != "n"]
     fields = [field for field, _, _ in weighted]
     # A scan per column costs no more in a columnar file, and later passes skip finished columns.
-    columns = distributions(
-        union_all(_series(number, *column) for number, column in enumerate(weighted, 1))
-    )
+    values = union_all(_series(number, *column) for number, column in enumerate(weighted, 1))
+    columns = bracketed_distributions(values, QUARTILES, rows.count())
     quantiles = columns.quantiles((0, *QUARTILES, 1))
     summary = []
     for number, field in enumerate(fields, 1):

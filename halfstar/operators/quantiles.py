@@ -2,13 +2,13 @@
 
 Values are counted in buckets, and only the bucket that holds a wanted rank is looked at again, in
 finer buckets. A pass shuffles nothing but bucket counts. A rating scale takes one pass, and ids or
-times take about three.
+times take about three. ``brackets`` brings that down to two for quantiles that are known up front.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # 32 buckets per doubling on each side of zero, so the range of a double bounds their number.
 LOGARITHMIC_BUCKETS = "if(value = 0, 0, int(signum(value)) * ceil((log2(abs(value)) + 1075) * 32))"
 BUCKETS_PER_ZOOM = 4096
+BUCKET_FIGURES = ("min(value) low", "max(value) high", "sum(weight) n", "sum(value * weight) total")
 
 
 class Bucket(NamedTuple):
@@ -30,10 +31,15 @@ class Bucket(NamedTuple):
 
 @dataclass(frozen=True)
 class Distributions:
-    """Some numbered series of values, each with a coarse histogram in ascending order."""
+    """Some numbered series of values, each with a coarse histogram in ascending order.
+
+    ``extract`` is a smaller table that has all the values within each series' ``brackets``.
+    """
 
     values: DataFrame
     buckets: Mapping[int, Sequence[Bucket]]
+    extract: DataFrame | None = None
+    brackets: Mapping[int, Sequence[tuple[float, float]]] = field(default_factory=dict)
 
     def count(self, series: int = 0) -> int:
         """The number of values in a series."""
@@ -96,7 +102,11 @@ class Distributions:
         cases = " ".join(f"WHEN {test} THEN {i}" for i, test in enumerate(tests))
         lows = ", ".join(f"{b.low!r}D" for _, b in ordered)
         widths = ", ".join(f"{b.high - b.low!r}D" for _, b in ordered)
-        inside = self.values.where(" OR ".join(tests))
+        is_extracted = all(
+            any(low <= b.low and b.high < high for low, high in self.brackets.get(series, ()))
+            for series, b in ordered
+        )
+        inside = (self.extract if is_extracted else self.values).where(" OR ".join(tests))
         renumbered = inside.selectExpr(f"CASE {cases} END AS series", "value", "weight")
         position = f"(value - array({lows})[series]) / array({widths})[series]"
         counted = _count(renumbered, f"floor({position} * {BUCKETS_PER_ZOOM})")
@@ -121,15 +131,19 @@ def distribution_of(rows: DataFrame, column: str, counts: Counter | None = None)
     return Distributions(values, {0: [Bucket(x, x, n, x * n) for x, n in sorted(counts.items())]})
 
 
-def _count(values: DataFrame, bucket: str) -> dict[int, list[Bucket]]:
-    figures = map(F.expr, ("min(value)", "max(value)", "sum(weight)", "sum(value * weight)"))
-    counts = values.groupBy("series", F.expr(bucket)).agg(*figures).toArrow()
+def collect_buckets(counts: DataFrame) -> dict[int, list[Bucket]]:
+    """The histograms in rows of a series, a bucket's number and the fields of a ``Bucket``."""
     buckets = defaultdict(list)
-    for series, _, *row in sorted(zip(*counts.to_pydict().values(), strict=True)):
+    for series, _, *row in sorted(zip(*counts.toArrow().to_pydict().values(), strict=True)):
         buckets[series].append(Bucket(*row))
     return dict(buckets)
 
 
+def _count(values: DataFrame, bucket: str) -> dict[int, list[Bucket]]:
+    figures = map(F.expr, BUCKET_FIGURES)
+    return collect_buckets(values.groupBy("series", F.expr(bucket)).agg(*figures))
+
+
 def _locate(buckets: Sequence[Bucket], rank: int) -> tuple[Bucket, int]:
     """The bucket that holds a rank, and the rank within that bucket."""
     for bucket in buckets:

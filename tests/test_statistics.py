@@ -3,16 +3,17 @@
 import numpy as np
 import pytest
 
-from halfstar.operators import explore, sketches
+from halfstar.operators import brackets, explore, sketches
 from halfstar.operators.histogram import histogram
-from halfstar.operators.profile import summarize_columns
+from halfstar.operators.profile import QUARTILES, summarize_columns
 from halfstar.operators.quantiles import distributions
 from halfstar.operators.smoothing import smooth
 from halfstar.queries import explore as queries
+from halfstar.queries.explore_sql import COLUMN_SUMMARY
 from halfstar.queries.splits import enrich_ratings
 from halfstar.session import small_table
 from halfstar.sources.tables import read_ratings_and_catalogue
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(params=["larger_dir", "odd_dir"])
@@ -145,3 +146,20 @@ def test_an_overfull_sketch_fills_its_list_with_true_counts(spark):
     top = sorted(sketches.frequent_rows(rows, k=4, count_error=0.05).collect())
     assert len({row.key for row in top}) == 4 and top[0].key is None
     assert [row.n for row in top] == [5000, 9, 9, 9]
+
+
+@pytest.mark.parametrize(("deviations", "is_enough"), [(4, True), (0, False)])
+def test_bracketed_quartiles_take_two_passes_and_stay_exact_if_a_bracket_misses(
+    spark, monkeypatch, plans, deviations, is_enough
+):
+    monkeypatch.setattr(brackets, "BRACKET_DEVIATIONS", deviations)
+    n = brackets.MIN_BRACKETED + 2
+    values = spark.range(n).selectExpr("0 AS series", "double(id * id) AS value", "1 AS weight")
+    found = brackets.bracketed_distributions(values, QUARTILES, n).quantiles((0, *QUARTILES, 1))
+    assert found[0] == np.quantile(np.arange(n) ** 2, (0, *QUARTILES, 1)).tolist()
+    assert (sum("Range (0" in plan for plan in plans) == 2) == is_enough
+
+
+def test_a_bracketed_summary_of_odd_columns_matches_its_definition(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(brackets, "MIN_BRACKETED", 1)
+    assert_matches_sql(queries.column_summary(spark, odd_dir), COLUMN_SUMMARY, odd_dir)
