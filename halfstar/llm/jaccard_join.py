@@ -27,9 +27,12 @@ from halfstar.llm.tables import document_key, stage
 from halfstar.llm.texts import Texts
 from halfstar.operators.bloom import matching
 from halfstar.operators.lookup import attach
+from halfstar.operators.skew import ROUTE, find_hot_keys
 from halfstar.storage.scratch import discard
 from halfstar.storage.sized import BYTES_PER_VALUE, Sized
 
+LAST_FRAGMENT = 64
+
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -82,9 +85,10 @@ def jaccard_components(docs: DataFrame, jaccard: Jaccard = Jaccard()) -> DataFra
     keyed = docs.select("doc_id", document_key().alias("doc"), "text")
     describe = per_text(jaccard.describe, "size bigint, digest binary, marks array<bigint>")
     described = keyed.withColumn("set", describe("text"))
-    sets = stage(described.select("doc_id", "doc", "set.*")).rows
+    marked = stage(described.select("doc_id", "doc", "set.*"))
+    nodes, sets = _sets_with_shared_marks(marked.rows), stage(marked.rows.drop("doc", "marks"))
+    discard(marked)
 
-    nodes = _sets_with_shared_marks(sets)
     segments = _segments(keyed, nodes, jaccard)
     roots = _link(segments, jaccard)
     rooted = stage(with_roots(nodes.rows, roots).select("digest", "root"))
@@ -92,7 +96,7 @@ def jaccard_components(docs: DataFrame, jaccard: Jaccard = Jaccard()) -> DataFra
         discard(table)
 
     label = F.coalesce(F.col("root").cast("string"), F.hex("digest"))
-    labelled = attach(sets.select("doc_id", "size", "digest"), {"digest": rooted})
+    labelled = attach(sets.rows, {"digest": rooted})
     labelled = stage(labelled.select("doc_id", "size", label.alias("label"))).rows
     totals = labelled.groupBy("label").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     return attach(labelled, {"label": stage(totals.where("n > 1"))}).select(
@@ -125,13 +129,10 @@ def _segments(docs: DataFrame, nodes: Sized, jaccard: Jaccard) -> Sized:
     sets = stage(texts.select("node", shingles))
     size = F.size("shingles").cast("long").alias("size")
     entries = sets.rows.select("node", size, F.explode("shingles").alias("shingle"))
-    counts = entries.groupBy("shingle").count().where("count > 1")
-    fragments = stage(counts.select("shingle", F.length(F.bin("count")).alias("fragment")))
 
     own = Window.partitionBy("node")
     segments = stage(
-        attach(entries, {"shingle": fragments})
-        .where("fragment IS NOT NULL")
+        _with_fragments(entries)
         .repartition("node")
         .groupBy("node", "size", "fragment")
         .agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
@@ -139,11 +140,22 @@ def _segments(docs: DataFrame, nodes: Sized, jaccard: Jaccard) -> Sized:
         .withColumn("n_shared", F.max("rest").over(own))
         .where(100 * F.col("n_shared") >= jaccard.min_percent * F.col("size"))
     )
-    for table in (sets, fragments):
-        discard(table)
+    discard(sets)
     return segments
 
 
+def _with_fragments(entries: DataFrame) -> DataFrame:
+    """The entries whose shingle is shared, with its ``fragment``, in the shuffle that counts them.
+
+    A shingle that is too common for one task is dealt to many, and belongs to the last fragment.
+    """
+    hot = find_hot_keys(entries, ["shingle"])
+    routed = hot.route(entries) if hot else entries.withColumn(ROUTE, F.col("shingle"))
+    count = F.count("*").over(Window.partitionBy(ROUTE))
+    fragment = F.when(F.col(ROUTE) == F.col("shingle"), F.length(F.bin(count)) - 1)
+    return routed.withColumn("fragment", fragment.otherwise(LAST_FRAGMENT)).where("fragment > 0")
+
+
 def _link(segments: Sized, jaccard: Jaccard) -> Sized:
     """The ``connected_components`` of all links between the sets."""
     budget = budget_for(jaccard.min_percent / 100)
