@@ -1,7 +1,8 @@
 """Parquet tables whose files are buckets of an id, so that a join needn't shuffle them.
 
 Spark learns of buckets only from its catalog. A table is therefore entered there, as an external
-one under a random name, for just the moment that it is written or opened. Its files stay.
+one under a random name, for just the moment that it is written or opened. Its files stay. The
+catalog is given absolute paths, since it would look for others in its warehouse.
 """
 
 import math
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
+from halfstar.storage.files import qualified
 from halfstar.storage.sized import Sized, measure_while
 
 BUCKET_BYTES = 64 << 20
@@ -75,7 +77,7 @@ def write_bucketed(rows: DataFrame, folder: str, buckets: Buckets) -> Bucketed:
     def write(observed: DataFrame) -> None:
         with _catalog_entry(spark) as name:
             writer = observed.write.bucketBy(buckets.count, buckets.key).sortBy(buckets.key)
-            writer.saveAsTable(name, format="parquet", path=folder)
+            writer.saveAsTable(name, format="parquet", path=qualified(spark, folder))
 
     size = measure_while(rows, write)
     return read_bucketed(spark, folder, rows.schema.toNullable().toDDL(), buckets, **size.bounds)
@@ -87,7 +89,7 @@ def read_bucketed(
     """Open a folder from ``write_bucketed``, of which the schema and the size are known."""
     with _catalog_entry(spark) as name:
         layout = f"CLUSTERED BY ({buckets.key}) INTO {buckets.count} BUCKETS"
-        path = folder.replace("\\", "\\\\").replace("'", "\\'")
+        path = qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{path}'")
         rows = spark.table(name)
 

@@ -1,6 +1,7 @@
 """Lookups in bucketed model tables, and tuning on ratings that are gathered by user."""
 
 import re
+from os.path import relpath
 from pathlib import Path
 
 import pytest
@@ -26,7 +27,7 @@ NAMES = {key: f"name {key}" for key in range(1, 900)}
 def names(spark, tmp_path) -> Bucketed:
     rows = spark.range(1, 900).selectExpr("id AS key", "concat('name ', id) AS name")
     buckets = Buckets("key", 12)
-    return write_bucketed(buckets.gather(rows), f"{tmp_path}/it's a table", buckets)
+    return write_bucketed(buckets.gather(rows), relpath(f"{tmp_path}/it's 100% a table"), buckets)
 
 
 def named(facts: DataFrame) -> list[tuple]:
@@ -85,7 +86,11 @@ def test_gathered_facts_are_aggregated_and_joined_where_they_lie(spark, hot_key)
     assert_same_rows(joined, [(*row, totals[row.key]) for row in facts.collect()])
 
 
-def test_a_sweep_gives_the_curve_of_separate_joins_from_one_shuffle_by_user(spark, odd_dir, plans):
+@pytest.mark.parametrize("limit", ["-1", "20k"], ids=["no broadcast", "only movies broadcast"])
+def test_a_sweep_gives_the_same_curve_from_one_shuffle_by_user(
+    spark, configure, odd_dir, plans, limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
     ratings, catalogue = read_ratings_and_catalogue(spark, odd_dir)
     test, penalties = ratings.where("user_id % 3 = 1"), [0.0, 2.0, 7.5]
     curve = sweep(ratings, test, catalogue, penalties)

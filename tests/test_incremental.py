@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from halfstar import cli
-from halfstar.models.fitting import sums_per_movie
+from halfstar.models.fitting import fit_effects, sums_per_movie
 from halfstar.models.store import read_parts
 from halfstar.operators.bitmaps import count_ids, id_bitmaps
 from halfstar.operators.splits import split_ratings
 from halfstar.plans import census, refresh
 from halfstar.plans.growing_splits import GROWING_SPLITS_FOLDER, add_to_splits, read_growing_splits
+from halfstar.plans.training import MODEL_FOLDER, read_model
 from halfstar.queries.splits_sql import PREPARE_SPLITS
 from halfstar.sources.tables import read_ratings
 from halfstar.storage import files
@@ -68,6 +69,17 @@ def test_a_retracted_outlier_and_a_rewrite_leave_no_trace_in_the_sums(merge, sum
     assert_same_rows(sums(), [(1, 100, 301.0), (2, 30, 30.0)])
 
 
+def test_the_command_line_refreshes_a_model_at_its_own_penalty(spark, tmp_path, output_dir, merge):
+    ratings = refresh.read_merged_ratings(spark, output_dir)
+    fit_effects(ratings, penalty=1.0).save(f"{output_dir}/{MODEL_FOLDER}")
+    tables = made_up.write_tables(tmp_path, rating_feed=[(1, 0, 2, 104.0, 60, made_up.START)])
+    changes = (f"{tables}/{name}.parquet" for name in ("rating_feed", "movie_updates"))
+    cli.main(["refresh", *changes, "--output", output_dir])
+    # The mean rises to 4, so movie 1 is 100 stars short of it and movie 2 is 100 beyond.
+    movies = read_model(spark, output_dir).tables["movie"].rows.select("movie_id", "b_movie")
+    assert_same_rows(movies, [(1, -100 / 101), (2, 50.0)])
+
+
 def test_splits_grow_without_touching_settled_rows(spark, configure, larger_dir, output_dir, plans):
     configure("spark.sql.maxMetadataStringLength", "1000")
     ratings = read_ratings(spark, larger_dir)

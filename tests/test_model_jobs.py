@@ -112,12 +112,16 @@ def test_sums_before_a_row_carry_over_the_ranges_of_a_hot_key(spark, configure):
     assert_same_rows(summed.select("id", "before"), expected)
 
 
-def test_a_newcomer_is_learned_from_earlier_events_alone(spark):
+def tiny_factors(spark) -> FactorModel:
     def side(name: str) -> tuple:
         schema = f"{name}_id long, b_{name} double, {name}_vector array<double>"
         return name, measure(small_table(spark, [(1, 0.5, [1.0])], schema))
 
-    model = FactorModel(3.0, 1, dict(map(side, OTHER_SIDE)))
+    return FactorModel(3.0, 1, dict(map(side, OTHER_SIDE)))
+
+
+def test_a_newcomer_is_learned_from_earlier_events_alone(spark):
+    model = tiny_factors(spark)
     rows = [(1, 9, 1, 6.5), (2, 9, 1, 5.5), (3, 1, 9, 0.5), (4, 1, 1, 1.0), (5, 8, 8, 1.0)]
     feed = small_table(spark, rows, "event_id long, user_id long, movie_id long, rating double")
     folded = fold_in(model, feed, FactorSettings(bias_penalty=1, penalty=1, penalty_per_rating=0))
@@ -128,6 +132,17 @@ def test_a_newcomer_is_learned_from_earlier_events_alone(spark):
     assert_same_rows(after, [(1, 5.5), (2, 5.5), (3, 1.5), (4, 5.0), (5, None)])
 
 
+def test_the_command_line_adds_a_newcomer_to_a_stored_model_once(spark, tmp_path, output_dir):
+    path = f"{output_dir}/{scoring.FACTOR_MODEL_FOLDER}"
+    tiny_factors(spark).save(path)
+    tables = made_up.write_tables(tmp_path, rating_feed=events((1, 9, 1, 3.5), (1, 9, 1, 3.5)))
+    for n_new in (1, 0):
+        cli.main(["fold-in", path, f"{tables}/rating_feed.parquet", "--output", output_dir])
+        assert read_published(spark, f"{output_dir}/{scoring.NEWCOMER_TABLE}").count() == n_new
+    users = FactorModel.load(spark, path).tables["user"].rows
+    assert_same_rows(users, [(1, 0.5, [1.0]), (9, 0.0, [0.0])])
+
+
 def test_newcomers_beat_the_known_effect_and_known_ids_stay(spark, larger_dir, output_dir):
     found = recommenders.fold_in_newcomers(spark, larger_dir, output_dir).toPandas()
     model = fit_effects(read_ratings(spark, larger_dir))
