@@ -73,26 +73,28 @@ def write_bucketed(rows: DataFrame, folder: str, buckets: Buckets) -> Bucketed:
     spark = rows.sparkSession
     if dict(rows.dtypes)[buckets.key] != "bigint":
         rows = rows.withColumn(buckets.key, F.col(buckets.key).cast("long"))
+    with _catalog_entry(spark) as name:
 
-    def write(observed: DataFrame) -> None:
-        with _catalog_entry(spark) as name:
+        def write(observed: DataFrame) -> None:
             writer = observed.write.bucketBy(buckets.count, buckets.key).sortBy(buckets.key)
             writer.saveAsTable(name, format="parquet", path=qualified(spark, folder))
 
-    size = measure_while(rows, write)
-    return read_bucketed(spark, folder, rows.schema.toNullable().toDDL(), buckets, **size.bounds)
+        size = measure_while(rows, write)
+        return _opened(spark.table(name), buckets, **size.bounds)
 
 
 def read_bucketed(
     spark: SparkSession, folder: str, schema: str, buckets: Buckets, **bounds: int
 ) -> Bucketed:
     """Open a folder from ``write_bucketed``, of which the schema and the size are known."""
+    layout = f"CLUSTERED BY ({buckets.key}) INTO {buckets.count} BUCKETS"
+    path = qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
-        layout = f"CLUSTERED BY ({buckets.key}) INTO {buckets.count} BUCKETS"
-        path = qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{path}'")
-        rows = spark.table(name)
+        return _opened(spark.table(name), buckets, **bounds)
+
 
+def _opened(rows: DataFrame, buckets: Buckets, **bounds: int) -> Bucketed:
     def read(some: Collection[int]) -> DataFrame:
         return rows.where(f"{BUCKET_OF_FILE} IN ({', '.join(map(str, some)) or 'NULL'})")
 
