@@ -8,7 +8,7 @@
 4. Each range's runs are merged by a loser tree. That yields its part of the sparse suffix array
    with the common prefixes of all neighbours, from which the repeats are read.
 
-Several rules (see ``repeat_rules``) share all scans and exchanges. Suffixes that share their first
+Several rules (see ``repeat_rules``) share the scans of the texts. Suffixes that share their first
 half window must meet in one range. Where those are too many for a task, ``anchors.crowded_spans``
 settles them instead, with the same result.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
-from halfstar.llm.anchors import SPANS, crowd_size, crowded_spans, extend_matches
+from halfstar.llm.anchors import SPANS, crowd_size, crowded_spans, extend_matches, spans_by_document
 from halfstar.llm.batches import gather, lists, map_groups, map_texts, per_text, utf8
 from halfstar.llm.repeat_rules import Rule, Strings
 from halfstar.llm.string_merge import common_prefixes, front_code, front_decode, merge_runs
@@ -41,12 +41,13 @@ from halfstar.storage.sized import Sized
 
 # Excerpts are cut from this much of a text at a time, to bound the rows of a long one.
 STRETCH_BYTES = 1 << 16
-RUN_BYTES = 24 << 20
-MIN_RANGE_SUFFIXES, MAX_RANGE_SUFFIXES = 500, 50_000
+RUN_BYTES = 12 << 20
+MIN_RANGE_SUFFIXES, MAX_RANGE_SUFFIXES = 500, 25_000
 RANGES_PER_PARTITION = 4
-# A run is cut into at most this many pieces for a rule, so the pieces stay long enough to pack.
+# A run is cut into at most this many pieces, so the pieces stay long enough to pack.
 MAX_SPLITTERS = 256
 SAMPLES_PER_SPLITTER = 16
+SAMPLED_BYTES = 2048
 ORIGIN = np.dtype(
     [("doc", "V16"), ("doc_id", "<i8"), ("anchor", "<i4"), ("lead_bytes", "<i4"), ("trail", "<i4")]
 )
@@ -56,20 +57,23 @@ RUNS = "range bigint, suffixes binary, leads binary, origins binary"
 
 @dataclass(frozen=True)
 class Ranges:
-    """Deals the suffixes of some rules to ranges, by the prefixes that equal windows share.
+    """Deals suffixes to ranges, by the prefixes that equal windows of a rule share.
 
     When ``MAX_SPLITTERS`` would leave the ranges too large, the suffixes are first hashed by that
     prefix into several ``lanes``, which are sorted apart.
     """
 
-    rules: Sequence[Rule]
-    splitters: list[tuple[int, bytes]]
+    rule: Rule
+    splitters: list[bytes]
     lanes: int
 
-    def of(self, rule: int, lane: int, prefix: bytes) -> int:
+    def of(self, lane: int, prefix: bytes) -> int:
         """The number of a suffix's range."""
-        place = bisect_right(self.splitters, (rule, prefix))
-        return (place * self.lanes + lane) * len(self.rules) + rule
+        return bisect_right(self.splitters, prefix) * self.lanes + lane
+
+    def runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sort excerpts from ``in_lanes`` into runs, and cut those into ``RUNS`` rows."""
+        return map(partial(_sorted_run, ranges=self), gather(batches, RUN_BYTES))
 
     def in_lanes(self, excerpts: DataFrame) -> DataFrame:
         """Add each excerpt's ``lane``, and bring enough of one lane together to fill a run."""
@@ -95,7 +99,7 @@ def remove_repeats(
     Adds ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed byte ranges) and ``kept`` (the
     remaining bytes). With ``whole_characters``, a character goes as soon as one of its bytes does,
     so that ``kept`` is valid UTF-8. Each of ``measures`` adds a column of that name: the bytes that
-    a further rule would remove, which the same sort finds. Columns of those names are replaced.
+    a further rule would remove, found in the same way. Columns of those names are replaced.
 
     Repeats may overlap, but none crosses documents. Repeated rows are copies of each other, unless
     a rule keeps the first: then rows with equal ids don't affect each other, and a row with a null
@@ -115,24 +119,31 @@ def _repeated_spans(docs: DataFrame, rules: Sequence[Rule]) -> Sized:
     """Each ``doc`` that has repeats, with a list of spans for each rule, in the rule's units."""
     keyed = docs.select(document_key().alias("doc"), F.col("doc_id").cast("long"), "text")
     excerpts = _shared_excerpts(keyed, rules)
-    n_crowded = excerpts.totals["n_crowded"]
-
-    sortable = excerpts.rows.where("NOT crowded").drop("crowded")
-    ranges = _choose_ranges(sortable, excerpts.n_rows - sum(n_crowded), rules)
-    runs = ranges.in_lanes(sortable).mapInArrow(lambda rows: _sorted_runs(rows, ranges), RUNS)
-    spans = map_groups(runs, "range", partial(_merge_range, rules=rules), f"{SPANS}, rule int")
-    for number, rule in enumerate(rules):
-        if n_crowded[number]:
-            crowded = excerpts.rows.where(f"crowded AND rule = {number}")
-            spans = spans.union(crowded_spans(crowded, rule.windows).select("*", F.lit(number)))
-
-    span = F.struct("start", "end")
-    by_rule = (F.collect_set(F.when(F.col("rule") == n, span)) for n in range(len(rules)))
-    spans = stage(spans.groupBy("doc").agg(*(s.alias(f"spans{n}") for n, s in enumerate(by_rule))))
+    # One rule after another, so that the runs of one are gone before the next ones are written.
+    found = [
+        _spans_by(rule, excerpts.rows.where(F.col("rule") == n), *excerpts.totals[f"counts{n}"])
+        for n, rule in enumerate(rules)
+    ]
     discard(excerpts)
+    if len(found) == 1:
+        return found[0]
+    columns = (own.rows.withColumnRenamed("spans", f"spans{n}") for n, own in enumerate(found))
+    spans = stage(reduce(lambda left, right: left.join(right, "doc", "full"), columns))
+    for own in found:
+        discard(own)
     return spans
 
 
+def _spans_by(rule: Rule, excerpts: DataFrame, n_sortable: int, n_crowded: int) -> Sized:
+    sortable = excerpts.where("NOT crowded").drop("rule", "crowded")
+    ranges = _choose_ranges(sortable, n_sortable, rule)
+    runs = ranges.in_lanes(sortable).mapInArrow(ranges.runs, RUNS)
+    spans = map_groups(runs, "range", partial(_merge_range, rule=rule), SPANS)
+    if n_crowded:
+        spans = spans.union(crowded_spans(excerpts.where("crowded"), rule.windows))
+    return spans_by_document(spans)
+
+
 def _shared_excerpts(docs: DataFrame, rules: Sequence[Rule]) -> Sized:
     """The excerpts whose suffix begins like another one, marked ``crowded`` if like very many."""
     found = stage(map_texts(docs, partial(_find_anchors, rules=rules), ANCHORS, "doc", "doc_id"))
@@ -154,8 +165,9 @@ def _shared_excerpts(docs: DataFrame, rules: Sequence[Rule]) -> Sized:
     touched = BloomFilter.of(wanted.rows.select("doc"), wanted.n_rows).possible(docs, "doc")
     texts = touched.select("doc", "doc_id", utf8().alias("bytes")).join(wanted.rows, "doc")
     cut = F.inline(F.transform(F.sort_array("wanted"), with_text))
-    n_crowded = F.array(*(F.expr(f"count_if(crowded AND rule = {n})") for n in range(len(rules))))
-    excerpts = stage(texts.select("doc", "doc_id", cut).drop("at", "size"), n_crowded=n_crowded)
+    tally = "array(count_if(rule = {0} AND NOT crowded), count_if(rule = {0} AND crowded))"
+    counts = {f"counts{n}": F.expr(tally.format(n)) for n in range(len(rules))}
+    excerpts = stage(texts.select("doc", "doc_id", cut).drop("at", "size"), **counts)
     discard(wanted)
     return excerpts
 
@@ -171,53 +183,51 @@ def _find_anchors(texts: Texts, keys: pa.Array, doc_ids: pa.Array, rules: Sequen
     return dict(zip(found.column_names, found.columns))
 
 
-def _choose_ranges(excerpts: DataFrame, n_suffixes: int, rules: Sequence[Rule]) -> Ranges:
+def _choose_ranges(excerpts: DataFrame, n_suffixes: int, rule: Rule) -> Ranges:
     """Splitters from a bounded sample, which decides where suffixes go but no result."""
     to_fill_tasks = RANGES_PER_PARTITION * shuffle_partitions(excerpts.sparkSession)
     n_ranges = min(to_fill_tasks, n_suffixes // MIN_RANGE_SUFFIXES)
     n_ranges = max(n_ranges, n_suffixes // MAX_RANGE_SUFFIXES, 1)
     n_splitters = min(n_ranges, MAX_SPLITTERS)
     fraction = min(1.0, n_splitters * SAMPLES_PER_SPLITTER / max(n_suffixes, 1))
-    sample = excerpts.sample(fraction, seed=0).select("rule", "excerpt", "lead").collect()
-    prefixes = sorted((n, rules[n].spell(bytes(excerpt), lead)[0]) for n, excerpt, lead in sample)
+    sample = excerpts.sample(fraction, seed=0)
+    sample = sample.select(F.substring("excerpt", 1, SAMPLED_BYTES), "lead").collect()
+    prefixes = sorted(rule.spell(bytes(excerpt), lead)[0] for excerpt, lead in sample)
     splitters = prefixes[SAMPLES_PER_SPLITTER::SAMPLES_PER_SPLITTER]
-    return Ranges(rules, splitters, lanes=math.ceil(n_ranges / n_splitters))
-
-
-def _sorted_runs(batches: Iterator[pa.RecordBatch], ranges: Ranges) -> Iterator[pa.RecordBatch]:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for table in gather(batches, RUN_BYTES):
-        entries = []
-        for batch in table.select(["rule", "lane", "lead", "excerpt"]).to_batches():
-            for rule, lane, lead, excerpt in zip(*(column.to_pylist() for column in batch)):
-                prefix, suffix, backwards = ranges.rules[rule].spell(excerpt, lead)
-                entries.append((ranges.of(rule, lane, prefix), suffix, backwards, len(entries)))
-
-        origins = np.empty(len(table), ORIGIN)
-        origins["doc"] = Texts.of(table["doc"]).data.view("V16")
-        origins["doc_id"] = table["doc_id"].fill_null(0).to_numpy()
-        origins["anchor"] = table["start"].to_numpy() + table["lead"].to_numpy()
-        origins["lead_bytes"] = [len(entry[2]) for entry in entries]
-        origins["trail"] = table["trail"].to_numpy()
-
-        entries.sort()
-        pieces = []
-        for number, members in groupby(entries, itemgetter(0)):
-            _, suffixes, leads, rows = zip(*members)
-            pieces.append(
-                {
-                    "range": number,
-                    "suffixes": compress(front_code(suffixes)),
-                    "leads": compress(b"".join(leads)),
-                    "origins": origins[list(rows)].tobytes(),
-                }
-            )
-        yield pa.RecordBatch.from_pylist(pieces)
-
-
-def _merge_range(runs: pa.Table, rules: Sequence[Rule]) -> dict:
-    number = runs["range"][0].as_py() % len(rules)
-    rule, decompress = rules[number], zstandard.ZstdDecompressor().decompress
+    return Ranges(rule, splitters, lanes=math.ceil(n_ranges / n_splitters))
+
+
+def _sorted_run(table: pa.Table, ranges: Ranges) -> pa.RecordBatch:
+    entries = []
+    for batch in table.select(["lane", "lead", "excerpt"]).to_batches():
+        for lane, lead, excerpt in zip(*(column.to_pylist() for column in batch)):
+            prefix, suffix, backwards = ranges.rule.spell(excerpt, lead)
+            entries.append((ranges.of(lane, prefix), suffix, backwards, len(entries)))
+
+    origins = np.empty(len(table), ORIGIN)
+    origins["doc"] = Texts.of(table["doc"]).data.view("V16")
+    origins["doc_id"] = table["doc_id"].fill_null(0).to_numpy() * ranges.rule.keep_first
+    origins["anchor"] = table["start"].to_numpy() + table["lead"].to_numpy()
+    origins["lead_bytes"] = [len(entry[2]) for entry in entries]
+    origins["trail"] = table["trail"].to_numpy()
+
+    entries.sort()
+    pieces, compress = [], zstandard.ZstdCompressor(level=1).compress
+    for number, members in groupby(entries, itemgetter(0)):
+        _, suffixes, leads, rows = zip(*members)
+        pieces.append(
+            {
+                "range": number,
+                "suffixes": compress(front_code(suffixes)),
+                "leads": compress(b"".join(leads)),
+                "origins": origins[list(rows)].tobytes(),
+            }
+        )
+    return pa.RecordBatch.from_pylist(pieces)
+
+
+def _merge_range(runs: pa.Table, rule: Rule) -> dict:
+    decompress = zstandard.ZstdDecompressor().decompress
     packed = Texts.of(runs["origins"])
     origins, first_rows = packed.data.view(ORIGIN), packed.offsets // ORIGIN.itemsize
     readers = [
@@ -241,7 +251,6 @@ def _merge_range(runs: pa.Table, rules: Sequence[Rule]) -> dict:
         "doc": pa.array(hits["doc"].tolist(), pa.binary()),
         "start": hits["anchor"] - left,
         "end": hits["anchor"] + right + hits["trail"],
-        "rule": np.full(len(hits), number),
     }
 
 

@@ -4,7 +4,6 @@ import hashlib
 import random
 import re
 from collections import Counter
-from functools import partial
 from itertools import groupby, repeat
 from os.path import commonprefix
 
@@ -182,9 +181,8 @@ def test_pieces_of_runs_stay_long_however_many_ranges_there_are(spark):
         "xxhash64(id) AS prefix",
         "binary(sha2(string(id), 256)) AS excerpt",
     )
-    ranges = suffix_dedup.Ranges([Strings(64)], [(0, b"4"), (0, b"8"), (0, b"c")], lanes=250)
-    spread = ranges.in_lanes(excerpts.repartition(64))
-    runs = spread.mapInArrow(partial(suffix_dedup._sorted_runs, ranges=ranges), suffix_dedup.RUNS)
+    ranges = suffix_dedup.Ranges(Strings(64), [b"4", b"8", b"c"], lanes=250)
+    runs = ranges.in_lanes(excerpts.repartition(64)).mapInArrow(ranges.runs, suffix_dedup.RUNS)
     # Cut straight into the 1,000 ranges, the 64 runs would give about 39,000 pieces.
     assert runs.count() <= 4 * 1000
 
