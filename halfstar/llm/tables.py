@@ -79,7 +79,8 @@ def with_findings(docs: DataFrame, findings: Sized) -> DataFrame:
     """
     keyed = docs.select(whole_row(), document_key().alias("doc"))
     touched = BloomFilter.of(findings.rows.select("doc"), findings.n_rows)
-    joined = touched.possible(keyed, "doc").join(findings.rows, "doc", "left")
+    # Spark would size a broadcast by the files, which hold nested lists many times smaller.
+    joined = touched.possible(keyed, "doc").join(findings.rows.hint("merge"), "doc", "left")
     return joined.unionByName(touched.ruled_out(keyed, "doc"), allowMissingColumns=True)
 
 
