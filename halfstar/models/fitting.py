@@ -16,10 +16,10 @@ from halfstar.functions.aggregates import per_penalty, shrunk_means
 from halfstar.functions.numbers import double
 from halfstar.models.effects import CATEGORY_TERMS, TERM_KEYS, EffectsModel
 from halfstar.operators.enrich import rated, scores_of
-from halfstar.operators.lookup import attach, attach_clustered
+from halfstar.operators.lookup import attach, attach_clustered, can_broadcast
 from halfstar.settings import PENALTY
-from halfstar.storage.scratch import materialize
-from halfstar.storage.sized import Sized
+from halfstar.storage.scratch import materialize, materialize_groups
+from halfstar.storage.sized import BYTES_PER_VALUE, Sized
 
 # A rating less the mean and the movie's effect at the penalty {lam}.
 AFTER_MOVIE = "centred - movie_excess / (n_movie + {lam})"
@@ -158,12 +158,15 @@ def fit_users(
     """The second scan. Ratings pick up only two numbers per movie, not an effect per penalty."""
     rows = scores_of(ratings)
     tables = {"movie_id": movies.table.select("movie_id", "n_movie", "movie_excess")}
-    if len(penalties) > NARROW_GRID:
+    if is_wide := len(penalties) > NARROW_GRID:
         rows = attach_clustered(rows, tables, "user_id", movies.n, like=ratings)
     else:
         rows = attach(rows, tables, like=ratings)
     users = movies.centre(rows).groupBy("user_id").agg(*user_effects(penalties))
-    return EffectsGrid(tuple(penalties), movies, {"user": materialize(users)})
+    at_most = Sized(users, movies.n, movies.n * len(penalties) * BYTES_PER_VALUE)
+    if is_wide or can_broadcast(at_most):
+        return EffectsGrid(tuple(penalties), movies, {"user": materialize(users)})
+    return EffectsGrid(tuple(penalties), movies, {"user": materialize_groups(users, "user_id")})
 
 
 def user_effects(penalties: Sequence[float | None]) -> list[Column]:

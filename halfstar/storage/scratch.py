@@ -12,8 +12,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from halfstar.session import is_local
-from halfstar.storage.bucketed import Bucketed, Buckets, write_bucketed
+from halfstar.session import is_local, shuffle_partitions
+from halfstar.storage.bucketed import MAX_BUCKETS, Bucketed, Buckets, write_bucketed
 from halfstar.storage.files import hadoop_path
 from halfstar.storage.sized import Sized, write_measured
 
@@ -58,6 +58,14 @@ def materialize_bucketed(rows: DataFrame, buckets: Buckets) -> Bucketed:
     return _as_scratch(rows.sparkSession, lambda folder: write_bucketed(rows, folder, buckets))
 
 
+def materialize_groups(groups: DataFrame, key: str) -> Sized:
+    """``materialize`` the result of a ``groupBy(key)``, keeping its partitions as buckets."""
+    count = shuffle_partitions(groups.sparkSession)
+    if count > MAX_BUCKETS or dict(groups.dtypes)[key] != "bigint":
+        return materialize(groups)
+    return materialize_bucketed(groups, Buckets(key, count))
+
+
 def _as_scratch(spark: SparkSession, write: Callable[[str], Sized]) -> Sized:
     folder = _new_folder(spark, "scratch")
     file_system, location = hadoop_path(spark, folder)

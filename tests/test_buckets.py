@@ -1,6 +1,7 @@
 """Lookups in bucketed model tables, and tuning on ratings that are gathered by user."""
 
 import re
+from dataclasses import replace
 from os.path import relpath
 from pathlib import Path
 
@@ -68,7 +69,9 @@ def test_a_stored_model_predicts_alike_and_none_of_its_ids_are_shuffled(spark, o
     pairs = read_table(spark, odd_dir, "score_requests").unionByName(ratings, True)
     fitted = fit_effects(ratings, catalogue)
     fitted.save(output_dir)
-    expected = fitted.predict(pairs).collect()
+    assert not any("b_user" in columns for columns in shuffled_scans(fitted.predict(pairs)))
+    unbucketed = {term: table.derive(table.rows) for term, table in fitted.tables.items()}
+    expected = replace(fitted, tables=unbucketed).predict(pairs).collect()
     for model in (EffectsModel.load(spark, output_dir), fitted.in_buckets()):
         predictions = model.predict(pairs)
         assert not any({"b_user", "b_movie"} & columns for columns in shuffled_scans(predictions))
