@@ -96,8 +96,9 @@ class Finalists:
 def tune(splits: Splits, catalogue: DataFrame, settings: Settings) -> Tuning:
     """Fit all five methods on ``train``, with one fit of the users, and score them on ``test``."""
     two, four = settings.two_effect_penalties, settings.four_effect_penalties
-    rows = TuningSet.of(splits.train, splits.test, catalogue)
-    movies, grid = rows.movies, rows.fit_users(sorted({0.0, *two, *four}))
+    penalties = sorted({0.0, *two, *four})
+    rows = TuningSet.of(splits.train, splits.test, catalogue, len(penalties))
+    movies, grid = rows.movies, rows.fit_users(penalties)
     curves, [four_curve], leaked_error = run_together(
         catalogue.sparkSession,
         lambda: rows.error_curves(grid, 0, 1, 2),
@@ -119,9 +120,10 @@ def choose_penalties(
 def tuning_curves(splits: Splits, catalogue: DataFrame, settings: Settings) -> dict[str, Curve]:
     """Just the curves of ``tune``, from a single scan of ``test``."""
     two, four = settings.two_effect_penalties, list(dict.fromkeys(settings.four_effect_penalties))
-    rows = TuningSet.of(splits.train, splits.test, catalogue)
     # The four-effect penalties come first, so that they have the same slots in every table.
-    grid = rows.fit_users(list(dict.fromkeys([*four, *two])))
+    penalties = list(dict.fromkeys([*four, *two]))
+    rows = TuningSet.of(splits.train, splits.test, catalogue, len(penalties))
+    grid = rows.fit_users(penalties)
     tables = rows.fit_categories(grid.only(four)).tables | grid.tables
     two_curve, four_curve = rows.error_curves(replace(grid, tables=tables), 2, 4)
     return {TWO_EFFECTS: two_curve.only(two), FOUR_EFFECTS: four_curve.only(four)}

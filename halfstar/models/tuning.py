@@ -15,18 +15,24 @@ from halfstar.models.fitting import (
     EffectsGrid,
     MovieTotals,
     add_categories,
+    fit_categories,
+    fit_users,
     movie_totals,
     user_effects,
 )
 from halfstar.operators.colocated import Colocated
 from halfstar.operators.enrich import scores_of
-from halfstar.operators.lookup import attach, can_broadcast
-from halfstar.session import small_table
+from halfstar.operators.lookup import attach, broadcast_limit, can_broadcast
+from halfstar.session import run_together, small_table
+from halfstar.storage.sized import BYTES_PER_ROW, BYTES_PER_VALUE
 
 # Errors are compared at this many decimals, so that summation noise can't decide a tie.
 ERROR_DECIMALS = 10
 INTERPOLATION_NODES = 16
 SEARCH_POINTS = 20_001
+# The size of the users' effects is only estimated, since it picks a plan and affects no result.
+USER_COUNT_ERROR = 0.1
+BYTES_PER_USER = BYTES_PER_ROW + 3 * BYTES_PER_VALUE
 
 Choice = TypeVar("Choice")
 
@@ -88,22 +94,63 @@ def _curves(grid: EffectsGrid, looked_up: DataFrame, model_sizes: Sequence[int])
 
 @dataclass(frozen=True)
 class TuningSet:
+    """Training and test rows on which grids of penalties are fitted and scored."""
+
+    movies: MovieTotals
+    train: DataFrame
+    test: DataFrame
+
+    @staticmethod
+    def of(
+        train: DataFrame, test: DataFrame, catalogue: DataFrame | None, n_penalties: int
+    ) -> "TuningSet":
+        """Gather the rows by user, unless the users' effects for such a grid can be broadcast.
+
+        Only with a catalogue can ``fit_categories`` follow.
+        """
+        movies, [n_users] = run_together(
+            train.sparkSession,
+            lambda: movie_totals(train, catalogue),
+            train.agg(F.approx_count_distinct("user_id", USER_COUNT_ERROR)).first,
+        )
+        n_bytes = n_users * (BYTES_PER_USER + n_penalties * BYTES_PER_VALUE)
+        if n_bytes <= broadcast_limit(train.sparkSession):
+            return TuningSet(movies, train, test)
+        return GatheredSet.gather(movies, train, test)
+
+    def fit_users(self, penalties: Sequence[float]) -> EffectsGrid:
+        """The two-effect models of all the penalties."""
+        return fit_users(self.train, self.movies, penalties)
+
+    def fit_categories(self, grid: EffectsGrid) -> EffectsGrid:
+        """Add year and genres effects to a grid from ``fit_users``."""
+        return fit_categories(self.train, grid)
+
+    def look_up(self, grid: EffectsGrid) -> DataFrame:
+        """The test rows with what ``grid.prediction`` needs."""
+        return grid.look_up(scores_of(self.test))
+
+    def error_curves(self, grid: EffectsGrid, *model_sizes: int) -> list[Curve]:
+        """As ``error_curves``, on the test rows."""
+        return _curves(grid, self.look_up(grid), model_sizes)
+
+
+@dataclass(frozen=True)
+class GatheredSet(TuningSet):
     """Training and test rows with their movies' sums, gathered by user in one shuffle.
 
     A user's effects for a whole grid are far wider than their ratings. Here they are computed, met
     with the training rows again and met with the test rows all in the user's own bucket.
     """
 
-    movies: MovieTotals
     train: Colocated
     test: Colocated
 
     @classmethod
-    def of(cls, train: DataFrame, test: DataFrame, catalogue: DataFrame | None) -> "TuningSet":
-        """Gather the usable ratings. Only with a catalogue can ``fit_categories`` follow."""
-        movies = movie_totals(train, catalogue)
+    def gather(cls, movies: MovieTotals, train: DataFrame, test: DataFrame) -> "GatheredSet":
+        """Shuffle and store the usable ratings. ``movies`` are those of ``train``."""
         sums = ["movie_id", "n_movie", "movie_excess"]
-        if catalogue is not None:
+        if "genres" in movies.table.rows.columns:
             sums.append(F.xxhash64("release_year", F.isnull("genres"), "genres").alias("cell"))
         tables = movies.table.select(*sums), movies.table
 
@@ -120,28 +167,21 @@ class TuningSet:
         return cls(movies, gathered.having(movies.centre(kept)), gathered.having(held))
 
     def fit_users(self, penalties: Sequence[float]) -> EffectsGrid:
-        """The two-effect models of all the penalties."""
         users = self.train.aggregate(*user_effects(penalties))
         return EffectsGrid(tuple(penalties), self.movies, {"user": users})
 
     def fit_categories(self, grid: EffectsGrid) -> EffectsGrid:
-        """Add year and genres effects to a grid from ``fit_users``."""
         return add_categories(grid, self.train.attach(grid.tables["user"]), "cell")
 
     def look_up(self, grid: EffectsGrid) -> DataFrame:
-        """The test rows with what ``grid.prediction`` needs."""
         return grid.with_categories(self.test.attach(grid.tables["user"]))
 
-    def error_curves(self, grid: EffectsGrid, *model_sizes: int) -> list[Curve]:
-        """As ``error_curves``, on the test rows."""
-        return _curves(grid, self.look_up(grid), model_sizes)
-
 
 def sweep(
     train: DataFrame, test: DataFrame, catalogue: DataFrame | None, penalties: Sequence[float]
 ) -> Curve:
     """The test errors of the two-effect model or, with a catalogue, of the four-effect model."""
-    rows = TuningSet.of(train, test, catalogue)
+    rows = TuningSet.of(train, test, catalogue, len(penalties))
     grid = rows.fit_users(penalties)
     if catalogue is None:
         return rows.error_curves(grid, 2)[0]
@@ -153,7 +193,7 @@ def sweep_separately(train: DataFrame, test: DataFrame, penalties: Sequence[floa
 
     The user penalty only rescales a user's effect, so one fit per movie penalty is enough.
     """
-    rows = TuningSet.of(train, test, None)
+    rows = TuningSet.of(train, test, None, len(penalties))
     grid = rows.fit_users(penalties)
     slot, n_user = F.col("slot"), F.col("n_user")
     b_user = F.col("b_user")[slot] * (n_user + F.col("lam_movie")) / (n_user + F.col("lam_user"))
@@ -183,7 +223,7 @@ def refine_penalty(
     a few Chebyshev nodes matches it to about ten digits. One grid fit therefore finds the global
     minimum, and a second fit measures the error there.
     """
-    rows = TuningSet.of(train, test, None)
+    rows = TuningSet.of(train, test, None, INTERPOLATION_NODES)
 
     def errors_at(penalties: Sequence[float]) -> list[float | None]:
         [curve] = rows.error_curves(rows.fit_users(penalties), 2)
