@@ -12,11 +12,12 @@ from halfstar.operators.bitmaps import count_ids, id_bitmaps
 from halfstar.operators.splits import split_ratings
 from halfstar.plans import census, refresh
 from halfstar.plans.growing_splits import GROWING_SPLITS_FOLDER, add_to_splits, read_growing_splits
+from halfstar.plans.ingest import MOVIES_TABLE
 from halfstar.plans.training import MODEL_FOLDER, read_model
 from halfstar.queries.splits_sql import PREPARE_SPLITS
 from halfstar.sources.tables import read_ratings
 from halfstar.storage import files
-from halfstar.storage.published import current_layers
+from halfstar.storage.published import current_layers, publish
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import LARGEST_ID, SMALLEST_ID
@@ -72,6 +73,7 @@ def test_a_retracted_outlier_and_a_rewrite_leave_no_trace_in_the_sums(merge, sum
 def test_the_command_line_refreshes_a_model_at_its_own_penalty(spark, tmp_path, output_dir, merge):
     ratings = refresh.read_merged_ratings(spark, output_dir)
     fit_effects(ratings, penalty=1.0).save(f"{output_dir}/{MODEL_FOLDER}")
+    publish(made_up.table(spark, "movies", []), f"{output_dir}/{MOVIES_TABLE}")
     tables = made_up.write_tables(tmp_path, rating_feed=[(1, 0, 2, 104.0, 60, made_up.START)])
     changes = (f"{tables}/{name}.parquet" for name in ("rating_feed", "movie_updates"))
     cli.main(["refresh", *changes, "--output", output_dir])
