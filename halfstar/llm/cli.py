@@ -78,7 +78,7 @@ def _repeated_passages(spark: SparkSession, options: argparse.Namespace) -> Data
 def _overlaps(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Group the documents whose sets of word n-grams nearly coincide, without missing a pair."""
     jaccard = Jaccard(options.shingle_words, options.min_percent)
-    return jaccard_components(spark.read.parquet(options.input), jaccard)
+    return jaccard_components(spark.read.parquet(options.input), jaccard, options.count_links)
 
 
 def _loops(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -152,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     overlaps = command("overlaps", _overlaps)
     overlaps.add_argument("--shingle-words", type=int, default=Jaccard.shingle_words)
     overlaps.add_argument("--min-percent", type=int, default=Jaccard.min_percent)
+    overlaps.add_argument("--count-links", action="store_true", help="count each one's links too")
     command("loops", _loops)
     repair = command("repair", _repair)
     repair.add_argument("--report", action="store_true", help="list faults and edits instead")

@@ -9,6 +9,8 @@
 Pairs are listed only between each set and the pivots of its circles (see ``prefix_filter``), which
 joins up nearly every family of copies. The remaining pairs are counted and summed within tiles of
 bounded size, and a tile returns just enough links to connect its classes. Nothing is capped.
+
+To count links, every pair that can link is compared in a tile, which returns a number for each set.
 """
 
 from dataclasses import dataclass
@@ -21,7 +23,13 @@ from pyspark.sql import functions as F
 from halfstar.llm import arrays
 from halfstar.llm.batches import lists, map_groups, per_text
 from halfstar.llm.components import LINKS, connected_components, star_links, with_roots
-from halfstar.llm.prefix_filter import budget_for, circles_of, tiles_of
+from halfstar.llm.prefix_filter import (
+    budget_for,
+    circles_of,
+    counting_tiles_of,
+    own_pairs,
+    tiles_of,
+)
 from halfstar.llm.shingle_sets import ShingleSets, add_overlaps
 from halfstar.llm.tables import document_key, stage
 from halfstar.llm.texts import Texts
@@ -45,6 +53,11 @@ class Jaccard:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("a shingle needs a word, and the threshold must be a positive percent")
 
+    @property
+    def budget(self) -> float:
+        """The most slack that two linked sets can have together."""
+        return budget_for(self.min_percent / 100)
+
     def links(self, overlap, sizes):
         """Whether sets link that have these ``sizes`` together. It takes columns or arrays."""
         return overlap * (100 + self.min_percent) >= sizes * self.min_percent
@@ -61,6 +74,18 @@ class Jaccard:
 
     def link_tile(self, segments: pa.Table) -> dict:
         """Enough links between the classes of a tile to connect all its linked sets."""
+        sets, linked = self._compare(segments)
+        roots = sets["root"].to_numpy()
+        return star_links(roots[np.stack((linked & (roots[:, None] != roots)).nonzero())])
+
+    def count_tile(self, segments: pa.Table) -> dict:
+        """For each set, the rows that it links with by the pairs that are this tile's."""
+        sets, linked = self._compare(segments)
+        linked &= own_pairs(sets, self.budget)
+        return {"digest": sets["digest"], "n": (linked | linked.T) @ sets["copies"].to_numpy()}
+
+    def _compare(self, segments: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        """A row for each set of a tile, and whether the sets ``[earlier, later]`` link."""
         _, rows, sets = np.unique(segments["node"], return_index=True, return_inverse=True)
         overlaps, fragments = np.zeros((len(rows), len(rows)), np.int64), segments["fragment"]
         for fragment in np.unique(fragments):
@@ -68,12 +93,14 @@ class Jaccard:
             shingles = segments["shingles"].take(own).combine_chunks()
             owners = sets[own][arrays.owners_of(shingles.value_lengths().to_numpy())]
             add_overlaps(overlaps, owners, shingles.flatten().to_numpy())
-        sizes, roots = (segments[name].to_numpy()[rows] for name in ("size", "root"))
-        linked = self.links(overlaps, np.add.outer(sizes, sizes)) & (roots[:, None] != roots)
-        return star_links(roots[np.stack(np.triu(linked).nonzero())])
+        sizes = segments["size"].to_numpy()[rows]
+        linked = np.triu(self.links(overlaps, np.add.outer(sizes, sizes)), 1)
+        return segments.drop_columns("shingles").take(rows), linked
 
 
-def jaccard_components(docs: DataFrame, jaccard: Jaccard = Jaccard()) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, jaccard: Jaccard = Jaccard(), count_links: bool = False
+) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     A component holds the rows that chains of links connect, and is named by its smallest id; by
@@ -81,6 +108,10 @@ def jaccard_components(docs: DataFrame, jaccard: Jaccard = Jaccard()) -> DataFra
     words for a shingle has one, made of them all. A null, empty or blank text has none and links
     with nothing. Repeated rows are copies of each other, texts of any length are read whole, and an
     empty table gives no rows. Shingles are told apart by 64-bit hashes.
+
+    ``count_links`` adds ``n_links``: the number of other rows that a row links with directly. Equal
+    sets are counted together and no pair is shuffled, but a family of different near copies then
+    takes time in the square of its size.
     """
     keyed = docs.select("doc_id", document_key().alias("doc"), "text")
     describe = per_text(jaccard.describe, "size bigint, digest binary, marks array<bigint>")
@@ -90,20 +121,26 @@ def jaccard_components(docs: DataFrame, jaccard: Jaccard = Jaccard()) -> DataFra
     discard(marked)
 
     segments = _segments(keyed, nodes, jaccard)
-    roots = _link(segments, jaccard)
+    circles = _circles(segments, jaccard)
+    roots = _link(circles, segments, jaccard)
     rooted = stage(with_roots(nodes.rows, roots).select("digest", "root"))
-    for table in (nodes, segments):
+    rows, counts = sets.rows, []
+    if count_links:
+        n_links = _link_counts(sets, nodes, circles, segments, jaccard)
+        rows, counts = attach(rows, {"digest": n_links}).fillna({"n_links": 0}), ["n_links"]
+    for table in (nodes, segments, circles):
         discard(table)
 
     label = F.coalesce(F.col("root").cast("string"), F.hex("digest"))
-    labelled = attach(sets.rows, {"digest": rooted})
-    labelled = stage(labelled.select("doc_id", "size", label.alias("label"))).rows
+    labelled = attach(rows, {"digest": rooted}, like=sets.rows)
+    labelled = stage(labelled.select("doc_id", "size", label.alias("label"), *counts)).rows
     totals = labelled.groupBy("label").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     return attach(labelled, {"label": stage(totals.where("n > 1"))}).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first", "doc_id").alias("component_id"),
         F.coalesce("n", F.lit(1)).alias("component_size"),
+        *counts,
     )
 
 
@@ -156,9 +193,8 @@ def _with_fragments(entries: DataFrame) -> DataFrame:
     return routed.withColumn("fragment", fragment.otherwise(LAST_FRAGMENT)).where("fragment > 0")
 
 
-def _link(segments: Sized, jaccard: Jaccard) -> Sized:
-    """The ``connected_components`` of all links between the sets."""
-    budget = budget_for(jaccard.min_percent / 100)
+def _circles(segments: Sized, jaccard: Jaccard) -> Sized:
+    budget = jaccard.budget
     in_prefix = F.greatest(F.col("rest") - F.ceil(F.col("size") / (1 + budget)) + 1, F.lit(0))
     prefix = F.posexplode(F.slice("shingles", 1, in_prefix.cast("int"))).alias("place", "shingle")
     postings = segments.rows.select("*", prefix).select(
@@ -167,20 +203,41 @@ def _link(segments: Sized, jaccard: Jaccard) -> Sized:
         (F.col("size") / (F.col("rest") - F.col("place")) - 1).alias("slack"),
         (F.col("n_shared") * BYTES_PER_VALUE).alias("n_bytes"),
     )
-    circles = circles_of(postings, budget)
+    return circles_of(postings, budget)
+
+
+def _link(circles: Sized, segments: Sized, jaccard: Jaccard) -> Sized:
+    """The ``connected_components`` of all links between the sets."""
     members = circles.rows.where("node != pivot")
     roots = connected_components(_pivot_links(members.select("node", "pivot"), segments, jaccard))
 
-    tiles = tiles_of(with_roots(members, roots), budget)
+    tiles = tiles_of(with_roots(members, roots), jaccard.budget)
     if tiles.n_rows:
         filled = tiles.rows.join(segments.rows.drop("rest", "n_shared"), "node")
         links = map_groups(filled, "tile", jaccard.link_tile, LINKS)
         roots = connected_components(links.union(roots.rows))
-    for table in (circles, tiles):
-        discard(table)
+    discard(tiles)
     return roots
 
 
+def _link_counts(
+    sets: Sized, nodes: Sized, circles: Sized, segments: Sized, jaccard: Jaccard
+) -> Sized:
+    """The ``n_links`` of the rows with each ``digest``, unless they have none."""
+    filled = sets.rows.where("digest IS NOT NULL")
+    copies = stage(filled.groupBy("digest").agg(F.count("*").alias("copies")))
+    weighted = nodes.rows.select("digest", "node").join(copies.rows, "digest")
+    tiles = counting_tiles_of(circles.rows, jaccard.budget)
+    placed = tiles.rows.join(weighted, "node").join(segments.rows.drop("rest", "n_shared"), "node")
+
+    near = map_groups(placed, "tile", jaccard.count_tile, "digest binary, n bigint")
+    parts = near.unionByName(copies.rows.selectExpr("digest", "copies - 1 AS n")).where("n > 0")
+    counts = stage(parts.groupBy("digest").agg(F.sum("n").alias("n_links")))
+    for table in (copies, tiles):
+        discard(table)
+    return counts
+
+
 def _pivot_links(pairs: DataFrame, segments: Sized, jaccard: Jaccard) -> DataFrame:
     names = {"node": "pivot", "size": "pivot_size", "shingles": "pivot_shingles"}
     ours = segments.rows.select(*names, "fragment")

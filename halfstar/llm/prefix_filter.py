@@ -9,10 +9,13 @@ The set with the least slack at a shingle is its *pivot*, and the sets that fit
 with a pivot are that pivot's *circle*. Any two sets that reach the threshold share a circle.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import sql_array
+from halfstar.llm import arrays
 from halfstar.llm.tables import stage
 from halfstar.operators.lookup import attach
 from halfstar.storage.scratch import discard
@@ -57,9 +60,45 @@ def tiles_of(members: DataFrame, budget: float) -> Sized:
     and a tile is a pair of chunks. Chunks of the main class never meet, and neither do those with
     too much slack. So a family of copies costs only its comparison with the few sets outside it.
     """
+    return _tiles(members, budget, "root")
+
+
+def counting_tiles_of(members: DataFrame, budget: float) -> Sized:
+    """Tiles that hold every pair of a circle that fits the budget, whatever its classes.
+
+    A pair may be in several tiles, so each ``node`` comes with what ``own_pairs`` needs: its
+    ``slack``, the ``side`` of the tile that its chunk is on, and its ``earlier`` circles.
+    """
+    before = Window.partitionBy("node").orderBy("pivot").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list(F.struct("pivot", "slack")).over(before)
+    apart = members.withColumns({"root": F.col("node"), "earlier": earlier})
+    return _tiles(apart, budget, "slack", "int(signum(own - met)) AS side", "earlier")
+
+
+def own_pairs(members: pa.Table, budget: float) -> np.ndarray:
+    """Which pairs of members are this tile's. A pair that can link is that of exactly one tile.
+
+    It is the tile of the pair's two chunks, in the first circle in which the pair fits the budget.
+    """
+
+    def fit(slacks: np.ndarray) -> np.ndarray:
+        return np.add.outer(slacks, slacks) <= budget - ROUNDING / 2
+
+    sides, earlier = members["side"].to_numpy(), members["earlier"].combine_chunks()
+    own = (np.add.outer(sides, sides) == 0) & fit(members["slack"].to_numpy())
+    pivots, slacks = (field.to_numpy() for field in earlier.flatten().flatten())
+    owners, order = arrays.owners_of(earlier.value_lengths().to_numpy()), np.argsort(pivots)
+    starts, sizes = arrays.equal_runs(pivots[order])
+    for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
+        circle = order[start : start + size]
+        own[np.ix_(owners[circle], owners[circle])] &= ~fit(slacks[circle])
+    return own
+
+
+def _tiles(members: DataFrame, budget: float, *carried: str) -> Sized:
     band = F.least((F.col("slack") / budget * SLACK_BANDS).cast("int"), F.lit(SLACK_BANDS - 1))
     load = F.greatest(F.col("n_bytes") / CHUNK_BYTES, F.lit(1 / CHUNK_SETS))
-    members = members.select("pivot", "node", "root", band.alias("band"), load.alias("load"))
+    members = members.withColumns({"band": band, "load": load})
     layouts = _layouts(members)
 
     in_main = "bigint(root = main)"
@@ -73,7 +112,7 @@ def tiles_of(members: DataFrame, budget: float) -> Sized:
         "*", f"if(is_small, 0, {own}) AS own", f"explode(if(is_small, array(0), {met})) AS met"
     )
     tile = F.concat_ws(":", "pivot", F.least("own", "met"), F.greatest("own", "met"))
-    tiles = stage(placed.select("node", "root", tile.alias("tile")))
+    tiles = stage(placed.select("node", *map(F.expr, carried), tile.alias("tile")))
     discard(layouts)
     return tiles
 

@@ -40,6 +40,7 @@ def column_after(spark, inputs, output_dir):
         ("repeated-bytes docs", "text", ["", "", ROWS[2][1]]),
         ("repeated-passages docs", "n_removed", [0, 100, 0]),
         ("overlaps docs --min-percent 80", "component_id", [1, 1, 3]),
+        ("overlaps docs --count-links", "n_links", [1, 1, 0]),
         ("loops docs", "n_dropped", [0, 0, 0]),
         ("leaks docs items", "contaminated", [True, True, False]),
         ("score docs items", "train_tokens", [21] * 3),

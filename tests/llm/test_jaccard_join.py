@@ -1,4 +1,4 @@
-"""The components of the Jaccard join against comparing every pair of sets."""
+"""The components and link counts of the Jaccard join against comparing every pair of sets."""
 
 import random
 import re
@@ -39,6 +39,16 @@ def components_of(rows: list[tuple], jaccard: Jaccard = Jaccard()) -> list[tuple
     ]
 
 
+def counted_components_of(rows: list[tuple], jaccard: Jaccard = Jaccard()) -> list[tuple]:
+    sets = [set_of(text, jaccard.shingle_words) for _, text in rows]
+    counts = [0] * len(rows)
+    for (a, ours), (b, theirs) in combinations(enumerate(sets), 2):
+        if ours and 100 * len(ours & theirs) >= jaccard.min_percent * len(ours | theirs):
+            counts[a] += 1
+            counts[b] += 1
+    return [(*row, count) for row, count in zip(components_of(rows, jaccard), counts)]
+
+
 @given(st.integers(1, 400), st.integers(0, 60), st.integers(0, 60), st.integers(0, 99))
 @settings(max_examples=500, deadline=None)
 def test_sets_right_at_the_threshold_share_a_mark(n_common, n_ours, n_theirs, seed):
@@ -80,6 +90,35 @@ def test_a_family_around_the_threshold_in_many_tiles(spark, monkeypatch, no_broa
     assert_same_rows(jaccard_components(documents(spark, rows), jaccard), expected)
 
 
+@pytest.mark.parametrize("chunk_sets", [20, 1024])
+def test_a_link_counts_once_however_many_tiles_hold_it(spark, monkeypatch, chunk_sets):
+    monkeypatch.setattr(prefix_filter, "CHUNK_SETS", chunk_sets)
+    chance, jaccard = random.Random(1), Jaccard(shingle_words=1, min_percent=75)
+    # Dense subsets of few words share several circles each, and most lie near the threshold.
+    words = [f"w{n}" for n in range(24)]
+    texts = [" ".join(chance.sample(words, chance.randint(16, 23))) for _ in range(200)]
+    texts += [" ".join(f"c{n}" for n in range(start, start + 70)) for start in range(0, 150, 5)]
+    rows = list(enumerate(texts + texts[:3] * 20))
+    expected = counted_components_of(rows, jaccard)
+    assert len({row[-1] for row in expected}) > 50
+    counted = jaccard_components(documents(spark, rows), jaccard, count_links=True)
+    assert_same_rows(counted, expected)
+
+
+def test_link_counts_of_odd_rows(spark, no_broadcast):
+    words = prose(20, 102).split()
+    rows = odd_documents() + [(20, " ".join(words)), (21, " ".join(words[:92]))]
+    rows += [(22, " ".join(words[10:])), (23, " ".join(words[11:]))]
+    expected = counted_components_of(rows)
+    assert [row[-1] for row in expected[-4:]] == [2, 1, 2, 1]
+    assert_same_rows(jaccard_components(documents(spark, rows), count_links=True), expected)
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    counted = jaccard_components(documents(spark, []), count_links=True)
+    assert counted.columns[-1] == "n_links" and counted.isEmpty()
+
+
 @pytest.mark.parametrize(("n_changes", "n_components"), [(1, 1), (8, 3000)])
 def test_a_large_family_is_settled_without_its_pairs(spark, monkeypatch, n_changes, n_components):
     sizes = []
