@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        # Tests of how work is spread need as many tasks on a small machine as on a large one.
+        .config("spark.default.parallelism", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
