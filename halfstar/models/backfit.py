@@ -3,14 +3,14 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.aggregates import shrunk_mean
-from halfstar.functions.numbers import double
+from halfstar.models.block_sums import Sums, UserStep
 from halfstar.models.effects import CATEGORY_TERMS, TERM_KEYS, EffectsModel
 from halfstar.models.fitting import movie_totals
-from halfstar.models.passes import RatingPasses
+from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from halfstar.operators.lookup import attach
 from halfstar.session import small_table
 from halfstar.settings import PENALTY
@@ -39,27 +39,50 @@ def backfit(
     if passes < 1:
         raise ValueError("backfitting needs at least one pass")
     totals = movie_totals(ratings, catalogue)
-    data = RatingPasses.prepare(ratings, totals.n)
+    data = RatingBlocks.prepare(ratings, totals.n)
     zeros = [F.lit(0.0).alias(name) for name in ("b_year", "b_genres")]
     movies = totals.table.select(*MOVIE_COLUMNS, F.col("movie_excess").alias("excess"), *zeros)
     keys = {t: measure(movies.rows.select(TERM_KEYS[t]).distinct()) for t in CATEGORY_TERMS}
-    history = []
+    mean, history = totals.mean, []
+    step = shrunk_users(lambda rating, movie_part: rating - (mean + movie_part), penalty)
     for pass_no in range(1, passes + 1):
-        movies, tables = _run_pass(data, movies, keys, double(totals.mean), penalty)
+        movies, given, categories = _run_pass(data, movies, keys, step, _errors(mean), penalty)
         squared_error = max(movies.totals["squared_error"] or 0.0, 0.0)
         objective = squared_error + penalty * (movies.totals["squared_effects"] or 0.0)
         error = math.sqrt(squared_error / totals.n) if totals.n else None
         history.append((pass_no, error, objective))
+    users = data.per_user(given, step)
+    users = materialize(users.withColumn("n_user", F.col("n_user").cast("long")))
+    data.discard()
+    tables = {"movie": movies.select(*MOVIE_COLUMNS, "b_movie"), "user": users, **categories}
     return Backfit(
         EffectsModel(totals.mean, totals.n, penalty, tables),
         small_table(ratings.sparkSession, history, "pass_no int, rmse double, objective double"),
     )
 
 
+def _errors(mean: float | None) -> Sums:
+    """A movie's ``excess`` sums its ratings less the mean and the user effects.
+
+    The ``squares`` of those, and the ``user_squares`` of the effects, count only in total.
+    """
+
+    def values(rating: np.ndarray, n_user: np.ndarray, b_user: np.ndarray) -> list[np.ndarray]:
+        return [rating - mean - b_user, b_user, b_user / n_user]
+
+    products = {"excess": (0,), "squares": (0, 0), "user_squares": (1, 2)}
+    return Sums(values, products, pooled=("squares", "user_squares"))
+
+
 def _run_pass(
-    data: RatingPasses, movies: Sized, keys: dict[str, Sized], mean: Column, penalty: float
-) -> tuple[Sized, dict[str, Sized]]:
-    """A movie's ``excess`` and ``squares`` sum its ratings less the mean and the user effects.
+    data: RatingBlocks,
+    movies: Sized,
+    keys: dict[str, Sized],
+    step: UserStep,
+    errors: Sums,
+    penalty: float,
+) -> tuple[Sized, DataFrame, dict[str, Sized]]:
+    """The movies after one more pass, what the users were fitted against, and the categories.
 
     ``keys`` has the distinct years and genres, whose measured sizes hold for their effects too.
     """
@@ -69,18 +92,8 @@ def _run_pass(
 
     new_b_movie = ((excess - n * (b_year + b_genres)) / (n + penalty)).alias("b_movie")
     movies = movies.select(*MOVIE_COLUMNS, new_b_movie, b_year, b_genres)
-    users = data.per_user(
-        movies.select("movie_id", (mean + movie_part).alias("expected")),
-        F.count("*").alias("n_user"),
-        shrunk_mean(F.col("rating") - F.col("expected"), penalty).alias("b_user"),
-    )
-    left = F.col("rating") - mean - b_user
-    sums = data.per_movie(
-        users,
-        F.sum(left).alias("excess"),
-        F.sum(left * left).alias("squares"),
-        F.sum(b_user * b_user / F.col("n_user")).alias("user_squares"),
-    )
+    given = movies.rows.select("movie_id", movie_part.alias("movie_part"))
+    sums = data.per_movie(given, step, errors)
     movies = materialize(movies.rows.drop("b_year").join(sums, "movie_id"))
 
     def refit(rows: DataFrame, term: str, others: Column) -> tuple[DataFrame, Sized]:
@@ -92,12 +105,11 @@ def _run_pass(
 
     rows, years = refit(movies.rows, "year", b_movie + b_genres)
     rows, genres = refit(rows, "genres", b_movie + b_year)
-    # Each movie carries its share of the squared effects of its users, its year and its genres.
+    # Each movie carries its share of the squared effects of its year and its genres.
     category_squares = n * (b_year**2 / F.col("n_year") + b_genres**2 / F.col("n_genres"))
     state = materialize(
         rows,
         squared_error=F.sum(F.col("squares") - 2 * movie_part * excess + n * movie_part**2),
         squared_effects=F.sum(b_movie**2 + F.col("user_squares") + category_squares),
     )
-    movie_table = state.select(*MOVIE_COLUMNS, b_movie)
-    return state, {"movie": movie_table, "user": users, "year": years, "genres": genres}
+    return state, given, {"year": years, "genres": genres}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models import rating_blocks
+from halfstar.models.backfit import backfit
 from halfstar.models.block_sums import Sums
 from halfstar.models.factorization import FactorSettings, factorize
 from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
@@ -51,3 +52,14 @@ def test_a_pass_equals_plain_joins_with_a_spread_user_and_missing_ids(spark, mon
 def test_factorizing_shuffles_the_ratings_once(spark, plans):
     factorize(ratings_of(spark), FactorSettings(rank=2, iterations=2))
     assert shuffles_of_ratings(plans) == 1
+
+
+def catalogue_of(spark) -> DataFrame:
+    """A catalogue that is made up for the tests."""
+    columns = "id AS movie_id", "int(id % 3) AS release_year", "string(id % 4) AS genres"
+    return spark.range(0, 50, 1, 1).selectExpr(*columns)
+
+
+def test_backfitting_shuffles_the_ratings_once(spark, plans):
+    backfit(ratings_of(spark), catalogue_of(spark), passes=1)
+    assert shuffles_of_ratings(plans) == 1
