@@ -14,11 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.aggregates import shrunk_mean
-from halfstar.functions.numbers import double
+from halfstar.models.block_sums import Sums
 from halfstar.models.effects import EffectsModel
 from halfstar.models.fitting import movie_totals
-from halfstar.models.passes import RatingPasses
+from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from halfstar.session import small_table
 from halfstar.settings import PENALTY
 from halfstar.storage.scratch import discard, materialize
@@ -65,23 +64,18 @@ def fit_jointly(
     if penalty <= 0:
         raise ValueError("the joint fit is unique only for a positive penalty")
     totals = movie_totals(ratings)
-    data = RatingPasses.prepare(ratings, totals.n)
-    after_movie = F.col("rating") - double(totals.mean) - F.col("b_movie")
-
-    def users_given(movies: Sized) -> Sized:
-        return data.per_user(
-            movies.select("movie_id", "b_movie"),
-            F.count("*").alias("n_user"),
-            shrunk_mean(after_movie, penalty).alias("b_user"),
-        )
+    data = RatingBlocks.prepare(ratings, totals.n)
+    mean = totals.mean
+    step = shrunk_users(lambda rating, b_movie: rating - mean - b_movie, penalty)
 
     # The single-pass movie effects solve their equations but for the user effects.
     start = totals.effects(penalty)
-    equations = data.per_movie(
-        users_given(start),
-        (-F.sum("b_user")).alias("residual"),
-        (penalty + F.sum(penalty / (F.col("n_user") + penalty))).alias("row_sum"),
+    sums = Sums(
+        lambda _, n_user, b_user: [-b_user, penalty / (n_user + penalty)],
+        {"residual": (0,), "row_sum": (1,)},
     )
+    equations = data.per_movie(start.rows.select("movie_id", "b_movie"), step, sums)
+    equations = equations.withColumn("row_sum", penalty + F.col("row_sum"))
     direction = (F.col("residual") / (F.col("n_movie") + penalty)).alias("direction")
     state = stored = materialize(start.rows.join(equations, "movie_id").select("*", direction))
 
@@ -92,7 +86,10 @@ def fit_jointly(
         state = _advance(stored, penalty)
         iterations += 1
     log.info("joint fit: %d iterations, error at most %.2g", iterations, error_bound)
-    tables = {"movie": state.select("movie_id", "n_movie", "b_movie"), "user": users_given(state)}
+    users = data.per_user(state.rows.select("movie_id", "b_movie"), step)
+    users = materialize(users.withColumn("n_user", F.col("n_user").cast("long")))
+    data.discard()
+    tables = {"movie": state.select("movie_id", "n_movie", "b_movie"), "user": users}
     model = EffectsModel(totals.mean, totals.n, penalty, tables)
     fit = JointFit(model, iterations, error_bound, converged=error_bound <= tolerance)
     if not fit.converged:
@@ -104,7 +101,7 @@ def _error_bound(state: Sized) -> float:
     return state.rows.agg(F.max(F.abs("residual") / F.col("row_sum"))).first()[0] or 0.0
 
 
-def _multiply(data: RatingPasses, state: Sized, penalty: float) -> Sized:
+def _multiply(data: RatingBlocks, state: Sized, penalty: float) -> Sized:
     """Store the direction's ``image`` under the matrix, taking all inner products on the way."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     diagonal = F.col("n_movie") + penalty
@@ -112,10 +109,11 @@ def _multiply(data: RatingPasses, state: Sized, penalty: float) -> Sized:
     def scaled_product(left: Column, right: Column) -> Column:
         return F.sum(left * right / diagonal)
 
-    users = data.per_user(
-        state.select("movie_id", "direction"), shrunk_mean(direction, penalty).alias("echo")
+    echoes = data.per_movie(
+        state.rows.select("movie_id", "direction"),
+        shrunk_users(lambda _, movie_direction: movie_direction, penalty),
+        Sums(lambda _, n_user, echo: [echo], {"echo": (0,)}),
     )
-    echoes = data.per_movie(users, F.sum("echo").alias("echo"))
     product = diagonal * direction - F.col("echo")
     return materialize(
         state.rows.join(echoes, "movie_id").withColumn("image", product),

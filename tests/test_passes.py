@@ -10,6 +10,7 @@ from halfstar.models import rating_blocks
 from halfstar.models.backfit import backfit
 from halfstar.models.block_sums import Sums
 from halfstar.models.factorization import FactorSettings, factorize
+from halfstar.models.joint import fit_jointly
 from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from tests.compare import assert_same_rows
 
@@ -63,3 +64,8 @@ def catalogue_of(spark) -> DataFrame:
 def test_backfitting_shuffles_the_ratings_once(spark, plans):
     backfit(ratings_of(spark), catalogue_of(spark), passes=1)
     assert shuffles_of_ratings(plans) == 1
+
+
+def test_the_joint_fit_shuffles_the_ratings_once(spark, plans):
+    assert fit_jointly(ratings_of(spark), tolerance=1e-5).iterations > 0
+    assert shuffles_of_ratings(plans) == 1
