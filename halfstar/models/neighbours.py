@@ -7,17 +7,19 @@ product, the sum over the neighbours can be taken before the target is known (Ko
 pair is ever formed, and no neighbour is left out however many there are.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import sql_array
 from halfstar.functions.vectors import dot
+from halfstar.models.block_sums import Sums
 from halfstar.models.factorization import OTHER_SIDE, FactorModel
+from halfstar.models.rating_blocks import RatingBlocks
 from halfstar.operators.enrich import scores_of
-from halfstar.operators.lookup import attach
 from halfstar.storage.scratch import materialize
+from halfstar.storage.sized import Sized
 
 
 @dataclass(frozen=True)
@@ -48,18 +50,37 @@ def predict_from_neighbours(
     With ``alike`` 'movie' it draws on the user's ratings of similar movies, and with 'user' on
     similar users' ratings of the movie. ``factors`` must have been learned from ``ratings``.
     """
-    shared_id, vector = f"{OTHER_SIDE[alike]}_id", f"{alike}_vector"
-    length: Column = F.sqrt(dot(vector, vector, factors.rank) + settings.damping)
-    pull = sql_array(
-        f"sum(weight * {vector}[{i}]) / (count(*) + {settings.penalty!r}D)"
-        for i in range(factors.rank)
-    )
-    neighbourhoods = materialize(
-        factors.look_up(scores_of(ratings))
-        .withColumn("weight", (F.col("rating") - factors.baseline()) / length)
-        .groupBy(shared_id)
-        .agg(pull.alias("pull"))
-    )
+    shared, vector = OTHER_SIDE[alike], f"{alike}_vector"
+    length = F.sqrt(dot(vector, vector, factors.rank) + settings.damping)
+    neighbourhoods = _neighbourhoods(ratings, factors, alike, length, settings.penalty)
+    rows = replace(factors, tables=factors.tables | {shared: neighbourhoods}).look_up(pairs)
     pred = factors.baseline() + settings.gain * dot(vector, "pull", factors.rank) / length
-    rows = attach(factors.look_up(pairs), {shared_id: neighbourhoods}, like=pairs)
     return rows.select(*pairs.columns, pred.alias("pred"))
+
+
+def _neighbourhoods(
+    ratings: DataFrame, factors: FactorModel, alike: str, length: Column, penalty: float
+) -> Sized:
+    """For the side that neighbours share, each id's bias and the ``pull`` of its neighbours.
+
+    That bias is the same in all of an id's residuals, so it is taken out after they are summed.
+    The shared side takes the users' place in the passes, so only the neighbours' numbers travel.
+    """
+    shared, mean, axes = OTHER_SIDE[alike], factors.mean, range(factors.rank)
+    roles = F.col(f"{shared}_id").alias("user_id"), F.col(f"{alike}_id").alias("movie_id")
+    scores = scores_of(ratings).select(*roles, "rating")
+    data = RatingBlocks.prepare(scores, scores.count())
+    directions = ((F.col(f"{alike}_vector")[i] / length).alias(f"axis{i}") for i in axes)
+    neighbours = factors.tables[alike].rows.select(roles[1], f"b_{alike}", *directions)
+    products = {"n": ()} | {f"plain{i}": (i,) for i in axes}
+    products |= {f"weighted{i}": (i, factors.rank) for i in axes}
+    sums = Sums(lambda rating, bias, *direction: [*direction, rating - mean - bias], products)
+    pull = sql_array(f"(weighted{i} - b_{shared} * plain{i}) / (n + {penalty!r}D)" for i in axes)
+    stored = materialize(
+        data.user_sums(neighbours, sums)
+        .withColumnRenamed("user_id", f"{shared}_id")
+        .join(factors.tables[shared].rows, f"{shared}_id")
+        .select(f"{shared}_id", f"b_{shared}", pull.alias("pull"))
+    )
+    data.discard()
+    return stored

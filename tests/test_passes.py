@@ -11,6 +11,7 @@ from halfstar.models.backfit import backfit
 from halfstar.models.block_sums import Sums
 from halfstar.models.factorization import FactorSettings, factorize
 from halfstar.models.joint import fit_jointly
+from halfstar.models.neighbours import predict_from_neighbours
 from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from tests.compare import assert_same_rows
 
@@ -69,3 +70,12 @@ def test_backfitting_shuffles_the_ratings_once(spark, plans):
 def test_the_joint_fit_shuffles_the_ratings_once(spark, plans):
     assert fit_jointly(ratings_of(spark), tolerance=1e-5).iterations > 0
     assert shuffles_of_ratings(plans) == 1
+
+
+@pytest.mark.parametrize("alike", ["user"])
+def test_neighbours_are_summed_after_one_shuffle_of_the_ratings(spark, plans, alike):
+    ratings = ratings_of(spark)
+    factors = factorize(ratings, FactorSettings(rank=2, iterations=1))
+    plans.clear()
+    predict_from_neighbours(ratings, factors, ratings.drop("rating"), alike)
+    assert shuffles_of_ratings(plans) == 1
