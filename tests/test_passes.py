@@ -13,6 +13,8 @@ from halfstar.models.factorization import FactorSettings, factorize
 from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbours import predict_from_neighbours
 from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
+from halfstar.models.trials import yearly_backtest
+from halfstar.operators import skew
 from tests.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("no_broadcast", "scalable_plans")
@@ -79,3 +81,18 @@ def test_neighbours_are_summed_after_one_shuffle_of_the_ratings(spark, plans, al
     plans.clear()
     predict_from_neighbours(ratings, factors, ratings.drop("rating"), alike)
     assert shuffles_of_ratings(plans) == 1
+
+
+def join_tasks(plans: list[str]) -> list[int]:
+    """The numbers of tasks of the shuffles that take in rows with their rating."""
+    shuffle = r"Exchange hashpartitioning\(.*, (\d+)\),.*\n[^[]*\[[^]]*\brating#"
+    return [int(tasks) for tasks in re.findall(shuffle, "\n".join(plans))]
+
+
+def test_the_tasks_of_a_backtest_grow_with_the_ratings(spark, plans, monkeypatch, configure):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS // 12)
+    ratings = ratings_of(spark).withColumn("rated_secs", F.expr("bigint(rating) * 15000000"))
+    years = yearly_backtest(ratings).collect()
+    assert min(join_tasks(plans)) >= 12
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert_same_rows(yearly_backtest(ratings), years)
