@@ -74,7 +74,7 @@ def test_the_joint_fit_shuffles_the_ratings_once(spark, plans):
     assert shuffles_of_ratings(plans) == 1
 
 
-@pytest.mark.parametrize("alike", ["user"])
+@pytest.mark.parametrize("alike", ["user", "movie"])
 def test_neighbours_are_summed_after_one_shuffle_of_the_ratings(spark, plans, alike):
     ratings = ratings_of(spark)
     factors = factorize(ratings, FactorSettings(rank=2, iterations=1))
