@@ -13,7 +13,7 @@ from halfstar.models.factorization import FactorSettings, factorize
 from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbours import predict_from_neighbours
 from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
-from halfstar.models.trials import yearly_backtest
+from halfstar.models.trials import cross_fit, yearly_backtest
 from halfstar.operators import skew
 from tests.compare import assert_same_rows
 
@@ -96,3 +96,10 @@ def test_the_tasks_of_a_backtest_grow_with_the_ratings(spark, plans, monkeypatch
     assert min(join_tasks(plans)) >= 12
     configure("spark.sql.autoBroadcastJoinThreshold", "10m")
     assert_same_rows(yearly_backtest(ratings), years)
+
+
+def test_folds_meet_their_user_effects_in_bounded_tasks_and_unstored(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS // 12)
+    plan = cross_fit(ratings_of(spark), [1.0, 2.0])._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(part#\d+, user_id#\w+, (\d+)\)", plan) == ["12", "12"]
+    assert not re.search(r"FileScan parquet \[[^]]*b_user", plan)
