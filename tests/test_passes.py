@@ -10,6 +10,7 @@ from halfstar.models import rating_blocks
 from halfstar.models.backfit import backfit
 from halfstar.models.block_sums import Sums
 from halfstar.models.factorization import FactorSettings, factorize
+from halfstar.models.forest import fit_forest
 from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbours import predict_from_neighbours
 from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
@@ -103,3 +104,9 @@ def test_folds_meet_their_user_effects_in_bounded_tasks_and_unstored(spark, monk
     plan = cross_fit(ratings_of(spark), [1.0, 2.0])._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"hashpartitioning\(part#\d+, user_id#\w+, (\d+)\)", plan) == ["12", "12"]
     assert not re.search(r"FileScan parquet \[[^]]*b_user", plan)
+
+
+def test_the_examples_of_a_forest_are_not_shuffled_again_with_their_effects(spark, plans):
+    fit_forest(ratings_of(spark), catalogue_of(spark), trees=1, depth=1)
+    [plan] = [plan for plan in plans if "AS label#" in plan]
+    assert re.search(r"Exchange (\w+\(\w+)", plan)[1] == "hashpartitioning(part"
