@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import rmse, rmse_of_scored, shrunk_mean
-from halfstar.functions.numbers import power_band, snap_to_zero
+from halfstar.functions.numbers import double, power_band, snap_to_zero
 from halfstar.models.effects import EffectsModel
 from halfstar.models.fitting import MovieTotals, fit_grid
 from halfstar.operators.enrich import rated, scores_of
 from halfstar.operators.histogram import histogram
+from halfstar.operators.lookup import attach
 from halfstar.settings import PENALTY
 
 EFFECT_BINS = 10
@@ -55,9 +56,13 @@ def error_by_support(ratings: DataFrame, holdout: DataFrame, penalty: float = PE
 
 def genres_affinity(model: EffectsModel, ratings: DataFrame) -> DataFrame:
     """Each user's shrunk mean residual per genre combination, under a four-effect model."""
-    affinity = shrunk_mean(F.col("rating") - model.prediction(), model.penalty)
+    movie_part = F.expr("b_movie + b_year + b_genres AS movie_part")
+    movies = model.movie_terms(keep=["genres"]).select("movie_id", "genres", movie_part)
+    residual = F.col("rating") - double(model.mean) - F.col("movie_part") - F.col("b_user")
+    affinity = shrunk_mean(residual, model.penalty)
+    # Users are joined last, so that their shuffle serves the grouping too.
     return (
-        model.look_up(scores_of(ratings), keep=["genres"])
+        attach(scores_of(ratings), {"movie_id": movies, "user_id": model.tables["user"]})
         .groupBy("user_id", "genres")
         .agg(F.count("*").alias("n"), snap_to_zero(affinity).alias("affinity"))
     )

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from halfstar.models import rating_blocks
 from halfstar.models.backfit import backfit
 from halfstar.models.block_sums import Sums
+from halfstar.models.evaluation import genres_affinity
 from halfstar.models.factorization import FactorSettings, factorize
+from halfstar.models.fitting import fit_effects
 from halfstar.models.forest import fit_forest
 from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbours import predict_from_neighbours
@@ -110,3 +112,10 @@ def test_the_examples_of_a_forest_are_not_shuffled_again_with_their_effects(spar
     fit_forest(ratings_of(spark), catalogue_of(spark), trees=1, depth=1)
     [plan] = [plan for plan in plans if "AS label#" in plan]
     assert re.search(r"Exchange (\w+\(\w+)", plan)[1] == "hashpartitioning(part"
+
+
+def test_affinities_are_summed_where_the_ratings_met_their_users(spark, plans):
+    ratings = ratings_of(spark)
+    rows = genres_affinity(fit_effects(ratings, catalogue_of(spark)), ratings).collect()
+    assert sum(row.n for row in rows) == ROWS
+    assert not re.search(r"hashpartitioning\(user_id#\w+, genres#", plans[-1])
