@@ -58,7 +58,7 @@ def fit_content(
     by_movie = totals.table.derive(
         totals.table.rows.withColumnsRenamed({"n_movie": "n", "movie_excess": "residual"})
     )
-    content = _fit_in_turn(by_movie, settings.contents, settings.penalty)
+    content = _fit_in_turn(by_movie, ("movie_id",), settings.contents, settings.penalty)
 
     expected = sum(map(F.col, settings.contents), double(totals.mean)).alias("expected")
     movies = attach(by_movie.rows, content, null_is_key=True).select("movie_id", "genres", expected)
@@ -70,19 +70,25 @@ def fit_content(
         .groupBy("user_id", "genres")
         .agg(F.count("*").alias("n"), F.sum(F.col("rating") - F.col("expected")).alias("residual"))
     )
-    tastes = _fit_in_turn(by_user_genres, settings.tastes, settings.penalty)
+    tastes = _fit_in_turn(by_user_genres, ("user_id", "genres"), settings.tastes, settings.penalty)
     return ContentModel(totals.mean, content | tastes)
 
 
 def _fit_in_turn(
-    groups: Sized, effects: Sequence[str], penalty: float
+    groups: Sized, grouped_by: tuple[str, ...], effects: Sequence[str], penalty: float
 ) -> dict[tuple[str, ...], Sized]:
-    """Fit each effect on what the earlier ones leave of the ``residual`` of ``n`` ratings."""
+    """Fit each effect on what the earlier ones leave of the ``residual`` of ``n`` ratings.
+
+    An effect whose keys the rows are ``grouped_by`` already needs no further shuffle.
+    """
     tables, residual = {}, F.col("residual")
     for name in effects:
         keys = EFFECT_KEYS[name]
-        effect = (F.sum(residual) / (F.sum("n") + penalty)).alias(name)
         rows = attach(groups.rows, tables, null_is_key=True)
-        tables[keys] = materialize(rows.groupBy(*keys).agg(effect))
+        if keys == grouped_by:
+            fitted = rows.select(*keys, (residual / (F.col("n") + penalty)).alias(name))
+        else:
+            fitted = rows.groupBy(*keys).agg((F.sum(residual) / (F.sum("n") + penalty)).alias(name))
+        tables[keys] = materialize(fitted)
         residual -= F.col("n") * F.col(name)
     return tables

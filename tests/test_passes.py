@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.models import rating_blocks
 from halfstar.models.backfit import backfit
 from halfstar.models.block_sums import Sums
+from halfstar.models.content import fit_content
 from halfstar.models.evaluation import genres_affinity
 from halfstar.models.factorization import FactorSettings, factorize
 from halfstar.models.fitting import fit_effects
@@ -119,3 +120,8 @@ def test_affinities_are_summed_where_the_ratings_met_their_users(spark, plans):
     rows = genres_affinity(fit_effects(ratings, catalogue_of(spark)), ratings).collect()
     assert sum(row.n for row in rows) == ROWS
     assert not re.search(r"hashpartitioning\(user_id#\w+, genres#", plans[-1])
+
+
+def test_tastes_are_grouped_by_user_and_genres_once(spark, plans):
+    fit_content(ratings_of(spark), catalogue_of(spark))
+    assert len(re.findall(r"hashpartitioning\(user_id#\w+, genres#", "\n".join(plans))) == 1
