@@ -167,7 +167,7 @@ def read_archive(
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         if len(parts := _parts(archive, part_bytes)) > 1:
-            for number, packed in enumerate(_cut_apart(content, parts)):
+            for number, packed in enumerate(_cut_apart(content, parts, archive.start_dir)):
                 yield {"part_no": number, "zip_bytes": packed}
         else:
             yield from _read_entries(archive, set(members))
@@ -195,10 +195,12 @@ def _parts(archive: zipfile.ZipFile, part_bytes: float) -> list[list[zipfile.Zip
     return parts
 
 
-def _cut_apart(content: bytes, parts: list[list[zipfile.ZipInfo]]) -> Iterator[bytes]:
+def _cut_apart(
+    content: bytes, parts: list[list[zipfile.ZipInfo]], directory_start: int
+) -> Iterator[bytes]:
     """Each part's entries as they are stored, followed by a directory of just those."""
     starts = sorted({entry.header_offset for part in parts for entry in part})
-    ends = dict(pairwise([*starts, len(content)]))
+    ends = dict(pairwise([*starts, directory_start]))
     for part in parts:
         packed = io.BytesIO()
         for entry in part:

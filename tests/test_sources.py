@@ -5,7 +5,7 @@ import zipfile
 from unittest.mock import Mock
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -163,6 +163,7 @@ def test_damage_in_parts_voids_their_whole_archive_and_is_reported_once(spark):
 
 
 @given(st.integers(0, 299), st.integers(1, 255))
+@example(254, 8)
 @settings(max_examples=500, deadline=None)
 def test_a_flipped_byte_has_the_same_outcome_whole_and_in_parts(place, flip):
     # The archive is corrupted on purpose.
