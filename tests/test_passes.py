@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.models import rating_blocks
+from halfstar.models import rating_blocks, similarity
 from halfstar.models.backfit import backfit
 from halfstar.models.block_sums import Sums
 from halfstar.models.content import fit_content
@@ -19,7 +19,8 @@ from halfstar.models.neighbours import predict_from_neighbours
 from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from halfstar.models.trials import cross_fit, yearly_backtest
 from halfstar.operators import skew
-from tests.compare import assert_same_rows
+from halfstar.queries.recommenders_sql import SIMILAR_MOVIES
+from tests.compare import assert_matches_sql, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("no_broadcast", "scalable_plans")
 
@@ -125,3 +126,18 @@ def test_affinities_are_summed_where_the_ratings_met_their_users(spark, plans):
 def test_tastes_are_grouped_by_user_and_genres_once(spark, plans):
     fit_content(ratings_of(spark), catalogue_of(spark))
     assert len(re.findall(r"hashpartitioning\(user_id#\w+, genres#", "\n".join(plans))) == 1
+
+
+@pytest.mark.parametrize(("blocks", "rows_per_task"), [(3, ROWS), (4, 100)])
+def test_similar_movies_are_exact_from_packed_scores(
+    spark, plans, monkeypatch, tmp_path, blocks, rows_per_task
+):
+    monkeypatch.setattr(similarity, "cores", lambda _: blocks)
+    monkeypatch.setattr(similarity, "ROWS_PER_TASK", rows_per_task)
+    # One user rates everything, two movies are hot, and the ids span all 64 bits.
+    user = "if(id % 7 = 0, -1, nullif(pmod(hash(id, 1), 150), 0))"
+    ratings = ratings_of(spark, user, "xxhash64(if(id % 5 < 2, id % 5, id % 97))")
+    ratings.write.parquet(f"{tmp_path}/ratings.parquet")
+    result = similarity.similar_movies(ratings, scores_per_block=ROWS // 3)
+    assert_matches_sql(result, SIMILAR_MOVIES, str(tmp_path))
+    assert not re.search("Join|collect_list", "\n".join(plans))
