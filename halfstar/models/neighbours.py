@@ -44,22 +44,30 @@ def predict_from_neighbours(
     pairs: DataFrame,
     alike: str,
     settings: NeighbourSettings = DEFAULT_NEIGHBOURS,
+    blocks: RatingBlocks | None = None,
 ) -> DataFrame:
     """Add ``pred``, which is null unless both the user and the movie were trained on.
 
     With ``alike`` 'movie' it draws on the user's ratings of similar movies, and with 'user' on
     similar users' ratings of the movie. ``factors`` must have been learned from ``ratings``.
+    Similar movies are summed by user, so the ``blocks`` of that fit save them a shuffle.
     """
     shared, vector = OTHER_SIDE[alike], f"{alike}_vector"
     length = F.sqrt(dot(vector, vector, factors.rank) + settings.damping)
-    neighbourhoods = _neighbourhoods(ratings, factors, alike, length, settings.penalty)
+    blocks = blocks if shared == "user" else None
+    neighbourhoods = _neighbourhoods(ratings, factors, alike, length, settings.penalty, blocks)
     rows = replace(factors, tables=factors.tables | {shared: neighbourhoods}).look_up(pairs)
     pred = factors.baseline() + settings.gain * dot(vector, "pull", factors.rank) / length
     return rows.select(*pairs.columns, pred.alias("pred"))
 
 
 def _neighbourhoods(
-    ratings: DataFrame, factors: FactorModel, alike: str, length: Column, penalty: float
+    ratings: DataFrame,
+    factors: FactorModel,
+    alike: str,
+    length: Column,
+    penalty: float,
+    blocks: RatingBlocks | None,
 ) -> Sized:
     """For the side that neighbours share, each id's bias and the ``pull`` of its neighbours.
 
@@ -69,7 +77,7 @@ def _neighbourhoods(
     shared, mean, axes = OTHER_SIDE[alike], factors.mean, range(factors.rank)
     roles = F.col(f"{shared}_id").alias("user_id"), F.col(f"{alike}_id").alias("movie_id")
     scores = scores_of(ratings).select(*roles, "rating")
-    data = RatingBlocks.prepare(scores, scores.count())
+    data = blocks or RatingBlocks.prepare(scores, scores.count())
     directions = ((F.col(f"{alike}_vector")[i] / length).alias(f"axis{i}") for i in axes)
     neighbours = factors.tables[alike].rows.select(roles[1], f"b_{alike}", *directions)
     products = {"n": ()} | {f"plain{i}": (i,) for i in axes}
@@ -82,5 +90,6 @@ def _neighbourhoods(
         .join(factors.tables[shared].rows, f"{shared}_id")
         .select(f"{shared}_id", f"b_{shared}", pull.alias("pull"))
     )
-    data.discard()
+    if blocks is None:
+        data.discard()
     return stored

@@ -19,6 +19,7 @@ from halfstar.models.neighbours import predict_from_neighbours
 from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from halfstar.models.trials import cross_fit, yearly_backtest
 from halfstar.operators import skew
+from halfstar.queries import recommenders
 from halfstar.queries.recommenders_sql import SIMILAR_MOVIES
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -141,3 +142,13 @@ def test_similar_movies_are_exact_from_packed_scores(
     result = similarity.similar_movies(ratings, scores_per_block=ROWS // 3)
     assert_matches_sql(result, SIMILAR_MOVIES, str(tmp_path))
     assert not re.search("Join|collect_list", "\n".join(plans))
+
+
+def gatherings(plans: list[str]) -> int:
+    """How often ratings are packed into blocks of users."""
+    return sum("MapInArrow pack(" in plan for plan in plans)
+
+
+def test_similar_movies_are_summed_in_the_blocks_of_the_factorization(spark, sample_dir, plans):
+    recommenders.item_neighbour_predictions(spark, sample_dir)
+    assert gatherings(plans) == 1
