@@ -5,6 +5,9 @@ product of that and their own length (Teflioudi et al. 2015). Movies travel to t
 blocks of falling reach. Within a block, a user scores only the clusters that could change their
 list (see ``movie_tree``), and a user is finished once their list beats the reach of all the rest.
 Users are never joined with movies, and the ratings are read twice however many blocks there are.
+
+Vectors are weighed so that the longest count as much as the highest biases. The first block then
+has the extremes of both, and finishes users of strong tastes as well as those of next to none.
 """
 
 import logging
@@ -45,7 +48,10 @@ def recommend_by_factors(
     typical_length = users.agg(F.avg(length)).first()[0] or 1.0
     bias, vector = F.greatest("b_movie", F.lit(0.0)), norm("movie_vector", model.rank)
     movies = model.tables["movie"].rows.join(catalogue, "movie_id", "left_semi")
-    movies = movies.withColumn("reach", F.hypot(bias, typical_length * vector))
+    share = 1 - movies_per_block / max(model.tables["movie"].n_rows, movies_per_block) / 2
+    high, long = movies.agg(*(F.percentile_approx(x, share) for x in (bias, vector))).first()
+    weight = high / long if high and long else typical_length
+    movies = movies.withColumn("reach", F.hypot(bias, weight * vector))
     ranked = materialize(running_total(movies, [F.desc("reach"), "movie_id"], F.lit(1), "rank"))
 
     searching = users.withColumns(
@@ -65,8 +71,9 @@ def recommend_by_factors(
         else:
             later = later or _later_history(history, searching, ranked, movies_per_block)
             seen = later.rows.where(F.col("start") == start).drop("start")
-        table = block.toArrow().sort_by("rank")
-        ceiling = table["reach"][-1].as_py() * F.hypot(1.0, length / typical_length) + SLACK
+        table = block.withColumn("promise", F.hypot(bias, typical_length * vector)).toArrow()
+        table = table.sort_by([("promise", "descending"), ("movie_id", "ascending")])
+        ceiling = min(table["reach"].to_pylist()) * F.hypot(1.0, length / weight) + SLACK
         is_open = F.lit(end < ranked.n_rows) & (F.col("scores")[k - 1] <= ceiling)
         tree = MovieTree(table, typical_length)
         searched = materialize(

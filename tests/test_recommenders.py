@@ -167,6 +167,21 @@ def test_the_pairs_scored_grow_far_slower_than_the_catalogue(spark, caplog):
     assert many < 4 * few
 
 
+def test_users_of_strong_tastes_are_not_carried_from_block_to_block(spark, plans):
+    def random_side(side: str, n: int, scale: str):
+        vector = ", ".join(f"{scale} * randn({n + 1000 * axis})" for axis in range(4))
+        rows = spark.range(0, n, 1, 2).selectExpr("id", "0.3 * randn(0)", f"array({vector})")
+        return materialize(rows.toDF(f"{side}_id", f"b_{side}", f"{side}_vector"))
+
+    users = random_side("user", 200, "if(id % 10 = 0, 0.5, 0.01)")
+    movies = random_side("movie", 20_000, "0.3")
+    model = FactorModel(3.0, 4, {"user": users, "movie": movies})
+    history = made_up.table(spark, "ratings", [])
+    lists = recommend_by_factors(model, history, movies.rows, movies_per_block=2000).collect()
+    assert sum("MapInArrow" in plan for plan in plans) == 1
+    assert_same_rows(recommend_by_factors(model, history, movies.rows), lists)
+
+
 def test_personal_lists_differ_between_users(spark, sample_dir):
     lists = recommenders.factorization_top_movies(spark, sample_dir).toPandas()
     assert (lists.groupby("user_id").movie_id.nunique() == 10).all()
