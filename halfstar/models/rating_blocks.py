@@ -1,10 +1,10 @@
 """The two steps that iterative fits alternate between: from movies to users, and back.
 
 The ratings are shuffled once, into stored blocks of whole users, and never move again. Movies are
-hashed into as many parts. In a pass, a movie's numbers go once to each block that has ratings of
-it, the block's users are solved where they lie, and only the movie's partial sums come back. So a
-hot movie costs a row per block. A user too active for one block is spread over many, and their
-sums are added up beforehand.
+hashed into parts. In a pass, a movie's numbers go once to each block that has ratings of it, the
+block's users are solved where they lie, and only the movie's partial sums come back. So a hot movie
+costs a row per block. A user too active for one block is spread over many, and their sums are added
+up beforehand.
 """
 
 import math
@@ -34,6 +34,8 @@ from halfstar.storage.scratch import discard, materialize_bucketed
 # Fewer blocks exchange less, but each must fit into a task. A tiny one isn't worth its task.
 RATINGS_PER_BLOCK = 15_000_000
 MIN_RATINGS_PER_BLOCK = 20_000
+# A user's numbers go to each part that has one of their rare movies, so parts are few and large.
+BLOCKS_PER_PART = 2
 # Among this many numbers per bucket, some hash to each.
 LABELS_TRIED = 64
 
@@ -55,7 +57,9 @@ class RatingBlocks:
         busy = min(cores(spark), n // MIN_RATINGS_PER_BLOCK + 1)
         count = min(max(busy, math.ceil(n / RATINGS_PER_BLOCK)), MAX_BUCKETS)
         labels = _bucket_labels(spark, count)
-        part = labels[F.pmod(F.xxhash64("movie_id"), F.lit(count)).cast("int")]
+        parts = Buckets("part", min(max(busy, math.ceil(count / BLOCKS_PER_PART)), count))
+        part_labels = labels if parts.count == count else _bucket_labels(spark, parts.count)
+        part = part_labels[F.pmod(F.xxhash64("movie_id"), F.lit(parts.count)).cast("int")]
         rows = scores_of(ratings).withColumn("rating", F.col("rating").cast("double"))
         types = dict(rows.dtypes)
         hot = find_hot_keys(rows, ["user_id"], ratings, count) if count > 1 else None
@@ -75,7 +79,6 @@ class RatingBlocks:
             f"user_ids array<{types['user_id']}>, counts binary, users binary, ratings binary",
         )
         blocks = materialize_bucketed(packed, Buckets("block", count))
-        parts = Buckets("part", count)
         links = parts.gather(blocks.rows.select("part", "block", "movie_ids", "counts"))
         return cls(blocks, materialize_bucketed(links, parts), part, hot, types)
 

@@ -152,3 +152,12 @@ def gatherings(plans: list[str]) -> int:
 def test_similar_movies_are_summed_in_the_blocks_of_the_factorization(spark, sample_dir, plans):
     recommenders.item_neighbour_predictions(spark, sample_dir)
     assert gatherings(plans) == 1
+
+
+def test_many_blocks_reply_to_fewer_parts_with_the_same_factors(spark, monkeypatch):
+    ratings, settings = ratings_of(spark), FactorSettings(rank=2, iterations=1)
+    expected = factorize(ratings, settings).predict(ratings).collect()
+    monkeypatch.setattr(rating_blocks, "RATINGS_PER_BLOCK", ROWS // 6)
+    data = RatingBlocks.prepare(ratings, ROWS)
+    assert (data.blocks.buckets.count, data.links.buckets.count) == (6, 3)
+    assert_same_rows(factorize(ratings, settings, data).predict(ratings), expected)
