@@ -70,13 +70,14 @@ class _Totals:
         return self.sums
 
 
-def pack_block(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+def pack_block(rows: pa.Table, values: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """A block's ratings in the order of their movies, as one row for each ``part``.
 
     Users are numbered through the whole block, and each row keeps a stretch of their ids.
+    ``values`` names the rating and then its mark, if it has one.
     """
     user_ids, user = numbered(rows["user_id"])
-    part, rating = rows["part"].to_numpy(), rows["rating"].to_numpy()
+    part, columns = rows["part"].to_numpy(), [rows[name].to_numpy() for name in values]
     parts, sizes = np.unique(part, return_counts=True)
     stretch = -(-len(user_ids) // len(parts))
     for i, own in enumerate(np.split(np.argsort(part, kind="stable"), sizes.cumsum()[:-1])):
@@ -90,7 +91,7 @@ def pack_block(rows: pa.Table) -> Iterator[pa.RecordBatch]:
                 "user_ids": _one_list(user_ids[i * stretch : (i + 1) * stretch]),
                 "counts": [packed(np.bincount(movie))],
                 "users": [packed(user[own].astype(np.int64))],
-                "ratings": [packed(rating[own])],
+                "ratings": [packed(np.array([column[own] for column in columns], float))],
             }
         )
 
@@ -115,6 +116,20 @@ class Block:
         self.sent = dict(zip(sent["part"].to_pylist(), sent["numbers"], strict=True))
         self.user_ids = pc.list_flatten(self.rows["user_ids"]).combine_chunks()
 
+    def movie_numbers(self) -> np.ndarray:
+        """What was sent for each of the block's movies."""
+        return np.hstack([unpacked(self.sent[part]) for part in self.rows["part"].to_pylist()])
+
+    def marked(self, marks: Sequence[int]) -> tuple[np.ndarray, ...]:
+        """The movie's and the user's position and the value of each rating with such a mark."""
+        found, start = [], 0
+        for counts, user, values in zip(*self.rows.select(["counts", "users", "ratings"]).columns):
+            counts, (rating, mark) = unpacked(counts, np.int64)[0], unpacked(values)
+            movie, own = np.arange(start, start + len(counts)).repeat(counts), np.isin(mark, marks)
+            found.append((movie[own], unpacked(user, np.int64)[0][own], rating[own]))
+            start += len(counts)
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
     def user_sums(self, sums: Sums) -> np.ndarray:
         """Each user's sums over their ratings in this block."""
         totals, parts = _Totals(sums, len(self.user_ids)), self.rows["part"].to_pylist()

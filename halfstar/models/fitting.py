@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import per_penalty, shrunk_means
 from halfstar.functions.numbers import double
+from halfstar.models.by_user import ByUser, cell_of_movie
 from halfstar.models.effects import CATEGORY_TERMS, TERM_KEYS, EffectsModel
 from halfstar.operators.enrich import rated, scores_of
 from halfstar.operators.lookup import attach, attach_clustered, can_broadcast
@@ -127,18 +128,33 @@ def penalty_at(penalties: Sequence[float | None], slot: Column | int) -> Column:
 
 
 def fit_effects(
-    ratings: DataFrame, catalogue: DataFrame | None = None, penalty: float | None = PENALTY
+    ratings: DataFrame,
+    catalogue: DataFrame | None = None,
+    penalty: float | None = PENALTY,
+    by_user: ByUser | None = None,
 ) -> EffectsModel:
-    """Fit movie and user effects on the usable ratings; with a catalogue, year and genres too."""
-    return fit_grid(ratings, catalogue, [penalty]).at(penalty)
+    """Fit movie and user effects on the usable ratings; with a catalogue, year and genres too.
+
+    ``by_user`` must hold the same ratings. If a sweep has gathered them, they aren't moved again.
+    """
+    return fit_grid(ratings, catalogue, [penalty], by_user).at(penalty)
 
 
 def fit_grid(
-    ratings: DataFrame, catalogue: DataFrame | None, penalties: Sequence[float | None]
+    ratings: DataFrame,
+    catalogue: DataFrame | None,
+    penalties: Sequence[float | None],
+    by_user: ByUser | None = None,
 ) -> EffectsGrid:
     """Like ``fit_effects``, for many penalties at once."""
-    grid = fit_users(ratings, movie_totals(ratings, catalogue), penalties)
-    return grid if catalogue is None else fit_categories(ratings, grid)
+    movies = movie_totals(ratings, catalogue)
+    if by_user is None or not by_user.is_gathered:
+        grid = fit_users(ratings, movies, penalties)
+        return grid if catalogue is None else fit_categories(ratings, grid)
+    sums = by_user.refit(movies.table.rows, movies.mean, penalties)
+    users = sums.rows.dropna(subset="n_user").select("user_id", "n_user", "b_user")
+    grid = EffectsGrid(tuple(penalties), movies, {"user": sums.derive(users)})
+    return grid if catalogue is None else fit_cells(grid, cell_residuals(grid, sums.rows))
 
 
 def sums_per_movie(ratings: DataFrame) -> DataFrame:
@@ -175,22 +191,14 @@ def user_effects(penalties: Sequence[float | None]) -> list[Column]:
 
 
 def fit_categories(ratings: DataFrame, grid: EffectsGrid) -> EffectsGrid:
-    """The third scan, which adds year and genres effects to a grid fitted with a catalogue."""
-    pairs = rated(ratings).select("user_id", "movie_id")
-    with_users = attach(pairs, {"user_id": grid.tables["user"]}, like=ratings)
-    return add_categories(grid, with_users, "movie_id")
-
+    """The third scan, which adds year and genres effects to a grid fitted with a catalogue.
 
-def add_categories(grid: EffectsGrid, with_users: DataFrame, group: str) -> EffectsGrid:
-    """``fit_categories``, from training rows that have ``b_user``.
-
-    Both effects follow from the residual sums of the (year, genres) cells, so no text meets a
-    rating. User effects are first summed by ``group``, whose movies must all be of one cell.
+    Both follow from the residual sums of the (year, genres) cells, so no text meets a rating.
     """
-    penalties = grid.penalties
-    user_totals = with_users.groupBy(F.col(group).alias("group")).agg(
-        F.min("movie_id").alias("movie_id"),
-        per_penalty("sum(b_user[{i}])", penalties).alias("user_total"),
+    pairs, penalties = rated(ratings).select("user_id", "movie_id"), grid.penalties
+    with_users = attach(pairs, {"user_id": grid.tables["user"]}, like=ratings)
+    user_totals = with_users.groupBy("movie_id").agg(
+        per_penalty("sum(b_user[{i}])", penalties).alias("user_total")
     )
     residual = "sum(movie_excess * {lam} / (n_movie + {lam}) - zeroifnull(user_total[{i}]))"
     cells = materialize(
@@ -198,6 +206,30 @@ def add_categories(grid: EffectsGrid, with_users: DataFrame, group: str) -> Effe
         .groupBy("release_year", "genres")
         .agg(F.sum("n_movie").alias("n"), per_penalty(residual, penalties).alias("residual"))
     )
+    return fit_cells(grid, cells)
+
+
+def cell_residuals(grid: EffectsGrid, sums: DataFrame) -> Sized:
+    """The table for ``fit_cells`` with each ``cell``'s number, from a pass of ``ByUser``."""
+
+    def each(template: str, name: str) -> Column:
+        return per_penalty(template, grid.penalties).alias(name)
+
+    per_cell = sums.dropna(subset="user_total").groupBy("cell")
+    after_movie = each("sum(movie_excess * {lam} / (n_movie + {lam}))", "after_movie")
+    residual = each("after_movie[{i}] - zeroifnull(user_total[{i}])", "residual")
+    return materialize(
+        grid.movies.table.rows.groupBy("release_year", "genres")
+        .agg(F.sum("n_movie").alias("n"), after_movie)
+        .withColumn("cell", cell_of_movie())
+        .join(per_cell.agg(each("sum(user_total[{i}])", "user_total")), "cell", "left")
+        .select("cell", "release_year", "genres", "n", residual)
+    )
+
+
+def fit_cells(grid: EffectsGrid, cells: Sized) -> EffectsGrid:
+    """Add year and genres effects, from the cells' ``residual`` sums over ``n`` ratings."""
+    penalties = grid.penalties
 
     def fit(rows: DataFrame, term: str, unexplained: str) -> Sized:
         effects = shrunk_means(unexplained, penalties, rows="sum(n)").alias(f"b_{term}")

@@ -1,12 +1,13 @@
 """Compare the additive models: first on the test set, then once on the validation set."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import rmse
 from halfstar.functions.numbers import double
+from halfstar.models.by_user import ByUser
 from halfstar.models.effects import EffectsModel
 from halfstar.models.fitting import (
     EffectsGrid,
@@ -96,49 +97,52 @@ class Finalists:
 def tune(splits: Splits, catalogue: DataFrame, settings: Settings) -> Tuning:
     """Fit all five methods on ``train``, with one fit of the users, and score them on ``test``."""
     two, four = settings.two_effect_penalties, settings.four_effect_penalties
-    penalties = sorted({0.0, *two, *four})
-    rows = TuningSet.of(splits.train, splits.test, catalogue, len(penalties))
-    movies, grid = rows.movies, rows.fit_users(penalties)
-    curves, [four_curve], leaked_error = run_together(
+    rows = TuningSet.of(splits.train, splits.test, catalogue, len({0.0, *two, *four}))
+    curves, leaked_error = run_together(
         catalogue.sparkSession,
-        lambda: rows.error_curves(grid, 0, 1, 2),
-        lambda: rows.error_curves(rows.fit_categories(grid.only(four)), 4),
-        lambda: in_sample_error(plain_user_effects(splits.test, movies)),
+        lambda: rows.curves({0: [0.0], 1: [0.0], 2: [0.0, *two], 4: four}),
+        lambda: in_sample_error(plain_user_effects(splits.test, rows.movies)),
     )
     plain = {m: curves[N_EFFECTS[m]].errors[0.0] for m in (AVERAGE, MOVIE, MOVIE_USER)}
-    tuned = {TWO_EFFECTS: curves[2].only(two), FOUR_EFFECTS: four_curve}
-    return Tuning(movies, plain, leaked_error, tuned)
+    tuned = {TWO_EFFECTS: curves[2].only(two), FOUR_EFFECTS: curves[4]}
+    return Tuning(rows.movies, plain, leaked_error, tuned)
 
 
 def choose_penalties(
-    splits: Splits, catalogue: DataFrame, settings: Settings
+    splits: Splits, catalogue: DataFrame, settings: Settings, by_user: ByUser | None = None
 ) -> dict[str, float | None]:
     """Just the penalties that ``tune`` would choose."""
-    return {method: c.best for method, c in tuning_curves(splits, catalogue, settings).items()}
+    curves = tuning_curves(splits, catalogue, settings, by_user)
+    return {method: curve.best for method, curve in curves.items()}
 
 
-def tuning_curves(splits: Splits, catalogue: DataFrame, settings: Settings) -> dict[str, Curve]:
-    """Just the curves of ``tune``, from a single scan of ``test``."""
-    two, four = settings.two_effect_penalties, list(dict.fromkeys(settings.four_effect_penalties))
-    # The four-effect penalties come first, so that they have the same slots in every table.
-    penalties = list(dict.fromkeys([*four, *two]))
-    rows = TuningSet.of(splits.train, splits.test, catalogue, len(penalties))
-    grid = rows.fit_users(penalties)
-    tables = rows.fit_categories(grid.only(four)).tables | grid.tables
-    two_curve, four_curve = rows.error_curves(replace(grid, tables=tables), 2, 4)
-    return {TWO_EFFECTS: two_curve.only(two), FOUR_EFFECTS: four_curve.only(four)}
+def tuning_curves(
+    splits: Splits, catalogue: DataFrame, settings: Settings, by_user: ByUser | None = None
+) -> dict[str, Curve]:
+    """Just the curves of ``tune``. ``by_user``, of the same splits, can then serve a refit."""
+    two, four = settings.two_effect_penalties, settings.four_effect_penalties
+    rows = TuningSet.of(splits.train, splits.test, catalogue, len({*two, *four}), by_user)
+    curves = rows.curves({2: two, 4: four})
+    return {TWO_EFFECTS: curves[2], FOUR_EFFECTS: curves[4]}
 
 
 def refit(
-    development: DataFrame, catalogue: DataFrame, penalties: dict[str, float | None]
+    development: DataFrame,
+    catalogue: DataFrame,
+    penalties: dict[str, float | None],
+    by_user: ByUser | None = None,
 ) -> Finalists:
     """Fit the tuned methods anew. Only their penalties carry over from tuning."""
     distinct = list(dict.fromkeys(penalties.values()))
-    return Finalists(fit_grid(development, catalogue, distinct).stored(), penalties)
+    return Finalists(fit_grid(development, catalogue, distinct, by_user).stored(), penalties)
 
 
 def fit_method(
-    method: str, ratings: DataFrame, catalogue: DataFrame | None = None, penalty: float | None = 0.0
+    method: str,
+    ratings: DataFrame,
+    catalogue: DataFrame | None = None,
+    penalty: float | None = 0.0,
+    by_user: ByUser | None = None,
 ) -> EffectsModel:
     """Fit one method on its own, with no more scans than it needs."""
     if method == AVERAGE:
@@ -147,7 +151,7 @@ def fit_method(
     if method == MOVIE:
         movies = movie_totals(ratings)
         return EffectsModel(movies.mean, movies.n, penalty, {"movie": movies.effects(penalty)})
-    return fit_effects(ratings, catalogue if method == FOUR_EFFECTS else None, penalty)
+    return fit_effects(ratings, catalogue if method == FOUR_EFFECTS else None, penalty, by_user)
 
 
 def fit_with_leak(train: DataFrame, test: DataFrame) -> EffectsModel:

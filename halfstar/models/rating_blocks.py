@@ -25,7 +25,7 @@ from halfstar.models.block_sums import (
     pack_block,
     send_movies,
 )
-from halfstar.operators.enrich import scores_of
+from halfstar.operators.enrich import rated
 from halfstar.operators.skew import SALT, HotKeys, find_hot_keys
 from halfstar.session import cores
 from halfstar.storage.bucketed import MAX_BUCKETS, Bucketed, Buckets
@@ -51,16 +51,22 @@ class RatingBlocks:
     types: dict[str, str]
 
     @classmethod
-    def prepare(cls, ratings: DataFrame, n: int) -> "RatingBlocks":
-        """Store the usable ratings, of which there are about ``n``, for many passes."""
-        spark = ratings.sparkSession
+    def prepare(
+        cls, ratings: DataFrame, n: int, min_blocks: int = 1, mark: str | None = None
+    ) -> "RatingBlocks":
+        """Store the usable ratings, of which there are about ``n``, for many passes.
+
+        ``mark`` names a column of small numbers by which ``Block.marked`` can pick ratings.
+        """
+        spark, values = ratings.sparkSession, ["rating", mark] if mark else ["rating"]
         busy = min(cores(spark), n // MIN_RATINGS_PER_BLOCK + 1)
-        count = min(max(busy, math.ceil(n / RATINGS_PER_BLOCK)), MAX_BUCKETS)
+        count = min(max(busy, min_blocks, math.ceil(n / RATINGS_PER_BLOCK)), MAX_BUCKETS)
         labels = _bucket_labels(spark, count)
         parts = Buckets("part", min(max(busy, math.ceil(count / BLOCKS_PER_PART)), count))
         part_labels = labels if parts.count == count else _bucket_labels(spark, parts.count)
         part = part_labels[F.pmod(F.xxhash64("movie_id"), F.lit(parts.count)).cast("int")]
-        rows = scores_of(ratings).withColumn("rating", F.col("rating").cast("double"))
+        rows = rated(ratings).select("user_id", "movie_id", *values)
+        rows = rows.withColumn("rating", F.col("rating").cast("double"))
         types = dict(rows.dtypes)
         hot = find_hot_keys(rows, ["user_id"], ratings, count) if count > 1 else None
         if hot is None:
@@ -70,7 +76,7 @@ class RatingBlocks:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if filled := [batch for batch in batches if batch.num_rows]:
-                yield from pack_block(pa.Table.from_batches(filled))
+                yield from pack_block(pa.Table.from_batches(filled), values)
 
         places = {"block": labels[F.spark_partition_id()].cast("int"), "part": part.cast("int")}
         packed = rows.withColumns(places).mapInArrow(
@@ -85,7 +91,7 @@ class RatingBlocks:
     def per_user(self, movies: DataFrame, step: UserStep) -> DataFrame:
         """Each user's columns, given ``movie_id`` and the numbers that the step takes, in order."""
         spread = self._spread_sums(movies, step.sums)
-        users = self._in_blocks(
+        users = self.in_blocks(
             movies,
             lambda block: block.user_table(step.columns, block.users(step, spread)),
             f"{self._schema('user_id', step.columns)}, block long",
@@ -99,7 +105,7 @@ class RatingBlocks:
     def per_movie(self, movies: DataFrame, step: UserStep, sums: Sums) -> DataFrame:
         """Each movie's ``sums`` over its ratings and their users' columns from ``per_user``."""
         spread = self._spread_sums(movies, step.sums)
-        replies = self._in_blocks(
+        replies = self.in_blocks(
             movies,
             lambda block: block.reply(block.users(step, spread), sums),
             ", ".join(["block long, part long", *(f"{name} binary" for name in REPLY_COLUMNS)]),
@@ -111,6 +117,15 @@ class RatingBlocks:
         """Each user's ``sums`` over their ratings and their movies' numbers."""
         return _add_up(self._partial_sums(movies, sums), sums).drop("block")
 
+    def in_blocks(
+        self, movies: DataFrame, work: Callable[[Block], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``work`` makes of each block, given ``movie_id`` and the movies' numbers."""
+        movies = movies.withColumn("movie_id", F.col("movie_id").try_cast(self.types["movie_id"]))
+        placed = movies.withColumn("part", self.part_of_movie)
+        sent = _meet(self.links, placed, send_movies, "block long, part long, numbers binary")
+        return _meet(self.blocks, sent, lambda own, numbers: work(Block(own, numbers)), schema)
+
     def discard(self) -> None:
         """Remove the stored ratings, once no result of a pass will be computed again."""
         discard(self.blocks)
@@ -123,20 +138,12 @@ class RatingBlocks:
         return _add_up(self.hot_users.pick(self._partial_sums(movies, sums)), sums).toArrow()
 
     def _partial_sums(self, movies: DataFrame, sums: Sums) -> DataFrame:
-        return self._in_blocks(
+        return self.in_blocks(
             movies,
             lambda block: block.user_table(list(sums.products), block.user_sums(sums)),
             f"{self._schema('user_id', sums.products)}, block long",
         )
 
-    def _in_blocks(
-        self, movies: DataFrame, work: Callable[[Block], pa.Table], schema: str
-    ) -> DataFrame:
-        movies = movies.withColumn("movie_id", F.col("movie_id").try_cast(self.types["movie_id"]))
-        placed = movies.withColumn("part", self.part_of_movie)
-        sent = _meet(self.links, placed, send_movies, "block long, part long, numbers binary")
-        return _meet(self.blocks, sent, lambda own, numbers: work(Block(own, numbers)), schema)
-
     def _schema(self, key: str, numbers: Iterable[str]) -> str:
         return ", ".join([f"{key} {self.types[key]}", *(f"{name} double" for name in numbers)])
 

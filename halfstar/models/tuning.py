@@ -1,8 +1,8 @@
 """Choose the penalty of the additive model by its error on a holdout."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
+from itertools import chain, product
 from typing import TypeVar
 
 import numpy as np
@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import per_penalty, rmse
+from halfstar.models.by_user import ByUser
 from halfstar.models.fitting import (
     EffectsGrid,
     MovieTotals,
-    add_categories,
+    cell_residuals,
     fit_categories,
+    fit_cells,
     fit_users,
     movie_totals,
     user_effects,
@@ -102,11 +104,15 @@ class TuningSet:
 
     @staticmethod
     def of(
-        train: DataFrame, test: DataFrame, catalogue: DataFrame | None, n_penalties: int
+        train: DataFrame,
+        test: DataFrame,
+        catalogue: DataFrame | None,
+        n_penalties: int,
+        by_user: ByUser | None = None,
     ) -> "TuningSet":
         """Gather the rows by user, unless the users' effects for such a grid can be broadcast.
 
-        Only with a catalogue can ``fit_categories`` follow.
+        Only with a catalogue can there be four effects. ``by_user`` is as in ``sweep``.
         """
         movies, [n_users] = run_together(
             train.sparkSession,
@@ -116,31 +122,79 @@ class TuningSet:
         n_bytes = n_users * (BYTES_PER_USER + n_penalties * BYTES_PER_VALUE)
         if n_bytes <= broadcast_limit(train.sparkSession):
             return TuningSet(movies, train, test)
-        return GatheredSet.gather(movies, train, test)
+        return BlockedSet(movies, train, test, by_user or ByUser(train, test))
+
+    def curves(self, grids: Mapping[int, Sequence[float]]) -> dict[int, Curve]:
+        """For 0, 1, 2 or 4 effects, the errors at their penalties, from one fit of the users."""
+        # The four-effect penalties come first, so that they have the same slots in every table.
+        full = list(dict.fromkeys(grids.get(4, ())))
+        penalties = list(dict.fromkeys(chain(full, *grids.values())))
+        curves = zip(grids, self._score(penalties, len(full), list(grids)), strict=True)
+        return {size: curve.only(grids[size]) for size, curve in curves}
+
+    def for_look_ups(self) -> "TuningSet":
+        """The same rows, laid out for ``fit_users`` and ``look_up``."""
+        return self
 
     def fit_users(self, penalties: Sequence[float]) -> EffectsGrid:
         """The two-effect models of all the penalties."""
         return fit_users(self.train, self.movies, penalties)
 
-    def fit_categories(self, grid: EffectsGrid) -> EffectsGrid:
-        """Add year and genres effects to a grid from ``fit_users``."""
-        return fit_categories(self.train, grid)
-
     def look_up(self, grid: EffectsGrid) -> DataFrame:
         """The test rows with what ``grid.prediction`` needs."""
         return grid.look_up(scores_of(self.test))
 
-    def error_curves(self, grid: EffectsGrid, *model_sizes: int) -> list[Curve]:
-        """As ``error_curves``, on the test rows."""
-        return _curves(grid, self.look_up(grid), model_sizes)
+    def _score(self, penalties: list[float], n_full: int, sizes: list[int]) -> list[Curve]:
+        grid = self.fit_users(penalties)
+        if n_full:
+            full = grid if n_full == len(penalties) else grid.only(penalties[:n_full])
+            grid = replace(grid, tables=fit_categories(self.train, full).tables | grid.tables)
+        return _curves(grid, self.look_up(grid), sizes)
+
+
+@dataclass(frozen=True)
+class BlockedSet(TuningSet):
+    """Rows whose errors are summed in blocks of users, so that no user's effects are stored."""
+
+    by_user: ByUser
+
+    def for_look_ups(self) -> TuningSet:
+        return GatheredSet.gather(self.movies, self.train, self.test)
+
+    def _score(self, penalties: list[float], n_full: int, sizes: list[int]) -> list[Curve]:
+        self.by_user.gather(self.movies.n)
+        sums = self.by_user.sweep(self.movies.table.rows, self.movies.mean, penalties, n_full).rows
+        blocks = sums.where(F.isnull("cell")).select("n_test", "squares").collect()
+        if not (n := sum(block.n_test for block in blocks)):
+            return [Curve(0, dict.fromkeys(penalties))] * len(sizes)
+        totals = np.sum([block.squares for block in blocks], axis=0).reshape(len(penalties), -1)
+        squares = dict(zip((0, 1, 2, 4), totals.T, strict=True))
+        if n_full:
+            squares[4][:n_full] += self._between_cells(sums, penalties[:n_full])
+
+        def curve(size: int) -> Curve:
+            errors = (None if np.isnan(e) else float(e) for e in np.sqrt(squares[size] / n))
+            return Curve(n, dict(zip(penalties, errors, strict=True)))
+
+        return list(map(curve, sizes))
+
+    def _between_cells(self, sums: DataFrame, penalties: list[float]) -> np.ndarray:
+        """Year and genres shift a whole cell alike, so they act only on its mean error."""
+        grid = EffectsGrid(tuple(penalties), self.movies, {})
+        cells = cell_residuals(grid, sums)
+        shift = per_penalty("b_year[{i}] + b_genres[{i}]", penalties).alias("shift")
+        shifts = fit_cells(grid, cells).stored().with_categories(cells.rows).select("cell", shift)
+        tested = sums.dropna(subset="mean_error").join(shifts, "cell")
+        squares = per_penalty("sum(n_test * pow(mean_error[{i}] - shift[{i}], 2))", penalties)
+        return np.array(tested.agg(squares).first()[0], float)
 
 
 @dataclass(frozen=True)
 class GatheredSet(TuningSet):
     """Training and test rows with their movies' sums, gathered by user in one shuffle.
 
-    A user's effects for a whole grid are far wider than their ratings. Here they are computed, met
-    with the training rows again and met with the test rows all in the user's own bucket.
+    A user's effects for a whole grid are far wider than their ratings. Here they are computed and
+    met with the test rows in the user's own bucket.
     """
 
     train: Colocated
@@ -149,10 +203,7 @@ class GatheredSet(TuningSet):
     @classmethod
     def gather(cls, movies: MovieTotals, train: DataFrame, test: DataFrame) -> "GatheredSet":
         """Shuffle and store the usable ratings. ``movies`` are those of ``train``."""
-        sums = ["movie_id", "n_movie", "movie_excess"]
-        if "genres" in movies.table.rows.columns:
-            sums.append(F.xxhash64("release_year", F.isnull("genres"), "genres").alias("cell"))
-        tables = movies.table.select(*sums), movies.table
+        tables = movies.table.select("movie_id", "n_movie", "movie_excess"), movies.table
 
         def with_movies(*parts: DataFrame) -> list[DataFrame]:
             return [attach(rows, {"movie_id": t}, like=train) for rows, t in zip(parts, tables)]
@@ -170,22 +221,24 @@ class GatheredSet(TuningSet):
         users = self.train.aggregate(*user_effects(penalties))
         return EffectsGrid(tuple(penalties), self.movies, {"user": users})
 
-    def fit_categories(self, grid: EffectsGrid) -> EffectsGrid:
-        return add_categories(grid, self.train.attach(grid.tables["user"]), "cell")
-
     def look_up(self, grid: EffectsGrid) -> DataFrame:
         return grid.with_categories(self.test.attach(grid.tables["user"]))
 
 
 def sweep(
-    train: DataFrame, test: DataFrame, catalogue: DataFrame | None, penalties: Sequence[float]
+    train: DataFrame,
+    test: DataFrame,
+    catalogue: DataFrame | None,
+    penalties: Sequence[float],
+    by_user: ByUser | None = None,
 ) -> Curve:
-    """The test errors of the two-effect model or, with a catalogue, of the four-effect model."""
-    rows = TuningSet.of(train, test, catalogue, len(penalties))
-    grid = rows.fit_users(penalties)
-    if catalogue is None:
-        return rows.error_curves(grid, 2)[0]
-    return rows.error_curves(rows.fit_categories(grid), 4)[0]
+    """The test errors of the two-effect model or, with a catalogue, of the four-effect model.
+
+    ``by_user``, of the same training and test rows, keeps what is gathered here for a refit.
+    """
+    size = 2 if catalogue is None else 4
+    rows = TuningSet.of(train, test, catalogue, len(penalties), by_user)
+    return rows.curves({size: penalties})[size]
 
 
 def sweep_separately(train: DataFrame, test: DataFrame, penalties: Sequence[float]) -> DataFrame:
@@ -193,7 +246,7 @@ def sweep_separately(train: DataFrame, test: DataFrame, penalties: Sequence[floa
 
     The user penalty only rescales a user's effect, so one fit per movie penalty is enough.
     """
-    rows = TuningSet.of(train, test, None, len(penalties))
+    rows = TuningSet.of(train, test, None, len(penalties)).for_look_ups()
     grid = rows.fit_users(penalties)
     slot, n_user = F.col("slot"), F.col("n_user")
     b_user = F.col("b_user")[slot] * (n_user + F.col("lam_movie")) / (n_user + F.col("lam_user"))
@@ -226,7 +279,7 @@ def refine_penalty(
     rows = TuningSet.of(train, test, None, INTERPOLATION_NODES)
 
     def errors_at(penalties: Sequence[float]) -> list[float | None]:
-        [curve] = rows.error_curves(rows.fit_users(penalties), 2)
+        curve = rows.curves({2: penalties})[2]
         return [curve.errors[penalty] for penalty in penalties]
 
     domain = np.log1p([low, high])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import rmse
+from halfstar.models.by_user import ByUser
 from halfstar.models.effects import EffectsModel
 from halfstar.models.leaderboards import N_EFFECTS, TWO_EFFECTS, fit_method, tuning_curves
 from halfstar.models.tuning import Curve, lowest_error
@@ -47,13 +48,14 @@ def retrain_and_release(
         lambda: materialize(upsert_movies(movies, updates)).rows,
     )
     splits = split_ratings(current, settings.seed, settings.holdout_share)
-    curves = tuning_curves(splits, catalogue, settings)
+    by_user = ByUser.of(splits)
+    curves = tuning_curves(splits, catalogue, settings, by_user)
     method = _best_method(curves)
     inserted = current.where(F.col("status") == "inserted")
     tables = {CURVE_TABLES[name]: curve.as_table(spark) for name, curve in curves.items()}
     retrained, unseen, _ = run_together(
         spark,
-        lambda: fit_method(method, splits.development, catalogue, curves[method].best),
+        lambda: fit_method(method, splits.development, catalogue, curves[method].best, by_user),
         lambda: materialize(splits.validation.join(inserted, [*PAIR], "left_semi")),
         lambda: publish_all(tables, f"{output_dir}/{RELEASE_FOLDER}"),
     )

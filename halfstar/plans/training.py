@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models.by_user import ByUser
 from halfstar.models.effects import EffectsModel
 from halfstar.models.evaluation import movie_effect_histogram
 from halfstar.models.fitting import fit_effects
@@ -68,8 +69,10 @@ def train_final_model(
     splits: Splits, catalogue: DataFrame, output_dir: str, settings: Settings = DEFAULTS
 ) -> None:
     """Tune the four-effect model alone, refit it on the development set and store it."""
-    penalty = sweep(splits.train, splits.test, catalogue, settings.four_effect_penalties).best
-    fit_effects(splits.development, catalogue, penalty).save(f"{output_dir}/{MODEL_FOLDER}")
+    by_user, penalties = ByUser.of(splits), settings.four_effect_penalties
+    penalty = sweep(splits.train, splits.test, catalogue, penalties, by_user).best
+    model = fit_effects(splits.development, catalogue, penalty, by_user)
+    model.save(f"{output_dir}/{MODEL_FOLDER}")
 
 
 def read_model(spark: SparkSession, output_dir: str) -> EffectsModel:

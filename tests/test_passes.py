@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from halfstar.models import rating_blocks, similarity
 from halfstar.models.backfit import backfit
 from halfstar.models.block_sums import Sums
+from halfstar.models.by_user import ByUser
 from halfstar.models.content import fit_content
 from halfstar.models.evaluation import genres_affinity
 from halfstar.models.factorization import FactorSettings, factorize
-from halfstar.models.fitting import fit_effects
+from halfstar.models.fitting import fit_effects, fit_grid
 from halfstar.models.forest import fit_forest
 from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbours import predict_from_neighbours
 from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from halfstar.models.trials import cross_fit, yearly_backtest
+from halfstar.models.tuning import TuningSet, error_curves
 from halfstar.operators import skew
 from halfstar.queries import recommenders
 from halfstar.queries.recommenders_sql import SIMILAR_MOVIES
@@ -161,3 +163,24 @@ def test_many_blocks_reply_to_fewer_parts_with_the_same_factors(spark, monkeypat
     data = RatingBlocks.prepare(ratings, ROWS)
     assert (data.blocks.buckets.count, data.links.buckets.count) == (6, 3)
     assert_same_rows(factorize(ratings, settings, data).predict(ratings), expected)
+
+
+@pytest.mark.parametrize(("hot_user", "tested"), [("7", "movie_id > 0"), ("NULL", "true")])
+def test_tuning_and_refitting_share_one_shuffle_of_the_ratings(
+    spark, plans, configure, hot_user, tested
+):
+    train = ratings_of(spark, f"if(id % 2 = 0, {hot_user}, id % 401)", "nullif(id % 53, 0)")
+    test = ratings_of(spark, "id % 397", "id % 47").where(tested)
+    other = ratings_of(spark, "id % 450", "id % 60")
+    catalogue, penalties, sizes = catalogue_of(spark), [0.0, 3.0], (0, 1, 2, 4)
+    by_user, everything = ByUser(train, test, other), train.union(test).union(other)
+    curves = TuningSet.of(train, test, catalogue, 2, by_user).curves({k: penalties for k in sizes})
+    model = fit_effects(everything, catalogue, 3.0, by_user)
+    assert shuffles_of_ratings(plans) == 1
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    expected = error_curves(fit_grid(train, catalogue, penalties), test, *sizes)
+    for ours, theirs in zip(curves.values(), expected, strict=True):
+        assert ours.n == theirs.n
+        assert_same_rows(ours.errors.items(), theirs.errors.items(), tolerance=1e-12)
+    assert_same_rows(model.as_table(), fit_effects(everything, catalogue, 3.0).as_table().collect())
