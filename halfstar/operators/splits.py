@@ -87,23 +87,29 @@ class Splits:
 
 
 def split_ratings(
-    ratings: DataFrame, seed: int = SEED, share: float = HOLDOUT_SHARE, settled: Settled = Settled()
+    ratings: DataFrame,
+    seed: int = SEED,
+    share: float = HOLDOUT_SHARE,
+    settled: Settled = Settled(),
+    keep_tickets: bool = False,
 ) -> Splits:
     """Draw the validation set from the usable ratings, then the test set from the others.
 
-    The ratings get the sets that they would get if the ``settled`` rows were among them.
+    The ratings get the sets that they would get if the ``settled`` rows were among them. With
+    ``keep_tickets``, they also have the column ``Draw.ticket`` of both draws.
     """
     outer, inner = Draw(OUTER, seed, share), Draw(INNER, seed, share)
+    pool = with_tickets(ratings, outer, inner)
     decided = Decided(settled.train + settled.test, settled.validation, settled.margin)
-    final = _hold_out(with_tickets(ratings, outer, inner), outer, decided, settled.ids)
+    final = _hold_out(pool, outer, decided, settled.ids, keep_tickets)
     decided = Decided(settled.train, settled.test, settled.margin)
-    tuning = _hold_out(final.rest, inner, decided, settled.ids)
+    tuning = _hold_out(final.rest, inner, decided, settled.ids, keep_tickets)
     return Splits(
         train=tuning.kept,
         test=tuning.warm,
         dropped=tuning.cold,
-        validation=final.warm.drop(inner.ticket),
-        development=final.rest.rows.drop(inner.ticket),
+        validation=final.warm.select(tuning.kept.columns),
+        development=final.rest.rows.select(tuning.kept.columns),
         margin=max(final.margin, tuning.margin),
     )
 
@@ -113,10 +119,12 @@ def hold_out(ratings: DataFrame, draw: Draw) -> Holdout:
     return _hold_out(with_tickets(ratings, draw), draw, Decided(), warm_ids=None)
 
 
-def _hold_out(pool: Pool, draw: Draw, decided: Decided, warm_ids: Sized | None) -> Holdout:
+def _hold_out(
+    pool: Pool, draw: Draw, decided: Decided, warm_ids: Sized | None, keep_ticket: bool = False
+) -> Holdout:
     """Only the held rows are joined, and only to the few ids that have no other rows."""
     marked, n_held, margin = mark_held(pool, draw, decided)
-    columns = [name for name in pool.rows.columns if name != draw.ticket]
+    columns = [name for name in pool.rows.columns if keep_ticket or name != draw.ticket]
     cold_ids = _cold_ids(marked, n_held, warm_ids)
 
     def as_table_of(side: str) -> Sized:

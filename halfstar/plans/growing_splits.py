@@ -77,12 +77,14 @@ def read_growing_splits(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _store(rows: DataFrame, settled: Settled, path: str, draw: list, batches: list[str]) -> None:
     """Split rows beside the settled ones, as one layer on top of those."""
-    spark, splits = rows.sparkSession, split_ratings(rows, *draw, settled)
+    spark, splits = rows.sparkSession, split_ratings(rows, *draw, settled, keep_tickets=True)
     judged, ids = _settle(splits, settled, draw)
-    counts = {name: Counter(getattr(settled, name)) for name in SETTLED_SPLITS}
-    settling = judged.rows.where("settles")
-    for name, rating, n in settling.groupBy("split", "rating").count().collect():
-        counts[name][rating] += n
+    counts, n_rows = {name: Counter(getattr(settled, name)) for name in SETTLED_SPLITS}, 0
+    settling, settled_rating = judged.where("settles"), F.when(F.col("settles"), F.col("rating"))
+    for name, rating, n in judged.groupBy("split", settled_rating).count().collect():
+        n_rows += n
+        if rating is not None:
+            counts[name][rating] += n
 
     figures = {
         "draw": draw,
@@ -91,21 +93,24 @@ def _store(rows: DataFrame, settled: Settled, path: str, draw: list, batches: li
         "counts": {name: list(own.items()) for name, own in counts.items()},
     }
     parts = {name: settling.where(F.col("split") == name).drop("split") for name in SETTLED_SPLITS}
-    parts["open"] = judged.rows.where("NOT settles")
-    tables = {name: judged.derive(part.drop("settles")) for name, part in parts.items()}
+    parts["open"] = judged.where("NOT settles")
+    tables = {name: Sized(part.drop("settles"), n_rows) for name, part in parts.items()}
     with new_version(spark, path) as folder:
         write_parts(spark, folder, figures, tables | {"ids": ids})
         if settled.ids is not None:
             write_text(spark, f"{folder}/{ADDS}")
 
 
-def _settle(splits: Splits, earlier: Settled, draw: list) -> tuple[Sized, Sized]:
-    """The rows with their ``split`` and whether it ``settles``, and the ids that stay warm."""
+def _settle(splits: Splits, earlier: Settled, draw: list) -> tuple[DataFrame, Sized]:
+    """The rows with their ``split`` and whether it ``settles``, and the ids that stay warm.
+
+    Training rows are judged by their stored tickets alone, so they aren't copied on the way.
+    """
     split, margin = F.col("split"), splits.margin
-    outer, inner = (Draw(name, *draw).ticket_value for name in (OUTER, INNER))
+    outer, inner = (F.col(Draw(name, *draw).ticket) for name in (OUTER, INNER))
     is_clear = F.when(split == "validation", outer < -margin)
     is_clear = is_clear.otherwise((outer > margin) & (F.abs(inner) > margin))
-    rows = materialize(splits.labelled().withColumn("is_clear", is_clear)).rows
+    rows = splits.labelled().select(*RATINGS.names, "split", is_clear.alias("is_clear"))
 
     known = [] if earlier.ids is None else [earlier.ids.rows]
     ids = materialize(id_bitmaps(rows.where("is_clear AND split = 'train'"), *known))
@@ -114,4 +119,4 @@ def _settle(splits: Splits, earlier: Settled, draw: list) -> tuple[Sized, Sized]
         held = with_membership(held, ids, F.lit(is_user), f"{side}_id", f"{side}_stays")
     kept = rows.where(split == "train").withColumnRenamed("is_clear", "settles")
     held = held.withColumn("settles", F.expr("is_clear AND user_stays AND movie_stays"))
-    return materialize(kept.union(held.select(kept.columns))), ids
+    return kept.union(materialize(held.select(kept.columns)).rows), ids

@@ -97,6 +97,11 @@ def test_splits_grow_without_touching_settled_rows(spark, configure, larger_dir,
     assert_matches_sql(grown, expected, larger_dir)
 
 
+def test_growing_splits_hash_each_rating_once(spark, larger_dir, output_dir, plans):
+    add_to_splits(read_ratings(spark, larger_dir), "all", output_dir)
+    assert sum("conv(" in plan for plan in plans) == 1
+
+
 @pytest.mark.parametrize(
     ("later", "seed"),
     [([(1, 1, 3.0, 0)] * 3000, 1), ([(n, 1, n / 7, 0) for n in range(40)], 1), ([], 2)],
