@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models import trials, tuning
 from halfstar.models.bootstrap import rmse_intervals
+from halfstar.models.by_user import ByUser
 from halfstar.models.effects import effect_report
 from halfstar.models.fitting import movie_totals
 from halfstar.models.leaderboards import (
@@ -196,8 +197,9 @@ def final_leaderboard(
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval around each final error, to tell whether meeting the target is luck."""
     splits, catalogue = _splits(spark, data_dir), read_catalogue(spark, data_dir)
-    penalties = choose_penalties(splits, catalogue, DEFAULTS)
-    finalists = refit(splits.development, catalogue, penalties)
+    by_user = ByUser.of(splits)
+    penalties = choose_penalties(splits, catalogue, DEFAULTS, by_user)
+    finalists = refit(splits.development, catalogue, penalties, by_user)
     return rmse_intervals(finalists, splits.validation)
 
 

@@ -21,7 +21,7 @@ from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from halfstar.models.trials import cross_fit, yearly_backtest
 from halfstar.models.tuning import TuningSet, error_curves
 from halfstar.operators import skew
-from halfstar.queries import recommenders
+from halfstar.queries import recommenders, tuning
 from halfstar.queries.recommenders_sql import SIMILAR_MOVIES
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -184,3 +184,17 @@ def test_tuning_and_refitting_share_one_shuffle_of_the_ratings(
         assert ours.n == theirs.n
         assert_same_rows(ours.errors.items(), theirs.errors.items(), tolerance=1e-12)
     assert_same_rows(model.as_table(), fit_effects(everything, catalogue, 3.0).as_table().collect())
+
+
+def is_fitted_in_blocks(plans: list[str]) -> bool:
+    """Whether the ratings were gathered once, and never joined to their movies for a fit."""
+    return gatherings(plans) == 1 and not any("centred#" in plan for plan in plans)
+
+
+def test_intervals_come_from_models_refitted_where_they_were_tuned(
+    spark, sample_dir, plans, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    rows = tuning.rmse_bootstrap_interval(spark, sample_dir).collect()
+    assert is_fitted_in_blocks(plans)
+    assert [row.ci_low < row.rmse < row.ci_high for row in rows] == [True] * 3
