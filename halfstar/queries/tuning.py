@@ -190,8 +190,9 @@ def final_leaderboard(
 ) -> DataFrame:
     """Refit the average and both tuned models, and store whether each meets the error target."""
     splits, catalogue = _splits(spark, data_dir), read_catalogue(spark, data_dir)
-    penalties = choose_penalties(splits, catalogue, DEFAULTS)
-    return training.validate_models(splits, catalogue, penalties, output_folder(spark, output_dir))
+    by_user, folder = ByUser.of(splits), output_folder(spark, output_dir)
+    penalties = choose_penalties(splits, catalogue, DEFAULTS, by_user)
+    return training.validate_models(splits, catalogue, penalties, folder, by_user=by_user)
 
 
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:

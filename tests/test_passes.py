@@ -23,6 +23,7 @@ from halfstar.models.tuning import TuningSet, error_curves
 from halfstar.operators import skew
 from halfstar.queries import recommenders, tuning
 from halfstar.queries.recommenders_sql import SIMILAR_MOVIES
+from halfstar.queries.tuning_sql import FINAL_LEADERBOARD
 from tests.compare import assert_matches_sql, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("no_broadcast", "scalable_plans")
@@ -198,3 +199,9 @@ def test_intervals_come_from_models_refitted_where_they_were_tuned(
     rows = tuning.rmse_bootstrap_interval(spark, sample_dir).collect()
     assert is_fitted_in_blocks(plans)
     assert [row.ci_low < row.rmse < row.ci_high for row in rows] == [True] * 3
+
+
+def test_the_finalists_are_refitted_where_they_were_tuned(spark, sample_dir, plans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    assert_matches_sql(tuning.final_leaderboard(spark, sample_dir), FINAL_LEADERBOARD, sample_dir)
+    assert is_fitted_in_blocks(plans)
