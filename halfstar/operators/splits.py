@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import sql_array
@@ -148,7 +148,8 @@ def _hold_out(
 def _cold_ids(marked: DataFrame, n_held: int, warm_ids: Sized | None) -> Sized:
     """A row for each ``id`` that is ``cold`` as a user or as a movie, so that both joins share it.
 
-    Cold ids are among the held ones, so a Bloom filter keeps most others out of the shuffle.
+    Cold ids are among the held ones, so a Bloom filter keeps most others out of the shuffle. Ids
+    are grouped 64 to a word, as in ``id_bitmaps``, which leaves far fewer groups if they are dense.
     """
     ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "movie_id").alias("is_user", "id")
     mentions = marked.select(ids, "held")
@@ -158,5 +159,18 @@ def _cold_ids(marked: DataFrame, n_held: int, warm_ids: Sized | None) -> Sized:
     if warm_ids is not None:
         known = with_membership(held, warm_ids, F.col("is_user"), "id", "known").where("known")
         mentions = mentions.union(known.select("is_user", "id", F.lit(False)))
-    sides = sql_array(["every(if(is_user, held, NULL))", "every(if(is_user, NULL, held))"])
-    return materialize(mentions.groupBy("id").agg(sides.alias("cold")).where("cold[0] OR cold[1]"))
+
+    def only_held(side: str) -> Column:
+        held, kept = (f"bit_or(if({side} AND {rows}, bit, 0L))" for rows in ("held", "NOT held"))
+        return F.expr(f"{held} & ~{kept}")
+
+    words = (
+        mentions.selectExpr("*", "bigint(id) >> 6 AS word", "shiftleft(1L, int(id & 63)) AS bit")
+        .groupBy("word")
+        .agg(only_held("is_user").alias("users"), only_held("NOT is_user").alias("movies"))
+        .where("(users | movies) != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+    )
+    cold = sql_array(f"getbit({side}, place) = 1" for side in ("users", "movies")).alias("cold")
+    each_id = words.select(F.expr("shiftleft(word, 6) | place AS id"), cold)
+    return materialize(each_id.where("cold[0] OR cold[1]"))

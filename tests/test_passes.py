@@ -21,6 +21,8 @@ from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from halfstar.models.trials import cross_fit, yearly_backtest
 from halfstar.models.tuning import TuningSet, error_curves
 from halfstar.operators import skew
+from halfstar.operators.draw import Draw
+from halfstar.operators.splits import OUTER, hold_out
 from halfstar.queries import recommenders, tuning
 from halfstar.queries.recommenders_sql import SIMILAR_MOVIES
 from halfstar.queries.tuning_sql import FINAL_LEADERBOARD
@@ -205,3 +207,14 @@ def test_the_finalists_are_refitted_where_they_were_tuned(spark, sample_dir, pla
     configure("spark.sql.autoBroadcastJoinThreshold", "100k")
     assert_matches_sql(tuning.final_leaderboard(spark, sample_dir), FINAL_LEADERBOARD, sample_dir)
     assert is_fitted_in_blocks(plans)
+
+
+def test_cold_ids_of_any_sign_and_size_are_found_by_the_word(spark, plans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    ratings = ratings_of(spark, "if(id % 9 = 0, xxhash64(id), id % 7001 - 3000)", "id % 9001 - 64")
+    holdout = hold_out(ratings.selectExpr("*", "0L AS rated_secs"), Draw(OUTER))
+    assert "hashpartitioning(id#" not in "\n".join(plans)
+    kept, warm, cold = (rows.collect() for rows in (holdout.kept, holdout.warm, holdout.cold))
+    users, movies = {row.user_id for row in kept}, {row.movie_id for row in kept}
+    assert {row.user_id in users and row.movie_id in movies for row in warm} == {True}
+    assert {row.user_id in users and row.movie_id in movies for row in cold} == {False}
