@@ -20,7 +20,6 @@ from halfstar.operators.enrich import rated
 from halfstar.operators.quantiles import Distributions, distribution_of, distributions
 from halfstar.operators.ranking import running_total
 from halfstar.operators.skew import repeat_rows
-from halfstar.session import run_together
 from halfstar.settings import HOLDOUT_SHARE, SEED
 from halfstar.sources.schemas import RATINGS
 from halfstar.storage.scratch import materialize
@@ -33,6 +32,9 @@ TICKET_DIGITS = 13
 LIKELY_CUT = 4.0
 BUCKETS_AT_LIKELY_CUT = 65_536
 MARGIN_DEVIATIONS = 4
+# Beyond this distance, in the same unit, a stored ticket is rounded to one of so many steps.
+FINE_TICKETS = 32.0
+COARSE_STEPS = 30
 
 
 class Undecided(Exception):
@@ -101,16 +103,26 @@ class Marked(NamedTuple):
     margin: float
 
 
-def with_tickets(ratings: DataFrame, *draws: Draw) -> Pool:
-    """Store the usable ratings with a ticket for each draw, so that digests are computed once."""
-    tickets = [draw.ticket_value.alias(draw.ticket) for draw in draws]
+def with_tickets(ratings: DataFrame, *draws: Draw, precise: bool = False) -> Pool:
+    """Store the usable ratings with a ticket for each draw, so that digests are computed once.
+
+    Two whole tickets take as much room as a rating. Unless they must be ``precise``, those far from
+    zero are rounded outwards to a few bits. That keeps their order, and if a quota does run out
+    there, the tie is settled by the digests like any other.
+    """
     rows = rated(ratings).select(RATINGS.names)
-    stored, counts = run_together(
-        ratings.sparkSession,
-        lambda: materialize(rows.select("*", *tickets)),
-        lambda: distribution_of(rows, "rating").value_counts(),
-    )
-    return Pool(stored.rows, None if counts is None or len(counts) > MAX_SCALE_STEPS else counts)
+    scale = distribution_of(rows, "rating")
+    reach, compact, restored = FINE_TICKETS / math.sqrt(scale.count() or 1), {}, {}
+    for name in [] if precise else [draw.ticket for draw in draws]:
+        ticket, step = F.col(name), f"{name}_step"
+        compact[name] = F.when(F.abs(ticket) < reach, ticket)
+        compact[step] = (F.signum(ticket) * (F.abs(ticket) * float(COARSE_STEPS) + 1)).cast("byte")
+        restored[name] = F.coalesce(ticket, (F.col(step) / COARSE_STEPS).cast("float"))
+    ticketed = rows.withColumns({draw.ticket: draw.ticket_value for draw in draws})
+    stored = materialize(ticketed.withColumns(compact)).rows.withColumns(restored)
+    counts = scale.value_counts()
+    is_scale = counts is not None and len(counts) <= MAX_SCALE_STEPS
+    return Pool(stored.select(ticketed.columns), counts if is_scale else None)
 
 
 def mark_held(pool: Pool, draw: Draw, decided: Decided = Decided()) -> Marked:

@@ -99,7 +99,7 @@ def split_ratings(
     ``keep_tickets``, they also have the column ``Draw.ticket`` of both draws.
     """
     outer, inner = Draw(OUTER, seed, share), Draw(INNER, seed, share)
-    pool = with_tickets(ratings, outer, inner)
+    pool = with_tickets(ratings, outer, inner, precise=keep_tickets)
     decided = Decided(settled.train + settled.test, settled.validation, settled.margin)
     final = _hold_out(pool, outer, decided, settled.ids, keep_tickets)
     decided = Decided(settled.train, settled.test, settled.margin)

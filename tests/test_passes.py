@@ -21,7 +21,7 @@ from halfstar.models.rating_blocks import RatingBlocks, shrunk_users
 from halfstar.models.trials import cross_fit, yearly_backtest
 from halfstar.models.tuning import TuningSet, error_curves
 from halfstar.operators import skew
-from halfstar.operators.draw import Draw
+from halfstar.operators.draw import Draw, stratified_holdout, with_tickets
 from halfstar.operators.splits import OUTER, hold_out
 from halfstar.queries import recommenders, tuning
 from halfstar.queries.recommenders_sql import SIMILAR_MOVIES
@@ -218,3 +218,12 @@ def test_cold_ids_of_any_sign_and_size_are_found_by_the_word(spark, plans, confi
     users, movies = {row.user_id for row in kept}, {row.movie_id for row in kept}
     assert {row.user_id in users and row.movie_id in movies for row in warm} == {True}
     assert {row.user_id in users and row.movie_id in movies for row in cold} == {False}
+
+
+def test_coarse_tickets_draw_exactly_even_if_the_quota_ends_among_them(spark):
+    # Half of the rows are copies of one, which moves the cut-off far from where it is expected.
+    columns = "if(id % 2 = 0, 0, id) AS user_id", "1L AS movie_id", "3D AS rating"
+    ratings, draw = spark.range(400_000).selectExpr(*columns, "0L AS rated_secs"), Draw(OUTER)
+    assert with_tickets(ratings, draw).rows.select(draw.ticket).distinct().count() < 25_000
+    held = stratified_holdout(ratings, draw).where("held").select("user_id")
+    assert_same_rows(held, ratings.orderBy(draw.digest).limit(40_000).select("user_id").collect())
