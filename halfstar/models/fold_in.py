@@ -45,6 +45,8 @@ def fold_in(
     an event between two newcomers is left out. Of the ``settings``, only the penalties count.
     """
     settings = replace(settings, rank=model.rank)
+    # Narrowing a large model and looking it up would otherwise compute the events five times.
+    events = materialize(events).rows
     looked_up = model.narrowed_to(events).look_up(events)
     rows = materialize(looked_up.where(F.isnull("b_user") != F.isnull("b_movie"))).rows
 

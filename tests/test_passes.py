@@ -14,6 +14,7 @@ from halfstar.models.content import fit_content
 from halfstar.models.evaluation import genres_affinity
 from halfstar.models.factorization import FactorSettings, factorize
 from halfstar.models.fitting import fit_effects, fit_grid
+from halfstar.models.fold_in import fold_in
 from halfstar.models.forest import fit_forest
 from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbours import predict_from_neighbours
@@ -227,3 +228,12 @@ def test_coarse_tickets_draw_exactly_even_if_the_quota_ends_among_them(spark):
     assert with_tickets(ratings, draw).rows.select(draw.ticket).distinct().count() < 25_000
     held = stratified_holdout(ratings, draw).where("held").select("user_id")
     assert_same_rows(held, ratings.orderBy(draw.digest).limit(40_000).select("user_id").collect())
+
+
+def test_folding_in_drops_the_copies_of_events_once(spark, plans):
+    model = factorize(ratings_of(spark), FactorSettings(rank=1, iterations=1))
+    feed = ratings_of(spark, "id % 410").selectExpr("xxhash64(*) AS event_id", "*").distinct()
+    plans.clear()
+    n = fold_in(model, feed).predictions.count()
+    assert sum("Range (" in plan for plan in plans) == 1
+    assert n == feed.where("user_id > 400").count()
